@@ -1,0 +1,216 @@
+"""A deep residual network of depthwise separable convolutions (Chollet, 2017), as a trainer that needs no GPU.
+
+Activations are laid out as (channel, row, column, sample), which makes each step one long NumPy loop or one matrix
+product. A layer maps ``(weights, x, gradients)`` to its output and its backward function. ``gradients`` is the
+dictionary that the backward function fills, and None in scoring.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cache, partial, reduce
+
+import numpy as np
+
+from pixverdict.functions.pixels import INPUT_SIZE, to_tensor
+from pixverdict.models.base import Weights
+
+# Channels at full width: of the two plain convolutions, of each residual block (with whether it halves the image),
+# and of the two separable convolutions before the classifier.
+STEM = (32, 64)
+BLOCKS = (
+    ((128, 128), True),
+    ((256, 256), True),
+    ((728, 728), True),
+    *[((728, 728, 728), False)] * 8,
+    ((728, 1024), True),
+)
+TAIL = (1536, 2048)
+NORM_MOMENTUM, NORM_EPSILON = 0.1, 1e-5
+
+
+def _taps(x: np.ndarray, stride: int = 1) -> list[np.ndarray]:
+    """The nine views of ``x`` that a 3 by 3 window sees."""
+    rows, columns = x.shape[1] - 2, x.shape[2] - 2
+    return [x[:, i : i + rows : stride, j : j + columns : stride] for i in range(3) for j in range(3)]
+
+
+def _framed(x: np.ndarray, value: float = 0.0) -> np.ndarray:
+    framed = np.full((x.shape[0], x.shape[1] + 2, x.shape[2] + 2, x.shape[3]), value, x.dtype)
+    framed[:, 1:-1, 1:-1] = x
+    return framed
+
+
+def _pointwise(name, weights, x, gradients):
+    def backward(slope):
+        flat = slope.reshape(len(slope), -1)
+        gradients[name] = flat @ x.reshape(len(x), -1).T
+        return (weights[name].T @ flat).reshape(x.shape)
+
+    return (weights[name] @ x.reshape(len(x), -1)).reshape(-1, *x.shape[1:]), backward
+
+
+def _depthwise(name, weights, x, gradients):
+    kernel, taps = weights[name].T[:, :, None, None, None], _taps(_framed(x))
+
+    def weighted(views, factors):
+        return reduce(np.ndarray.__iadd__, (view * factor for view, factor in zip(views, factors)))
+
+    def backward(slope):
+        gradients[name] = np.stack([np.einsum("chwn,chwn->c", tap, slope) for tap in taps], axis=1)
+        return weighted(_taps(_framed(slope)), kernel[::-1])
+
+    return weighted(taps, kernel), backward
+
+
+def _gather(views, weights, x, gradients):
+    """Stack some views of ``x`` as channels."""
+
+    def backward(slope):
+        total = np.zeros_like(x)
+        for view, part in zip(views(total), slope.reshape(-1, len(x), *slope.shape[1:])):
+            view += part
+        return total
+
+    return np.concatenate(views(x)), backward
+
+
+def _max_pool(weights, x, gradients):
+    framed = _framed(x, -np.inf)
+    pooled = reduce(np.maximum, _taps(framed, 2))
+
+    def backward(slope):
+        total = np.zeros_like(framed)
+        for tap, view in zip(_taps(framed, 2), _taps(total, 2)):
+            taken = slope * (tap == pooled)
+            view += taken
+            slope = slope - taken
+        return total[:, 1:-1, 1:-1]
+
+    return pooled, backward
+
+
+def _normalise(name, weights, x, gradients):
+    flat = x.reshape(len(x), -1)
+    scale, shift, mean, variance = (weights[f"{name}.{part}"] for part in ("scale", "shift", "mean", "variance"))
+    centre = mean if gradients is None else flat.mean(axis=1)
+    unit = flat - centre[:, None]
+    spread = variance if gradients is None else np.einsum("cn,cn->c", unit, unit) / flat.shape[1]
+    if gradients is not None:
+        mean += NORM_MOMENTUM * (centre - mean)
+        variance += NORM_MOMENTUM * (spread - variance)
+    inverse = 1 / np.sqrt(spread + NORM_EPSILON)
+    unit *= inverse[:, None]
+
+    def backward(slope):
+        slope = slope.reshape(flat.shape)
+        along = gradients[f"{name}.scale"] = np.einsum("cn,cn->c", slope, unit)
+        level = gradients[f"{name}.shift"] = slope.sum(axis=1)
+        free = slope - unit * (along / flat.shape[1])[:, None] - (level / flat.shape[1])[:, None]
+        return (free * (scale * inverse)[:, None]).reshape(x.shape)
+
+    return (unit * scale[:, None] + shift[:, None]).reshape(x.shape), backward
+
+
+def _relu(weights, x, gradients):
+    return np.maximum(x, 0), lambda slope: slope * (x > 0)
+
+
+def _mean_pool(weights, x, gradients):
+    return x.mean(axis=(1, 2), keepdims=True), lambda slope: np.broadcast_to(slope / x[0, :, :, 0].size, x.shape)
+
+
+def _in_turn(layers, weights, x, gradients):
+    undo = []
+    for layer in layers:
+        x, backward = layer(weights, x, gradients)
+        if gradients is not None:
+            undo.append(backward)
+    return x, lambda slope: reduce(lambda passed, backward: backward(passed), reversed(undo), slope)
+
+
+def _summed(branches, weights, x, gradients):
+    (main, undo_main), (shortcut, undo_shortcut) = (_in_turn(branch, weights, x, gradients) for branch in branches)
+    return main + shortcut, lambda slope: undo_main(slope) + undo_shortcut(slope)
+
+
+@cache
+def _network(width: float, num_classes: int, seed: int) -> tuple[list[Callable], Weights]:
+    """The layers, and their weights at the start (He et al., 2015)."""
+    random, start = np.random.default_rng(seed), {}
+
+    def scaled(channels: int) -> int:
+        return max(4, round(channels * width))
+
+    def weighted(layer: Callable, rows: int, columns: int) -> Callable:
+        name = f"{len(start):03d}{layer.__name__}"
+        start[name] = random.normal(0, np.sqrt(2 / columns), (rows, columns)).astype(np.float32)
+        return partial(layer, name)
+
+    def mixed(inputs: int, outputs: int) -> list[Callable]:
+        pointwise, name = weighted(_pointwise, outputs, inputs), f"{len(start):03d}_norm"
+        parts = {"scale": 1, "shift": 0, "mean": 0, "variance": 1}
+        start.update({f"{name}.{part}": np.full(outputs, value, np.float32) for part, value in parts.items()})
+        return [pointwise, partial(_normalise, name)]
+
+    layers, channels = [], 3
+    for outputs, stride in zip(map(scaled, STEM), (2, 1)):
+        layers += [partial(_gather, partial(_taps, stride=stride)), *mixed(9 * channels, outputs), _relu]
+        channels = outputs
+    for widths, halves in BLOCKS:
+        main, shortcut, entering = [], [], channels
+        for outputs in map(scaled, widths):
+            main += [_relu, weighted(_depthwise, channels, 9), *mixed(channels, outputs)]
+            channels = outputs
+        if halves:
+            main += [_max_pool]
+            shortcut += [partial(_gather, lambda x: [x[:, ::2, ::2]]), *mixed(entering, channels)]
+        layers += [partial(_summed, (main, shortcut))]
+    for outputs in map(scaled, TAIL):
+        layers += [weighted(_depthwise, channels, 9), *mixed(channels, outputs), _relu]
+        channels = outputs
+    layers += [_mean_pool, weighted(_pointwise, num_classes, channels)]
+    return layers, start | {"bias": np.zeros(num_classes, np.float32)}
+
+
+@dataclass(frozen=True)
+class SeparableTrainer:
+    """All 36 convolutional layers. ``width`` scales their channels: at 1 the network has 21 million weights."""
+
+    width: float = 1.0
+    input_size: int = INPUT_SIZE
+    shard_rows: int = 256
+    seed: int = 0
+
+    @property
+    def input_shape(self) -> tuple[int, ...]:
+        return 3, self.input_size, self.input_size
+
+    def preprocess(self, pixels: np.ndarray) -> np.ndarray:
+        return to_tensor(pixels, self.input_size)
+
+    def initial_weights(self, num_classes: int) -> Weights:
+        return {name: values.copy() for name, values in _network(self.width, num_classes, self.seed)[1].items()}
+
+    def forward(self, weights: Weights, inputs: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], Weights]]:
+        gradients = {}
+        logits, undo = self._logits(weights, inputs, gradients)
+
+        def backward(slope: np.ndarray) -> Weights:
+            undo(slope.T[:, None, None, :])
+            return gradients | {"bias": slope.sum(axis=0)}
+
+        return logits, backward
+
+    def predict(self, weights: Weights, inputs: np.ndarray) -> np.ndarray:
+        return self._logits(weights, inputs, None)[0]
+
+    def _logits(self, weights: Weights, inputs: np.ndarray, gradients: dict | None) -> tuple[np.ndarray, Callable]:
+        layers, _ = _network(self.width, len(weights["bias"]), self.seed)
+        outputs, undo = _in_turn(layers, weights, np.ascontiguousarray(inputs.transpose(1, 2, 3, 0)), gradients)
+        return outputs[:, 0, 0].T + weights["bias"], undo
+
+
+# The same depth at a size that CPU executors train in reasonable time.
+CPU_SIZED = SeparableTrainer(width=1 / 16, input_size=64)
