@@ -45,8 +45,8 @@ class PyramidDetector:
 
     load: Callable[[], Callable[[np.ndarray], np.ndarray]]
     window: int = 12
-    stride: int = 1
-    smallest_face: int = 8
+    stride: int = 2
+    smallest_face: int = 20
     shrink: float = 0.85
     min_probability: float = 0.9
     max_overlap: float = 0.3

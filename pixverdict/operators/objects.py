@@ -17,11 +17,6 @@ def content_digest() -> list[Column]:
     return [F.octet_length("content").cast("bigint").alias("n_bytes"), F.sha2("content", 256).alias("sha256")]
 
 
-def may_be_prepared() -> Column:
-    """A test of the key alone that every prepared image passes, for use before costly work."""
-    return F.col("object_key").rlike(f"/cropped/({'|'.join(LABELS)})/")
-
-
 def cropped_objects(objects: DataFrame, jobs: DataFrame) -> DataFrame:
     """The objects at ``cropped/{label}/{name}`` in a job's own folder, with ``label``, ``name`` and the job's columns.
 

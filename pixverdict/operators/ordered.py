@@ -34,10 +34,16 @@ class Fold:
     value: Column
     frame: Frame
 
-    def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    def over_rows(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        return self.aggregate(self.value).over(self._window(keys, order, inclusive=self.frame == "through"))
+
+    def over_other_blocks(self, block_value: str, keys: Sequence[str]) -> Column:
+        return self.aggregate(F.col(block_value)).over(self._window(keys, ["_block"], inclusive=False))
+
+    def _window(self, keys: Sequence[str], order: Sequence[str], inclusive: bool) -> WindowSpec:
         direction = F.desc if self.frame == "after" else F.asc
-        last = Window.currentRow if self.frame == "through" else -1
-        return Window.partitionBy(*keys).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, last)
+        in_order = Window.partitionBy(*keys).orderBy(*map(direction, order))
+        return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
 
 
 def total(value: ColumnOrName, frame: Frame = "through") -> Fold:
@@ -84,12 +90,8 @@ class Ordering:
 
     def running(self, df: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold to ``df``, which is the table that was cut or any part of it."""
-
-        def within(rows: DataFrame, keys: list[str]) -> DataFrame:
-            return rows.withColumns({n: f.aggregate(f.value).over(f.window(keys, self.order)) for n, f in folds.items()})
-
         if not self.n_cuts:
-            return within(df, self.keys)
+            return df.withColumns({name: fold.over_rows(self.keys, self.order) for name, fold in folds.items()})
         by_block = [*self.keys, "_block"]
         rows = df.withColumn("_block", self.block)
         carries = {f"_carry_{name}": fold for name, fold in folds.items()}
@@ -97,13 +99,13 @@ class Ordering:
         carried = (
             rows.where(self._is_cut)
             .groupBy(*by_block)
-            .agg(*(f.aggregate(f.value).alias(n) for n, f in carries.items()))
-            .withColumns({n: f.aggregate(F.col(n)).over(f.window(self.keys, ["_block"])) for n, f in carries.items()})
+            .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in carries.items()))
+            .withColumns({name: fold.over_other_blocks(name, self.keys) for name, fold in carries.items()})
         )
         return (
-            within(rows, by_block)
+            rows.withColumns({name: fold.over_rows(by_block, self.order) for name, fold in folds.items()})
             .join(F.broadcast(carried), by_block, "left")
-            .withColumns({n: f.combine(F.col(n), F.col(f"_carry_{n}")) for n, f in folds.items()})
+            .withColumns({name: fold.combine(F.col(name), F.col(f"_carry_{name}")) for name, fold in folds.items()})
             .drop("_block", *carries)
         )
 

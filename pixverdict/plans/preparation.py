@@ -38,13 +38,14 @@ def detect_boxes(
 
 
 def detect_faces_with_network(
-    spark: SparkSession, data_dir: str, network_path: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, network_path: str, out_dir: str | None = None, smallest_face: int = 20
 ) -> DataFrame:
     """Find all faces in those images with a trained proposal network in ONNX format, and write ``face_boxes``.
 
     Returns one row per face, best first, and one without a box for an image that shows none.
     """
-    detections = _detect(Workspace(spark, data_dir, out_dir), PyramidDetector(onnx_network(spark, network_path)))
+    detector = PyramidDetector(onnx_network(spark, network_path), smallest_face=smallest_face)
+    detections = _detect(Workspace(spark, data_dir, out_dir), detector)
     faces = detections.select("*", F.posexplode_outer("boxes").alias("face_index", "box"))
     return faces.select(JOB, "filename", "height", "width", "face_index", "box.*")
 

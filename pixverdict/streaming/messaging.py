@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
 
@@ -73,17 +72,16 @@ def validate_messages_stream(
 
 
 def match_results_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = DRAIN, results: DataFrame | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = DRAIN
 ) -> DataFrame:
     """Pair each request with its first result within ten minutes, to measure latency and spot time-outs.
 
     A stream-to-stream outer join would drop late rows, so both sides are logged, and a late row corrects the
-    requests near it in time. ``results`` is a stream to read in place of the table, as ``feed.source`` is for the
-    requests.
+    requests near it in time.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     requests = feed.open(workspace, "topic_messages").where(ops.is_kind("inference"))
-    answers = replace(feed, source=results).open(workspace, "inference_results").dropna(subset=ops.IMAGE_KEY)
+    answers = feed.open(workspace, "inference_results").dropna(subset=ops.IMAGE_KEY)
     answers = answers.select("seq", *ops.IMAGE_KEY, "status", "received_at")
 
     def match(batch: DataFrame, tx: Transaction) -> None:

@@ -11,7 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from pixverdict.operators.messages import decode_results
 from pixverdict.operators.partitioning import run
+from pixverdict.schemas import TABLES
 from pixverdict.sources.store import Transaction
 from pixverdict.sources.tables import empty_table, stream_table
 from pixverdict.sources.workspace import Workspace
@@ -22,7 +24,8 @@ class Feed:
     """How a streaming job takes its input.
 
     ``files_per_batch`` bounds a micro-batch. With ``every``, such as ``"5 seconds"``, the job keeps polling until it
-    is stopped. ``source`` is a streaming DataFrame to read in place of the input table, such as a Kafka topic.
+    is stopped. ``source`` is a streaming DataFrame to read in place of the input table. A stream of messages,
+    from Kafka or another job, can stand in for the results too.
     """
 
     files_per_batch: int = 256
@@ -30,9 +33,11 @@ class Feed:
     source: DataFrame | None = None
 
     def open(self, workspace: Workspace, table: str) -> DataFrame:
-        if self.source is not None:
-            return self.source
-        return stream_table(workspace.spark, workspace.data_dir, table, self.files_per_batch)
+        if self.source is None:
+            return stream_table(workspace.spark, workspace.data_dir, table, self.files_per_batch)
+        if table == "inference_results" and "msg_value" in self.source.columns:
+            return decode_results(self.source)
+        return self.source.select(*TABLES[table].fields)
 
 
 DRAIN = Feed()
