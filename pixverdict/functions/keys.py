@@ -9,6 +9,8 @@ from pixverdict.functions.columns import ColumnOrName, col, first_case
 
 RESULT_BUCKET = "scores"
 MODEL_BUCKET = "models"
+MANIFEST_FILE = "result.json"
+WEIGHTS_FILE = "model.npz"
 IMAGE_SUFFIXES = (".jpg", ".jpeg", ".png")
 
 
@@ -38,11 +40,11 @@ def prepared_key(tenant: ColumnOrName, job: ColumnOrName, label: ColumnOrName, f
 
 
 def weights_key(tenant: ColumnOrName, job: ColumnOrName) -> Column:
-    return F.concat(job_folder(tenant, job), F.lit("/model/model.npz"))
+    return F.concat(job_folder(tenant, job), F.lit(f"/model/{WEIGHTS_FILE}"))
 
 
 def manifest_key(task: ColumnOrName) -> Column:
-    return F.concat(F.lit("results/"), task, F.lit("/result.json"))
+    return F.concat(F.lit("results/"), task, F.lit(f"/{MANIFEST_FILE}"))
 
 
 def result_url(task: ColumnOrName) -> Column:
@@ -81,7 +83,18 @@ def as_file_name(segment: ColumnOrName) -> Column:
     """The text itself if it can name a folder, else a stand-in that no other text maps to."""
     segment = col(segment)
     usable = is_file_name(segment) & ~segment.startswith("~")
-    return F.when(usable, segment).otherwise(F.concat(F.lit("~"), F.sha2(segment, 256)))
+    return F.when(usable, segment).otherwise(_stand_in(segment))
+
+
+def manifest_path(task: ColumnOrName) -> Column:
+    """Where a manifest is stored: at its key, unless that is no file path or might run through another manifest."""
+    task = col(task)
+    clear = ~task.startswith("~") & ~F.array_contains(F.split(task, "/"), MANIFEST_FILE)
+    return manifest_key(F.when(is_file_path(task) & clear, task).otherwise(_stand_in(task)))
+
+
+def _stand_in(text: Column) -> Column:
+    return F.concat(F.lit("~"), F.sha2(text, 256))
 
 
 def key_parts(key: ColumnOrName) -> dict[str, Column]:

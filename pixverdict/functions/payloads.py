@@ -11,7 +11,6 @@ from pixverdict.functions.columns import ColumnOrName, col, let
 from pixverdict.schemas import to_ddl
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "_end"
 
 # For each field type, the JSON values that fit it, as patterns over schema_of_variant.
 _FITTING = {
@@ -28,23 +27,28 @@ def encode_payload(*fields: ColumnOrName) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _whole_object(text: ColumnOrName, object_type: str, options: Mapping[str, str]) -> Column:
-    """Parse ``text``, or give null unless all of it is one JSON object.
+def _whole_object(text: ColumnOrName, object_type: str, options: Mapping[str, str], all_fit: bool = False) -> Column:
+    """Parse ``text``, or give null unless all of it is one JSON object and, if asked, all its values fit.
 
-    ``from_json`` ignores whatever follows the first value. So the text is parsed as the first of two array
-    elements, and the second, which the text cannot imitate because it holds the text's hash, must come out intact.
+    Spark's JSON functions ignore whatever follows the first value. So the text is parsed inside an array and inside
+    an object: nothing but white space can follow it in both.
     """
-    seal = F.xxhash64(text).cast("string")
-    pair = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), seal, F.lit('"}]'))
-    well_formed = col(text).rlike(r"^\s*\{") & (F.json_array_length(pair) == 2)
-    parsed = F.from_json(pair, f"array<{object_type}>", dict(options))
-    return F.when(well_formed, let(parsed, lambda both: F.when(F.get(both, 1)[_END] == seal, F.get(both, 0))))
+    alone = col(text).rlike(r"^\s*\{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    wrapped = F.from_json(
+        F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}')),
+        f"value {object_type}, ended boolean, misfit string",
+        {**options, "columnNameOfCorruptRecord": "misfit"},
+    )
 
+    def value_of(parsed: Column) -> Column:
+        return F.when(parsed["misfit"].isNull() if all_fit else parsed["ended"], parsed["value"])
 
-def decode_whole(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
-    """A struct of ``fields`` with Spark's usual conversions; null unless the text is one whole JSON object."""
-    parsed = _whole_object(text, f"struct<{to_ddl({**fields, _END: 'string'})}>", {"allowSingleQuotes": "false"})
-    return let(parsed, lambda row: F.when(row.isNotNull(), F.struct(*(row[name].alias(name) for name in fields))))
+    return F.when(alone, let(wrapped, value_of))
+
+
+def decode_row(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
+    """A struct of ``fields`` with Spark's usual conversions; null unless the text is one JSON object that fits."""
+    return _whole_object(text, f"struct<{to_ddl(fields)}>", {"allowSingleQuotes": "false"}, all_fit=True)
 
 
 def decode_payload(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
@@ -53,7 +57,7 @@ def decode_payload(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
     A field is null if it is absent or of another type: strings, numbers and booleans never convert. Other fields
     are ignored, and of a repeated field the last counts.
     """
-    untyped = to_ddl({**dict.fromkeys(fields, "variant"), _END: "string"})
+    untyped = to_ddl(dict.fromkeys(fields, "variant"))
 
     def typed(value: Column, data_type: str) -> Column:
         fits = F.schema_of_variant(value).rlike(f"^({_FITTING[data_type]})$")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pixverdict.functions.columns import ColumnOrName, col
 
 LATEST_EPOCH_SECOND = 1e11
+# For times in JSON; Spark's default format keeps only milliseconds.
+EXACT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 
 
 def micros(span: timedelta) -> int:

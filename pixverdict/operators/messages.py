@@ -22,6 +22,7 @@ PREPROCESS_TOPIC = "preprocess-topic"
 TRAIN_TOPIC = "train-topic"
 RESULT_TOPIC = "inference-result-topic"
 
+MESSAGE_KEY = ["msg_id", "topic"]
 IMAGE_KEY = ["task_id", "filename"]
 
 

@@ -84,6 +84,7 @@ def misplaced(objects: DataFrame, tasks: DataFrame, jobs: DataFrame) -> DataFram
         objects.select("object_key")
         .withColumns(keys.key_parts("object_key"))
         .join(known, ["owner_kind", "owner_id"], "left")
+        .withColumn("key_tenant", F.when(F.col("owner_kind").isNotNull(), F.col("key_tenant")))
         .select("object_key", problem.alias("problem"), "owner_id", "key_tenant", "owner_tenant")
         .where(F.col("problem").isNotNull())
         .distinct()

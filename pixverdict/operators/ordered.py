@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from pixverdict.functions.columns import ColumnOrName, col
+from pixverdict.functions.times import EXACT_TIME_FORMAT
 from pixverdict.runtime import setting
 
 # One row in BLOCK_ROWS starts a new block, up to MAX_CUTS cuts over all groups; beyond that, blocks grow.
@@ -76,7 +77,7 @@ class Ordering:
             .orderBy("draw")
             .limit(MAX_CUTS)
         )
-        rows = picked.select("place._group", F.to_json("place").alias("json")).collect()
+        rows = picked.select("place._group", F.to_json("place", {"timestampFormat": EXACT_TIME_FORMAT}).alias("json")).collect()
         self.n_cuts = len(rows)
         listed = F.lit(f"[{','.join(row.json for row in rows)}]")
         cuts = F.sort_array(F.from_json(listed, ArrayType(picked.schema["place"].dataType)))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixverdict.functions.columns import all_finite, first_case, only_if
-from pixverdict.functions.keys import MODEL_BUCKET
+from pixverdict.functions.keys import MODEL_BUCKET, WEIGHTS_FILE
 from pixverdict.functions.scores import class_index, fake_probability
 from pixverdict.models.base import Detector, Trainer
 from pixverdict.models.linear import LinearTrainer
@@ -27,7 +27,7 @@ from pixverdict.operators.scoring import score_content
 from pixverdict.operators.updates import merge_changes
 from pixverdict.plans.preparation import prepare_orders, uploaded_orders
 from pixverdict.sources.image_store import read_images
-from pixverdict.sources.model_store import WEIGHTS_FILE, save_weights, stored_model
+from pixverdict.sources.model_store import save_weights, stored_model
 from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.tables import read_table, small_table
 from pixverdict.sources.workspace import Workspace

@@ -38,7 +38,7 @@ def write_manifests(entries: DataFrame, order: Sequence[str], bucket: Bucket, sc
     """Write or replace manifests, each in one step, and return their ``task_id``, ``object_key`` and ``n_bytes``.
 
     ``entries`` holds result records, with ``announced`` (the task's ``num_image``) and ``n_results`` (how many
-    entries the task has). The key of a task whose id cannot be a folder name has a stand-in for it.
+    entries the task has).
     """
     lines = (
         entries.repartitionByRange("task_id", *order)
@@ -47,7 +47,7 @@ def write_manifests(entries: DataFrame, order: Sequence[str], bucket: Bucket, sc
             "task_id",
             "announced",
             "n_results",
-            keys.manifest_key(keys.as_file_name("task_id")),
+            keys.manifest_path("task_id"),
             F.spark_partition_id(),
             encode_payload(*RESULT.fields).cast("binary"),
         )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixverdict.functions.columns import all_finite
+from pixverdict.functions.keys import WEIGHTS_FILE
 from pixverdict.functions.pixels import N_CELLS
 from pixverdict.models.base import Model, Trainer, Weights, unpack_arrays
 from pixverdict.models.linear import LinearTrainer
@@ -18,7 +19,6 @@ from pixverdict.operators.partitioning import map_rows
 from pixverdict.sources.files import Bucket
 from pixverdict.sources.objects import fetch_existing, write_objects
 
-WEIGHTS_FILE = "model.npz"
 # The catalog's weights travel with every task, so there may be at most 256 x 64 x 192 of them, about 25 MB.
 MAX_SERVED_MODELS, MAX_SERVED_CLASSES = 256, 64
 

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pixverdict.functions.columns import any_null, first_case
-from pixverdict.functions.payloads import decode_whole
+from pixverdict.functions.payloads import decode_row
+from pixverdict.functions.times import EXACT_TIME_FORMAT
 from pixverdict.operators.partitioning import compute_once
 from pixverdict.schemas import TABLES
 
-# Spark's default keeps milliseconds only.
-EXPORT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -27,11 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name].ddl).parquet(table_path(data_dir, name))
 
 
+def stream_files(spark: SparkSession, pattern: str, name: str, files_per_batch: int) -> DataFrame:
+    """Follow the files of a table as they arrive, from the first, taking a bounded number into each micro-batch."""
+    return spark.readStream.schema(TABLES[name].ddl).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """Follow a table as its files arrive, from the first, taking a bounded number into each micro-batch."""
     # A file stream accepts a single file only by way of a pattern.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name].ddl).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", name, files_per_batch)
 
 
 def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
@@ -61,7 +62,7 @@ def read_database_table(spark: SparkSession, name: str, url: str, source: str, *
 
 def write_export(table: DataFrame, path: str) -> None:
     """Write a table as JSON lines, in a new folder, such that ``read_export`` gives the same values back."""
-    table.write.json(path, timestampFormat=EXPORT_TIME_FORMAT, ignoreNullFields=False)
+    table.write.json(path, timestampFormat=EXACT_TIME_FORMAT, ignoreNullFields=False)
 
 
 def read_export(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -71,7 +72,7 @@ def read_export(spark: SparkSession, path: str, name: str) -> DataFrame:
     """
     record = TABLES[name]
     lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
-    parsed = compute_once(lines, row=decode_whole("value", record.fields))
+    parsed = compute_once(lines, row=decode_row("value", record.fields))
     problem = first_case(
         unparsable=F.col("row").isNull(),
         missing_required=any_null(*(f"row.{column}" for column in record.required)),

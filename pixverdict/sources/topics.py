@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pixverdict.schemas import TABLES
 from pixverdict.sources.store import Store, Transaction
+from pixverdict.sources.tables import stream_files
 
 PUBLISHED = "published_messages"
-MESSAGE = TABLES["topic_messages"]
 # A Kafka message's id packs its offset, a hash of its topic and its partition into these numbers of bits.
 _TOPIC_BITS, _PARTITION_BITS = 14, 10
 
@@ -36,8 +35,7 @@ def follow_published(spark: SparkSession, out_dir: str, files_per_batch: int = 2
     A micro-batch that was written twice around a crash shows twice, under the same ``msg_id`` values, and every
     consumer drops such copies.
     """
-    reader = spark.readStream.schema(MESSAGE.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{out_dir}/{PUBLISHED}/*/*")
+    return stream_files(spark, f"{out_dir}/{PUBLISHED}/*/topic_folder=*", "topic_messages", files_per_batch)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

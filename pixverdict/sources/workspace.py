@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pixverdict.operators.partitioning import within_range
 from pixverdict.operators.updates import merge_changes
@@ -12,7 +13,7 @@ from pixverdict.sources.files import Bucket, Folder
 from pixverdict.sources.image_store import overlay
 from pixverdict.sources.objects import ObjectSource
 from pixverdict.sources.store import Store, Transaction
-from pixverdict.sources.tables import empty_table, read_table, table_path
+from pixverdict.sources.tables import empty_table, read_table, stream_files, stream_table, table_path
 from pixverdict.sources.topics import PUBLISHED
 
 
@@ -38,6 +39,14 @@ class Workspace(Store):
             return self.table(name)
         return empty_table(self.spark, TABLES[name].ddl)
 
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        """The current version of an append-only table as a stream. Rows show again after the table is rewritten."""
+        if name not in self:
+            return stream_table(self.spark, self.data_dir, name, files_per_batch)
+        committed = [f"write={write}" for write in self.tables[name]["writes"]]
+        rows = stream_files(self.spark, f"{self.root}/{name}/write=*", name, files_per_batch)
+        return rows.where(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).isin(committed))
+
     def messages(self) -> DataFrame:
         """The input's messages and those published since."""
         stored = self.table("topic_messages")
@@ -59,11 +68,12 @@ class Workspace(Store):
         merged = merge_changes(table, changes, record.key, "left" if first else "inner")
         tx.upsert(name, merged.select(*record.fields), [record.key])
 
-    def unseen(self, rows: DataFrame, log: str, key: str) -> DataFrame:
+    def unseen(self, rows: DataFrame, log: str, *key: str) -> DataFrame:
         """The rows whose ``key`` is not in output table ``log`` yet, which makes a replay of its input harmless."""
         if log not in self:
             return rows
-        return rows.join(within_range(self.read(log), rows, key).select(key), key, "left_anti")
+        seen = within_range(self.read(log), rows, key[0]).select(*key)
+        return rows.join(seen, list(key), "left_anti").select(*rows.columns)
 
     def bucket(self, name: str) -> Bucket:
         """The folder for output objects that clients fetch by key, such as manifests and weights."""

@@ -26,7 +26,9 @@ def relay_outbox_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """Publish each outbox event once, to its topic; events of unknown type go to quarantine."""
     workspace = Workspace(spark, data_dir, out_dir)
 
-    def relay(events: DataFrame, tx: Transaction) -> None:
+    def relay(batch: DataFrame, tx: Transaction) -> None:
+        events = workspace.unseen(batch, "relayed_events", "outbox_id")
+        tx.append("relayed_events", events.select("outbox_id"))
         publish(tx, route_events(events))
         tx.append("quarantine/outbox_events", unroutable_events(events))
 
@@ -61,7 +63,7 @@ def validate_messages_stream(
     is_ok = F.col("verdict") == "ok"
 
     def sort_out(batch: DataFrame, tx: Transaction) -> None:
-        checked = receive(workspace, tx, "checked_messages", batch, "msg_id", ops.validate_messages)
+        checked = receive(workspace, tx, "checked_messages", batch, ops.MESSAGE_KEY, ops.validate_messages)
         for kind in REQUESTS:
             typed = checked.where(is_ok & (F.col("kind") == kind)).select("msg_id", "topic", "published_at", f"{kind}.*")
             tx.append(f"valid_{kind}_requests", typed)

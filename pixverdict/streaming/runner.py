@@ -15,7 +15,7 @@ from pixverdict.operators.messages import decode_results
 from pixverdict.operators.partitioning import run
 from pixverdict.schemas import TABLES
 from pixverdict.sources.store import Transaction
-from pixverdict.sources.tables import empty_table, stream_table
+from pixverdict.sources.tables import empty_table
 from pixverdict.sources.workspace import Workspace
 
 
@@ -34,7 +34,7 @@ class Feed:
 
     def open(self, workspace: Workspace, table: str) -> DataFrame:
         if self.source is None:
-            return stream_table(workspace.spark, workspace.data_dir, table, self.files_per_batch)
+            return workspace.stream(table, self.files_per_batch)
         if table == "inference_results" and "msg_value" in self.source.columns:
             return decode_results(self.source)
         return self.source.select(*TABLES[table].fields)
@@ -82,7 +82,7 @@ def receive(
     tx: Transaction,
     inbox: str,
     batch: DataFrame,
-    key: str,
+    key: list[str],
     parse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Parse the rows of a batch that were not delivered before, add them to table ``inbox``, and return them.
@@ -90,5 +90,5 @@ def receive(
     Copies collapse before the shuffle, and only the part of the inbox within the batch's range of ids is read. So
     no state is held in memory, and a copy is recognised however late it comes.
     """
-    tx.append(inbox, parse(workspace.unseen(batch.dropDuplicates([key]), inbox, key)))
+    tx.append(inbox, parse(workspace.unseen(batch.dropDuplicates(key), inbox, *key)))
     return tx.written(inbox)

@@ -1,6 +1,6 @@
 -- Failures, fakes and late arrivals by model and hour of scoring.
 WITH timed AS (
-    SELECT *, CASE WHEN "timestamp" BETWEEN 0 AND 1e11
+    SELECT *, CASE WHEN isfinite("timestamp") AND "timestamp" BETWEEN 0 AND 1e11
             THEN epoch_ms(round("timestamp" * 1000)::BIGINT) AT TIME ZONE 'UTC' END AS scored_at,
            if(result.probabilities[2] BETWEEN 0 AND 1, result.probabilities[2], NULL) AS p_fake
     FROM inference_results

@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixverdict.functions.columns import first_case, only_if
-from pixverdict.functions.keys import MODEL_BUCKET
+from pixverdict.functions.keys import MODEL_BUCKET, WEIGHTS_FILE
 from pixverdict.functions.payloads import encode_payload
 from pixverdict.models.base import Detector, Model, Trainer
 from pixverdict.operators import messages, preparation, scoring, training
 from pixverdict.operators.fitting import RUN
+from pixverdict.operators.messages import MESSAGE_KEY
 from pixverdict.operators.objects import LABELS
 from pixverdict.operators.preparation import ORDER
 from pixverdict.operators.updates import last_values
 from pixverdict.plans.training import LINEAR
 from pixverdict.schemas import REQUESTS
 from pixverdict.sources.image_store import add_images
-from pixverdict.sources.model_store import WEIGHTS_FILE, served_models
+from pixverdict.sources.model_store import served_models
 from pixverdict.sources.objects import fetch_existing
 from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.store import Transaction
@@ -31,7 +32,7 @@ JOB = "training_job_id"
 
 
 def _new_requests(workspace: Workspace, tx: Transaction, batch: DataFrame, kind: str) -> DataFrame:
-    return receive(workspace, tx, f"{kind}_inbox", batch, "msg_id", lambda new: messages.parse_requests(new, kind))
+    return receive(workspace, tx, f"{kind}_inbox", batch, MESSAGE_KEY, lambda new: messages.parse_requests(new, kind))
 
 
 def score_request_stream(

@@ -39,15 +39,17 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
         return [dict(zip(names, row)) for row in cursor.fetchall()]
 
 
-def _rough(value):
-    """A value's place in the sort order; floats are left out of it, since they may differ in their last bits."""
+def _rough(value, digits: int | None):
     if isinstance(value, datetime):
         return value.astimezone(timezone.utc).isoformat()
-    if isinstance(value, dict):
-        return [_rough(item) for item in value.values()]
-    if isinstance(value, list):
-        return [_rough(item) for item in value]
-    return "float" if isinstance(value, float) else value
+    if isinstance(value, dict | list):
+        return [_rough(item, digits) for item in (value.values() if isinstance(value, dict) else value)]
+    return digits and f"{value:.{digits}g}" if isinstance(value, float) else value
+
+
+def _sort_key(row: dict) -> tuple[str, str]:
+    """Floats may differ in their last bits, so they only decide between rows that are otherwise equal."""
+    return repr(_rough(row, None)), repr(_rough(row, 15))
 
 
 def _same(a, b) -> bool:
@@ -63,7 +65,7 @@ def _same(a, b) -> bool:
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """The same columns in the same order, and the same rows in any order."""
     got, wanted = (
-        sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=lambda row: repr(_rough(row)))
+        sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key)
         for rows in (actual, expected)
     )
     for a, b in zip(got, wanted):

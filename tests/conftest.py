@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from pixverdict.runtime import build_session
+from tests.builders import write_tables
+from tests.odd_rows import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +51,18 @@ def tuned(spark):
     yield tune
     for name, value in before.items():
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
