@@ -51,17 +51,23 @@ def _pointwise(name, weights, x, gradients):
     return (weights[name] @ x.reshape(len(x), -1)).reshape(-1, *x.shape[1:]), backward
 
 
-def _depthwise(name, weights, x, gradients):
-    kernel, taps = weights[name].T[:, :, None, None, None], _taps(_framed(x))
+def _neighbourhoods(x: np.ndarray) -> np.ndarray:
+    """For each channel, a row for each of the nine neighbours of every value."""
+    framed = _framed(x)
+    steps = framed.strides
+    windows = np.ndarray((len(x), 3, 3, *x.shape[1:]), x.dtype, framed, strides=(*steps[:3], *steps[1:]))
+    return windows.reshape(len(x), 9, -1)
+
 
-    def weighted(views, factors):
-        return reduce(np.ndarray.__iadd__, (view * factor for view, factor in zip(views, factors)))
+def _depthwise(name, weights, x, gradients):
+    kernel = weights[name][:, None]
 
     def backward(slope):
-        gradients[name] = np.stack([np.einsum("chwn,chwn->c", tap, slope) for tap in taps], axis=1)
-        return weighted(_taps(_framed(slope)), kernel[::-1])
+        around = _neighbourhoods(slope)
+        gradients[name] = (around @ x.reshape(len(x), -1, 1))[:, ::-1, 0]
+        return (kernel[:, :, ::-1].copy() @ around).reshape(x.shape)
 
-    return weighted(taps, kernel), backward
+    return (kernel @ _neighbourhoods(x)).reshape(x.shape), backward
 
 
 def _gather(views, weights, x, gradients):
@@ -213,4 +219,4 @@ class SeparableTrainer:
 
 
 # The same depth at a size that CPU executors train in reasonable time.
-CPU_SIZED = SeparableTrainer(width=1 / 16, input_size=64)
+CPU_SIZED = SeparableTrainer(width=1 / 16, input_size=48)

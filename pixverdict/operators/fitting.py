@@ -32,7 +32,7 @@ RUN = "run_id"
 SETTINGS = ["epochs", "num_classes", "batch_size", "lr"]
 REPORTS = "array<struct<epoch:int,n_samples:bigint,n_batches:bigint,loss:double,accuracy:double>>"
 _FITTED = f"{RUN} string, weights binary, reports {REPORTS}, error string"
-_STATE = f"{RUN} string, shard bigint, state binary, error string"
+SHARD_STATE = f"{RUN} string, shard bigint, going boolean, state binary, error string"
 # How much worker state one task may combine.
 COMBINE_BYTES = 256 * MIB
 MAX_FAN_IN = 256
@@ -53,14 +53,14 @@ def combine_shards(
     """Reduce each run's shard states as a tree, always in shard order, until at most ``down_to`` are left."""
 
     def reduce_groups(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for run, group, members, error in rows:
-            yield run, group, None if error else combine(members), error
+        for run, group, going, members, error in rows:
+            yield run, group, going, None if error else combine(members), error
 
     while n_shards > down_to:
         groups = states.groupBy(RUN, F.floor(F.col("shard") / fan_in)).agg(
-            F.sort_array(F.collect_list(F.struct("shard", "state")))["state"], F.min("error")
+            F.min("going"), F.sort_array(F.collect_list(F.struct("shard", "state")))["state"], F.min("error")
         )
-        states = map_rows(groups.toDF(RUN, "shard", "members", "error"), reduce_groups, _STATE)
+        states = map_rows(groups.toDF(RUN, "shard", "going", "members", "error"), reduce_groups, SHARD_STATE)
         n_shards = -(-n_shards // fan_in)
     return states
 
@@ -112,12 +112,12 @@ class Fitter:
         shards = scratch.keep(shards.withColumn("digest", F.xxhash64("*")), *([] if self.shuffle else ["shard"]))
         digest = shards.agg(F.hex(F.xxhash64(F.bit_xor("digest"), F.lit(self.identity)))).first()[0]
         progress = Store(runs.sparkSession, f"{progress_dir}/{digest}")
-        rounds = max(epochs * (1 if self.shuffle else size) for size, epochs in epochs_by_size.items())
-        unstarted = large.select(RUN, F.lit(None).cast("binary").alias("state"), F.lit(None).cast("string").alias("error"))
+        rounds = max(self._rounds(size, epochs) for size, epochs in epochs_by_size.items())
+        states = large.selectExpr(RUN, "true AS going", "binary(NULL) AS state", "string(NULL) AS error")
         for number in range(progress.version, rounds):
-            states = progress.read("states") if number else unstarted
             with progress.transaction() as tx:
-                tx.replace("states", self._round(number, states.join(large, RUN), shards, list(epochs_by_size)))
+                states = progress.read("states") if number else states
+                tx.replace("states", self._round(number, states, shards, list(epochs_by_size)))
         return self._finish(progress.read("states").join(large, RUN))
 
     def fit(self, runs: DataFrame, samples: DataFrame, scratch: Scratch, progress_dir: str) -> DataFrame:
@@ -147,6 +147,9 @@ class Fitter:
         settings = {name: value for name, value in vars(self.trainer).items() if isinstance(value, plain)}
         return repr((type(self.trainer).__qualname__, settings, self.shuffle, self.seed))
 
+    def _rounds(self, n_shards: int, epochs: int) -> int:
+        return epochs if self.shuffle else epochs * n_shards
+
     def _assign_shards(self, samples: DataFrame) -> DataFrame:
         if self.shuffle:
             return samples.withColumn("shard", F.pmod(F.xxhash64("sample_id", F.lit(self.seed)), "n_shards"))
@@ -155,10 +158,13 @@ class Fitter:
 
     def _pack(self, placed: DataFrame) -> DataFrame:
         """One row per shard. Each group is bounded by the trainer's ``shard_rows``, give or take the hash's luck."""
-        shard = [RUN, "shard", "n_shards", *SETTINGS]
+        shard, n_tasks = [RUN, "shard", "n_shards", *SETTINGS], task_count(placed)
+        # A run's shards go to consecutive tasks; by hash, some tasks would get several and hold up each round.
+        task = F.pmod(F.hash(RUN).cast("bigint") + F.col("shard"), F.lit(n_tasks)).cast("int")
         return (
-            placed.repartition(task_count(placed), RUN, "shard")
-            .groupBy(*shard)
+            placed.withColumn("task", task)
+            .repartitionById(n_tasks, "task")
+            .groupBy("task", *shard)
             .agg(F.sort_array(F.collect_list(F.struct("sample_id", "label", "input"))).alias("samples"))
             .select(*shard, F.col("samples.label").alias("labels"), F.col("samples.input").alias("inputs"))
         )
@@ -183,17 +189,17 @@ class Fitter:
             return descent.save()
 
         def advance_each(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for run, shard, n_shards, _, *settings, state, labels, inputs in rows:
-                yield run, shard, *attempt(advance, shard, n_shards, settings, state, labels, inputs)
+            for run, shard, n_shards, epochs, *settings, state, labels, inputs in rows:
+                state, error = attempt(advance, shard, n_shards, settings, state, labels, inputs)
+                yield run, shard, not error and number + 1 < self._rounds(n_shards, epochs), state, error
 
-        last_round = F.col("epochs") * (F.lit(1) if self.shuffle else F.col("n_shards"))
-        going = F.col("error").isNull() & (last_round > number)
+        going = F.col("going")
         if not self.shuffle:
             turn = F.col("shard") == F.lit(number) % F.col("n_shards")
             shards = shards.where(F.col("shard").isin([number % size for size in sizes]) & turn)
         due = shards.join(states.where(going).select(RUN, "state"), RUN)
         work = due.select(RUN, "shard", "n_shards", *SETTINGS, "state", "labels", "inputs")
-        advanced = map_rows(work, advance_each, _STATE)
+        advanced = map_rows(work, advance_each, SHARD_STATE)
         if self.shuffle:
             advanced = combine_shards(advanced, max(sizes), average, self._fan_in())
         return advanced.drop("shard").unionByName(states.where(~going).select(RUN, "state", "error"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pixverdict.functions.images import map_batches
 from pixverdict.models.base import pack_arrays, unpack_arrays
 from pixverdict.models.descent import adam_update, cross_entropy, new_optimiser
-from pixverdict.operators.fitting import MAX_FAN_IN, RUN, combine_shards
+from pixverdict.operators.fitting import MAX_FAN_IN, SHARD_STATE, combine_shards
 from pixverdict.operators.partitioning import map_rows, task_count
 from pixverdict.sources.files import Folder
 from pixverdict.sources.scratch import Scratch
@@ -44,12 +44,12 @@ def _summed_gradient(blocks: DataFrame, n_blocks: int, weights: np.ndarray) -> n
         for shard, labels, features in rows:
             inputs = np.frombuffer(features).reshape(-1, weights.shape[1] - 1)
             _, slope = cross_entropy(inputs @ weights[:, :-1].T + weights[:, -1], np.frombuffer(labels, np.int32))
-            yield "head", shard, np.column_stack([slope.T @ inputs, slope.sum(axis=0)]).tobytes(), None
+            yield "head", shard, True, np.column_stack([slope.T @ inputs, slope.sum(axis=0)]).tobytes(), None
 
     def add(parts: Sequence[bytes]) -> bytes:
         return sum(np.frombuffer(part) for part in parts).tobytes()
 
-    each = map_rows(blocks, gradients, f"{RUN} string, shard bigint, state binary, error string")
+    each = map_rows(blocks, gradients, SHARD_STATE)
     few = combine_shards(each, n_blocks, add, MAX_FAN_IN, down_to=MAX_FAN_IN).select("shard", "state").collect()
     return np.frombuffer(add([state for _, state in sorted(few)])).reshape(weights.shape)
 

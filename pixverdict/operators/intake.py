@@ -12,6 +12,7 @@ from pixverdict.functions import keys
 from pixverdict.functions.columns import any_null, first_case, only_if
 from pixverdict.functions.payloads import encode_payload
 from pixverdict.operators.outbox import INFERENCE_EVENT, PREPROCESS_EVENT
+from pixverdict.operators.partitioning import join_splittable
 from pixverdict.schemas import METRICS, REQUESTS, TABLES
 
 TASK_PARAMETERS = ("tenant_id", "model_id", "num_image")
@@ -116,7 +117,7 @@ def answer_archive_completions(
     """
     job = "training_job_id"
     completions = calls_to(calls, "archive_complete").select("call_id", "called_at", job)
-    waiting = outbox.where(F.col("type") == PREPROCESS_EVENT).select(F.col("task_id").alias(job))
+    waiting = outbox.where(F.col("type") == PREPROCESS_EVENT).select(F.col("task_id").alias(job)).distinct()
     firsts = completions.groupBy(job).agg(F.min("call_id").alias("first_call")).join(waiting, job, "left_anti")
     known = jobs.select(job, "zip_path", *JOB_SETTINGS).join(firsts, job, "left")
     if url_answers is not None:
@@ -125,7 +126,7 @@ def answer_archive_completions(
         known = known.join(attached, job, "left").withColumn("zip_path", zip_path)
     is_first = F.col("call_id") == F.col("first_call")
     outcome = first_case(unknown_job=F.col("architecture").isNull(), queued=is_first).otherwise("already_queued")
-    return completions.join(known, job, "left").select(
+    return join_splittable(completions, known, job, "left").select(
         "call_id",
         "called_at",
         job,
@@ -150,19 +151,18 @@ def upload_keys(calls: DataFrame, objects: DataFrame) -> DataFrame:
     """Each requested upload's key, whether the object is ``stored``, and whether a later call ``confirmed`` it."""
     key = keys.task_input_key("tenant_id", "task_id", "filename")
     issued = calls_to(calls, "upload_url").where(key.isNotNull()).select("call_id", "task_id", key.alias("object_key"))
-    confirmations = calls_to(calls, "upload_complete").groupBy("task_id", "object_key")
+    upload = ["task_id", "object_key"]
+    confirmations = calls_to(calls, "upload_complete").groupBy(*upload).agg(F.max("call_id").alias("last_confirmation"))
     return (
-        issued.join(objects.select("object_key", F.lit(True).alias("stored")), "object_key", "left")
-        .join(confirmations.agg(F.max("call_id").alias("last_confirmation")), ["task_id", "object_key"], "left")
-        .withColumn("confirmed", F.col("last_confirmation") > F.col("call_id"))
-        .select("call_id", "task_id", "object_key", "stored", "confirmed")
-        .fillna(False)
+        look_up(look_up(issued, confirmations, upload).drop("found"), objects.select("object_key"), "object_key")
+        .withColumn("confirmed", F.coalesce(F.col("last_confirmation") > F.col("call_id"), F.lit(False)))
+        .select("call_id", *upload, F.col("found").alias("stored"), "confirmed")
     )
 
 
-def look_up(ids: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def look_up(ids: DataFrame, table: DataFrame, key: str | list[str]) -> DataFrame:
     """Each row of ``ids`` with ``found`` and the columns of its row in ``table``, which are null if there is none."""
-    return ids.join(table.withColumn("found", F.lit(True)), key, "left").fillna(False, "found")
+    return join_splittable(ids, table.withColumn("found", F.lit(True)), key, "left").fillna(False, "found")
 
 
 def answer_task_lookups(calls: DataFrame, tasks: DataFrame) -> DataFrame:

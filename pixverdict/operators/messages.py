@@ -13,7 +13,7 @@ from pixverdict.functions.keys import base_name
 from pixverdict.functions.payloads import decode_payload, encode_payload
 from pixverdict.functions.times import micros_between, period_start
 from pixverdict.operators import ordered
-from pixverdict.operators.partitioning import compute_once
+from pixverdict.operators.partitioning import compute_once, join_splittable
 from pixverdict.schemas import REQUESTS, RESULT, TABLES
 
 # The service's topics. Each served model has its own request topic.
@@ -116,7 +116,7 @@ def first_answers(requests: DataFrame, results: DataFrame) -> DataFrame:
         F.col("msg_id").alias("id"),
         F.struct(*(name for name in requests.columns if name not in IMAGE_KEY)).alias("request"),
     )
-    answered = results.join(requests.select(*IMAGE_KEY).distinct(), IMAGE_KEY, "left_semi").select(
+    answered = join_splittable(results, requests.select(*IMAGE_KEY).distinct(), IMAGE_KEY, "left_semi").select(
         *IMAGE_KEY,
         F.col("received_at").alias("at"),
         F.lit(True).alias("is_result"),

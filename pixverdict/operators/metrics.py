@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pixverdict.functions import scores
 from pixverdict.functions.columns import all_finite
 from pixverdict.operators import ordered
+from pixverdict.operators.partitioning import join_splittable
 
 JOB = "training_job_id"
 EPOCH = [JOB, "epoch"]
@@ -51,7 +52,7 @@ def by_epoch(steps: DataFrame) -> DataFrame:
 
 
 def last_epoch_steps(steps: DataFrame) -> DataFrame:
-    return steps.join(steps.groupBy(JOB).agg(F.max("epoch").alias("epoch")), EPOCH, "left_semi")
+    return join_splittable(steps, steps.groupBy(JOB).agg(F.max("epoch").alias("epoch")), EPOCH, "left_semi")
 
 
 def final_metrics(jobs: DataFrame, steps: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ before it is added from a small side table. The result is exactly that of the pl
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -17,11 +18,16 @@ from pyspark.sql.types import ArrayType
 
 from pixverdict.functions.columns import ColumnOrName, col
 from pixverdict.functions.times import EXACT_TIME_FORMAT
+from pixverdict.operators.partitioning import scans_less_than
 from pixverdict.runtime import setting
 
 # One row in BLOCK_ROWS starts a new block, up to MAX_CUTS cuts over all groups; beyond that, blocks grow.
-BLOCK_ROWS = 250_000
+BLOCK_ROWS = 25_000
 MAX_CUTS = 65_535
+# A group that draws fewer cuts than this is small enough to stay whole.
+MIN_CUTS = 4
+# An input of fewer bytes than this many per block row is one scan task's work, and is not cut at all.
+SMALL_BYTES_PER_ROW = 256
 
 Frame = Literal["through", "before", "after"]
 
@@ -59,35 +65,43 @@ def least(value: ColumnOrName, frame: Frame = "through") -> Fold:
     return Fold(F.min, F.least, col(value), frame)
 
 
+def _pick_cuts(df: DataFrame, place: Column) -> list[tuple[int, str]]:
+    """The group and the place, as JSON, of the rows at which large groups are cut."""
+    block_rows = setting(df.sparkSession, "blockRows", BLOCK_ROWS)
+    if scans_less_than(df, block_rows * SMALL_BYTES_PER_ROW):
+        return []
+    draw = F.xxhash64("place")
+    picked = df.select(place.alias("place")).where(F.pmod(draw, F.lit(block_rows)) == 0).orderBy(draw).limit(MAX_CUTS)
+    cuts = picked.select("place._group", F.to_json("place", {"timestampFormat": EXACT_TIME_FORMAT})).collect()
+    drawn = Counter(group for group, _ in cuts)
+    return [(group, text) for group, text in cuts if drawn[group] >= MIN_CUTS]
+
+
 class Ordering:
     """The groups of a table and the order within them, with the cuts that keep each block small.
 
     ``keys`` must not be null, and ``order`` must be unique within a group. The cuts are rows picked by hash in one
-    light pass over ``df``, so blocks hold similar numbers of rows however the values are distributed.
+    light pass over ``df``, so blocks hold similar numbers of rows however the values are distributed. ``block`` is
+    the expression for a row's block, which never falls as a group's rows go on.
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
         group = F.xxhash64(*keys)
         place = F.struct(group.alias("_group"), *order)
-        draw = F.xxhash64(*order, *keys)
-        picked = (
-            df.where(F.pmod(draw, F.lit(setting(df.sparkSession, "blockRows", BLOCK_ROWS))) == 0)
-            .select(draw.alias("draw"), place.alias("place"))
-            .orderBy("draw")
-            .limit(MAX_CUTS)
-        )
-        rows = picked.select("place._group", F.to_json("place", {"timestampFormat": EXACT_TIME_FORMAT}).alias("json")).collect()
-        self.n_cuts = len(rows)
-        listed = F.lit(f"[{','.join(row.json for row in rows)}]")
-        cuts = F.sort_array(F.from_json(listed, ArrayType(picked.schema["place"].dataType)))
-        strides = F.array(*(F.lit(1 << bit) for bit in range(self.n_cuts.bit_length(), -1, -1)))
-
-        def advance(passed: Column, stride: Column) -> Column:
+        picked = _pick_cuts(df, place)
+        self.n_cuts, self.block = len(picked), F.lit(0)
+        if not picked:
+            return
+        groups, places = zip(*picked)
+        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(df.select(place).schema[0].dataType)))
+        strides = F.lit([1 << bit for bit in reversed(range(self.n_cuts.bit_length()))])
+
+        def bisect(passed: Column, stride: Column) -> Column:
             return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
 
-        self._is_cut = group.isin(sorted({row._group for row in rows}))
-        self.block = F.when(self._is_cut, F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+        self._is_cut = group.isin(sorted(set(groups)))
+        self.block = F.when(self._is_cut, F.aggregate(strides, F.lit(0), bisect)).otherwise(0)
 
     def running(self, df: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold to ``df``, which is the table that was cut or any part of it."""

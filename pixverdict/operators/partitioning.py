@@ -15,21 +15,42 @@ from pixverdict.runtime import setting, ship_package
 MIB = 1 << 20
 # Input per task where each row costs a lot of computing.
 TASK_BYTES = 32 * MIB
+MAX_TASKS = 200_000
 # A Python task hands its rows on when they hold this many bytes, or are this many.
 BATCH_BYTES = 16 * MIB
 BATCH_ROWS = 8192
 
+_UNKNOWN_BYTES = 1 << 62
 
-def input_bytes(df: DataFrame) -> int:
-    """The size of the files that ``df`` scans, from their listing. Sources of unknown size count as nothing."""
+
+def input_bytes(df: DataFrame) -> int | None:
+    """The size of the files that ``df`` scans, from their listing; None if one of its sources does not tell."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
-    return sum(size for size in sizes if size < 1 << 62)
+    size = sum(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
+    return size if size < _UNKNOWN_BYTES else None
+
+
+def scans_less_than(df: DataFrame, n_bytes: int) -> bool:
+    size = input_bytes(df)
+    return size is not None and size < n_bytes
 
 
 def task_count(df: DataFrame) -> int:
     """Enough tasks to use every core and to keep each one's share of the input small."""
-    return max(df.sparkSession.sparkContext.defaultParallelism, input_bytes(df) // TASK_BYTES)
+    spark, size = df.sparkSession, input_bytes(df)
+    by_size = int(spark.conf.get("spark.sql.shuffle.partitions")) if size is None else size // TASK_BYTES
+    return max(spark.sparkContext.defaultParallelism, min(by_size, MAX_TASKS))
+
+
+def join_splittable(many: DataFrame, one: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows that may crowd on one key, such that adaptive execution can split that key among tasks.
+
+    It does so only if both sides come straight from a shuffle and no later step counts on the join's partitioning.
+    Spark is kept from reusing a partitioning across the join by passing the keys through an identity expression.
+    """
+    keys = [on] if isinstance(on, str) else on
+    renewed = {key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys}
+    return many.join(one.withColumns(renewed), keys, how).withColumns(renewed)
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -38,7 +59,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     A large input already comes in enough splits, so its bytes are not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if task_count(df) == cores else df
+    return df.repartition(cores, *keys) if scans_less_than(df, cores * TASK_BYTES) else df
 
 
 def broadcast_if_it_fits(side: DataFrame, against: DataFrame) -> DataFrame:
@@ -47,7 +68,7 @@ def broadcast_if_it_fits(side: DataFrame, against: DataFrame) -> DataFrame:
     Otherwise ``side`` is left to the optimizer, which shuffles both and splits hot keys.
     """
     spark = side.sparkSession
-    if input_bytes(against) < setting(spark, "largeTableBytes", 1024 * MIB):
+    if scans_less_than(against, setting(spark, "largeTableBytes", 1024 * MIB)):
         return side
     measured = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(side) if measured <= setting(spark, "broadcastBytes", 256 * MIB) else side

@@ -16,6 +16,7 @@ from pixverdict.functions.columns import ColumnOrName, col, first_case
 from pixverdict.functions.scores import called_fake, failed, succeeded
 from pixverdict.functions.times import micros, micros_between, period_start
 from pixverdict.operators import ordered
+from pixverdict.operators.partitioning import join_splittable
 
 # How long a task's count is kept after its last result.
 STATE_LIFETIME = timedelta(days=3)
@@ -56,7 +57,8 @@ def manifest_entries(tasks: DataFrame, results: DataFrame) -> DataFrame:
     """All results of the complete tasks, each with what its task ``announced`` and the task's ``n_results``."""
     counts = results.groupBy("task_id").agg(F.count("*").alias("n_results"))
     complete = tasks.join(counts, "task_id").where(completes("n_results"))
-    return results.join(complete.select("task_id", F.col("num_image").alias("announced"), "n_results"), "task_id")
+    sizes = complete.select("task_id", F.col("num_image").alias("announced"), "n_results")
+    return join_splittable(results, sizes, "task_id")
 
 
 def progress_by_file(tasks: DataFrame, results: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def orphans(results: DataFrame, tasks: DataFrame) -> DataFrame:
 
 def _numbered(tasks: DataFrame, results: DataFrame) -> DataFrame:
     arrivals = results.where(F.col("task_id").isNotNull()).select("task_id", "seq", "received_at")
-    return ordered.number_rows(arrivals, ["task_id"], ["seq"], "result_number").join(tasks, "task_id")
+    return join_splittable(ordered.number_rows(arrivals, ["task_id"], ["seq"], "result_number"), tasks, "task_id")
 
 
 def transitions(tasks: DataFrame, results: DataFrame) -> DataFrame:
@@ -152,7 +154,7 @@ def progress_as_of(lookups: DataFrame, tasks: DataFrame, results: DataFrame) ->
     asked = lookups.where(F.col("task_id").isNotNull()).select(
         "task_id", F.col("called_at").alias("at"), F.lit(True).alias("is_lookup"), F.col("call_id").alias("id")
     )
-    arrived = results.join(asked.select("task_id").distinct(), "task_id", "left_semi").select(
+    arrived = join_splittable(results, asked.select("task_id").distinct(), "task_id", "left_semi").select(
         "task_id", F.col("received_at").alias("at"), F.lit(False).alias("is_lookup"), F.col("seq").alias("id")
     )
     is_result = ~F.col("is_lookup")
@@ -224,4 +226,5 @@ def session_entries(states: DataFrame, results: DataFrame) -> DataFrame:
     """Like ``manifest_entries``, for the session that each of ``states`` has as its ``manifest``."""
     sessions = states.select("task_id", F.col("num_image").alias("announced"), "manifest.*")
     recent = results.where(F.col("received_at") >= sessions.agg(F.min("session_start")).scalar())
-    return recent.join(sessions, "task_id").where(F.col("received_at").between(F.col("session_start"), F.col("session_end")))
+    in_session = F.col("received_at").between(F.col("session_start"), F.col("session_end"))
+    return join_splittable(recent, sessions, "task_id").where(in_session)

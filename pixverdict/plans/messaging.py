@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pixverdict.functions.scores import fake_probability
 from pixverdict.functions.times import event_time
 from pixverdict.operators import messages, outbox
+from pixverdict.sources.scratch import checkpointed
 from pixverdict.sources.tables import read_table
 from pixverdict.sources.topics import publish, read_topic
 from pixverdict.sources.workspace import Workspace
@@ -70,5 +71,6 @@ def requeue_unanswered_requests(spark: SparkSession, data_dir: str, out_dir: str
 
 def model_backlog_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per request topic and hour the requests that came in, were answered and still wait."""
-    requests = messages.image_requests(read_table(spark, data_dir, "topic_messages"))
+    # Several steps read the requests, which are parsed only once this way.
+    requests = checkpointed(messages.image_requests(read_table(spark, data_dir, "topic_messages")))
     return messages.hourly_backlog(requests, read_table(spark, data_dir, "inference_results"))

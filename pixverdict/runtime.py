@@ -20,6 +20,9 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a later step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Recording the Python line of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Rows may hold whole images, so a scan's batch must be short.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }

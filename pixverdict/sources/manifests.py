@@ -1,8 +1,8 @@
 """Task manifests: one JSON document per completed task, of any size.
 
-A manifest has its header on the first line and one result on each further line. Writing sorts all results into
-ranges and streams each range to storage, so no task holds a manifest in memory and a huge one is written by many
-tasks. Reading splits the files by bytes in the same way.
+A manifest has its header on the first line and one result on each further line. Results are streamed to storage in
+order, so no task holds a manifest in memory, and a huge one is cut into sections that many tasks write.
+Reading splits the files by bytes in the same way.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pixverdict.functions import keys
 from pixverdict.functions.payloads import encode_payload
+from pixverdict.operators.ordered import Ordering
 from pixverdict.operators.partitioning import MIB, compute_once, map_rows, run, task_count
 from pixverdict.runtime import setting
 from pixverdict.schemas import RESULT
@@ -41,14 +42,15 @@ def write_manifests(entries: DataFrame, order: Sequence[str], bucket: Bucket, sc
     entries the task has).
     """
     lines = (
-        entries.repartitionByRange("task_id", *order)
+        entries.withColumn("section", Ordering(entries, ["task_id"], order).block)
+        .repartition(task_count(entries), "task_id", "section")
         .sortWithinPartitions("task_id", *order)
         .select(
             "task_id",
             "announced",
             "n_results",
             keys.manifest_path("task_id"),
-            F.spark_partition_id(),
+            "section",
             encode_payload(*RESULT.fields).cast("binary"),
         )
     )
@@ -90,7 +92,7 @@ def _copy_section(sink, staging: Bucket, draft: str, header: bytes, is_first: bo
 
 
 def _join_sections(sections: DataFrame, bucket: Bucket, staging: Bucket) -> None:
-    """Make one file of each manifest that several tasks wrote. A manifest has at most one section per task.
+    """Make one file of each manifest that several tasks wrote.
 
     On a mounted file system all sections are copied to their offsets side by side. Other stores take a file only
     as one stream, so there the sections' bytes are appended one after the other.

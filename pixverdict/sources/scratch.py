@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pixverdict.runtime import shared_folder
 from pixverdict.sources.files import Folder
 
-# Parquet first looks at a row group's size after 100 rows, too late for rows that hold megabytes.
-WIDE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "4"}
+WRITE_OPTIONS = {
+    # Parquet first looks at a row group's size after 100 rows, too late for rows that hold megabytes.
+    "parquet.page.size.row.check.min": "4",
+    # No reader learns of a folder before it is complete.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -24,7 +28,7 @@ class Scratch:
     def keep(self, df: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``df`` once and read it back. The copy survives lost executors and has a known size."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
-        df.write.options(**WIDE_ROW_OPTIONS).partitionBy(*partition_by).parquet(path)
+        df.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
 
@@ -33,3 +37,12 @@ def scratch_tables(spark: SparkSession) -> Iterator[Scratch]:
     """Room for intermediate tables, which are gone when the block ends."""
     with Folder(spark, shared_folder(spark)).temporary("pixverdict-scratch") as folder:
         yield Scratch(spark, folder)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder, for a report that is still to be read when its job returns."""
+    context = df.sparkSession.sparkContext
+    folder = shared_folder(df.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return df.checkpoint()

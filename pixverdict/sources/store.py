@@ -8,7 +8,7 @@ tables and a finished one the new. Nothing is overwritten or deleted. One job at
 from __future__ import annotations
 
 import json
-import uuid
+import secrets
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pixverdict.sources.files import Folder
-from pixverdict.sources.scratch import WIDE_ROW_OPTIONS
+from pixverdict.sources.scratch import WRITE_OPTIONS
 
 # A keyed table is rewritten whole once this many sets of changed rows lie on top of it.
 MAX_UPSERTS = 24
@@ -36,15 +36,14 @@ class _Tables:
 
     def read(self, table: str, with_file: bool = False) -> DataFrame:
         """The table's current rows. ``with_file`` adds the ``file`` that holds each, for ``read_files``."""
-        entry = self.tables[table]
-        base, *later = entry["writes"]
-        if not entry["key"] or not later:
-            return self._scan(table, entry["writes"], with_file).drop("write")
-        key = F.struct(*entry["key"])
-        changes = self._scan(table, later, with_file).withColumn("_key", key)
-        newest = changes.groupBy("_key").agg(F.max("write").alias("write"))
-        unchanged = self._scan(table, [base], with_file).withColumn("_key", key).join(newest, "_key", "left_anti")
-        return unchanged.unionByName(changes.join(newest, ["_key", "write"], "left_semi")).drop("_key", "write")
+        key, writes = self.tables[table]["key"], self.tables[table]["writes"]
+        rows = self._scan(table, writes, with_file)
+        if key and len(writes) > 1:
+            changed = self._scan(table, writes[1:], False).groupBy(*(F.col(name).alias(f"_{name}") for name in key))
+            same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
+            superseded = [*same_key, F.col("write") < F.col("_newest")]
+            rows = rows.join(changed.agg(F.max("write").alias("_newest")), superseded, "left_anti")
+        return rows.drop("write")
 
     def read_files(self, table: str, files: Sequence[str]) -> DataFrame:
         """The rows in some files of an unpartitioned table."""
@@ -53,12 +52,12 @@ class _Tables:
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self.tables[table]["schema"])
 
-    def _scan(self, table: str, writes: Sequence[str], with_file: bool) -> DataFrame:
-        reader = self.spark.read.schema(self._schema(table).add("write", "string"))
+    def _scan(self, table: str, writes: Sequence[int], with_file: bool) -> DataFrame:
+        reader = self.spark.read.schema(self._schema(table).add("write", "long"))
         rows = reader.option("basePath", f"{self.root}/{table}").parquet(*(self._folder(table, w) for w in writes))
         return rows.withColumn("file", F.substring_index("_metadata.file_path", "/", -2)) if with_file else rows
 
-    def _folder(self, table: str, write: str) -> str:
+    def _folder(self, table: str, write: int) -> str:
         return f"{self.root}/{table}/write={write}"
 
 
@@ -71,7 +70,7 @@ class Transaction(_Tables):
     def __init__(self, store: Store, pool: ThreadPoolExecutor):
         super().__init__(store.spark, store.root, dict(store.tables), dict(store.marks))
         self._version, self._pool = store.version + 1, pool
-        self._running: dict[str, Future] = {}
+        self._running: dict[int, Future] = {}
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table."""
@@ -100,19 +99,20 @@ class Transaction(_Tables):
         for write in self._running.values():
             write.result()
 
-    def _writes(self, table: str) -> list[str]:
+    def _writes(self, table: str) -> list[int]:
         return self.tables[table]["writes"] if table in self else []
 
-    def _scan(self, table: str, writes: Sequence[str], with_file: bool) -> DataFrame:
+    def _scan(self, table: str, writes: Sequence[int], with_file: bool) -> DataFrame:
         for write in self._running.keys() & set(writes):
             self._running[write].result()
         return super()._scan(table, writes, with_file)
 
     def _write(
-        self, table: str, rows: DataFrame, kept: list[str], key: Sequence[str], partition_by: Sequence[str]
+        self, table: str, rows: DataFrame, kept: list[int], key: Sequence[str], partition_by: Sequence[str]
     ) -> None:
-        write = f"{self._version:010d}-{len(self._running):02d}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.options(**WIDE_ROW_OPTIONS).partitionBy(*partition_by)
+        # Rises from write to write, and differs from that of an attempt that was stopped.
+        write = int(f"{self._version}{len(self._running):02d}{secrets.randbelow(10**8):08d}")
+        writer = rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by)
         save = inheritable_thread_target(self.spark)(writer.parquet)
         self._running[write] = self._pool.submit(save, self._folder(table, write))
         self.tables[table] = {

@@ -40,7 +40,12 @@ def track_tasks_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def track(batch: DataFrame, tx: Transaction) -> None:
         tasks = workspace.table("scoring_tasks")
-        arrived = receive(workspace, tx, "tracked_results", batch, ["seq"])
+        if feed.source is None:
+            tx.append("tracked_results", batch)
+        else:
+            # Unlike the table, a topic may deliver the same message twice.
+            receive(workspace, tx, "tracked_results", batch, ["seq"])
+        arrived = tx.written("tracked_results")
         tx.append("quarantine/tracked_results", ops.orphans(arrived, tasks))
         news = arrived.groupBy("task_id").agg(F.min("received_at").alias("first_news"))
         spans = ops.result_spans(arrived).drop("slot")

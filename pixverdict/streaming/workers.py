@@ -15,6 +15,7 @@ from pixverdict.operators import messages, preparation, scoring, training
 from pixverdict.operators.fitting import RUN
 from pixverdict.operators.messages import MESSAGE_KEY
 from pixverdict.operators.objects import LABELS
+from pixverdict.operators.partitioning import join_splittable
 from pixverdict.operators.preparation import ORDER
 from pixverdict.operators.updates import last_values
 from pixverdict.plans.training import LINEAR
@@ -159,7 +160,7 @@ def train_request_stream(
         )
         items = training.listed_items(requests, RUN)
         images = fetch_existing(items.select("object_key").distinct(), workspace.objects(objects_dir))
-        inputs = items.join(training.with_inputs(images, trainer), "object_key", "left")
+        inputs = join_splittable(items, training.with_inputs(images, trainer), "object_key", "left")
         with scratch_tables(spark) as scratch:
             samples = scratch.keep(inputs.select(RUN, "position", "class_index", "input").toDF(*training.SAMPLE))
             runs = requests.select(RUN, "msg_id", JOB, *training.JOB_SETTINGS, "weights_key")
