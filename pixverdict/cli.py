@@ -5,14 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import pkgutil
-import shutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pixverdict import plans, streaming
-from pixverdict.functions.codec import build_codec_jar
+from pixverdict.functions.codec import codec_jar
 from pixverdict.runtime import build_session
 from pixverdict.sources.topics import follow_kafka, follow_published
 from pixverdict.streaming.runner import DRAIN, Feed
@@ -76,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = SparkSession.getActiveSession() or build_session()
     if options.command == "build-codec":
-        shutil.copyfile(build_codec_jar(spark), options.jar_path)
+        Path(options.jar_path).write_bytes(codec_jar())
         return
     job = jobs[options.command]
     accepted = inspect.signature(job).parameters

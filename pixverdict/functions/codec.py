@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
+import os
 import subprocess
 import threading
 import weakref
 import zipfile
+from functools import cache
 from importlib import resources
 from pathlib import Path
 
@@ -28,9 +31,10 @@ _registered: weakref.WeakSet = weakref.WeakSet()
 _registering = threading.Lock()
 
 
-def build_codec_jar(spark: SparkSession) -> Path:
-    """Compile the two UDFs with the JDK that runs Spark. Where there is none, pass this jar to ``--jars``."""
-    java = spark._jvm.java
+@cache
+def codec_jar() -> bytes:
+    """The UDFs, compiled by the JDK that runs Spark. Where there is none, pass this jar to ``--jars``."""
+    java = SparkSession.active()._jvm.java
     compiler = Path(java.lang.System.getProperty("java.home")) / "bin" / "javac"
     if not compiler.exists():
         raise RuntimeError("no Java compiler: run `python -m pixverdict build-codec` elsewhere and use --jars")
@@ -41,30 +45,37 @@ def build_codec_jar(spark: SparkSession) -> Path:
     folder = artifact_folder()
     source = folder / "ImageCodec.java"
     source.write_bytes(resources.files(__package__).joinpath(source.name).read_bytes())
-    options = ["-J-XX:TieredStopAtLevel=1", "-proc:none", "-nowarn", "-cp", java.io.File.pathSeparator.join(libraries)]
+    options = ["-J-XX:TieredStopAtLevel=1", "-proc:none", "-nowarn", "-cp", os.pathsep.join(libraries)]
     subprocess.run([compiler, *options, "-d", folder, source], check=True)
-    jar_path = folder / f"{folder.name}.jar"
-    with zipfile.ZipFile(jar_path, "w") as jar:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as jar:
         for compiled in folder.rglob("*.class"):
             jar.write(compiled, compiled.relative_to(folder))
-    return jar_path
+    return content.getvalue()
 
 
-def register_codec(spark: SparkSession) -> None:
-    """Make the UDFs known to the session, building them first unless they are on its class path."""
-
-    def register() -> None:
+def _try_to_register(spark: SparkSession) -> AnalysisException | None:
+    try:
         for name, (java_class, return_type) in _FUNCTIONS.items():
             spark.udf.registerJavaFunction(name, java_class, return_type)
+    except AnalysisException as not_found:
+        return not_found
+    return None
 
+
+def register_codec(spark: SparkSession) -> None:
+    """Make the UDFs known to the session, building them first unless they came with ``--jars``."""
     with _registering:
         if spark in _registered:
             return
-        try:
-            register()
-        except AnalysisException:
-            spark.sql(f'ADD JAR "{build_codec_jar(spark).as_uri()}"')
-            register()
+        # Classes built for an earlier session still load here, but would not on this session's executors.
+        if codec_jar.cache_info().currsize or _try_to_register(spark):
+            folder = artifact_folder()
+            jar = folder / f"{folder.name}.jar"
+            jar.write_bytes(codec_jar())
+            spark.sql(f'ADD JAR "{jar.as_uri()}"')
+            if failure := _try_to_register(spark):
+                raise failure
         _registered.add(spark)
 
 

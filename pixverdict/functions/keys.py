@@ -12,6 +12,8 @@ MODEL_BUCKET = "models"
 MANIFEST_FILE = "result.json"
 WEIGHTS_FILE = "model.npz"
 IMAGE_SUFFIXES = (".jpg", ".jpeg", ".png")
+# What Linux allows for a file name, and for a path if 256 bytes are left for the root folder.
+MAX_NAME_BYTES, MAX_PATH_BYTES = 255, 3839
 
 
 def make_id(prefix: str, submission: ColumnOrName, digits: int = 12) -> Column:
@@ -71,12 +73,12 @@ def is_image_name(path: ColumnOrName) -> Column:
 def is_file_name(segment: ColumnOrName) -> Column:
     """Whether a text can be the name of one file or folder."""
     segment = col(segment)
-    return ~segment.isin("", ".", "..") & ~segment.rlike(r"[/\x00]") & (F.octet_length(segment) <= 255)
+    return ~segment.isin("", ".", "..") & ~segment.rlike(r"[/\x00]") & (F.octet_length(segment) <= MAX_NAME_BYTES)
 
 
 def is_file_path(key: ColumnOrName) -> Column:
     """Whether a key can be the path of a file below a root folder."""
-    return F.forall(F.split(key, "/"), is_file_name)
+    return F.forall(F.split(key, "/"), is_file_name) & (F.octet_length(key) <= MAX_PATH_BYTES)
 
 
 def as_file_name(segment: ColumnOrName) -> Column:

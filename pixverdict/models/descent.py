@@ -16,7 +16,8 @@ SAMPLES, BATCHES, LOSS_SUM, CORRECT = range(4)
 
 def new_optimiser(weights: np.ndarray) -> dict[str, np.ndarray]:
     """Flat weights with Adam's moments and step count."""
-    return {"weights": weights, "first": np.zeros_like(weights), "second": np.zeros_like(weights), "steps": np.zeros(())}
+    moments = {"first": np.zeros_like(weights), "second": np.zeros_like(weights)}
+    return {"weights": weights, **moments, "steps": np.zeros(())}
 
 
 def adam_update(state: dict[str, np.ndarray], gradient: np.ndarray, lr: float) -> None:

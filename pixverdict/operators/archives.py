@@ -10,12 +10,41 @@ from pixverdict.functions.keys import IMAGE_SUFFIXES, base_name, is_image_name
 from pixverdict.functions.payloads import decode_entries
 from pixverdict.operators.objects import LABELS
 from pixverdict.operators.partitioning import compute_once
-from pixverdict.sources.archives import unpack_archives
 
 LABEL_FILE = "labels.json"
 
 
-def index_archives(archives: DataFrame, with_content: bool = False) -> DataFrame:
+def is_label_file(path: str) -> bool:
+    return path == LABEL_FILE
+
+
+def is_label_file_or_image(path: str) -> bool:
+    return is_label_file(path) or path.endswith(IMAGE_SUFFIXES)
+
+
+def _facts_by_name(unpacked: DataFrame) -> DataFrame:
+    """Each row at ``position`` 0, and after a label file each ``entry`` in it, with the ``filename`` that it is about.
+
+    The label file itself comes twice: under its name as a member, and under null for its archive's verdict.
+    """
+    holds_labels = F.col("member_path") == LABEL_FILE
+    parsed = compute_once(unpacked, entries=F.when(holds_labels, decode_entries("content")))
+    itself = F.array(F.lit(None).cast(parsed.schema["entries"].dataType.elementType))
+    # The label file's text and list are let go first, or each of its entries would carry a copy of them.
+    slim = parsed.withColumns(
+        {
+            "content": F.when(~holds_labels, F.col("content")),
+            "labels_valid": F.when(holds_labels, F.col("entries").isNotNull()),
+            "entries": F.coalesce(F.concat(itself, "entries"), itself),
+        }
+    )
+    facts = slim.select(*unpacked.columns, "labels_valid", F.posexplode_outer("entries").alias("position", "entry"))
+    name = F.coalesce("entry.key", base_name("member_path"))
+    names = F.when(holds_labels & (F.col("position") == 0), F.array(name, F.lit(None))).otherwise(F.array(name))
+    return facts.withColumn("filename", F.explode(names))
+
+
+def index_archives(unpacked: DataFrame) -> DataFrame:
     """One row per archive and name, be that a member's base name or a name in the label file.
 
     ``label`` is the last one listed for the name. ``image_paths`` are the ``n_images`` image members that bear it;
@@ -26,31 +55,13 @@ def index_archives(archives: DataFrame, with_content: bool = False) -> DataFrame
     Members and label entries meet in one aggregation, so each archive is unpacked once, and that same shuffle
     spreads a large archive over the cluster.
     """
-    suffixes = IMAGE_SUFFIXES if with_content else ()
-    unpacked = unpack_archives(archives, lambda path: path == LABEL_FILE or path.endswith(suffixes))
-    is_label_file = F.col("member_path") == LABEL_FILE
-    parsed = compute_once(unpacked, entries=F.when(is_label_file, decode_entries("content"))).withColumns(
-        {
-            "labels_valid": F.when(is_label_file, F.col("entries").isNotNull()),
-            "content": F.when(~is_label_file, F.col("content")),
-        }
-    )
-    # Each row stays, at position 0, and a label file is followed by its entries.
-    itself = F.array(F.lit(None).cast(parsed.schema["entries"].dataType.elementType))
-    facts = parsed.select(
-        *(name for name in parsed.columns if name != "entries"),
-        F.posexplode(F.coalesce(F.concat(itself, "entries"), itself)).alias("position", "entry"),
-    )
     is_entry = F.col("position") > 0
     image_path = F.when(~is_entry & is_image_name("member_path"), F.col("member_path"))
     is_other = ~is_entry & ~is_image_name("member_path")
-    # The label file is filed twice: as a member under its name, and under null for the archive's verdict.
-    name = F.coalesce("entry.key", base_name("member_path"))
-    filed_under = F.when(is_label_file & ~is_entry, F.array(name, F.lit(None))).otherwise(F.array(name))
     labels_valid = F.max("labels_valid")
-    problem = first_case(bad_archive=~F.max("readable"), no_labels=labels_valid.isNull(), bad_labels=~labels_valid)
+    problem = first_case(bad_archive=~F.min("readable"), no_labels=labels_valid.isNull(), bad_labels=~labels_valid)
     return (
-        facts.withColumn("filename", F.explode(filed_under))
+        _facts_by_name(unpacked)
         .groupBy("archive_key", "filename")
         .agg(
             F.max_by(F.coalesce("entry.value", F.lit("null")), F.when(is_entry, F.col("position"))).alias("label"),

@@ -1,22 +1,27 @@
 """Fitting many classifiers at once, each on a data set of any size.
 
 A *run* is one classifier to fit. Its samples are packed into shards that fit a worker. A run of one shard does all
-its epochs in one task. Larger runs advance together in rounds, and their state is committed after each round:
+its epochs in one task. Larger runs advance together in rounds:
 
 * shuffled, a round is an epoch, in which every shard trains from the same state and the results are averaged;
 * in listed order, a round is one shard, which takes the state over from the shard before it. That is exactly what
   a single worker would compute.
 
-Shards and shuffles depend on the data alone, so the weights are the same on any cluster and after any restart.
+Between rounds each run's state is a file in a shared folder, which the tasks read themselves. So the samples are
+shuffled only once, no model is broadcast, and a stopped job resumes after its last round. Shards and shuffles depend
+on the data alone, which makes the weights the same on any cluster and after any restart.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixverdict.functions.columns import ColumnOrName
@@ -24,18 +29,22 @@ from pixverdict.functions.images import map_pixels
 from pixverdict.models.base import Trainer, attempt, pack_arrays
 from pixverdict.models.descent import Descent, average
 from pixverdict.operators.ordered import number_rows
-from pixverdict.operators.partitioning import MIB, map_rows, task_count
+from pixverdict.operators.partitioning import MIB, join_splittable, map_rows, run_tasks, task_count
+from pixverdict.sources.files import Bucket, Folder, staging_beside
 from pixverdict.sources.scratch import Scratch
-from pixverdict.sources.store import Store
+from pixverdict.sources.tables import small_table
 
 RUN = "run_id"
 SETTINGS = ["epochs", "num_classes", "batch_size", "lr"]
-REPORTS = "array<struct<epoch:int,n_samples:bigint,n_batches:bigint,loss:double,accuracy:double>>"
-_FITTED = f"{RUN} string, weights binary, reports {REPORTS}, error string"
-SHARD_STATE = f"{RUN} string, shard bigint, going boolean, state binary, error string"
-# How much worker state one task may combine.
-COMBINE_BYTES = 256 * MIB
-MAX_FAN_IN = 256
+SHARD_STATE = f"{RUN} string, shard bigint, state binary, error string"
+# How much worker state, and that of how many workers, one task may combine.
+COMBINE_BYTES, MAX_FAN_IN = 256 * MIB, 256
+# Shards smaller than this take too few steps in an epoch to be worth a worker of their own.
+MIN_SHARD_ROWS = 512
+
+_REPORTS = "array<struct<epoch:int,n_samples:bigint,n_batches:bigint,loss:double,accuracy:double>>"
+_RUNS = f"{RUN} string, n_samples bigint, epochs int, num_classes int, batch_size int, lr double"
+_FITTED = f"{RUN} string, weights binary, reports {_REPORTS}, error string"
 
 
 def model_input(image: ColumnOrName, trainer: Trainer) -> Column:
@@ -53,18 +62,58 @@ def combine_shards(
     """Reduce each run's shard states as a tree, always in shard order, until at most ``down_to`` are left."""
 
     def reduce_groups(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for run, group, going, members, error in rows:
-            yield run, group, going, None if error else combine(members), error
+        for run, group, members, error in rows:
+            yield run, group, None if error else combine(members), error
 
     while n_shards > down_to:
-        groups = states.groupBy(RUN, F.floor(F.col("shard") / fan_in)).agg(
-            F.min("going"), F.sort_array(F.collect_list(F.struct("shard", "state")))["state"], F.min("error")
+        groups = states.groupBy(RUN, F.floor(F.col("shard") / fan_in).alias("group")).agg(
+            F.sort_array(F.collect_list(F.struct("shard", "state")))["state"].alias("members"),
+            F.min("error").alias("error"),
         )
-        states = map_rows(groups.toDF(RUN, "shard", "going", "members", "error"), reduce_groups, SHARD_STATE)
+        states = map_rows(groups, reduce_groups, SHARD_STATE)
         n_shards = -(-n_shards // fan_in)
     return states
 
 
+class _Shard(NamedTuple):
+    """A row of the packed samples."""
+
+    run_id: str
+    shard: int
+    n_shards: int
+    epochs: int
+    num_classes: int
+    batch_size: int
+    lr: float
+    labels: list[int]
+    inputs: list[bytes]
+
+
+@dataclass(frozen=True)
+class _SavedStates:
+    """Each run's state after each number of rounds, or the error that ended it."""
+
+    bucket: Bucket
+
+    def load(self, run: str, rounds: int) -> tuple[bytes | None, str | None]:
+        if not rounds:
+            return None, None
+        if (state := self.bucket.get(self._key(run, rounds, "npz"))) is not None:
+            return state, None
+        return None, self.bucket.read(self._key(run, rounds, "error")).decode()
+
+    def save(self, states: DataFrame, rounds: int, staging: Bucket) -> None:
+        def write(rows: Iterator[tuple]) -> None:
+            for run, _, state, error in rows:
+                self.bucket.put(self._key(run, rounds, "error" if error else "npz"), state or error.encode(), staging)
+
+        run_tasks(states, write)
+
+    @staticmethod
+    def _key(run: str, rounds: int, suffix: str) -> str:
+        return f"{hashlib.sha256(run.encode()).hexdigest()}/{rounds}.{suffix}"
+
+
 @dataclass(frozen=True)
 class Fitter:
     """Fits ``trainer`` for every run.
@@ -72,89 +121,86 @@ class Fitter:
     ``runs`` has ``run_id``, ``n_samples`` and the settings. ``samples`` has ``run_id``, ``sample_id`` (unique in
     its run, and the listed order), ``label`` and ``input``. The result has a row for each run with samples and
     epochs: its packed ``weights`` and its epochs' ``reports``, or the ``error`` that its trainer raised.
+
+    With ``min_shards``, every run goes in rounds, and on that many shards or more if it has the samples for them.
     """
 
     trainer: Trainer
     shuffle: bool = True
     seed: int = 0
+    min_shards: int | None = None
+
+    @property
+    def identity(self) -> str:
+        """What, beside the data, decides the weights; saved progress counts only for the same."""
+        attributes = getattr(self.trainer, "__dict__", {})
+        settings = {name: value for name, value in attributes.items() if isinstance(value, int | float | str | tuple)}
+        return repr((type(self.trainer).__qualname__, settings, self.shuffle, self.seed))
 
     def is_large(self) -> Column:
-        return (F.col("n_samples") > self.trainer.shard_rows) & (F.col("epochs") > 0)
+        limit = 0 if self.min_shards else self.trainer.shard_rows
+        return (F.col("n_samples") > limit) & (F.col("epochs") > 0)
+
+    def fit(self, runs: DataFrame, samples: DataFrame, scratch: Scratch, progress_dir: str) -> DataFrame:
+        small, large = self.fit_small(runs, samples), self.fit_large(runs, samples, scratch, progress_dir)
+        return small if large is None else small.unionByName(large)
+
+    def fit_one(
+        self, samples: DataFrame, epochs: int, batch_size: int, lr: float, scratch: Scratch, progress_dir: str
+    ) -> DataFrame:
+        """The two-class run that all ``samples`` belong to. Without any, nothing is learned. Errors are raised."""
+        spark, (name, n_samples) = samples.sparkSession, samples.agg(F.max(RUN), F.count("*")).first()
+        if not n_samples or epochs <= 0:
+            return self._untrained(spark, name, epochs)
+        run = small_table(spark, [(name, n_samples, epochs, 2, batch_size, lr)], _RUNS)
+        fitted = self.fit_large(run, samples, scratch, progress_dir) or self.fit_small(run, samples)
+        return scratch.keep(fitted.where(F.assert_true(F.col("error").isNull(), F.col("error")).isNull()))
 
     def fit_small(self, runs: DataFrame, samples: DataFrame) -> DataFrame:
         """The runs that fit one shard, all in a single pass."""
 
-        def fit(epochs: int, settings: list, labels: list[int], inputs: list[bytes]) -> tuple:
-            descent, shard = Descent(self.trainer, *settings), self._arrays(labels, inputs)
-            for _ in range(epochs):
-                self._feed(descent, 0, *shard)
-                descent.end_epoch()
+        def fit(shard: _Shard) -> tuple:
+            descent = self._train(shard, None, shard.epochs)
             return pack_arrays(descent.weights), descent.reports()
 
         def fit_each(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for run, _, _, epochs, *settings, labels, inputs in rows:
-                fitted, error = attempt(fit, epochs, settings, labels, inputs)
-                yield run, *(fitted or (None, None)), error
+            for shard in map(_Shard._make, rows):
+                fitted, error = attempt(fit, shard)
+                yield shard.run_id, *(fitted or (None, None)), error
 
         small = runs.where(~self.is_large() & (F.col("epochs") > 0)).select(RUN, *SETTINGS)
-        placed = samples.join(small, RUN).withColumns({"n_shards": F.lit(1), "shard": F.lit(0)})
+        placed = join_splittable(samples, small, RUN).withColumns({"n_shards": F.lit(1), "shard": F.lit(0)})
         return map_rows(self._pack(placed), fit_each, _FITTED)
 
     def fit_large(self, runs: DataFrame, samples: DataFrame, scratch: Scratch, progress_dir: str) -> DataFrame | None:
         """The other runs, or None if there are none. With the same input, it resumes from ``progress_dir``."""
-        n_shards = F.ceil(F.col("n_samples") / self.trainer.shard_rows).alias("n_shards")
-        large = runs.where(self.is_large()).select(RUN, n_shards, *SETTINGS)
+        needed = F.ceil(F.col("n_samples") / self.trainer.shard_rows)
+        wished = F.least(F.ceil(F.col("n_samples") / MIN_SHARD_ROWS), F.lit(self.min_shards or 1))
+        n_shards = F.greatest(needed, wished).alias("n_shards")
+        large = runs.where(self.is_large()).select(RUN, "n_samples", n_shards, *SETTINGS)
         # The distinct sizes are few: k different ones take at least k * k / 2 shards.
-        epochs_by_size = dict(large.groupBy("n_shards").agg(F.max("epochs")).collect())
-        if not epochs_by_size:
+        rounds_by_size = dict(large.groupBy("n_shards").agg(F.max(self._rounds())).collect())
+        if not rounds_by_size:
             return None
-        shards = self._pack(self._assign_shards(samples.join(large, RUN)))
-        shards = scratch.keep(shards.withColumn("digest", F.xxhash64("*")), *([] if self.shuffle else ["shard"]))
+        packed = self._pack(self._assign_shards(join_splittable(samples, large, RUN)))
+        shards = scratch.keep(packed.withColumn("digest", F.xxhash64("*")), *([] if self.shuffle else ["shard"]))
         digest = shards.agg(F.hex(F.xxhash64(F.bit_xor("digest"), F.lit(self.identity)))).first()[0]
-        progress = Store(runs.sparkSession, f"{progress_dir}/{digest}")
-        rounds = max(self._rounds(size, epochs) for size, epochs in epochs_by_size.items())
-        states = large.selectExpr(RUN, "true AS going", "binary(NULL) AS state", "string(NULL) AS error")
-        for number in range(progress.version, rounds):
-            with progress.transaction() as tx:
-                states = progress.read("states") if number else states
-                tx.replace("states", self._round(number, states, shards, list(epochs_by_size)))
-        return self._finish(progress.read("states").join(large, RUN))
-
-    def fit(self, runs: DataFrame, samples: DataFrame, scratch: Scratch, progress_dir: str) -> DataFrame:
-        small, large = self.fit_small(runs, samples), self.fit_large(runs, samples, scratch, progress_dir)
-        return small if large is None else small.unionByName(large)
-
-    def fit_one(
-        self, samples: DataFrame, epochs: int, batch_size: int, lr: float, scratch: Scratch, progress_dir: str
-    ) -> DataFrame:
-        """One two-class run on all of ``samples``. Without any, its weights stay as they start. Errors are raised."""
-        settings = dict(zip(SETTINGS, map(F.lit, (epochs, 2, batch_size, lr))))
-        run = samples.agg(F.count("*").alias("n_samples")).withColumns({RUN: F.lit("all"), **settings})
-        run, samples = scratch.keep(run), samples.withColumn(RUN, F.lit("all"))
-        if run.first().n_samples and epochs > 0:
-            fitted = self.fit_large(run, samples, scratch, progress_dir) or self.fit_small(run, samples)
-        else:
-            idle = Descent(self.trainer, 2, batch_size, lr)
-            for _ in range(epochs):
-                idle.end_epoch()
-            fitted = self._finish(run.withColumns({"state": F.lit(idle.save()), "error": F.lit(None).cast("string")}))
-        return scratch.keep(fitted.where(F.assert_true(F.col("error").isNull(), F.col("error")).isNull()))
-
-    @property
-    def identity(self) -> str:
-        """What, beside the data, decides the weights; saved progress counts only for the same."""
-        plain = (bool, int, float, str, tuple)
-        settings = {name: value for name, value in vars(self.trainer).items() if isinstance(value, plain)}
-        return repr((type(self.trainer).__qualname__, settings, self.shuffle, self.seed))
+        progress = Folder(scratch.spark, f"{progress_dir}/{digest}")
+        saved = _SavedStates(Bucket(f"{progress.uri}/states"))
+        with staging_beside(scratch.spark, saved.bucket) as staging:
+            for done in range(progress.last_number(".done"), max(rounds_by_size.values())):
+                saved.save(self._round(done, shards, list(rounds_by_size), saved), done + 1, staging)
+                progress.create(f"{done + 1}.done", b"")
+        return self._final_states(large, saved)
 
-    def _rounds(self, n_shards: int, epochs: int) -> int:
-        return epochs if self.shuffle else epochs * n_shards
+    def _rounds(self) -> Column:
+        return F.col("epochs") if self.shuffle else F.col("epochs") * F.col("n_shards")
 
     def _assign_shards(self, samples: DataFrame) -> DataFrame:
         if self.shuffle:
             return samples.withColumn("shard", F.pmod(F.xxhash64("sample_id", F.lit(self.seed)), "n_shards"))
         numbered = number_rows(samples, [RUN], ["sample_id"], "number")
-        return numbered.withColumn("shard", F.floor((F.col("number") - 1) / self.trainer.shard_rows))
+        return numbered.withColumn("shard", F.expr("(number - 1) * n_shards div n_samples"))
 
     def _pack(self, placed: DataFrame) -> DataFrame:
         """One row per shard. Each group is bounded by the trainer's ``shard_rows``, give or take the hash's luck."""
@@ -169,49 +215,50 @@ class Fitter:
             .select(*shard, F.col("samples.label").alias("labels"), F.col("samples.input").alias("inputs"))
         )
 
-    def _arrays(self, labels: list[int], inputs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        return np.frombuffer(b"".join(inputs), np.float32).reshape(-1, *self.trainer.input_shape), np.array(labels)
-
-    def _feed(self, descent: Descent, shard: int, inputs: np.ndarray, labels: np.ndarray) -> None:
-        if self.shuffle:
-            order = np.random.default_rng([self.seed, descent.epoch, shard]).permutation(len(labels))
-            inputs, labels = inputs[order], labels[order]
-        descent.feed(inputs, labels)
+    def _train(self, shard: _Shard, state: bytes | None, passes: int) -> Descent:
+        descent = Descent(self.trainer, shard.num_classes, shard.batch_size, shard.lr, state)
+        inputs = np.frombuffer(b"".join(shard.inputs), np.float32).reshape(-1, *self.trainer.input_shape)
+        labels, order = np.array(shard.labels), slice(None)
+        for _ in range(passes):
+            if self.shuffle:
+                order = np.random.default_rng([self.seed, descent.epoch, shard.shard]).permutation(len(labels))
+            descent.feed(inputs[order], labels[order])
+            if self.shuffle or shard.shard == shard.n_shards - 1:
+                descent.end_epoch()
+        return descent
 
-    def _round(self, number: int, states: DataFrame, shards: DataFrame, sizes: list[int]) -> DataFrame:
-        """The state of every run after one more round. Runs that have ended or failed keep theirs."""
+    def _round(self, done: int, shards: DataFrame, sizes: list[int], saved: _SavedStates) -> DataFrame:
+        """The state after one more round, for the runs that need more than ``done``."""
 
-        def advance(shard: int, n_shards: int, settings: list, state: bytes | None, labels: list, inputs: list) -> bytes:
-            descent = Descent(self.trainer, *settings, saved=state)
-            self._feed(descent, shard, *self._arrays(labels, inputs))
-            if self.shuffle or shard == n_shards - 1:
-                descent.end_epoch()
-            return descent.save()
+        def advance(shard: _Shard, state: bytes | None) -> bytes:
+            return self._train(shard, state, passes=1).save()
 
         def advance_each(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for run, shard, n_shards, epochs, *settings, state, labels, inputs in rows:
-                state, error = attempt(advance, shard, n_shards, settings, state, labels, inputs)
-                yield run, shard, not error and number + 1 < self._rounds(n_shards, epochs), state, error
-
-        going = F.col("going")
-        if not self.shuffle:
-            turn = F.col("shard") == F.lit(number) % F.col("n_shards")
-            shards = shards.where(F.col("shard").isin([number % size for size in sizes]) & turn)
-        due = shards.join(states.where(going).select(RUN, "state"), RUN)
-        work = due.select(RUN, "shard", "n_shards", *SETTINGS, "state", "labels", "inputs")
-        advanced = map_rows(work, advance_each, SHARD_STATE)
+            load = lru_cache(maxsize=1)(saved.load)
+            for shard in map(_Shard._make, rows):
+                state, error = load(shard.run_id, done)
+                yield shard.run_id, shard.shard, *((None, error) if error else attempt(advance, shard, state))
+
+        due = shards.where(self._rounds() > done).select(*_Shard._fields)
         if self.shuffle:
-            advanced = combine_shards(advanced, max(sizes), average, self._fan_in())
-        return advanced.drop("shard").unionByName(states.where(~going).select(RUN, "state", "error"))
+            return combine_shards(map_rows(due, advance_each, SHARD_STATE), max(sizes), average, self._fan_in())
+        folders = F.col("shard").isin([done % size for size in sizes])
+        return map_rows(due.where(folders & (F.col("shard") == done % F.col("n_shards"))), advance_each, SHARD_STATE)
 
     def _fan_in(self) -> int:
         state_bytes = len(Descent(self.trainer, num_classes=2, batch_size=1, lr=0).save())
         return min(max(COMBINE_BYTES // state_bytes, 2), MAX_FAN_IN)
 
-    def _finish(self, states: DataFrame) -> DataFrame:
+    def _final_states(self, runs: DataFrame, saved: _SavedStates) -> DataFrame:
         def unpack(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for run, _, *settings, state, error in rows:
-                descent = None if error else Descent(self.trainer, *settings, saved=state)
+            for run, rounds, *settings in rows:
+                state, error = saved.load(run, rounds)
+                descent = None if error else Descent(self.trainer, *settings, state)
                 yield run, descent and pack_arrays(descent.weights), descent and descent.reports(), error
 
-        return map_rows(states.select(RUN, *SETTINGS, "state", "error"), unpack, _FITTED)
+        ends = runs.select(RUN, self._rounds().alias("rounds"), "num_classes", "batch_size", "lr")
+        return map_rows(ends, unpack, _FITTED)
+
+    def _untrained(self, spark: SparkSession, run: str, epochs: int) -> DataFrame:
+        reports = [(epoch, 0, 0, 0.0, 0.0) for epoch in range(epochs)]
+        return small_table(spark, [(run, pack_arrays(self.trainer.initial_weights(2)), reports, None)], _FITTED)

@@ -9,8 +9,8 @@ from pixverdict.functions import scores
 from pixverdict.functions.columns import all_finite
 from pixverdict.operators import ordered
 from pixverdict.operators.partitioning import join_splittable
+from pixverdict.schemas import JOB
 
-JOB = "training_job_id"
 EPOCH = [JOB, "epoch"]
 PATIENCE = 3
 MIN_IMPROVEMENT = 1e-9

@@ -62,6 +62,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(cores, *keys) if scans_less_than(df, cores * TASK_BYTES) else df
 
 
+def deal_out(df: DataFrame, *keys: str) -> DataFrame:
+    """Share out short rows that each stand for much work, such as the names of files to read."""
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(task_count(df), configured), *keys)
+
+
 def broadcast_if_it_fits(side: DataFrame, against: DataFrame) -> DataFrame:
     """Spare a large table of image bytes its shuffle, if the other side of the join measures small enough.
 
@@ -112,5 +118,10 @@ def map_rows(df: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]],
 
 
 def run(df: DataFrame) -> None:
-    """Compute ``df`` for the files that its tasks write."""
+    """Compute ``df`` and let its rows go."""
     df.write.format("noop").mode("append").save()
+
+
+def run_tasks(df: DataFrame, action: Callable[[Iterator[tuple]], None]) -> None:
+    """Call ``action`` on each partition's rows, for the files that it writes. A lost task calls it again."""
+    run(map_rows(df, lambda rows: action(rows) or (), "nothing boolean"))

@@ -15,13 +15,14 @@ from pixverdict.functions.boxes import box_outcome, clamp_box, largest_box
 from pixverdict.functions.columns import ColumnOrName, first_case
 from pixverdict.functions.keys import prepared_key
 from pixverdict.models.base import Detector, attempt
-from pixverdict.operators.archives import LABEL_FILE, index_archives, is_item
-from pixverdict.operators.images import decode_content, encode_images
+from pixverdict.operators.archives import LABEL_FILE, index_archives, is_item, is_label_file_or_image
+from pixverdict.operators.images import decodable, decode_content, encode_images
 from pixverdict.operators.objects import LABELS
 from pixverdict.operators.partitioning import broadcast_if_it_fits, compute_once, spread
-from pixverdict.schemas import BOXES
+from pixverdict.schemas import BOXES, JOB
+from pixverdict.sources.archives import unpack_named
+from pixverdict.sources.objects import ObjectSource
 
-JOB = "training_job_id"
 ORDER = [JOB, "tenant_id", "zip_path", "face_based"]
 SKIP_THRESHOLD = 0.5
 
@@ -48,7 +49,8 @@ def detected_boxes(image: ColumnOrName, detector: Detector) -> Column:
 def judge_detections(detections: DataFrame) -> DataFrame:
     """Add each detection's largest ``box``, that box ``clamped`` to the image, and the ``outcome``."""
     chosen = compute_once(detections, box=largest_box("boxes"))
-    return chosen.withColumn("clamped", clamp_box("box", "height", "width")).withColumn("outcome", box_outcome("clamped"))
+    clamped = chosen.withColumn("clamped", clamp_box("box", "height", "width"))
+    return clamped.withColumn("outcome", box_outcome("clamped"))
 
 
 def _latest(detections: DataFrame, column: str) -> DataFrame:
@@ -73,21 +75,21 @@ def gate_from_detections(jobs: DataFrame, detections: DataFrame, threshold: floa
     )
 
 
-def open_orders(orders: DataFrame, archives: DataFrame) -> DataFrame:
+def open_orders(orders: DataFrame, archives: ObjectSource) -> DataFrame:
     """For each order whose archive exists, the index rows of its items, with ``content``, and of the archive itself."""
     paths = orders.select(F.col("zip_path").alias("object_key")).distinct()
-    needed = archives.join(broadcast_if_it_fits(paths, archives), "object_key", "left_semi")
-    index = index_archives(needed, with_content=True).where(is_item() | F.col("filename").isNull())
-    rows = index.withColumn("content", F.col("source.content")).withColumnRenamed("archive_key", "zip_path")
-    return rows.drop("source", "n_others").join(broadcast_if_it_fits(orders.select(*ORDER), archives), "zip_path")
+    index = index_archives(unpack_named(paths, archives, is_label_file_or_image))
+    rows = index.where(is_item() | F.col("filename").isNull()).withColumn("content", F.col("source.content"))
+    rows = rows.withColumnRenamed("archive_key", "zip_path").drop("source", "n_others")
+    return rows.join(broadcast_if_it_fits(orders.select(*ORDER), rows), "zip_path")
 
 
 def detect_faces(orders: DataFrame, archives: DataFrame, detector: Detector) -> DataFrame:
     """The detections, in the schema of ``face_boxes``, for the decodable items of the face-based orders."""
     items = open_orders(orders.where("face_based"), archives).where(is_item()).select(JOB, "filename", "content")
-    decoded = decode_content(spread(items, JOB, "filename")).where(F.col("image").isNotNull())
-    found = decoded.select(JOB, "filename", "image.height", "image.width", detected_boxes("image", detector).alias("boxes"))
-    return found.select(F.monotonically_increasing_id().alias("detection_id"), "*")
+    found = decodable(spread(items, JOB, "filename")).withColumn("boxes", detected_boxes("image", detector))
+    numbered = found.withColumn("detection_id", F.monotonically_increasing_id())
+    return numbered.select("detection_id", JOB, "filename", "image.height", "image.width", "boxes")
 
 
 def crop_items(opened: DataFrame, faces: DataFrame | Detector) -> DataFrame:
@@ -120,21 +122,16 @@ def encode_items(cropped: DataFrame) -> DataFrame:
 
 
 def summarise(encoded: DataFrame, threshold: float = SKIP_THRESHOLD) -> DataFrame:
-    """One row per order: its counts, key lists, ``outcome``, and the ``status`` and ``error_msg`` for its job.
+    """One row per order: its counts and ``outcome``, and the ``status`` and ``error_msg`` for its job.
 
-    Items that share a base name each count and are each listed. A list cannot outgrow the one archive it came from.
+    Items that share a base name each count. An archive with a problem has none.
     """
-    kept, label = F.col("kept"), F.col("label")
+    kept, label, outcome = F.col("kept"), F.col("label"), F.col("outcome")
 
     def items_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n_images")).otherwise(0))
-
-    def keys_of(wanted: str) -> Column:
-        repeated = F.when(kept & (label == wanted), F.array_repeat("object_key", F.col("n_images").cast("int")))
-        return F.sort_array(F.flatten(F.collect_list(repeated))).alias(f"{wanted}_keys")
+        return F.when(F.count("problem") == 0, F.sum(F.when(condition, F.col("n_images")).otherwise(0))).otherwise(0)
 
     gate = first_case(too_many_skipped=too_many_skipped("n_skipped", "n_total", threshold)).otherwise("passed")
-    outcome = F.col("outcome")
     error = (
         F.when(outcome == "bad_archive", "the archive is not a readable zip file")
         .when(outcome == "no_labels", f"the archive has no {LABEL_FILE} at its root")
@@ -144,11 +141,10 @@ def summarise(encoded: DataFrame, threshold: float = SKIP_THRESHOLD) -> DataFram
     return (
         encoded.groupBy(*ORDER)
         .agg(
-            F.sum("n_images").alias("n_total"),
+            items_where(F.lit(True)).alias("n_total"),
             *(items_where(kept & (label == wanted)).alias(f"n_{wanted}") for wanted in LABELS),
             items_where(kept & ~label.isin(*LABELS)).alias("n_other"),
             items_where(~kept).alias("n_skipped"),
-            *map(keys_of, LABELS),
             F.max("problem").alias("outcome"),
         )
         .withColumn("outcome", F.coalesce(outcome, gate))
@@ -156,6 +152,20 @@ def summarise(encoded: DataFrame, threshold: float = SKIP_THRESHOLD) -> DataFram
     )
 
 
+def key_lists(encoded: DataFrame) -> DataFrame:
+    """Each order's sorted ``real_keys`` and ``fake_keys``, one per kept item, for a train request to carry.
+
+    The names all come from one label file, which was a single value too, so the lists are bounded as that is.
+    """
+
+    def keys_of(label: str) -> Column:
+        listed = F.col("kept") & (F.col("label") == label)
+        repeated = F.when(listed, F.array_repeat("object_key", F.col("n_images").cast("int")))
+        return F.sort_array(F.flatten(F.collect_list(repeated))).alias(f"{label}_keys")
+
+    return encoded.groupBy(*ORDER).agg(*map(keys_of, LABELS))
+
+
 def passed_images(encoded: DataFrame, summary: DataFrame, *carried: str) -> DataFrame:
     """The kept images of the orders that passed, with ``carried`` columns of the summary, ready to be stored."""
     passed = summary.where(F.col("outcome") == "passed").select(*ORDER, *carried)

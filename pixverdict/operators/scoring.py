@@ -115,7 +115,7 @@ def score_requests(requests: DataFrame, objects: ObjectSource, models: Mapping[s
             "filename": base_name("object_key"),
             "status": F.coalesce("status", F.lit("FAILED")),
             "error_stage": F.when(absent, "fetch").otherwise(F.col("error_stage")),
-            "error_msg": F.when(absent, F.concat(F.lit("no such object: "), "object_key")).otherwise(F.col("error_msg")),
+            "error_msg": F.coalesce("error_msg", F.when(absent, F.concat(F.lit("no such object: "), "object_key"))),
             "timestamp": epoch_seconds(F.current_timestamp()),
             "received_at": F.current_timestamp(),
         }

@@ -17,11 +17,11 @@ from pixverdict.operators.intake import calls_to
 from pixverdict.operators.metrics import job_metrics
 from pixverdict.operators.objects import LABELS
 from pixverdict.operators.ordered import number_rows
+from pixverdict.schemas import JOB
 from pixverdict.sources.files import Bucket
 from pixverdict.sources.model_store import save_weights
 from pixverdict.sources.scratch import Scratch
 
-JOB = "training_job_id"
 JOB_SETTINGS = ["architecture", "epochs", "batch_size", "lr"]
 SAMPLE = [RUN, "sample_id", "label", "input"]
 # Keys per page of a train request; a page stays at a few megabytes.
@@ -38,7 +38,7 @@ def job_weights_key() -> Column:
 
 
 def requested_runs(calls: DataFrame) -> DataFrame:
-    """One row per job id in ``start_training`` calls. Repeats share a run; a call that comes later asks for a new one."""
+    """One row per job id in ``start_training`` calls. Repeats share a run; a later call asks for a new one."""
     starts = calls_to(calls, "start_training").where(F.col(JOB).isNotNull())
     return starts.groupBy(JOB).agg(run_id(JOB, F.max("call_id")).alias(RUN))
 

@@ -38,7 +38,11 @@ def apply_updates(table: DataFrame, updates: DataFrame, key: str, order: str = "
 def task_updates(status_updates: DataFrame) -> DataFrame:
     """The log's task updates, under the task table's column names."""
     return status_updates.where(F.col("entity") == "task").select(
-        F.col("entity_id").alias("task_id"), "update_id", "status", "result_url", F.col("changed_at").alias("updated_at")
+        F.col("entity_id").alias("task_id"),
+        "update_id",
+        "status",
+        "result_url",
+        F.col("changed_at").alias("updated_at"),
     )
 
 

@@ -12,7 +12,7 @@ from pixverdict.sources.workspace import Workspace
 
 
 def _index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.index_archives(read_table(spark, data_dir, "zip_archives"))
+    return ops.index_archives(unpack_archives(read_table(spark, data_dir, "zip_archives"), ops.is_label_file))
 
 
 def explode_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

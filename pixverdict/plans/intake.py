@@ -13,13 +13,11 @@ from pixverdict.functions.columns import only_if
 from pixverdict.operators import intake
 from pixverdict.operators.outbox import new_events, unpublished_events
 from pixverdict.operators.updates import apply_updates, merge_changes
-from pixverdict.schemas import REQUESTS
+from pixverdict.schemas import JOB, REQUESTS
 from pixverdict.sources.store import Transaction
 from pixverdict.sources.tables import read_table
 from pixverdict.sources.workspace import Workspace
 
-JOB = "training_job_id"
-
 
 def _log_answers(workspace: Workspace, tx: Transaction, **answers: DataFrame) -> list[DataFrame]:
     """Add the new ones of each kind of answer to its log and the refusals to its quarantine; return the new ones."""
@@ -123,7 +121,8 @@ def enqueue_preprocess(spark: SparkSession, data_dir: str, out_dir: str | None =
         (completions,) = _log_answers(workspace, tx, archive_completions=answers)
         tx.replace("training_jobs", _apply_job_calls(jobs, completions))
         _emit_events(workspace, tx, completions, JOB)
-    logged = workspace.read("archive_completions").withColumn("event", F.from_json("payload", REQUESTS["preprocess"].ddl))
+    event = F.from_json("payload", REQUESTS["preprocess"].ddl)
+    logged = workspace.read("archive_completions").withColumn("event", event)
     return logged.select("call_id", JOB, "outcome", *(f"event.{name}" for name in ("zip_path", *intake.JOB_SETTINGS)))
 
 

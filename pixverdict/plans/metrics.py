@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pixverdict.functions import scores
 from pixverdict.operators import metrics as ops
 from pixverdict.operators.updates import merge_changes
+from pixverdict.schemas import JOB
 from pixverdict.sources.tables import read_table
 from pixverdict.sources.workspace import Workspace
 
@@ -42,8 +43,8 @@ def final_job_metrics(spark: SparkSession, data_dir: str, out_dir: str | None =
     with workspace.transaction() as tx:
         tx.replace("final_metrics", ops.final_metrics(jobs, workspace.table("train_steps")))
         measured = tx.written("final_metrics").where(F.col("last_epoch").isNotNull())
-        changes = measured.select(ops.JOB, ops.job_metrics().alias("metrics"))
-        tx.replace("training_jobs", merge_changes(jobs, changes, ops.JOB))
+        changes = measured.select(JOB, ops.job_metrics().alias("metrics"))
+        tx.replace("training_jobs", merge_changes(jobs, changes, JOB))
     return workspace.read("final_metrics")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pixverdict.functions.keys import base_name, extension
 from pixverdict.operators import objects as ops
 from pixverdict.operators.intake import calls_to, look_up
+from pixverdict.schemas import JOB
 from pixverdict.sources.files import Bucket
 from pixverdict.sources.image_store import read_images, store_images
 from pixverdict.sources.objects import fetch_existing, list_objects
@@ -15,8 +16,6 @@ from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.tables import read_table
 from pixverdict.sources.workspace import Workspace
 
-JOB = "training_job_id"
-
 
 def _images_and_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "image_objects").unionByName(read_table(spark, data_dir, "zip_archives"))
@@ -48,9 +47,11 @@ def list_labeled_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_request_objects(spark: SparkSession, data_dir: str, objects_dir: str | None = None) -> DataFrame:
     """Fetch the object that each finished upload names. An absent one is reported and fails nothing else."""
-    uploads = calls_to(read_table(spark, data_dir, "api_calls"), "upload_complete").select("call_id", "object_key").dropna()
+    calls = read_table(spark, data_dir, "api_calls")
+    uploads = calls_to(calls, "upload_complete").select("call_id", "object_key").dropna()
     objects = Bucket.at(spark, objects_dir) if objects_dir else read_table(spark, data_dir, "image_objects")
-    fetched = fetch_existing(uploads.select("object_key").distinct(), objects).select("object_key", *ops.content_digest())
+    contents = fetch_existing(uploads.select("object_key").distinct(), objects)
+    fetched = contents.select("object_key", *ops.content_digest())
     names = [base_name("object_key").alias("filename"), extension("object_key").alias("extension")]
     return look_up(uploads, fetched, "object_key").select("call_id", "object_key", *names, "found", "n_bytes", "sha256")
 

@@ -12,15 +12,16 @@ from pixverdict.models.base import Detector
 from pixverdict.models.detectors import PyramidDetector, warm_region_detector
 from pixverdict.operators import preparation as ops
 from pixverdict.operators.archives import is_item
+from pixverdict.operators.objects import LABELS
 from pixverdict.operators.updates import merge_changes
+from pixverdict.schemas import JOB
 from pixverdict.sources.image_store import store_images
 from pixverdict.sources.model_store import onnx_network
+from pixverdict.sources.objects import ObjectSource, modification_times
 from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.tables import read_table
 from pixverdict.sources.workspace import Workspace
 
-JOB = "training_job_id"
-
 
 def _detect(workspace: Workspace, detector: Detector) -> DataFrame:
     with workspace.transaction() as tx:
@@ -78,27 +79,34 @@ def crop_archive_images(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def uploaded_orders(workspace: Workspace) -> DataFrame:
+def uploaded_orders(jobs: DataFrame, archives: ObjectSource) -> DataFrame:
     """The jobs whose archive exists, each with a ``preparation_id`` that changes when the archive does."""
-    uploads = workspace.table("zip_archives").select(F.col("object_key").alias("zip_path"), "modified_at")
-    upload = F.to_json(F.struct(*ops.ORDER, F.unix_micros("modified_at").alias("uploaded")))
-    jobs = workspace.table("training_jobs").join(uploads, "zip_path")
-    return jobs.select(*ops.ORDER, make_id("preparation", upload, digits=32).alias("preparation_id"))
+    named = jobs.select(F.col("zip_path").alias("object_key"))
+    uploads = modification_times(named, archives).toDF("zip_path", "uploaded")
+    upload = F.to_json(F.struct(*ops.ORDER, F.unix_micros("uploaded").alias("uploaded")))
+    return jobs.join(uploads, "zip_path").select(*ops.ORDER, make_id("preparation", upload, 32).alias("preparation_id"))
 
 
-def prepare_orders(workspace: Workspace, orders: DataFrame, detector: Detector | None, threshold: float) -> None:
-    """Prepare one order per job, and commit the images, the summaries and the jobs' status together.
+def prepare_orders(
+    workspace: Workspace, orders: DataFrame, archives: ObjectSource, detector: Detector | None, threshold: float
+) -> None:
+    """Prepare one order per job, and commit the images, their keys, the summaries and the jobs' status together.
 
     Images wait in a scratch table until the gate has decided; a job that fails ends up with none.
     """
-    opened = ops.open_orders(orders, workspace.table("zip_archives"))
+    cropped = ops.crop_items(ops.open_orders(orders, archives), detector or workspace.table("face_boxes"))
     with scratch_tables(workspace.spark) as scratch, workspace.transaction() as tx:
-        staged = scratch.keep(ops.encode_items(ops.crop_items(opened, detector or workspace.table("face_boxes"))))
+        staged = scratch.keep(ops.encode_items(cropped))
         tx.upsert("preparations", ops.summarise(staged, threshold).join(orders, ops.ORDER), [JOB])
         summary = tx.written("preparations")
         changes = summary.select(JOB, "status", "error_msg", F.current_timestamp().alias("updated_at"))
         tx.replace("training_jobs", merge_changes(workspace.table("training_jobs"), changes, JOB))
-        store_images(tx, ops.passed_images(staged, summary), jobs=summary)
+        images = ops.passed_images(staged, summary)
+        listed = images.where(F.col("label").isin(*LABELS)).select(JOB, "label", "object_key", "n_images")
+        # A row without a key stands for a job that has none, and so displaces those of an earlier run.
+        keyless = summary.where((F.col("outcome") != "passed") | (F.col("n_real") + F.col("n_fake") == 0)).select(JOB)
+        tx.upsert("prepared_keys", listed.unionByName(keyless, allowMissingColumns=True), [JOB])
+        store_images(tx, images, jobs=summary)
 
 
 def prepare_datasets(
@@ -107,13 +115,16 @@ def prepare_datasets(
     out_dir: str | None = None,
     detector: Detector | None = None,
     threshold: float = ops.SKIP_THRESHOLD,
+    archives_dir: str | None = None,
 ) -> DataFrame:
     """Unzip each job's archive, label and crop its images, and store them as JPEG if few enough were skipped.
 
-    Faces come from the table ``face_boxes``, or from ``detector`` if one is given. The table ``preparations`` gets
-    each job's counts and key lists. Running again replaces each job's images.
+    Faces come from the table ``face_boxes``, or from ``detector`` if one is given. ``preparations`` gets each job's
+    counts, and ``prepared_keys`` a row for each of its real and fake keys. Running again replaces a job's output.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    prepare_orders(workspace, uploaded_orders(workspace), detector, threshold)
+    archives = workspace.archives(archives_dir)
+    orders = uploaded_orders(workspace.table("training_jobs"), archives)
+    prepare_orders(workspace, orders, archives, detector, threshold)
     counts = ["n_total", "n_real", "n_fake", "n_other", "n_skipped"]
     return workspace.read("preparations").select(JOB, "outcome", "status", *counts)

@@ -27,8 +27,8 @@ def _tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_memory_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the failed results, flagging those that point to a model out of memory."""
-    failures = _results(spark, data_dir).where(scores.failed())
-    return failures.select("seq", "task_id", "model_name", "error_stage", scores.is_memory_error().alias("memory_error"))
+    failures = _results(spark, data_dir).where(scores.failed()).withColumn("memory_error", scores.is_memory_error())
+    return failures.select("seq", "task_id", "model_name", "error_stage", "memory_error")
 
 
 def validate_result_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from pixverdict.operators.partitioning import spread
 from pixverdict.operators.tasks import manifest_entries, progress
 from pixverdict.operators.updates import merge_changes
 from pixverdict.plans.tasks import publish_manifests
+from pixverdict.schemas import JOB
 from pixverdict.sources.files import Bucket
 from pixverdict.sources.model_store import served_models, stored_models
 from pixverdict.sources.scratch import scratch_tables
@@ -25,8 +26,6 @@ from pixverdict.sources.tables import read_table
 from pixverdict.sources.topics import publish
 from pixverdict.sources.workspace import Workspace
 
-JOB = "training_job_id"
-
 
 def score_uploads_to_manifests(
     spark: SparkSession,
@@ -57,7 +56,8 @@ def score_uploads_to_manifests(
         tx.replace("scoring_tasks", merge_changes(tasks, changes, "task_id"))
         publish_manifests(workspace, tx, scratch, manifest_entries(touched, results), ["seq"])
     requested = intake.queued(workspace.read("scored_uploads")).groupBy("task_id").agg(F.count("*").alias("n_requests"))
-    return progress(workspace.read("scoring_tasks").join(requested, "task_id"), workspace.read("upload_results")).select(
+    with_requests = workspace.read("scoring_tasks").join(requested, "task_id")
+    return progress(with_requests, workspace.read("upload_results")).select(
         "task_id", "tenant_id", "n_requests", "n_results", "n_failed", "n_fake", "status", "result_url"
     )
 

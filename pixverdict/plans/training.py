@@ -13,7 +13,7 @@ from pixverdict.functions.columns import all_finite, first_case, only_if
 from pixverdict.functions.keys import MODEL_BUCKET, WEIGHTS_FILE
 from pixverdict.functions.scores import class_index, fake_probability
 from pixverdict.models.base import Detector, Trainer
-from pixverdict.models.linear import LinearTrainer
+from pixverdict.models.linear import LINEAR
 from pixverdict.models.separable import CPU_SIZED
 from pixverdict.operators import training as ops
 from pixverdict.operators.fitting import RUN, Fitter
@@ -26,16 +26,13 @@ from pixverdict.operators.preparation import SKIP_THRESHOLD
 from pixverdict.operators.scoring import score_content
 from pixverdict.operators.updates import merge_changes
 from pixverdict.plans.preparation import prepare_orders, uploaded_orders
+from pixverdict.schemas import JOB
 from pixverdict.sources.image_store import read_images
 from pixverdict.sources.model_store import save_weights, stored_model
 from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.tables import read_table, small_table
 from pixverdict.sources.workspace import Workspace
 
-JOB = "training_job_id"
-LINEAR = LinearTrainer()
-# For one classifier over all jobs' images: smaller shards, so that a moderate data set already uses many workers.
-LINEAR_SHARDED = LinearTrainer(shard_rows=2048)
 SHARED_MODEL = "all-jobs"
 
 
@@ -155,14 +152,16 @@ def archives_to_models(
     trainer: Trainer = LINEAR,
     detector: Detector | None = None,
     threshold: float = SKIP_THRESHOLD,
+    archives_dir: str | None = None,
 ) -> DataFrame:
     """Take every uploaded archive through preparation and training, to saved weights and a final status.
 
     A restart repeats nothing that has finished; an archive that was uploaded anew goes through both again.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    orders = workspace.unseen(uploaded_orders(workspace), "preparations", "preparation_id")
-    prepare_orders(workspace, orders, detector, threshold)
+    archives = workspace.archives(archives_dir)
+    orders = uploaded_orders(workspace.table("training_jobs"), archives)
+    prepare_orders(workspace, workspace.unseen(orders, "preparations", "preparation_id"), archives, detector, threshold)
     prepared = workspace.read("preparations").select(JOB, ops.run_id("preparation_id").alias(RUN), "outcome")
     due = workspace.unseen(prepared.where(F.col("outcome") == "passed").drop("outcome"), "training_runs", RUN)
     images = read_images(workspace, due).where(F.col("label").isin(*LABELS))
@@ -194,14 +193,14 @@ def train_in_listed_order(
     return workspace.read("listed_order_runs").select(JOB, F.inline("reports")).drop("accuracy")
 
 
-def _train_shared_model(workspace: Workspace, trainer: Trainer, epochs: int, batch_size: int, lr: float) -> None:
+def _train_shared_model(workspace: Workspace, fitter: Fitter, epochs: int, batch_size: int, lr: float) -> None:
     """Fit one classifier on the decodable prepared images of all jobs; without any, its weights stay as they start."""
     images = prepared_images(workspace.objects(), workspace.table("training_jobs").select(JOB, "tenant_id"))
     with scratch_tables(workspace.spark) as scratch, workspace.transaction() as tx:
-        samples = scratch.keep(_samples(images, F.lit(SHARED_MODEL), F.struct(JOB, "object_key"), trainer))
+        samples = scratch.keep(_samples(images, F.lit(SHARED_MODEL), F.struct(JOB, "object_key"), fitter.trainer))
         is_sound = F.col("input").isNotNull()
         tx.replace("quarantine/undecodable_images", samples.where(~is_sound).select("sample_id.*", "error"))
-        fitted = Fitter(trainer).fit_one(samples.where(is_sound), epochs, batch_size, lr, scratch, workspace.progress_dir)
+        fitted = fitter.fit_one(samples.where(is_sound), epochs, batch_size, lr, scratch, workspace.progress_dir)
         tx.replace("shared_model_epochs", fitted.select(F.inline("reports")))
         keyed = fitted.withColumn("weights_key", F.lit(f"{SHARED_MODEL}/{WEIGHTS_FILE}"))
         save_weights(keyed, workspace.bucket(MODEL_BUCKET))
@@ -211,17 +210,18 @@ def train_one_large_classifier(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    trainer: Trainer = LINEAR_SHARDED,
+    trainer: Trainer = LINEAR,
     epochs: int = 5,
     batch_size: int = 16,
     lr: float = 0.001,
+    min_shards: int = 64,
 ) -> DataFrame:
     """Fit one classifier on the images of all jobs together, across the cluster, and report each epoch.
 
     A stopped run resumes after its last finished epoch and ends with the weights of an unbroken one.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    _train_shared_model(workspace, trainer, epochs, batch_size, lr)
+    _train_shared_model(workspace, Fitter(trainer, min_shards=min_shards), epochs, batch_size, lr)
     return workspace.read("shared_model_epochs").drop("n_batches")
 
 
@@ -236,10 +236,11 @@ def train_save_and_score(
 ) -> DataFrame:
     """Train one classifier on all prepared images, save it, and score every decodable object from the saved file."""
     workspace = Workspace(spark, data_dir, out_dir)
-    _train_shared_model(workspace, trainer, epochs, batch_size, lr)
+    _train_shared_model(workspace, Fitter(trainer), epochs, batch_size, lr)
     model = stored_model(workspace.bucket(MODEL_BUCKET), f"{SHARED_MODEL}/{WEIGHTS_FILE}", trainer)
     objects, jobs = workspace.objects(), workspace.table("training_jobs").select(JOB, "tenant_id")
-    truth = prepared_images(objects.select("object_key"), jobs).groupBy("object_key").agg(F.max("label").alias("true_label"))
+    labelled = prepared_images(objects.select("object_key"), jobs)
+    truth = labelled.groupBy("object_key").agg(F.max("label").alias("true_label"))
     scored = score_content(spread(objects, "object_key"), {SHARED_MODEL: model}, F.lit([SHARED_MODEL]))
     label = first_case(FAKE=F.col("p_fake") > 0.5).otherwise("REAL")
     return (
@@ -264,8 +265,9 @@ def fit_classifier_head(
     Returns one row per class and feature; the feature after the last is the bias.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    usable = (F.array_size("embedding") == n_features) & all_finite("embedding") & F.col("label").between(0, n_classes - 1)
-    samples = workspace.table("embeddings").where(usable).toDF("sample_id", "features", "label")
+    whole = (F.array_size("embedding") == n_features) & all_finite("embedding")
+    labelled = F.col("label").between(0, n_classes - 1)
+    samples = workspace.table("embeddings").where(whole & labelled).toDF("sample_id", "features", "label")
     with scratch_tables(spark) as scratch:
         weights = fit_head(samples, n_features, n_classes, updates, lr, scratch, workspace.progress_dir)
     rows = [(row, column, weight) for row, line in enumerate(weights.tolist()) for column, weight in enumerate(line)]

@@ -9,18 +9,25 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pixverdict.operators.partitioning import MIB, map_rows, spread
+from pixverdict.functions.keys import is_file_path
+from pixverdict.operators.partitioning import MIB, broadcast_if_it_fits, deal_out, map_rows, spread
+from pixverdict.runtime import setting
+from pixverdict.sources.files import Bucket
+from pixverdict.sources.objects import ObjectSource
 
 # Above this, a member cannot be a row's value and its archive is taken for a decompression bomb.
 MAX_MEMBER_BYTES = 1024 * MIB
 # An archive that unpacks to less than this is held while it is checked; a larger one is unpacked twice instead.
 HOLD_BYTES = 64 * MIB
+# A zip file in a bucket is unpacked in pieces of about this size.
+PIECE_BYTES = 1024 * MIB
 
+_UNPACKED = "archive_key string, readable boolean, member_path string, n_bytes bigint, content binary"
 _BROKEN = (
-    zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError,
-    OverflowError,
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError, OverflowError
 )
 
 
@@ -36,7 +43,7 @@ def _members(content: bytes, wanted: Callable[[str], bool]) -> Iterator[tuple[st
         for entry in entries:
             unpacked = archive.read(entry)
             last[entry.orig_filename] = entry, len(unpacked), unpacked if hold else None
-    except _BROKEN:
+    except (*_BROKEN, OSError):
         return None
     return (
         (path, size, (held if hold else archive.read(entry)) if wanted(path) else None)
@@ -57,5 +64,65 @@ def unpack_archives(archives: DataFrame, wanted: Callable[[str], bool] = lambda
             yield key, members is not None, None, None, None
             yield from ((key, True, *member) for member in members or ())
 
-    columns = "archive_key string, readable boolean, member_path string, n_bytes bigint, content binary"
-    return map_rows(spread(archives.select("object_key", "content"), "object_key"), unpack, columns)
+    return map_rows(spread(archives.select("object_key", "content"), "object_key"), unpack, _UNPACKED)
+
+
+def unpack_named(keys: DataFrame, archives: ObjectSource, wanted: Callable[[str], bool]) -> DataFrame:
+    """Like ``unpack_archives``, for those of the archives that ``object_key`` names."""
+    if isinstance(archives, Bucket):
+        return _unpack_files(keys, archives, wanted)
+    return unpack_archives(archives.join(broadcast_if_it_fits(keys, archives), "object_key", "left_semi"), wanted)
+
+
+def _as_zip(source: pa.NativeFile) -> zipfile.ZipFile:
+    """A small file is fetched in one request, a large one only in the parts that are read."""
+    return zipfile.ZipFile(io.BytesIO(source.read()) if source.size() <= MIB else source)
+
+
+def _unpack_files(keys: DataFrame, bucket: Bucket, wanted: Callable[[str], bool]) -> DataFrame:
+    """Unpack zip files of any size: each is cut into runs of entries by its directory, and tasks read one run each.
+
+    A task that meets a broken entry adds a row with ``readable`` false, while the others still give their members.
+    """
+    piece_bytes = setting(keys.sparkSession, "archivePieceBytes", PIECE_BYTES)
+
+    def pieces_of(key: str) -> Iterator[tuple[int, int]]:
+        with bucket.open(key) as source:
+            sizes = [entry.file_size for entry in _as_zip(source).infolist()]
+        start, held = 0, 0
+        for index, size in enumerate(sizes):
+            if held >= piece_bytes:
+                yield start, index
+                start, held = index, 0
+            held += size
+        yield start, len(sizes)
+
+    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for key in filter(bucket.has, (key for (key,) in rows)):
+            try:
+                yield from ((key, *piece) for piece in pieces_of(key))
+            except _BROKEN:
+                yield key, 0, 0
+
+    def members_of(key: str, start: int, end: int) -> Iterator[tuple]:
+        with bucket.open(key) as source:
+            archive = _as_zip(source)
+            last = {entry.orig_filename: entry for entry in archive.infolist()}
+            for entry in archive.infolist()[start:end]:
+                if entry.file_size > MAX_MEMBER_BYTES or not 0 <= entry.header_offset < source.size():
+                    raise zipfile.BadZipFile(f"impossible entry {entry.orig_filename!r}")
+                path, content = entry.orig_filename, archive.read(entry)
+                if last[path] is entry and not path.endswith("/"):
+                    yield path, len(content), content if wanted(path) else None
+
+    def unpack(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for key, start, end in rows:
+            try:
+                yield from ((key, True, *member) for member in members_of(key, start, end))
+                yield key, True, None, None, None
+            except _BROKEN:
+                yield key, False, None, None, None
+
+    named = deal_out(keys.select("object_key").where(is_file_path("object_key")), "object_key")
+    pieces = map_rows(named, cut, "object_key string, start int, end int")
+    return map_rows(deal_out(pieces, "object_key", "start"), unpack, _UNPACKED)

@@ -110,17 +110,23 @@ class Bucket:
             raise ValueError(f"key {key!r} points outside {self.uri}")
         return posixpath.join(_resolve(self.uri)[1], key)
 
+    def describe(self, key: str) -> arrow_fs.FileInfo:
+        return self.filesystem.get_file_info(self.path(key))
+
     def has(self, key: str) -> bool:
-        return self.filesystem.get_file_info(self.path(key)).is_file
+        return self.describe(key).is_file
 
     def open(self, key: str) -> pa.NativeFile:
         return self.filesystem.open_input_file(self.path(key))
 
+    def read(self, key: str) -> bytes:
+        with self.open(key) as source:
+            return source.read()
+
     def get(self, key: str) -> bytes | None:
         """The object's content, or None if there is no such object. Other failures fail the task."""
         try:
-            with self.open(key) as source:
-                return source.read()
+            return self.read(key)
         except OSError:
             if self.has(key):
                 raise

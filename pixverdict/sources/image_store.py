@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pixverdict.functions.keys import prepared_key
 from pixverdict.operators.objects import cropped_objects
 from pixverdict.operators.partitioning import broadcast_if_it_fits
+from pixverdict.schemas import JOB
 from pixverdict.sources.store import Store, Transaction
 
 IMAGES, INDEX = "prepared_images", "prepared_image_files"
-JOB = "training_job_id"
 OWNER = ["tenant_id", JOB]
 CLUSTERING = [*OWNER, "label", "name"]
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pixverdict.functions import keys
 from pixverdict.functions.payloads import encode_payload
 from pixverdict.operators.ordered import Ordering
-from pixverdict.operators.partitioning import MIB, compute_once, map_rows, run, task_count
+from pixverdict.operators.partitioning import MIB, compute_once, deal_out, map_rows, run_tasks, task_count
 from pixverdict.runtime import setting
 from pixverdict.schemas import RESULT
 from pixverdict.sources.files import Bucket, staging_beside
@@ -111,13 +111,12 @@ def _join_sections(sections: DataFrame, bucket: Bucket, staging: Bucket) -> None
     def joined_name(key: str) -> str:
         return uuid.uuid5(uuid.NAMESPACE_URL, key).hex
 
-    def place(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def place(rows: Iterator[tuple]) -> None:
         for key, offset, *section in rows:
             with staging.update(joined_name(key), offset) as sink:
                 _copy_section(sink, staging, *section)
-            yield (key,)
 
-    def publish(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def publish(rows: Iterator[tuple]) -> None:
         for key, of_manifest in groupby(rows, key=lambda row: row[0]):
             if bucket.is_mounted:
                 name = joined_name(key)
@@ -129,13 +128,10 @@ def _join_sections(sections: DataFrame, bucket: Bucket, staging: Bucket) -> None
             # An earlier attempt of this task may have moved the file already.
             if staging.has(name):
                 bucket.adopt(key, staging, name)
-            yield (key,)
 
-    tasks = task_count(sections)
     if bucket.is_mounted:
-        run(map_rows(placed.repartition(tasks, "draft"), place, "object_key string"))
-    by_manifest = placed.repartition(tasks, "object_key").sortWithinPartitions("object_key", "offset")
-    run(map_rows(by_manifest, publish, "object_key string"))
+        run_tasks(deal_out(placed, "draft"), place)
+    run_tasks(deal_out(placed, "object_key").sortWithinPartitions("object_key", "offset"), publish)
 
 
 def _entries_in(bucket: Bucket, key: str, start: int, end: int) -> Iterator[tuple[dict, bytes]]:

@@ -14,7 +14,7 @@ from pixverdict.functions.columns import all_finite
 from pixverdict.functions.keys import WEIGHTS_FILE
 from pixverdict.functions.pixels import N_CELLS
 from pixverdict.models.base import Model, Trainer, Weights, unpack_arrays
-from pixverdict.models.linear import LinearTrainer
+from pixverdict.models.linear import LINEAR
 from pixverdict.operators.partitioning import map_rows
 from pixverdict.sources.files import Bucket
 from pixverdict.sources.objects import fetch_existing, write_objects
@@ -36,10 +36,12 @@ def served_models(catalog: DataFrame) -> dict[str, Model]:
     rows = catalog.where(whole).select("architecture", small).limit(MAX_SERVED_MODELS + 1).collect()
     if len(rows) > MAX_SERVED_MODELS or any(values is None for _, values in rows):
         raise ValueError("the catalog is too large to send to every task; serve its models with stored_models")
-    return {
-        name: trained_model(LinearTrainer(), {"weight": np.reshape(weights, (-1, N_CELLS)), "bias": np.array(bias)}.copy)
-        for name, (weights, bias) in rows
-    }
+    return {name: _linear_model(*values) for name, values in rows}
+
+
+def _linear_model(weights: list[float], bias: list[float]) -> Model:
+    arrays = {"weight": np.reshape(weights, (-1, N_CELLS)), "bias": np.array(bias)}
+    return trained_model(LINEAR, lambda: arrays)
 
 
 def save_weights(models: DataFrame, bucket: Bucket) -> None:
@@ -48,14 +50,9 @@ def save_weights(models: DataFrame, bucket: Bucket) -> None:
     write_objects(saved.select(F.col("weights_key").alias("object_key"), F.col("weights").alias("content")), bucket)
 
 
-def _read(bucket: Bucket, key: str) -> bytes:
-    with bucket.open(key) as source:
-        return source.read()
-
-
 def stored_model(bucket: Bucket, key: str, trainer: Trainer) -> Model:
     """Saved weights as a model. Each task reads the file itself, so its size is no concern for the session."""
-    return trained_model(trainer, lambda: unpack_arrays(_read(bucket, key)))
+    return trained_model(trainer, lambda: unpack_arrays(bucket.read(key)))
 
 
 def stored_models(bucket: Bucket, trainer: Trainer) -> dict[str, Model]:
@@ -88,7 +85,7 @@ def onnx_network(spark: SparkSession, path: str) -> Callable[[], Callable[[np.nd
         # Spark already runs one task on every core.
         options.intra_op_num_threads = options.inter_op_num_threads = 1
         local = [p for p in onnxruntime.get_available_providers() if p.startswith(("CUDA", "CPU"))]
-        session = onnxruntime.InferenceSession(_read(bucket, name), options, providers=local)
+        session = onnxruntime.InferenceSession(bucket.read(name), options, providers=local)
         feed = session.get_inputs()[0].name
         return lambda inputs: session.run(None, {feed: inputs.astype(np.float32, copy=False)})[0]
 

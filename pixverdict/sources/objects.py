@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pixverdict.functions.keys import is_file_path
-from pixverdict.operators.partitioning import broadcast_if_it_fits, map_rows, run, spread, task_count
+from pixverdict.operators.partitioning import broadcast_if_it_fits, deal_out, map_rows, run_tasks, spread, task_count
 from pixverdict.sources.files import Bucket, staging_beside
 from pixverdict.sources.scratch import Scratch
 
@@ -42,16 +42,27 @@ def fetch_existing(wanted: DataFrame, objects: ObjectSource) -> DataFrame:
     return map_rows(readable, read, StructType(list(wanted.schema)).add("content", "binary").toDDL())
 
 
+def modification_times(wanted: DataFrame, objects: ObjectSource) -> DataFrame:
+    """``object_key`` and ``modified_at`` of at least those existing objects that ``wanted`` names."""
+    if isinstance(objects, DataFrame):
+        return objects.select("object_key", "modified_at")
+
+    def look(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((key, found.mtime) for (key,) in rows if (found := objects.describe(key)).is_file)
+
+    keys = wanted.select("object_key").where(is_file_path("object_key")).distinct()
+    return map_rows(deal_out(keys, "object_key"), look, "object_key string, modified_at timestamp")
+
+
 def write_objects(objects: DataFrame, bucket: Bucket) -> None:
     """Store each row's ``content`` as the file at its ``object_key``, which must be a valid file path."""
     with staging_beside(objects.sparkSession, bucket) as staging:
 
-        def write(rows: Iterator[tuple]) -> Iterator[tuple]:
+        def write(rows: Iterator[tuple]) -> None:
             for key, content in rows:
                 bucket.put(key, content, staging)
-                yield (key,)
 
-        run(map_rows(spread(objects.select("object_key", "content"), "object_key"), write, "object_key string"))
+        run_tasks(spread(objects.select("object_key", "content"), "object_key"), write)
 
 
 def list_objects(bucket: Bucket, scratch: Scratch) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pixverdict.functions.columns import any_null, first_case
@@ -43,7 +44,8 @@ def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
 def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A few rows of the session's own, such as a model's weights, as a table."""
     schema = StructType.fromDDL(ddl)
-    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=schema.names), schema).coalesce(1)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
 
 
 def read_database_table(spark: SparkSession, name: str, url: str, source: str, **options: str) -> DataFrame:

@@ -56,6 +56,10 @@ class Workspace(Store):
         """The files below ``objects_dir`` if it is given, else the input's objects and those prepared since."""
         return Bucket.at(self.spark, objects_dir) if objects_dir else overlay(self, self.table("image_objects"))
 
+    def archives(self, archives_dir: str | None = None) -> ObjectSource:
+        """The zip files below ``archives_dir`` if it is given, which may be of any size, else the input's table."""
+        return Bucket.at(self.spark, archives_dir) if archives_dir else self.table("zip_archives")
+
     def take_over(self, tx: Transaction, name: str) -> None:
         """Copy an input table to the output the first time that rows are to be added to it or changed."""
         if name not in tx:

@@ -22,7 +22,9 @@ ANSWER_TIMEOUT = timedelta(minutes=10)
 DEDUPE_SALTS = 16
 
 
-def relay_outbox_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = DRAIN) -> DataFrame:
+def relay_outbox_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = DRAIN
+) -> DataFrame:
     """Publish each outbox event once, to its topic; events of unknown type go to quarantine."""
     workspace = Workspace(spark, data_dir, out_dir)
 
@@ -65,8 +67,8 @@ def validate_messages_stream(
     def sort_out(batch: DataFrame, tx: Transaction) -> None:
         checked = receive(workspace, tx, "checked_messages", batch, ops.MESSAGE_KEY, ops.validate_messages)
         for kind in REQUESTS:
-            typed = checked.where(is_ok & (F.col("kind") == kind)).select("msg_id", "topic", "published_at", f"{kind}.*")
-            tx.append(f"valid_{kind}_requests", typed)
+            typed = checked.where(is_ok & (F.col("kind") == kind))
+            tx.append(f"valid_{kind}_requests", typed.select("msg_id", "topic", "published_at", f"{kind}.*"))
         tx.append("quarantine/messages", checked.where(~is_ok).drop(*REQUESTS))
 
     run_stream(workspace, "validate", feed.open(workspace, "topic_messages"), sort_out, feed)

@@ -19,7 +19,9 @@ from pixverdict.streaming.runner import DRAIN, Feed, run_stream
 ALERT_WINDOW, ALERT_SLIDE, ALERT_ERRORS = "30 minutes", "10 minutes", 2
 
 
-def model_health_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = DRAIN) -> DataFrame:
+def model_health_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = DRAIN
+) -> DataFrame:
     """Track per model and hour of scoring how many images fail, are called fake or arrive late."""
     workspace = Workspace(spark, data_dir, out_dir)
 
@@ -49,14 +51,18 @@ def memory_alerts_stream(
     def alert(changed: DataFrame, tx: Transaction) -> None:
         tx.upsert("memory_errors", changed, [*window, "task_id"])
         affected = within_range(tx.read("memory_errors"), tx.written("memory_errors"), "window_start")
-        windows = affected.groupBy(*window).agg(F.sum("n_errors").alias("n_errors"), F.count("task_id").alias("n_tasks"))
+        windows = affected.groupBy(*window).agg(
+            F.sum("n_errors").alias("n_errors"), F.count("task_id").alias("n_tasks")
+        )
         tx.upsert("memory_alerts", windows.where(F.col("n_errors") >= min_errors), window)
 
     run_stream(workspace, "memory_alerts", errors_by_task, alert, feed, "update")
     return workspace.read("memory_alerts")
 
 
-def status_board_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = DRAIN) -> DataFrame:
+def status_board_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = DRAIN
+) -> DataFrame:
     """Keep the table ``status_board``: each tenant's tasks and jobs, counted by their current status.
 
     A micro-batch moves the tasks and jobs that it changes from one count to another, and recounts nothing.

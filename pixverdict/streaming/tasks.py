@@ -26,7 +26,8 @@ def result_sessions_stream(
     def record(spans: DataFrame, tx: Transaction) -> None:
         tx.upsert("result_spans", spans, ["task_id", "slot"])
 
-    run_stream(workspace, "sessions", ops.result_spans(feed.open(workspace, "inference_results")), record, feed, "update")
+    results = feed.open(workspace, "inference_results")
+    run_stream(workspace, "sessions", ops.result_spans(results), record, feed, "update")
     return ops.join_spans(workspace.read("result_spans"))
 
 

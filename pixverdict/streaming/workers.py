@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from pixverdict.functions.columns import first_case, only_if
 from pixverdict.functions.keys import MODEL_BUCKET, WEIGHTS_FILE
-from pixverdict.functions.payloads import encode_payload
 from pixverdict.models.base import Detector, Model, Trainer
+from pixverdict.models.linear import LINEAR
 from pixverdict.operators import messages, preparation, scoring, training
 from pixverdict.operators.fitting import RUN
 from pixverdict.operators.messages import MESSAGE_KEY
@@ -18,8 +18,7 @@ from pixverdict.operators.objects import LABELS
 from pixverdict.operators.partitioning import join_splittable
 from pixverdict.operators.preparation import ORDER
 from pixverdict.operators.updates import last_values
-from pixverdict.plans.training import LINEAR
-from pixverdict.schemas import REQUESTS
+from pixverdict.schemas import JOB
 from pixverdict.sources.image_store import add_images
 from pixverdict.sources.model_store import served_models
 from pixverdict.sources.objects import fetch_existing
@@ -29,8 +28,6 @@ from pixverdict.sources.topics import publish
 from pixverdict.sources.workspace import Workspace
 from pixverdict.streaming.runner import DRAIN, Feed, receive, run_stream
 
-JOB = "training_job_id"
-
 
 def _new_requests(workspace: Workspace, tx: Transaction, batch: DataFrame, kind: str) -> DataFrame:
     return receive(workspace, tx, f"{kind}_inbox", batch, MESSAGE_KEY, lambda new: messages.parse_requests(new, kind))
@@ -60,7 +57,8 @@ def score_request_stream(
         tx.append("request_results", results)
         publish(tx, messages.result_messages(tx.written("request_results")))
 
-    run_stream(workspace, "score", feed.open(workspace, "topic_messages").where(F.col("topic").isin(topics)), score, feed)
+    stream = feed.open(workspace, "topic_messages").where(F.col("topic").isin(topics))
+    run_stream(workspace, "score", stream, score, feed)
     return scoring.result_summary(workspace.read("request_results"))
 
 
@@ -71,6 +69,7 @@ def prepare_request_stream(
     feed: Feed = DRAIN,
     detector: Detector | None = None,
     threshold: float = preparation.SKIP_THRESHOLD,
+    archives_dir: str | None = None,
 ) -> DataFrame:
     """Prepare the archive that each request names, then publish a train request or mark the job FAILED.
 
@@ -86,15 +85,13 @@ def prepare_request_stream(
         tx.append("quarantine/preprocess_requests", requests.where(F.col("tenant_id").isNull()).select(*batch.columns))
         requests = requests.where(F.col(JOB).isNotNull()).withColumn("missing", messages.first_missing("preprocess"))
         orders = requests.where(F.col("missing").isNull()).select(*ORDER).dropna().distinct()
-        opened = preparation.open_orders(orders, workspace.table("zip_archives"))
+        opened = preparation.open_orders(orders, workspace.archives(archives_dir))
         cropped = preparation.crop_items(opened, detector or workspace.table("face_boxes"))
         with scratch_tables(spark) as scratch:
             staged = scratch.keep(preparation.encode_items(cropped))
             tx.append("prepared_requests", _answers(requests, preparation.summarise(staged, threshold)))
             answers = tx.written("prepared_requests")
-            train_request = encode_payload(*REQUESTS["train"].fields)
-            topic = F.lit(messages.TRAIN_TOPIC)
-            publish(tx, messages.as_messages(answers.where(passed), "msg_id", topic, None, train_request))
+            publish(tx, messages.train_messages(answers.where(passed).join(preparation.key_lists(staged), ORDER)))
             workspace.update(tx, "training_jobs", _job_changes(tx.read("prepared_requests"), answers))
             latest = answers.where(passed).groupBy(*ORDER, "outcome").agg(F.max("msg_id").alias("revision"))
             add_images(tx, preparation.passed_images(staged, latest, "revision"))
@@ -116,16 +113,14 @@ def _answers(requests: DataFrame, summary: DataFrame) -> DataFrame:
         .otherwise(F.col("error_msg"))
     )
     status = F.when(outcome.isNull(), F.col("status")).when(~unknown, "FAILED")
-    return (
-        requests.join(summary, ORDER, "left")
-        .withColumns({"outcome": outcome.otherwise(F.col("outcome")), "status": status, "error_msg": F.when(~unknown, error)})
-        .drop("missing", "topic", "msg_key", "msg_value")
-    )
+    answer = {"outcome": outcome.otherwise(F.col("outcome")), "status": status, "error_msg": F.when(~unknown, error)}
+    return requests.join(summary, ORDER, "left").withColumns(answer).drop("missing", "topic", "msg_key", "msg_value")
 
 
 def _job_changes(history: DataFrame, answers: DataFrame) -> DataFrame:
     """The status of the jobs just answered, from all their requests, so that a late one cannot undo a later one."""
-    of_jobs = history.select(JOB, "msg_id", "status", "error_msg").join(answers.select(JOB).distinct(), JOB, "left_semi")
+    updates = history.select(JOB, "msg_id", "status", "error_msg")
+    of_jobs = join_splittable(updates, answers.select(JOB).distinct(), JOB, "left_semi")
     return last_values(of_jobs, JOB, "msg_id").withColumn("updated_at", F.current_timestamp())
 
 

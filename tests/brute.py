@@ -180,7 +180,8 @@ class Preparation:
         self.boxes = {(row["training_job_id"], row["filename"]): row["boxes"] for row in detections}
 
     def orders(self) -> list[tuple[str, str, bool]]:
-        return [(name, j["zip_path"], j["face_based"]) for name, j in self.jobs.items() if j["zip_path"] in self.archives]
+        orders = [(name, job["zip_path"], job["face_based"]) for name, job in self.jobs.items()]
+        return [order for order in orders if order[1] in self.archives]
 
     def crops(self, job: str, zip_path: str, face_based: bool) -> list[tuple]:
         """The path, label, bytes and crop of each item."""
@@ -214,15 +215,18 @@ FIELD_TYPES = dict(num_image=(int,), epochs=(int,), batch_size=(int,), lr=(int,
 FIELD_TYPES |= dict(real_keys=(list,), fake_keys=(list,))
 
 
+def typed_fields(text: str | None) -> dict:
+    try:
+        fields = json.loads(text).items()
+    except (TypeError, ValueError, AttributeError):
+        return {}
+    return {name: value for name, value in fields if type(value) in FIELD_TYPES.get(name, (str,))}
+
+
 def requests(data_dir: str, topic_start: str) -> dict[int, dict]:
     """By message id, the topic and those fields that have their type."""
-    parsed = {}
-    for row in read_rows(data_dir, "topic_messages"):
-        if row["topic"].startswith(topic_start):
-            try:
-                fields = json.loads(row["msg_value"]).items()
-            except (TypeError, ValueError, AttributeError):
-                fields = []
-            typed = {name: value for name, value in fields if type(value) in FIELD_TYPES.get(name, (str,))}
-            parsed[row["msg_id"]] = typed | {"topic": row["topic"]}
-    return parsed
+    return {
+        row["msg_id"]: typed_fields(row["msg_value"]) | {"topic": row["topic"]}
+        for row in read_rows(data_dir, "topic_messages")
+        if row["topic"].startswith(topic_start)
+    }

@@ -81,6 +81,31 @@ def png(samples, colour_type: int = 2, extra: bytes = b"", depth: int = 8) -> by
     return PNG_SIGNATURE + chunks
 
 
+def flat_jpeg(levels: tuple[int, ...]) -> bytes:
+    """An 8 by 8 baseline JPEG with one level in each component. Four components are inks, stored inverted."""
+
+    def segment(marker: int, data: bytes) -> bytes:
+        return struct.pack(">BBH", 0xFF, marker, len(data) + 2) + data
+
+    bits, numbers = "", range(1, len(levels) + 1)
+    for offset in (level - 128 for level in levels):
+        size = offset.bit_length()
+        bits += f"{size:04b}" + f"{(offset - (offset < 0)) & 0xFFFF:016b}"[16 - size :] + "0"
+    bits += "1" * (-len(bits) % 8)
+    return b"".join(
+        [
+            b"\xff\xd8",
+            segment(0xEE, b"Adobe\0\x64" + bytes(5)) if len(levels) == 4 else b"",
+            segment(0xDB, bytes([0] + [8] * 64)),
+            segment(0xC0, bytes([8, 0, 8, 0, 8, len(levels)]) + b"".join(bytes([n, 0x11, 0]) for n in numbers)),
+            segment(0xC4, bytes([0x00, 0, 0, 0, 12, *[0] * 12, *range(12), 0x10, 1, *[0] * 15, 0])),
+            segment(0xDA, bytes([len(levels)]) + b"".join(bytes([n, 0]) for n in numbers) + bytes([0, 63, 0])),
+            int(bits, 2).to_bytes(len(bits) // 8).replace(b"\xff", b"\xff\0"),
+            b"\xff\xd9",
+        ]
+    )
+
+
 def noise(height: int, width: int, seed: int = 0) -> np.ndarray:
     return np.random.default_rng(seed).integers(0, 256, (height, width, 3), np.uint8)
 

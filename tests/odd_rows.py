@@ -155,7 +155,8 @@ def _archives() -> list[dict]:
     labels = '{"a.png": "fake", "a.png": "real", "b.jpg": 1, "c.jpeg": "fake", "D.JPG": "real", "\\u00e9.png": null, '
     labels += '"unused.png": "real", ".png": true, "labels.json": "real", "": ""}'
     faces = [("labels.json", "{}"), ("labels.json", labels), ("a.png", b"text"), ("z/a.png", large), ("d/", b"")]
-    faces += [("../b.jpg", small), ("c.jpeg", small), ("D.JPG", small), ("é.png", small), (".png", small), ("x.png", b"")]
+    faces += [("../b.jpg", small), ("c.jpeg", small), ("D.JPG", small), ("é.png", small)]
+    faces += [(".png", small), ("x.png", b"")]
     sound = zip_of(("labels.json", {"a.png": "real"}), ("a.png", b"0123456789"))
     contents = dict(
         faces=zip_of(*faces),

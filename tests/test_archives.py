@@ -1,7 +1,9 @@
 import hashlib
 
+from pixverdict.operators.archives import index_archives, is_label_file_or_image
 from pixverdict.plans import archives
 from pixverdict.sources import archives as zips
+from pixverdict.sources.files import Bucket
 from pixverdict.sources.store import Store
 from tests import brute
 from tests.builders import read_rows, zip_of
@@ -79,3 +81,18 @@ def test_coverage_counts_what_preparation_leaves_out(spark, any_dir):
             expected.append((key, *counts))
     report = archives.archive_label_coverage(spark, any_dir)
     assert_same_rows(report, as_rows(report, expected))
+
+
+def test_a_large_zip_file_is_unpacked_in_pieces_and_one_bad_piece_spoils_it(spark, tmp_path, tuned):
+    tuned({"spark.pixverdict.archivePieceBytes": 300_000})
+    files = {f"{number}.png": bytes([number]) * 100_000 for number in range(20)}
+    sound = zip_of(("0.png", b"replaced"), *files.items(), ("labels.json", dict.fromkeys(files, "real")))
+    (tmp_path / "sound.zip").write_bytes(sound)
+    (tmp_path / "flawed.zip").write_bytes(sound.replace(bytes([9]) * 100, bytes(100), 1))
+    keys = spark.sql("SELECT explode(array('sound.zip', 'flawed.zip', 'absent.zip')) AS object_key")
+    unpacked = zips.unpack_named(keys, Bucket.at(spark, tmp_path), is_label_file_or_image)
+    of_sound = unpacked.where("archive_key = 'sound.zip'")
+    assert of_sound.where("member_path IS NULL").count() == 7
+    assert dict(of_sound.where("member_path LIKE '%.png'").select("member_path", "content").collect()) == files
+    problems = index_archives(unpacked).select("archive_key", "problem").dropna()
+    assert dict(problems.collect()) == {"flawed.zip": "bad_archive"}

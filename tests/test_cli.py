@@ -11,7 +11,7 @@ from pixverdict.runtime import shared_folder
 SELF_CONTAINED = {
     name: job
     for name, job in find_jobs().items()
-    if all(parameter.default is not parameter.empty for parameter in list(inspect.signature(job).parameters.values())[2:])
+    if sum(parameter.default is parameter.empty for parameter in inspect.signature(job).parameters.values()) == 2
     and name not in ("ingest_folder", "load_exports")
 }
 ROWS_WITHOUT_INPUT = {"fit_classifier_head": 650, "train_one_large_classifier": 5}

@@ -58,8 +58,8 @@ def test_objects_survive_the_round_trip_through_a_folder_tree(spark, tmp_path, o
     table = read_table(spark, write_tables(tmp_path / "in", image_objects=rows), "image_objects")
     object_source.write_objects(storable_as_files(table), Bucket.at(spark, tmp_path / "tree"))
     expected = [
-        dict(object_key=row["object_key"], n_bytes=len(row["content"]), sha256=hashlib.sha256(row["content"]).hexdigest())
-        for row in rows[: len(storable)]
+        dict(object_key=key, n_bytes=len(content), sha256=hashlib.sha256(content).hexdigest())
+        for key, content in map(dict.values, rows[: len(storable)])
     ]
     assert_same_rows(objects.ingest_folder(spark, str(tmp_path / "tree"), out_dir), expected)
 
@@ -83,8 +83,10 @@ def test_a_bucket_refuses_keys_that_lead_out_of_it(spark, tmp_path):
 
 def test_one_job_is_stored_anew_and_read_alone(spark, tmp_path, out_dir):
     jobs = [dict(training_job_id=name) for name in ("a", "b")]
-    for name, images in (("both", prepared_objects("a", 4) + prepared_objects("b", 3)), ("one", prepared_objects("a", 1))):
-        objects.store_labeled_images(spark, write_tables(tmp_path / name, training_jobs=jobs, image_objects=images), out_dir)
+    runs = dict(both=prepared_objects("a", 4) + prepared_objects("b", 3), one=prepared_objects("a", 1))
+    for name, images in runs.items():
+        folder = write_tables(tmp_path / name, training_jobs=jobs, image_objects=images)
+        objects.store_labeled_images(spark, folder, out_dir)
     a, b, unknown = (read_job_images(Store(spark, out_dir), job) for job in ("a", "b", "c"))
     assert_same_rows(a.select("object_key", "content"), prepared_objects("a", 1))
     assert_same_rows(b.select("object_key", "content"), prepared_objects("b", 3))
@@ -110,7 +112,8 @@ def test_bad_export_lines_are_quarantined(spark, tmp_path, out_dir):
         return json.dumps(dict(outbox_id=outbox_id, task_id="t", model_id="m", type="x", payload="") | changes)
 
     # All lines but the first are damaged on purpose.
-    lines = [line(1), line(1, type=None), line(2), line(2), line(3)[:-1], line(4) + "}", "[]", line(5, created_at="soon")]
+    lines = [line(1), line(1, type=None), line(2), line(2), line(3)[:-1], line(4) + "}", "[]"]
+    lines += [line(5, created_at="soon")]
     for name in state.STATE_TABLES:
         (tmp_path / name).write_text("\n".join(lines) if name == "outbox_events" else "\n")
     state.load_exports(spark, str(tmp_path), out_dir)

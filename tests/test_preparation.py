@@ -1,5 +1,6 @@
 import hashlib
 import json
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -9,9 +10,12 @@ from pixverdict.models.detectors import PyramidDetector, suppress_overlaps
 from pixverdict.plans import preparation
 from pixverdict.runtime import shared_folder
 from pixverdict.schemas import TABLES
+from pixverdict.sources.files import Bucket
 from pixverdict.sources.image_store import read_images
 from pixverdict.sources.model_store import onnx_network
+from pixverdict.sources.objects import write_objects
 from pixverdict.sources.store import Store
+from pixverdict.sources.tables import read_table
 from pixverdict.sources.topics import read_topic
 from pixverdict.streaming.workers import prepare_request_stream
 from tests import brute
@@ -30,7 +34,8 @@ def test_items_are_cropped_to_their_largest_face(spark, any_dir):
                 expected.append((job, path, label, crop, None, None, None, None))
             else:
                 digest = hashlib.sha256(crop.tobytes()).hexdigest() if data.startswith(PNG_SIGNATURE) else None
-                expected.append((job, path, label, None, f"{folder}/{label}/{brute.base(path)}", *crop.shape[:2], digest))
+                key = f"{folder}/{label}/{brute.base(path)}"
+                expected.append((job, path, label, None, key, *crop.shape[:2], digest))
     report = preparation.crop_archive_images(spark, any_dir)
     assert_same_rows(report, [dict(zip(report.columns, row)) for row in expected])
 
@@ -46,16 +51,28 @@ def test_datasets_are_counted_gated_and_stored(spark, any_dir, out_dir):
     stored = by_key(read_images(store), JOB, "label", "name")
     assert set(stored) == {(order[0], *item) for order in passed for item in plain.kept(*order)}
     assert all(row["content"].startswith(b"\xff\xd8") for row in stored.values())
-    lists, jobs = by_key(store.read("preparations"), JOB), by_key(store.read("training_jobs"), JOB)
-    for order in passed:
-        real = [stored[order[0], label, name]["object_key"] for label, name in plain.kept(*order) if label == "real"]
-        assert lists[order[0]]["real_keys"] == sorted(real, key=str.encode)
+    items = [(order[0], *item) for order in passed for item in plain.kept(*order) if item[0] in ("real", "fake")]
+    listed = store.read("prepared_keys").dropna().select("object_key", "n_images")
+    assert dict(listed.collect()) == Counter(stored[item]["object_key"] for item in items)
+    jobs = by_key(store.read("training_jobs"), JOB)
     for (job, _, _), summary in summaries.items():
         assert jobs[job]["status"] == summary["status"]
         assert (jobs[job]["error_msg"] == plain.jobs[job]["error_msg"]) == (summary["outcome"] == "passed")
     assert not list(Path(shared_folder(spark)).glob("*scratch*"))
 
 
+@pytest.mark.parametrize("piece_bytes", [200, 10**9], ids=["in pieces", "whole"])
+def test_zip_files_in_a_folder_give_the_same_data_sets(spark, any_dir, tmp_path, out_dir, tuned, piece_bytes):
+    tuned({"spark.pixverdict.archivePieceBytes": piece_bytes})
+    write_objects(read_table(spark, any_dir, "zip_archives"), Bucket.at(spark, tmp_path / "uploads"))
+    plain = brute.Preparation(any_dir)
+    report = preparation.prepare_datasets(spark, any_dir, out_dir, archives_dir=str(tmp_path / "uploads"))
+    assert_same_rows(report, [{JOB: order[0], **plain.summary(*order)} for order in plain.orders()])
+    passed = [order for order in plain.orders() if plain.summary(*order)["outcome"] == "passed"]
+    stored = by_key(read_images(Store(spark, out_dir)), JOB, "label", "name")
+    assert set(stored) == {(order[0], *item) for order in passed for item in plain.kept(*order)}
+
+
 def two_jobs(folder, **names: list[str]) -> str:
     """Jobs whose archives hold the named images, all labelled real. Names that start with "bad" do not decode."""
 
@@ -87,7 +104,8 @@ def test_preparation_can_run_the_users_detector(spark, tmp_path, out_dir):
     preparation.prepare_datasets(spark, folder, out_dir, detector=lambda: lambda pixels: np.array([[1, 1, 4, 3.5]]))
     stored = by_key(read_images(Store(spark, out_dir)), "name")
     pixels = brute.decode_all(row["content"] for row in stored.values())
-    assert {name: pixels[row["content"]].shape for name, row in stored.items()} == {"a.png": (2, 3, 3), "b.png": (6, 9, 3)}
+    shapes = {name: pixels[row["content"]].shape for name, row in stored.items()}
+    assert shapes == {"a.png": (2, 3, 3), "b.png": (6, 9, 3)}
 
 
 def test_the_colour_rule_boxes_all_warm_pixels(spark, any_dir, out_dir):
@@ -121,9 +139,10 @@ def test_the_pyramid_search_finds_each_patch_once(spark, tmp_path):
 
 
 def test_a_network_that_finds_no_face_leaves_one_row_per_image(spark, tmp_path):
-    (tmp_path / "green.onnx").write_bytes(onnx_channel_means(flatten=False, kernel=12))
+    network = tmp_path / "green.onnx"
+    network.write_bytes(onnx_channel_means(flatten=False, kernel=12))
     folder = two_jobs(tmp_path / "in", faces=["a.png", "bad.png"], one=["b.png"])
-    (row,) = rows_of(preparation.detect_faces_with_network(spark, folder, str(tmp_path / "green.onnx"), smallest_face=4))
+    (row,) = rows_of(preparation.detect_faces_with_network(spark, folder, str(network), smallest_face=4))
     assert (row["filename"], row["face_index"]) == ("a.png", None)
 
 
@@ -169,7 +188,7 @@ def test_a_late_request_adds_its_images_but_does_not_undo_a_later_status(spark,
         rows = [message("preprocess-topic", msg_id, zip_path=path, **settings) for msg_id, path in arrivals.items()]
         add_rows(folder, "topic_messages", rows)
         report = prepare_request_stream(spark, folder, out_dir)
-    assert {n: row["outcome"] for n, row in by_key(report, "msg_id").items()} == {1: "passed", 2: "passed", 3: "no_archive"}
+    assert dict(report.select("msg_id", "outcome").collect()) == {1: "passed", 2: "passed", 3: "no_archive"}
     assert stored_names(spark, out_dir) == {("one", "a.png"), ("one", "b.png")}
     job = by_key(Store(spark, out_dir).read("training_jobs"), JOB)["one"]
     assert (job["status"], job["error_msg"]) == ("FAILED", "no such archive: gone")

@@ -57,7 +57,8 @@ def test_each_accepted_upload_adds_one_event_with_a_new_id(spark, data_dir, out_
 def test_a_taken_id_refuses_the_call(spark, tmp_path, out_dir):
     digit = {call_id: hashlib.sha256(str(call_id).encode()).hexdigest()[0] for call_id in range(1, 30)}
     calls = [dict(route="create_task", tenant_id="a", model_id="m", num_image=call_id) for call_id in digit]
-    folder = write_tables(tmp_path / "in", api_calls=calls, scoring_tasks=[dict(task_id=f"task-{digit[1]}", num_image=0)])
+    stored = [dict(task_id=f"task-{digit[1]}", num_image=0)]
+    folder = write_tables(tmp_path / "in", api_calls=calls, scoring_tasks=stored)
     tasks = by_key(intake.intake_task_calls(spark, folder, out_dir, id_digits=1), "task_id")
     winners = {f"task-{digit[call_id]}": call_id for call_id in reversed(digit)} | {f"task-{digit[1]}": 0}
     assert {name: task["num_image"] for name, task in tasks.items()} == winners

@@ -111,12 +111,13 @@ def test_uploads_become_manifests_and_a_rerun_adds_nothing(spark, any_dir, out_d
 def test_a_task_completes_over_several_runs(spark, tmp_path, out_dir):
     catalog = [dict(architecture="net", weights=[0.0] * 384, bias=[0.0, 1.0])]
     folder = write_tables(tmp_path / "in", scoring_tasks=[dict(task_id="t")], model_catalog=catalog)
-    (tmp_path / "objects").mkdir()
-    (tmp_path / "objects" / "_a.png").write_bytes(png(noise(3, 3)))
+    files = tmp_path / "objects"
+    files.mkdir()
+    (files / "_a.png").write_bytes(png(noise(3, 3)))
     seen = []
     for call_id, key in enumerate(["_a.png", "../in"]):
         add_rows(folder, "api_calls", [dict(call_id=call_id, route="upload_complete", task_id="t", object_key=key)])
-        (row,) = rows_of(scoring.score_uploads_to_manifests(spark, folder, out_dir, objects_dir=str(tmp_path / "objects")))
+        (row,) = rows_of(scoring.score_uploads_to_manifests(spark, folder, out_dir, objects_dir=str(files)))
         seen.append((row["n_results"], row["n_failed"], row["n_fake"], row["status"]))
     assert seen == [(1, 0, 1, "RUNNING"), (2, 1, 1, "COMPLETED")]
 
@@ -132,7 +133,8 @@ def test_only_whole_finite_weights_are_served(spark, tmp_path):
         absent=(None, None),
     )
     rows = [dict(architecture=name, weights=weights, bias=bias) for name, (weights, bias) in cases.items()]
-    assert list(served_models(read_table(spark, write_tables(tmp_path, model_catalog=rows), "model_catalog"))) == ["sound"]
+    catalog = read_table(spark, write_tables(tmp_path, model_catalog=rows), "model_catalog")
+    assert list(served_models(catalog)) == ["sound"]
 
 
 @pytest.fixture
@@ -142,8 +144,8 @@ def plain_colours(spark, tmp_path) -> str:
     return write_tables(
         tmp_path / "in",
         scoring_tasks=[dict(task_id="t")],
-        image_objects=[dict(object_key=keys[name], content=png(np.full((4, 4, 3), rgb))) for name, rgb in colours.items()],
-        topic_messages=[message(f"input-topic-{model}", n, input_key=keys["red"]) for n, model in enumerate(["net", "x"])],
+        image_objects=[dict(object_key=keys[name], content=png([[rgb] * 4] * 4)) for name, rgb in colours.items()],
+        topic_messages=[message(f"input-topic-{model}", len(model), input_key=keys["red"]) for model in ("net", "x")],
     )
 
 

@@ -5,8 +5,8 @@ from pixverdict.sources import store as store_module
 from pixverdict.sources.store import Store
 
 
-def pairs(spark, *rows: str):
-    return spark.sql(f"SELECT string(k) AS k, v FROM VALUES {', '.join(rows)} AS t(k, v)")
+def pairs(spark, rows: str):
+    return spark.sql(f"SELECT string(k) AS k, v FROM VALUES {rows} AS t(k, v)")
 
 
 def contents(store, table="t"):
@@ -26,9 +26,9 @@ def test_a_failed_transaction_leaves_all_old_tables(spark, out_dir):
 
 def test_upsert_replaces_all_rows_of_a_key_and_null_is_a_key(spark, out_dir):
     store = Store(spark, out_dir)
-    for rows in (["('a', 1)", "('a', 2)", "(NULL, 3)", "('b', 4)"], ["('a', 5)", "('c', 6)"], ["(NULL, 7)", "('c', 8)"]):
+    for rows in ("('a', 1), ('a', 2), (NULL, 3), ('b', 4)", "('a', 5), ('c', 6)", "(NULL, 7), ('c', 8)"):
         with store.transaction() as tx:
-            tx.upsert("t", pairs(spark, *rows), ["k"])
+            tx.upsert("t", pairs(spark, rows), ["k"])
     assert contents(Store(spark, out_dir)) == [("a", 5), ("b", 4), ("c", 8), (None, 7)]
 
 

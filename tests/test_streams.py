@@ -2,6 +2,9 @@
 
 import json
 import shutil
+import time
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -9,13 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pixverdict.plans.intake import intake_job_calls, intake_task_calls
 from pixverdict.schemas import TABLES
 from pixverdict.sources import topics
 from pixverdict.sources.files import Folder
 from pixverdict.sources.store import Store
-from pixverdict.streaming import messaging, monitoring, tasks, workers
+from pixverdict.streaming import messaging, monitoring, service, tasks, workers
 from pixverdict.streaming.runner import Feed
+from tests import brute
 from tests.builders import add_rows, at, read_rows, tinted, write_tables, zip_of
 from tests.compare import assert_same_rows, by_key, rows_of, run_sql, sql_beside
 
@@ -128,17 +131,50 @@ def test_the_jobs_chain_from_client_calls_to_manifests_and_models(spark, tmp_pat
         zip_archives=[dict(object_key="tenants/acme/training-jobs/j/input/upload.zip", content=archive)],
         model_catalog=[dict(architecture="net", weights=[0.0] * 384, bias=[0.0, 1.0])],
     )
-    for job in (intake_task_calls, intake_job_calls, messaging.relay_outbox_stream):
-        job(spark, folder, out_dir)
-    consumers = workers.score_request_stream, tasks.track_tasks_stream, workers.prepare_request_stream
-    for job in (*consumers, workers.train_request_stream):
-        report = job(spark, folder, out_dir, Feed(source=topics.follow_published(spark, out_dir)))
-    (trained,) = rows_of(report)
-    assert (trained["outcome"], trained["n_real"], trained["n_fake"], trained["accuracy"]) == ("trained", 4, 4, 1.0)
-    manifest = json.loads(Path(out_dir, "scores/results/t/result.json").read_bytes())
+    for _ in range(2):
+        (task,) = rows_of(service.run_scoring_service(spark, folder, out_dir))
+        (job,) = rows_of(service.run_training_service(spark, folder, out_dir))
+        assert (task["status"], task["manifest_size"]) == ("COMPLETED", 2)
+        assert (job["training"], job["n_real"], job["n_fake"], job["accuracy"]) == ("trained", 4, 4, 1.0)
+    manifest = json.loads(Path(out_dir, task["result_url"]).read_bytes())
     assert [entry["status"] for entry in manifest["results"]] == ["SUCCESS", "FAILED"]
 
 
+def test_the_scoring_service_answers_every_waiting_event_and_upload(spark, data_dir):
+    served, asked = brute.served(data_dir), Counter()
+    stored = {task["task_id"]: task for task in read_rows(data_dir, "scoring_tasks")}
+    for event in read_rows(data_dir, "outbox_events"):
+        if event["type"] == "inference-request" and event["model_id"] in served:
+            request = brute.typed_fields(event["payload"])
+            asked[request.get("task_id")] += "input_key" in request
+    for call in read_rows(data_dir, "api_calls"):
+        if call["route"] == "upload_complete" and stored.get(call["task_id"], {}).get("model_id") in served:
+            asked[call["task_id"]] += call["object_key"] is not None
+    counts = dict(service.run_scoring_service(spark, data_dir).select("task_id", "last_count").collect())
+    assert counts == {task: count for task, count in asked.items() if count and task in stored}
+
+
+def test_a_polling_stream_takes_files_as_they_come(spark, tmp_path, out_dir):
+    def wait_for(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while topics.PUBLISHED not in (store := Store(spark, out_dir)) or store.read(topics.PUBLISHED).count() < count:
+            assert time.monotonic() < deadline and not relay.done()
+            time.sleep(0.2)
+
+    folder = write_tables(tmp_path / "in", outbox_events=[dict(outbox_id=1)])
+    add_rows(tmp_path / "later", "outbox_events", [dict(outbox_id=2)])
+    with ThreadPoolExecutor() as pool:
+        relay = pool.submit(messaging.relay_outbox_stream, spark, folder, out_dir, Feed(every="100 milliseconds"))
+        try:
+            wait_for(1)
+            next(tmp_path.glob("later/*/*.parquet")).rename(Path(folder, "outbox_events.parquet/later.parquet"))
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert relay.result().count() == 2
+
+
 def test_kafka_records_map_to_messages_and_back(spark):
     records = spark.sql(
         """SELECT binary(k) AS key, binary(v) AS value, 'a' AS topic, partition, bigint(o) AS offset, now() AS timestamp

@@ -62,7 +62,8 @@ def test_requested_jobs_are_trained_or_refused(spark, any_dir, out_dir):
     for name, row in report.items():
         job, labels = jobs[name], [label for _, label in prepared[name]]
         outcome = expected_outcome(any_dir, job, [pixels[key] for key, _ in prepared[name]])
-        assert list(row.values())[1:5] == [outcome, STATUS.get(outcome, job["status"]), labels.count(0), labels.count(1)]
+        status = STATUS.get(outcome, job["status"])
+        assert list(row.values())[1:5] == [outcome, status, labels.count(0), labels.count(1)]
         assert (merged[name] == job) == (outcome == "no_images")
         if row["loss"] is not None:
             assert merged[name]["metrics"] == dict(loss=row["loss"], accuracy=row["accuracy"], epochs=job["epochs"])
@@ -155,8 +156,8 @@ def stop_at_round(monkeypatch, stop: int) -> list[int]:
 
 def test_a_stopped_large_run_resumes_and_ends_as_an_unbroken_one(spark, three_jobs, tmp_path, monkeypatch, tuned):
     def train(name: str) -> tuple:
-        out = tmp_path / name
-        report = training.train_one_large_classifier(spark, three_jobs, str(out), LinearTrainer(shard_rows=14), epochs=3)
+        out, trainer = tmp_path / name, LinearTrainer(shard_rows=14)
+        report = training.train_one_large_classifier(spark, three_jobs, str(out), trainer, epochs=3)
         return rows_of(report), unpack_arrays((out / "models/all-jobs/model.npz").read_bytes())["weight"].tolist()
 
     monkeypatch.setattr(fitting, "MAX_FAN_IN", 2)
@@ -195,7 +196,8 @@ def test_an_error_in_the_users_trainer_fails_only_that_job(spark, three_jobs, sh
             return super().forward(weights, inputs)
 
     report = by_key(training.train_prepared_jobs(spark, three_jobs, trainer=Fussy(shard_rows)), JOB)
-    assert {job: row["status"] for job, row in report.items()} == dict(large="FAILED", wide="COMPLETED", small="COMPLETED")
+    statuses = {job: row["status"] for job, row in report.items()}
+    assert statuses == dict(large="FAILED", wide="COMPLETED", small="COMPLETED")
 
 
 @pytest.mark.parametrize("shard_rows", [100, 2048])
@@ -241,7 +243,8 @@ def test_the_head_equals_full_batch_adam(spark, data_dir):
     report = by_key(training.fit_classifier_head(spark, data_dir), "class_index", "feature_index")
     # A class with exactly a tenth of the samples starts with a bias gradient of pure rounding error, about 1e-16,
     # which Adam multiplies by lr / epsilon.
-    assert {key: row["weight"] for key, row in report.items()} == pytest.approx(dict(np.ndenumerate(weights)), abs=1e-11)
+    fitted = {key: row["weight"] for key, row in report.items()}
+    assert fitted == pytest.approx(dict(np.ndenumerate(weights)), abs=1e-11)
 
 
 def test_the_head_ignores_unusable_vectors(spark, tmp_path):
@@ -270,7 +273,7 @@ def test_the_full_size_network_has_the_published_number_of_weights():
 
 def test_the_deep_networks_gradients_match_finite_differences():
     trainer, random = SeparableTrainer(width=1 / 128, input_size=41), np.random.default_rng(0)
-    weights = {name: values + random.normal(0, 0.1, values.shape) for name, values in trainer.initial_weights(2).items()}
+    weights = {name: random.normal(values, 0.1) for name, values in trainer.initial_weights(2).items()}
     inputs, labels = random.normal(size=(4, *trainer.input_shape)), np.array([0, 1, 1, 0])
     logits, backward = trainer.forward(weights, inputs)
     for name, gradient in backward(cross_entropy(logits, labels)[1]).items():
