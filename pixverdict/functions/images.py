@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from pixverdict.functions import pixels as px
-from pixverdict.functions.columns import ColumnOrName, col
+from pixverdict.functions.columns import ColumnOrName, col, let
 from pixverdict.runtime import ship_package
 from pixverdict.schemas import IMAGE
 
@@ -72,10 +72,12 @@ def crop(image: ColumnOrName, box: ColumnOrName) -> Column:
     image, box = col(image), col(box)
     width = box["x2"] - box["x1"]
 
-    def line(y: Column) -> Column:
-        return F.hex(F.substring(image["data"], (y * image["width"] + box["x1"]) * 3 + 1, width * 3))
+    def lines(data: Column) -> Column:
+        starts = F.sequence(box["y1"] * image["width"], (box["y2"] - 1) * image["width"], image["width"])
+        return F.transform(starts, lambda start: F.hex(F.substring(data, (start + box["x1"]) * 3 + 1, width * 3)))
 
-    data = F.unhex(F.array_join(F.transform(F.sequence(box["y1"], box["y2"] - 1), line), ""))
+    # Bound once, as each access to the field copies all pixels. Spark joins an array only as text, hence the hex.
+    data = F.unhex(F.array_join(let(image["data"], lines), ""))
     return F.struct((box["y2"] - box["y1"]).alias("height"), width.alias("width"), data.alias("data"))
 
 

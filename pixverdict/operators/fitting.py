@@ -1,14 +1,14 @@
 """Fitting many classifiers at once, each on a data set of any size.
 
 A *run* is one classifier to fit. Its samples are packed into shards that fit a worker. A run of one shard does all
-its epochs in one task. Larger runs advance together in rounds:
+its epochs in one task. Larger runs advance together in cycles:
 
-* shuffled, a round is an epoch, in which every shard trains from the same state and the results are averaged;
-* in listed order, a round is one shard, which takes the state over from the shard before it. That is exactly what
+* shuffled, a cycle is an epoch, in which every shard trains from the same state and the results are averaged;
+* in listed order, a cycle is one shard, which takes the state over from the shard before it. That is exactly what
   a single worker would compute.
 
-Between rounds each run's state is a file in a shared folder, which the tasks read themselves. So the samples are
-shuffled only once, no model is broadcast, and a stopped job resumes after its last round. Shards and shuffles depend
+Between cycles each run's state is a file in a shared folder, which the tasks read themselves. So the samples are
+shuffled only once, no model is broadcast, and a stopped job resumes after its last cycle. Shards and shuffles depend
 on the data alone, which makes the weights the same on any cluster and after any restart.
 """
 
@@ -91,27 +91,27 @@ class _Shard(NamedTuple):
 
 @dataclass(frozen=True)
 class _SavedStates:
-    """Each run's state after each number of rounds, or the error that ended it."""
+    """Each run's state after each number of cycles, or the error that ended it."""
 
     bucket: Bucket
 
-    def load(self, run: str, rounds: int) -> tuple[bytes | None, str | None]:
-        if not rounds:
+    def load(self, run: str, cycles: int) -> tuple[bytes | None, str | None]:
+        if not cycles:
             return None, None
-        if (state := self.bucket.get(self._key(run, rounds, "npz"))) is not None:
+        if (state := self.bucket.get(self._key(run, cycles, "npz"))) is not None:
             return state, None
-        return None, self.bucket.read(self._key(run, rounds, "error")).decode()
+        return None, self.bucket.read(self._key(run, cycles, "error")).decode()
 
-    def save(self, states: DataFrame, rounds: int, staging: Bucket) -> None:
+    def save(self, states: DataFrame, cycles: int, staging: Bucket) -> None:
         def write(rows: Iterator[tuple]) -> None:
             for run, _, state, error in rows:
-                self.bucket.put(self._key(run, rounds, "error" if error else "npz"), state or error.encode(), staging)
+                self.bucket.put(self._key(run, cycles, "error" if error else "npz"), state or error.encode(), staging)
 
         run_tasks(states, write)
 
     @staticmethod
-    def _key(run: str, rounds: int, suffix: str) -> str:
-        return f"{hashlib.sha256(run.encode()).hexdigest()}/{rounds}.{suffix}"
+    def _key(run: str, cycles: int, suffix: str) -> str:
+        return f"{hashlib.sha256(run.encode()).hexdigest()}/{cycles}.{suffix}"
 
 
 @dataclass(frozen=True)
@@ -122,7 +122,7 @@ class Fitter:
     its run, and the listed order), ``label`` and ``input``. The result has a row for each run with samples and
     epochs: its packed ``weights`` and its epochs' ``reports``, or the ``error`` that its trainer raised.
 
-    With ``min_shards``, every run goes in rounds, and on that many shards or more if it has the samples for them.
+    With ``min_shards``, every run goes in cycles, and on that many shards or more if it has the samples for them.
     """
 
     trainer: Trainer
@@ -179,8 +179,8 @@ class Fitter:
         n_shards = F.greatest(needed, wished).alias("n_shards")
         large = runs.where(self.is_large()).select(RUN, "n_samples", n_shards, *SETTINGS)
         # The distinct sizes are few: k different ones take at least k * k / 2 shards.
-        rounds_by_size = dict(large.groupBy("n_shards").agg(F.max(self._rounds())).collect())
-        if not rounds_by_size:
+        cycles_by_size = dict(large.groupBy("n_shards").agg(F.max(self._cycles())).collect())
+        if not cycles_by_size:
             return None
         packed = self._pack(self._assign_shards(join_splittable(samples, large, RUN)))
         shards = scratch.keep(packed.withColumn("digest", F.xxhash64("*")), *([] if self.shuffle else ["shard"]))
@@ -188,12 +188,12 @@ class Fitter:
         progress = Folder(scratch.spark, f"{progress_dir}/{digest}")
         saved = _SavedStates(Bucket(f"{progress.uri}/states"))
         with staging_beside(scratch.spark, saved.bucket) as staging:
-            for done in range(progress.last_number(".done"), max(rounds_by_size.values())):
-                saved.save(self._round(done, shards, list(rounds_by_size), saved), done + 1, staging)
+            for done in range(progress.last_number(".done"), max(cycles_by_size.values())):
+                saved.save(self._cycle(done, shards, list(cycles_by_size), saved), done + 1, staging)
                 progress.create(f"{done + 1}.done", b"")
         return self._final_states(large, saved)
 
-    def _rounds(self) -> Column:
+    def _cycles(self) -> Column:
         return F.col("epochs") if self.shuffle else F.col("epochs") * F.col("n_shards")
 
     def _assign_shards(self, samples: DataFrame) -> DataFrame:
@@ -205,7 +205,7 @@ class Fitter:
     def _pack(self, placed: DataFrame) -> DataFrame:
         """One row per shard. Each group is bounded by the trainer's ``shard_rows``, give or take the hash's luck."""
         shard, n_tasks = [RUN, "shard", "n_shards", *SETTINGS], task_count(placed)
-        # A run's shards go to consecutive tasks; by hash, some tasks would get several and hold up each round.
+        # A run's shards go to consecutive tasks; by hash, some tasks would get several and hold up each cycle.
         task = F.pmod(F.hash(RUN).cast("bigint") + F.col("shard"), F.lit(n_tasks)).cast("int")
         return (
             placed.withColumn("task", task)
@@ -227,8 +227,8 @@ class Fitter:
                 descent.end_epoch()
         return descent
 
-    def _round(self, done: int, shards: DataFrame, sizes: list[int], saved: _SavedStates) -> DataFrame:
-        """The state after one more round, for the runs that need more than ``done``."""
+    def _cycle(self, done: int, shards: DataFrame, sizes: list[int], saved: _SavedStates) -> DataFrame:
+        """The state after one more cycle, for the runs that need more than ``done``."""
 
         def advance(shard: _Shard, state: bytes | None) -> bytes:
             return self._train(shard, state, passes=1).save()
@@ -239,7 +239,7 @@ class Fitter:
                 state, error = load(shard.run_id, done)
                 yield shard.run_id, shard.shard, *((None, error) if error else attempt(advance, shard, state))
 
-        due = shards.where(self._rounds() > done).select(*_Shard._fields)
+        due = shards.where(self._cycles() > done).select(*_Shard._fields)
         if self.shuffle:
             return combine_shards(map_rows(due, advance_each, SHARD_STATE), max(sizes), average, self._fan_in())
         folders = F.col("shard").isin([done % size for size in sizes])
@@ -251,12 +251,12 @@ class Fitter:
 
     def _final_states(self, runs: DataFrame, saved: _SavedStates) -> DataFrame:
         def unpack(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for run, rounds, *settings in rows:
-                state, error = saved.load(run, rounds)
+            for run, cycles, *settings in rows:
+                state, error = saved.load(run, cycles)
                 descent = None if error else Descent(self.trainer, *settings, state)
                 yield run, descent and pack_arrays(descent.weights), descent and descent.reports(), error
 
-        ends = runs.select(RUN, self._rounds().alias("rounds"), "num_classes", "batch_size", "lr")
+        ends = runs.select(RUN, self._cycles().alias("cycles"), "num_classes", "batch_size", "lr")
         return map_rows(ends, unpack, _FITTED)
 
     def _untrained(self, spark: SparkSession, run: str, epochs: int) -> DataFrame:

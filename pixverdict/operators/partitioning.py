@@ -35,10 +35,10 @@ def scans_less_than(df: DataFrame, n_bytes: int) -> bool:
     return size is not None and size < n_bytes
 
 
-def task_count(df: DataFrame) -> int:
+def task_count(df: DataFrame, task_bytes: int = TASK_BYTES) -> int:
     """Enough tasks to use every core and to keep each one's share of the input small."""
     spark, size = df.sparkSession, input_bytes(df)
-    by_size = int(spark.conf.get("spark.sql.shuffle.partitions")) if size is None else size // TASK_BYTES
+    by_size = int(spark.conf.get("spark.sql.shuffle.partitions")) if size is None else size // task_bytes
     return max(spark.sparkContext.defaultParallelism, min(by_size, MAX_TASKS))
 
 
@@ -53,19 +53,18 @@ def join_splittable(many: DataFrame, one: DataFrame, on: str | list[str], how: s
     return many.join(one.withColumns(renewed), keys, how).withColumns(renewed)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Share out a small input among all cores before costly work on each row.
+def spread(df: DataFrame, *keys: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Share out an input of less than ``task_bytes`` per core among all cores, before costly work on each row.
 
-    A large input already comes in enough splits, so its bytes are not shuffled.
+    A larger input already comes in enough splits, so its bytes are not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if scans_less_than(df, cores * TASK_BYTES) else df
+    return df.repartition(cores, *keys) if scans_less_than(df, cores * task_bytes) else df
 
 
 def deal_out(df: DataFrame, *keys: str) -> DataFrame:
     """Share out short rows that each stand for much work, such as the names of files to read."""
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(task_count(df), configured), *keys)
+    return df.repartition(task_count(df, task_bytes=MIB), *keys)
 
 
 def broadcast_if_it_fits(side: DataFrame, against: DataFrame) -> DataFrame:

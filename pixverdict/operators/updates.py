@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixverdict.operators import ordered
+from pixverdict.operators.partitioning import join_splittable
 from pixverdict.schemas import Record
 
 FINAL_STATUSES = ("COMPLETED", "FAILED")
@@ -90,7 +91,7 @@ def flag_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     sound = F.col("problem").isNull()
     repeated = rows.where(sound).groupBy(key).count().where(F.col("count") > 1)
     flagged = F.when(sound & F.col("count").isNotNull(), "repeated_key").otherwise(F.col("problem"))
-    return rows.join(repeated, key, "left").withColumn("problem", flagged).drop("count")
+    return join_splittable(rows, repeated, key, "left").withColumn("problem", flagged).drop("count")
 
 
 def profile_columns(table: DataFrame, record: Record) -> DataFrame:

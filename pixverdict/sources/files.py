@@ -5,17 +5,21 @@ from __future__ import annotations
 import os
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import cache
-from typing import BinaryIO
+from itertools import islice
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 WRITE_BUFFER_BYTES = 1 << 16
+PARALLEL_REQUESTS = 16
 
 
 class Folder:
@@ -83,6 +87,13 @@ def _resolve(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
 
 
+class Entry(NamedTuple):
+    name: str
+    is_file: bool
+    n_bytes: int | None
+    modified_at: datetime | None
+
+
 @dataclass(frozen=True)
 class Bucket:
     """Objects under a root folder, addressed by key from inside tasks.
@@ -153,8 +164,24 @@ class Bucket:
             sink.write(content)
         self.adopt(key, staging, draft)
 
-    def children(self, folder: str) -> list[arrow_fs.FileInfo]:
-        return self.filesystem.get_file_info(arrow_fs.FileSelector(self.path(folder), allow_not_found=True))
+    def children(self, folder: str) -> Iterator[Entry]:
+        """What lies directly in a folder. A mounted one is streamed, since it may hold most of all files."""
+        if not self.is_mounted:
+            for info in self.filesystem.get_file_info(arrow_fs.FileSelector(self.path(folder), allow_not_found=True)):
+                yield Entry(info.base_name, info.is_file, info.size, info.mtime)
+        elif os.path.isdir(self.path(folder)):
+            for found in os.scandir(self.path(folder)):
+                status = found.stat()
+                yield Entry(found.name, found.is_file(), status.st_size, datetime.fromtimestamp(status.st_mtime, UTC))
+
+    def each(self, request: Callable[[tuple], object], rows: Iterator[tuple]) -> Iterator[tuple[tuple, object]]:
+        """Each row with the answer to its request. Requests to a remote store overlap, to hide their latency."""
+        if self.is_mounted:
+            yield from ((row, request(row)) for row in rows)
+            return
+        with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
+            while some := list(islice(rows, PARALLEL_REQUESTS)):
+                yield from zip(some, pool.map(request, some))
 
     def _make_parent(self, key: str) -> None:
         self.filesystem.create_dir(posixpath.dirname(self.path(key)))

@@ -153,9 +153,8 @@ def read_manifests(listing: DataFrame, bucket: Bucket) -> DataFrame:
     The columns are the manifest's ``task_id`` and ``num_image``, ``position`` from 1, and the ``entry``.
     """
     step = setting(listing.sparkSession, "manifestReadBytes", READ_BYTES)
-    ranges = listing.select(
-        "object_key", F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(step))).alias("start"), "n_bytes"
-    ).repartition(task_count(listing), "object_key", "start")
+    starts = F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(step))).alias("start")
+    ranges = deal_out(listing.select("object_key", starts, "n_bytes"), "object_key", "start")
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, start, size in rows:
@@ -171,7 +170,7 @@ def read_manifests(listing: DataFrame, bucket: Bucket) -> DataFrame:
     is_long = F.col("n_bytes") > step
     counted = map_rows(ranges.where(is_long), count, "object_key string, start bigint, n_bytes bigint, n bigint")
     before = F.sum("n").over(Window.partitionBy("object_key").orderBy("start")) - F.col("n")
-    long_ones = counted.withColumn("n", before).repartition(task_count(listing), "object_key", "start")
+    long_ones = deal_out(counted.withColumn("n", before), "object_key", "start")
     numbered = ranges.where(~is_long).withColumn("n", F.lit(0)).unionByName(long_ones)
     lines = map_rows(numbered, read, "task_id string, num_image int, position bigint, text binary")
     return compute_once(lines, entry=F.from_json(F.col("text").cast("string"), RESULT.ddl)).drop("text")

@@ -57,7 +57,7 @@ def stored_model(bucket: Bucket, key: str, trainer: Trainer) -> Model:
 
 def stored_models(bucket: Bucket, trainer: Trainer) -> dict[str, Model]:
     """The models that a store holds as ``<name>/model.npz``, by name."""
-    keys = {entry.base_name: f"{entry.base_name}/{WEIGHTS_FILE}" for entry in bucket.children("")}
+    keys = {entry.name: f"{entry.name}/{WEIGHTS_FILE}" for entry in bucket.children("")}
     return {name: stored_model(bucket, key, trainer) for name, key in keys.items() if bucket.has(key)}
 
 

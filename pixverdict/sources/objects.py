@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pixverdict.functions.keys import is_file_path
-from pixverdict.operators.partitioning import broadcast_if_it_fits, deal_out, map_rows, run_tasks, spread, task_count
+from pixverdict.operators.partitioning import broadcast_if_it_fits, deal_out, map_rows, run_tasks, spread
 from pixverdict.sources.files import Bucket, staging_beside
 from pixverdict.sources.scratch import Scratch
 
@@ -33,12 +33,11 @@ def fetch_existing(wanted: DataFrame, objects: ObjectSource) -> DataFrame:
     key_index = wanted.columns.index("object_key")
 
     def read(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for row in rows:
-            content = objects.get(row[key_index])
+        for row, content in objects.each(lambda row: objects.get(row[key_index]), rows):
             if content is not None:
                 yield *row, content
 
-    readable = wanted.where(is_file_path("object_key")).repartition(task_count(wanted), "object_key")
+    readable = deal_out(wanted.where(is_file_path("object_key")), "object_key")
     return map_rows(readable, read, StructType(list(wanted.schema)).add("content", "binary").toDDL())
 
 
@@ -48,7 +47,8 @@ def modification_times(wanted: DataFrame, objects: ObjectSource) -> DataFrame:
         return objects.select("object_key", "modified_at")
 
     def look(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((key, found.mtime) for (key,) in rows if (found := objects.describe(key)).is_file)
+        described = objects.each(lambda row: objects.describe(*row), rows)
+        return ((key, found.mtime) for (key,), found in described if found.is_file)
 
     keys = wanted.select("object_key").where(is_file_path("object_key")).distinct()
     return map_rows(deal_out(keys, "object_key"), look, "object_key string, modified_at timestamp")
@@ -59,8 +59,7 @@ def write_objects(objects: DataFrame, bucket: Bucket) -> None:
     with staging_beside(objects.sparkSession, bucket) as staging:
 
         def write(rows: Iterator[tuple]) -> None:
-            for key, content in rows:
-                bucket.put(key, content, staging)
+            deque(bucket.each(lambda row: bucket.put(*row, staging), rows), maxlen=0)
 
         run_tasks(spread(objects.select("object_key", "content"), "object_key"), write)
 
@@ -79,7 +78,7 @@ def list_objects(bucket: Bucket, scratch: Scratch) -> DataFrame:
         waves.append(scratch.keep(entries))
         if not left.get["folders"]:
             return reduce(DataFrame.unionByName, waves).where(~F.col("unvisited")).drop("unvisited")
-        folders = waves[-1].where("unvisited").select("object_key").repartition(task_count(waves[-1]), "object_key")
+        folders = deal_out(waves[-1].where("unvisited").select("object_key"), "object_key")
         budget = LISTING_BUDGET
 
 
@@ -93,9 +92,9 @@ def _walk(folders: DataFrame, bucket: Bucket, budget: int) -> DataFrame:
                 for entry in bucket.children(folder):
                     found += 1
                     if entry.is_file:
-                        yield folder + entry.base_name, entry.size, entry.mtime, False
+                        yield folder + entry.name, entry.n_bytes, entry.modified_at, False
                     else:
-                        pending.append(f"{folder}{entry.base_name}/")
+                        pending.append(f"{folder}{entry.name}/")
             yield from ((folder, None, None, True) for folder in pending)
 
     return map_rows(folders, walk, "object_key string, n_bytes bigint, modified_at timestamp, unvisited boolean")

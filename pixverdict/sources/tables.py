@@ -49,11 +49,12 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFra
 
 
 def read_database_table(spark: SparkSession, name: str, url: str, source: str, **options: str) -> DataFrame:
-    """Scan table ``source`` over JDBC into the declared schema of ``name``. Nested columns are stored as JSON.
+    """Scan ``source`` over JDBC as table ``name``. Put a ``partitionColumn`` in ``options`` to read in parallel."""
+    return conform(spark.read.format("jdbc").options(url=url, dbtable=source, **options).load(), name)
 
-    ``options`` go to Spark's JDBC source; give it a ``partitionColumn`` to read in parallel.
-    """
-    rows = spark.read.format("jdbc").options(url=url, dbtable=source, **options).load()
+
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """Give a database's rows the declared schema of table ``name``; a database holds nested columns as JSON."""
     return rows.select(
         [
             (F.from_json(column, kind) if kind.startswith("struct") else F.col(column).cast(kind)).alias(column)

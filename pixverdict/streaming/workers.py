@@ -91,7 +91,8 @@ def prepare_request_stream(
             staged = scratch.keep(preparation.encode_items(cropped))
             tx.append("prepared_requests", _answers(requests, preparation.summarise(staged, threshold)))
             answers = tx.written("prepared_requests")
-            publish(tx, messages.train_messages(answers.where(passed).join(preparation.key_lists(staged), ORDER)))
+            with_keys = join_splittable(answers.where(passed), preparation.key_lists(staged), ORDER)
+            publish(tx, messages.train_messages(with_keys))
             workspace.update(tx, "training_jobs", _job_changes(tx.read("prepared_requests"), answers))
             latest = answers.where(passed).groupBy(*ORDER, "outcome").agg(F.max("msg_id").alias("revision"))
             add_images(tx, preparation.passed_images(staged, latest, "revision"))
@@ -114,7 +115,8 @@ def _answers(requests: DataFrame, summary: DataFrame) -> DataFrame:
     )
     status = F.when(outcome.isNull(), F.col("status")).when(~unknown, "FAILED")
     answer = {"outcome": outcome.otherwise(F.col("outcome")), "status": status, "error_msg": F.when(~unknown, error)}
-    return requests.join(summary, ORDER, "left").withColumns(answer).drop("missing", "topic", "msg_key", "msg_value")
+    answered = join_splittable(requests, summary, ORDER, "left").withColumns(answer)
+    return answered.drop("missing", "topic", "msg_key", "msg_value")
 
 
 def _job_changes(history: DataFrame, answers: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Comparing a job's rows with expected ones, such as those of the SQL that lies beside the job."""
 
 import math
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from importlib import import_module, resources
 from pathlib import Path
 
@@ -41,7 +41,7 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
 
 def _rough(value, digits: int | None):
     if isinstance(value, datetime):
-        return value.astimezone(timezone.utc).isoformat()
+        return value.astimezone(UTC).isoformat()
     if isinstance(value, dict | list):
         return [_rough(item, digits) for item in (value.values() if isinstance(value, dict) else value)]
     return digits and f"{value:.{digits}g}" if isinstance(value, float) else value

@@ -14,17 +14,22 @@ from pixverdict.sources import objects as object_source
 from pixverdict.sources.files import Bucket
 from pixverdict.sources.image_store import read_job_images
 from pixverdict.sources.store import Store
-from pixverdict.sources.tables import read_table, write_export
+from pixverdict.sources.tables import conform, read_table, write_export
 from tests.builders import prepared_objects, write_tables
 from tests.compare import assert_same_rows, by_key, rows_of, run_sql, sql_beside
 
 
-@pytest.mark.parametrize("mounted", [True, False], ids=["mounted", "object store"])
-def test_a_manifest_that_many_tasks_write_and_read_is_one_json_document(spark, tmp_path, tuned, monkeypatch, mounted):
-    class Remote(Bucket):
-        is_mounted = mounted
+@pytest.fixture(params=["mounted", "remote"])
+def any_store(request, monkeypatch):
+    """Local folders, taken for a mounted file system or for a remote object store."""
 
-    monkeypatch.setattr(tasks.Workspace, "bucket", lambda self, name: Remote.at(spark, f"{self.root}/{name}"))
+    class Pretended(Bucket):
+        is_mounted = request.param == "mounted"
+
+    monkeypatch.setattr(Bucket, "at", Pretended.at)
+
+
+def test_a_manifest_that_many_tasks_write_and_read_is_one_json_document(spark, tmp_path, tuned, any_store):
     tuned({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.pixverdict.manifestReadBytes": 997})
     results = [dict(seq=-n, task_id="hot" if n % 10 else f"t{n}", filename=f"ü{n}\n") for n in range(400)]
     stored = [dict(task_id="hot"), dict(task_id="t10", num_image=1), dict(task_id="t20")]
@@ -48,7 +53,7 @@ def test_a_rerun_replaces_a_manifest_whole(spark, tmp_path, out_dir):
     assert len(json.loads(Path(out_dir, "scores/results/t/result.json").read_bytes())["results"]) == 2
 
 
-def test_objects_survive_the_round_trip_through_a_folder_tree(spark, tmp_path, out_dir, monkeypatch):
+def test_objects_survive_the_round_trip_through_a_folder_tree(spark, tmp_path, out_dir, monkeypatch, any_store):
     monkeypatch.setattr(object_source, "FIRST_LISTING_BUDGET", 1)
     monkeypatch.setattr(object_source, "LISTING_BUDGET", 2)
     storable = ["_a/.b", "_SUCCESS", ".x.crc", "a b/c:d%20[e]{f}*", '"\n/\u00e9', '"\n/e\u0301', "x.gz", "1/2/3/4/5"]
@@ -107,6 +112,13 @@ def test_exports_load_without_loss(spark, any_dir, tmp_path, out_dir):
             assert list(report[name, column].values())[2:] == figures
 
 
+def test_database_rows_get_the_declared_schema(spark, odd_dir):
+    jobs = read_table(spark, odd_dir, "training_jobs")
+    as_stored = jobs.withColumns({"metrics": F.to_json("metrics"), "epochs": F.col("epochs").cast("decimal(9, 0)")})
+    assert conform(as_stored, "training_jobs").dtypes == jobs.dtypes
+    assert_same_rows(conform(as_stored, "training_jobs"), jobs)
+
+
 def test_bad_export_lines_are_quarantined(spark, tmp_path, out_dir):
     def line(outbox_id, **changes) -> str:
         return json.dumps(dict(outbox_id=outbox_id, task_id="t", model_id="m", type="x", payload="") | changes)

@@ -140,9 +140,9 @@ def test_handing_a_run_from_shard_to_shard_changes_nothing(spark, three_jobs):
     assert_same_rows(relayed, training.train_in_listed_order(spark, three_jobs))
 
 
-def stop_at_round(monkeypatch, stop: int) -> list[int]:
-    """Make one round of large runs fail once; returns the list of the rounds that were started."""
-    started, original = [], fitting.Fitter._round
+def stop_at_cycle(monkeypatch, stop: int) -> list[int]:
+    """Make one cycle of large runs fail once; returns the list of the cycles that were started."""
+    started, original = [], fitting.Fitter._cycle
 
     def unreliable(self, number, *arguments):
         started.append(number)
@@ -150,7 +150,7 @@ def stop_at_round(monkeypatch, stop: int) -> list[int]:
             raise ConnectionError("made-up outage")
         return original(self, number, *arguments)
 
-    monkeypatch.setattr(fitting.Fitter, "_round", unreliable)
+    monkeypatch.setattr(fitting.Fitter, "_cycle", unreliable)
     return started
 
 
@@ -163,7 +163,7 @@ def test_a_stopped_large_run_resumes_and_ends_as_an_unbroken_one(spark, three_jo
     monkeypatch.setattr(fitting, "MAX_FAN_IN", 2)
     unbroken = train("unbroken")
     assert [row["n_samples"] for row in unbroken[0]] == [66] * 3
-    started = stop_at_round(monkeypatch, 2)
+    started = stop_at_cycle(monkeypatch, 2)
     tuned({"spark.sql.shuffle.partitions": 3})
     with pytest.raises(ConnectionError):
         train("stopped")
@@ -175,7 +175,7 @@ def test_a_restart_does_not_retrain_finished_jobs(spark, three_jobs, out_dir, mo
     def statuses() -> dict:
         return {job: row["status"] for job, row in by_key(Store(spark, out_dir).read("training_jobs"), JOB).items()}
 
-    stop_at_round(monkeypatch, 1)
+    stop_at_cycle(monkeypatch, 1)
     trainer = LinearTrainer(shard_rows=25)
     with pytest.raises(ConnectionError):
         training.train_prepared_jobs(spark, three_jobs, out_dir, trainer)
