@@ -154,9 +154,9 @@ def _network(width: float, num_classes: int, seed: int) -> tuple[list[Callable],
         start[name] = random.normal(0, np.sqrt(2 / columns), (rows, columns)).astype(np.float32)
         return partial(layer, name)
 
-    def mixed(inputs: int, outputs: int) -> list[Callable]:
+    def mixed(inputs: int, outputs: int, scale: int = 1) -> list[Callable]:
         pointwise, name = weighted(_pointwise, outputs, inputs), f"{len(start):03d}_norm"
-        parts = {"scale": 1, "shift": 0, "mean": 0, "variance": 1}
+        parts = {"scale": scale, "shift": 0, "mean": 0, "variance": 1}
         start.update({f"{name}.{part}": np.full(outputs, value, np.float32) for part, value in parts.items()})
         return [pointwise, partial(_normalise, name)]
 
@@ -166,8 +166,10 @@ def _network(width: float, num_classes: int, seed: int) -> tuple[list[Callable],
         channels = outputs
     for widths, halves in BLOCKS:
         main, shortcut, entering = [], [], channels
-        for outputs in map(scaled, widths):
-            main += [_relu, weighted(_depthwise, channels, 9), *mixed(channels, outputs)]
+        for number, outputs in enumerate(map(scaled, widths), 1):
+            # Each block starts out as its shortcut alone (Goyal et al., 2017), which steadies short runs.
+            scale = int(number < len(widths))
+            main += [_relu, weighted(_depthwise, channels, 9), *mixed(channels, outputs, scale)]
             channels = outputs
         if halves:
             main += [_max_pool]
