@@ -188,7 +188,7 @@ class SeparableTrainer:
 
     width: float = 1.0
     input_size: int = INPUT_SIZE
-    shard_rows: int = 256
+    shard_rows: int = 512
     seed: int = 0
 
     @property

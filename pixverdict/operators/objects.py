@@ -45,8 +45,9 @@ def prepared_images(objects: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def task_inputs(objects: DataFrame, tasks: DataFrame) -> DataFrame:
     """The objects in the input folder of a known task, under any tenant, with the task's columns."""
-    parts = keys.key_parts("object_key")
-    inputs = objects.where(parts["kind"] == "task_input").withColumn("task_id", parts["owner_id"])
+    key = F.col("object_key")
+    inputs = objects.where(key.startswith("tenants/") & key.rlike("^tenants/[^/]*/tasks/[^/]*/input/"))
+    inputs = inputs.withColumn("task_id", keys.base_name(F.substring_index(key, "/", 4)))
     return inputs.join(broadcast_if_it_fits(tasks, objects), "task_id")
 
 

@@ -5,17 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pixverdict.runtime import setting, ship_package
+from pixverdict.sources.files import Bucket
 
 MIB = 1 << 20
 # Input per task where each row costs a lot of computing.
 TASK_BYTES = 32 * MIB
 MAX_TASKS = 200_000
+LARGE_BYTES, BROADCAST_BYTES = 1024 * MIB, 128 * MIB
 # A Python task hands its rows on when they hold this many bytes, or are this many.
 BATCH_BYTES = 16 * MIB
 BATCH_ROWS = 8192
@@ -26,7 +30,10 @@ _UNKNOWN_BYTES = 1 << 62
 def input_bytes(df: DataFrame) -> int | None:
     """The size of the files that ``df`` scans, from their listing; None if one of its sources does not tell."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
+    try:
+        size = sum(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
+    except (Py4JJavaError, PySparkException):
+        return None
     return size if size < _UNKNOWN_BYTES else None
 
 
@@ -67,16 +74,17 @@ def deal_out(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(task_count(df, task_bytes=MIB), *keys)
 
 
-def broadcast_if_it_fits(side: DataFrame, against: DataFrame) -> DataFrame:
+def broadcast_if_it_fits(side: DataFrame, against: DataFrame | Bucket) -> DataFrame:
     """Spare a large table of image bytes its shuffle, if the other side of the join measures small enough.
 
-    Otherwise ``side`` is left to the optimizer, which shuffles both and splits hot keys.
+    Otherwise both sides are shuffled, with hot keys split. What comes out of a bucket always counts as large: Spark
+    would estimate it from the keys alone, and might broadcast the bytes.
     """
     spark = side.sparkSession
-    if scans_less_than(against, setting(spark, "largeTableBytes", 1024 * MIB)):
+    if isinstance(against, DataFrame) and scans_less_than(against, setting(spark, "largeTableBytes", LARGE_BYTES)):
         return side
     measured = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(side) if measured <= setting(spark, "broadcastBytes", 256 * MIB) else side
+    return side.hint("broadcast" if measured <= setting(spark, "broadcastBytes", BROADCAST_BYTES) else "merge")
 
 
 def within_range(table: DataFrame, probe: DataFrame, column: str) -> DataFrame:

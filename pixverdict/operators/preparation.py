@@ -81,7 +81,7 @@ def open_orders(orders: DataFrame, archives: ObjectSource) -> DataFrame:
     index = index_archives(unpack_named(paths, archives, is_label_file_or_image))
     rows = index.where(is_item() | F.col("filename").isNull()).withColumn("content", F.col("source.content"))
     rows = rows.withColumnRenamed("archive_key", "zip_path").drop("source", "n_others")
-    return rows.join(broadcast_if_it_fits(orders.select(*ORDER), rows), "zip_path")
+    return rows.join(broadcast_if_it_fits(orders.select(*ORDER), archives), "zip_path")
 
 
 def detect_faces(orders: DataFrame, archives: DataFrame, detector: Detector) -> DataFrame:

@@ -157,7 +157,8 @@ def train_request_stream(
         )
         items = training.listed_items(requests, RUN)
         images = fetch_existing(items.select("object_key").distinct(), workspace.objects(objects_dir))
-        inputs = join_splittable(items, training.with_inputs(images, trainer), "object_key", "left")
+        # Spark would estimate the inputs' size from that of the key lists, and broadcast them.
+        inputs = join_splittable(items, training.with_inputs(images, trainer).hint("merge"), "object_key", "left")
         with scratch_tables(spark) as scratch:
             samples = scratch.keep(inputs.select(RUN, "position", "class_index", "input").toDF(*training.SAMPLE))
             runs = requests.select(RUN, "msg_id", JOB, *training.JOB_SETTINGS, "weights_key")

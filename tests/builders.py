@@ -58,10 +58,12 @@ def add_rows(folder, name: str, rows: list[dict] | pa.Table) -> None:
     pq.write_table(arrow_table(name, rows) if isinstance(rows, list) else rows, path / f"{uuid.uuid4().hex}.parquet")
 
 
-def write_tables(folder, **tables: list[dict]) -> str:
+def write_tables(folder, rows_per_file: int = 10_000, **tables: list[dict]) -> str:
     """An input folder with the given rows; all other tables are empty."""
     for name in TABLES:
-        add_rows(folder, name, tables.get(name, []))
+        rows = tables.get(name, [])
+        for start in range(0, max(len(rows), 1), rows_per_file):
+            add_rows(folder, name, arrow_table(name, rows).slice(start, rows_per_file))
     return str(folder)
 
 
