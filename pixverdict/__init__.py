@@ -1,3 +1 @@
 """Real/fake image scoring, dataset preparation and classifier training as Spark jobs."""
-
-__version__ = "0.1.0"

@@ -13,7 +13,7 @@ from pixverdict.models.base import Weights
 
 @dataclass(frozen=True)
 class LinearTrainer:
-    shard_rows: int = 32_768
+    shard_rows: int = 4096
 
     input_shape = (N_CELLS,)
     preprocess = staticmethod(cell_means)

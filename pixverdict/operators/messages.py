@@ -177,8 +177,10 @@ def unanswered_requests(requests: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def repeat_requests(unanswered: DataFrame, messages: DataFrame) -> DataFrame:
-    """A new message for each unanswered request, with an id above all in ``messages`` so that it is no copy."""
-    last_id, first_id = messages.agg(F.max("msg_id")).scalar(), messages.agg(F.min("msg_id")).scalar()
-    new_id = last_id + 1 + (F.col("last_msg_id") - first_id)
+def repeat_requests(unanswered: DataFrame) -> DataFrame:
+    """A new message for each unanswered request.
+
+    Its id is a negative hash, so consumers take it neither for a copy nor for an event that the relay sends later.
+    """
+    new_id = -1 - F.shiftrightunsigned(F.xxhash64("last_msg_id"), 1)
     return as_messages(unanswered, new_id, F.col("topic"), None, encode_payload(*REQUESTS["inference"].fields))

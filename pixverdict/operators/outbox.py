@@ -10,6 +10,8 @@ from pixverdict.operators.messages import PREPROCESS_TOPIC, as_messages, inferen
 INFERENCE_EVENT = "inference-request"
 PREPROCESS_EVENT = "preprocess-request"
 RELAY_BATCH = 100
+# The note that keeps the ids of purged events from being given out again; consumers would take those for copies.
+LAST_ID_MARK = "last_outbox_id"
 
 
 def destination() -> Column:
@@ -19,12 +21,12 @@ def destination() -> Column:
     )
 
 
-def new_events(queued_calls: DataFrame, outbox: DataFrame, subject: str) -> DataFrame:
-    """The outbox rows of queued calls, with ids above all in ``outbox`` and in the order of the calls.
+def new_events(queued_calls: DataFrame, outbox: DataFrame, subject: str, above: int = 0) -> DataFrame:
+    """The outbox rows of queued calls, with ids beyond ``above`` and all in ``outbox``, in the order of the calls.
 
     The ids keep the gaps of the call ids, so numbering needs no sort and a retried task gives the same ones.
     """
-    last_id = F.coalesce(outbox.agg(F.max("outbox_id")).scalar(), F.lit(0))
+    last_id = F.greatest(outbox.agg(F.max("outbox_id")).scalar(), F.lit(above))
     first_call = queued_calls.agg(F.min("call_id")).scalar()
     return queued_calls.select(
         (last_id + 1 + (F.col("call_id") - first_call)).alias("outbox_id"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pixverdict.functions.columns import only_if
 from pixverdict.operators import intake
-from pixverdict.operators.outbox import new_events, unpublished_events
+from pixverdict.operators.outbox import LAST_ID_MARK, new_events, unpublished_events
 from pixverdict.operators.updates import apply_updates, merge_changes
 from pixverdict.schemas import JOB, REQUESTS
 from pixverdict.sources.store import Transaction
@@ -30,7 +30,8 @@ def _log_answers(workspace: Workspace, tx: Transaction, **answers: DataFrame) ->
 
 
 def _emit_events(workspace: Workspace, tx: Transaction, answers: DataFrame, subject: str) -> None:
-    tx.append("outbox_events", new_events(intake.queued(answers), workspace.table_or_empty("outbox_events"), subject))
+    outbox, purged_up_to = workspace.table_or_empty("outbox_events"), workspace.marks.get(LAST_ID_MARK, 0)
+    tx.append("outbox_events", new_events(intake.queued(answers), outbox, subject, purged_up_to), fold=False)
 
 
 def _apply_job_calls(jobs: DataFrame, completions: DataFrame, urls: DataFrame | None = None) -> DataFrame:

@@ -27,6 +27,8 @@ def pending_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     with workspace.transaction() as tx:
         tx.replace("outbox_events", outbox.unpublished_events(events, workspace.messages()))
         tx.append("quarantine/purged_events", outbox.unroutable_events(events))
+        last_id = F.greatest(F.max("outbox_id"), F.lit(tx.marks.get(outbox.LAST_ID_MARK, 0)))
+        tx.marks[outbox.LAST_ID_MARK] = events.agg(last_id).first()[0]
     return workspace.read("outbox_events")
 
 
@@ -64,7 +66,7 @@ def requeue_unanswered_requests(spark: SparkSession, data_dir: str, out_dir: str
     with workspace.transaction() as tx:
         tx.replace("unanswered_requests", unanswered)
         fresh = workspace.unseen(tx.written("unanswered_requests"), "unanswered_requests", "last_msg_id")
-        publish(tx, messages.repeat_requests(fresh, workspace.messages()))
+        publish(tx, messages.repeat_requests(fresh))
     return workspace.read("unanswered_requests").select(
         "topic", "task_id", "input_key", "n_requests", "last_published_at", "n_results", "reason"
     )

@@ -13,7 +13,7 @@ from pixverdict.functions.columns import all_finite, first_case, only_if
 from pixverdict.functions.keys import MODEL_BUCKET, WEIGHTS_FILE
 from pixverdict.functions.scores import class_index, fake_probability
 from pixverdict.models.base import Detector, Trainer
-from pixverdict.models.linear import LINEAR
+from pixverdict.models.linear import LINEAR, LinearTrainer
 from pixverdict.models.separable import CPU_SIZED
 from pixverdict.operators import training as ops
 from pixverdict.operators.fitting import RUN, Fitter
@@ -33,6 +33,8 @@ from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.tables import read_table, small_table
 from pixverdict.sources.workspace import Workspace
 
+# In listed order a job's shards can only run one after the other, so fewer and larger ones are faster.
+LINEAR_IN_ORDER = LinearTrainer(shard_rows=32_768)
 SHARED_MODEL = "all-jobs"
 
 
@@ -176,7 +178,7 @@ def archives_to_models(
 
 
 def train_in_listed_order(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trainer: Trainer = LINEAR
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trainer: Trainer = LINEAR_IN_ORDER
 ) -> DataFrame:
     """Train each job without shuffling, real images before fake ones, for a loss curve that can be reproduced."""
     workspace = Workspace(spark, data_dir, out_dir)

@@ -19,6 +19,8 @@ from pixverdict.sources.store import Store, Transaction
 IMAGES, INDEX = "prepared_images", "prepared_image_files"
 OWNER = ["tenant_id", JOB]
 CLUSTERING = [*OWNER, "label", "name"]
+# Jobs that lie in more files than this are read by a scan of all images.
+MAX_PICKED_FILES = 20_000
 
 
 def store_images(tx: Transaction, images: DataFrame, jobs: DataFrame | None = None) -> None:
@@ -28,7 +30,7 @@ def store_images(tx: Transaction, images: DataFrame, jobs: DataFrame | None = No
     """
     revision = F.col("revision") if "revision" in images.columns else F.lit(None)
     rows = images.select(*CLUSTERING, revision.cast("bigint").alias("revision"), "content")
-    tx.append(IMAGES, rows.hint("rebalance", JOB).sortWithinPartitions(*CLUSTERING))
+    tx.append(IMAGES, rows.hint("rebalance", JOB).sortWithinPartitions(*CLUSTERING), fold=False)
     files = tx.written(IMAGES, with_file=True).select(*OWNER, "file").distinct()
     tx.upsert(INDEX, files if jobs is None else jobs.select(*OWNER).join(files, OWNER, "left"), [JOB])
 
@@ -42,24 +44,34 @@ def add_images(tx: Transaction, images: DataFrame) -> None:
     store_images(tx, newest.select(*CLUSTERING, "newest.*"))
 
 
+def _picked_files(index: DataFrame) -> list[str] | None:
+    files = [row.file for row in index.select("file").dropna().distinct().limit(MAX_PICKED_FILES + 1).collect()]
+    return files if len(files) <= MAX_PICKED_FILES else None
+
+
 def _with_key(images: DataFrame) -> DataFrame:
     return images.select(*CLUSTERING, prepared_key(*CLUSTERING).alias("object_key"), "revision", "content")
 
 
+def _indexed(images: DataFrame, index: DataFrame) -> DataFrame:
+    return images.join(broadcast_if_it_fits(index.select(JOB, "file"), images), [JOB, "file"], "left_semi")
+
+
 def read_images(store: Store | Transaction, jobs: DataFrame | None = None) -> DataFrame:
-    """The current images of all jobs, or of those in ``jobs``, each with its ``object_key``."""
-    index = store.read(INDEX).select(JOB, "file")
+    """The current images, each with its ``object_key``: of all jobs, or of ``jobs`` from only their files."""
+    index, files = store.read(INDEX), None
     if jobs is not None:
         index = index.join(jobs.select(JOB).distinct(), JOB, "left_semi")
-    images = store.read(IMAGES, with_file=True)
-    return _with_key(images.join(broadcast_if_it_fits(index, images), [JOB, "file"], "left_semi"))
+        files = _picked_files(index)
+    images = store.read(IMAGES, with_file=True) if files is None else store.read_files(IMAGES, files)
+    return _with_key(_indexed(images, index))
 
 
 def read_job_images(store: Store, job_id: str) -> DataFrame:
-    """One job's images, from only the files that hold them."""
+    """One job's images, from only its files. Within those, the row groups of other jobs are skipped."""
     of_job = F.col(JOB) == job_id
-    files = [row.file for row in store.read(INDEX).where(of_job).select("file").dropna().collect()]
-    return _with_key(store.read_files(IMAGES, files).where(of_job))
+    files = _picked_files(store.read(INDEX).where(of_job))
+    return (read_images(store) if files is None else _with_key(store.read_files(IMAGES, files))).where(of_job)
 
 
 def overlay(store: Store, objects: DataFrame) -> DataFrame:

@@ -21,8 +21,19 @@ from pyspark.sql.types import StructType
 from pixverdict.sources.files import Folder
 from pixverdict.sources.scratch import WRITE_OPTIONS
 
-# A keyed table is rewritten whole once this many sets of changed rows lie on top of it.
-MAX_UPSERTS = 24
+# This many small writes are folded into one, so that a stream's tables stay quick to read however long it runs.
+FOLD_WRITES = 16
+
+
+def _ripe_writes(appends: int) -> int:
+    """How many of the last writes to fold after so many appends. Like carries in counting, folds fold in turn."""
+    if not appends or appends % FOLD_WRITES:
+        return 1
+    return FOLD_WRITES - 1 + _ripe_writes(appends // FOLD_WRITES)
+
+
+def _with_file(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("file", F.substring_index("_metadata.file_path", "/", -2))
 
 
 class _Tables:
@@ -46,8 +57,9 @@ class _Tables:
         return rows.drop("write")
 
     def read_files(self, table: str, files: Sequence[str]) -> DataFrame:
-        """The rows in some files of an unpartitioned table."""
-        return self.spark.read.schema(self._schema(table)).parquet(*(f"{self.root}/{table}/{file}" for file in files))
+        """The rows in some files of an unpartitioned table, each with its ``file``."""
+        paths = (f"{self.root}/{table}/{file}" for file in files)
+        return _with_file(self.spark.read.schema(self._schema(table)).parquet(*paths))
 
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self.tables[table]["schema"])
@@ -55,7 +67,7 @@ class _Tables:
     def _scan(self, table: str, writes: Sequence[int], with_file: bool) -> DataFrame:
         reader = self.spark.read.schema(self._schema(table).add("write", "long"))
         rows = reader.option("basePath", f"{self.root}/{table}").parquet(*(self._folder(table, w) for w in writes))
-        return rows.withColumn("file", F.substring_index("_metadata.file_path", "/", -2)) if with_file else rows
+        return _with_file(rows) if with_file else rows
 
     def _folder(self, table: str, write: int) -> str:
         return f"{self.root}/{table}/write={write}"
@@ -76,21 +88,24 @@ class Transaction(_Tables):
         """Make ``rows`` the whole table."""
         self._write(table, rows, [], (), partition_by)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        key = self.tables[table]["key"] if table in self else ()
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), fold: bool = True) -> None:
+        """Add rows. Unless others rely on the table's files (``fold=False``), earlier appends are folded together."""
+        entry = self.tables.get(table, {})
+        key, appends = entry.get("key", ()), entry.get("appends", 0)
+        if fold and not key and (ripe := _ripe_writes(appends)) > 1:
+            writes = self._writes(table)
+            # Rows that came together stay together, which lets scans for recent ids go on skipping files.
+            folded = self._scan(table, writes[-ripe:], False).hint("rebalance", "write").drop("write")
+            self._write(table, folded, writes[:-ripe], key, partition_by)
         self._write(table, rows, self._writes(table), key, partition_by)
+        self.tables[table]["appends"] = appends + 1
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """For each key in ``rows``, put its rows in place of those that the table holds for it."""
-        if len(self._writes(table)) > MAX_UPSERTS:
-            self.compact(table)
+        if len(self._writes(table)) > FOLD_WRITES:
+            self.replace(table, self.read(table).hint("rebalance"))
         self._write(table, rows, self._writes(table), key, ())
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table that has grown by many small writes as evenly sized files."""
-        partition_by = self.tables[table]["partition_by"]
-        self.replace(table, self.read(table).hint("rebalance", *partition_by), partition_by)
-
     def written(self, table: str, with_file: bool = False) -> DataFrame:
         """The rows of the last write to ``table``, read back."""
         return self._scan(table, self._writes(table)[-1:], with_file).drop("write")
@@ -115,12 +130,7 @@ class Transaction(_Tables):
         writer = rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by)
         save = inheritable_thread_target(self.spark)(writer.parquet)
         self._running[write] = self._pool.submit(save, self._folder(table, write))
-        self.tables[table] = {
-            "schema": rows.schema.jsonValue(),
-            "key": list(key),
-            "partition_by": list(partition_by),
-            "writes": [*kept, write],
-        }
+        self.tables[table] = {"schema": rows.schema.jsonValue(), "key": list(key), "writes": [*kept, write]}
 
 
 class Store(_Tables):

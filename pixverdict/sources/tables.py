@@ -15,15 +15,40 @@ from pixverdict.functions.payloads import decode_row
 from pixverdict.functions.times import EXACT_TIME_FORMAT
 from pixverdict.operators.partitioning import compute_once
 from pixverdict.schemas import TABLES
+from pixverdict.sources.files import Folder
+from pixverdict.sources.store import Store
+
+# The note in an output folder's commits that says which input folder it builds on.
+INPUT_MARK = "input_folder"
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def locate(spark: SparkSession, data_dir: str, name: str) -> Store | str:
+    """The output folder with the newest version of a table or, if no job has written one, the plain input folder."""
+    store = Store(spark, data_dir)
+    if name in store:
+        return store
+    origin = store.marks.get(INPUT_MARK, data_dir)
+    return data_dir if origin == data_dir else locate(spark, origin, name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(TABLES[name].ddl).parquet(table_path(data_dir, name))
+    """Scan ``<data_dir>/<name>.parquet``, a file or a folder of files, with its declared schema.
+
+    ``data_dir`` may also be the output folder of other jobs, which gives the table as they have left it.
+    """
+    place = locate(spark, data_dir, name)
+    if isinstance(place, Store):
+        return place.read(name)
+    return spark.read.schema(TABLES[name].ddl).parquet(table_path(place, name))
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    place = locate(spark, data_dir, name)
+    return isinstance(place, Store) or Folder(spark, table_path(place, name)).exists()
 
 
 def stream_files(spark: SparkSession, pattern: str, name: str, files_per_batch: int) -> DataFrame:
@@ -32,8 +57,11 @@ def stream_files(spark: SparkSession, pattern: str, name: str, files_per_batch:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    place = locate(spark, data_dir, name)
+    if isinstance(place, Store):
+        raise ValueError(f"to stream {name} from {place.root}, use that folder as the output folder")
     # A file stream accepts a single file only by way of a pattern.
-    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", name, files_per_batch)
+    return stream_files(spark, f"{place}/{{{name}.parquet}}", name, files_per_batch)
 
 
 def empty_table(spark: SparkSession, ddl: str) -> DataFrame:

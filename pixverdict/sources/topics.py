@@ -21,7 +21,7 @@ def _topic_folder(topic: Column) -> Column:
 
 def publish(tx: Transaction, messages: DataFrame, table: str = PUBLISHED) -> None:
     """Add messages to an output table that has a folder for each topic."""
-    tx.append(table, messages.withColumn("topic_folder", _topic_folder(F.col("topic"))), ["topic_folder"])
+    tx.append(table, messages.withColumn("topic_folder", _topic_folder(F.col("topic"))), ["topic_folder"], fold=False)
 
 
 def read_topic(store: Store, topic: str, table: str = PUBLISHED) -> DataFrame:

@@ -13,7 +13,7 @@ from pixverdict.sources.files import Bucket, Folder
 from pixverdict.sources.image_store import overlay
 from pixverdict.sources.objects import ObjectSource
 from pixverdict.sources.store import Store, Transaction
-from pixverdict.sources.tables import empty_table, read_table, stream_files, stream_table, table_path
+from pixverdict.sources.tables import INPUT_MARK, empty_table, has_table, read_table, stream_files, stream_table
 from pixverdict.sources.topics import PUBLISHED
 
 
@@ -27,6 +27,7 @@ class Workspace(Store):
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         super().__init__(spark, out_dir or fresh_folder(spark, "output"))
         self.data_dir = data_dir
+        self.marks[INPUT_MARK] = Folder(spark, data_dir).uri
         self.progress_dir = f"{self.root}/_progress"
 
     def table(self, name: str) -> DataFrame:
@@ -35,10 +36,18 @@ class Workspace(Store):
 
     def table_or_empty(self, name: str) -> DataFrame:
         """The same for a table that a new installation does not have yet."""
-        if name in self or Folder(self.spark, table_path(self.data_dir, name)).exists():
+        if name in self or has_table(self.spark, self.data_dir, name):
             return self.table(name)
         return empty_table(self.spark, TABLES[name].ddl)
 
+    def live_table(self, name: str) -> DataFrame:
+        """The task or job table, with the rows that the input has gained since it was first written here."""
+        incoming = read_table(self.spark, self.data_dir, name)
+        if name not in self:
+            return incoming
+        own, key = self.read(name), TABLES[name].key
+        return own.unionByName(incoming.join(own.select(key), key, "left_anti"))
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The current version of an append-only table as a stream. Rows show again after the table is rewritten."""
         if name not in self:
@@ -67,9 +76,8 @@ class Workspace(Store):
 
     def update(self, tx: Transaction, name: str, changes: DataFrame) -> None:
         """Merge ``changes`` into a table. The first time writes all of it; after that, only the changed rows."""
-        record, first = TABLES[name], name not in tx
-        table = self.table(name) if first else tx.read(name)
-        merged = merge_changes(table, changes, record.key, "left" if first else "inner")
+        record = TABLES[name]
+        merged = merge_changes(self.live_table(name), changes, record.key, "inner" if name in self else "left")
         tx.upsert(name, merged.select(*record.fields), [record.key])
 
     def unseen(self, rows: DataFrame, log: str, *key: str) -> DataFrame:

@@ -40,7 +40,7 @@ def track_tasks_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     workspace = Workspace(spark, data_dir, out_dir)
 
     def track(batch: DataFrame, tx: Transaction) -> None:
-        tasks = workspace.table("scoring_tasks")
+        tasks = workspace.live_table("scoring_tasks")
         if feed.source is None:
             tx.append("tracked_results", batch)
         else:

@@ -81,7 +81,7 @@ def prepare_request_stream(
 
     def prepare(batch: DataFrame, tx: Transaction) -> None:
         parsed = _new_requests(workspace, tx, batch, "preprocess").fillna(False, "face_based")
-        requests = parsed.join(workspace.table("training_jobs").select(JOB, "tenant_id"), JOB, "left")
+        requests = parsed.join(workspace.live_table("training_jobs").select(JOB, "tenant_id"), JOB, "left")
         tx.append("quarantine/preprocess_requests", requests.where(F.col("tenant_id").isNull()).select(*batch.columns))
         requests = requests.where(F.col(JOB).isNotNull()).withColumn("missing", messages.first_missing("preprocess"))
         orders = requests.where(F.col("missing").isNull()).select(*ORDER).dropna().distinct()

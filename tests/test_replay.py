@@ -11,6 +11,7 @@ from pixverdict.schemas import TABLES
 from pixverdict.sources.store import Store
 from pixverdict.sources.tables import read_table
 from pixverdict.sources.topics import PUBLISHED
+from pixverdict.streaming.messaging import relay_outbox_stream
 from tests.builders import add_rows, read_rows, write_tables
 from tests.compare import assert_same_rows, by_key, rows_of, run_sql, sql_beside
 
@@ -77,10 +78,27 @@ def test_a_job_made_in_one_run_is_queued_once_by_later_runs(spark, tmp_path, out
     assert Store(spark, out_dir).read("outbox_events").count() == 1
 
 
+def test_an_output_folder_is_an_input_with_the_tables_as_they_are_now(spark, odd_dir, out_dir):
+    def status(folder: str) -> str:
+        return intake.lookup_tasks(spark, folder).where("task_id = 't1'").first().status
+
+    state.apply_task_updates(spark, odd_dir, out_dir)
+    assert (status(odd_dir), status(out_dir)) == ("QUEUED", "RUNNING")
+
+
+def test_an_outbox_id_is_not_used_again_after_its_event_was_purged(spark, tmp_path, out_dir):
+    folder = write_tables(tmp_path / "in", scoring_tasks=[dict(task_id="t")])
+    for call_id in (1, 2):
+        add_rows(folder, "api_calls", [dict(call_id=call_id, route="upload_complete", task_id="t", object_key="a")])
+        intake.intake_task_calls(spark, folder, out_dir)
+        assert len(by_key(relay_outbox_stream(spark, folder, out_dir), "msg_key")) == call_id
+        assert messaging.pending_outbox(spark, folder, out_dir).isEmpty()
+
+
 def test_unanswered_requests_are_sent_again_under_new_ids(spark, data_dir, out_dir):
     report = by_key(messaging.requeue_unanswered_requests(spark, data_dir, out_dir), "topic", "task_id", "input_key")
     sent = by_key(Store(spark, out_dir).read(PUBLISHED), "msg_id")
-    assert min(sent) > max(message["msg_id"] for message in read_rows(data_dir, "topic_messages"))
+    assert sent.keys().isdisjoint(message["msg_id"] for message in read_rows(data_dir, "topic_messages"))
     asked = [(row["topic"], *list(json.loads(row["msg_value"]).values())[:2]) for row in sent.values()]
     assert sorted(asked) == sorted(report)
 

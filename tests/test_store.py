@@ -33,7 +33,7 @@ def test_upsert_replaces_all_rows_of_a_key_and_null_is_a_key(spark, out_dir):
 
 
 def test_many_upserts_are_compacted(spark, out_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERTS", 2)
+    monkeypatch.setattr(store_module, "FOLD_WRITES", 2)
     store = Store(spark, out_dir)
     for number in range(6):
         with store.transaction() as tx:
@@ -43,6 +43,17 @@ def test_many_upserts_are_compacted(spark, out_dir, monkeypatch):
     assert Store(spark, out_dir).version == 6
 
 
+def test_many_appends_are_folded_without_losing_or_repeating_a_row(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLD_WRITES", 3)
+    store = Store(spark, out_dir)
+    for number in range(11):
+        with store.transaction() as tx:
+            tx.append("t", pairs(spark, f"('a', {number})"))
+            assert tx.written("t").count() == 1
+    assert sorted(value for _, value in contents(store)) == list(range(11))
+    assert len(store.tables["t"]["writes"]) == 3
+
+
 def test_a_second_writer_is_refused(spark, out_dir):
     first, second = Store(spark, out_dir), Store(spark, out_dir)
     with first.transaction() as tx:

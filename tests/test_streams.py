@@ -116,6 +116,16 @@ def test_a_tasks_manifest_follows_its_last_complete_session(spark, tmp_path, out
     assert Store(spark, out_dir).read("quarantine/tracked_results").count() == len(steps)
 
 
+def test_the_tracker_sees_tasks_that_are_registered_while_it_runs(spark, tmp_path, out_dir):
+    folder = write_tables(tmp_path / "in")
+    for seq, name in enumerate(["early", "late"]):
+        add_rows(folder, "scoring_tasks", [dict(task_id=name)])
+        add_rows(folder, "inference_results", [dict(seq=seq, task_id=name)])
+        tasks.track_tasks_stream(spark, folder, out_dir)
+    statuses = Store(spark, out_dir).read("scoring_tasks").select("task_id", "status")
+    assert sorted(map(tuple, statuses.collect())) == [("early", "RUNNING"), ("late", "RUNNING")]
+
+
 def test_the_jobs_chain_from_client_calls_to_manifests_and_models(spark, tmp_path, out_dir):
     labels = {f"{n}.png": ("real", "fake")[n % 2] for n in range(8)}
     archive = zip_of(("labels.json", labels), *((name, tinted(label, 1)) for name, label in labels.items()))
