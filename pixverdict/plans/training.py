@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixverdict.functions.columns import all_finite, first_case, only_if
-from pixverdict.functions.keys import MODEL_BUCKET, WEIGHTS_FILE
+from pixverdict.functions.keys import MODEL_BUCKET, WEIGHTS_FILE, is_file_path, job_folder
 from pixverdict.functions.scores import class_index, fake_probability
 from pixverdict.models.base import Detector, Trainer
 from pixverdict.models.linear import LINEAR, LinearTrainer
@@ -29,7 +29,8 @@ from pixverdict.plans.preparation import prepare_orders, uploaded_orders
 from pixverdict.schemas import JOB
 from pixverdict.sources.image_store import read_images
 from pixverdict.sources.model_store import save_weights, stored_model
-from pixverdict.sources.scratch import scratch_tables
+from pixverdict.sources.objects import ObjectSource, fetch_existing, list_objects
+from pixverdict.sources.scratch import Scratch, scratch_tables
 from pixverdict.sources.tables import read_table, small_table
 from pixverdict.sources.workspace import Workspace
 
@@ -106,11 +107,22 @@ def _train_jobs(workspace: Workspace, runs: DataFrame, images: DataFrame, traine
                 tx.replace("training_jobs", merge_changes(tx.read("training_jobs"), ops.job_changes(endings), JOB))
 
 
-def _train_on_prepared(workspace: Workspace, runs: DataFrame, trainer: Trainer) -> DataFrame:
+def _images_of(jobs: DataFrame, objects: ObjectSource, scratch: Scratch) -> DataFrame:
+    """The jobs' prepared images. In a bucket, only these jobs' folders are listed."""
+    if isinstance(objects, DataFrame):
+        return prepared_images(objects, jobs)
+    folder = F.concat(job_folder("tenant_id", JOB), F.lit("/cropped"))
+    listed = list_objects(objects, scratch, jobs.where(is_file_path(folder)).select(folder.alias("folder")))
+    return fetch_existing(prepared_images(listed.select("object_key").distinct(), jobs), objects)
+
+
+def _train_on_prepared(workspace: Workspace, runs: DataFrame, trainer: Trainer, objects_dir: str | None) -> DataFrame:
     """Train the stored jobs among ``runs`` whose run has not ended yet, and report on all of them."""
     tenants = workspace.table("training_jobs").select(JOB, "tenant_id")
     due = workspace.unseen(runs, "training_runs", RUN)
-    _train_jobs(workspace, due, prepared_images(workspace.objects(), due.join(tenants, JOB)), trainer)
+    with scratch_tables(workspace.spark) as scratch:
+        images = _images_of(due.join(tenants, JOB), workspace.objects(objects_dir), scratch)
+        _train_jobs(workspace, due, images, trainer)
     return (
         workspace.read("training_runs")
         .join(runs.select(RUN), RUN, "left_semi")
@@ -120,7 +132,11 @@ def _train_on_prepared(workspace: Workspace, runs: DataFrame, trainer: Trainer)
 
 
 def train_prepared_jobs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trainer: Trainer = LINEAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trainer: Trainer = LINEAR,
+    objects_dir: str | None = None,
 ) -> DataFrame:
     """Train every job that a client asked to train, on its prepared images and with its own settings.
 
@@ -132,19 +148,24 @@ def train_prepared_jobs(
     unknown = calls_to(calls, "start_training").join(workspace.table("training_jobs").select(JOB), JOB, "left_anti")
     with workspace.transaction() as tx:
         tx.replace("quarantine/training_calls", unknown.select("call_id", "called_at", JOB))
-    return _train_on_prepared(workspace, ops.requested_runs(calls), trainer).drop("result_url")
+    return _train_on_prepared(workspace, ops.requested_runs(calls), trainer, objects_dir).drop("result_url")
 
 
 def train_deep_network(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trainer: Trainer = CPU_SIZED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trainer: Trainer = CPU_SIZED,
+    objects_dir: str | None = None,
 ) -> DataFrame:
     """Train the deep separable-convolution network for every job that has prepared images, and save its weights.
 
     The default has the full depth, with fewer channels and a smaller input; ``SeparableTrainer()`` is the full size.
+    With one output folder, a job is trained once for each trainer.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     runs = workspace.table("training_jobs").select(JOB, ops.run_id(JOB, F.lit(Fitter(trainer).identity)).alias(RUN))
-    return _train_on_prepared(workspace, runs, trainer).where(F.col("outcome") != "no_images")
+    return _train_on_prepared(workspace, runs, trainer, objects_dir).where(F.col("outcome") != "no_images")
 
 
 def archives_to_models(

@@ -64,14 +64,17 @@ def write_objects(objects: DataFrame, bucket: Bucket) -> None:
         run_tasks(spread(objects.select("object_key", "content"), "object_key"), write)
 
 
-def list_objects(bucket: Bucket, scratch: Scratch) -> DataFrame:
-    """``object_key``, ``n_bytes`` and ``modified_at`` of every file in the tree.
+def list_objects(bucket: Bucket, scratch: Scratch, folders: DataFrame | None = None) -> DataFrame:
+    """``object_key``, ``n_bytes`` and ``modified_at`` of every file in the tree, or below some ``folders`` of it.
 
     Executors walk the tree in waves. A task stops at its budget and the folders that it did not reach are shared
     out again, so one large tenant does not stay with one task.
     """
-    folders = scratch.spark.range(1, numPartitions=1).select(F.lit("").alias("object_key"))
-    budget, waves = FIRST_LISTING_BUDGET, []
+    if folders is None:
+        folders, budget = scratch.spark.range(1, numPartitions=1).select(F.lit("")), FIRST_LISTING_BUDGET
+    else:
+        folders, budget = deal_out(folders.select(F.concat(folders[0], F.lit("/")).alias("key")), "key"), LISTING_BUDGET
+    waves = []
     while True:
         left = Observation()
         entries = _walk(folders, bucket, budget).observe(left, F.count_if("unvisited").alias("folders"))

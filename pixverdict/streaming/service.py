@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixverdict.operators.training import job_changes
 from pixverdict.plans.intake import intake_job_calls, intake_task_calls
 from pixverdict.runtime import fresh_folder
 from pixverdict.schemas import JOB
 from pixverdict.sources.topics import follow_published
+from pixverdict.sources.workspace import Workspace
 from pixverdict.streaming.messaging import relay_outbox_stream
 from pixverdict.streaming.runner import Feed
 from pixverdict.streaming.tasks import track_tasks_stream
@@ -36,6 +38,16 @@ def run_training_service(spark: SparkSession, data_dir: str, out_dir: str | None
     topics = Feed(source=follow_published(spark, out_dir))
     prepared = prepare_request_stream(spark, data_dir, out_dir, topics).withColumnRenamed("outcome", "preparation")
     trained = train_request_stream(spark, data_dir, out_dir, topics)
+    _settle_jobs(Workspace(spark, data_dir, out_dir))
     return prepared.select("msg_id", JOB, "preparation", "n_real", "n_fake").join(
         trained.select("msg_id", F.col("outcome").alias("training"), "loss", "accuracy"), "msg_id", "left"
     )
+
+
+def _settle_jobs(workspace: Workspace) -> None:
+    """Give each job the outcome of the training that its latest request led to, once."""
+    latest = workspace.read("prepared_requests").groupBy(JOB).agg(F.max("msg_id").alias("msg_id"))
+    ended = workspace.unseen(workspace.read("trained_requests").join(latest, [JOB, "msg_id"]), "settled_runs", "msg_id")
+    with workspace.transaction() as tx:
+        tx.append("settled_runs", ended.select("msg_id"))
+        workspace.update(tx, "training_jobs", job_changes(ended))

@@ -166,7 +166,7 @@ def train_request_stream(
             bucket, ended = workspace.bucket(MODEL_BUCKET), incomplete
             for endings in training.train_reviewed(reviewed, samples, trainer, bucket, scratch, workspace.progress_dir):
                 ended = endings.unionByName(ended, allowMissingColumns=True)
-            tx.append("trained_requests", ended.select(*columns, RUN, "result_url", "error_msg"))
+            tx.append("trained_requests", ended.select(*columns, RUN, "epochs", "result_url", "error_msg"))
             tx.append("epoch_reports", ended.select(JOB, RUN, F.inline("reports")))
             tx.wait()
 

@@ -146,6 +146,8 @@ def test_the_jobs_chain_from_client_calls_to_manifests_and_models(spark, tmp_pat
         (job,) = rows_of(service.run_training_service(spark, folder, out_dir))
         assert (task["status"], task["manifest_size"]) == ("COMPLETED", 2)
         assert (job["training"], job["n_real"], job["n_fake"], job["accuracy"]) == ("trained", 4, 4, 1.0)
+    (stored,) = rows_of(Store(spark, out_dir).read("training_jobs"))
+    assert stored["status"] == "COMPLETED" and Path(out_dir, stored["result_url"]).is_file()
     manifest = json.loads(Path(out_dir, task["result_url"]).read_bytes())
     assert [entry["status"] for entry in manifest["results"]] == ["SUCCESS", "FAILED"]
 

@@ -13,6 +13,7 @@ from pixverdict.operators.scoring import score_content
 from pixverdict.plans import training
 from pixverdict.sources.files import Bucket
 from pixverdict.sources.model_store import read_weights, stored_model
+from pixverdict.sources.objects import write_objects
 from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.store import Store
 from pixverdict.sources.tables import read_table
@@ -140,6 +141,12 @@ def test_handing_a_run_from_shard_to_shard_changes_nothing(spark, three_jobs):
     assert_same_rows(relayed, training.train_in_listed_order(spark, three_jobs))
 
 
+def test_images_in_a_folder_tree_train_the_same_models(spark, three_jobs, tmp_path):
+    write_objects(read_table(spark, three_jobs, "image_objects"), Bucket.at(spark, tmp_path / "tree"))
+    from_files = training.train_prepared_jobs(spark, three_jobs, objects_dir=str(tmp_path / "tree"))
+    assert_same_rows(from_files, training.train_prepared_jobs(spark, three_jobs))
+
+
 def stop_at_cycle(monkeypatch, stop: int) -> list[int]:
     """Make one cycle of large runs fail once; returns the list of the cycles that were started."""
     started, original = [], fitting.Fitter._cycle
