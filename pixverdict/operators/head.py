@@ -21,28 +21,28 @@ from pixverdict.operators.partitioning import map_rows, task_count
 from pixverdict.sources.files import Folder
 from pixverdict.sources.scratch import Scratch
 
-BLOCK_ROWS = 32_768
+BLOCK_ROWS = 8192
 
 
 def _blocks(samples: DataFrame, n_blocks: int) -> DataFrame:
     def as_bytes(lists: pa.ListArray, kind: pa.DataType) -> pa.Array:
         return pa.array([row.values.to_numpy().tobytes() for row in lists], kind)
 
-    sample = F.struct("sample_id", F.col("label").cast("int"), F.col("features").cast("array<double>"))
+    sample = F.struct("sample_id", "label", "features").cast("struct<id:bigint,label:int,features:array<float>>")
     grouped = (
         samples.withColumn("shard", F.pmod(F.xxhash64("sample_id"), F.lit(n_blocks)))
         .repartition(min(n_blocks, task_count(samples)), "shard")
         .groupBy("shard")
-        .agg(F.sort_array(F.collect_list(sample.cast("struct<id:bigint,y:int,x:array<double>>"))).alias("samples"))
+        .agg(F.sort_array(F.collect_list(sample)).alias("samples"))
     )
-    packed = {"labels": F.col("samples.y"), "features": F.flatten("samples.x")}
+    packed = {"labels": F.col("samples.label"), "features": F.flatten("samples.features")}
     return grouped.select("shard", *(map_batches(c, lambda: as_bytes, "binary", 1).alias(n) for n, c in packed.items()))
 
 
 def _summed_gradient(blocks: DataFrame, n_blocks: int, weights: np.ndarray) -> np.ndarray:
     def gradients(rows: Iterator[tuple]) -> Iterator[tuple]:
         for shard, labels, features in rows:
-            inputs = np.frombuffer(features).reshape(-1, weights.shape[1] - 1)
+            inputs = np.frombuffer(features, np.float32).reshape(-1, weights.shape[1] - 1).astype(np.float64)
             _, slope = cross_entropy(inputs @ weights[:, :-1].T + weights[:, -1], np.frombuffer(labels, np.int32))
             yield "head", shard, np.column_stack([slope.T @ inputs, slope.sum(axis=0)]).tobytes(), None
 

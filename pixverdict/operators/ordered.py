@@ -65,9 +65,13 @@ def least(value: ColumnOrName, frame: Frame = "through") -> Fold:
     return Fold(F.min, F.least, col(value), frame)
 
 
+def rows_per_block(df: DataFrame) -> int:
+    return setting(df.sparkSession, "blockRows", BLOCK_ROWS)
+
+
 def _pick_cuts(df: DataFrame, place: Column) -> list[tuple[int, str]]:
     """The group and the place, as JSON, of the rows at which large groups are cut."""
-    block_rows = setting(df.sparkSession, "blockRows", BLOCK_ROWS)
+    block_rows = rows_per_block(df)
     if scans_less_than(df, block_rows * SMALL_BYTES_PER_ROW):
         return []
     draw = F.xxhash64("place")

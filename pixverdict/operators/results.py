@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pixverdict.functions import scores
 from pixverdict.functions.columns import all_finite
-from pixverdict.functions.times import event_time, micros, micros_between, period_start, utc_date
+from pixverdict.functions.times import event_time, micros, micros_between, utc_date
 from pixverdict.operators.messages import IMAGE_KEY
 
 PROBABILITY_TOLERANCE = 1e-4
@@ -103,19 +103,26 @@ def usage_rollup(results: DataFrame, tasks: DataFrame) -> DataFrame:
     )
 
 
-def hourly_health(results: DataFrame, late_after: timedelta = timedelta(hours=1)) -> DataFrame:
-    """Failures, fakes and late arrivals per model and hour of scoring. Works on a stream."""
-    timed = results.withColumn("scored_at", event_time("timestamp")).where(F.col("scored_at").isNotNull())
-    return timed.groupBy("model_name", period_start("scored_at", timedelta(hours=1)).alias("hour_start")).agg(
+def with_scoring_time(results: DataFrame) -> DataFrame:
+    """The results whose scorer's clock is plausible, with its reading as ``scored_at``."""
+    return results.withColumn("scored_at", event_time("timestamp")).where(F.col("scored_at").isNotNull())
+
+
+def hourly_health(timed: DataFrame, late_after: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Failures, fakes and late arrivals per model and hour of ``scored_at``. Works on a stream."""
+    hours = timed.groupBy("model_name", F.window("scored_at", "1 hour").alias("hour_start")).agg(
         F.count("*").alias("n_results"),
         F.count_if(scores.failed()).alias("n_failed"),
         F.count_if(scores.called_fake()).alias("n_fake"),
         F.count_if(micros_between("scored_at", "received_at") > micros(late_after)).alias("n_late"),
         F.avg(F.when(scores.succeeded(), scores.fake_probability())).alias("mean_p_fake"),
     )
+    return hours.withColumn("hour_start", F.col("hour_start.start"))
 
 
-def quantiles_by(df: DataFrame, keys: list[str], value: Column, quantiles: Mapping[str, float], error: float):
+def quantiles_by(
+    df: DataFrame, keys: list[str], value: Column, quantiles: Mapping[str, float], error: float
+) -> DataFrame:
     """Per group, the exact number of non-null values and their named quantiles, each within ``error`` in rank."""
     estimates = F.percentile_approx("value", list(quantiles.values()), round(1 / error))
     return (

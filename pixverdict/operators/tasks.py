@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pixverdict.functions import keys
 from pixverdict.functions.columns import ColumnOrName, col, first_case
 from pixverdict.functions.scores import called_fake, failed, succeeded
-from pixverdict.functions.times import micros, micros_between, period_start
+from pixverdict.functions.times import micros, micros_between
 from pixverdict.operators import ordered
 from pixverdict.operators.partitioning import join_splittable
 
@@ -178,8 +178,8 @@ def result_spans(results: DataFrame, lifetime: timedelta = STATE_LIFETIME) -> Da
 
     This is a plain aggregation, so it works on a stream and shrinks a hot task to a few rows before the shuffle.
     """
-    slots = results.where(F.col("task_id").isNotNull()).withColumn("slot", period_start("received_at", lifetime))
-    return slots.groupBy("task_id", "slot").agg(
+    slot = F.window("received_at", f"{micros(lifetime)} microseconds").alias("slot")
+    return results.where(F.col("task_id").isNotNull()).groupBy("task_id", slot).agg(
         F.min("received_at").alias("session_start"),
         F.max("received_at").alias("session_end"),
         F.count("*").alias("n_results"),

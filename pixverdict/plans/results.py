@@ -79,7 +79,7 @@ def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per model the seconds from the scoring of a result to its arrival, out to the slowest thousandth."""
     lag = micros_between(event_time("timestamp"), "received_at") / 1e6
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
-    return ops.quantiles_by(_results(spark, data_dir), ["model_name"], lag, quantiles, error=0.0002)
+    return ops.quantiles_by(_results(spark, data_dir), ["model_name"], lag, quantiles, error=0.0001)
 
 
 def approx_daily_fake_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pixverdict.functions import keys
 from pixverdict.functions.payloads import encode_payload
-from pixverdict.operators.ordered import Ordering
+from pixverdict.operators.ordered import Ordering, rows_per_block
 from pixverdict.operators.partitioning import MIB, compute_once, deal_out, map_rows, run_tasks, task_count
 from pixverdict.runtime import setting
 from pixverdict.schemas import RESULT
@@ -41,17 +41,18 @@ def write_manifests(entries: DataFrame, order: Sequence[str], bucket: Bucket, sc
     ``entries`` holds result records, with ``announced`` (the task's ``num_image``) and ``n_results`` (how many
     entries the task has).
     """
+    ordering = Ordering(entries.where(F.col("n_results") > rows_per_block(entries)), ["task_id"], order)
     lines = (
-        entries.withColumn("section", Ordering(entries, ["task_id"], order).block)
+        entries.withColumn("section", ordering.block)
         .repartition(task_count(entries), "task_id", "section")
         .sortWithinPartitions("task_id", *order)
         .select(
             "task_id",
             "announced",
             "n_results",
-            keys.manifest_path("task_id"),
+            keys.manifest_path("task_id").alias("object_key"),
             "section",
-            encode_payload(*RESULT.fields).cast("binary"),
+            encode_payload(*RESULT.fields).cast("binary").alias("line"),
         )
     )
     with staging_beside(scratch.spark, bucket) as staging:
@@ -68,12 +69,12 @@ def _write_sections(lines: DataFrame, bucket: Bucket, staging: Bucket) -> DataFr
     """Write each run of one task's lines. A whole manifest goes into place; a section stays behind as a draft."""
 
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (task_id, announced, n_results, key, section), results in groupby(rows, key=lambda row: row[:5]):
+        for (task_id, announced, n_results, key, section), results in groupby(rows, key=lambda row: row[:-1]):
             draft, header, count, size = uuid.uuid4().hex, _header(task_id, announced), 0, 0
             with staging.create(draft) as sink:
                 sink.write(header)
-                for count, row in enumerate(results, 1):
-                    size += sink.write(_SEPARATOR + row[5] if count > 1 else row[5])
+                for count, line in enumerate((row[-1] for row in results), 1):
+                    size += sink.write(_SEPARATOR + line if count > 1 else line)
                 if count == n_results:
                     sink.write(_FOOTER)
             if count == n_results:
@@ -81,7 +82,7 @@ def _write_sections(lines: DataFrame, bucket: Bucket, staging: Bucket) -> DataFr
             yield task_id, key, section, header, size, None if count == n_results else draft
 
     columns = "task_id string, object_key string, section int, header binary, n_bytes bigint, draft string"
-    return map_rows(lines.toDF("task_id", "announced", "n_results", "object_key", "section", "line"), write, columns)
+    return map_rows(lines, write, columns)
 
 
 def _copy_section(sink, staging: Bucket, draft: str, header: bytes, is_first: bool, is_last: bool) -> None:

@@ -15,7 +15,7 @@ from pixverdict.schemas import REQUESTS
 from pixverdict.sources.store import Transaction
 from pixverdict.sources.topics import PUBLISHED, publish
 from pixverdict.sources.workspace import Workspace
-from pixverdict.streaming.runner import DRAIN, Feed, receive, run_stream
+from pixverdict.streaming.runner import DRAIN, Feed, forgetting, receive, run_stream
 
 ANSWER_TIMEOUT = timedelta(minutes=10)
 # The deliveries of one event are first thinned out in this many places, so that a flood of them is shared.
@@ -40,19 +40,25 @@ def relay_outbox_stream(
 
 
 def dedupe_requests_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = DRAIN
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = DRAIN, max_lateness: str | None = None
 ) -> DataFrame:
-    """Let one delivery of each event through to ``unique_messages``, however late the others come."""
+    """Let one delivery of each event through to ``unique_messages``.
+
+    An event is remembered for good, or for at least ``max_lateness`` if that is given.
+    """
     workspace = Workspace(spark, data_dir, out_dir)
     event = ["topic", "event_key"]
-    first_deliveries = (
-        feed.open(workspace, "topic_messages")
-        .withColumn("event_key", F.coalesce("msg_key", F.concat(F.lit("#"), F.col("msg_id").cast("string"))))
-        .withColumn("salt", F.spark_partition_id() % DEDUPE_SALTS)
-        .dropDuplicates([*event, "salt"])
-        .drop("salt")
-        .dropDuplicates(event)
+    deliveries = forgetting(feed.open(workspace, "topic_messages"), "published_at", max_lateness).withColumns(
+        {
+            "event_key": F.coalesce("msg_key", F.concat(F.lit("#"), F.col("msg_id").cast("string"))),
+            "salt": F.spark_partition_id() % DEDUPE_SALTS,
+        }
     )
+
+    def first_by(rows: DataFrame, key: list[str]) -> DataFrame:
+        return rows.dropDuplicatesWithinWatermark(key) if max_lateness else rows.dropDuplicates(key)
+
+    first_deliveries = first_by(first_by(deliveries, [*event, "salt"]).drop("salt"), event)
     run_stream(workspace, "dedupe", first_deliveries, lambda kept, tx: publish(tx, kept, "unique_messages"), feed)
     return workspace.read("unique_messages").select(*event, "msg_id", "msg_value", "published_at")
 

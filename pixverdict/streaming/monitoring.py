@@ -1,26 +1,29 @@
 """Streams that keep dashboards current.
 
-They aggregate in Spark's state store without a watermark, because every late row must still count. Each
-micro-batch writes only the groups that it changed.
+They aggregate in Spark's state store, and each micro-batch writes only the groups that it changed. Every late row
+counts, unless ``max_lateness`` trades that for a bounded state.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixverdict.functions.scores import failed, is_memory_error
 from pixverdict.operators.partitioning import within_range
-from pixverdict.operators.results import hourly_health
+from pixverdict.operators.results import hourly_health, with_scoring_time
 from pixverdict.sources.store import Transaction
 from pixverdict.sources.workspace import Workspace
-from pixverdict.streaming.runner import DRAIN, Feed, run_stream
+from pixverdict.streaming.runner import DRAIN, Feed, forgetting, run_stream
 
 ALERT_WINDOW, ALERT_SLIDE, ALERT_ERRORS = "30 minutes", "10 minutes", 2
+MAX_CLOCK_LEAD = timedelta(hours=1)
 
 
 def model_health_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = DRAIN
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = DRAIN, max_lateness: str | None = None
 ) -> DataFrame:
     """Track per model and hour of scoring how many images fail, are called fake or arrive late."""
     workspace = Workspace(spark, data_dir, out_dir)
@@ -28,19 +31,28 @@ def model_health_stream(
     def record(hours: DataFrame, tx: Transaction) -> None:
         tx.upsert("model_health", hours, ["model_name", "hour_start"])
 
-    run_stream(workspace, "health", hourly_health(feed.open(workspace, "inference_results")), record, feed, "update")
+    timed = with_scoring_time(feed.open(workspace, "inference_results"))
+    if max_lateness:
+        # One scorer whose clock is far ahead would make all the others look late.
+        timed = timed.where(F.col("scored_at") <= F.col("received_at") + MAX_CLOCK_LEAD)
+    run_stream(workspace, "health", hourly_health(forgetting(timed, "scored_at", max_lateness)), record, feed, "update")
     return workspace.read("model_health")
 
 
 def memory_alerts_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = DRAIN, min_errors: int = ALERT_ERRORS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    feed: Feed = DRAIN,
+    max_lateness: str | None = None,
+    min_errors: int = ALERT_ERRORS,
 ) -> DataFrame:
     """Raise an alert for each sliding half hour in which a model ran out of memory repeatedly."""
     workspace = Workspace(spark, data_dir, out_dir)
     window = ["model_name", "window_start", "window_end"]
     # A stream cannot count distinct values, so the state is kept per task and summed up per window below.
     errors_by_task = (
-        feed.open(workspace, "inference_results")
+        forgetting(feed.open(workspace, "inference_results"), "received_at", max_lateness)
         .where(failed() & is_memory_error())
         .groupBy("model_name", F.window("received_at", ALERT_WINDOW, ALERT_SLIDE), "task_id")
         .count()

@@ -77,6 +77,11 @@ def run_stream(
         commit(empty_table(workspace.spark, stream.schema.toDDL()), -1)
 
 
+def forgetting(stream: DataFrame, time: str, max_lateness: str | None) -> DataFrame:
+    """Let Spark drop state, and so also rows, older than ``max_lateness``, such as ``"7 days"``; None keeps all."""
+    return stream.withWatermark(time, max_lateness) if max_lateness else stream
+
+
 def receive(
     workspace: Workspace,
     tx: Transaction,

@@ -10,11 +10,11 @@ from pixverdict.plans.tasks import publish_manifests
 from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.store import Transaction
 from pixverdict.sources.workspace import Workspace
-from pixverdict.streaming.runner import DRAIN, Feed, receive, run_stream
+from pixverdict.streaming.runner import DRAIN, Feed, forgetting, receive, run_stream
 
 
 def result_sessions_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = DRAIN
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = DRAIN, max_lateness: str | None = None
 ) -> DataFrame:
     """Group each task's results into sessions, which end after more than three days without a result.
 
@@ -26,7 +26,7 @@ def result_sessions_stream(
     def record(spans: DataFrame, tx: Transaction) -> None:
         tx.upsert("result_spans", spans, ["task_id", "slot"])
 
-    results = feed.open(workspace, "inference_results")
+    results = forgetting(feed.open(workspace, "inference_results"), "received_at", max_lateness)
     run_stream(workspace, "sessions", ops.result_spans(results), record, feed, "update")
     return ops.join_spans(workspace.read("result_spans"))
 

@@ -5,6 +5,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pixverdict.operators.objects import storable_as_files
@@ -30,7 +31,7 @@ def any_store(request, monkeypatch):
 
 
 def test_a_manifest_that_many_tasks_write_and_read_is_one_json_document(spark, tmp_path, tuned, any_store):
-    tuned({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.pixverdict.manifestReadBytes": 997})
+    tuned({"spark.pixverdict.blockRows": 10, "spark.pixverdict.manifestReadBytes": 997})
     results = [dict(seq=-n, task_id="hot" if n % 10 else f"t{n}", filename=f"ü{n}\n") for n in range(400)]
     stored = [dict(task_id="hot"), dict(task_id="t10", num_image=1), dict(task_id="t20")]
     folder, out = write_tables(tmp_path / "in", scoring_tasks=stored, inference_results=results), tmp_path / "out"
@@ -46,6 +47,19 @@ def test_a_manifest_that_many_tasks_write_and_read_is_one_json_document(spark, t
     assert sizes == {name: path.stat().st_size for name, path in files.items()}
 
 
+def test_manifests_come_out_whole_when_tasks_die_after_writing(spark, data_dir, tuned, monkeypatch):
+    class Flaky(Bucket):
+        def adopt(self, key, staging, draft):
+            super().adopt(key, staging, draft)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("made-up loss of an executor")
+
+    monkeypatch.setattr(Bucket, "at", Flaky.at)
+    tuned({"spark.pixverdict.blockRows": 20})
+    expected = run_sql(sql_beside(tasks.write_task_manifests), data_dir)
+    assert_same_rows(tasks.write_task_manifests(spark, data_dir), expected)
+
+
 def test_a_rerun_replaces_a_manifest_whole(spark, tmp_path, out_dir):
     for count in (5, 2):
         rows = dict(scoring_tasks=[dict(task_id="t")], inference_results=[dict(task_id="t")] * count)

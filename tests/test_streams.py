@@ -87,6 +87,31 @@ def test_one_delivery_of_each_event_gets_through(roughly, data_dir):
     assert {tuple(row.values()) for row in kept.values()} <= deliveries
 
 
+@pytest.mark.parametrize(
+    ("job", "count", "per_result"),
+    [
+        (monitoring.model_health_stream, "n_results", 1),
+        (monitoring.memory_alerts_stream, "n_errors", 3),
+        (tasks.result_sessions_stream, "n_results", 1),
+    ],
+)
+def test_a_bound_on_lateness_drops_only_the_rows_beyond_it(spark, tmp_path, out_dir, job, count, per_result):
+    failure = dict(task_id="t", status="FAILED", error_stage="model", error_msg="oom")
+    for days in ([0, 20], [0, 19]):
+        rows = [dict(received_at=at(days=day), timestamp=at(days=day).timestamp(), **failure) for day in days * 2]
+        add_rows(tmp_path / "in", "inference_results", rows)
+        report = job(spark, str(tmp_path / "in"), out_dir, max_lateness="7 days")
+    assert sum(row[count] for row in rows_of(report)) == 6 * per_result
+
+
+def test_a_bound_on_lateness_lets_old_events_be_forgotten(spark, tmp_path, out_dir):
+    for deliveries in (dict(old=0, recent=20), dict(old=21, recent=21)):
+        rows = [dict(topic="t", msg_key=key, published_at=at(days=day)) for key, day in deliveries.items()]
+        add_rows(tmp_path / "in", "topic_messages", rows)
+        kept = messaging.dedupe_requests_stream(spark, str(tmp_path / "in"), out_dir, max_lateness="7 days")
+    assert sorted(row["event_key"] for row in rows_of(kept)) == ["old", "old", "recent"]
+
+
 def test_a_topic_is_read_without_the_others(spark, odd_dir, out_dir):
     messaging.relay_outbox_stream(spark, odd_dir, out_dir)
     store = Store(spark, out_dir)
