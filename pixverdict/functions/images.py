@@ -24,10 +24,10 @@ BATCH_IMAGES = 16
 
 def pixel_arrays(images: pa.StructArray) -> list[np.ndarray | None]:
     """The (row, column, channel) array of each image in an Arrow column; None for a null."""
-    heights, widths, data = (field.to_pylist() for field in images.flatten())
+    heights, widths, data = images.flatten()
     return [
-        None if content is None else np.frombuffer(content, np.uint8).reshape(height, width, 3)
-        for height, width, content in zip(heights, widths, data)
+        np.frombuffer(content.as_buffer(), np.uint8).reshape(height, width, 3) if content.is_valid else None
+        for height, width, content in zip(heights.to_pylist(), widths.to_pylist(), data)
     ]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pixverdict.functions.columns import ColumnOrName, col, first_case
 from pixverdict.functions.keys import base_name
 from pixverdict.functions.payloads import decode_payload, encode_payload
-from pixverdict.functions.times import micros_between, period_start
+from pixverdict.functions.times import micros, micros_between, period_start
 from pixverdict.operators import ordered
 from pixverdict.operators.partitioning import compute_once, join_splittable
 from pixverdict.schemas import REQUESTS, RESULT, TABLES
@@ -24,6 +24,7 @@ RESULT_TOPIC = "inference-result-topic"
 
 MESSAGE_KEY = ["msg_id", "topic"]
 IMAGE_KEY = ["task_id", "filename"]
+ANSWER_TIMEOUT = timedelta(minutes=10)
 
 
 def inference_topic(model: ColumnOrName) -> Column:
@@ -133,6 +134,35 @@ def first_answers(requests: DataFrame, results: DataFrame) -> DataFrame:
     return matched.where(~F.col("is_result")).select(*IMAGE_KEY, "request.*", "answer")
 
 
+def timely_answers(requests: DataFrame, results: DataFrame) -> DataFrame:
+    """Each request with its first result and that one's latency, or ``timed_out`` if none came in time."""
+    latency = micros_between("published_at", "answer.received_at")
+    in_time = F.coalesce(latency <= micros(ANSWER_TIMEOUT), F.lit(False))
+    return first_answers(requests.select("msg_id", "published_at", *IMAGE_KEY), results).select(
+        "msg_id",
+        *IMAGE_KEY,
+        F.when(in_time, F.col("answer.seq")).alias("result_seq"),
+        F.when(in_time, F.col("answer.status")).alias("status"),
+        F.when(in_time, latency).alias("latency_us"),
+        (~in_time).alias("timed_out"),
+    )
+
+
+def near_arrivals(
+    requests: DataFrame, results: DataFrame, new_requests: DataFrame, new_results: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The requests whose timely answer the new rows may change, and the results that may answer those."""
+    asked = new_requests.select(*IMAGE_KEY, F.col("published_at").alias("at"))
+    arrivals = asked.union(new_results.select(*IMAGE_KEY, "received_at"))
+    earliest = arrivals.agg(F.min("at")).scalar() - ANSWER_TIMEOUT
+    latest = arrivals.agg(F.max("at")).scalar()
+    recent = requests.where(F.col("published_at").between(earliest, latest))
+    return (
+        join_splittable(recent, arrivals.select(*IMAGE_KEY).distinct(), IMAGE_KEY, "left_semi"),
+        results.where(F.col("received_at").between(earliest, latest + ANSWER_TIMEOUT)),
+    )
+
+
 def hourly_backlog(requests: DataFrame, results: DataFrame) -> DataFrame:
     """Per topic and hour: the requests published, those answered, and those still waiting at its end."""
 

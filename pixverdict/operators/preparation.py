@@ -152,6 +152,23 @@ def summarise(encoded: DataFrame, threshold: float = SKIP_THRESHOLD) -> DataFram
     )
 
 
+def answer_requests(requests: DataFrame, summary: DataFrame) -> DataFrame:
+    """Each preparation request with its order's summary, or with the reason that nothing was prepared.
+
+    A request has its job's ``tenant_id``, null for an unknown job, and the name of its first ``missing`` field.
+    """
+    unknown, incomplete = F.col("tenant_id").isNull(), F.col("missing").isNotNull()
+    refusal = first_case(unknown_job=unknown, bad_request=incomplete, no_archive=F.col("outcome").isNull())
+    error = (
+        F.when(refusal == "bad_request", F.concat(F.lit("the request lacks "), "missing"))
+        .when(refusal == "no_archive", F.concat(F.lit("no such archive: "), "zip_path"))
+        .otherwise(F.col("error_msg"))
+    )
+    status = F.when(refusal.isNull(), F.col("status")).when(~unknown, "FAILED")
+    answer = {"outcome": refusal.otherwise(F.col("outcome")), "status": status, "error_msg": error}
+    return join_splittable(requests, summary, ORDER, "left").withColumns(answer)
+
+
 def key_lists(encoded: DataFrame) -> DataFrame:
     """Each order's sorted ``real_keys`` and ``fake_keys``, one per kept item, for a train request to carry.
 

@@ -188,7 +188,10 @@ def result_spans(results: DataFrame, lifetime: timedelta = STATE_LIFETIME) -> Da
 
 
 def join_spans(spans: DataFrame, lifetime: timedelta = STATE_LIFETIME) -> DataFrame:
-    """Join spans, or earlier sessions, that lie at most one lifetime apart into sessions."""
+    """Join spans, or earlier sessions, that lie at most one lifetime apart into sessions.
+
+    A task has at most two such rows per lifetime on the calendar, so its window is short however hot it is.
+    """
     in_order = Window.partitionBy("task_id").orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -14,16 +14,18 @@ from pixverdict.models.base import Trainer
 from pixverdict.operators.fitting import RUN, Fitter, model_input
 from pixverdict.operators.images import decode_content
 from pixverdict.operators.intake import calls_to
+from pixverdict.operators.messages import first_missing
 from pixverdict.operators.metrics import job_metrics
 from pixverdict.operators.objects import LABELS
 from pixverdict.operators.ordered import number_rows
-from pixverdict.schemas import JOB
+from pixverdict.operators.partitioning import join_splittable
+from pixverdict.schemas import JOB, REQUESTS
 from pixverdict.sources.files import Bucket
 from pixverdict.sources.model_store import save_weights
+from pixverdict.sources.objects import ObjectSource, fetch_existing
 from pixverdict.sources.scratch import Scratch
 
 JOB_SETTINGS = ["architecture", "epochs", "batch_size", "lr"]
-SAMPLE = [RUN, "sample_id", "label", "input"]
 # Keys per page of a train request; a page stays at a few megabytes.
 PAGE_KEYS = 50_000
 
@@ -87,6 +89,34 @@ def with_inputs(objects: DataFrame, trainer: Trainer) -> DataFrame:
     return decode_content(objects).withColumn("input", model_input("image", trainer)).drop("image", "format")
 
 
+def complete_requests(parsed: DataFrame) -> DataFrame:
+    """The train messages that have all their fields, each as a run with a ``weights_key`` of its own."""
+    weights_key = F.format_string(f"requests/%d/{keys.WEIGHTS_FILE}", "msg_id").alias("weights_key")
+    complete = parsed.where(first_missing("train").isNull())
+    return complete.select("msg_id", run_id("msg_id").alias(RUN), weights_key, *REQUESTS["train"].fields)
+
+
+def incomplete_requests(parsed: DataFrame) -> DataFrame:
+    """The endings of the train messages that name a job but lack another field."""
+    missing = first_missing("train")
+    return parsed.where(F.col(JOB).isNotNull() & missing.isNotNull()).select(
+        "msg_id",
+        JOB,
+        F.lit("bad_request").alias("outcome"),
+        *(F.array_size(f"{label}_keys").alias(f"n_{label}") for label in LABELS),
+        F.concat(F.lit("the request lacks "), missing).alias("error_msg"),
+    )
+
+
+def listed_samples(requests: DataFrame, objects: ObjectSource, trainer: Trainer) -> DataFrame:
+    """One sample for each key that the requests list. An image is fetched and decoded once, however often listed."""
+    items = listed_items(requests, RUN)
+    inputs = with_inputs(fetch_existing(items.select("object_key").distinct(), objects), trainer)
+    # Spark would estimate the inputs' size from that of the key lists, and broadcast them.
+    samples = join_splittable(items, inputs.hint("merge"), "object_key", "left")
+    return samples.select(RUN, F.col("position").alias("sample_id"), F.col("class_index").alias("label"), "input")
+
+
 def review_runs(requests: DataFrame, samples: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add each request's sample counts and, if it cannot be trained, its ``outcome`` and ``error_msg``."""
     counts = samples.groupBy(RUN).agg(

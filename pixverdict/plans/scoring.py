@@ -42,16 +42,17 @@ def score_uploads_to_manifests(
     workspace = Workspace(spark, data_dir, out_dir)
     models = served_models(workspace.table("model_catalog")) if models is None else models
     tasks = workspace.table("scoring_tasks")
-    answers = intake.answer_uploads(workspace.unseen(workspace.table("api_calls"), "scored_uploads", "call_id"), tasks)
+    calls = workspace.unseen(workspace.table("api_calls"), "scored_uploads", "call_id")
     with scratch_tables(spark) as scratch, workspace.transaction() as tx:
-        tx.append("scored_uploads", answers)
+        tx.append("scored_uploads", intake.answer_uploads(calls, tasks))
+        answers = tx.written("scored_uploads")
         tx.append("quarantine/scored_uploads", intake.refused(answers))
         uploads = intake.queued(answers)
         publish(tx, messages.as_messages(uploads, "call_id", messages.inference_topic("model_id"), None, "payload"))
         requests = uploads.withColumnsRenamed({"call_id": "seq", "model_id": "model_name"})
         tx.append("upload_results", scoring.score_requests(requests, workspace.objects(objects_dir), models))
         results = tx.read("upload_results")
-        touched = merge_changes(tasks, intake.queued_tasks(tx.written("scored_uploads")), "task_id", "inner")
+        touched = merge_changes(tasks, intake.queued_tasks(answers), "task_id", "inner")
         changes = progress(touched, results).select("task_id", "status", "result_url")
         tx.replace("scoring_tasks", merge_changes(tasks, changes, "task_id"))
         publish_manifests(workspace, tx, scratch, manifest_entries(touched, results), ["seq"])

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixverdict.functions.times import micros, micros_between
 from pixverdict.operators import messages as ops
 from pixverdict.operators.outbox import route_events, unroutable_events
 from pixverdict.schemas import REQUESTS
@@ -17,7 +13,6 @@ from pixverdict.sources.topics import PUBLISHED, publish
 from pixverdict.sources.workspace import Workspace
 from pixverdict.streaming.runner import DRAIN, Feed, forgetting, receive, run_stream
 
-ANSWER_TIMEOUT = timedelta(minutes=10)
 # The deliveries of one event are first thinned out in this many places, so that a flood of them is shared.
 DEDUPE_SALTS = 16
 
@@ -100,36 +95,8 @@ def match_results_stream(
         tx.append("heard_results", batch.where(F.col("seq").isNotNull()).select(*answers.columns))
         asked, heard = tx.read("awaited_requests"), tx.read("heard_results")
         if "request_matches" in tx:
-            asked, heard = _near_arrivals(asked, heard, tx.written("awaited_requests"), tx.written("heard_results"))
-        tx.upsert("request_matches", _timely_answers(asked, heard), ["msg_id"])
+            asked, heard = ops.near_arrivals(asked, heard, tx.written("awaited_requests"), tx.written("heard_results"))
+        tx.upsert("request_matches", ops.timely_answers(asked, heard), ["msg_id"])
 
     run_stream(workspace, "match", requests.unionByName(answers, allowMissingColumns=True), match, feed)
     return workspace.read("request_matches")
-
-
-def _near_arrivals(
-    asked: DataFrame, heard: DataFrame, new_requests: DataFrame, new_results: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The logged requests whose match the new rows may change, and the logged results that may answer those."""
-    sides = [new_requests.select(*ops.IMAGE_KEY, "published_at"), new_results.select(*ops.IMAGE_KEY, "received_at")]
-    arrivals = reduce(DataFrame.union, sides).toDF(*ops.IMAGE_KEY, "at")
-    earliest = arrivals.agg(F.min("at") - ANSWER_TIMEOUT).scalar()
-    latest = arrivals.agg(F.max("at") + ANSWER_TIMEOUT).scalar()
-    images = arrivals.select(*ops.IMAGE_KEY).distinct()
-    return (
-        asked.where(F.col("published_at").between(earliest, latest)).join(images, ops.IMAGE_KEY, "left_semi"),
-        heard.where(F.col("received_at").between(earliest, latest)),
-    )
-
-
-def _timely_answers(requests: DataFrame, results: DataFrame) -> DataFrame:
-    latency = micros_between("published_at", "answer.received_at")
-    in_time = F.coalesce(latency <= micros(ANSWER_TIMEOUT), F.lit(False))
-    return ops.first_answers(requests.select("msg_id", "published_at", *ops.IMAGE_KEY), results).select(
-        "msg_id",
-        *ops.IMAGE_KEY,
-        F.when(in_time, F.col("answer.seq")).alias("result_seq"),
-        F.when(in_time, F.col("answer.status")).alias("status"),
-        F.when(in_time, latency).alias("latency_us"),
-        (~in_time).alias("timed_out"),
-    )

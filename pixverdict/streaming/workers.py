@@ -7,21 +7,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixverdict.functions.columns import first_case, only_if
-from pixverdict.functions.keys import MODEL_BUCKET, WEIGHTS_FILE
+from pixverdict.functions.columns import only_if
+from pixverdict.functions.keys import MODEL_BUCKET
 from pixverdict.models.base import Detector, Model, Trainer
 from pixverdict.models.linear import LINEAR
 from pixverdict.operators import messages, preparation, scoring, training
 from pixverdict.operators.fitting import RUN
 from pixverdict.operators.messages import MESSAGE_KEY
-from pixverdict.operators.objects import LABELS
 from pixverdict.operators.partitioning import join_splittable
 from pixverdict.operators.preparation import ORDER
 from pixverdict.operators.updates import last_values
 from pixverdict.schemas import JOB
 from pixverdict.sources.image_store import add_images
 from pixverdict.sources.model_store import served_models
-from pixverdict.sources.objects import fetch_existing
 from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.store import Transaction
 from pixverdict.sources.topics import publish
@@ -89,7 +87,8 @@ def prepare_request_stream(
         cropped = preparation.crop_items(opened, detector or workspace.table("face_boxes"))
         with scratch_tables(spark) as scratch:
             staged = scratch.keep(preparation.encode_items(cropped))
-            tx.append("prepared_requests", _answers(requests, preparation.summarise(staged, threshold)))
+            summary = preparation.summarise(staged, threshold)
+            tx.append("prepared_requests", preparation.answer_requests(requests.drop("msg_value"), summary))
             answers = tx.written("prepared_requests")
             with_keys = join_splittable(answers.where(passed), preparation.key_lists(staged), ORDER)
             publish(tx, messages.train_messages(with_keys))
@@ -104,21 +103,6 @@ def prepare_request_stream(
     return answered.select("msg_id", JOB, "tenant_id", "outcome", "status", *only_if(passed, "n_real", "n_fake"))
 
 
-def _answers(requests: DataFrame, summary: DataFrame) -> DataFrame:
-    """Each preparation request with its order's summary, or with the reason that nothing was prepared."""
-    unknown, incomplete = F.col("tenant_id").isNull(), F.col("missing").isNotNull()
-    outcome = first_case(unknown_job=unknown, bad_request=incomplete, no_archive=F.col("outcome").isNull())
-    error = (
-        F.when(incomplete, F.concat(F.lit("the request lacks "), "missing"))
-        .when(F.col("outcome").isNull(), F.concat(F.lit("no such archive: "), "zip_path"))
-        .otherwise(F.col("error_msg"))
-    )
-    status = F.when(outcome.isNull(), F.col("status")).when(~unknown, "FAILED")
-    answer = {"outcome": outcome.otherwise(F.col("outcome")), "status": status, "error_msg": F.when(~unknown, error)}
-    answered = join_splittable(requests, summary, ORDER, "left").withColumns(answer)
-    return answered.drop("missing", "topic", "msg_key", "msg_value")
-
-
 def _job_changes(history: DataFrame, answers: DataFrame) -> DataFrame:
     """The status of the jobs just answered, from all their requests, so that a late one cannot undo a later one."""
     updates = history.select(JOB, "msg_id", "status", "error_msg")
@@ -144,26 +128,12 @@ def train_request_stream(
     def train(batch: DataFrame, tx: Transaction) -> None:
         parsed = _new_requests(workspace, tx, batch, "train")
         tx.append("quarantine/train_requests", parsed.where(F.col(JOB).isNull()).select(*batch.columns))
-        missing = messages.first_missing("train")
-        incomplete = parsed.where(F.col(JOB).isNotNull() & missing.isNotNull()).select(
-            "msg_id",
-            JOB,
-            F.lit("bad_request").alias("outcome"),
-            *(F.array_size(f"{label}_keys").alias(f"n_{label}") for label in LABELS),
-            F.concat(F.lit("the request lacks "), missing).alias("error_msg"),
-        )
-        requests = parsed.where(missing.isNull()).withColumns(
-            {RUN: training.run_id("msg_id"), "weights_key": F.format_string(f"requests/%d/{WEIGHTS_FILE}", "msg_id")}
-        )
-        items = training.listed_items(requests, RUN)
-        images = fetch_existing(items.select("object_key").distinct(), workspace.objects(objects_dir))
-        # Spark would estimate the inputs' size from that of the key lists, and broadcast them.
-        inputs = join_splittable(items, training.with_inputs(images, trainer).hint("merge"), "object_key", "left")
+        requests = training.complete_requests(parsed)
         with scratch_tables(spark) as scratch:
-            samples = scratch.keep(inputs.select(RUN, "position", "class_index", "input").toDF(*training.SAMPLE))
-            runs = requests.select(RUN, "msg_id", JOB, *training.JOB_SETTINGS, "weights_key")
+            samples = scratch.keep(training.listed_samples(requests, workspace.objects(objects_dir), trainer))
+            runs = requests.drop("real_keys", "fake_keys")
             reviewed = scratch.keep(training.review_runs(runs, samples, workspace.table("model_catalog")))
-            bucket, ended = workspace.bucket(MODEL_BUCKET), incomplete
+            bucket, ended = workspace.bucket(MODEL_BUCKET), training.incomplete_requests(parsed)
             for endings in training.train_reviewed(reviewed, samples, trainer, bucket, scratch, workspace.progress_dir):
                 ended = endings.unionByName(ended, allowMissingColumns=True)
             tx.append("trained_requests", ended.select(*columns, RUN, "epochs", "result_url", "error_msg"))

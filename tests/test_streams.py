@@ -19,7 +19,7 @@ from pixverdict.sources.store import Store
 from pixverdict.streaming import messaging, monitoring, service, tasks, workers
 from pixverdict.streaming.runner import Feed
 from tests import brute
-from tests.builders import add_rows, at, read_rows, tinted, write_tables, zip_of
+from tests.builders import add_rows, at, message, read_rows, tinted, write_tables, zip_of
 from tests.compare import assert_same_rows, by_key, rows_of, run_sql, sql_beside
 
 STREAMED_TABLES = {
@@ -112,6 +112,14 @@ def test_a_bound_on_lateness_lets_old_events_be_forgotten(spark, tmp_path, out_d
     assert sorted(row["event_key"] for row in rows_of(kept)) == ["old", "old", "recent"]
 
 
+def test_a_late_row_leaves_the_match_of_a_later_request_alone(spark, tmp_path, out_dir):
+    request = message("input-topic-net", 1, task_id="t", input_key="a.png") | dict(published_at=at(minutes=9))
+    folder = write_tables(tmp_path / "in", topic_messages=[request])
+    for minute in (15, 0):
+        add_rows(folder, "inference_results", [dict(seq=minute, task_id="t", received_at=at(minutes=minute))])
+        assert messaging.match_results_stream(spark, folder, out_dir).first().result_seq == 15
+
+
 def test_a_topic_is_read_without_the_others(spark, odd_dir, out_dir):
     messaging.relay_outbox_stream(spark, odd_dir, out_dir)
     store = Store(spark, out_dir)
