@@ -18,7 +18,7 @@ from pixverdict.models.base import Detector, attempt
 from pixverdict.operators.archives import LABEL_FILE, index_archives, is_item, is_label_file_or_image
 from pixverdict.operators.images import decodable, decode_content, encode_images
 from pixverdict.operators.objects import LABELS
-from pixverdict.operators.partitioning import broadcast_if_it_fits, compute_once, spread
+from pixverdict.operators.partitioning import broadcast_if_it_fits, compute_once, join_splittable, spread
 from pixverdict.schemas import BOXES, JOB
 from pixverdict.sources.archives import unpack_named
 from pixverdict.sources.objects import ObjectSource
@@ -46,7 +46,7 @@ def detected_boxes(image: ColumnOrName, detector: Detector) -> Column:
     return images.map_pixels(image, setup, BOXES, rows=256)
 
 
-def judge_detections(detections: DataFrame) -> DataFrame:
+def choose_boxes(detections: DataFrame) -> DataFrame:
     """Add each detection's largest ``box``, that box ``clamped`` to the image, and the ``outcome``."""
     chosen = compute_once(detections, box=largest_box("boxes"))
     clamped = chosen.withColumn("clamped", clamp_box("box", "height", "width"))
@@ -60,7 +60,7 @@ def _latest(detections: DataFrame, column: str) -> DataFrame:
 def gate_from_detections(jobs: DataFrame, detections: DataFrame, threshold: float = SKIP_THRESHOLD) -> DataFrame:
     """How many images each job would lose by their latest detections, and whether it would pass."""
     tallies = (
-        _latest(judge_detections(detections), "outcome")
+        _latest(choose_boxes(detections), "outcome")
         .groupBy(JOB)
         .agg(
             F.count("*").alias("n_total"),
@@ -108,11 +108,11 @@ def crop_items(opened: DataFrame, faces: DataFrame | Detector) -> DataFrame:
     face_problem = F.when(F.col("face_based"), F.nullif(box_outcome("box"), F.lit("crop")))
     kept = F.col("skip_reason").isNull()
     image = F.when(F.col("face_based"), images.crop("image", "box")).otherwise(F.col("image"))
-    judged = decoded.withColumn("box", clamp_box("box", "image.height", "image.width")).withColumn(
+    decided = decoded.withColumn("box", clamp_box("box", "image.height", "image.width")).withColumn(
         "skip_reason", first_case(bad_image=F.col("image").isNull()).otherwise(face_problem)
     )
     key = prepared_key("tenant_id", JOB, "label", "filename")
-    return compute_once(judged, image=F.when(kept, image), object_key=F.when(kept, key)).drop("box", "error")
+    return compute_once(decided, image=F.when(kept, image), object_key=F.when(kept, key)).drop("box", "error")
 
 
 def encode_items(cropped: DataFrame) -> DataFrame:

@@ -34,8 +34,8 @@ def detect_boxes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, detector: Detector = warm_region_detector
 ) -> DataFrame:
     """Run a detector over the archive images of face-based jobs, write ``face_boxes``, and show each largest box."""
-    judged = ops.judge_detections(_detect(Workspace(spark, data_dir, out_dir), detector))
-    return judged.select(JOB, "filename", "height", "width", "clamped.*")
+    decided = ops.choose_boxes(_detect(Workspace(spark, data_dir, out_dir), detector))
+    return decided.select(JOB, "filename", "height", "width", "clamped.*")
 
 
 def detect_faces_with_network(
@@ -53,8 +53,8 @@ def detect_faces_with_network(
 
 def largest_face_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each detection's largest box and cut it to whole pixels inside the image."""
-    judged = ops.judge_detections(read_table(spark, data_dir, "face_boxes"))
-    return judged.select("detection_id", "outcome", "box.box_index", *(f"clamped.{corner}" for corner in CORNERS))
+    decided = ops.choose_boxes(read_table(spark, data_dir, "face_boxes"))
+    return decided.select("detection_id", "outcome", "box.box_index", *(f"clamped.{corner}" for corner in CORNERS))
 
 
 def face_skip_gate(spark: SparkSession, data_dir: str, threshold: float = ops.SKIP_THRESHOLD) -> DataFrame:

@@ -11,11 +11,11 @@ WITH usable AS (
     SELECT training_job_id, epoch, sum(n)::BIGINT AS n, count(*) AS n_batches, avg(loss) AS loss,
            sum(n_correct) / sum(n) AS accuracy
     FROM batches GROUP BY 1, 2
-), judged AS (
+), decided AS (
     SELECT *, coalesce(min(loss) OVER earlier - loss > 1e-9, true) AS improves FROM measured
     WINDOW earlier AS (PARTITION BY training_job_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ), streaks AS (
-    SELECT *, NOT (improves OR lag(improves, 1) OVER run OR lag(improves, 2) OVER run) AS third_idle FROM judged
+    SELECT *, NOT (improves OR lag(improves, 1) OVER run OR lag(improves, 2) OVER run) AS third_idle FROM decided
     WINDOW run AS (PARTITION BY training_job_id ORDER BY epoch)
 ), stopped AS (
     SELECT *, min(epoch) FILTER (third_idle) OVER (PARTITION BY training_job_id) AS stop_epoch FROM streaks

@@ -8,12 +8,12 @@ WITH listed AS (
            least(greatest(trunc(b.x2), 0), width)::INT AS x2, least(greatest(trunc(b.y2), 0), height)::INT AS y2
     FROM listed WHERE isfinite(b.x1) AND isfinite(b.y1) AND isfinite(b.x2) AND isfinite(b.y2)
     QUALIFY row_number() OVER (PARTITION BY detection_id ORDER BY (b.x2 - b.x1) * (b.y2 - b.y1) DESC, box_index) = 1
-), judged AS (
+), decided AS (
     SELECT *, CASE WHEN box_index IS NULL THEN 'no_face' WHEN x2 > x1 AND y2 > y1 THEN 'crop' ELSE 'empty_crop' END
                   AS outcome
     FROM face_boxes LEFT JOIN chosen USING (detection_id)
 ), latest AS (
-    SELECT training_job_id, arg_max(outcome, detection_id) AS outcome FROM judged GROUP BY training_job_id, filename
+    SELECT training_job_id, arg_max(outcome, detection_id) AS outcome FROM decided GROUP BY training_job_id, filename
 )
 SELECT training_job_id, count(outcome) AS n_total, count(*) FILTER (outcome = 'no_face') AS n_no_face,
        count(*) FILTER (outcome = 'empty_crop') AS n_empty_crop,
