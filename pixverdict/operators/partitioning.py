@@ -16,8 +16,8 @@ from pixverdict.runtime import setting, ship_package
 from pixverdict.sources.files import Bucket
 
 MIB = 1 << 20
-# Input per task where each row costs a lot of computing.
-TASK_BYTES = 32 * MIB
+# Input per task for work on images and archives, and the least worth a task for work on records.
+TASK_BYTES, RECORD_TASK_BYTES = 32 * MIB, 2 * MIB
 MAX_TASKS = 200_000
 LARGE_BYTES, BROADCAST_BYTES = 1024 * MIB, 128 * MIB
 # A Python task hands its rows on when they hold this many bytes, or are this many.
@@ -69,6 +69,11 @@ def spread(df: DataFrame, *keys: str, task_bytes: int = TASK_BYTES) -> DataFrame
     return df.repartition(cores, *keys) if scans_less_than(df, cores * task_bytes) else df
 
 
+def spread_records(df: DataFrame, *keys: str) -> DataFrame:
+    """The same before lighter work, such as encoding records, which repays the shuffle only on a smaller input."""
+    return spread(df, *keys, task_bytes=RECORD_TASK_BYTES)
+
+
 def deal_out(df: DataFrame, *keys: str) -> DataFrame:
     """Share out short rows that each stand for much work, such as the names of files to read."""
     return df.repartition(task_count(df, task_bytes=MIB), *keys)

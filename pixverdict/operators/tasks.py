@@ -188,7 +188,7 @@ def result_spans(results: DataFrame, lifetime: timedelta = STATE_LIFETIME) -> Da
 
 
 def join_spans(spans: DataFrame, lifetime: timedelta = STATE_LIFETIME) -> DataFrame:
-    """Join spans, or earlier sessions, that lie at most one lifetime apart into sessions.
+    """Join spans, or earlier sessions, that lie at most one lifetime apart into sessions, adding their counts.
 
     A task has at most two such rows per lifetime on the calendar, so its window is short however hot it is.
     """
@@ -201,16 +201,18 @@ def join_spans(spans: DataFrame, lifetime: timedelta = STATE_LIFETIME) -> DataFr
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
-            F.sum("n_results").alias("n_results"),
-            F.sum("n_failed").alias("n_failed"),
+            *(F.sum(name).alias(name) for name in spans.columns if name.startswith("n_")),
         )
         .drop("session")
     )
 
 
 def expiring_progress(tasks: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Progress when each session counts from 1 again. ``manifest`` describes the last complete session."""
-    session = F.struct("session_start", "session_end", "n_results")
+    """Progress when each session counts from 1 again. ``manifest`` describes the last complete session.
+
+    ``sessions`` also tell, in ``n_new``, how many of their results have only just arrived.
+    """
+    session = F.struct("session_start", "session_end", "n_results", "n_new")
     return (
         sessions.join(tasks.select("task_id", "num_image", "result_url"), "task_id")
         .groupBy("task_id", "num_image", "result_url")

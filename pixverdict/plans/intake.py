@@ -29,6 +29,12 @@ def _log_answers(workspace: Workspace, tx: Transaction, **answers: DataFrame) ->
     return fresh
 
 
+def _new_completions(workspace: Workspace) -> DataFrame:
+    """Whether a completion is its job's first is decided among those that have no answer yet."""
+    calls = intake.calls_to(workspace.table("api_calls"), "archive_complete")
+    return workspace.unseen(calls, "archive_completions", "call_id")
+
+
 def _emit_events(workspace: Workspace, tx: Transaction, answers: DataFrame, subject: str) -> None:
     outbox, purged_up_to = workspace.table_or_empty("outbox_events"), workspace.marks.get(LAST_ID_MARK, 0)
     tx.append("outbox_events", new_events(intake.queued(answers), outbox, subject, purged_up_to), fold=False)
@@ -70,6 +76,7 @@ def intake_job_calls(spark: SparkSession, data_dir: str, out_dir: str | None = N
     calls, jobs = workspace.table("api_calls"), workspace.table("training_jobs")
     outbox = workspace.table_or_empty("outbox_events")
     attachments = intake.answer_archive_urls(calls, jobs)
+    answers = intake.answer_archive_completions(_new_completions(workspace), jobs, outbox, attachments)
     with workspace.transaction() as tx:
         workspace.take_over(tx, "outbox_events")
         creations, urls, completions = _log_answers(
@@ -77,7 +84,7 @@ def intake_job_calls(spark: SparkSession, data_dir: str, out_dir: str | None = N
             tx,
             job_creations=intake.answer_job_creations(calls, jobs, id_digits),
             archive_urls=attachments,
-            archive_completions=intake.answer_archive_completions(calls, jobs, outbox, attachments),
+            archive_completions=answers,
         )
         updated = _apply_job_calls(jobs, completions, urls)
         tx.replace("training_jobs", updated.unionByName(intake.register_jobs(creations)))
@@ -116,7 +123,7 @@ def enqueue_preprocess(spark: SparkSession, data_dir: str, out_dir: str | None =
     workspace = Workspace(spark, data_dir, out_dir)
     jobs = workspace.table("training_jobs")
     waiting = unpublished_events(workspace.table("outbox_events"), workspace.messages())
-    answers = intake.answer_archive_completions(workspace.table("api_calls"), jobs, waiting)
+    answers = intake.answer_archive_completions(_new_completions(workspace), jobs, waiting)
     with workspace.transaction() as tx:
         workspace.take_over(tx, "outbox_events")
         (completions,) = _log_answers(workspace, tx, archive_completions=answers)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pixverdict.functions.scores import fake_probability
 from pixverdict.functions.times import event_time
 from pixverdict.operators import messages, outbox
-from pixverdict.operators.partitioning import MIB, spread
+from pixverdict.operators.partitioning import spread_records
 from pixverdict.sources.scratch import checkpointed
 from pixverdict.sources.tables import read_table
 from pixverdict.sources.topics import publish, read_topic
@@ -38,7 +38,7 @@ def publish_result_messages(spark: SparkSession, data_dir: str, out_dir: str | N
     results = workspace.unseen(workspace.table("inference_results"), "published_results", "seq")
     has_task = F.col("task_id").isNotNull()
     with workspace.transaction() as tx:
-        publish(tx, messages.result_messages(spread(results.where(has_task), "seq", task_bytes=2 * MIB)))
+        publish(tx, messages.result_messages(spread_records(results.where(has_task), "seq")))
         tx.append("quarantine/published_results", results.where(~has_task))
         tx.append("published_results", results.select("seq"))
     n_fields = F.array_size(F.json_object_keys("msg_value")).alias("n_fields")

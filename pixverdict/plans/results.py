@@ -11,7 +11,7 @@ from pixverdict.functions import scores
 from pixverdict.functions.times import event_time, micros_between, utc_date
 from pixverdict.operators import results as ops
 from pixverdict.operators.messages import IMAGE_KEY
-from pixverdict.operators.partitioning import MIB, compute_once, spread
+from pixverdict.operators.partitioning import compute_once, spread_records
 from pixverdict.sources.store import Store
 from pixverdict.sources.tables import read_table
 from pixverdict.sources.workspace import Workspace
@@ -37,7 +37,7 @@ def validate_result_records(spark: SparkSession, data_dir: str, out_dir: str | N
     One pass writes both, as the folders ``quarantined=false`` and ``quarantined=true`` of ``checked_results``.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    results = spread(workspace.table("inference_results"), "seq", task_bytes=2 * MIB)
+    results = spread_records(workspace.table("inference_results"), "seq")
     checked = compute_once(results, problems=ops.record_problems())
     with workspace.transaction() as tx:
         tx.replace("checked_results", checked.withColumn("quarantined", F.array_size("problems") > 0), ["quarantined"])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixverdict.operators import updates
+from pixverdict.operators.partitioning import join_splittable
 from pixverdict.schemas import TABLES
 from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.tables import read_export, read_table
@@ -36,9 +37,14 @@ def load_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def _apply_log(workspace: Workspace, table: str, log: DataFrame) -> DataFrame:
-    key = TABLES[table].key
+    """Apply the log to the rows for which it has news, so that a replay undoes nothing that happened since."""
+    key, applied = TABLES[table].key, f"{table}_updates"
+    news, due = workspace.unseen(log, applied, "update_id"), log
+    if applied in workspace:
+        due = join_splittable(log, news.select(key).distinct(), key, "left_semi")
     with workspace.transaction() as tx:
-        tx.replace(table, updates.apply_updates(workspace.table(table), log, key).drop("n_updates"))
+        tx.replace(table, updates.apply_updates(workspace.table(table), due, key).drop("n_updates"))
+        tx.append(applied, news.select("update_id"))
     counts = log.groupBy(key).agg(F.count_distinct("update_id").alias("n_updates"))
     return workspace.read(table).join(counts, key, "left").fillna(0, "n_updates")
 

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pixverdict.functions.columns import all_finite
 from pixverdict.functions.keys import WEIGHTS_FILE
 from pixverdict.functions.pixels import N_CELLS
-from pixverdict.models.base import Model, Trainer, Weights, unpack_arrays
+from pixverdict.models.base import Model, Trainer, Weights, pack_arrays, unpack_arrays
 from pixverdict.models.linear import LINEAR
 from pixverdict.operators.partitioning import map_rows
+from pixverdict.runtime import fresh_folder
 from pixverdict.sources.files import Bucket
 from pixverdict.sources.objects import fetch_existing, write_objects
 
-# The catalog's weights travel with every task, so there may be at most 256 x 64 x 192 of them, about 25 MB.
+# The most that travels with the tasks: 256 x 64 x 192 weights, about 25 MB.
 MAX_SERVED_MODELS, MAX_SERVED_CLASSES = 256, 64
 
 
@@ -29,19 +30,32 @@ def trained_model(trainer: Trainer, load_weights: Callable[[], Weights]) -> Mode
 
 
 def served_models(catalog: DataFrame) -> dict[str, Model]:
-    """The catalog's models that have a whole set of finite weights for two classes or more."""
+    """The catalog's models that have a whole set of finite weights for two classes or more.
+
+    The weights of a small catalog travel with the tasks. A larger one is put in the shared folder for them to load.
+    """
     classes = F.array_size("bias")
     whole = (classes >= 2) & (F.array_size("weights") == classes * N_CELLS) & all_finite("weights") & all_finite("bias")
+    served = catalog.where(whole)
     small = F.when(classes <= MAX_SERVED_CLASSES, F.struct("weights", "bias"))
-    rows = catalog.where(whole).select("architecture", small).limit(MAX_SERVED_MODELS + 1).collect()
+    rows = served.select("architecture", small).limit(MAX_SERVED_MODELS + 1).collect()
     if len(rows) > MAX_SERVED_MODELS or any(values is None for _, values in rows):
-        raise ValueError("the catalog is too large to send to every task; serve its models with stored_models")
-    return {name: _linear_model(*values) for name, values in rows}
+        return _serve_from_files(served)
+    return {name: trained_model(LINEAR, partial(_linear_weights, *values)) for name, values in rows}
+
+
+def _linear_weights(weights: list[float], bias: list[float]) -> Weights:
+    return {"weight": np.reshape(weights, (-1, N_CELLS)), "bias": np.array(bias)}
+
 
+def _serve_from_files(served: DataFrame) -> dict[str, Model]:
+    def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((key, pack_arrays(_linear_weights(*values))) for key, *values in rows)
 
-def _linear_model(weights: list[float], bias: list[float]) -> Model:
-    arrays = {"weight": np.reshape(weights, (-1, N_CELLS)), "bias": np.array(bias)}
-    return trained_model(LINEAR, lambda: arrays)
+    spark, keyed = served.sparkSession, served.withColumn("key", F.sha2("architecture", 256))
+    bucket = Bucket.at(spark, f"{fresh_folder(spark, 'catalog')}/models")
+    save_weights(map_rows(keyed.select("key", "weights", "bias"), pack, "weights_key string, weights binary"), bucket)
+    return {name: stored_model(bucket, key, LINEAR) for name, key in keyed.select("architecture", "key").collect()}
 
 
 def save_weights(models: DataFrame, bucket: Bucket) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixverdict.operators import tasks as ops
+from pixverdict.operators.partitioning import spread_records
 from pixverdict.plans.tasks import publish_manifests
 from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.store import Transaction
@@ -42,21 +43,21 @@ def track_tasks_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     def track(batch: DataFrame, tx: Transaction) -> None:
         tasks = workspace.live_table("scoring_tasks")
         if feed.source is None:
-            tx.append("tracked_results", batch)
+            tx.append("tracked_results", spread_records(batch, "seq"))
         else:
             # Unlike the table, a topic may deliver the same message twice.
             receive(workspace, tx, "tracked_results", batch, ["seq"])
         arrived = tx.written("tracked_results")
         tx.append("quarantine/tracked_results", ops.orphans(arrived, tasks))
-        news = arrived.groupBy("task_id").agg(F.min("received_at").alias("first_news"))
-        spans = ops.result_spans(arrived).drop("slot")
+        spans = ops.result_spans(arrived).drop("slot").withColumn("n_new", F.col("n_results"))
         if "task_sessions" in tx:
-            spans = spans.unionByName(tx.read("task_sessions").join(news, "task_id", "left_semi"))
+            earlier = tx.read("task_sessions").join(arrived.select("task_id").distinct(), "task_id", "left_semi")
+            spans = spans.unionByName(earlier.withColumn("n_new", F.lit(0)))
         tx.upsert("task_sessions", ops.join_spans(spans), ["task_id"])
         tx.upsert("task_states", ops.expiring_progress(tasks, tx.written("task_sessions")), ["task_id"])
         states = tx.written("task_states")
         workspace.update(tx, "scoring_tasks", states.select("task_id", "status", "result_url", "updated_at"))
-        outdated = states.join(news, "task_id").where(F.col("first_news") <= F.col("manifest.session_end"))
+        outdated = states.where(F.col("manifest.n_new") > 0)
         with scratch_tables(spark) as scratch:
             entries = ops.session_entries(outdated, tx.read("tracked_results"))
             publish_manifests(workspace, tx, scratch, entries, ["received_at", "seq"])

@@ -78,6 +78,21 @@ def test_a_job_made_in_one_run_is_queued_once_by_later_runs(spark, tmp_path, out
     assert Store(spark, out_dir).read("outbox_events").count() == 1
 
 
+def test_a_job_can_be_queued_again_once_its_request_is_published(spark, tmp_path, out_dir):
+    folder = write_tables(tmp_path / "in", training_jobs=[dict(training_job_id="j")])
+    for ids in ([1, 2], [3, 4]):
+        add_rows(folder, "api_calls", [dict(call_id=n, route="archive_complete", training_job_id="j") for n in ids])
+        report = intake.enqueue_preprocess(spark, folder, out_dir)
+        relay_outbox_stream(spark, folder, out_dir)
+    assert [row.outcome for row in report.orderBy("call_id").collect()] == ["queued", "already_queued"] * 2
+
+
+def test_a_replayed_update_log_does_not_undo_later_changes(spark, odd_dir, out_dir):
+    for job in (state.apply_task_updates, intake.enqueue_inference, state.apply_task_updates):
+        report = job(spark, odd_dir, out_dir)
+    assert by_key(report, "task_id")["t1"]["status"] == "QUEUED"
+
+
 def test_an_output_folder_is_an_input_with_the_tables_as_they_are_now(spark, odd_dir, out_dir):
     def status(folder: str) -> str:
         return intake.lookup_tasks(spark, folder).where("task_id = 't1'").first().status

@@ -137,6 +137,12 @@ def test_only_whole_finite_weights_are_served(spark, tmp_path):
     assert list(served_models(catalog)) == ["sound"]
 
 
+def test_a_catalog_too_large_to_send_is_served_from_files(spark, odd_dir, monkeypatch):
+    expected = rows_of(scoring.score_stored_inputs(spark, odd_dir))
+    monkeypatch.setattr("pixverdict.sources.model_store.MAX_SERVED_MODELS", 0)
+    assert_same_rows(scoring.score_stored_inputs(spark, odd_dir), expected)
+
+
 @pytest.fixture
 def plain_colours(spark, tmp_path) -> str:
     colours = dict(red=(255, 0, 0), green=(0, 255, 0), blue=(0, 0, 255))
