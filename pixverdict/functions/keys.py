@@ -26,6 +26,7 @@ def task_input_key(tenant: ColumnOrName, task: ColumnOrName, filename: ColumnOrN
 
 
 def job_folder(tenant: ColumnOrName, job: ColumnOrName) -> Column:
+    """The folder of all that belongs to a training job, without a closing slash."""
     return F.concat(F.lit("tenants/"), tenant, F.lit("/training-jobs/"), job)
 
 
@@ -50,6 +51,7 @@ def manifest_key(task: ColumnOrName) -> Column:
 
 
 def result_url(task: ColumnOrName) -> Column:
+    """A manifest's address as the task table holds it: bucket and key."""
     return F.concat(F.lit(f"{RESULT_BUCKET}/"), manifest_key(task))
 
 

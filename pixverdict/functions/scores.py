@@ -70,6 +70,7 @@ def failed() -> Column:
 
 
 def called_fake() -> Column:
+    """Whether a result is a success with the label ``FAKE``."""
     return succeeded() & (F.col("result.label") == "FAKE")
 
 

@@ -19,6 +19,7 @@ def micros(span: timedelta) -> int:
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The microseconds from ``start`` to ``end``, which may be negative."""
     return F.unix_micros(end) - F.unix_micros(start)
 
 

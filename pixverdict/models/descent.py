@@ -21,6 +21,7 @@ def new_optimiser(weights: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def adam_update(state: dict[str, np.ndarray], gradient: np.ndarray, lr: float) -> None:
+    """Take one step in place, with bias correction and epsilon outside the root."""
     state["steps"] += 1
     steps = float(state["steps"])
     state["first"] += (1 - BETA1) * (gradient - state["first"])

@@ -13,6 +13,8 @@ from pixverdict.models.base import Weights
 
 @dataclass(frozen=True)
 class LinearTrainer:
+    """Softmax regression on the 192 cell means, starting from zero."""
+
     shard_rows: int = 4096
 
     input_shape = (N_CELLS,)

@@ -26,6 +26,7 @@ def calls_to(calls: DataFrame, *routes: str) -> DataFrame:
 
 
 def refused(answers: DataFrame) -> DataFrame:
+    """The answers that belong in quarantine."""
     return answers.where(F.col("outcome").isin(*REFUSALS))
 
 
@@ -88,6 +89,7 @@ def answer_uploads(calls: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def queued(answers: DataFrame) -> DataFrame:
+    """The answers that emit an event."""
     return answers.where(F.col("outcome") == "queued")
 
 
@@ -166,6 +168,7 @@ def look_up(ids: DataFrame, table: DataFrame, key: str | list[str]) -> DataFrame
 
 
 def answer_task_lookups(calls: DataFrame, tasks: DataFrame) -> DataFrame:
+    """For each ``get_task`` call, whether the task was found, and its tenant, model, status and URL."""
     answers = look_up(calls_to(calls, "get_task").select("call_id", "task_id"), tasks, "task_id")
     return answers.select("call_id", "task_id", "found", "tenant_id", "model_id", "status", "result_url")
 

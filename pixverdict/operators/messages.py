@@ -32,6 +32,7 @@ def inference_topic(model: ColumnOrName) -> Column:
 
 
 def topic_model(topic: ColumnOrName = "topic") -> Column:
+    """The name of the model that a request topic feeds."""
     return F.substr(topic, F.lit(len(INFERENCE_TOPIC_PREFIX) + 1))
 
 

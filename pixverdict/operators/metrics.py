@@ -52,6 +52,7 @@ def by_epoch(steps: DataFrame) -> DataFrame:
 
 
 def last_epoch_steps(steps: DataFrame) -> DataFrame:
+    """The steps of each job's greatest epoch, usable or not."""
     return join_splittable(steps, steps.groupBy(JOB).agg(F.max("epoch").alias("epoch")), EPOCH, "left_semi")
 
 

@@ -54,14 +54,17 @@ class Fold:
 
 
 def total(value: ColumnOrName, frame: Frame = "through") -> Fold:
+    """The running sum; null while there is no value."""
     return Fold(F.sum, lambda a, b: F.coalesce(a + b, a, b), col(value), frame)
 
 
 def greatest(value: ColumnOrName, frame: Frame = "through") -> Fold:
+    """The running maximum. That of a struct which leads with the order is the latest row."""
     return Fold(F.max, F.greatest, col(value), frame)
 
 
 def least(value: ColumnOrName, frame: Frame = "through") -> Fold:
+    """The running minimum. That of such a struct over the rows after is the next row."""
     return Fold(F.min, F.least, col(value), frame)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixverdict.operators.messages import PREPROCESS_TOPIC, as_messages, inference_topic
+from pixverdict.operators.ordered import number_rows
 
 INFERENCE_EVENT = "inference-request"
 PREPROCESS_EVENT = "preprocess-request"
@@ -22,14 +23,10 @@ def destination() -> Column:
 
 
 def new_events(queued_calls: DataFrame, outbox: DataFrame, subject: str, above: int = 0) -> DataFrame:
-    """The outbox rows of queued calls, with ids beyond ``above`` and all in ``outbox``, in the order of the calls.
-
-    The ids keep the gaps of the call ids, so numbering needs no sort and a retried task gives the same ones.
-    """
+    """The outbox rows of calls that queued one type of event, numbered on from ``above`` and all ids in ``outbox``."""
     last_id = F.greatest(outbox.agg(F.max("outbox_id")).scalar(), F.lit(above))
-    first_call = queued_calls.agg(F.min("call_id")).scalar()
-    return queued_calls.select(
-        (last_id + 1 + (F.col("call_id") - first_call)).alias("outbox_id"),
+    return number_rows(queued_calls, ["type"], ["call_id"], "number").select(
+        (last_id + F.col("number")).alias("outbox_id"),
         F.col(subject).alias("task_id"),
         "model_id",
         "type",
@@ -45,6 +42,7 @@ def route_events(outbox: DataFrame) -> DataFrame:
 
 
 def unroutable_events(outbox: DataFrame) -> DataFrame:
+    """The events of unknown type."""
     return outbox.where(destination().isNull())
 
 

@@ -23,6 +23,7 @@ STATE_LIFETIME = timedelta(days=3)
 
 
 def results_needed() -> Column:
+    """What the task announced, but at least one."""
     return F.greatest("num_image", F.lit(1))
 
 
@@ -31,6 +32,7 @@ def completes(count: ColumnOrName) -> Column:
 
 
 def status_after(count: ColumnOrName, without_results: Column) -> Column:
+    """A task's status once it has ``count`` results."""
     return first_case(COMPLETED=completes(count), RUNNING=col(count) > 0).otherwise(without_results)
 
 

@@ -36,6 +36,7 @@ def run_id(*parts: ColumnOrName) -> Column:
 
 
 def job_weights_key() -> Column:
+    """Where a job's weights go; a tenant or job id that cannot name a folder gets a stand-in."""
     return keys.weights_key(keys.as_file_name("tenant_id"), keys.as_file_name(JOB))
 
 

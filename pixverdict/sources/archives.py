@@ -102,6 +102,7 @@ def _unpack_files(keys: DataFrame, bucket: Bucket, wanted: Callable[[str], bool]
             try:
                 yield from ((key, *piece) for piece in pieces_of(key))
             except _BROKEN:
+                # The task that gets this piece fails to open the file too, and reports it.
                 yield key, 0, 0
 
     def members_of(key: str, start: int, end: int) -> Iterator[tuple]:

@@ -88,6 +88,8 @@ def _resolve(uri: str) -> tuple[arrow_fs.FileSystem, str]:
 
 
 class Entry(NamedTuple):
+    """A file or folder in a listing."""
+
     name: str
     is_file: bool
     n_bytes: int | None

@@ -65,15 +65,16 @@ def write_objects(objects: DataFrame, bucket: Bucket) -> None:
 
 
 def list_objects(bucket: Bucket, scratch: Scratch, folders: DataFrame | None = None) -> DataFrame:
-    """``object_key``, ``n_bytes`` and ``modified_at`` of every file in the tree, or below some ``folders`` of it.
+    """``object_key``, ``n_bytes`` and ``modified_at`` of every file in the tree, or below each given ``folder``.
 
     Executors walk the tree in waves. A task stops at its budget and the folders that it did not reach are shared
     out again, so one large tenant does not stay with one task.
     """
     if folders is None:
-        folders, budget = scratch.spark.range(1, numPartitions=1).select(F.lit("")), FIRST_LISTING_BUDGET
+        budget, folders = FIRST_LISTING_BUDGET, scratch.spark.range(1, numPartitions=1).select(F.lit(""))
     else:
-        folders, budget = deal_out(folders.select(F.concat(folders[0], F.lit("/")).alias("key")), "key"), LISTING_BUDGET
+        prefixes = folders.select(F.concat("folder", F.lit("/")).alias("object_key"))
+        budget, folders = LISTING_BUDGET, deal_out(prefixes, "object_key")
     waves = []
     while True:
         left = Observation()

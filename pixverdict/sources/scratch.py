@@ -22,6 +22,8 @@ WRITE_OPTIONS = {
 
 @dataclass(frozen=True)
 class Scratch:
+    """A folder for one job's intermediate tables."""
+
     spark: SparkSession
     folder: str
 

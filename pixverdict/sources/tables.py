@@ -57,6 +57,7 @@ def stream_files(spark: SparkSession, pattern: str, name: str, files_per_batch:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    """Follow an input table as a stream."""
     place = locate(spark, data_dir, name)
     if isinstance(place, Store):
         raise ValueError(f"to stream {name} from {place.root}, use that folder as the output folder")

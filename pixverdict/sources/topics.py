@@ -51,6 +51,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
+    """Messages in the columns that Spark's Kafka sink takes."""
     return messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
