@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixverdict.runtime import shared_folder
+from pixverdict.runtime import fresh_folder, shared_folder
 from pixverdict.sources.files import Folder
 
 WRITE_OPTIONS = {
@@ -48,3 +48,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The same as a Parquet table, whose true size a later join can go by. It stays in the shared folder."""
+    return Scratch(df.sparkSession, fresh_folder(df.sparkSession, "table")).keep(df)
