@@ -1,14 +1,11 @@
-"""Face detectors: a colour rule that stands in for one, and a search by a trained proposal network."""
+"""A colour rule that stands in for a face detector until the user supplies one."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 
-from pixverdict.functions.pixels import MEAN, STD, resized_planes
-
 WARMTH = 40
 
 
@@ -21,50 +18,3 @@ def warm_region_detector() -> Callable[[np.ndarray], list[tuple]]:
         return [(columns[0], rows[0], columns[-1] + 1, rows[-1] + 1)] if len(rows) else []
 
     return detect
-
-
-def suppress_overlaps(boxes: np.ndarray, scores: np.ndarray, max_overlap: float) -> list[np.ndarray]:
-    """The boxes by falling score, without those that share more than ``max_overlap`` of the smaller with a better."""
-    boxes, kept = boxes[np.argsort(-scores, kind="stable")], []
-    while len(boxes):
-        best, boxes = boxes[0], boxes[1:]
-        kept.append(best)
-        shared = (np.minimum(boxes[:, 2:], best[2:]) - np.maximum(boxes[:, :2], best[:2])).clip(0).prod(axis=1)
-        smaller = np.minimum((boxes[:, 2:] - boxes[:, :2]).prod(axis=1), (best[2:] - best[:2]).prod())
-        boxes = boxes[shared <= max_overlap * smaller]
-    return kept
-
-
-@dataclass(frozen=True)
-class PyramidDetector:
-    """Finds faces of all sizes by running a proposal network over ever smaller copies (Zhang et al., 2016).
-
-    ``load`` returns the network. That maps a normalised (1, 3, height, width) image to (1, 2, rows, columns)
-    logits for background and face, one pair for each ``window`` by ``window`` square at steps of ``stride``.
-    """
-
-    load: Callable[[], Callable[[np.ndarray], np.ndarray]]
-    window: int = 12
-    stride: int = 2
-    smallest_face: int = 20
-    shrink: float = 0.85
-    min_probability: float = 0.9
-    max_overlap: float = 0.3
-
-    def __call__(self) -> Callable[[np.ndarray], list[np.ndarray]]:
-        network = self.load()
-        min_margin = np.log(self.min_probability / (1 - self.min_probability))
-
-        def detect(pixels: np.ndarray) -> list[np.ndarray]:
-            size = np.array(pixels.shape[1::-1])
-            boxes, margins, scale = [np.empty((0, 4))], [np.empty(0)], self.window / self.smallest_face
-            while (scaled := np.rint(size * scale).astype(int)).min() >= self.window:
-                logits = network((resized_planes(pixels, *scaled[::-1].tolist())[None] / 255 - MEAN) / STD)[0]
-                margin = logits[1] - logits[0]
-                corners = np.argwhere(margin >= min_margin)[:, ::-1] * self.stride
-                boxes.append(np.hstack([corners, corners + self.window]) * np.tile(size / scaled, 2))
-                margins.append(margin[margin >= min_margin])
-                scale *= self.shrink
-            return suppress_overlaps(np.vstack(boxes), np.concatenate(margins), self.max_overlap)
-
-        return detect

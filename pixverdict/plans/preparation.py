@@ -9,14 +9,13 @@ from pixverdict.functions.boxes import CORNERS
 from pixverdict.functions.images import png_pixel_sha256
 from pixverdict.functions.keys import make_id
 from pixverdict.models.base import Detector
-from pixverdict.models.detectors import PyramidDetector, warm_region_detector
+from pixverdict.models.detectors import warm_region_detector
 from pixverdict.operators import preparation as ops
 from pixverdict.operators.archives import is_item
 from pixverdict.operators.objects import LABELS
 from pixverdict.operators.updates import merge_changes
 from pixverdict.schemas import JOB
 from pixverdict.sources.image_store import store_images
-from pixverdict.sources.model_store import onnx_network
 from pixverdict.sources.objects import ObjectSource, modification_times
 from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.tables import read_table
@@ -38,19 +37,6 @@ def detect_boxes(
     return decided.select(JOB, "filename", "height", "width", "clamped.*")
 
 
-def detect_faces_with_network(
-    spark: SparkSession, data_dir: str, network_path: str, out_dir: str | None = None, smallest_face: int = 20
-) -> DataFrame:
-    """Find all faces in those images with a trained proposal network in ONNX format, and write ``face_boxes``.
-
-    Returns one row per face, best first, and one without a box for an image that shows none.
-    """
-    detector = PyramidDetector(onnx_network(spark, network_path), smallest_face=smallest_face)
-    detections = _detect(Workspace(spark, data_dir, out_dir), detector)
-    faces = detections.select("*", F.posexplode_outer("boxes").alias("face_index", "box"))
-    return faces.select(JOB, "filename", "height", "width", "face_index", "box.*")
-
-
 def largest_face_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each detection's largest box and cut it to whole pixels inside the image."""
     decided = ops.choose_boxes(read_table(spark, data_dir, "face_boxes"))

@@ -10,8 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixverdict.models.base import Model, Trainer
-from pixverdict.models.separable import CPU_SIZED
+from pixverdict.models.base import Model
 from pixverdict.operators import intake, messages, scoring
 from pixverdict.operators.objects import prepared_images, task_inputs
 from pixverdict.operators.partitioning import spread
@@ -19,8 +18,7 @@ from pixverdict.operators.tasks import manifest_entries, progress
 from pixverdict.operators.updates import merge_changes
 from pixverdict.plans.tasks import publish_manifests
 from pixverdict.schemas import JOB
-from pixverdict.sources.files import Bucket
-from pixverdict.sources.model_store import served_models, stored_models
+from pixverdict.sources.model_store import served_models
 from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.tables import read_table
 from pixverdict.sources.topics import publish
@@ -80,25 +78,3 @@ def evaluate_served_models(spark: SparkSession, data_dir: str, models: Mapping[s
     images = prepared_images(read_table(spark, data_dir, "image_objects"), jobs)
     labelled = spread(images.select(JOB, "object_key", "label", "content"), "object_key")
     return scoring.evaluate(scoring.score_content(labelled, models, F.lit(list(models))), JOB)
-
-
-def score_with_deep_network(
-    spark: SparkSession,
-    data_dir: str,
-    models_dir: str,
-    out_dir: str | None = None,
-    trainer: Trainer = CPU_SIZED,
-    objects_dir: str | None = None,
-) -> DataFrame:
-    """Score the requests on each model's topic with the network saved as ``<models_dir>/<model>/model.npz``.
-
-    ``trainer`` is the network that the weights belong to. Requests to models that the store lacks stay unanswered.
-    The records go to the table ``network_results``.
-    """
-    workspace = Workspace(spark, data_dir, out_dir)
-    parsed = messages.parse_requests(workspace.table("topic_messages"), "inference")
-    requests = scoring.requests_of(parsed).distinct()
-    models = stored_models(Bucket.at(spark, models_dir), trainer)
-    with workspace.transaction() as tx:
-        tx.replace("network_results", scoring.score_requests(requests, workspace.objects(objects_dir), models))
-    return scoring.result_summary(workspace.read("network_results"))

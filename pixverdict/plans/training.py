@@ -14,7 +14,6 @@ from pixverdict.functions.keys import MODEL_BUCKET, WEIGHTS_FILE, is_file_path,
 from pixverdict.functions.scores import class_index, fake_probability
 from pixverdict.models.base import Detector, Trainer
 from pixverdict.models.linear import LINEAR, LinearTrainer
-from pixverdict.models.separable import CPU_SIZED
 from pixverdict.operators import training as ops
 from pixverdict.operators.fitting import RUN, Fitter
 from pixverdict.operators.head import fit_head
@@ -151,23 +150,6 @@ def train_prepared_jobs(
     return _train_on_prepared(workspace, ops.requested_runs(calls), trainer, objects_dir).drop("result_url")
 
 
-def train_deep_network(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    trainer: Trainer = CPU_SIZED,
-    objects_dir: str | None = None,
-) -> DataFrame:
-    """Train the deep separable-convolution network for every job that has prepared images, and save its weights.
-
-    The default has the full depth, with fewer channels and a smaller input; ``SeparableTrainer()`` is the full size.
-    With one output folder, a job is trained once for each trainer.
-    """
-    workspace = Workspace(spark, data_dir, out_dir)
-    runs = workspace.table("training_jobs").select(JOB, ops.run_id(JOB, F.lit(Fitter(trainer).identity)).alias(RUN))
-    return _train_on_prepared(workspace, runs, trainer, objects_dir).where(F.col("outcome") != "no_images")
-
-
 def archives_to_models(
     spark: SparkSession,
     data_dir: str,

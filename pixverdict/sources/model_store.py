@@ -88,7 +88,7 @@ def read_weights(keys: DataFrame, bucket: Bucket) -> DataFrame:
 
 
 def onnx_network(spark: SparkSession, path: str) -> Callable[[], Callable[[np.ndarray], np.ndarray]]:
-    """The ``load`` function of a ``Model`` or ``PyramidDetector`` for an ONNX file with one float32 input."""
+    """The ``load`` function of a ``Model`` for an ONNX file with one float32 input."""
     folder, name = posixpath.split(str(path))
     bucket = Bucket.at(spark, folder or ".")
 

@@ -6,20 +6,18 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from pixverdict.models.detectors import PyramidDetector, suppress_overlaps
 from pixverdict.plans import preparation
 from pixverdict.runtime import shared_folder
 from pixverdict.schemas import TABLES
 from pixverdict.sources.files import Bucket
 from pixverdict.sources.image_store import read_images
-from pixverdict.sources.model_store import onnx_network
 from pixverdict.sources.objects import write_objects
 from pixverdict.sources.store import Store
 from pixverdict.sources.tables import read_table
 from pixverdict.sources.topics import read_topic
 from pixverdict.streaming.workers import prepare_request_stream
 from tests import brute
-from tests.builders import PNG_SIGNATURE, add_rows, message, noise, onnx_channel_means, png, write_tables, zip_of
+from tests.builders import PNG_SIGNATURE, add_rows, message, noise, png, write_tables, zip_of
 from tests.compare import assert_same_rows, by_key, rows_of
 
 JOB = "training_job_id"
@@ -128,30 +126,6 @@ def test_a_detector_that_raises_marks_only_its_image(spark, tmp_path):
     assert (row["height"], row["x1"]) == (6, None)
 
 
-def test_the_pyramid_search_finds_each_patch_once(spark, tmp_path):
-    # A made-up network that takes green squares for faces.
-    (tmp_path / "green.onnx").write_bytes(onnx_channel_means(flatten=False, kernel=12))
-    image = np.full((80, 120, 3), (255, 0, 0), np.uint8)
-    image[12:36, 4:28] = image[48:72, 80:104] = (0, 255, 0)
-    detect = PyramidDetector(onnx_network(spark, tmp_path / "green.onnx"), smallest_face=24, min_probability=0.85)()
-    assert np.array(sorted(map(list, detect(image)))) == pytest.approx(np.array([[4, 12, 28, 36], [80, 48, 104, 72]]))
-    assert detect(image[:5, :5]) == []
-
-
-def test_a_network_that_finds_no_face_leaves_one_row_per_image(spark, tmp_path):
-    network = tmp_path / "green.onnx"
-    network.write_bytes(onnx_channel_means(flatten=False, kernel=12))
-    folder = two_jobs(tmp_path / "in", faces=["a.png", "bad.png"], one=["b.png"])
-    (row,) = rows_of(preparation.detect_faces_with_network(spark, folder, str(network), smallest_face=4))
-    assert (row["filename"], row["face_index"]) == ("a.png", None)
-
-
-def test_overlapping_boxes_give_way_to_the_best():
-    boxes = np.array([[0, 0, 10, 10], [1, 1, 11, 11], [2, 2, 5, 5], [20, 20, 30, 30]], float)
-    kept = suppress_overlaps(boxes, np.array([1.0, 3.0, 2.0, 0.5]), 0.3)
-    assert [box.tolist() for box in kept] == [[1, 1, 11, 11], [20, 20, 30, 30]]
-
-
 def test_each_preparation_request_is_answered(spark, any_dir, out_dir):
     plain, expected = brute.Preparation(any_dir), []
     for msg_id, request in brute.requests(any_dir, "preprocess-topic").items():

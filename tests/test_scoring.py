@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pixverdict.models.base import Model, pack_arrays
-from pixverdict.models.separable import SeparableTrainer
+from pixverdict.models.linear import LINEAR
 from pixverdict.plans import scoring
-from pixverdict.sources.model_store import onnx_network, served_models
+from pixverdict.sources.files import Bucket
+from pixverdict.sources.model_store import onnx_network, served_models, stored_models
 from pixverdict.sources.store import Store
 from pixverdict.sources.tables import read_table
 from pixverdict.sources.topics import PUBLISHED, read_topic
@@ -182,11 +183,10 @@ def test_an_onnx_file_can_be_served(spark, tmp_path, plain_colours):
     assert report["green"]["logits"] == pytest.approx([-1, 1, -1])
 
 
-def test_a_deep_network_is_loaded_by_the_name_of_its_topic(spark, tmp_path, plain_colours):
-    trainer = SeparableTrainer(width=1 / 64, input_size=32)
-    weights = trainer.initial_weights(2)
+def test_a_stored_model_is_loaded_by_the_name_of_its_topic(spark, tmp_path, plain_colours):
     (tmp_path / "models" / "net").mkdir(parents=True)
+    weights = LINEAR.initial_weights(2) | {"bias": np.array([1.0, 3.0])}
     (tmp_path / "models" / "net" / "model.npz").write_bytes(pack_arrays(weights))
-    (row,) = rows_of(scoring.score_with_deep_network(spark, plain_colours, str(tmp_path / "models"), trainer=trainer))
-    expected = trainer.predict(weights, trainer.preprocess(np.full((4, 4, 3), (255, 0, 0)))[None])[0]
-    assert (row["model_name"], [row["logit_0"], row["logit_1"]]) == ("net", pytest.approx(expected.tolist(), rel=1e-4))
+    models = stored_models(Bucket.at(spark, tmp_path / "models"), LINEAR)
+    (row,) = rows_of(score_request_stream(spark, plain_colours, models=models))
+    assert (row["model_name"], row["logit_0"], row["logit_1"]) == ("net", 1, 3)

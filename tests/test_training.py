@@ -5,9 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pixverdict.models.base import unpack_arrays
-from pixverdict.models.descent import Descent, cross_entropy
+from pixverdict.models.descent import Descent
 from pixverdict.models.linear import LinearTrainer
-from pixverdict.models.separable import SeparableTrainer
 from pixverdict.operators import fitting, head
 from pixverdict.operators.scoring import score_content
 from pixverdict.plans import training
@@ -272,26 +271,6 @@ def test_the_head_is_the_same_to_the_bit_however_it_is_spread_or_stopped(spark,
     assert np.array_equal(fit(samples.orderBy(F.desc("label")), 3, "stopped"), fit(samples, 3, "unbroken"))
 
 
-def test_the_full_size_network_has_the_published_number_of_weights():
-    weights = SeparableTrainer().initial_weights(1000)
-    trainable = sum(values.size for name, values in weights.items() if not name.endswith((".mean", ".variance")))
-    assert trainable == 22_855_952
-
-
-def test_the_deep_networks_gradients_match_finite_differences():
-    trainer, random = SeparableTrainer(width=1 / 128, input_size=41), np.random.default_rng(0)
-    weights = {name: random.normal(values, 0.1) for name, values in trainer.initial_weights(2).items()}
-    inputs, labels = random.normal(size=(4, *trainer.input_shape)), np.array([0, 1, 1, 0])
-    logits, backward = trainer.forward(weights, inputs)
-    for name, gradient in backward(cross_entropy(logits, labels)[1]).items():
-        step = 1e-8 * random.normal(size=gradient.shape)
-        ahead, behind = (
-            cross_entropy(trainer.forward(weights | {name: weights[name] + change}, inputs)[0], labels)[0]
-            for change in (step, -step)
-        )
-        assert (ahead - behind) / 2 == pytest.approx((gradient * step).sum(), rel=1e-2, abs=1e-12), name
-
-
 def test_a_run_saved_inside_a_batch_goes_on_unchanged():
     random = np.random.default_rng(0)
     inputs, labels = random.normal(size=(10, 192)), random.integers(0, 2, 10)
@@ -305,16 +284,17 @@ def test_a_run_saved_inside_a_batch_goes_on_unchanged():
     assert second.reports()[0][:4] == (0, 10, 3, pytest.approx(loss))
 
 
-def test_the_deep_network_learns_across_workers_and_classifies_unseen_images(spark, tmp_path, out_dir):
+def test_a_jobs_saved_model_classifies_unseen_images(spark, tmp_path, out_dir):
     folder = write_tables(
         tmp_path / "in",
-        training_jobs=[{JOB: "j", "epochs": 5, "batch_size": 8, "lr": 0.003}, {JOB: "idle"}],
+        training_jobs=[{JOB: "j", "epochs": 5, "batch_size": 8, "lr": 0.003}],
+        api_calls=[{"route": "start_training", JOB: "j"}],
         image_objects=prepared_objects("j", 160) + prepared_objects("held-out", 60, seed=1000),
         model_catalog=[dict(architecture="net")],
     )
-    trainer = SeparableTrainer(width=1 / 32, input_size=32, shard_rows=80)
-    (row,) = rows_of(training.train_deep_network(spark, folder, out_dir, trainer))
+    training.train_prepared_jobs(spark, folder, out_dir)
     unseen = read_table(spark, folder, "image_objects").where(F.col("object_key").contains("held-out"))
-    model = stored_model(Bucket.at(spark, out_dir), row["result_url"], trainer)
-    scored = rows_of(score_content(unseen, {"deep": model}, F.lit(["deep"])))
+    url = Store(spark, out_dir).read("training_jobs").first().result_url
+    model = stored_model(Bucket.at(spark, out_dir), url, LinearTrainer())
+    scored = rows_of(score_content(unseen, {"own": model}, F.lit(["own"])))
     assert np.mean([f"/{row['result']['label'].lower()}/" in row["object_key"] for row in scored]) >= 0.9
