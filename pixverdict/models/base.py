@@ -36,7 +36,7 @@ class Model:
 class Trainer(Protocol):
     """A network to train. The library does the batching, the loss, Adam, and the combining of workers.
 
-    ``input_shape`` is that of one input, and ``shard_rows`` the number of inputs that one worker may hold.
+    ``input_shape`` is that of one input, and ``shard_rows`` the number of inputs that a worker may hold at a time.
     """
 
     input_shape: tuple[int, ...]

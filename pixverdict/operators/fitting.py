@@ -1,15 +1,15 @@
 """Fitting many classifiers at once, each on a data set of any size.
 
-A *run* is one classifier to fit. Its samples are packed into shards that fit a worker. A run of one shard does all
-its epochs in one task. Larger runs advance together in cycles:
+A *run* is one classifier to fit. Its samples are put in one order, shuffled or as listed, and dealt in turn to its
+*workers*. Each worker runs mini-batch Adam over its samples, and after every epoch the workers are averaged. With one
+worker, which is the default, that is plain Adam. The number of workers is the caller's choice and never the data's.
 
-* shuffled, a cycle is an epoch, in which every shard trains from the same state and the results are averaged;
-* in listed order, a cycle is one shard, which takes the state over from the shard before it. That is exactly what
-  a single worker would compute.
+A worker holds only one *shard* of its samples at a time. In each *cycle* it trains on one shard and hands its state
+on, even inside a batch, so the size of a shard bounds memory and changes no result. A run of one worker and one shard
+needs no hand-over, and does all its epochs in one task.
 
-Between cycles each run's state is a file in a shared folder, which the tasks read themselves. So the samples are
-shuffled only once, no model is broadcast, and a stopped job resumes after its last cycle. Shards and shuffles depend
-on the data alone, which makes the weights the same on any cluster and after any restart.
+Between cycles the states are files in a shared folder, which the tasks read themselves. So no model is broadcast, and
+a stopped job resumes after its last cycle with the weights of an unbroken one, on any cluster.
 """
 
 from __future__ import annotations
@@ -39,8 +39,6 @@ SETTINGS = ["epochs", "num_classes", "batch_size", "lr"]
 SHARD_STATE = f"{RUN} string, shard bigint, state binary, error string"
 # How much worker state, and that of how many workers, one task may combine.
 COMBINE_BYTES, MAX_FAN_IN = 256 * MIB, 256
-# Shards smaller than this take too few steps in an epoch to be worth a worker of their own.
-MIN_SHARD_ROWS = 512
 
 _REPORTS = "array<struct<epoch:int,n_samples:bigint,n_batches:bigint,loss:double,accuracy:double>>"
 _RUNS = f"{RUN} string, n_samples bigint, epochs int, num_classes int, batch_size int, lr double"
@@ -79,6 +77,7 @@ class _Shard(NamedTuple):
     """A row of the packed samples."""
 
     run_id: str
+    worker: int
     shard: int
     n_shards: int
     epochs: int
@@ -91,54 +90,58 @@ class _Shard(NamedTuple):
 
 @dataclass(frozen=True)
 class _SavedStates:
-    """Each run's state after each number of cycles, or the error that ended it."""
+    """Each worker's state after each number of cycles, or the error that ended it. An epoch ends in worker 0's."""
 
     bucket: Bucket
 
-    def load(self, run: str, cycles: int) -> tuple[bytes | None, str | None]:
+    def load(self, run: str, worker: int, cycles: int) -> tuple[bytes | None, str | None]:
         if not cycles:
             return None, None
-        if (state := self.bucket.get(self._key(run, cycles, "npz"))) is not None:
+        if (state := self.bucket.get(self._key(run, worker, cycles, "npz"))) is not None:
             return state, None
-        return None, self.bucket.read(self._key(run, cycles, "error")).decode()
+        return None, self.bucket.read(self._key(run, worker, cycles, "error")).decode()
 
     def save(self, states: DataFrame, cycles: int, staging: Bucket) -> None:
         def write(rows: Iterator[tuple]) -> None:
-            for run, _, state, error in rows:
-                self.bucket.put(self._key(run, cycles, "error" if error else "npz"), state or error.encode(), staging)
+            for run, worker, state, error in rows:
+                key = self._key(run, worker, cycles, "error" if error else "npz")
+                self.bucket.put(key, state or error.encode(), staging)
 
         run_tasks(states, write)
 
     @staticmethod
-    def _key(run: str, cycles: int, suffix: str) -> str:
-        return f"{hashlib.sha256(run.encode()).hexdigest()}/{cycles}.{suffix}"
+    def _key(run: str, worker: int, cycles: int, suffix: str) -> str:
+        return f"{hashlib.sha256(run.encode()).hexdigest()}/{cycles}-{worker}.{suffix}"
 
 
 @dataclass(frozen=True)
 class Fitter:
-    """Fits ``trainer`` for every run.
+    """Fits ``trainer`` for every run, each on ``workers`` workers whose batches have the run's ``batch_size``.
 
     ``runs`` has ``run_id``, ``n_samples`` and the settings. ``samples`` has ``run_id``, ``sample_id`` (unique in
     its run, and the listed order), ``label`` and ``input``. The result has a row for each run with samples and
     epochs: its packed ``weights`` and its epochs' ``reports``, or the ``error`` that its trainer raised.
-
-    With ``min_shards``, every run goes in cycles, and on that many shards or more if it has the samples for them.
     """
 
     trainer: Trainer
     shuffle: bool = True
     seed: int = 0
-    min_shards: int | None = None
+    workers: int = 1
+
+    def __post_init__(self):
+        if self.workers < 1 or self.trainer.shard_rows < 1:
+            raise ValueError("workers and shard_rows must be at least 1")
 
     @property
     def identity(self) -> str:
         """What, beside the data, decides the weights; saved progress counts only for the same."""
         attributes = getattr(self.trainer, "__dict__", {})
         settings = {name: value for name, value in attributes.items() if isinstance(value, int | float | str | tuple)}
-        return repr((type(self.trainer).__qualname__, settings, self.shuffle, self.seed))
+        return repr((type(self.trainer).__qualname__, settings, self.shuffle, self.seed, self.workers))
 
     def is_large(self) -> Column:
-        limit = 0 if self.min_shards else self.trainer.shard_rows
+        """Whether a run has to go in cycles."""
+        limit = self.trainer.shard_rows if self.workers == 1 else 0
         return (F.col("n_samples") > limit) & (F.col("epochs") > 0)
 
     def fit(self, runs: DataFrame, samples: DataFrame, scratch: Scratch, progress_dir: str) -> DataFrame:
@@ -169,21 +172,20 @@ class Fitter:
                 yield shard.run_id, *(fitted or (None, None)), error
 
         small = runs.where(~self.is_large() & (F.col("epochs") > 0)).select(RUN, *SETTINGS)
-        placed = join_splittable(samples, small, RUN).withColumns({"n_shards": F.lit(1), "shard": F.lit(0)})
-        return map_rows(self._pack(placed), fit_each, _FITTED)
+        alone = {"worker": F.lit(0), "shard": F.lit(0), "n_shards": F.lit(1)}
+        return map_rows(self._pack(self._drawn(samples, small).withColumns(alone)), fit_each, _FITTED)
 
     def fit_large(self, runs: DataFrame, samples: DataFrame, scratch: Scratch, progress_dir: str) -> DataFrame | None:
         """The other runs, or None if there are none. With the same input, it resumes from ``progress_dir``."""
-        needed = F.ceil(F.col("n_samples") / self.trainer.shard_rows)
-        wished = F.least(F.ceil(F.col("n_samples") / MIN_SHARD_ROWS), F.lit(self.min_shards or 1))
-        n_shards = F.greatest(needed, wished).alias("n_shards")
+        per_worker = F.greatest(F.expr(f"n_samples div {self.workers}"), F.lit(1))
+        n_shards = F.ceil(per_worker / self.trainer.shard_rows).alias("n_shards")
         large = runs.where(self.is_large()).select(RUN, "n_samples", n_shards, *SETTINGS)
         # The distinct sizes are few: k different ones take at least k * k / 2 shards.
         cycles_by_size = dict(large.groupBy("n_shards").agg(F.max(self._cycles())).collect())
         if not cycles_by_size:
             return None
-        packed = self._pack(self._assign_shards(join_splittable(samples, large, RUN)))
-        shards = scratch.keep(packed.withColumn("digest", F.xxhash64("*")), *([] if self.shuffle else ["shard"]))
+        packed = self._pack(self._assign_shards(self._drawn(samples, large)))
+        shards = scratch.keep(packed.withColumn("digest", F.xxhash64("*")), "shard")
         digest = shards.agg(F.hex(F.xxhash64(F.bit_xor("digest"), F.lit(self.identity)))).first()[0]
         progress = Folder(scratch.spark, f"{progress_dir}/{digest}")
         saved = _SavedStates(Bucket(f"{progress.uri}/states"))
@@ -194,41 +196,42 @@ class Fitter:
         return self._final_states(large, saved)
 
     def _cycles(self) -> Column:
-        return F.col("epochs") if self.shuffle else F.col("epochs") * F.col("n_shards")
+        return F.col("epochs") * F.col("n_shards")
+
+    def _drawn(self, samples: DataFrame, runs: DataFrame) -> DataFrame:
+        """The samples of these runs with the ``draw`` that, before ``sample_id``, gives their order."""
+        draw = F.xxhash64("sample_id", F.lit(self.seed)) if self.shuffle else F.lit(0)
+        return join_splittable(samples, runs, RUN).withColumn("draw", draw)
 
     def _assign_shards(self, samples: DataFrame) -> DataFrame:
-        if self.shuffle:
-            return samples.withColumn("shard", F.pmod(F.xxhash64("sample_id", F.lit(self.seed)), "n_shards"))
-        numbered = number_rows(samples, [RUN], ["sample_id"], "number")
-        return numbered.withColumn("shard", F.expr("(number - 1) * n_shards div n_samples"))
+        numbered = number_rows(samples, [RUN], ["draw", "sample_id"], "number")
+        worker, shard = (F.col("number") - 1) % self.workers, F.expr("(number - 1) * n_shards div n_samples")
+        return numbered.withColumns({"worker": worker, "shard": shard})
 
     def _pack(self, placed: DataFrame) -> DataFrame:
-        """One row per shard. Each group is bounded by the trainer's ``shard_rows``, give or take the hash's luck."""
-        shard, n_tasks = [RUN, "shard", "n_shards", *SETTINGS], task_count(placed)
+        """One row per shard. Each group holds at most one sample more than the trainer's ``shard_rows``."""
+        shard, n_tasks = [RUN, "worker", "shard", "n_shards", *SETTINGS], max(task_count(placed), self.workers)
         # A run's shards go to consecutive tasks; by hash, some tasks would get several and hold up each cycle.
-        task = F.pmod(F.hash(RUN).cast("bigint") + F.col("shard"), F.lit(n_tasks)).cast("int")
+        task = F.pmod(F.hash(RUN).cast("bigint") + F.col("shard") * self.workers + F.col("worker"), F.lit(n_tasks))
         return (
-            placed.withColumn("task", task)
+            placed.withColumn("task", task.cast("int"))
             .repartitionById(n_tasks, "task")
             .groupBy("task", *shard)
-            .agg(F.sort_array(F.collect_list(F.struct("sample_id", "label", "input"))).alias("samples"))
+            .agg(F.sort_array(F.collect_list(F.struct("draw", "sample_id", "label", "input"))).alias("samples"))
             .select(*shard, F.col("samples.label").alias("labels"), F.col("samples.input").alias("inputs"))
         )
 
     def _train(self, shard: _Shard, state: bytes | None, passes: int) -> Descent:
         descent = Descent(self.trainer, shard.num_classes, shard.batch_size, shard.lr, state)
         inputs = np.frombuffer(b"".join(shard.inputs), np.float32).reshape(-1, *self.trainer.input_shape)
-        labels, order = np.array(shard.labels), slice(None)
         for _ in range(passes):
-            if self.shuffle:
-                order = np.random.default_rng([self.seed, descent.epoch, shard.shard]).permutation(len(labels))
-            descent.feed(inputs[order], labels[order])
-            if self.shuffle or shard.shard == shard.n_shards - 1:
+            descent.feed(inputs, np.array(shard.labels))
+            if shard.shard == shard.n_shards - 1:
                 descent.end_epoch()
         return descent
 
     def _cycle(self, done: int, shards: DataFrame, sizes: list[int], saved: _SavedStates) -> DataFrame:
-        """The state after one more cycle, for the runs that need more than ``done``."""
+        """The states after one more cycle, for the runs that need more than ``done``."""
 
         def advance(shard: _Shard, state: bytes | None) -> bytes:
             return self._train(shard, state, passes=1).save()
@@ -236,14 +239,17 @@ class Fitter:
         def advance_each(rows: Iterator[tuple]) -> Iterator[tuple]:
             load = lru_cache(maxsize=1)(saved.load)
             for shard in map(_Shard._make, rows):
-                state, error = load(shard.run_id, done)
-                yield shard.run_id, shard.shard, *((None, error) if error else attempt(advance, shard, state))
+                state, error = load(shard.run_id, shard.worker if shard.shard else 0, done)
+                yield shard.run_id, shard.worker, *((None, error) if error else attempt(advance, shard, state))
 
-        due = shards.where(self._cycles() > done).select(*_Shard._fields)
-        if self.shuffle:
-            return combine_shards(map_rows(due, advance_each, SHARD_STATE), max(sizes), average, self._fan_in())
         folders = F.col("shard").isin([done % size for size in sizes])
-        return map_rows(due.where(folders & (F.col("shard") == done % F.col("n_shards"))), advance_each, SHARD_STATE)
+        is_due = folders & (F.col("shard") == done % F.col("n_shards")) & (self._cycles() > done)
+        due = shards.where(is_due).select(*_Shard._fields)
+        if self.workers == 1:
+            return map_rows(due, advance_each, SHARD_STATE)
+        ends_epoch = F.col("shard") == F.col("n_shards") - 1
+        ended, going = (map_rows(due.where(part), advance_each, SHARD_STATE) for part in (ends_epoch, ~ends_epoch))
+        return combine_shards(ended, self.workers, average, self._fan_in()).unionByName(going)
 
     def _fan_in(self) -> int:
         state_bytes = len(Descent(self.trainer, num_classes=2, batch_size=1, lr=0).save())
@@ -252,7 +258,7 @@ class Fitter:
     def _final_states(self, runs: DataFrame, saved: _SavedStates) -> DataFrame:
         def unpack(rows: Iterator[tuple]) -> Iterator[tuple]:
             for run, cycles, *settings in rows:
-                state, error = saved.load(run, cycles)
+                state, error = saved.load(run, 0, cycles)
                 descent = None if error else Descent(self.trainer, *settings, state)
                 yield run, descent and pack_arrays(descent.weights), descent and descent.reports(), error
 

@@ -26,8 +26,6 @@ from pixverdict.sources.objects import ObjectSource, fetch_existing
 from pixverdict.sources.scratch import Scratch
 
 JOB_SETTINGS = ["architecture", "epochs", "batch_size", "lr"]
-# Keys per page of a train request; a page stays at a few megabytes.
-PAGE_KEYS = 50_000
 
 
 def run_id(*parts: ColumnOrName) -> Column:
@@ -74,15 +72,20 @@ def listed_items(requests: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def key_pages(images: DataFrame, page_keys: int = PAGE_KEYS) -> DataFrame:
-    """Each job's sorted ``real_keys`` and ``fake_keys``. Past ``page_keys``, the lists go on in a further ``page``."""
-    listed = images.select(JOB, class_index("label").alias("class_index"), "object_key")
+def request_keys(images: DataFrame) -> DataFrame:
+    """Each job's key lists as rows: its sorted real keys and then its fake ones, with ``position`` from 0."""
+    listed = images.select(JOB, "label", class_index("label").alias("class_index"), "object_key")
     numbered = number_rows(listed, [JOB], ["class_index", "object_key"], "number")
-    lists = (
-        F.sort_array(F.collect_list(F.when(F.col("class_index") == index, F.col("object_key")))).alias(f"{label}_keys")
-        for index, label in enumerate(LABELS)
+    return numbered.select(JOB, (F.col("number") - 1).alias("position"), "label", "object_key")
+
+
+def describe_keys(listed: DataFrame) -> DataFrame:
+    """Per job, the lengths of its two lists, and the first and last key of both together."""
+    return listed.groupBy(JOB).agg(
+        *(F.count_if(F.col("label") == label).alias(f"n_{label}") for label in LABELS),
+        F.min_by("object_key", "position").alias("first_key"),
+        F.max_by("object_key", "position").alias("last_key"),
     )
-    return numbered.groupBy(JOB, F.floor((F.col("number") - 1) / page_keys).alias("page")).agg(*lists)
 
 
 def with_inputs(objects: DataFrame, trainer: Trainer) -> DataFrame:
@@ -147,13 +150,12 @@ def review_runs(requests: DataFrame, samples: DataFrame, catalog: DataFrame) ->
 
 
 def train_reviewed(
-    reviewed: DataFrame, samples: DataFrame, trainer: Trainer, bucket: Bucket, scratch: Scratch, progress_dir: str
+    reviewed: DataFrame, samples: DataFrame, fitter: Fitter, bucket: Bucket, scratch: Scratch, progress_dir: str
 ) -> Iterator[DataFrame]:
     """Fit the runs that passed review, save their weights at ``weights_key``, and yield every run's ending.
 
     The endings come in two waves, so that the caller can commit the many quick runs before the few long ones start.
     """
-    fitter = Fitter(trainer)
     accepted = reviewed.where(F.col("outcome").isNull())
     is_large = F.col("outcome").isNull() & fitter.is_large()
 

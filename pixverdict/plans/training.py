@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixverdict.functions.columns import all_finite, first_case, only_if
+from pixverdict.functions.columns import all_finite, first_case
 from pixverdict.functions.keys import MODEL_BUCKET, WEIGHTS_FILE, is_file_path, job_folder
 from pixverdict.functions.scores import class_index, fake_probability
 from pixverdict.models.base import Detector, Trainer
-from pixverdict.models.linear import LINEAR, LinearTrainer
+from pixverdict.models.linear import LINEAR
 from pixverdict.operators import training as ops
 from pixverdict.operators.fitting import RUN, Fitter
 from pixverdict.operators.head import fit_head
@@ -33,9 +33,8 @@ from pixverdict.sources.scratch import Scratch, scratch_tables
 from pixverdict.sources.tables import read_table, small_table
 from pixverdict.sources.workspace import Workspace
 
-# In listed order a job's shards can only run one after the other, so fewer and larger ones are faster.
-LINEAR_IN_ORDER = LinearTrainer(shard_rows=32_768)
 SHARED_MODEL = "all-jobs"
+SHARED_WORKERS = 8
 
 
 def validate_architectures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,32 +44,25 @@ def validate_architectures(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.check_architectures(jobs, catalog).select(JOB, "architecture", "verdict", "num_classes", status)
 
 
-def build_train_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, page_keys: int = ops.PAGE_KEYS
-) -> DataFrame:
-    """Admit the requested jobs that have prepared images: write their ``train_requests`` and mark them TRAINING.
+def build_train_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Admit the requested jobs that have prepared images: write their requests and mark them TRAINING.
 
-    A request is one row, unless its job has more than ``page_keys`` images; then its lists go on in further pages.
+    A request is one row of ``train_requests``, with its settings and counts. Its lists, which may be of any length,
+    are the job's rows of ``train_request_keys``.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     jobs, settings = workspace.table("training_jobs"), ["tenant_id", *ops.JOB_SETTINGS]
     asked = ops.requested_runs(workspace.table("api_calls")).join(jobs.select(JOB, *settings), JOB, "left")
-    images = prepared_images(workspace.objects().select("object_key"), asked.select(JOB, "tenant_id"))
     with workspace.transaction() as tx:
-        tx.replace("train_requests", asked.join(ops.key_pages(images, page_keys), JOB))
-        started = ops.started_jobs(tx.written("train_requests").where(F.col("page") == 0))
-        tx.replace("training_jobs", merge_changes(jobs, started, JOB))
-    listed = F.concat("real_keys", "fake_keys")
-    lists = workspace.read("train_requests").groupBy(JOB).agg(
-        *(F.sum(F.array_size(f"{label}_keys")).alias(f"n_{label}") for label in LABELS),
-        F.min_by(F.element_at(listed, 1), "page").alias("first_key"),
-        F.max_by(F.element_at(listed, -1), "page").alias("last_key"),
-    )
-    submitted = F.col("first_key").isNotNull()
-    outcome = first_case(unknown_job=F.col("tenant_id").isNull(), submitted=submitted).otherwise("no_images")
-    return asked.join(lists, JOB, "left").select(
-        JOB, outcome.alias("outcome"), *only_if(submitted, *settings, *lists.columns[1:], RUN)
-    )
+        images = prepared_images(workspace.objects().select("object_key"), asked.select(JOB, "tenant_id"))
+        tx.replace("train_request_keys", ops.request_keys(images))
+        lists = ops.describe_keys(tx.written("train_request_keys"))
+        tx.replace("train_requests", asked.join(lists, JOB).select(JOB, *settings, *lists.columns[1:], RUN))
+        tx.replace("training_jobs", merge_changes(jobs, ops.started_jobs(tx.written("train_requests")), JOB))
+    requests = workspace.read("train_requests")
+    outcome = first_case(unknown_job=F.col("unknown"), submitted=F.col(RUN).isNotNull()).otherwise("no_images")
+    answered = asked.select(JOB, F.col("tenant_id").isNull().alias("unknown")).join(requests, JOB, "left")
+    return answered.select(JOB, outcome.alias("outcome"), *requests.columns[1:])
 
 
 def training_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +91,7 @@ def _train_jobs(workspace: Workspace, runs: DataFrame, images: DataFrame, traine
             started = ops.started_jobs(reviewed.where(F.col("n_samples") > 0))
             tx.replace("training_jobs", merge_changes(workspace.table("training_jobs"), started, JOB))
         bucket = workspace.bucket(MODEL_BUCKET)
-        for endings in ops.train_reviewed(reviewed, samples, trainer, bucket, scratch, workspace.progress_dir):
+        for endings in ops.train_reviewed(reviewed, samples, Fitter(trainer), bucket, scratch, workspace.progress_dir):
             with workspace.transaction() as tx:
                 tx.append("training_runs", endings.drop("reports"))
                 tx.append("epoch_reports", endings.select(JOB, RUN, F.inline("reports")))
@@ -181,7 +173,7 @@ def archives_to_models(
 
 
 def train_in_listed_order(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trainer: Trainer = LINEAR_IN_ORDER
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trainer: Trainer = LINEAR
 ) -> DataFrame:
     """Train each job without shuffling, real images before fake ones, for a loss curve that can be reproduced."""
     workspace = Workspace(spark, data_dir, out_dir)
@@ -219,14 +211,15 @@ def train_one_large_classifier(
     epochs: int = 5,
     batch_size: int = 16,
     lr: float = 0.001,
-    min_shards: int = 64,
+    workers: int = SHARED_WORKERS,
 ) -> DataFrame:
     """Fit one classifier on the images of all jobs together, across the cluster, and report each epoch.
 
+    ``workers`` train side by side, each on its share of the images, and are averaged after every epoch.
     A stopped run resumes after its last finished epoch and ends with the weights of an unbroken one.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    _train_shared_model(workspace, Fitter(trainer, min_shards=min_shards), epochs, batch_size, lr)
+    _train_shared_model(workspace, Fitter(trainer, workers=workers), epochs, batch_size, lr)
     return workspace.read("shared_model_epochs").drop("n_batches")
 
 
@@ -238,10 +231,11 @@ def train_save_and_score(
     epochs: int = 5,
     batch_size: int = 16,
     lr: float = 0.005,
+    workers: int = SHARED_WORKERS,
 ) -> DataFrame:
     """Train one classifier on all prepared images, save it, and score every decodable object from the saved file."""
     workspace = Workspace(spark, data_dir, out_dir)
-    _train_shared_model(workspace, Fitter(trainer), epochs, batch_size, lr)
+    _train_shared_model(workspace, Fitter(trainer, workers=workers), epochs, batch_size, lr)
     model = stored_model(workspace.bucket(MODEL_BUCKET), f"{SHARED_MODEL}/{WEIGHTS_FILE}", trainer)
     objects, jobs = workspace.objects(), workspace.table("training_jobs").select(JOB, "tenant_id")
     labelled = prepared_images(objects.select("object_key"), jobs)

@@ -12,7 +12,7 @@ from pixverdict.functions.keys import MODEL_BUCKET
 from pixverdict.models.base import Detector, Model, Trainer
 from pixverdict.models.linear import LINEAR
 from pixverdict.operators import messages, preparation, scoring, training
-from pixverdict.operators.fitting import RUN
+from pixverdict.operators.fitting import RUN, Fitter
 from pixverdict.operators.messages import MESSAGE_KEY
 from pixverdict.operators.partitioning import join_splittable
 from pixverdict.operators.preparation import ORDER
@@ -117,12 +117,14 @@ def train_request_stream(
     feed: Feed = DRAIN,
     trainer: Trainer = LINEAR,
     objects_dir: str | None = None,
+    workers: int = 1,
 ) -> DataFrame:
     """Fit one classifier for each train request, on the images that it lists.
 
-    Weights go to ``models/requests/<msg_id>``, and every epoch's metrics to the table ``epoch_reports``.
+    Weights go to ``models/requests/<msg_id>``, and every epoch's metrics to the table ``epoch_reports``. With several
+    ``workers``, each request is shared among that many, which are averaged after every epoch.
     """
-    workspace = Workspace(spark, data_dir, out_dir)
+    workspace, fitter = Workspace(spark, data_dir, out_dir), Fitter(trainer, workers=workers)
     columns = ["msg_id", JOB, "outcome", "n_real", "n_fake", "loss", "accuracy"]
 
     def train(batch: DataFrame, tx: Transaction) -> None:
@@ -134,7 +136,7 @@ def train_request_stream(
             runs = requests.drop("real_keys", "fake_keys")
             reviewed = scratch.keep(training.review_runs(runs, samples, workspace.table("model_catalog")))
             bucket, ended = workspace.bucket(MODEL_BUCKET), training.incomplete_requests(parsed)
-            for endings in training.train_reviewed(reviewed, samples, trainer, bucket, scratch, workspace.progress_dir):
+            for endings in training.train_reviewed(reviewed, samples, fitter, bucket, scratch, workspace.progress_dir):
                 ended = endings.unionByName(ended, allowMissingColumns=True)
             tx.append("trained_requests", ended.select(*columns, RUN, "epochs", "result_url", "error_msg"))
             tx.append("epoch_reports", ended.select(JOB, RUN, F.inline("reports")))

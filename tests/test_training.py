@@ -37,7 +37,7 @@ def expected_outcome(folder: str, settings: dict, images: list) -> str:
     return "bad_image" if any(image is None for image in images) else "trained"
 
 
-def assert_learns(runs: list[tuple[dict, dict]]) -> None:
+def assert_learns(runs: list[tuple[dict, dict]], has_long_runs: bool = True) -> None:
     """Metrics exist exactly where training happened, and runs with enough data and steps are accurate."""
     accuracies = []
     for row, job in runs:
@@ -47,10 +47,11 @@ def assert_learns(runs: list[tuple[dict, dict]]) -> None:
             size = row["n_real"] + row["n_fake"]
             if size >= 60 and -(-size // job["batch_size"]) * job["epochs"] >= 40:
                 accuracies.append(row["accuracy"])
+    assert bool(accuracies) == has_long_runs
     assert not accuracies or np.mean(accuracies) >= 0.8
 
 
-def test_requested_jobs_are_trained_or_refused(spark, any_dir, out_dir):
+def test_requested_jobs_are_trained_or_refused(spark, any_dir, data_dir, out_dir):
     jobs = {job[JOB]: job for job in read_rows(any_dir, "training_jobs")}
     starts = [call[JOB] for call in read_rows(any_dir, "api_calls") if call["route"] == "start_training"]
     pixels, prepared = brute.stored_pixels(any_dir), brute.prepared(any_dir)
@@ -68,12 +69,12 @@ def test_requested_jobs_are_trained_or_refused(spark, any_dir, out_dir):
         if row["loss"] is not None:
             assert merged[name]["metrics"] == dict(loss=row["loss"], accuracy=row["accuracy"], epochs=job["epochs"])
             assert Bucket.at(spark, out_dir).has(merged[name]["result_url"])
-    assert_learns([(row, jobs[name]) for name, row in report.items()])
+    assert_learns([(row, jobs[name]) for name, row in report.items()], any_dir == data_dir)
     epochs = {(name, epoch) for name, row in report.items() if row["loss"] for epoch in range(jobs[name]["epochs"])}
     assert set(by_key(store.read("epoch_reports"), JOB, "epoch")) == epochs
 
 
-def test_each_train_request_is_trained_or_refused(spark, any_dir):
+def test_each_train_request_is_trained_or_refused(spark, any_dir, data_dir):
     pixels = brute.stored_pixels(any_dir)
     requests = {n: request for n, request in brute.requests(any_dir, "train-topic").items() if JOB in request}
     report = by_key(train_request_stream(spark, any_dir), "msg_id")
@@ -86,7 +87,7 @@ def test_each_train_request_is_trained_or_refused(spark, any_dir):
             outcome = expected_outcome(any_dir, request, [pixels.get(key) for keys in lists for key in keys])
         lengths = [None if keys is None else len(keys) for keys in lists]
         assert list(report[msg_id].values())[1:5] == [request[JOB], outcome, *lengths]
-    assert_learns([(report[msg_id], request) for msg_id, request in requests.items()])
+    assert_learns([(report[msg_id], request) for msg_id, request in requests.items()], any_dir == data_dir)
 
 
 def test_archives_become_models_and_a_restart_repeats_nothing(spark, data_dir, out_dir):
@@ -140,6 +141,24 @@ def test_handing_a_run_from_shard_to_shard_changes_nothing(spark, three_jobs):
     assert_same_rows(relayed, training.train_in_listed_order(spark, three_jobs))
 
 
+def saved_weights(out_dir) -> dict[str, np.ndarray]:
+    files = Path(out_dir, "models").rglob("*.npz")
+    return {str(path.relative_to(out_dir)): unpack_arrays(path.read_bytes())["weight"] for path in files}
+
+
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [(training.train_prepared_jobs, {}), (training.train_one_large_classifier, dict(epochs=2, workers=3))],
+    ids=["batches larger than a shard", "several workers"],
+)
+def test_the_size_of_a_shard_changes_no_weight(spark, three_jobs, tmp_path, job, options):
+    sizes = (16, 4096)
+    reports = [job(spark, three_jobs, str(tmp_path / str(rows)), LinearTrainer(rows), **options) for rows in sizes]
+    assert_same_rows(*reports)
+    in_small_shards, in_one = (saved_weights(tmp_path / str(rows)) for rows in sizes)
+    assert in_one and in_small_shards == {name: pytest.approx(values, abs=1e-9) for name, values in in_one.items()}
+
+
 def test_images_in_a_folder_tree_train_the_same_models(spark, three_jobs, tmp_path):
     write_objects(read_table(spark, three_jobs, "image_objects"), Bucket.at(spark, tmp_path / "tree"))
     from_files = training.train_prepared_jobs(spark, three_jobs, objects_dir=str(tmp_path / "tree"))
@@ -206,11 +225,11 @@ def test_an_error_in_the_users_trainer_fails_only_that_job(spark, three_jobs, sh
     assert statuses == dict(large="FAILED", wide="COMPLETED", small="COMPLETED")
 
 
-@pytest.mark.parametrize("shard_rows", [100, 2048])
-def test_one_large_classifier_learns_on_few_or_many_shards(spark, data_dir, shard_rows):
+@pytest.mark.parametrize("workers", [1, 8])
+def test_one_large_classifier_learns_on_few_or_many_workers(spark, data_dir, workers):
     features = brute.stored_features(data_dir)
     size = sum(features[key] is not None for listed in brute.prepared(data_dir).values() for key, _ in listed)
-    report = by_key(training.train_one_large_classifier(spark, data_dir, trainer=LinearTrainer(shard_rows)), "epoch")
+    report = by_key(training.train_one_large_classifier(spark, data_dir, workers=workers), "epoch")
     assert {epoch: row["n_samples"] for epoch, row in report.items()} == dict.fromkeys(range(5), size)
     assert report[4]["loss"] < report[0]["loss"] and report[4]["accuracy"] >= 0.8
 
@@ -234,12 +253,14 @@ def test_saved_weights_explain_every_score(spark, data_dir, out_dir):
     assert np.mean([row["label"].lower() == row["true_label"] for row in report.values() if row["true_label"]]) >= 0.85
 
 
-def test_long_key_lists_continue_on_further_pages(spark, three_jobs, out_dir):
-    paged = training.build_train_requests(spark, three_jobs, out_dir, page_keys=7)
-    assert_same_rows(paged, training.build_train_requests(spark, three_jobs))
-    pages = rows_of(Store(spark, out_dir).read("train_requests").where(F.col(JOB) == "large").orderBy("page"))
-    listed = [key for page in pages for key in page["real_keys"] + page["fake_keys"]]
-    assert len(pages) == 6 and listed == [key for key, _ in brute.prepared(three_jobs)["large"]]
+def test_a_request_is_one_row_and_its_keys_are_ordered_rows(spark, three_jobs, out_dir, tuned):
+    tuned({"spark.pixverdict.blockRows": 4})
+    training.build_train_requests(spark, three_jobs, out_dir)
+    store = Store(spark, out_dir)
+    counts = {job: (row["n_real"], row["n_fake"]) for job, row in by_key(store.read("train_requests"), JOB).items()}
+    assert counts == dict(large=(20, 20), wide=(10, 10), small=(3, 3))
+    listed = store.read("train_request_keys").where(F.col(JOB) == "large").select("position", "object_key")
+    assert sorted(listed.collect()) == list(enumerate(key for key, _ in brute.prepared(three_jobs)["large"]))
 
 
 def test_the_head_equals_full_batch_adam(spark, data_dir):
