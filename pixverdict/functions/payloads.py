@@ -18,8 +18,8 @@ _FITTING = {
     "int": "BIGINT",
     "double": "BIGINT|DECIMAL.*|DOUBLE",
     "boolean": "BOOLEAN",
-    "array<string>": "ARRAY<(STRING|VOID)>",
 }
+_LIST = "array<string>"
 
 
 def encode_payload(*fields: ColumnOrName) -> Column:
@@ -57,14 +57,20 @@ def decode_payload(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
     A field is null if it is absent or of another type: strings, numbers and booleans never convert. Other fields
     are ignored, and of a repeated field the last counts.
     """
-    untyped = to_ddl(dict.fromkeys(fields, "variant"))
-
-    def typed(value: Column, data_type: str) -> Column:
-        fits = F.schema_of_variant(value).rlike(f"^({_FITTING[data_type]})$")
-        return F.when(fits, F.try_variant_get(value, "$", data_type))
+    # A variant is limited in size and a list is not, so a list is read as one variant per element.
+    untyped = to_ddl({name: "array<variant>" if kind == _LIST else "variant" for name, kind in fields.items()})
+
+    def typed(raw: Column, name: str) -> Column:
+        if fields[name] == _LIST:
+            # A repeated field that is no list leaves the earlier list standing, so the last one's text is consulted.
+            is_last = F.from_json(text, to_ddl({name: "string"}))[name].startswith("[")
+            fits = F.forall(raw[name], lambda element: F.schema_of_variant(element).isin("STRING", "VOID"))
+            return F.when(fits & is_last, raw[name].cast(_LIST))
+        fits = F.schema_of_variant(raw[name]).rlike(f"^({_FITTING[fields[name]]})$")
+        return F.when(fits, F.try_variant_get(raw[name], "$", fields[name]))
 
     def record(raw: Column) -> Column:
-        return F.when(raw.isNotNull(), F.struct(*(typed(raw[name], fields[name]).alias(name) for name in fields)))
+        return F.when(raw.isNotNull(), F.struct(*(typed(raw, name).alias(name) for name in fields)))
 
     return let(_whole_object(text, f"struct<{untyped}>", _STANDARD_JSON), record)
 

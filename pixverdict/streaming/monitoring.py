@@ -25,7 +25,11 @@ MAX_CLOCK_LEAD = timedelta(hours=1)
 def model_health_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = DRAIN, max_lateness: str | None = None
 ) -> DataFrame:
-    """Track per model and hour of scoring how many images fail, are called fake or arrive late."""
+    """Track per model and hour of scoring how many images fail, are called fake or arrive late.
+
+    Every result counts, unless ``max_lateness`` is given. Then results later than that are left out, and so are those
+    whose scorer's clock was over an hour ahead of their arrival.
+    """
     workspace = Workspace(spark, data_dir, out_dir)
 
     def record(hours: DataFrame, tx: Transaction) -> None:
