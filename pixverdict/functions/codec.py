@@ -21,10 +21,13 @@ from pixverdict.runtime import artifact_folder
 from pixverdict.schemas import IMAGE
 
 JPEG_QUALITY = 75
+# How the error begins for an image that may be sound, but whose pixels no row can hold.
+TOO_LARGE = "image too large"
 
 _FUNCTIONS = {
     "pixverdict_decode": ("pixverdict.ImageCodec$Decode", f"struct<format:string,image:{IMAGE},error:string>"),
     "pixverdict_encode_jpeg": ("pixverdict.ImageCodec$EncodeJpeg", "binary"),
+    "pixverdict_crop": ("pixverdict.ImageCodec$Crop", IMAGE),
 }
 
 _registered: weakref.WeakSet = weakref.WeakSet()

@@ -14,7 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from pixverdict.functions import pixels as px
-from pixverdict.functions.columns import ColumnOrName, col, let
+from pixverdict.functions.boxes import CORNERS
+from pixverdict.functions.codec import register_codec
+from pixverdict.functions.columns import ColumnOrName, col
 from pixverdict.runtime import ship_package
 from pixverdict.schemas import IMAGE
 
@@ -69,16 +71,8 @@ def resize(image: ColumnOrName, size: int = px.INPUT_SIZE) -> Column:
 
 def crop(image: ColumnOrName, box: ColumnOrName) -> Column:
     """Rows y1 to y2 and columns x1 to x2, ends excluded. The box must be clamped and not empty."""
-    image, box = col(image), col(box)
-    width = box["x2"] - box["x1"]
-
-    def lines(data: Column) -> Column:
-        starts = F.sequence(box["y1"] * image["width"], (box["y2"] - 1) * image["width"], image["width"])
-        return F.transform(starts, lambda start: F.hex(F.substring(data, (start + box["x1"]) * 3 + 1, width * 3)))
-
-    # Bound once, as each access to the field copies all pixels. Spark joins an array only as text, hence the hex.
-    data = F.unhex(F.array_join(let(image["data"], lines), ""))
-    return F.struct((box["y2"] - box["y1"]).alias("height"), width.alias("width"), data.alias("data"))
+    register_codec(SparkSession.active())
+    return F.call_function("pixverdict_crop", col(image), F.struct(*(col(box)[name].cast("int") for name in CORNERS)))
 
 
 def channel_means(image: ColumnOrName) -> Column:

@@ -12,8 +12,10 @@ MODEL_BUCKET = "models"
 MANIFEST_FILE = "result.json"
 WEIGHTS_FILE = "model.npz"
 IMAGE_SUFFIXES = (".jpg", ".jpeg", ".png")
-# What Linux allows for a file name, and for a path if 256 bytes are left for the root folder.
-MAX_NAME_BYTES, MAX_PATH_BYTES = 255, 3839
+# What common file systems allow for one name.
+MAX_NAME_BYTES = 255
+# A manifest of a task with a longer id is stored under a stand-in, as object stores allow keys of 1,024 bytes.
+MAX_TASK_PATH_BYTES = 768
 
 
 def make_id(prefix: str, submission: ColumnOrName, digits: int = 12) -> Column:
@@ -80,7 +82,7 @@ def is_file_name(segment: ColumnOrName) -> Column:
 
 def is_file_path(key: ColumnOrName) -> Column:
     """Whether a key can be the path of a file below a root folder."""
-    return F.forall(F.split(key, "/"), is_file_name) & (F.octet_length(key) <= MAX_PATH_BYTES)
+    return F.forall(F.split(key, "/"), is_file_name)
 
 
 def as_file_name(segment: ColumnOrName) -> Column:
@@ -94,7 +96,8 @@ def manifest_path(task: ColumnOrName) -> Column:
     """Where a manifest is stored: at its key, unless that is no file path or might run through another manifest."""
     task = col(task)
     clear = ~task.startswith("~") & ~F.array_contains(F.split(task, "/"), MANIFEST_FILE)
-    return manifest_key(F.when(is_file_path(task) & clear, task).otherwise(_stand_in(task)))
+    fits = is_file_path(task) & (F.octet_length(task) <= MAX_TASK_PATH_BYTES)
+    return manifest_key(F.when(fits & clear, task).otherwise(_stand_in(task)))
 
 
 def _stand_in(text: Column) -> Column:

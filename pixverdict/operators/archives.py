@@ -6,54 +6,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixverdict.functions.columns import first_case
-from pixverdict.functions.keys import IMAGE_SUFFIXES, base_name, is_image_name
+from pixverdict.functions.keys import base_name, is_image_name
 from pixverdict.functions.payloads import decode_entries
 from pixverdict.operators.objects import LABELS
-from pixverdict.operators.partitioning import compute_once
+from pixverdict.operators.partitioning import compute_once, join_splittable
+from pixverdict.sources.archives import LABEL_FILE
 
-LABEL_FILE = "labels.json"
 
-
-def is_label_file(path: str) -> bool:
-    return path == LABEL_FILE
-
-
-def is_label_file_or_image(path: str) -> bool:
-    return is_label_file(path) or path.endswith(IMAGE_SUFFIXES)
-
-
-def _facts_by_name(unpacked: DataFrame) -> DataFrame:
+def _facts_by_name(members: DataFrame) -> DataFrame:
     """Each row at ``position`` 0, and after a label file each ``entry`` in it, with the ``filename`` that it is about.
 
     The label file itself comes twice: under its name as a member, and under null for its archive's verdict.
     """
     holds_labels = F.col("member_path") == LABEL_FILE
-    parsed = compute_once(unpacked, entries=F.when(holds_labels, decode_entries("content")))
+    parsed = compute_once(members, entries=F.when(holds_labels, decode_entries("labels")))
     itself = F.array(F.lit(None).cast(parsed.schema["entries"].dataType.elementType))
-    # The label file's text and list are let go first, or each of its entries would carry a copy of them.
     slim = parsed.withColumns(
         {
-            "content": F.when(~holds_labels, F.col("content")),
             "labels_valid": F.when(holds_labels, F.col("entries").isNotNull()),
             "entries": F.coalesce(F.concat(itself, "entries"), itself),
         }
     )
-    facts = slim.select(*unpacked.columns, "labels_valid", F.posexplode_outer("entries").alias("position", "entry"))
+    each_entry = F.posexplode_outer("entries").alias("position", "entry")
+    facts = slim.select(*slim.drop("labels", "entries").columns, each_entry)
     name = F.coalesce("entry.key", base_name("member_path"))
     names = F.when(holds_labels & (F.col("position") == 0), F.array(name, F.lit(None))).otherwise(F.array(name))
     return facts.withColumn("filename", F.explode(names))
 
 
-def index_archives(unpacked: DataFrame) -> DataFrame:
+def index_archives(members: DataFrame) -> DataFrame:
     """One row per archive and name, be that a member's base name or a name in the label file.
 
-    ``label`` is the last one listed for the name. ``image_paths`` are the ``n_images`` image members that bear it;
-    ``source`` is the one with the greatest path, whose bytes stand for all. ``n_others`` counts other members.
+    ``label`` is the last one listed for the name. ``n_images`` image members bear it; ``source`` is the one with the
+    greatest path, whose bytes stand for all. ``n_others`` counts other members.
     One more row per archive, with a null ``filename``, has its ``problem``: ``bad_archive``, ``no_labels``,
     ``bad_labels`` or null.
-
-    Members and label entries meet in one aggregation, so each archive is unpacked once, and that same shuffle
-    spreads a large archive over the cluster.
     """
     is_entry = F.col("position") > 0
     image_path = F.when(~is_entry & is_image_name("member_path"), F.col("member_path"))
@@ -61,15 +48,13 @@ def index_archives(unpacked: DataFrame) -> DataFrame:
     labels_valid = F.max("labels_valid")
     problem = first_case(bad_archive=~F.min("readable"), no_labels=labels_valid.isNull(), bad_labels=~labels_valid)
     return (
-        _facts_by_name(unpacked)
+        _facts_by_name(members)
         .groupBy("archive_key", "filename")
         .agg(
             F.max_by(F.coalesce("entry.value", F.lit("null")), F.when(is_entry, F.col("position"))).alias("label"),
             F.count(image_path).alias("n_images"),
             F.count_if(is_other).alias("n_others"),
-            # These paths all came out of one input value, so the list is smaller than that was.
-            F.collect_list(image_path).alias("image_paths"),
-            F.max_by(F.struct(image_path.alias("path"), "n_bytes", "content"), image_path).alias("source"),
+            F.max_by(F.struct(image_path.alias("path"), "n_bytes", "member"), image_path).alias("source"),
             F.when(F.col("filename").isNull(), problem).alias("problem"),
         )
     )
@@ -86,15 +71,17 @@ def listed_labels(index: DataFrame) -> DataFrame:
     return listed.select("archive_key", "filename", "label", "problem")
 
 
-def labelled_members(index: DataFrame) -> DataFrame:
+def image_members(members: DataFrame) -> DataFrame:
+    """``archive_key``, ``member_path`` and ``filename`` of the members that are named like images."""
+    images = members.where(is_image_name("member_path"))
+    return images.select("archive_key", "member_path", base_name("member_path").alias("filename"))
+
+
+def labelled_members(members: DataFrame) -> DataFrame:
     """One row per image member that has a label."""
-    return index.where(is_item()).select(
-        "archive_key",
-        F.explode("image_paths").alias("member_path"),
-        "filename",
-        "label",
-        F.col("source.path").alias("source_path"),
-        "source.n_bytes",
+    items = index_archives(members).where(is_item())
+    return join_splittable(image_members(members), items, ["archive_key", "filename"]).select(
+        "archive_key", "member_path", "filename", "label", F.col("source.path").alias("source_path"), "source.n_bytes"
     )
 
 

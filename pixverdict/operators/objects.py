@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pixverdict.functions import keys
 from pixverdict.functions.columns import first_case
-from pixverdict.operators.partitioning import broadcast_if_it_fits
+from pixverdict.operators.partitioning import join_splittable
 
 LABELS = ("real", "fake")
 
@@ -35,7 +35,7 @@ def cropped_objects(objects: DataFrame, jobs: DataFrame) -> DataFrame:
         .withColumn("name", F.substr(rest, F.length("label") + 2))
     )
     folders = jobs.withColumn("_folder", keys.job_folder("tenant_id", "training_job_id"))
-    return placed.join(broadcast_if_it_fits(folders, objects), "_folder").drop("_folder", "_depth")
+    return join_splittable(placed, folders, "_folder").drop("_folder", "_depth")
 
 
 def prepared_images(objects: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -48,17 +48,16 @@ def task_inputs(objects: DataFrame, tasks: DataFrame) -> DataFrame:
     key = F.col("object_key")
     inputs = objects.where(key.startswith("tenants/") & key.rlike("^tenants/[^/]*/tasks/[^/]*/input/"))
     inputs = inputs.withColumn("task_id", keys.base_name(F.substring_index(key, "/", 4)))
-    return inputs.join(broadcast_if_it_fits(tasks, objects), "task_id")
+    return join_splittable(inputs, tasks, "task_id")
 
 
 def storage_use(objects: DataFrame) -> DataFrame:
     """Objects and bytes by the tenant and the kind of object that the keys name."""
     parts = keys.key_parts("object_key")
-    size = F.octet_length("content").cast("bigint")
     return objects.groupBy(parts["key_tenant"].alias("tenant_id"), parts["kind"].alias("kind")).agg(
         F.count("*").alias("n_objects"),
-        F.sum(size).alias("n_bytes"),
-        F.max(size).alias("max_bytes"),
+        F.sum("n_bytes").alias("n_bytes"),
+        F.max("n_bytes").alias("max_bytes"),
         F.max("modified_at").alias("last_modified_at"),
     )
 
@@ -97,7 +96,4 @@ def storable_as_files(objects: DataFrame) -> DataFrame:
     segments = F.split("object_key", "/")
     parents = F.transform(segments, lambda _, depth: F.array_join(F.slice(segments, 1, depth), "/"))
     folders = objects.select(F.explode(parents).alias("object_key")).distinct()
-    # Nearly always empty, unlike the list of all folders, so the content need not be shuffled.
-    clashes = objects.select("object_key").join(folders, "object_key", "left_semi")
-    valid = objects.where(keys.is_file_path("object_key"))
-    return valid.join(broadcast_if_it_fits(clashes, objects), "object_key", "left_anti")
+    return objects.where(keys.is_file_path("object_key")).join(folders, "object_key", "left_anti")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -12,14 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pixverdict.runtime import setting, ship_package
-from pixverdict.sources.files import Bucket
+from pixverdict.runtime import ship_package
 
 MIB = 1 << 20
 # Input per task for work on images and archives, and the least worth a task for work on records.
 TASK_BYTES, RECORD_TASK_BYTES = 32 * MIB, 2 * MIB
 MAX_TASKS = 200_000
-LARGE_BYTES, BROADCAST_BYTES = 1024 * MIB, 128 * MIB
+MAX_PUSHED_KEYS = 64
 # A Python task hands its rows on when they hold this many bytes, or are this many.
 BATCH_BYTES = 16 * MIB
 BATCH_ROWS = 8192
@@ -79,17 +80,21 @@ def deal_out(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(task_count(df, task_bytes=MIB), *keys)
 
 
-def broadcast_if_it_fits(side: DataFrame, against: DataFrame | Bucket) -> DataFrame:
-    """Spare a large table of image bytes its shuffle, if the other side of the join measures small enough.
+def is_among(column: str, values: Iterable) -> Column:
+    """Like ``isin``, in a form by which a Parquet scan skips all that lies between the values."""
+    tests = [F.col(column) == value for value in values] or [F.lit(False)]
+    while len(tests) > 1:
+        tests = [reduce(operator.or_, tests[start : start + 2]) for start in range(0, len(tests), 2)]
+    return tests[0]
 
-    Otherwise both sides are shuffled, with hot keys split. What comes out of a bucket always counts as large: Spark
-    would estimate it from the keys alone, and might broadcast the bytes.
-    """
-    spark = side.sparkSession
-    if isinstance(against, DataFrame) and scans_less_than(against, setting(spark, "largeTableBytes", LARGE_BYTES)):
-        return side
-    measured = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return side.hint("broadcast" if measured <= setting(spark, "broadcastBytes", BROADCAST_BYTES) else "merge")
+
+def only_keys(table: DataFrame, probe: DataFrame, column: str) -> DataFrame:
+    """The rows of ``table`` whose ``column`` occurs in ``probe``. A few such values are pushed down to its scan."""
+    wanted = probe.select(column).dropna().distinct()
+    few = [value for value, in wanted.limit(MAX_PUSHED_KEYS + 1).collect()]
+    if len(few) <= MAX_PUSHED_KEYS:
+        return table.where(is_among(column, few))
+    return join_splittable(table, wanted, column, "left_semi")
 
 
 def within_range(table: DataFrame, probe: DataFrame, column: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Dataset preparation: crop each labelled image to its largest face, and fail jobs that lose too many.
 
-The unit of work is an *order*: a job with its tenant, the archive to open and whether to crop.
+The unit of work is an *order*: a job with its tenant, the archive to open and whether to crop. Orders, labels and
+boxes are joined on names alone. Then one stage extracts, decodes, crops and encodes, so no image is ever shuffled.
 """
 
 from __future__ import annotations
@@ -10,18 +11,20 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixverdict.functions import images
+from pixverdict.functions import codec, images
 from pixverdict.functions.boxes import box_outcome, clamp_box, largest_box
 from pixverdict.functions.columns import ColumnOrName, first_case
 from pixverdict.functions.keys import prepared_key
 from pixverdict.models.base import Detector, attempt
-from pixverdict.operators.archives import LABEL_FILE, index_archives, is_item, is_label_file_or_image
+from pixverdict.operators.archives import index_archives, is_item
 from pixverdict.operators.images import decodable, decode_content, encode_images
-from pixverdict.operators.objects import LABELS
-from pixverdict.operators.partitioning import broadcast_if_it_fits, compute_once, join_splittable, spread
+from pixverdict.operators.objects import LABELS, storable_as_files
+from pixverdict.operators.partitioning import compute_once, join_splittable
 from pixverdict.schemas import BOXES, JOB
-from pixverdict.sources.archives import unpack_named
-from pixverdict.sources.objects import ObjectSource
+from pixverdict.sources.archives import LABEL_FILE, MAX_CELL_BYTES, extract_members, list_members
+from pixverdict.sources.cells import place
+from pixverdict.sources.objects import ObjectStore
+from pixverdict.sources.scratch import Scratch
 
 ORDER = [JOB, "tenant_id", "zip_path", "face_based"]
 SKIP_THRESHOLD = 0.5
@@ -75,53 +78,77 @@ def gate_from_detections(jobs: DataFrame, detections: DataFrame, threshold: floa
     )
 
 
-def open_orders(orders: DataFrame, archives: ObjectSource) -> DataFrame:
-    """For each order whose archive exists, the index rows of its items, with ``content``, and of the archive itself."""
-    paths = orders.select(F.col("zip_path").alias("object_key")).distinct()
-    index = index_archives(unpack_named(paths, archives, is_label_file_or_image))
-    rows = index.where(is_item() | F.col("filename").isNull()).withColumn("content", F.col("source.content"))
-    rows = rows.withColumnRenamed("archive_key", "zip_path").drop("source", "n_others")
-    return rows.join(broadcast_if_it_fits(orders.select(*ORDER), archives), "zip_path")
+def list_ordered(orders: DataFrame, archives: ObjectStore) -> DataFrame:
+    """The members of the archives that the orders name."""
+    return list_members(archives.locate(orders.selectExpr("zip_path AS object_key").dropna().distinct()), archives)
 
 
-def detect_faces(orders: DataFrame, archives: DataFrame, detector: Detector) -> DataFrame:
+def open_orders(orders: DataFrame, members: DataFrame) -> DataFrame:
+    """For each order whose archive exists, the index rows of its items, with their ``member``, and of the archive."""
+    rows = index_archives(members).where(is_item() | F.col("filename").isNull())
+    columns = ["filename", "label", "n_images", "problem", "source.n_bytes", "source.member"]
+    return join_splittable(rows.selectExpr("archive_key AS zip_path", *columns), orders.select(*ORDER), "zip_path")
+
+
+def detect_faces(orders: DataFrame, archives: ObjectStore, detector: Detector) -> DataFrame:
     """The detections, in the schema of ``face_boxes``, for the decodable items of the face-based orders."""
-    items = open_orders(orders.where("face_based"), archives).where(is_item()).select(JOB, "filename", "content")
-    found = decodable(spread(items, JOB, "filename")).withColumn("boxes", detected_boxes("image", detector))
+    orders = orders.where("face_based")
+    items = open_orders(orders, list_ordered(orders, archives)).where(is_item()).select(JOB, "filename", "member")
+    found = decodable(extract_members(items, archives)).withColumn("boxes", detected_boxes("image", detector))
     numbered = found.withColumn("detection_id", F.monotonically_increasing_id())
     return numbered.select("detection_id", JOB, "filename", "image.height", "image.width", "boxes")
 
 
-def crop_items(opened: DataFrame, faces: DataFrame | Detector) -> DataFrame:
+def crop_items(opened: DataFrame, archives: ObjectStore, faces: DataFrame | Detector) -> DataFrame:
     """Give each item a ``skip_reason`` or, if it is kept, its cropped ``image`` and ``object_key``.
 
     ``faces`` is a table of detections, of which an image's latest counts, or a detector to run now.
     """
     if isinstance(faces, DataFrame):
         boxes = _latest(faces.withColumn("box", largest_box("boxes")), "box")
-        located = opened.join(broadcast_if_it_fits(boxes, opened), [JOB, "filename"], "left")
-        decoded = decode_content(spread(located, JOB, "filename"))
+        decoded = decode_content(extract_members(opened.join(boxes, [JOB, "filename"], "left"), archives))
     else:
         found = detected_boxes(F.when(F.col("face_based"), F.col("image")), faces)
-        detected = compute_once(decode_content(spread(opened, JOB, "filename")), box=found)
+        detected = compute_once(decode_content(extract_members(opened, archives)), box=found)
         decoded = compute_once(detected, box=largest_box("box"))
+    too_large = (F.col("n_bytes") > MAX_CELL_BYTES) | F.col("error").startswith(codec.TOO_LARGE)
     face_problem = F.when(F.col("face_based"), F.nullif(box_outcome("box"), F.lit("crop")))
     kept = F.col("skip_reason").isNull()
     image = F.when(F.col("face_based"), images.crop("image", "box")).otherwise(F.col("image"))
     decided = decoded.withColumn("box", clamp_box("box", "image.height", "image.width")).withColumn(
-        "skip_reason", first_case(bad_image=F.col("image").isNull()).otherwise(face_problem)
+        "skip_reason", first_case(too_large=too_large, bad_image=F.col("image").isNull()).otherwise(face_problem)
     )
     key = prepared_key("tenant_id", JOB, "label", "filename")
     return compute_once(decided, image=F.when(kept, image), object_key=F.when(kept, key)).drop("box", "error")
 
 
-def encode_items(cropped: DataFrame) -> DataFrame:
-    """Replace the pixels by JPEG ``content``. ``kept`` says if there is any, so that counting need not read it."""
-    encoded = encode_images(cropped).withColumn("kept", F.col("content").isNotNull())
-    return encoded.select(*ORDER, "problem", "filename", "label", "n_images", "object_key", "kept", "content")
+def stage_orders(orders: DataFrame, archives: ObjectStore, faces: DataFrame | Detector, scratch: Scratch) -> DataFrame:
+    """Crop the orders' items and keep them as JPEG in a scratch table, until the gate has decided.
+
+    Returns a row per item and per archive, with ``kept`` or a ``skip_reason``, and the ``place`` of the bytes.
+    """
+    encoded = encode_images(crop_items(open_orders(orders, list_ordered(orders, archives)), archives, faces))
+    reason = F.coalesce("skip_reason", first_case(too_large_for_jpeg=F.col("content").isNull()))
+    columns = [*ORDER, "problem", "filename", "label", "n_images", "object_key", "skip_reason"]
+    staged = scratch.keep(encoded.withColumn("skip_reason", reason).select(*columns, "content"))
+    return staged.select(*columns, place(), F.col("skip_reason").isNull().alias("kept"))
+
+
+def skip_unstorable(staged: DataFrame) -> DataFrame:
+    """Also skip the items whose key cannot be a file of its own, such as one whose label leads out of its folder."""
+    storable = storable_as_files(staged.where("kept").select("object_key").distinct()).withColumn("fits", F.lit(True))
+    reason = F.coalesce("skip_reason", first_case(bad_key=F.col("fits").isNull()))
+    checked = join_splittable(staged, storable, "object_key", "left")
+    return checked.withColumns({"skip_reason": reason, "kept": reason.isNull()}).drop("fits")
+
+
+def skipped_items(staged: DataFrame) -> DataFrame:
+    """The items that are not kept, with the reason."""
+    skipped = staged.where(F.col("filename").isNotNull() & ~F.col("kept"))
+    return skipped.select(JOB, "zip_path", "filename", "label", "n_images", "skip_reason")
 
 
-def summarise(encoded: DataFrame, threshold: float = SKIP_THRESHOLD) -> DataFrame:
+def summarise(staged: DataFrame, threshold: float = SKIP_THRESHOLD) -> DataFrame:
     """One row per order: its counts and ``outcome``, and the ``status`` and ``error_msg`` for its job.
 
     Items that share a base name each count. An archive with a problem has none.
@@ -139,7 +166,7 @@ def summarise(encoded: DataFrame, threshold: float = SKIP_THRESHOLD) -> DataFram
         .when(outcome == "too_many_skipped", F.format_string("%d of %d images were skipped", "n_skipped", "n_total"))
     )
     return (
-        encoded.groupBy(*ORDER)
+        staged.groupBy(*ORDER)
         .agg(
             items_where(F.lit(True)).alias("n_total"),
             *(items_where(kept & (label == wanted)).alias(f"n_{wanted}") for wanted in LABELS),
@@ -169,10 +196,10 @@ def answer_requests(requests: DataFrame, summary: DataFrame) -> DataFrame:
     return join_splittable(requests, summary, ORDER, "left").withColumns(answer)
 
 
-def key_lists(encoded: DataFrame) -> DataFrame:
+def key_lists(staged: DataFrame) -> DataFrame:
     """Each order's sorted ``real_keys`` and ``fake_keys``, one per kept item, for a train request to carry.
 
-    The names all come from one label file, which was a single value too, so the lists are bounded as that is.
+    This is for publishing only, since a message is one value; everything else keeps the keys as rows.
     """
 
     def keys_of(label: str) -> Column:
@@ -180,11 +207,11 @@ def key_lists(encoded: DataFrame) -> DataFrame:
         repeated = F.when(listed, F.array_repeat("object_key", F.col("n_images").cast("int")))
         return F.sort_array(F.flatten(F.collect_list(repeated))).alias(f"{label}_keys")
 
-    return encoded.groupBy(*ORDER).agg(*map(keys_of, LABELS))
+    return staged.groupBy(*ORDER).agg(*map(keys_of, LABELS))
 
 
-def passed_images(encoded: DataFrame, summary: DataFrame, *carried: str) -> DataFrame:
-    """The kept images of the orders that passed, with ``carried`` columns of the summary, ready to be stored."""
+def passed_images(staged: DataFrame, summary: DataFrame, *carried: str) -> DataFrame:
+    """The kept images of the orders that passed, with ``carried`` columns of the summary, ready to be loaded."""
     passed = summary.where(F.col("outcome") == "passed").select(*ORDER, *carried)
-    kept = encoded.where("kept").withColumnRenamed("filename", "name")
-    return kept.join(broadcast_if_it_fits(passed, encoded), ORDER)
+    kept = staged.where("kept").selectExpr(*ORDER, "label", "filename AS name", "n_images", "object_key", "place")
+    return join_splittable(kept, passed, ORDER).drop("zip_path", "face_based")

@@ -19,8 +19,9 @@ from pixverdict.functions.times import epoch_seconds
 from pixverdict.models.base import Model, attempt
 from pixverdict.operators.images import decode_content
 from pixverdict.operators.messages import topic_model
+from pixverdict.operators.partitioning import join_splittable
 from pixverdict.schemas import TABLES
-from pixverdict.sources.objects import ObjectSource, fetch_existing
+from pixverdict.sources.objects import ObjectStore
 
 PREDICT_BATCH = 64
 _SCORES = "array<struct<model_name:string,logits:array<double>,error_stage:string,error_msg:string>>"
@@ -100,7 +101,7 @@ def requests_of(parsed: DataFrame) -> DataFrame:
     )
 
 
-def score_requests(requests: DataFrame, objects: ObjectSource, models: Mapping[str, Model]) -> DataFrame:
+def score_requests(requests: DataFrame, objects: ObjectStore, models: Mapping[str, Model]) -> DataFrame:
     """One row in the schema of ``inference_results`` for each request to one of ``models``.
 
     Requests have ``seq``, ``task_id``, ``model_name``, ``object_key`` and ``num_image``. An image is fetched and
@@ -108,9 +109,9 @@ def score_requests(requests: DataFrame, objects: ObjectSource, models: Mapping[s
     """
     served = requests.where(F.col("model_name").isin(list(models)))
     wanted = served.groupBy("object_key").agg(F.collect_set("model_name").alias("model_names"))
-    scores = score_content(fetch_existing(wanted, objects), models, F.col("model_names"))
+    scores = score_content(objects.fetch(wanted), models, F.col("model_names"))
     absent = F.col("status").isNull()
-    records = served.join(scores, ["object_key", "model_name"], "left").withColumns(
+    records = join_splittable(served, scores, ["object_key", "model_name"], "left").withColumns(
         {
             "filename": base_name("object_key"),
             "status": F.coalesce("status", F.lit("FAILED")),

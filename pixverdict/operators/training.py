@@ -22,7 +22,7 @@ from pixverdict.operators.partitioning import join_splittable
 from pixverdict.schemas import JOB, REQUESTS
 from pixverdict.sources.files import Bucket
 from pixverdict.sources.model_store import save_weights
-from pixverdict.sources.objects import ObjectSource, fetch_existing
+from pixverdict.sources.objects import ObjectStore
 from pixverdict.sources.scratch import Scratch
 
 JOB_SETTINGS = ["architecture", "epochs", "batch_size", "lr"]
@@ -112,23 +112,34 @@ def incomplete_requests(parsed: DataFrame) -> DataFrame:
     )
 
 
-def listed_samples(requests: DataFrame, objects: ObjectSource, trainer: Trainer) -> DataFrame:
+def may_train(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The requests that neither architecture nor settings rule out, whose images are worth decoding."""
+    return check_architectures(requests, catalog).where((F.col("verdict") == "ok") & has_valid_settings())
+
+
+def count_classes(items: DataFrame) -> DataFrame:
+    """Each run's ``n_real`` and ``n_fake``, from its labelled keys."""
+    return items.groupBy(RUN).agg(*(F.count_if(F.col("label") == label).alias(f"n_{label}") for label in LABELS))
+
+
+def listed_samples(requests: DataFrame, objects: ObjectStore, trainer: Trainer) -> DataFrame:
     """One sample for each key that the requests list. An image is fetched and decoded once, however often listed."""
     items = listed_items(requests, RUN)
-    inputs = with_inputs(fetch_existing(items.select("object_key").distinct(), objects), trainer)
+    inputs = with_inputs(objects.fetch(items.select("object_key").dropna().distinct()), trainer)
     # Spark would estimate the inputs' size from that of the key lists, and broadcast them.
     samples = join_splittable(items, inputs.hint("merge"), "object_key", "left")
     return samples.select(RUN, F.col("position").alias("sample_id"), F.col("class_index").alias("label"), "input")
 
 
+def with_list_lengths(requests: DataFrame) -> DataFrame:
+    """``n_real`` and ``n_fake`` in the place of the two key lists."""
+    lengths = {f"n_{label}": F.array_size(f"{label}_keys").cast("bigint") for label in LABELS}
+    return requests.withColumns(lengths).drop("real_keys", "fake_keys")
+
+
 def review_runs(requests: DataFrame, samples: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add each request's sample counts and, if it cannot be trained, its ``outcome`` and ``error_msg``."""
-    counts = samples.groupBy(RUN).agg(
-        F.count("*").alias("n_samples"),
-        F.count_if(F.col("label") == 0).alias("n_real"),
-        F.count_if(F.col("label") == 1).alias("n_fake"),
-        F.count_if(F.col("input").isNull()).alias("n_bad"),
-    )
+    """Give each request, which has its ``n_real`` and ``n_fake``, an ``outcome`` if it cannot be trained."""
+    counts = samples.groupBy(RUN).agg(F.count_if(F.col("input").isNull()).alias("n_bad"))
     outcome = first_case(
         no_images=F.col("n_samples") == 0,
         bad_architecture=F.col("verdict") != "ok",
@@ -143,7 +154,8 @@ def review_runs(requests: DataFrame, samples: DataFrame, catalog: DataFrame) ->
     return (
         check_architectures(requests, catalog)
         .join(counts, RUN, "left")
-        .fillna(0, counts.columns[1:])
+        .fillna(0, ["n_real", "n_fake"])
+        .withColumn("n_samples", F.col("n_real") + F.col("n_fake"))
         .withColumns({"outcome": outcome, "error_msg": error, "num_classes": F.greatest("num_classes", F.lit(2))})
         .drop("verdict", "n_bad")
     )

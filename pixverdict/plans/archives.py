@@ -1,4 +1,4 @@
-"""Jobs that look into the uploaded training archives."""
+"""Jobs that look into the uploaded training archives: the table's, or all files below ``archives_dir``."""
 
 from __future__ import annotations
 
@@ -6,38 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixverdict.operators import archives as ops
-from pixverdict.sources.archives import unpack_archives
-from pixverdict.sources.tables import read_table
-from pixverdict.sources.workspace import Workspace
+from pixverdict.sources.archives import extract_in_pieces, list_all_members
+from pixverdict.sources.workspace import Workspace, open_archives
 
 
-def _index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.index_archives(unpack_archives(read_table(spark, data_dir, "zip_archives"), ops.is_label_file))
+def explode_archives(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, archives_dir: str | None = None
+) -> DataFrame:
+    """Unpack all archives into the table ``archive_members``. A broken archive gives one row, and is quarantined.
 
-
-def explode_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Unpack all archives into the table ``archive_members``. A broken archive gives one row, and is quarantined."""
+    The table has a row per ``piece`` of a member, which is one for all but very large members.
+    """
     workspace = Workspace(spark, data_dir, out_dir)
-    unpacked = unpack_archives(workspace.table("zip_archives"))
-    broken = ~F.col("readable")
+    archives = workspace.archives(archives_dir)
+    listed = list_all_members(archives)
+    members = listed.where(F.col("member").isNotNull()).select("archive_key", "member_path", "n_bytes", "member")
     with workspace.transaction() as tx:
-        tx.replace("archive_members", unpacked.where(F.col("member_path").isNotNull() | broken))
-        tx.replace("quarantine/archives", tx.written("archive_members").where(broken).select("archive_key"))
-    return workspace.read("archive_members").select(
-        "archive_key", "member_path", "readable", "n_bytes", F.sha2("content", 256).alias("sha256")
+        tx.replace("archive_members", extract_in_pieces(members, archives))
+        tx.replace("quarantine/archives", listed.where(~F.col("readable")).select("archive_key"))
+    last_pieces = workspace.read("archive_members").where(F.col("sha256").isNotNull())
+    return last_pieces.unionByName(workspace.read("quarantine/archives"), allowMissingColumns=True).select(
+        "archive_key", "member_path", F.col("member_path").isNotNull().alias("readable"), "n_bytes", "sha256"
     )
 
 
-def read_label_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_label_files(spark: SparkSession, data_dir: str, archives_dir: str | None = None) -> DataFrame:
     """List the file names and labels in each archive's label file, or say why it has no usable one."""
-    return ops.listed_labels(_index(spark, data_dir))
+    return ops.listed_labels(ops.index_archives(list_all_members(open_archives(spark, data_dir, archives_dir))))
 
 
-def label_archive_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_archive_images(spark: SparkSession, data_dir: str, archives_dir: str | None = None) -> DataFrame:
     """Give each image in an archive the label of its base name; images without one drop out."""
-    return ops.labelled_members(_index(spark, data_dir))
+    return ops.labelled_members(list_all_members(open_archives(spark, data_dir, archives_dir)))
 
 
-def archive_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_label_coverage(spark: SparkSession, data_dir: str, archives_dir: str | None = None) -> DataFrame:
     """Count per archive the files and labels that preparation would silently leave out or overwrite."""
-    return ops.label_coverage(_index(spark, data_dir))
+    return ops.label_coverage(ops.index_archives(list_all_members(open_archives(spark, data_dir, archives_dir))))

@@ -11,14 +11,14 @@ from pixverdict.operators.intake import calls_to, look_up
 from pixverdict.schemas import JOB
 from pixverdict.sources.files import Bucket
 from pixverdict.sources.image_store import read_images, store_images
-from pixverdict.sources.objects import fetch_existing, list_objects
+from pixverdict.sources.objects import ObjectStore, list_objects
 from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.tables import read_table
-from pixverdict.sources.workspace import Workspace
+from pixverdict.sources.workspace import Workspace, open_archives, open_objects
 
 
 def _images_and_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "image_objects").unionByName(read_table(spark, data_dir, "zip_archives"))
+    return open_objects(spark, data_dir).listing().unionByName(open_archives(spark, data_dir).listing())
 
 
 def ingest_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,16 +32,15 @@ def ingest_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None
         files = list_objects(bucket, scratch).select(*version)
         if "image_objects" in workspace:
             files = files.join(workspace.read("image_objects").select(*version), version, "left_anti")
-        loaded = fetch_existing(files, bucket).select("object_key", "content", "modified_at")
+        loaded = ObjectStore(spark, bucket=bucket).fetch(files).select("object_key", "content", "modified_at")
         tx.upsert("image_objects", loaded, ["object_key"])
     return workspace.read("image_objects").select("object_key", *ops.content_digest())
 
 
-def list_labeled_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_labeled_images(spark: SparkSession, data_dir: str, objects_dir: str | None = None) -> DataFrame:
     """List every job's prepared images; the folder that holds an image is its label."""
     jobs = read_table(spark, data_dir, "training_jobs").select(JOB, "tenant_id")
-    sizes = read_table(spark, data_dir, "image_objects").select("object_key", ops.content_digest()[0])
-    images = ops.prepared_images(sizes, jobs)
+    images = open_objects(spark, data_dir, objects_dir).prepared(jobs)
     return images.select(JOB, "object_key", "tenant_id", "label", base_name("object_key").alias("filename"), "n_bytes")
 
 
@@ -49,8 +48,7 @@ def fetch_request_objects(spark: SparkSession, data_dir: str, objects_dir: str |
     """Fetch the object that each finished upload names. An absent one is reported and fails nothing else."""
     calls = read_table(spark, data_dir, "api_calls")
     uploads = calls_to(calls, "upload_complete").select("call_id", "object_key").dropna()
-    objects = Bucket.at(spark, objects_dir) if objects_dir else read_table(spark, data_dir, "image_objects")
-    contents = fetch_existing(uploads.select("object_key").distinct(), objects)
+    contents = open_objects(spark, data_dir, objects_dir).fetch(uploads.select("object_key").distinct())
     fetched = contents.select("object_key", *ops.content_digest())
     names = [base_name("object_key").alias("filename"), extension("object_key").alias("extension")]
     return look_up(uploads, fetched, "object_key").select("call_id", "object_key", *names, "found", "n_bytes", "sha256")
@@ -62,7 +60,7 @@ def store_labeled_images(spark: SparkSession, data_dir: str, out_dir: str | None
     jobs = workspace.table("training_jobs").select(JOB, "tenant_id")
     images = ops.cropped_objects(workspace.table("image_objects"), jobs)
     with workspace.transaction() as tx:
-        store_images(tx, images.where((F.col("label") != "") & (F.col("name") != "")))
+        store_images(tx, images.where((F.col("label") != "") & (F.col("name") != "")).hint("rebalance", JOB))
     return (
         read_images(workspace)
         .select(JOB, "label", "tenant_id", *ops.content_digest())

@@ -6,35 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixverdict.functions.boxes import CORNERS
-from pixverdict.functions.images import png_pixel_sha256
-from pixverdict.functions.keys import make_id
+from pixverdict.functions.images import channel_means, png_pixel_sha256
+from pixverdict.functions.keys import job_folder, make_id
 from pixverdict.models.base import Detector
 from pixverdict.models.detectors import warm_region_detector
 from pixverdict.operators import preparation as ops
-from pixverdict.operators.archives import is_item
+from pixverdict.operators.archives import image_members, is_item
+from pixverdict.operators.images import decode_content
 from pixverdict.operators.objects import LABELS
-from pixverdict.operators.updates import merge_changes
+from pixverdict.operators.partitioning import join_splittable
 from pixverdict.schemas import JOB
+from pixverdict.sources.files import connect_store
 from pixverdict.sources.image_store import store_images
-from pixverdict.sources.objects import ObjectSource, modification_times
-from pixverdict.sources.scratch import scratch_tables
+from pixverdict.sources.objects import ObjectStore, load_cells, offer_objects
+from pixverdict.sources.scratch import scratch_tables, stored
+from pixverdict.sources.store import Transaction
 from pixverdict.sources.tables import read_table
 from pixverdict.sources.workspace import Workspace
 
 
-def _detect(workspace: Workspace, detector: Detector) -> DataFrame:
-    with workspace.transaction() as tx:
-        found = ops.detect_faces(workspace.table("training_jobs"), workspace.table("zip_archives"), detector)
-        tx.replace("face_boxes", found)
-    return workspace.read("face_boxes")
-
-
 def detect_boxes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, detector: Detector = warm_region_detector
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    detector: Detector = warm_region_detector,
+    archives_dir: str | None = None,
 ) -> DataFrame:
     """Run a detector over the archive images of face-based jobs, write ``face_boxes``, and show each largest box."""
-    decided = ops.choose_boxes(_detect(Workspace(spark, data_dir, out_dir), detector))
-    return decided.select(JOB, "filename", "height", "width", "clamped.*")
+    workspace = Workspace(spark, data_dir, out_dir)
+    with workspace.transaction() as tx:
+        found = ops.detect_faces(workspace.table("training_jobs"), workspace.archives(archives_dir), detector)
+        tx.replace("face_boxes", found)
+    return ops.choose_boxes(workspace.read("face_boxes")).select(JOB, "filename", "height", "width", "clamped.*")
 
 
 def largest_face_box(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,50 +52,60 @@ def face_skip_gate(spark: SparkSession, data_dir: str, threshold: float = ops.SK
     return ops.gate_from_detections(jobs, read_table(spark, data_dir, "face_boxes"), threshold)
 
 
-def crop_archive_images(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def crop_archive_images(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, archives_dir: str | None = None
+) -> DataFrame:
     """Crop each labelled archive image to its largest face (table ``cropped_images``), or say why it is skipped."""
     workspace = Workspace(spark, data_dir, out_dir)
-    items = ops.open_orders(workspace.table("training_jobs"), workspace.table("zip_archives")).where(is_item())
-    cropped = ops.crop_items(items, workspace.table("face_boxes"))
+    jobs, archives = workspace.table("training_jobs"), workspace.archives(archives_dir)
+    members = stored(ops.list_ordered(jobs, archives))
+    cropped = ops.crop_items(ops.open_orders(jobs, members).where(is_item()), archives, workspace.table("face_boxes"))
+    name, outcome = ["zip_path", "filename"], ["label", "skip_reason", "object_key"]
     with workspace.transaction() as tx:
-        columns = [JOB, "filename", "image_paths", "label", "skip_reason", "object_key", "format", "image"]
-        tx.replace("cropped_images", cropped.select(*columns))
-    return (
-        workspace.read("cropped_images")
-        .select("*", "image.height", "image.width", png_pixel_sha256("image", "format").alias("pixel_sha256"))
-        .withColumn("member_path", F.explode("image_paths"))
-        .select(JOB, "member_path", "label", "skip_reason", "object_key", "height", "width", "pixel_sha256")
-    )
+        tx.replace("cropped_images", cropped.select(JOB, *name, *outcome, "format", "image"))
+    digest = png_pixel_sha256("image", "format").alias("pixel_sha256")
+    described = workspace.read("cropped_images").select(JOB, *name, *outcome, "image.height", "image.width", digest)
+    by_path = join_splittable(image_members(members).withColumnRenamed("archive_key", "zip_path"), described, name)
+    return by_path.select(JOB, "member_path", *outcome, "height", "width", "pixel_sha256")
 
 
-def uploaded_orders(jobs: DataFrame, archives: ObjectSource) -> DataFrame:
+def uploaded_orders(jobs: DataFrame, archives: ObjectStore) -> DataFrame:
     """The jobs whose archive exists, each with a ``preparation_id`` that changes when the archive does."""
     named = jobs.select(F.col("zip_path").alias("object_key"))
-    uploads = modification_times(named, archives).toDF("zip_path", "uploaded")
+    uploads = archives.modification_times(named).toDF("zip_path", "uploaded")
     upload = F.to_json(F.struct(*ops.ORDER, F.unix_micros("uploaded").alias("uploaded")))
     return jobs.join(uploads, "zip_path").select(*ops.ORDER, make_id("preparation", upload, 32).alias("preparation_id"))
 
 
+def _replace_per_job(tx: Transaction, table: str, rows: DataFrame, emptied: DataFrame) -> None:
+    """A row of nulls stands for each job in ``emptied``, and so displaces the rows of an earlier run."""
+    tx.upsert(table, rows.unionByName(emptied.select(JOB), allowMissingColumns=True), [JOB])
+
+
+def _record(workspace: Workspace, tx: Transaction, orders: DataFrame, staged: DataFrame, threshold: float) -> DataFrame:
+    """Write each job's summary, status, keys and skipped items. Returns the images of the jobs that passed."""
+    tx.upsert("preparations", ops.summarise(staged, threshold).join(orders, ops.ORDER), [JOB])
+    summary = tx.written("preparations")
+    changes = summary.select(JOB, "status", "error_msg", F.current_timestamp().alias("updated_at"))
+    workspace.update(tx, "training_jobs", changes)
+    images = ops.passed_images(staged, summary)
+    listed = images.where(F.col("label").isin(*LABELS)).select(JOB, "label", "object_key", "n_images")
+    _replace_per_job(tx, "prepared_keys", listed, summary.where("outcome != 'passed' OR n_real + n_fake = 0"))
+    _replace_per_job(tx, "quarantine/skipped_items", ops.skipped_items(staged), summary.where("n_skipped = 0"))
+    return images
+
+
 def prepare_orders(
-    workspace: Workspace, orders: DataFrame, archives: ObjectSource, detector: Detector | None, threshold: float
+    workspace: Workspace, orders: DataFrame, archives: ObjectStore, detector: Detector | None, threshold: float
 ) -> None:
     """Prepare one order per job, and commit the images, their keys, the summaries and the jobs' status together.
 
     Images wait in a scratch table until the gate has decided; a job that fails ends up with none.
     """
-    cropped = ops.crop_items(ops.open_orders(orders, archives), detector or workspace.table("face_boxes"))
     with scratch_tables(workspace.spark) as scratch, workspace.transaction() as tx:
-        staged = scratch.keep(ops.encode_items(cropped))
-        tx.upsert("preparations", ops.summarise(staged, threshold).join(orders, ops.ORDER), [JOB])
-        summary = tx.written("preparations")
-        changes = summary.select(JOB, "status", "error_msg", F.current_timestamp().alias("updated_at"))
-        tx.replace("training_jobs", merge_changes(workspace.table("training_jobs"), changes, JOB))
-        images = ops.passed_images(staged, summary)
-        listed = images.where(F.col("label").isin(*LABELS)).select(JOB, "label", "object_key", "n_images")
-        # A row without a key stands for a job that has none, and so displaces those of an earlier run.
-        keyless = summary.where((F.col("outcome") != "passed") | (F.col("n_real") + F.col("n_fake") == 0)).select(JOB)
-        tx.upsert("prepared_keys", listed.unionByName(keyless, allowMissingColumns=True), [JOB])
-        store_images(tx, images, jobs=summary)
+        staged = ops.stage_orders(orders, archives, detector or workspace.table("face_boxes"), scratch)
+        images = _record(workspace, tx, orders, staged, threshold)
+        store_images(tx, load_cells(images), jobs=tx.written("preparations"))
 
 
 def prepare_datasets(
@@ -106,7 +119,8 @@ def prepare_datasets(
     """Unzip each job's archive, label and crop its images, and store them as JPEG if few enough were skipped.
 
     Faces come from the table ``face_boxes``, or from ``detector`` if one is given. ``preparations`` gets each job's
-    counts, and ``prepared_keys`` a row for each of its real and fake keys. Running again replaces a job's output.
+    counts, ``prepared_keys`` a row for each of its real and fake keys, and ``quarantine/skipped_items`` one for each
+    item that is left out. Running again replaces a job's output.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     archives = workspace.archives(archives_dir)
@@ -114,3 +128,38 @@ def prepare_datasets(
     prepare_orders(workspace, orders, archives, detector, threshold)
     counts = ["n_total", "n_real", "n_fake", "n_other", "n_skipped"]
     return workspace.read("preparations").select(JOB, "outcome", "status", *counts)
+
+
+def prepare_in_store(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str,
+    out_dir: str | None = None,
+    detector: Detector | None = None,
+    threshold: float = ops.SKIP_THRESHOLD,
+    endpoint: str | None = None,
+    credentials: tuple[str, str] | None = None,
+) -> DataFrame:
+    """Prepare the zip files in an object store, and put each image back as a JPEG object in its job's label folder.
+
+    Any job finds them there when given ``store_dir`` as its ``objects_dir``. ``endpoint`` and ``credentials``, an
+    access key and its secret, replace the session's for this store. An object appears whole or not at all, and a rerun
+    overwrites it. Failed jobs, skipped items and keys that the store refuses go to quarantine with their reason.
+    Returns the new objects, as they are listed and read back.
+    """
+    connect_store(spark, store_dir, endpoint, credentials)
+    workspace = Workspace(spark, data_dir, out_dir)
+    store = workspace.archives(store_dir)
+    orders = uploaded_orders(workspace.table("training_jobs"), store)
+    with scratch_tables(spark) as scratch, workspace.transaction() as tx:
+        staged = ops.stage_orders(orders, store, detector or workspace.table("face_boxes"), scratch)
+        images = _record(workspace, tx, orders, scratch.keep(ops.skip_unstorable(staged)), threshold)
+        failed = tx.written("preparations").where(F.col("outcome") != "passed")
+        tx.replace("quarantine/failed_preparations", failed.select(JOB, "zip_path", "outcome", "error_msg"))
+        tx.replace("quarantine/refused_objects", offer_objects(store.load(images), store.bucket))
+        folder = F.concat(job_folder("tenant_id", JOB), F.lit("/cropped")).alias("folder")
+        offered = stored(images.select("object_key", JOB, F.substring_index("label", "/", 1).alias("label"), folder))
+    listed = store.listing(offered.select("folder").distinct()).join(offered, "object_key")
+    label = F.when(F.col("label").isin(*LABELS), F.col("label")).alias("label")
+    decoded = decode_content(store.load(listed, JOB, "label")).withColumn("means", channel_means("image"))
+    return decoded.select("object_key", JOB, label, "image.height", "image.width", "means.*")

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from pixverdict.models.base import Model
 from pixverdict.operators import intake, messages, scoring
-from pixverdict.operators.objects import prepared_images, task_inputs
-from pixverdict.operators.partitioning import spread
+from pixverdict.operators.objects import task_inputs
 from pixverdict.operators.tasks import manifest_entries, progress
 from pixverdict.operators.updates import merge_changes
 from pixverdict.plans.tasks import publish_manifests
@@ -22,7 +21,7 @@ from pixverdict.sources.model_store import served_models
 from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.tables import read_table
 from pixverdict.sources.topics import publish
-from pixverdict.sources.workspace import Workspace
+from pixverdict.sources.workspace import Workspace, open_objects
 
 
 def score_uploads_to_manifests(
@@ -61,20 +60,24 @@ def score_uploads_to_manifests(
     )
 
 
-def score_stored_inputs(spark: SparkSession, data_dir: str, models: Mapping[str, Model] | None = None) -> DataFrame:
+def score_stored_inputs(
+    spark: SparkSession, data_dir: str, models: Mapping[str, Model] | None = None, objects_dir: str | None = None
+) -> DataFrame:
     """Backfill: score every stored task input with its task's model, whether or not it was ever requested."""
     models = served_models(read_table(spark, data_dir, "model_catalog")) if models is None else models
     tasks = read_table(spark, data_dir, "scoring_tasks").where(F.col("model_id").isin(list(models)))
-    objects = read_table(spark, data_dir, "image_objects").select("object_key", "content")
-    inputs = spread(task_inputs(objects, tasks.select("task_id", "model_id")), "object_key")
+    objects = open_objects(spark, data_dir, objects_dir)
+    inputs = objects.load(task_inputs(objects.listing(), tasks.select("task_id", "model_id")), "task_id", "model_id")
     scored = scoring.score_content(inputs, models, F.array("model_id"))
     return scored.select("object_key", "task_id", "model_name", "status", "result.*")
 
 
-def evaluate_served_models(spark: SparkSession, data_dir: str, models: Mapping[str, Model] | None = None) -> DataFrame:
+def evaluate_served_models(
+    spark: SparkSession, data_dir: str, models: Mapping[str, Model] | None = None, objects_dir: str | None = None
+) -> DataFrame:
     """Try every model on every job's prepared images, to see whether one fits before training a new one."""
     models = served_models(read_table(spark, data_dir, "model_catalog")) if models is None else models
     jobs = read_table(spark, data_dir, "training_jobs").select(JOB, "tenant_id")
-    images = prepared_images(read_table(spark, data_dir, "image_objects"), jobs)
-    labelled = spread(images.select(JOB, "object_key", "label", "content"), "object_key")
+    objects = open_objects(spark, data_dir, objects_dir)
+    labelled = objects.load(objects.prepared(jobs), JOB, "label")
     return scoring.evaluate(scoring.score_content(labelled, models, F.lit(list(models))), JOB)

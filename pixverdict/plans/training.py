@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixverdict.functions.columns import all_finite, first_case
-from pixverdict.functions.keys import MODEL_BUCKET, WEIGHTS_FILE, is_file_path, job_folder
+from pixverdict.functions.keys import MODEL_BUCKET, WEIGHTS_FILE
 from pixverdict.functions.scores import class_index, fake_probability
 from pixverdict.models.base import Detector, Trainer
 from pixverdict.models.linear import LINEAR
@@ -19,17 +19,17 @@ from pixverdict.operators.fitting import RUN, Fitter
 from pixverdict.operators.head import fit_head
 from pixverdict.operators.intake import calls_to
 from pixverdict.operators.messages import parse_requests
-from pixverdict.operators.objects import LABELS, prepared_images
-from pixverdict.operators.partitioning import broadcast_if_it_fits, spread
+from pixverdict.operators.objects import LABELS
+from pixverdict.operators.partitioning import join_splittable
 from pixverdict.operators.preparation import SKIP_THRESHOLD
 from pixverdict.operators.scoring import score_content
 from pixverdict.operators.updates import merge_changes
 from pixverdict.plans.preparation import prepare_orders, uploaded_orders
 from pixverdict.schemas import JOB
-from pixverdict.sources.image_store import read_images
+from pixverdict.sources.image_store import locate_images
 from pixverdict.sources.model_store import save_weights, stored_model
-from pixverdict.sources.objects import ObjectSource, fetch_existing, list_objects
-from pixverdict.sources.scratch import Scratch, scratch_tables
+from pixverdict.sources.objects import ObjectStore
+from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.tables import read_table, small_table
 from pixverdict.sources.workspace import Workspace
 
@@ -44,7 +44,9 @@ def validate_architectures(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.check_architectures(jobs, catalog).select(JOB, "architecture", "verdict", "num_classes", status)
 
 
-def build_train_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_train_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, objects_dir: str | None = None
+) -> DataFrame:
     """Admit the requested jobs that have prepared images: write their requests and mark them TRAINING.
 
     A request is one row of ``train_requests``, with its settings and counts. Its lists, which may be of any length,
@@ -54,11 +56,11 @@ def build_train_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     jobs, settings = workspace.table("training_jobs"), ["tenant_id", *ops.JOB_SETTINGS]
     asked = ops.requested_runs(workspace.table("api_calls")).join(jobs.select(JOB, *settings), JOB, "left")
     with workspace.transaction() as tx:
-        images = prepared_images(workspace.objects().select("object_key"), asked.select(JOB, "tenant_id"))
+        images = workspace.objects(objects_dir).prepared(asked.select(JOB, "tenant_id"))
         tx.replace("train_request_keys", ops.request_keys(images))
         lists = ops.describe_keys(tx.written("train_request_keys"))
         tx.replace("train_requests", asked.join(lists, JOB).select(JOB, *settings, *lists.columns[1:], RUN))
-        tx.replace("training_jobs", merge_changes(jobs, ops.started_jobs(tx.written("train_requests")), JOB))
+        workspace.update(tx, "training_jobs", ops.started_jobs(tx.written("train_requests")))
     requests = workspace.read("train_requests")
     outcome = first_case(unknown_job=F.col("unknown"), submitted=F.col(RUN).isNotNull()).otherwise("no_images")
     answered = asked.select(JOB, F.col("tenant_id").isNull().alias("unknown")).join(requests, JOB, "left")
@@ -73,53 +75,28 @@ def training_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.select("msg_id", "position", JOB, "object_key", "label", "class_index")
 
 
-def _samples(images: DataFrame, run: Column, sample_id: Column, trainer: Trainer) -> DataFrame:
-    labelled = images.select(
-        run.alias(RUN), sample_id.alias("sample_id"), class_index("label").alias("label"), "content"
-    )
-    return ops.with_inputs(spread(labelled, "sample_id"), trainer)
+def _samples(objects: ObjectStore, images: DataFrame, run: Column, sample_id: Column, trainer: Trainer) -> DataFrame:
+    """Load and decode located images as the samples of ``run``."""
+    named = {RUN: run, "sample_id": sample_id, "label": class_index("label")}
+    return ops.with_inputs(objects.load(images.withColumns(named), *named).drop("object_key"), trainer)
 
 
-def _train_jobs(workspace: Workspace, runs: DataFrame, images: DataFrame, trainer: Trainer) -> None:
-    """Train the jobs of ``runs`` on their ``images``, both with a ``run_id``, and record how each run ends."""
+def _train_jobs(workspace: Workspace, runs: DataFrame, objects: ObjectStore, images: DataFrame, fitter: Fitter) -> None:
+    """Train the jobs of ``runs`` on their located ``images``, both with a ``run_id``, and record how each run ends."""
+    catalog, bucket = workspace.table("model_catalog"), workspace.bucket(MODEL_BUCKET)
     requests = runs.join(workspace.table("training_jobs").select(JOB, "tenant_id", *ops.JOB_SETTINGS), JOB)
-    requests = requests.withColumn("weights_key", ops.job_weights_key())
+    needed = join_splittable(images, ops.may_train(requests, catalog).select(RUN), RUN, "left_semi")
+    requests = requests.withColumn("weights_key", ops.job_weights_key()).join(ops.count_classes(images), RUN, "left")
     with scratch_tables(workspace.spark) as scratch:
-        samples = scratch.keep(_samples(images, F.col(RUN), F.col("object_key"), trainer))
-        reviewed = scratch.keep(ops.review_runs(requests, samples, workspace.table("model_catalog")))
+        samples = scratch.keep(_samples(objects, needed, F.col(RUN), F.col("object_key"), fitter.trainer))
+        reviewed = scratch.keep(ops.review_runs(requests, samples, catalog))
         with workspace.transaction() as tx:
-            started = ops.started_jobs(reviewed.where(F.col("n_samples") > 0))
-            tx.replace("training_jobs", merge_changes(workspace.table("training_jobs"), started, JOB))
-        bucket = workspace.bucket(MODEL_BUCKET)
-        for endings in ops.train_reviewed(reviewed, samples, Fitter(trainer), bucket, scratch, workspace.progress_dir):
+            workspace.update(tx, "training_jobs", ops.started_jobs(reviewed.where(F.col("n_samples") > 0)))
+        for endings in ops.train_reviewed(reviewed, samples, fitter, bucket, scratch, workspace.progress_dir):
             with workspace.transaction() as tx:
                 tx.append("training_runs", endings.drop("reports"))
                 tx.append("epoch_reports", endings.select(JOB, RUN, F.inline("reports")))
-                tx.replace("training_jobs", merge_changes(tx.read("training_jobs"), ops.job_changes(endings), JOB))
-
-
-def _images_of(jobs: DataFrame, objects: ObjectSource, scratch: Scratch) -> DataFrame:
-    """The jobs' prepared images. In a bucket, only these jobs' folders are listed."""
-    if isinstance(objects, DataFrame):
-        return prepared_images(objects, jobs)
-    folder = F.concat(job_folder("tenant_id", JOB), F.lit("/cropped"))
-    listed = list_objects(objects, scratch, jobs.where(is_file_path(folder)).select(folder.alias("folder")))
-    return fetch_existing(prepared_images(listed.select("object_key").distinct(), jobs), objects)
-
-
-def _train_on_prepared(workspace: Workspace, runs: DataFrame, trainer: Trainer, objects_dir: str | None) -> DataFrame:
-    """Train the stored jobs among ``runs`` whose run has not ended yet, and report on all of them."""
-    tenants = workspace.table("training_jobs").select(JOB, "tenant_id")
-    due = workspace.unseen(runs, "training_runs", RUN)
-    with scratch_tables(workspace.spark) as scratch:
-        images = _images_of(due.join(tenants, JOB), workspace.objects(objects_dir), scratch)
-        _train_jobs(workspace, due, images, trainer)
-    return (
-        workspace.read("training_runs")
-        .join(runs.select(RUN), RUN, "left_semi")
-        .join(workspace.read("training_jobs").select(JOB, "status"), JOB)
-        .select(JOB, "outcome", "status", "n_real", "n_fake", "loss", "accuracy", "result_url")
-    )
+                workspace.update(tx, "training_jobs", ops.job_changes(endings))
 
 
 def train_prepared_jobs(
@@ -128,18 +105,29 @@ def train_prepared_jobs(
     out_dir: str | None = None,
     trainer: Trainer = LINEAR,
     objects_dir: str | None = None,
+    workers: int = 1,
 ) -> DataFrame:
     """Train every job that a client asked to train, on its prepared images and with its own settings.
 
     Saves each job's last weights, every epoch's metrics (``epoch_reports``) and its status. A job that cannot be
-    trained fails alone, and a restart trains only what had not finished.
+    trained fails alone, and a restart trains only what had not finished. With several ``workers``, each job is
+    shared among that many, which are averaged after every epoch.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     calls = workspace.table("api_calls")
     unknown = calls_to(calls, "start_training").join(workspace.table("training_jobs").select(JOB), JOB, "left_anti")
     with workspace.transaction() as tx:
         tx.replace("quarantine/training_calls", unknown.select("call_id", "called_at", JOB))
-    return _train_on_prepared(workspace, ops.requested_runs(calls), trainer, objects_dir).drop("result_url")
+    runs, objects = ops.requested_runs(calls), workspace.objects(objects_dir)
+    due = workspace.unseen(runs, "training_runs", RUN)
+    images = objects.prepared(due.join(workspace.table("training_jobs").select(JOB, "tenant_id"), JOB))
+    _train_jobs(workspace, due, objects, images, Fitter(trainer, workers=workers))
+    return (
+        workspace.read("training_runs")
+        .join(runs.select(RUN), RUN, "left_semi")
+        .join(workspace.read("training_jobs").select(JOB, "status"), JOB)
+        .select(JOB, "outcome", "status", "n_real", "n_fake", "loss", "accuracy")
+    )
 
 
 def archives_to_models(
@@ -150,6 +138,7 @@ def archives_to_models(
     detector: Detector | None = None,
     threshold: float = SKIP_THRESHOLD,
     archives_dir: str | None = None,
+    workers: int = 1,
 ) -> DataFrame:
     """Take every uploaded archive through preparation and training, to saved weights and a final status.
 
@@ -161,8 +150,8 @@ def archives_to_models(
     prepare_orders(workspace, workspace.unseen(orders, "preparations", "preparation_id"), archives, detector, threshold)
     prepared = workspace.read("preparations").select(JOB, ops.run_id("preparation_id").alias(RUN), "outcome")
     due = workspace.unseen(prepared.where(F.col("outcome") == "passed").drop("outcome"), "training_runs", RUN)
-    images = read_images(workspace, due).where(F.col("label").isin(*LABELS))
-    _train_jobs(workspace, due, images.join(broadcast_if_it_fits(due, images), JOB), trainer)
+    images = join_splittable(locate_images(workspace, due).where(F.col("label").isin(*LABELS)), due, JOB)
+    _train_jobs(workspace, due, ObjectStore(spark), images, Fitter(trainer, workers=workers))
     endings = workspace.read("training_runs").select(RUN, "outcome", "n_real", "n_fake", "loss", "accuracy")
     return (
         merge_changes(prepared, endings, RUN)
@@ -173,15 +162,20 @@ def archives_to_models(
 
 
 def train_in_listed_order(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trainer: Trainer = LINEAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trainer: Trainer = LINEAR,
+    objects_dir: str | None = None,
 ) -> DataFrame:
     """Train each job without shuffling, real images before fake ones, for a loss curve that can be reproduced."""
     workspace = Workspace(spark, data_dir, out_dir)
     jobs = workspace.table("training_jobs").where(ops.has_valid_settings() & (F.col("epochs") > 0))
-    images = prepared_images(workspace.objects(), jobs.select(JOB, "tenant_id"))
+    objects = workspace.objects(objects_dir)
+    images = objects.prepared(jobs.select(JOB, "tenant_id"))
     listed_order = F.concat(class_index("label").cast("string"), "object_key")
     with scratch_tables(spark) as scratch, workspace.transaction() as tx:
-        samples = scratch.keep(_samples(images, F.col(JOB), listed_order, trainer))
+        samples = scratch.keep(_samples(objects, images, F.col(JOB), listed_order, trainer))
         sizes = samples.groupBy(RUN).agg(F.count("*").alias("n_samples"), F.count("input").alias("n_sound"))
         settings = jobs.select(F.col(JOB).alias(RUN), "epochs", "batch_size", "lr", F.lit(2).alias("num_classes"))
         runs = sizes.where(F.col("n_sound") == F.col("n_samples")).join(settings, RUN)
@@ -190,11 +184,14 @@ def train_in_listed_order(
     return workspace.read("listed_order_runs").select(JOB, F.inline("reports")).drop("accuracy")
 
 
-def _train_shared_model(workspace: Workspace, fitter: Fitter, epochs: int, batch_size: int, lr: float) -> None:
+def _train_shared_model(
+    workspace: Workspace, objects: ObjectStore, fitter: Fitter, epochs: int, batch_size: int, lr: float
+) -> None:
     """Fit one classifier on the decodable prepared images of all jobs; without any, its weights stay as they start."""
-    images = prepared_images(workspace.objects(), workspace.table("training_jobs").select(JOB, "tenant_id"))
+    images = objects.prepared(workspace.table("training_jobs").select(JOB, "tenant_id"))
+    sample_id = F.struct(JOB, "object_key")
     with scratch_tables(workspace.spark) as scratch, workspace.transaction() as tx:
-        samples = scratch.keep(_samples(images, F.lit(SHARED_MODEL), F.struct(JOB, "object_key"), fitter.trainer))
+        samples = scratch.keep(_samples(objects, images, F.lit(SHARED_MODEL), sample_id, fitter.trainer))
         is_sound = F.col("input").isNotNull()
         tx.replace("quarantine/undecodable_images", samples.where(~is_sound).select("sample_id.*", "error"))
         fitted = fitter.fit_one(samples.where(is_sound), epochs, batch_size, lr, scratch, workspace.progress_dir)
@@ -212,6 +209,7 @@ def train_one_large_classifier(
     batch_size: int = 16,
     lr: float = 0.001,
     workers: int = SHARED_WORKERS,
+    objects_dir: str | None = None,
 ) -> DataFrame:
     """Fit one classifier on the images of all jobs together, across the cluster, and report each epoch.
 
@@ -219,7 +217,8 @@ def train_one_large_classifier(
     A stopped run resumes after its last finished epoch and ends with the weights of an unbroken one.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    _train_shared_model(workspace, Fitter(trainer, workers=workers), epochs, batch_size, lr)
+    objects = workspace.objects(objects_dir)
+    _train_shared_model(workspace, objects, Fitter(trainer, workers=workers), epochs, batch_size, lr)
     return workspace.read("shared_model_epochs").drop("n_batches")
 
 
@@ -232,15 +231,16 @@ def train_save_and_score(
     batch_size: int = 16,
     lr: float = 0.005,
     workers: int = SHARED_WORKERS,
+    objects_dir: str | None = None,
 ) -> DataFrame:
     """Train one classifier on all prepared images, save it, and score every decodable object from the saved file."""
     workspace = Workspace(spark, data_dir, out_dir)
-    _train_shared_model(workspace, Fitter(trainer, workers=workers), epochs, batch_size, lr)
+    objects = workspace.objects(objects_dir)
+    _train_shared_model(workspace, objects, Fitter(trainer, workers=workers), epochs, batch_size, lr)
     model = stored_model(workspace.bucket(MODEL_BUCKET), f"{SHARED_MODEL}/{WEIGHTS_FILE}", trainer)
-    objects, jobs = workspace.objects(), workspace.table("training_jobs").select(JOB, "tenant_id")
-    labelled = prepared_images(objects.select("object_key"), jobs)
+    labelled = objects.prepared(workspace.table("training_jobs").select(JOB, "tenant_id"))
     truth = labelled.groupBy("object_key").agg(F.max("label").alias("true_label"))
-    scored = score_content(spread(objects, "object_key"), {SHARED_MODEL: model}, F.lit([SHARED_MODEL]))
+    scored = score_content(objects.everything(), {SHARED_MODEL: model}, F.lit([SHARED_MODEL]))
     label = first_case(FAKE=F.col("p_fake") > 0.5).otherwise("REAL")
     return (
         scored.where(F.col("status") == "SUCCESS")

@@ -1,129 +1,169 @@
-"""Zip archives as rows. Members are unpacked in memory, so no member's path ever reaches a file system."""
+"""Zip archives as rows. Members are unpacked in memory, so no member's path ever reaches a file system.
+
+An archive is first checked and listed. Its members then travel through joins as references, and the tasks that work on
+them extract their own. So no member's bytes are shuffled, and a large archive is shared among many tasks.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import io
 import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pixverdict.functions.keys import is_file_path
-from pixverdict.operators.partitioning import MIB, broadcast_if_it_fits, deal_out, map_rows, spread
+from pixverdict.operators.partitioning import MIB, deal_out, join_splittable, map_rows
 from pixverdict.runtime import setting
-from pixverdict.sources.files import Bucket
-from pixverdict.sources.objects import ObjectSource
-
-# Above this, a member cannot be a row's value and its archive is taken for a decompression bomb.
-MAX_MEMBER_BYTES = 1024 * MIB
-# An archive that unpacks to less than this is held while it is checked; a larger one is unpacked twice instead.
-HOLD_BYTES = 64 * MIB
-# A zip file in a bucket is unpacked in pieces of about this size.
-PIECE_BYTES = 1024 * MIB
-
-_UNPACKED = "archive_key string, readable boolean, member_path string, n_bytes bigint, content binary"
+from pixverdict.sources.cells import PLACE
+from pixverdict.sources.objects import ObjectStore
+from pixverdict.sources.scratch import stored
+
+LABEL_FILE = "labels.json"
+# A zip file in a bucket is checked in runs of entries of about this size.
+RUN_BYTES = 1024 * MIB
+# Members are stored in pieces of this size. No row can hold more than the second.
+MEMBER_PIECE_BYTES, MAX_CELL_BYTES = 64 * MIB, 2047 * MIB
+
+_MEMBER = f"struct<place:{PLACE},archive_key:string,entry:int>"
+_LISTED = f"archive_key string, readable boolean, member_path string, n_bytes bigint, member {_MEMBER}, labels binary"
 _BROKEN = (
     zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError, OverflowError
 )
 
 
-def _members(content: bytes, wanted: Callable[[str], bool]) -> Iterator[tuple[str, int, bytes | None]] | None:
-    """The path, size and wanted content of each member, or None unless every entry passes its checksum."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        entries = archive.infolist()
-        if any(entry.file_size > MAX_MEMBER_BYTES for entry in entries):
-            return None
-        hold = sum(entry.file_size for entry in entries) <= HOLD_BYTES
-        last = {}
-        for entry in entries:
-            unpacked = archive.read(entry)
-            last[entry.orig_filename] = entry, len(unpacked), unpacked if hold else None
-    except (*_BROKEN, OSError):
-        return None
-    return (
-        (path, size, (held if hold else archive.read(entry)) if wanted(path) else None)
-        for path, (entry, size, held) in last.items()
-        if not path.endswith("/")
-    )
-
-
-def unpack_archives(archives: DataFrame, wanted: Callable[[str], bool] = lambda path: True) -> DataFrame:
-    """One row per member, plus one row per archive that has no ``member_path`` and says if it is ``readable``.
-
-    Of entries with the same path the last counts. ``content`` is null for members whose path is not ``wanted``.
-    """
-
-    def unpack(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, content in rows:
-            members = _members(content, wanted)
-            yield key, members is not None, None, None, None
-            yield from ((key, True, *member) for member in members or ())
-
-    return map_rows(spread(archives.select("object_key", "content"), "object_key"), unpack, _UNPACKED)
-
-
-def unpack_named(keys: DataFrame, archives: ObjectSource, wanted: Callable[[str], bool]) -> DataFrame:
-    """Like ``unpack_archives``, for those of the archives that ``object_key`` names."""
-    if isinstance(archives, Bucket):
-        return _unpack_files(keys, archives, wanted)
-    return unpack_archives(archives.join(broadcast_if_it_fits(keys, archives), "object_key", "left_semi"), wanted)
-
-
 def _as_zip(source: pa.NativeFile) -> zipfile.ZipFile:
     """A small file is fetched in one request, a large one only in the parts that are read."""
     return zipfile.ZipFile(io.BytesIO(source.read()) if source.size() <= MIB else source)
 
 
-def _unpack_files(keys: DataFrame, bucket: Bucket, wanted: Callable[[str], bool]) -> DataFrame:
-    """Unpack zip files of any size: each is cut into runs of entries by its directory, and tasks read one run each.
+def _pieces(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, n_bytes: int) -> Iterator[bytes]:
+    with archive.open(entry) as content:
+        try:
+            yield from iter(lambda: content.read(n_bytes), b"")
+        except OSError as error:
+            # The bzip2 decoder's way of refusing its input. Any other such error is the store's, and fails the task.
+            if str(error) == "Invalid data stream":
+                raise zipfile.BadZipFile(str(error)) from error
+            raise
+
 
-    A task that meets a broken entry adds a row with ``readable`` false, while the others still give their members.
+def check_entries(source: pa.NativeFile, start: int = 0, end: int | None = None) -> list[tuple] | None:
+    """The path, size and number of the members among a run of entries, or None unless all pass their checksum.
+
+    Entries are checked in chunks, whatever their size. Only the label file is held, as a fourth value.
     """
-    piece_bytes = setting(keys.sparkSession, "archivePieceBytes", PIECE_BYTES)
+    try:
+        archive, members = _as_zip(source), []
+        last = {entry.orig_filename: entry for entry in archive.infolist()}
+        for number, entry in enumerate(archive.infolist()[start:end], start):
+            if not 0 <= entry.header_offset < source.size():
+                return None
+            path, size = entry.orig_filename, sum(map(len, _pieces(archive, entry, MIB)))
+            if last[path] is entry and not path.endswith("/"):
+                is_held = path == LABEL_FILE and size <= MAX_CELL_BYTES
+                members.append((path, size, number, archive.read(entry) if is_held else None))
+    except _BROKEN:
+        return None
+    return members
+
+
+def _runs_of_entries(located: DataFrame, archives: ObjectStore) -> DataFrame:
+    """Cut each zip file into runs by its directory. An archive in a table cell is read whole, and is one run."""
+    in_order = archives.share_out(located, "place", "object_key")
+    if archives.bucket is None:
+        return in_order.withColumns({"start": F.lit(0), "end": F.lit(None).cast("int")})
+    run_bytes, opener = setting(located.sparkSession, "archivePieceBytes", RUN_BYTES), archives.opener()
 
-    def pieces_of(key: str) -> Iterator[tuple[int, int]]:
-        with bucket.open(key) as source:
+    def runs_of(source: pa.NativeFile) -> Iterator[tuple[int, int]]:
+        try:
             sizes = [entry.file_size for entry in _as_zip(source).infolist()]
+        except _BROKEN:
+            # The task that gets the one empty run fails to open the file too, and reports it.
+            sizes = []
         start, held = 0, 0
         for index, size in enumerate(sizes):
-            if held >= piece_bytes:
+            if held >= run_bytes:
                 yield start, index
                 start, held = index, 0
             held += size
         yield start, len(sizes)
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key in filter(bucket.has, (key for (key,) in rows)):
-            try:
-                yield from ((key, *piece) for piece in pieces_of(key))
-            except _BROKEN:
-                # The task that gets this piece fails to open the file too, and reports it.
-                yield key, 0, 0
-
-    def members_of(key: str, start: int, end: int) -> Iterator[tuple]:
-        with bucket.open(key) as source:
-            archive = _as_zip(source)
-            last = {entry.orig_filename: entry for entry in archive.infolist()}
-            for entry in archive.infolist()[start:end]:
-                if entry.file_size > MAX_MEMBER_BYTES or not 0 <= entry.header_offset < source.size():
-                    raise zipfile.BadZipFile(f"impossible entry {entry.orig_filename!r}")
-                path, content = entry.orig_filename, archive.read(entry)
-                if last[path] is entry and not path.endswith("/"):
-                    yield path, len(content), content if wanted(path) else None
-
-    def unpack(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, start, end in rows:
-            try:
-                yield from ((key, True, *member) for member in members_of(key, start, end))
-                yield key, True, None, None, None
-            except _BROKEN:
-                yield key, False, None, None, None
-
-    named = deal_out(keys.select("object_key").where(is_file_path("object_key")), "object_key")
-    pieces = map_rows(named, cut, "object_key string, start int, end int")
-    return map_rows(deal_out(pieces, "object_key", "start"), unpack, _UNPACKED)
+        for key, place in rows:
+            if opener.bucket.has(key):
+                with opener.open(key, place) as source:
+                    yield from ((key, place, *run) for run in runs_of(source))
+
+    runs = map_rows(in_order, cut, f"object_key string, place {PLACE}, start int, end int")
+    return deal_out(runs, "object_key", "start")
+
+
+def list_members(located: DataFrame, archives: ObjectStore) -> DataFrame:
+    """One row per member of the located archives, plus rows without a ``member_path`` that say if it is ``readable``.
+
+    Of entries with the same path the last counts. ``member`` is the reference to extract one by, and ``labels`` holds
+    the content of the label file. If one run of a large file is broken, the others still list their members.
+    """
+    opener = archives.opener()
+
+    def check(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for key, place, start, end in rows:
+            with opener.open(key, place) as source:
+                members = check_entries(source, start, end)
+            yield key, members is not None, None, None, None, None
+            for path, size, number, labels in members or ():
+                yield key, True, path, size, (place, key, number), labels
+
+    return map_rows(_runs_of_entries(located.select("object_key", "place"), archives), check, _LISTED)
+
+
+def list_all_members(archives: ObjectStore) -> DataFrame:
+    """The same for all archives, as a stored table in which a broken archive has one row and no members."""
+    listed = stored(list_members(archives.listing(), archives))
+    broken = listed.where(~F.col("readable")).dropDuplicates(["archive_key"])
+    return join_splittable(listed, broken.select("archive_key"), "archive_key", "left_anti").unionByName(broken)
+
+
+def _map_members(rows: DataFrame, archives: ObjectStore, read: Callable[..., Iterable[tuple]], ddl: str) -> DataFrame:
+    """Replace ``member`` by the values of ``read(archive, entry)``, or of ``read(None, None)`` where it is null."""
+    opener, carried = archives.opener(), rows.drop("member")
+
+    def extract(located: Iterator[tuple]) -> Iterator[tuple]:
+        for address, own in groupby(located, lambda row: row[-1] and (row[-1]["archive_key"], row[-1]["place"])):
+            archive = address and _as_zip(opener.open(*address))
+            for *row, member in own:
+                yield from ((*row, *values) for values in read(archive, member and archive.infolist()[member["entry"]]))
+
+    in_order = archives.share_out(rows.select(*carried.columns, "member"), "member")
+    return map_rows(in_order, extract, f"{carried.schema.toNullable().toDDL()}, {ddl}")
+
+
+def extract_members(rows: DataFrame, archives: ObjectStore) -> DataFrame:
+    """Replace ``member`` by its ``content``, which is null for no member and for one that no row could hold."""
+
+    def whole(archive: zipfile.ZipFile | None, entry: zipfile.ZipInfo | None) -> Iterator[tuple]:
+        yield (archive.read(entry) if entry and entry.file_size <= MAX_CELL_BYTES else None,)
+
+    return _map_members(rows, archives, whole, "content binary")
+
+
+def extract_in_pieces(rows: DataFrame, archives: ObjectStore) -> DataFrame:
+    """Replace ``member``, of any size, by each ``piece`` of its ``content``. The last has the ``sha256`` of all."""
+    piece_bytes = setting(rows.sparkSession, "memberPieceBytes", MEMBER_PIECE_BYTES)
+
+    def in_pieces(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[tuple]:
+        pieces, number = _pieces(archive, entry, piece_bytes), 0
+        digest = hashlib.sha256(held := next(pieces, b""))
+        for number, piece in enumerate(pieces, 1):
+            yield number - 1, held, None
+            digest.update(held := piece)
+        yield number, held, digest.hexdigest()
+
+    return _map_members(rows, archives, in_pieces, "piece int, content binary, sha256 string")

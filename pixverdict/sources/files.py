@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import errno
 import os
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cache
 from itertools import islice
@@ -21,6 +22,15 @@ from pyspark.sql import SparkSession
 WRITE_BUFFER_BYTES = 1 << 16
 PARALLEL_REQUESTS = 16
 
+# The Hadoop settings, after ``fs.s3a.``, by which tasks reach the same object store as the session.
+S3_SETTINGS = (
+    "endpoint", "endpoint.region", "access.key", "secret.key", "session.token", "connection.ssl.enabled",
+    "path.style.access",
+)
+StoreSettings = tuple[tuple[str, str], ...]
+# How a file system refuses a name, as opposed to failing.
+_REFUSALS = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST, errno.ENOTEMPTY, errno.EILSEQ)
+
 
 class Folder:
     """A folder of small control files, on any file system that the session's Hadoop settings reach."""
@@ -79,12 +89,50 @@ class Folder:
         return self._path_class(self._path, name)
 
 
-@cache
-def _resolve(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+def store_settings(spark: SparkSession) -> StoreSettings:
+    """The session's endpoints and credentials, for all buckets and for single ones."""
+    given = spark._jsc.hadoopConfiguration().getValByRegex(rf"^fs\.s3a\.(bucket\..+\.)?({'|'.join(S3_SETTINGS)})$")
+    return tuple(sorted(given.items()))
+
+
+def connect_store(
+    spark: SparkSession, location: str, endpoint: str | None = None, credentials: tuple[str, str] | None = None
+) -> None:
+    """Use this endpoint, and this access key and secret key, for every read and write of one ``s3a://`` bucket."""
+    for name, value in zip(("endpoint", "access.key", "secret.key"), (endpoint, *(credentials or ()))):
+        if value:
+            spark._jsc.hadoopConfiguration().set(f"fs.s3a.bucket.{_split(location)[1]}.{name}", value)
+
+
+def _split(uri: str) -> tuple[str, str, str]:
+    """A URI's scheme and authority, and the path by which Arrow knows it. Nothing in it is decoded."""
     scheme, _, rest = uri.partition(":")
+    authority, _, path = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest.lstrip("/"))
+    return scheme, authority, f"{authority}/{path}" if scheme in ("s3", "s3a", "gs") else f"/{path}"
+
+
+@cache
+def _filesystem(scheme: str, authority: str, settings: StoreSettings) -> arrow_fs.FileSystem:
     if scheme == "file":
-        return arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return arrow_fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+        return arrow_fs.LocalFileSystem()
+    if scheme not in ("s3", "s3a"):
+        return arrow_fs.FileSystem.from_uri(f"{scheme}://{authority}/")[0]
+    given = dict(settings)
+    own = {name: given.get(f"fs.s3a.bucket.{authority}.{name}") or given.get(f"fs.s3a.{name}") for name in S3_SETTINGS}
+    protocol, _, host = (own["endpoint"] or "").rpartition("://")
+    return arrow_fs.S3FileSystem(
+        access_key=own["access.key"],
+        secret_key=own["secret.key"],
+        session_token=own["session.token"],
+        region=own["endpoint.region"] or ("us-east-1" if host else arrow_fs.resolve_s3_region(authority)),
+        endpoint_override=host or None,
+        scheme=protocol or ("http" if own["connection.ssl.enabled"] == "false" else "https"),
+        force_virtual_addressing=bool(host) and own["path.style.access"] != "true",
+    )
+
+
+def _is_refusal(error: OSError) -> bool:
+    return error.errno in _REFUSALS or "KeyTooLong" in str(error)
 
 
 class Entry(NamedTuple):
@@ -104,14 +152,15 @@ class Bucket:
     """
 
     uri: str
+    settings: StoreSettings = field(default=(), repr=False)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Bucket:
-        return cls(Folder(spark, location).uri)
+        return cls(Folder(spark, location).uri, store_settings(spark))
 
     @property
     def filesystem(self) -> arrow_fs.FileSystem:
-        return _resolve(self.uri)[0]
+        return _filesystem(*_split(self.uri)[:2], self.settings)
 
     @property
     def is_mounted(self) -> bool:
@@ -121,10 +170,21 @@ class Bucket:
     def path(self, key: str) -> str:
         if key.startswith("/") or ".." in key.split("/"):
             raise ValueError(f"key {key!r} points outside {self.uri}")
-        return posixpath.join(_resolve(self.uri)[1], key)
+        return posixpath.join(_split(self.uri)[2], key)
+
+    def can_name(self, key: str) -> bool:
+        """Whether a key stays inside the root, and no file system would take it for another key."""
+        return "\0" not in key and {"", ".", ".."}.isdisjoint(key.split("/"))
 
     def describe(self, key: str) -> arrow_fs.FileInfo:
-        return self.filesystem.get_file_info(self.path(key))
+        """What the store knows of a key. One that it refuses names no object."""
+        try:
+            if self.can_name(key):
+                return self.filesystem.get_file_info(self.path(key))
+        except OSError as error:
+            if not _is_refusal(error):
+                raise
+        return arrow_fs.FileInfo(key, arrow_fs.FileType.NotFound)
 
     def has(self, key: str) -> bool:
         return self.describe(key).is_file
@@ -139,7 +199,7 @@ class Bucket:
     def get(self, key: str) -> bytes | None:
         """The object's content, or None if there is no such object. Other failures fail the task."""
         try:
-            return self.read(key)
+            return self.read(key) if self.can_name(key) else None
         except OSError:
             if self.has(key):
                 raise
@@ -166,6 +226,17 @@ class Bucket:
             sink.write(content)
         self.adopt(key, staging, draft)
 
+    def offer(self, key: str, content: bytes, staging: Bucket) -> str | None:
+        """Put an object, or return why the store refuses its key. Other failures fail the task."""
+        if not self.can_name(key):
+            return "the key is no file path"
+        try:
+            return self.put(key, content, staging)
+        except OSError as error:
+            if not _is_refusal(error):
+                raise
+            return os.strerror(error.errno or errno.ENAMETOOLONG)
+
     def children(self, folder: str) -> Iterator[Entry]:
         """What lies directly in a folder. A mounted one is streamed, since it may hold most of all files."""
         if not self.is_mounted:
@@ -193,4 +264,4 @@ class Bucket:
 def staging_beside(spark: SparkSession, bucket: Bucket) -> Iterator[Bucket]:
     """A short-lived bucket for drafts, next to ``bucket`` so that a rename moves them in."""
     with Folder(spark, posixpath.dirname(bucket.uri)).temporary("_staging") as uri:
-        yield Bucket(uri)
+        yield Bucket(uri, bucket.settings)

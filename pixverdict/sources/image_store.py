@@ -2,7 +2,7 @@
 
 A folder per job and label would mean millions of tiny files, and folder names cannot keep all tenants and labels
 apart. Here small jobs share a file and a large job spans many. A job's images are those that its latest index rows
-point to, so writing a job again replaces it and leaves the others untouched.
+point to, so writing a job again replaces it, adding to a job rewrites nothing, and other jobs stay untouched.
 """
 
 from __future__ import annotations
@@ -12,73 +12,77 @@ from pyspark.sql import functions as F
 
 from pixverdict.functions.keys import prepared_key
 from pixverdict.operators.objects import cropped_objects
-from pixverdict.operators.partitioning import broadcast_if_it_fits
+from pixverdict.operators.partitioning import join_splittable
 from pixverdict.schemas import JOB
+from pixverdict.sources.cells import place
+from pixverdict.sources.objects import LISTING, load_cells
 from pixverdict.sources.store import Store, Transaction
 
 IMAGES, INDEX = "prepared_images", "prepared_image_files"
 OWNER = ["tenant_id", JOB]
 CLUSTERING = [*OWNER, "label", "name"]
-# Jobs that lie in more files than this are read by a scan of all images.
+# The keys of jobs that lie in more files than this are found by a scan of all keys.
 MAX_PICKED_FILES = 20_000
 
 
+def _write(tx: Transaction, images: DataFrame) -> DataFrame:
+    """Write images in the partitions that they come in, and return the files that hold each job's."""
+    revision = F.col("revision") if "revision" in images.columns else F.lit(None)
+    described = {"revision": revision.cast("bigint"), "n_bytes": F.octet_length("content").cast("bigint")}
+    rows = images.withColumns(described).select(*CLUSTERING, *described, "content")
+    tx.append(IMAGES, rows.sortWithinPartitions(*CLUSTERING), fold=False)
+    return tx.written(IMAGES, with_file=True).select(*OWNER, "file").distinct()
+
+
 def store_images(tx: Transaction, images: DataFrame, jobs: DataFrame | None = None) -> None:
     """Replace the images of each job in ``images``, which has the clustering columns and ``content``.
 
-    ``jobs`` may name further jobs along with those; they are left without images.
+    A job's rows should come together. ``jobs`` may name further jobs along with those; they are left without images.
     """
-    revision = F.col("revision") if "revision" in images.columns else F.lit(None)
-    rows = images.select(*CLUSTERING, revision.cast("bigint").alias("revision"), "content")
-    tx.append(IMAGES, rows.hint("rebalance", JOB).sortWithinPartitions(*CLUSTERING), fold=False)
-    files = tx.written(IMAGES, with_file=True).select(*OWNER, "file").distinct()
+    files = _write(tx, images)
     tx.upsert(INDEX, files if jobs is None else jobs.select(*OWNER).join(files, OWNER, "left"), [JOB])
 
 
 def add_images(tx: Transaction, images: DataFrame) -> None:
-    """Add to the jobs' images. Of those with the same label and name, the one of greatest ``revision`` stays."""
-    rows = images.select(*CLUSTERING, "revision", "content")
+    """Add to the jobs' images. Of those with the same label and name, the one of greatest ``revision`` counts."""
+    files = _write(tx, images)
     if INDEX in tx:
-        rows = rows.unionByName(read_images(tx, rows).select(*rows.columns))
-    newest = rows.groupBy(*CLUSTERING).agg(F.max(F.struct("revision", "content")).alias("newest"))
-    store_images(tx, newest.select(*CLUSTERING, "newest.*"))
+        files = files.unionByName(tx.read(INDEX).join(files, JOB, "left_semi"))
+    tx.upsert(INDEX, files, [JOB])
 
 
-def _picked_files(index: DataFrame) -> list[str] | None:
-    files = [row.file for row in index.select("file").dropna().distinct().limit(MAX_PICKED_FILES + 1).collect()]
-    return files if len(files) <= MAX_PICKED_FILES else None
+def _locate(store: Store, index: DataFrame, pick_files: bool) -> DataFrame:
+    images = store.read(IMAGES, with_file=True)
+    if pick_files:
+        files = [row.file for row in index.select("file").dropna().distinct().limit(MAX_PICKED_FILES + 1).collect()]
+        images = store.read_files(IMAGES, files) if len(files) <= MAX_PICKED_FILES else images
+    version = F.struct("revision", "n_bytes", F.col("_metadata.file_modification_time").alias("modified_at"), place())
+    versions = images.select(*CLUSTERING, "file", version.alias("version"))
+    current = join_splittable(versions, index.select(JOB, "file"), [JOB, "file"], "left_semi")
+    newest = current.groupBy(*CLUSTERING).agg(F.max("version").alias("version"))
+    return newest.select(*CLUSTERING, prepared_key(*CLUSTERING).alias("object_key"), "version.*")
 
 
-def _with_key(images: DataFrame) -> DataFrame:
-    return images.select(*CLUSTERING, prepared_key(*CLUSTERING).alias("object_key"), "revision", "content")
+def locate_images(store: Store, jobs: DataFrame | None = None) -> DataFrame:
+    """The current images with their ``object_key`` and ``place``: of all jobs, or of ``jobs`` from only their files."""
+    if jobs is None:
+        return _locate(store, store.read(INDEX), pick_files=False)
+    return _locate(store, store.read(INDEX).join(jobs.select(JOB).distinct(), JOB, "left_semi"), pick_files=True)
 
 
-def _indexed(images: DataFrame, index: DataFrame) -> DataFrame:
-    return images.join(broadcast_if_it_fits(index.select(JOB, "file"), images), [JOB, "file"], "left_semi")
-
-
-def read_images(store: Store | Transaction, jobs: DataFrame | None = None) -> DataFrame:
-    """The current images, each with its ``object_key``: of all jobs, or of ``jobs`` from only their files."""
-    index, files = store.read(INDEX), None
-    if jobs is not None:
-        index = index.join(jobs.select(JOB).distinct(), JOB, "left_semi")
-        files = _picked_files(index)
-    images = store.read(IMAGES, with_file=True) if files is None else store.read_files(IMAGES, files)
-    return _with_key(_indexed(images, index))
+def read_images(store: Store, jobs: DataFrame | None = None) -> DataFrame:
+    """The same with their ``content``."""
+    return load_cells(locate_images(store, jobs))
 
 
 def read_job_images(store: Store, job_id: str) -> DataFrame:
     """One job's images, from only its files. Within those, the row groups of other jobs are skipped."""
     of_job = F.col(JOB) == job_id
-    files = _picked_files(store.read(INDEX).where(of_job))
-    return (read_images(store) if files is None else _with_key(store.read_files(IMAGES, files))).where(of_job)
-
-
-def overlay(store: Store, objects: DataFrame) -> DataFrame:
-    """``object_key`` and ``content`` of ``objects``, with each stored job's images in place of its old ones."""
-    objects = objects.select("object_key", "content")
-    if INDEX not in store:
-        return objects
-    replaced = cropped_objects(objects.select("object_key"), store.read(INDEX).select(*OWNER).distinct())
-    kept = objects.join(broadcast_if_it_fits(replaced.select("object_key"), objects), "object_key", "left_anti")
-    return kept.unionByName(read_images(store).select("object_key", "content"))
+    return load_cells(_locate(store, store.read(INDEX).where(of_job), pick_files=True).where(of_job))
+
+
+def overlay(listing: DataFrame, store: Store) -> DataFrame:
+    """A listing of objects, with each stored job's images in place of its old ones."""
+    replaced = cropped_objects(listing.select("object_key"), store.read(INDEX).select(*OWNER).distinct())
+    kept = listing.join(replaced.select("object_key"), "object_key", "left_anti")
+    return kept.unionByName(locate_images(store).select(*LISTING.fields))

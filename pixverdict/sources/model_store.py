@@ -18,7 +18,7 @@ from pixverdict.models.linear import LINEAR
 from pixverdict.operators.partitioning import map_rows
 from pixverdict.runtime import fresh_folder
 from pixverdict.sources.files import Bucket
-from pixverdict.sources.objects import fetch_existing, write_objects
+from pixverdict.sources.objects import ObjectStore, write_objects
 
 # The most that travels with the tasks: 256 x 64 x 192 weights, about 25 MB.
 MAX_SERVED_MODELS, MAX_SERVED_CLASSES = 256, 64
@@ -83,7 +83,7 @@ def read_weights(keys: DataFrame, bucket: Bucket) -> DataFrame:
             for name, values in unpack_arrays(content).items():
                 yield key, name, values.shape, values.astype(np.float64).ravel()
 
-    files = fetch_existing(keys.select("object_key"), bucket)
+    files = ObjectStore(keys.sparkSession, bucket=bucket).fetch(keys.select("object_key"))
     return map_rows(files, unpack, "object_key string, name string, shape array<int>, values array<double>")
 
 

@@ -1,57 +1,135 @@
-"""The object store, as a table of ``(object_key, content)`` or as a tree of files that tasks list, read and write."""
+"""The object store, as a table of ``(object_key, content)`` or as a tree of files that tasks list, read and write.
+
+Either way, jobs join on keys alone and then *load* what is left: each task reads the bytes of its own rows from where
+they lie. So objects are never shuffled, and those that nobody asks for are not read.
+"""
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from pixverdict.functions.keys import is_file_path
-from pixverdict.operators.partitioning import broadcast_if_it_fits, deal_out, map_rows, run_tasks, spread
-from pixverdict.sources.files import Bucket, staging_beside
-from pixverdict.sources.scratch import Scratch
+from pixverdict.functions.keys import is_file_path, job_folder
+from pixverdict.operators.objects import prepared_images
+from pixverdict.operators.partitioning import MIB, TASK_BYTES, deal_out, map_rows, run_tasks, spread, task_count
+from pixverdict.schemas import JOB, Record
+from pixverdict.sources.cells import PLACE, CellReader, place
+from pixverdict.sources.files import Bucket, staging_beside, store_settings
+from pixverdict.sources.scratch import Scratch, scratch_tables, stored
+from pixverdict.sources.tables import empty_table
 
-ObjectSource = DataFrame | Bucket
+# ``place`` is null for an object that is a file of its own.
+LISTING = Record.of(object_key="string!", n_bytes="bigint", modified_at="timestamp", place=PLACE)
 
 # A task that lists folders hands the unvisited ones back for sharing out once it has found this many entries.
 LISTING_BUDGET = 200_000
 FIRST_LISTING_BUDGET = 500
 
 
-def fetch_existing(wanted: DataFrame, objects: ObjectSource) -> DataFrame:
-    """The rows of ``wanted`` whose ``object_key`` exists, with its ``content``, spread out for work on each.
+@dataclass(frozen=True)
+class Opener:
+    """What a task needs to read located objects."""
 
-    From a bucket, each task reads just the objects that its rows name.
-    """
-    if isinstance(objects, DataFrame):
-        found = objects.select("object_key", "content").join(broadcast_if_it_fits(wanted, objects), "object_key")
-        return spread(found.select(*wanted.columns, "content"), "object_key")
-    key_index = wanted.columns.index("object_key")
+    cells: CellReader
+    bucket: Bucket | None
+
+    def open(self, key: str, cell: dict | None) -> pa.NativeFile:
+        return pa.BufferReader(self.cells.read(**cell) or b"") if cell else self.bucket.open(key)
+
+    def with_content(self, rows: Iterator[tuple]) -> Iterator[tuple]:
+        """For rows from a key to a place, put the content in the place's stead. Absent files are left out."""
+
+        def fetch(row: tuple) -> bytes | None:
+            return None if row[-1] else self.bucket.get(row[0])
+
+        for (*row, cell), content in self.bucket.each(fetch, rows) if self.bucket else ((row, None) for row in rows):
+            if cell or content is not None:
+                yield *row, self.cells.read(**cell) if cell else content
+
+
+@dataclass(frozen=True)
+class ObjectStore:
+    """The objects of a Parquet ``table`` or of a ``bucket``. ``overlay`` brings a listing of them up to date."""
+
+    spark: SparkSession
+    table: DataFrame | None = None
+    bucket: Bucket | None = None
+    overlay: Callable[[DataFrame], DataFrame] | None = None
+
+    def listing(self, folders: DataFrame | None = None) -> DataFrame:
+        """All objects, or at least those below each given ``folder``, in the columns of ``LISTING``."""
+        if self.bucket is None:
+            size = F.octet_length("content").cast("bigint").alias("n_bytes")
+            return self._overlaid(self.table.select("object_key", size, "modified_at", place()))
+        with scratch_tables(self.spark) as scratch:
+            return self._overlaid(_as_files(stored(list_objects(self.bucket, scratch, folders).distinct())))
+
+    def prepared(self, jobs: DataFrame) -> DataFrame:
+        """The listing of these jobs' prepared images, with ``label`` and the job's columns."""
+        folder = F.concat(job_folder("tenant_id", JOB), F.lit("/cropped"))
+        return prepared_images(self.listing(jobs.where(is_file_path(folder)).select(folder.alias("folder"))), jobs)
+
+    def locate(self, wanted: DataFrame) -> DataFrame:
+        """Add the ``place`` to the rows whose ``object_key`` may exist. Whether a file does, shows on loading."""
+        if self.bucket is None:
+            return wanted.join(self.listing().select("object_key", "place"), "object_key")
+        newer = self._overlaid(empty_table(self.spark, LISTING.ddl))
+        return wanted.join(newer.select("object_key", "place"), "object_key", "left")
 
-    def read(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for row, content in objects.each(lambda row: objects.get(row[key_index]), rows):
-            if content is not None:
-                yield *row, content
+    def load(self, located: DataFrame, *columns: str) -> DataFrame:
+        """``object_key``, the other named columns and ``content``, in tasks of similar size."""
+        carried, opener = located.select("object_key", *columns), self.opener()
+        in_order = self.share_out(located.select(*carried.columns, "place"), "place", "object_key")
+        ddl = carried.schema.toNullable().add("content", "binary").toDDL()
+        return map_rows(in_order, opener.with_content, ddl)
 
-    readable = deal_out(wanted.where(is_file_path("object_key")), "object_key")
-    return map_rows(readable, read, StructType(list(wanted.schema)).add("content", "binary").toDDL())
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """The rows of ``wanted`` whose ``object_key`` exists, with its ``content``."""
+        return self.load(self.locate(wanted), *wanted.drop("object_key").columns)
 
+    def everything(self) -> DataFrame:
+        """``object_key`` and ``content`` of all objects."""
+        if self.bucket or self.overlay:
+            return self.load(self.listing())
+        return spread(self.table.select("object_key", "content"), "object_key")
 
-def modification_times(wanted: DataFrame, objects: ObjectSource) -> DataFrame:
-    """``object_key`` and ``modified_at`` of at least those existing objects that ``wanted`` names."""
-    if isinstance(objects, DataFrame):
-        return objects.select("object_key", "modified_at")
+    def modification_times(self, wanted: DataFrame) -> DataFrame:
+        """``object_key`` and ``modified_at`` of at least those existing objects that ``wanted`` names."""
+        if (bucket := self.bucket) is None:
+            return self.listing().select("object_key", "modified_at")
 
-    def look(rows: Iterator[tuple]) -> Iterator[tuple]:
-        described = objects.each(lambda row: objects.describe(*row), rows)
-        return ((key, found.mtime) for (key,), found in described if found.is_file)
+        def look(rows: Iterator[tuple]) -> Iterator[tuple]:
+            described = bucket.each(lambda row: bucket.describe(*row), rows)
+            return ((key, found.mtime) for (key,), found in described if found.is_file)
 
-    keys = wanted.select("object_key").where(is_file_path("object_key")).distinct()
-    return map_rows(deal_out(keys, "object_key"), look, "object_key string, modified_at timestamp")
+        keys = wanted.select("object_key").dropna().distinct()
+        return map_rows(deal_out(keys, "object_key"), look, "object_key string, modified_at timestamp")
+
+    def opener(self) -> Opener:
+        return Opener(CellReader(store_settings(self.spark)), self.bucket)
+
+    def share_out(self, located: DataFrame, *order: str) -> DataFrame:
+        """Give each task an equal stretch of the rows, in the order in which their bytes lie."""
+        n_tasks = task_count(located, MIB if self.bucket else TASK_BYTES)
+        return located.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+
+    def _overlaid(self, listing: DataFrame) -> DataFrame:
+        return self.overlay(listing) if self.overlay else listing
+
+
+def _as_files(listed: DataFrame) -> DataFrame:
+    return listed.withColumn("place", F.lit(None).cast(PLACE))
+
+
+def load_cells(located: DataFrame) -> DataFrame:
+    """Replace ``place`` by ``content``, for objects that lie in any Parquet tables."""
+    return ObjectStore(located.sparkSession).load(located, *located.drop("object_key", "place").columns)
 
 
 def write_objects(objects: DataFrame, bucket: Bucket) -> None:
@@ -64,6 +142,17 @@ def write_objects(objects: DataFrame, bucket: Bucket) -> None:
         run_tasks(spread(objects.select("object_key", "content"), "object_key"), write)
 
 
+def offer_objects(objects: DataFrame, bucket: Bucket) -> DataFrame:
+    """The same for any keys. Returns those that the store refused, with its ``reason``."""
+    with staging_beside(objects.sparkSession, Bucket(f"{bucket.uri}/objects", bucket.settings)) as staging:
+
+        def offer(rows: Iterator[tuple]) -> Iterator[tuple]:
+            answers = bucket.each(lambda row: bucket.offer(*row, staging), rows)
+            return ((key, reason) for (key, _), reason in answers if reason)
+
+        return stored(map_rows(objects.select("object_key", "content"), offer, "object_key string, reason string"))
+
+
 def list_objects(bucket: Bucket, scratch: Scratch, folders: DataFrame | None = None) -> DataFrame:
     """``object_key``, ``n_bytes`` and ``modified_at`` of every file in the tree, or below each given ``folder``.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,45 @@ from pixverdict.operators.updates import merge_changes
 from pixverdict.runtime import fresh_folder
 from pixverdict.schemas import TABLES
 from pixverdict.sources.files import Bucket, Folder
-from pixverdict.sources.image_store import overlay
-from pixverdict.sources.objects import ObjectSource
+from pixverdict.sources.image_store import INDEX, overlay
+from pixverdict.sources.objects import ObjectStore
 from pixverdict.sources.store import Store, Transaction
 from pixverdict.sources.tables import INPUT_MARK, empty_table, has_table, read_table, stream_files, stream_table
 from pixverdict.sources.topics import PUBLISHED
 
+# The note in an output folder's commits that says whose messages its streams follow.
+FOLLOW_MARK = "followed_folder"
+
+
+def _lineage(store: Store, seen: set[str]) -> list[Store]:
+    """An output folder after all that it builds on, as its input or by following their messages."""
+    seen.add(Folder(store.spark, store.root).uri)
+    earlier = []
+    for mark in (INPUT_MARK, FOLLOW_MARK):
+        if (origin := store.marks.get(mark)) and origin not in seen:
+            earlier += _lineage(Store(store.spark, origin), seen)
+    return [*earlier, store]
+
+
+def _objects(store: Store, table_dir: str, objects_dir: str | None) -> ObjectStore:
+    spark, preparers = store.spark, [each for each in _lineage(store, set()) if INDEX in each]
+    since = partial(reduce, overlay, preparers) if preparers else None
+    if objects_dir:
+        return ObjectStore(spark, bucket=Bucket.at(spark, objects_dir), overlay=since)
+    return ObjectStore(spark, read_table(spark, table_dir, "image_objects"), overlay=since)
+
+
+def open_objects(spark: SparkSession, data_dir: str, objects_dir: str | None = None) -> ObjectStore:
+    """The folder's images, or the files below ``objects_dir``, with those that jobs have since prepared there."""
+    return _objects(Store(spark, data_dir), data_dir, objects_dir)
+
+
+def open_archives(spark: SparkSession, data_dir: str, archives_dir: str | None = None) -> ObjectStore:
+    """The folder's table of archives, or the zip files below ``archives_dir``, which may be of any size."""
+    if archives_dir:
+        return ObjectStore(spark, bucket=Bucket.at(spark, archives_dir))
+    return ObjectStore(spark, read_table(spark, data_dir, "zip_archives"))
+
 
 class Workspace(Store):
     """The output tables of a job, on top of its input tables.
@@ -61,23 +96,25 @@ class Workspace(Store):
         stored = self.table("topic_messages")
         return stored.unionByName(self.read(PUBLISHED).select(*stored.columns)) if PUBLISHED in self else stored
 
-    def objects(self, objects_dir: str | None = None) -> ObjectSource:
-        """The files below ``objects_dir`` if it is given, else the input's objects and those prepared since."""
-        return Bucket.at(self.spark, objects_dir) if objects_dir else overlay(self, self.table("image_objects"))
+    def objects(self, objects_dir: str | None = None) -> ObjectStore:
+        """``open_objects`` for this job, which also sees what the folders that it builds on have prepared."""
+        return _objects(self, self.root if "image_objects" in self else self.data_dir, objects_dir)
 
-    def archives(self, archives_dir: str | None = None) -> ObjectSource:
-        """The zip files below ``archives_dir`` if it is given, which may be of any size, else the input's table."""
-        return Bucket.at(self.spark, archives_dir) if archives_dir else self.table("zip_archives")
+    def archives(self, archives_dir: str | None = None) -> ObjectStore:
+        return open_archives(self.spark, self.data_dir, archives_dir)
 
     def take_over(self, tx: Transaction, name: str) -> None:
         """Copy an input table to the output the first time that rows are to be added to it or changed."""
         if name not in tx:
             tx.replace(name, self.table_or_empty(name))
 
-    def update(self, tx: Transaction, name: str, changes: DataFrame) -> None:
-        """Merge ``changes`` into a table. The first time writes all of it; after that, only the changed rows."""
-        record = TABLES[name]
-        merged = merge_changes(self.live_table(name), changes, record.key, "inner" if name in self else "left")
+    def update(self, tx: Transaction, name: str, changes: DataFrame, current: DataFrame | None = None) -> None:
+        """Merge ``changes`` into a table. The first time writes all of it; after that, only the changed rows.
+
+        A caller that has already looked those rows up passes them as ``current``, and spares the table a scan.
+        """
+        record, rows = TABLES[name], self.live_table(name) if current is None or name not in self else current
+        merged = merge_changes(rows, changes, record.key, "inner" if name in self else "left")
         tx.upsert(name, merged.select(*record.fields), [record.key])
 
     def unseen(self, rows: DataFrame, log: str, *key: str) -> DataFrame:

@@ -14,12 +14,13 @@ from pixverdict.models.linear import LINEAR
 from pixverdict.operators import messages, preparation, scoring, training
 from pixverdict.operators.fitting import RUN, Fitter
 from pixverdict.operators.messages import MESSAGE_KEY
-from pixverdict.operators.partitioning import join_splittable
+from pixverdict.operators.partitioning import join_splittable, only_keys
 from pixverdict.operators.preparation import ORDER
 from pixverdict.operators.updates import last_values
 from pixverdict.schemas import JOB
 from pixverdict.sources.image_store import add_images
 from pixverdict.sources.model_store import served_models
+from pixverdict.sources.objects import load_cells
 from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.store import Transaction
 from pixverdict.sources.topics import publish
@@ -41,8 +42,8 @@ def score_request_stream(
 ) -> DataFrame:
     """Score the requests on each served model's topic, and publish one SUCCESS or FAILED record for each.
 
-    ``models`` replaces the catalog's. With ``objects_dir``, images are read from that folder by key, so that a
-    micro-batch costs no scan of the object table.
+    ``models`` replaces the catalog's. A micro-batch reads the object table's keys and the row groups of its own
+    images. With ``objects_dir``, it reads just its files from that folder.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     models = served_models(workspace.table("model_catalog")) if models is None else models
@@ -83,10 +84,10 @@ def prepare_request_stream(
         tx.append("quarantine/preprocess_requests", requests.where(F.col("tenant_id").isNull()).select(*batch.columns))
         requests = requests.where(F.col(JOB).isNotNull()).withColumn("missing", messages.first_missing("preprocess"))
         orders = requests.where(F.col("missing").isNull()).select(*ORDER).dropna().distinct()
-        opened = preparation.open_orders(orders, workspace.archives(archives_dir))
-        cropped = preparation.crop_items(opened, detector or workspace.table("face_boxes"))
+        faces = detector or only_keys(workspace.table("face_boxes"), parsed.where("face_based"), JOB)
         with scratch_tables(spark) as scratch:
-            staged = scratch.keep(preparation.encode_items(cropped))
+            staged = preparation.stage_orders(orders, workspace.archives(archives_dir), faces, scratch)
+            tx.append("quarantine/skipped_request_items", preparation.skipped_items(staged))
             summary = preparation.summarise(staged, threshold)
             tx.append("prepared_requests", preparation.answer_requests(requests.drop("msg_value"), summary))
             answers = tx.written("prepared_requests")
@@ -94,7 +95,7 @@ def prepare_request_stream(
             publish(tx, messages.train_messages(with_keys))
             workspace.update(tx, "training_jobs", _job_changes(tx.read("prepared_requests"), answers))
             latest = answers.where(passed).groupBy(*ORDER, "outcome").agg(F.max("msg_id").alias("revision"))
-            add_images(tx, preparation.passed_images(staged, latest, "revision"))
+            add_images(tx, load_cells(preparation.passed_images(staged, latest, "revision")))
             tx.wait()
 
     stream = feed.open(workspace, "topic_messages").where(messages.is_kind("preprocess"))
@@ -130,11 +131,11 @@ def train_request_stream(
     def train(batch: DataFrame, tx: Transaction) -> None:
         parsed = _new_requests(workspace, tx, batch, "train")
         tx.append("quarantine/train_requests", parsed.where(F.col(JOB).isNull()).select(*batch.columns))
-        requests = training.complete_requests(parsed)
+        requests, catalog = training.complete_requests(parsed), workspace.table("model_catalog")
+        hopeful = training.may_train(requests, catalog)
         with scratch_tables(spark) as scratch:
-            samples = scratch.keep(training.listed_samples(requests, workspace.objects(objects_dir), trainer))
-            runs = requests.drop("real_keys", "fake_keys")
-            reviewed = scratch.keep(training.review_runs(runs, samples, workspace.table("model_catalog")))
+            samples = scratch.keep(training.listed_samples(hopeful, workspace.objects(objects_dir), trainer))
+            reviewed = scratch.keep(training.review_runs(training.with_list_lengths(requests), samples, catalog))
             bucket, ended = workspace.bucket(MODEL_BUCKET), training.incomplete_requests(parsed)
             for endings in training.train_reviewed(reviewed, samples, fitter, bucket, scratch, workspace.progress_dir):
                 ended = endings.unionByName(ended, allowMissingColumns=True)

@@ -1,12 +1,15 @@
 import hashlib
 
-from pixverdict.operators.archives import index_archives, is_label_file_or_image
+import pyarrow as pa
+
+from pixverdict.operators.archives import index_archives
 from pixverdict.plans import archives
 from pixverdict.sources import archives as zips
 from pixverdict.sources.files import Bucket
+from pixverdict.sources.objects import ObjectStore
 from pixverdict.sources.store import Store
 from tests import brute
-from tests.builders import read_rows, zip_of
+from tests.builders import read_rows, write_tables, zip_of
 from tests.compare import assert_same_rows
 
 
@@ -30,18 +33,22 @@ def test_archives_unpack_to_their_members(spark, any_dir, out_dir):
     assert_same_rows(Store(spark, out_dir).read("quarantine/archives"), [dict(archive_key=key) for key in broken])
 
 
-def test_a_large_archive_gives_the_same_members_without_being_held(monkeypatch):
-    content = zip_of(("a", b"old"), ("b", b"22"), ("a", b"1"))
-    held = list(zips._members(content, lambda path: path == "a"))
-    monkeypatch.setattr(zips, "HOLD_BYTES", 0)
-    assert list(zips._members(content, lambda path: path == "a")) == held == [("a", 1, b"1"), ("b", 2, None)]
+def test_a_large_member_is_stored_in_pieces(spark, tmp_path, out_dir, tuned):
+    tuned({"spark.pixverdict.memberPieceBytes": 4})
+    content = zip_of(("a", b"old"), ("b", b""), ("a", b"0123456789"))
+    folder = write_tables(tmp_path / "in", zip_archives=[dict(object_key="z", content=content)])
+    report = archives.explode_archives(spark, folder, out_dir).select("member_path", "n_bytes", "sha256")
+    digests = [hashlib.sha256(data).hexdigest() for data in (b"0123456789", b"")]
+    assert sorted(report.collect()) == [("a", 10, digests[0]), ("b", 0, digests[1])]
+    pieces = Store(spark, out_dir).read("archive_members").select("member_path", "piece", "content")
+    assert sorted(pieces.collect()) == [("a", 0, b"0123"), ("a", 1, b"4567"), ("a", 2, b"89"), ("b", 0, b"")]
 
 
 def test_no_damage_to_an_archive_raises():
     content = zip_of(("labels.json", {"a.png": "real"}), ("a.png", b"0123456789"))
     for index in range(len(content)):
         for damaged in (content[:index], content[:index] + b"\xff" + content[index + 1 :]):
-            list(zips._members(damaged, lambda path: True) or ())
+            zips.check_entries(pa.BufferReader(damaged))
 
 
 def test_label_files_are_read_or_their_problem_named(spark, any_dir):
@@ -90,9 +97,11 @@ def test_a_large_zip_file_is_unpacked_in_pieces_and_one_bad_piece_spoils_it(spar
     (tmp_path / "sound.zip").write_bytes(sound)
     (tmp_path / "flawed.zip").write_bytes(sound.replace(bytes([9]) * 100, bytes(100), 1))
     keys = spark.sql("SELECT explode(array('sound.zip', 'flawed.zip', 'absent.zip')) AS object_key")
-    unpacked = zips.unpack_named(keys, Bucket.at(spark, tmp_path), is_label_file_or_image)
+    uploads = ObjectStore(spark, bucket=Bucket.at(spark, tmp_path))
+    unpacked = zips.list_members(uploads.locate(keys), uploads)
     of_sound = unpacked.where("archive_key = 'sound.zip'")
     assert of_sound.where("member_path IS NULL").count() == 7
-    assert dict(of_sound.where("member_path LIKE '%.png'").select("member_path", "content").collect()) == files
+    images = of_sound.where("member_path LIKE '%.png'").select("member_path", "member")
+    assert dict(zips.extract_members(images, uploads).collect()) == files
     problems = index_archives(unpacked).select("archive_key", "problem").dropna()
     assert dict(problems.collect()) == {"flawed.zip": "bad_archive"}

@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pixverdict.operators import tasks as task_operators
-from pixverdict.plans import archives, images, intake, metrics, results, scoring, tasks
+from pixverdict.plans import archives, images, intake, metrics, objects, preparation, results, scoring, tasks, training
 from pixverdict.sources.tables import read_table
 from tests.builders import at, write_tables
 
@@ -75,12 +76,51 @@ def test_a_tenants_top_images_are_cut_down_before_the_shuffle(spark, data_dir, c
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(results.top_fake_images(spark, data_dir), capsys))
 
 
+@pytest.fixture
+def plans_of(spark, odd_dir, monkeypatch):
+    """The physical plans of all that a job writes, and of its report."""
+
+    def run(job) -> list:
+        frames, write = [], DataFrameWriter.parquet
+        monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: (frames.append(to._df), write(to, path)))
+        frames.append(job(spark, odd_dir))
+        return [frame._jdf.queryExecution().executedPlan() for frame in frames]
+
+    return run
+
+
+def nodes_of(plan):
+    plan = plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    yield plan
+    for index in range(plan.children().size()):
+        yield from nodes_of(plan.children().apply(index))
+
+
 @pytest.mark.parametrize("job", [images.resize_images, scoring.score_stored_inputs, scoring.evaluate_served_models])
-def test_images_are_decoded_once_and_their_pixels_cross_to_python_once(spark, data_dir, capsys, job):
-    plan = plan_of(job(spark, data_dir), capsys)
+def test_images_are_decoded_once_and_their_pixels_cross_to_python_once(plans_of, job):
+    plan = plans_of(job)[0].toString()
     assert plan.count("pixverdict_decode(") == plan.count("ArrowEvalPython") == 1
     assert "Exchange" not in plan[plan.index("ArrowEvalPython") : plan.index("pixverdict_decode(")]
 
 
-def test_an_archive_is_unpacked_once(spark, data_dir, capsys):
-    assert plan_of(archives.label_archive_images(spark, data_dir), capsys).count("MapInArrow") == 1
+def test_an_archive_is_unpacked_once(plans_of):
+    assert sum(plan.toString().count("MapInArrow") for plan in plans_of(archives.label_archive_images)) == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        objects.fetch_request_objects,
+        preparation.crop_archive_images,
+        scoring.score_stored_inputs,
+        scoring.score_uploads_to_manifests,
+        training.archives_to_models,
+        training.train_prepared_jobs,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_no_exchange_carries_an_image_when_nothing_can_be_broadcast(plans_of, tuned, job):
+    tuned({"spark.sql.autoBroadcastJoinThreshold": -1})
+    exchanges = [node for plan in plans_of(job) for node in nodes_of(plan) if "Exchange" in node.nodeName()]
+    carried = [exchange.schema().catalogString() for exchange in exchanges]
+    assert carried and not [columns for columns in carried if re.search("(content|data):binary", columns)]

@@ -26,14 +26,3 @@ def test_job_agrees_with_its_sql(spark, any_dir, name):
 def test_cutting_groups_into_small_blocks_changes_nothing(spark, data_dir, tuned, name):
     tuned({"spark.pixverdict.blockRows": 20})
     assert_same_rows(JOBS[name](spark, data_dir), run_sql(sql_beside(JOBS[name]), data_dir))
-
-
-@pytest.mark.parametrize("limit", [0, 10**9], ids=["shuffled", "broadcast"])
-@pytest.mark.parametrize("name", ["list_labeled_images", "fetch_request_objects"])
-def test_a_side_is_broadcast_only_if_it_measures_small_enough(spark, data_dir, tuned, capsys, name, limit):
-    tuned({"spark.pixverdict.largeTableBytes": 0, "spark.pixverdict.broadcastBytes": limit})
-    tuned({"spark.sql.autoBroadcastJoinThreshold": -1})
-    report = JOBS[name](spark, data_dir)
-    report.explain()
-    assert ("BroadcastHashJoin" in capsys.readouterr().out) == bool(limit)
-    assert_same_rows(report, run_sql(sql_beside(JOBS[name]), data_dir))
