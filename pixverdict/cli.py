@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pixverdict import plans, streaming
 from pixverdict.functions.codec import codec_jar
 from pixverdict.runtime import build_session
-from pixverdict.sources.topics import follow_kafka, follow_published
+from pixverdict.sources.topics import follow_kafka, follow_published, forward_to_kafka
 from pixverdict.streaming.runner import DRAIN, Feed
 
 _PLAIN_TYPES = {"int": int, "float": float, "str": str, "str | None": str}
 _PLUG_INS = ("models", "trainer", "detector")
+_EVERY_HELP = "keep running and poll this often: '5 seconds'"
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -48,7 +49,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(flag, type=pkgutil.resolve_name, metavar="MODULE:NAME", help=f"your own {name}")
         elif name == "feed":
             parser.add_argument("--files-per-batch", type=int, default=DRAIN.files_per_batch)
-            parser.add_argument("--every", metavar="INTERVAL", help="keep running and poll this often: '5 seconds'")
+            parser.add_argument("--every", metavar="INTERVAL", help=_EVERY_HELP)
             origin = parser.add_mutually_exclusive_group()
             origin.add_argument("--follow", metavar="OUT_DIR", help="take the messages that another job publishes")
             origin.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC_PATTERN"), help="take them from Kafka")
@@ -72,12 +73,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
         summary = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=summary.splitlines()[0], description=summary), job)
     commands.add_parser("build-codec", help="Build the image codec's jar.").add_argument("jar_path")
+    forward = commands.add_parser("forward-to-kafka", help="Send what an output folder publishes to Kafka.")
+    forward.add_argument("out_dir")
+    forward.add_argument("servers")
+    forward.add_argument("--every", metavar="INTERVAL", help=_EVERY_HELP)
     options = parser.parse_args(arguments)
 
     spark = SparkSession.getActiveSession() or build_session()
     if options.command == "build-codec":
         Path(options.jar_path).write_bytes(codec_jar())
         return
+    if options.command == "forward-to-kafka":
+        forward_to_kafka(spark, options.out_dir, options.servers, options.every)
+        return
     job = jobs[options.command]
     accepted = inspect.signature(job).parameters
     given = {name: value for name, value in vars(options).items() if name in accepted and value is not None}

@@ -23,6 +23,9 @@ TRAIN_TOPIC = "train-topic"
 RESULT_TOPIC = "inference-result-topic"
 
 MESSAGE_KEY = ["msg_id", "topic"]
+# Consumers drop a repeated id, so each producer of requests has a range of its own: relayed events keep their outbox
+# id, requests that are published directly have this bit set, and those that are sent again are negative.
+DIRECT_REQUEST_BIT = 1 << 62
 IMAGE_KEY = ["task_id", "filename"]
 ANSWER_TIMEOUT = timedelta(minutes=10)
 
@@ -86,6 +89,12 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def upload_messages(uploads: DataFrame) -> DataFrame:
+    """One request per upload call that bypasses the outbox, under an id that no outbox event has."""
+    msg_id = F.col("call_id").bitwiseXOR(DIRECT_REQUEST_BIT)
+    return as_messages(uploads, msg_id, inference_topic("model_id"), None, "payload")
+
+
 def result_messages(results: DataFrame) -> DataFrame:
     """One message per result. The task is the key, so that a task's results keep their order in a broker."""
     return as_messages(results, "seq", F.lit(RESULT_TOPIC), "task_id", encode_payload(*RESULT.fields))

@@ -45,7 +45,7 @@ def score_uploads_to_manifests(
         answers = tx.written("scored_uploads")
         tx.append("quarantine/scored_uploads", intake.refused(answers))
         uploads = intake.queued(answers)
-        publish(tx, messages.as_messages(uploads, "call_id", messages.inference_topic("model_id"), None, "payload"))
+        publish(tx, messages.upload_messages(uploads))
         requests = uploads.withColumnsRenamed({"call_id": "seq", "model_id": "model_name"})
         tx.append("upload_results", scoring.score_requests(requests, workspace.objects(objects_dir), models))
         results = tx.read("upload_results")

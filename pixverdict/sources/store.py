@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from pixverdict.sources.files import Folder
 from pixverdict.sources.scratch import WRITE_OPTIONS
 
+COMMITS = "_commits"
 # This many small writes are folded into one, so that a stream's tables stay quick to read however long it runs.
 FOLD_WRITES = 16
 
@@ -83,6 +84,7 @@ class Transaction(_Tables):
         super().__init__(store.spark, store.root, dict(store.tables), dict(store.marks))
         self._version, self._pool = store.version + 1, pool
         self._running: dict[int, Future] = {}
+        self.added: dict[str, list[int]] = {}
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table."""
@@ -130,6 +132,7 @@ class Transaction(_Tables):
         writer = rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by)
         save = inheritable_thread_target(self.spark)(writer.parquet)
         self._running[write] = self._pool.submit(save, self._folder(table, write))
+        self.added.setdefault(table, []).append(write)
         self.tables[table] = {"schema": rows.schema.jsonValue(), "key": list(key), "writes": [*kept, write]}
 
 
@@ -137,7 +140,7 @@ class Store(_Tables):
     """The committed tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._commits = Folder(spark, f"{root}/_commits")
+        self._commits = Folder(spark, f"{root}/{COMMITS}")
         self.version = self._commits.last_number(".json")
         commit = json.loads(self._commits.read(f"{self.version}.json")) if self.version else {}
         super().__init__(spark, str(root), commit.get("tables", {}), commit.get("marks", {}))
@@ -149,6 +152,6 @@ class Store(_Tables):
             pending = Transaction(self, pool)
             yield pending
             pending.wait()
-        commit = json.dumps({"tables": pending.tables, "marks": pending.marks})
+        commit = json.dumps({"tables": pending.tables, "marks": pending.marks, "added": pending.added})
         self._commits.create(f"{self.version + 1}.json", commit.encode())
         self.version, self.tables, self.marks = self.version + 1, pending.tables, pending.marks

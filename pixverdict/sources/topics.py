@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from pixverdict.sources.store import Store, Transaction
-from pixverdict.sources.tables import stream_files
+from pixverdict.operators.partitioning import BATCH_ROWS, map_rows
+from pixverdict.schemas import TABLES
+from pixverdict.sources.files import Bucket
+from pixverdict.sources.store import COMMITS, Store, Transaction
 
 PUBLISHED = "published_messages"
+_PUBLISHER = "publisher"
 # A Kafka message's id packs its offset, a hash of its topic and its partition into these numbers of bits.
 _TOPIC_BITS, _PARTITION_BITS = 14, 10
 
@@ -29,13 +37,34 @@ def read_topic(store: Store, topic: str, table: str = PUBLISHED) -> DataFrame:
     return store.read(table).where(F.col("topic_folder") == _topic_folder(F.lit(topic))).drop("topic_folder")
 
 
-def follow_published(spark: SparkSession, out_dir: str, files_per_batch: int = 256) -> DataFrame:
+def follow_published(spark: SparkSession, out_dir: str, commits_per_batch: int = 256) -> DataFrame:
     """Stream what the jobs with this output folder publish, as the input of another streaming job.
 
-    A micro-batch that was written twice around a crash shows twice, under the same ``msg_id`` values, and every
-    consumer drops such copies.
+    The stream follows the folder's commits, so a message shows only once all that was written with it does.
     """
-    return stream_files(spark, f"{out_dir}/{PUBLISHED}/*/topic_folder=*", "topic_messages", files_per_batch)
+    bucket, record = Bucket.at(spark, out_dir), TABLES["topic_messages"]
+    schema = to_arrow_schema(StructType.fromDDL(record.ddl))
+
+    def list_files(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for write in (f"{PUBLISHED}/write={number}" for number, in rows):
+            for folder in (f"{write}/{entry.name}" for entry in bucket.children(write) if "=" in entry.name):
+                yield from ((f"{folder}/{file.name}",) for file in bucket.children(folder) if file.name[0] not in "._")
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key in (key for batch in batches for key in batch["key"].to_pylist()):
+            with pq.ParquetFile(bucket.open(key), coerce_int96_timestamp_unit="us") as file:
+                yield from (rows.cast(schema) for rows in file.iter_batches(BATCH_ROWS, columns=schema.names))
+
+    commits = spark.readStream.option("maxFilesPerTrigger", commits_per_batch).text(f"{out_dir}/{COMMITS}/*.json")
+    added = F.from_json("value", "added map<string,array<bigint>>")["added"]
+    files = map_rows(commits.select(F.explode(added[PUBLISHED])), list_files, "key string")
+    messages = files.repartition(spark.sparkContext.defaultParallelism, "key").mapInArrow(read_files, record.ddl)
+    return messages.withMetadata("msg_id", {_PUBLISHER: bucket.uri})
+
+
+def publisher_of(stream: DataFrame) -> str | None:
+    """The output folder that a stream follows, if it comes from ``follow_published``."""
+    return stream.schema["msg_id"].metadata.get(_PUBLISHER) if "msg_id" in stream.columns else None
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -61,7 +90,16 @@ def follow_kafka(spark: SparkSession, servers: str, topic_pattern: str, per_batc
     return from_kafka(spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).load(**options))
 
 
-def forward_to_kafka(messages: DataFrame, servers: str, checkpoint: str) -> StreamingQuery:
-    """Send a stream of messages to their Kafka topics, at least once. Needs Spark's Kafka connector."""
-    writer = to_kafka(messages).writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
-    return writer.start(checkpointLocation=checkpoint)
+def forward_to_kafka(spark: SparkSession, out_dir: str, servers: str, every: str | None = None) -> None:
+    """Send what an output folder publishes to its Kafka topics, at least once. Needs Spark's Kafka connector.
+
+    It stops when all is sent or, with ``every``, keeps polling. A later call goes on where this one ended.
+    """
+    writer = to_kafka(follow_published(spark, out_dir)).writeStream.format("kafka").trigger(**trigger(every))
+    writer = writer.option("kafka.bootstrap.servers", servers)
+    writer.start(checkpointLocation=f"{out_dir}/_checkpoints/kafka").awaitTermination()
+
+
+def trigger(every: str | None) -> dict:
+    """The trigger of a stream that polls this often, or that stops once it has taken what there is."""
+    return {"processingTime": every} if every else {"availableNow": True}

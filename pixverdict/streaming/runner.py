@@ -16,7 +16,8 @@ from pixverdict.operators.partitioning import run
 from pixverdict.schemas import TABLES
 from pixverdict.sources.store import Transaction
 from pixverdict.sources.tables import empty_table
-from pixverdict.sources.workspace import Workspace
+from pixverdict.sources.topics import publisher_of, trigger
+from pixverdict.sources.workspace import FOLLOW_MARK, Workspace
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,8 @@ class Feed:
 
     ``files_per_batch`` bounds a micro-batch. With ``every``, such as ``"5 seconds"``, the job keeps polling until it
     is stopped. ``source`` is a streaming DataFrame to read in place of the input table. A stream of messages,
-    from Kafka or another job, can stand in for the results too.
+    from Kafka or another job, can stand in for the results too. A job that follows another's folder also sees the
+    images that were prepared there.
     """
 
     files_per_batch: int = 256
@@ -35,6 +37,8 @@ class Feed:
     def open(self, workspace: Workspace, table: str) -> DataFrame:
         if self.source is None:
             return workspace.stream(table, self.files_per_batch)
+        if publisher := publisher_of(self.source):
+            workspace.marks[FOLLOW_MARK] = publisher
         if table == "inference_results" and "msg_value" in self.source.columns:
             return decode_results(self.source)
         return self.source.select(*TABLES[table].fields)
@@ -65,8 +69,7 @@ def run_stream(
             # The output is there already, but Spark's own state only moves on if the batch is computed.
             run(batch)
 
-    trigger = {"processingTime": feed.every} if feed.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_once).trigger(**trigger)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_once).trigger(**trigger(feed.every))
     query = writer.start(checkpointLocation=f"{workspace.root}/_checkpoints/{name}")
     try:
         query.awaitTermination()
