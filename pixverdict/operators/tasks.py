@@ -16,10 +16,12 @@ from pixverdict.functions.columns import ColumnOrName, col, first_case
 from pixverdict.functions.scores import called_fake, failed, succeeded
 from pixverdict.functions.times import micros, micros_between
 from pixverdict.operators import ordered
-from pixverdict.operators.partitioning import join_splittable
+from pixverdict.operators.partitioning import is_among, join_splittable
 
 # How long a task's count is kept after its last result.
 STATE_LIFETIME = timedelta(days=3)
+# How many of a micro-batch's oldest sessions are looked up in the result log by their task.
+LONG_SESSIONS = 16
 
 
 def results_needed() -> Column:
@@ -229,9 +231,41 @@ def expiring_progress(tasks: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def session_entries(states: DataFrame, results: DataFrame) -> DataFrame:
-    """Like ``manifest_entries``, for the session that each of ``states`` has as its ``manifest``."""
+def as_log(results: DataFrame) -> DataFrame:
+    """Add ``received_us``. Parquet keeps no statistics on Spark's default form of timestamps, but does on this."""
+    return results.withColumn("received_us", F.unix_micros("received_at"))
+
+
+def session_entries(states: DataFrame, log: DataFrame) -> DataFrame:
+    """Like ``manifest_entries``, for the session that each of ``states`` has as its ``manifest``.
+
+    The log is read from the start of these sessions on. A few tasks that never rest would pin that to its beginning,
+    so the oldest sessions are looked up by task instead.
+    """
     sessions = states.select("task_id", F.col("num_image").alias("announced"), "manifest.*")
-    recent = results.where(F.col("received_at") >= sessions.agg(F.min("session_start")).scalar())
+    by_age = sessions.orderBy("session_start").select("task_id", F.unix_micros("session_start"))
+    oldest = by_age.limit(LONG_SESSIONS + 1).collect()
+    needed = is_among("task_id", (task for task, _ in oldest[:LONG_SESSIONS]))
+    if len(oldest) > LONG_SESSIONS:
+        needed |= F.col("received_us") >= oldest[-1][1]
     in_session = F.col("received_at").between(F.col("session_start"), F.col("session_end"))
-    return join_splittable(recent, sessions, "task_id").where(in_session)
+    return join_splittable(log.where(needed), sessions, "task_id").where(in_session)
+
+
+def live_results(results: DataFrame, now: Column, lifetime: timedelta = STATE_LIFETIME) -> DataFrame:
+    """The results of the sessions that have not expired by ``now``. Only a task's last session can be such."""
+    sessions = join_spans(result_spans(results, lifetime), lifetime)
+    live = sessions.where(micros_between("session_end", now) <= micros(lifetime)).select("task_id", "session_start")
+    kept = join_splittable(results, live, "task_id").where(F.col("received_at") >= F.col("session_start"))
+    return kept.select(*results.columns)
+
+
+def result_lists(results: DataFrame, lifetime: timedelta = STATE_LIFETIME) -> DataFrame:
+    """Each live result with its ``position`` in its task's list, the list's length and when it expires."""
+    expiry = F.timestamp_micros(F.unix_micros(F.max("received_at")) + micros(lifetime))
+    lists = results.groupBy("task_id").agg(F.count("*").alias("n_results"), expiry.alias("expires_at"))
+    shown = results.select("seq", "task_id", "filename", "status", "received_at")
+    numbered = ordered.number_rows(shown, ["task_id"], ["received_at", "seq"], "position")
+    return join_splittable(numbered, lists, "task_id").select(
+        "seq", "task_id", "position", "filename", "status", "received_at", "n_results", "expires_at"
+    )

@@ -59,6 +59,20 @@ def job_updates(status_updates: DataFrame) -> DataFrame:
     )
 
 
+def deciding_updates(status_updates: DataFrame) -> DataFrame:
+    """The updates that are the last to give some field of their task or job, and all those of other entities."""
+
+    def last_givers(updates: DataFrame) -> DataFrame:
+        key, order, *fields = updates.columns
+        lasts = F.array([F.max(F.when(F.col(name).isNotNull(), F.col(order))) for name in fields])
+        return updates.groupBy(key).agg(lasts.alias("lasts")).select(F.explode(F.array_distinct("lasts")).alias(order))
+
+    deciding = last_givers(task_updates(status_updates)).union(last_givers(job_updates(status_updates)))
+    is_known = F.col("entity").isin("task", "job")
+    kept = status_updates.where(is_known).join(deciding, "update_id", "left_semi")
+    return kept.unionByName(status_updates.where(~is_known)).dropDuplicates(["update_id"])
+
+
 def status_periods(status_updates: DataFrame) -> DataFrame:
     """One row per stretch of consecutive updates that gave a task or job the same status."""
     entity = ["entity", "entity_id"]

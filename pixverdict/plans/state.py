@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixverdict.functions.columns import ColumnOrName
 from pixverdict.operators import updates
 from pixverdict.operators.partitioning import join_splittable
 from pixverdict.schemas import TABLES
 from pixverdict.sources.scratch import scratch_tables
+from pixverdict.sources.store import Store
 from pixverdict.sources.tables import read_export, read_table
 from pixverdict.sources.workspace import Workspace
 
 STATE_TABLES = ("scoring_tasks", "outbox_events", "training_jobs")
+COMPACTED = "compacted_updates"
 
 
 def load_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,12 +60,38 @@ def apply_task_updates(spark: SparkSession, data_dir: str, out_dir: str | None =
     return tasks.select("task_id", "tenant_id", "status", "result_url", "updated_at", "n_updates")
 
 
+def _metrics() -> list[ColumnOrName]:
+    return ["metrics.loss", "metrics.accuracy", F.col("metrics.epochs").alias("metric_epochs")]
+
+
 def apply_job_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the update log into the job table. What an update omits stays, so an old error outlives a success."""
     workspace = Workspace(spark, data_dir, out_dir)
     jobs = _apply_log(workspace, "training_jobs", updates.job_updates(workspace.table("status_updates")))
-    metrics = ["metrics.loss", "metrics.accuracy", F.col("metrics.epochs").alias("metric_epochs")]
-    return jobs.select("training_job_id", "status", *metrics, "error_msg", "updated_at", "n_updates")
+    return jobs.select("training_job_id", "status", *_metrics(), "error_msg", "updated_at", "n_updates")
+
+
+def append_compacted(store: Store, increments: Iterable[DataFrame]) -> DataFrame:
+    """Add batches of updates to the table ``compacted_updates``, one commit each, and describe what is left of it.
+
+    Batches may come in any order and more than once. Each version that this call writes and replaces is removed.
+    """
+    for log in increments:
+        if COMPACTED in store:
+            log = store.read(COMPACTED).unionByName(log)
+        with store.transaction() as tx:
+            tx.replace(COMPACTED, updates.deciding_updates(log))
+        store.free_own_superseded()
+    has_metrics = F.col("metrics").isNotNull().alias("has_metrics")
+    return store.read(COMPACTED).select(
+        "update_id", "entity", "entity_id", "status", "result_url", has_metrics, *_metrics(), "error_msg", "changed_at"
+    )
+
+
+def compact_status_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the input's updates to the output's log, and shrink that to the updates that still decide a value."""
+    workspace = Workspace(spark, data_dir, out_dir)
+    return append_compacted(workspace, [workspace.table("status_updates")])
 
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:

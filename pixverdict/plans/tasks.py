@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,12 @@ from pixverdict.operators import tasks as ops
 from pixverdict.operators.intake import calls_to
 from pixverdict.sources.manifests import read_manifests, write_manifests
 from pixverdict.sources.scratch import Scratch, scratch_tables
-from pixverdict.sources.store import Transaction
+from pixverdict.sources.store import Store, Transaction
 from pixverdict.sources.tables import read_table
 from pixverdict.sources.workspace import Workspace
 
+LIVE_RESULTS = "live_results"
+
 
 def _tasks_and_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "scoring_tasks"), read_table(spark, data_dir, "inference_results")
@@ -62,6 +64,32 @@ def orphan_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans.select("seq", "reason", "task_id", "model_name", "filename", "status", "received_at")
 
 
+def add_live_results(store: Store, increments: Iterable[DataFrame]) -> DataFrame:
+    """Add batches of results, in the order of their arrival, to the table ``live_results``, and list what it holds.
+
+    Each batch is one commit, which also drops the results of every task that has by then been idle for over three
+    days. A batch that comes again changes nothing. Each version that this call writes and replaces is removed.
+    """
+    arrival = F.struct(F.unix_micros("received_at"), "seq")
+    for results in increments:
+        if reached := store.marks.get(LIVE_RESULTS):
+            results = results.where(arrival > F.struct(*(F.lit(part).cast("bigint") for part in reached)))
+        reached = results.agg(F.max(arrival)).first()[0] or reached
+        if LIVE_RESULTS in store:
+            results = store.read(LIVE_RESULTS).unionByName(results)
+        with store.transaction() as tx:
+            tx.replace(LIVE_RESULTS, ops.live_results(results, F.timestamp_micros(F.lit(reached[0] if reached else 0))))
+            tx.marks[LIVE_RESULTS] = reached
+        store.free_own_superseded()
+    return ops.result_lists(store.read(LIVE_RESULTS))
+
+
+def expire_result_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the input's new results to the output's lists by task, and free the lists that were idle for three days."""
+    workspace = Workspace(spark, data_dir, out_dir)
+    return add_live_results(workspace, [workspace.table("inference_results")])
+
+
 def publish_manifests(
     workspace: Workspace, tx: Transaction, scratch: Scratch, entries: DataFrame, order: Sequence[str]
 ) -> None:

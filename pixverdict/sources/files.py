@@ -48,6 +48,13 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+
+    def remove(self) -> None:
+        """Delete this folder, which the caller must have made itself."""
+        self._fs.delete(self._path, True)
+
     def read(self, name: str) -> bytes:
         stream = self._fs.open(self._child(name))
         try:

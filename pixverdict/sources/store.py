@@ -2,7 +2,8 @@
 
 Every write goes to a new Parquet folder, ``<root>/<table>/write=<id>``. A numbered JSON file in ``<root>/_commits``
 then names the folders that make up each table. Readers follow the highest number, so a stopped job leaves the old
-tables and a finished one the new. Nothing is overwritten or deleted. One job at a time may write to a root.
+tables and a finished one the new. Nothing is overwritten, and a job never deletes what another run has written.
+One job at a time may write to a root.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pixverdict.sources.scratch import WRITE_OPTIONS
 COMMITS = "_commits"
 # This many small writes are folded into one, so that a stream's tables stay quick to read however long it runs.
 FOLD_WRITES = 16
+# A dictionary would have to be read whole for the sake of any one page.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1024", "parquet.enable.dictionary": "false"}
 
 
 def _ripe_writes(appends: int) -> int:
@@ -84,6 +87,7 @@ class Transaction(_Tables):
         super().__init__(store.spark, store.root, dict(store.tables), dict(store.marks))
         self._version, self._pool = store.version + 1, pool
         self._running: dict[int, Future] = {}
+        self._write_options: dict[str, dict[str, str]] = {}
         self.added: dict[str, list[int]] = {}
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -102,6 +106,11 @@ class Transaction(_Tables):
         self._write(table, rows, self._writes(table), key, partition_by)
         self.tables[table]["appends"] = appends + 1
 
+    def append_sorted(self, table: str, rows: DataFrame, key: str) -> None:
+        """Add rows in small pages that are sorted by ``key``, so that a scan for a few keys skips nearly all."""
+        self._write_options[table] = SMALL_PAGES
+        self.append(table, rows.sortWithinPartitions(key))
+
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """For each key in ``rows``, put its rows in place of those that the table holds for it."""
         if len(self._writes(table)) > FOLD_WRITES:
@@ -129,7 +138,7 @@ class Transaction(_Tables):
     ) -> None:
         # Rises from write to write, and differs from that of an attempt that was stopped.
         write = int(f"{self._version}{len(self._running):02d}{secrets.randbelow(10**8):08d}")
-        writer = rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by)
+        writer = rows.write.options(**WRITE_OPTIONS, **self._write_options.get(table, {})).partitionBy(*partition_by)
         save = inheritable_thread_target(self.spark)(writer.parquet)
         self._running[write] = self._pool.submit(save, self._folder(table, write))
         self.added.setdefault(table, []).append(write)
@@ -141,6 +150,7 @@ class Store(_Tables):
 
     def __init__(self, spark: SparkSession, root: str):
         self._commits = Folder(spark, f"{root}/{COMMITS}")
+        self._own_writes: set[tuple[str, int]] = set()
         self.version = self._commits.last_number(".json")
         commit = json.loads(self._commits.read(f"{self.version}.json")) if self.version else {}
         super().__init__(spark, str(root), commit.get("tables", {}), commit.get("marks", {}))
@@ -155,3 +165,19 @@ class Store(_Tables):
         commit = json.dumps({"tables": pending.tables, "marks": pending.marks, "added": pending.added})
         self._commits.create(f"{self.version + 1}.json", commit.encode())
         self.version, self.tables, self.marks = self.version + 1, pending.tables, pending.marks
+        self._own_writes |= {(table, write) for table, writes in pending.added.items() for write in writes}
+
+    def free_own_superseded(self) -> None:
+        """Remove the writes that this very object has committed and since replaced."""
+        for table, write in [own for own in self._own_writes if own[1] not in self.tables[own[0]]["writes"]]:
+            Folder(self.spark, self._folder(table, write)).remove()
+            self._own_writes.remove((table, write))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of writes that no table needs any more, for the owner to delete while no job is running."""
+        return [
+            f"{self.root}/{table}/{name}"
+            for table, entry in self.tables.items()
+            for name in Folder(self.spark, f"{self.root}/{table}").names()
+            if name.startswith("write=") and int(name.removeprefix("write=")) not in entry["writes"]
+        ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pixverdict.operators import tasks as ops
 from pixverdict.operators.partitioning import spread_records
 from pixverdict.plans.tasks import publish_manifests
-from pixverdict.sources.scratch import scratch_tables
+from pixverdict.sources.scratch import Scratch, scratch_tables
 from pixverdict.sources.store import Transaction
 from pixverdict.sources.workspace import Workspace
 from pixverdict.streaming.runner import DRAIN, Feed, forgetting, receive, run_stream
@@ -41,13 +41,17 @@ def track_tasks_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     workspace = Workspace(spark, data_dir, out_dir)
 
     def track(batch: DataFrame, tx: Transaction) -> None:
-        tasks = workspace.live_table("scoring_tasks")
-        if feed.source is None:
-            tx.append("tracked_results", spread_records(batch, "seq"))
-        else:
+        if feed.source is not None:
             # Unlike the table, a topic may deliver the same message twice.
-            receive(workspace, tx, "tracked_results", batch, ["seq"])
+            batch = workspace.unseen(batch.dropDuplicates(["seq"]), "tracked_results", "seq")
+        tx.append_sorted("tracked_results", ops.as_log(spread_records(batch, "seq")), "task_id")
         arrived = tx.written("tracked_results")
+        touched = workspace.live_table("scoring_tasks").join(arrived.select("task_id").distinct(), "task_id", "semi")
+        with scratch_tables(spark) as scratch:
+            settle(arrived, scratch.keep(touched), tx, scratch)
+            tx.wait()
+
+    def settle(arrived: DataFrame, tasks: DataFrame, tx: Transaction, scratch: Scratch) -> None:
         tx.append("quarantine/tracked_results", ops.orphans(arrived, tasks))
         spans = ops.result_spans(arrived).drop("slot").withColumn("n_new", F.col("n_results"))
         if "task_sessions" in tx:
@@ -56,12 +60,9 @@ def track_tasks_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
         tx.upsert("task_sessions", ops.join_spans(spans), ["task_id"])
         tx.upsert("task_states", ops.expiring_progress(tasks, tx.written("task_sessions")), ["task_id"])
         states = tx.written("task_states")
-        workspace.update(tx, "scoring_tasks", states.select("task_id", "status", "result_url", "updated_at"))
-        outdated = states.where(F.col("manifest.n_new") > 0)
-        with scratch_tables(spark) as scratch:
-            entries = ops.session_entries(outdated, tx.read("tracked_results"))
-            publish_manifests(workspace, tx, scratch, entries, ["received_at", "seq"])
-            tx.wait()
+        workspace.update(tx, "scoring_tasks", states.select("task_id", "status", "result_url", "updated_at"), tasks)
+        entries = ops.session_entries(states.where(F.col("manifest.n_new") > 0), tx.read("tracked_results"))
+        publish_manifests(workspace, tx, scratch, entries, ["received_at", "seq"])
 
     run_stream(workspace, "track", feed.open(workspace, "inference_results"), track, feed)
     manifest_size = F.col("manifest.n_results").alias("manifest_size")

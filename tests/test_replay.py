@@ -6,13 +6,14 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from pixverdict.plans import intake, messaging, metrics, results, state
+from pixverdict.operators import updates
+from pixverdict.plans import intake, messaging, metrics, results, state, tasks
 from pixverdict.schemas import TABLES
 from pixverdict.sources.store import Store
 from pixverdict.sources.tables import read_table
 from pixverdict.sources.topics import PUBLISHED
 from pixverdict.streaming.messaging import relay_outbox_stream
-from tests.builders import add_rows, read_rows, write_tables
+from tests.builders import add_rows, at, read_rows, write_tables
 from tests.compare import assert_same_rows, by_key, rows_of, run_sql, sql_beside
 
 JOBS = [
@@ -27,6 +28,8 @@ JOBS = [
     results.upsert_image_verdicts,
     state.apply_task_updates,
     state.apply_job_updates,
+    state.compact_status_log,
+    tasks.expire_result_state,
 ]
 
 
@@ -60,9 +63,9 @@ def test_a_taken_id_refuses_the_call(spark, tmp_path, out_dir):
     calls = [dict(route="create_task", tenant_id="a", model_id="m", num_image=call_id) for call_id in digit]
     stored = [dict(task_id=f"task-{digit[1]}", num_image=0)]
     folder = write_tables(tmp_path / "in", api_calls=calls, scoring_tasks=stored)
-    tasks = by_key(intake.intake_task_calls(spark, folder, out_dir, id_digits=1), "task_id")
+    made = by_key(intake.intake_task_calls(spark, folder, out_dir, id_digits=1), "task_id")
     winners = {f"task-{digit[call_id]}": call_id for call_id in reversed(digit)} | {f"task-{digit[1]}": 0}
-    assert {name: task["num_image"] for name, task in tasks.items()} == winners
+    assert {name: task["num_image"] for name, task in made.items()} == winners
     refused = rows_of(Store(spark, out_dir).read("quarantine/task_creations"))
     assert [row["outcome"] for row in refused] == ["id_taken"] * (len(digit) - len(winners) + 1)
 
@@ -130,3 +133,31 @@ def test_sound_and_quarantined_results_add_up_to_all(spark, odd_dir, out_dir):
     checked = by_key(Store(spark, out_dir).read("checked_results"), "seq")
     expected = {row["seq"]: row["seq"] in faulty for row in read_rows(odd_dir, "inference_results")}
     assert {seq: row["quarantined"] for seq, row in checked.items()} == expected
+
+
+def test_a_log_compacted_in_any_increments_applies_like_the_whole_and_leaves_no_old_version(spark, data_dir, out_dir):
+    log, store = read_table(spark, data_dir, "status_updates"), Store(spark, out_dir)
+    increments = [log.where(F.pmod(F.hash("update_id"), F.lit(3)) == part) for part in (2, 0, 2, 1)]
+    assert_same_rows(state.append_compacted(store, increments), run_sql(sql_beside(state.compact_status_log), data_dir))
+    compacted = store.read(state.COMPACTED)
+    assert compacted.dtypes == log.dtypes and compacted.count() < log.count() and store.unused_folders() == []
+    for table, of_entity in (("scoring_tasks", updates.task_updates), ("training_jobs", updates.job_updates)):
+        rows, key = read_table(spark, data_dir, table), TABLES[table].key
+        applied = (updates.apply_updates(rows, of_entity(either), key) for either in (compacted, log))
+        assert_same_rows(*(merged.drop("n_updates") for merged in applied))
+
+
+def test_a_list_outlives_exactly_three_idle_days_and_then_leaves_the_disk(spark, tmp_path, out_dir):
+    times = [("idle", at()), ("back", at()), ("kept", at(microseconds=1)), ("back", at(hours=72, microseconds=1))]
+    arrivals = [dict(task_id=task, received_at=time) for task, time in times]
+    rows = read_table(spark, write_tables(tmp_path / "in", inference_results=arrivals), "inference_results")
+    listed = tasks.add_live_results(Store(spark, out_dir), [rows.where(f"seq {side} 3.5") for side in "<><"])
+    assert sorted(listed.select("seq", "position", "n_results").collect()) == [(3, 1, 1), (4, 1, 1)]
+    assert spark.read.parquet(f"{out_dir}/{tasks.LIVE_RESULTS}").count() == 2
+
+
+def test_what_an_earlier_run_wrote_is_named_but_not_removed(spark, odd_dir, out_dir):
+    for _ in range(2):
+        state.compact_status_log(spark, odd_dir, out_dir)
+    (unused,) = Store(spark, out_dir).unused_folders()
+    assert not spark.read.parquet(unused).isEmpty()
