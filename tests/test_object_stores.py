@@ -83,7 +83,8 @@ def test_images_prepared_inside_a_store_are_found_there_by_a_separate_training_r
     for _ in range(2):
         report = preparation.prepare_in_store(spark, folder, str(store), out_dir)
         assert {key: row["label"] for key, row in by_key(report, "object_key").items()} == expected
-    assert {str(path.relative_to(store)) for path in store.rglob("*") if path.is_file()} == {"j.zip", "k.zip", *expected}
+    files = {str(path.relative_to(store)) for path in store.rglob("*") if path.is_file()}
+    assert files == {"j.zip", "k.zip", *expected}
     written = Store(spark, out_dir)
     assert written.read("quarantine/failed_preparations").select(JOB, "outcome").collect() == [("k", "bad_archive")]
     skipped = written.read("quarantine/skipped_items").select("filename", "skip_reason").dropna()
