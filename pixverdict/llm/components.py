@@ -63,4 +63,4 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     final = passes.pop() if passes else empty_table(links.sparkSession, "node long, leader long")
     for leaders in reversed(passes):
         final = _follow(leaders, "leader", final)
-    return final
+    return final.select("node", "leader")
