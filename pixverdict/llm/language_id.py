@@ -107,7 +107,7 @@ def _frequent_words(model: LanguageModel) -> tuple[pa.Array, np.ndarray]:
         if (room := room - n_entries) >= 0:
             lowest = number
     chosen = short.where(tier >= F.lit(lowest)).select("feature")
-    entries = short.join(F.broadcast(chosen), "feature", "left_semi").select("feature", "lang", "gain").toArrow()
+    entries = short.join(chosen, "feature", "left_semi").select("feature", "lang", "gain").toArrow()
     words = entries["feature"].combine_chunks().dictionary_encode()
     gains = np.zeros((len(model.languages), len(words.dictionary) + 1), np.int32)
     langs = places_in(entries["lang"], pa.array(model.languages, pa.string()))
@@ -144,21 +144,28 @@ def _score_frequent_words(docs: DataFrame, model: LanguageModel, scratch: Scratc
     return numbered
 
 
-def word_gains(words: DataFrame, model: LanguageModel, scratch: Scratch) -> DataFrame:
-    """``(word, lang, gain)`` for each distinct ``word``: its own, or else those of its longest known n-grams."""
-    known = model.words.select(F.col("feature").alias("word"), "lang", "gain")
-    found = [scratch.keep(words.select("word").distinct().join(known, "word", "left"))]
-    unseen = found[0].where(F.col("lang").isNull()).select("word")
+def _backed_off(unseen: DataFrame, model: LanguageModel, scratch: Scratch) -> Iterator[DataFrame]:
+    """``(word, lang, gain)`` from the n-grams of one length after the other, for the words that have none so far."""
+    # A word's n-grams carry its number, since the word itself may be as long as a whole text.
+    unseen = scratch.keep(unseen.select("word", F.monotonically_increasing_id().alias("number")))
     for length in GRAM_LENGTHS:
         if unseen.isEmpty():
-            break
-        grams = model.grams.where(F.length("feature") == length)
+            return
         pieces = compute_once(unseen, grams=_grams("word", length))
-        pieces = pieces.select("word", F.size("grams").alias("n_grams"), F.explode("grams").alias("feature"))
-        mean = F.floor(F.sum("gain") / F.max("n_grams")).alias("gain")
-        found.append(scratch.keep(join_splittable(pieces, grams, "feature").groupBy("word", "lang").agg(mean)))
-        unseen = scratch.keep(unseen.join(found[-1], "word", "left_anti"))
-    return reduce(DataFrame.unionByName, found).where(F.col("lang").isNotNull())
+        pieces = pieces.select("number", F.size("grams").alias("n_grams"), "grams")
+        pieces = pieces.select("number", "n_grams", F.explode("grams").alias("feature"))
+        known = join_splittable(pieces, model.grams.where(F.length("feature") == length), "feature")
+        means = scratch.keep(known.groupBy("number", "lang").agg(F.expr("sum(gain) div max(n_grams) AS gain")))
+        yield unseen.join(means, "number").drop("number")
+        unseen = scratch.keep(unseen.join(means.select("number").distinct(), "number", "left_anti"))
+
+
+def word_gains(words: DataFrame, model: LanguageModel, scratch: Scratch) -> DataFrame:
+    """``(word, lang, gain)`` for each distinct ``word``: its own, or else those of its longest known n-grams."""
+    known = model.words.select(F.col("feature").alias("word"), "lang", "gain")
+    looked_up, is_unseen = scratch.keep(words.select("word").distinct().join(known, "word", "left")), F.isnull("lang")
+    estimates = _backed_off(looked_up.where(is_unseen), model, scratch)
+    return reduce(DataFrame.unionByName, estimates, looked_up.where(~is_unseen))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
