@@ -139,6 +139,7 @@ def features(candidate: Column) -> Column:
         F.length(value),
         F.length(digits_of(value)),
         F.regexp_count(value, F.lit(r"[\pL0-9]+")),
+        F.array_max(F.transform(F.split(value, r"[^\pL0-9]"), lambda group: F.length(group))),
         F.length(F.regexp_extract(value, r"^[0-9]*", 0)),
         F.length(F.regexp_extract(F.reverse(value), r"^[0-9]*", 0)),
         _is_card_number(value),

@@ -1,7 +1,7 @@
 """The labelled sentences that the personal-data model learns from when a team has annotated none of its own.
 
-Each is a lead-in, a value that is drawn for a mask, and what follows it. In a mask, ``#`` is a digit, ``%`` a hex
-digit, ``?`` a letter, and ``!`` the digit that completes a Luhn checksum. No value belongs to a real person.
+Each is a lead-in, a value that is drawn for a mask, and what follows it. In a mask, ``#`` is a digit, ``~`` a digit
+or nothing, ``%`` a hex digit, ``?`` a letter, and ``!`` the digit that completes a Luhn checksum. All are invented.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pixverdict.operators.partitioning import compute_once
 
 N_SENTENCES = 6_000
 
-_ALPHABETS = {"#": string.digits, "%": "0123456789abcdef", "?": string.ascii_lowercase}
+_NOTHING = "∅"
+_ALPHABETS = {"#": string.digits, "~": string.digits + 10 * _NOTHING, "%": string.hexdigits, "?": string.ascii_letters}
 _NEUTRAL = ("", "It was ", "They wrote down ", "See ", "und dann ", "Notes:\n")
 _OTHER = ("Order ", "Invoice no. ", "Tracking number: ", "Serial ", "Ticket #", "ISBN ", "Part ", "Ref: ")
 _CARD = ("Card number: ", "Paid with Visa ", "my credit card is ", "Kreditkarte ")
@@ -24,11 +25,11 @@ _PHONE = ("Call ", "Phone: ", "Tel. ", "My mobile is ", "Teléfono: ", "Fax ")
 _ENDINGS = ("", ".", ", thanks.", " and so on", "\nMore below.", "!")
 
 _BARE_CARDS = ("4###############", "5### #### #### ####", "################", "####-####-####-####")
-_BARE_PHONES = ("##########", "### ### ###", "###-####", "### ### ####", "0### #######", "0##/#######")
+_BARE_PHONES = ("##########", "### ### ###", "###-####", "### ###~ ####", "0##~ #######", "0##/#######")
 _CLEAR_PHONES = ("###-###-####", "###.###.####", "0# ## ## ## ##")
 _CLEAR = {
     "email": ("????.##@?????.com", "???? [at] ????? [dot] org", "???(at)????.de", "???? at ???? dot com", "??é@?ü?.fr"),
-    "ip": ("1#.1##.##.#", "2001:db8:%%%%:%%%:%%%%:%%:%%%%:%%%%", "fe80::%%%%:%%%:%%%%", "2a0#:%%%%::%"),
+    "ip": ("1~~.1~~.#~.1~~", "2001:db8:%%%%:%%~~:%%%%:%~~~:%%%~:%%%%", "fe80::%%%%:%%~~", "2###:%%%~:%%~~::%%~~:#~~~"),
     "card": ("4##############!", "5##############!", "37############!", "4### #### #### ###!", "6###.####.####.###!"),
     "phone": ("+1 (###) ###-####", "+## ## #### ####", "+1-###-###-####", "(###) ###-####", *_CLEAR_PHONES),
     "ssn": ("###-##-####",),
@@ -37,6 +38,7 @@ _HARMLESS = (
     *("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "1#:3#:5#", "#.#.##", "##.##", "###.###", "## ###"),
     *("##.###.###", "###-###", "##-##", "## ## ##", "978##########", "16###########", "3##.4##.##.##", "#####-####"),
     *("%%:%%:%%:%%:%%:%%", "look at ??????.com", "## @ #.##", "?????? at ????.???"),
+    *("#~~.#~~.#~~.4##", "5##.#~~.#~~.#~~", "##~~ ##~~ ##~~", "##~~-##~~-##~", "#~~~.##~~~~~~~~~~~~~", "##~/##~~/##~"),
 )
 
 # The kind of personal data, or none; the masks of its values; and the lead-ins after which that holds.
@@ -47,7 +49,8 @@ CASES = (
     ("ssn", ("#########", "### ## ####", "###-##-####"), ("SSN: ", "Social security number ")),
     (None, _BARE_CARDS + _BARE_PHONES + ("#########",), _NEUTRAL),
     (None, _BARE_CARDS + _BARE_PHONES + _CLEAR_PHONES + ("#########", "###-##-####"), _OTHER),
-    (None, _HARMLESS, _NEUTRAL + _OTHER),
+    (None, _HARMLESS, _NEUTRAL),
+    (None, _HARMLESS, _OTHER),
     (None, _HARMLESS[:7], ("Call on ", "Card valid until ", "The server runs ", "Phone bill: ")),
 )
 
@@ -62,7 +65,7 @@ def _fill(mask: Column, salt: int) -> Column:
         pools = {key: F.split(F.lit(alphabet), "") for key, alphabet in _ALPHABETS.items()}
         return F.coalesce(*(F.when(symbol == key, _draw(pool, salt, place)) for key, pool in pools.items()), symbol)
 
-    return F.array_join(F.transform(F.split(mask, ""), character), "")
+    return F.array_join(F.array_remove(F.transform(F.split(mask, ""), character), _NOTHING), "")
 
 
 def _with_check_digit(value: Column) -> Column:
