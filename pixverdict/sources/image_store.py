@@ -51,23 +51,29 @@ def add_images(tx: Transaction, images: DataFrame) -> None:
     tx.upsert(INDEX, files, [JOB])
 
 
-def _locate(store: Store, index: DataFrame, pick_files: bool) -> DataFrame:
-    images = store.read(IMAGES, with_file=True)
-    if pick_files:
-        files = [row.file for row in index.select("file").dropna().distinct().limit(MAX_PICKED_FILES + 1).collect()]
-        images = store.read_files(IMAGES, files) if len(files) <= MAX_PICKED_FILES else images
+def _picked_files(index: DataFrame) -> list[str] | None:
+    files = [row.file for row in index.select("file").dropna().distinct().limit(MAX_PICKED_FILES + 1).collect()]
+    return files if len(files) <= MAX_PICKED_FILES else None
+
+
+def _versions(images: DataFrame) -> DataFrame:
     version = F.struct("revision", "n_bytes", F.col("_metadata.file_modification_time").alias("modified_at"), place())
-    versions = images.select(*CLUSTERING, "file", version.alias("version"))
-    current = join_splittable(versions, index.select(JOB, "file"), [JOB, "file"], "left_semi")
-    newest = current.groupBy(*CLUSTERING).agg(F.max("version").alias("version"))
+    return images.select(*CLUSTERING, "file", version.alias("version"))
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    newest = versions.groupBy(*CLUSTERING).agg(F.max("version").alias("version"))
     return newest.select(*CLUSTERING, prepared_key(*CLUSTERING).alias("object_key"), "version.*")
 
 
 def locate_images(store: Store, jobs: DataFrame | None = None) -> DataFrame:
     """The current images with their ``object_key`` and ``place``: of all jobs, or of ``jobs`` from only their files."""
-    if jobs is None:
-        return _locate(store, store.read(INDEX), pick_files=False)
-    return _locate(store, store.read(INDEX).join(jobs.select(JOB).distinct(), JOB, "left_semi"), pick_files=True)
+    index, files = store.read(INDEX), None
+    if jobs is not None:
+        index = index.join(jobs.select(JOB).distinct(), JOB, "left_semi")
+        files = _picked_files(index)
+    images = store.read(IMAGES, with_file=True) if files is None else store.read_files(IMAGES, files)
+    return _newest(join_splittable(_versions(images), index.select(JOB, "file"), [JOB, "file"], "left_semi"))
 
 
 def read_images(store: Store, jobs: DataFrame | None = None) -> DataFrame:
@@ -78,7 +84,9 @@ def read_images(store: Store, jobs: DataFrame | None = None) -> DataFrame:
 def read_job_images(store: Store, job_id: str) -> DataFrame:
     """One job's images, from only its files. Within those, the row groups of other jobs are skipped."""
     of_job = F.col(JOB) == job_id
-    return load_cells(_locate(store, store.read(INDEX).where(of_job), pick_files=True).where(of_job))
+    files = _picked_files(store.read(INDEX).where(of_job))
+    located = locate_images(store) if files is None else _newest(_versions(store.read_files(IMAGES, files)))
+    return load_cells(located.where(of_job))
 
 
 def overlay(listing: DataFrame, store: Store) -> DataFrame:

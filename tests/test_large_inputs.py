@@ -57,7 +57,7 @@ def test_a_huge_image_decodes_unless_no_row_could_hold_it(spark):
 
 
 def test_the_store_decides_which_keys_are_too_long(spark, tmp_path):
-    long, too_long = ("/".join(["n" * 241] * depth) for depth in (16, 17))
+    long, too_long = "/".join(["m" * 241] * 16), "/".join(["n" * 241] * 17)
     offered = small_table(spark, [(key, b"x") for key in (long, too_long, "a//b")], "object_key string, content binary")
     refused = offer_objects(offered, Bucket.at(spark, tmp_path))
     assert dict(refused.collect()) == {too_long: "File name too long", "a//b": "the key is no file path"}
