@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 from pathlib import Path
 
@@ -65,8 +65,9 @@ def _feed(spark: SparkSession, options: argparse.Namespace) -> Feed:
     return Feed(options.files_per_batch, options.every, source)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run one of the service's jobs, or of the given ones."""
+    jobs = jobs or find_jobs()
     parser = argparse.ArgumentParser(prog="pixverdict")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, job in jobs.items():
