@@ -1,8 +1,8 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
 The parser's events cut a page into lines, one per block, without building a tree. Prose has much text per tag and page
-furniture has little. The ratios are smoothed with a Gaussian and split into two clusters, and the regions that hold
-the upper cluster are the content. Link text, and text that the markup itself declares as furniture, counts as no text.
+furniture has little. The ratios are smoothed with a Gaussian and split into two clusters, and the region that holds
+most of the upper cluster is the content. Link text, and text that the markup declares as furniture, counts as none.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,10 @@ from pixverdict.llm.rows import on_all_cores
 from pixverdict.llm.words import map_texts
 
 SMOOTHING_SIGMA, SMOOTHING_RADIUS = 1.0, 3
-# A region is content if its dense lines hold at least this share of what the best region's do.
-MIN_REGION_SHARE = 0.3
+# The dense text of a region under the page's title counts this many times.
+TITLE_BONUS = 3
+# A nameless sibling continues the best region if it holds at least this share of that region's dense text.
+MIN_SIBLING_SHARE = 0.5
 # A line of a content region with a greater share of link text is a signpost, not prose.
 MAX_LINK_SHARE = 0.8
 
@@ -64,10 +67,11 @@ _KERNEL = np.exp(-0.5 * (np.arange(-SMOOTHING_RADIUS, SMOOTHING_RADIUS + 1) / SM
 
 @dataclass(eq=False)
 class _Region:
-    """The lines of a container element. It is ``declared`` inside the page's ``article`` or ``main``."""
+    """The lines of a container element, and its class. It is ``declared`` inside the page's ``article`` or ``main``."""
 
     parent: _Region | None
     tag: str
+    name: str
     declared: bool
     start: int
     stop: int | None = None
@@ -87,7 +91,7 @@ class _Line(NamedTuple):
     text: str
     link_chars: int
     n_tags: int
-    is_heading: bool
+    block: str
     region: _Region
 
 
@@ -117,7 +121,7 @@ class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.lines: list[_Line] = []
-        self._open = [_Open("", "", _Region(None, "", False, 0), None, False)]
+        self._open = [_Open("", "", _Region(None, "", "", False, 0), None, False)]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = self._n_tags = 0
@@ -137,7 +141,8 @@ class _LineReader(HTMLParser):
         parent, attributes = self._open[-1], dict(attrs)
         region = parent.region
         if tag in CONTAINERS and region.tag != "article":
-            region = _Region(region, tag, region.declared or tag in ("article", "main"), len(self.lines))
+            declared = region.declared or tag in ("article", "main")
+            region = _Region(region, tag, attributes.get("class") or "", declared, len(self.lines))
         block, in_link = tag if tag in BLOCKS else parent.block, parent.in_link or (tag == "a" and "href" in attributes)
         self._open.append(_Open(tag, block, region, _muted_by(tag, attributes, parent), in_link))
         self._n_open[tag] += 1
@@ -178,7 +183,7 @@ class _LineReader(HTMLParser):
         text, element = " ".join("".join(self._pieces).split()), self._open[-1]
         self._pieces.clear()
         if text or self._n_tags:
-            self.lines.append(_Line(text, self._link_chars, self._n_tags, element.block in HEADINGS, element.region))
+            self.lines.append(_Line(text, self._link_chars, self._n_tags, element.block, element.region))
             self._link_chars = self._n_tags = 0
 
 
@@ -200,45 +205,59 @@ def _dense_lines(lines: list[_Line]) -> list[int]:
     return np.flatnonzero((ratios > 0) & (density >= cluster_threshold(density))).tolist()
 
 
-def _content_ranges(lines: list[_Line]) -> list[range]:
-    """The regions that the dense lines point to, so that the headings and short lines among them are kept too."""
-    members: dict[_Region, list[int]] = {}
+def _dense_regions(lines: list[_Line]) -> dict[_Region, list[int]]:
+    """The dense lines by their region. Where some lie in an ``article`` or ``main``, only those count."""
+    texts_before, members = [0, *accumulate(bool(line.text) for line in lines)], {}
     for number in _dense_lines(lines):
         region = lines[number].region
-        # A container around a single line is a paragraph of its parent.
-        is_paragraph = region.stop - region.start == 1 and region.tag in ("div", "td")
-        members.setdefault(region.parent if is_paragraph else region, []).append(number)
-    members = {region: own for region, own in members.items() if region.declared} or members
-    weights = {region: sum(len(lines[n].text) - lines[n].link_chars for n in own) for region, own in members.items()}
-    least, found = MIN_REGION_SHARE * max(weights.values(), default=0), []
-    for region, own in members.items():
-        if weights[region] >= least:
-            start, stop = (own[0], own[-1] + 1) if region.tag in ("", "body") else (region.start, region.stop)
-            while stop < len(lines) and lines[stop].region is region:
-                stop += 1
-            while start and region.tag != "article" and _leads_into(lines[start - 1], region):
-                start -= 1
-            found.append(range(start, stop))
-    return found
+        # A container around a single block is a paragraph of its parent.
+        if texts_before[region.stop] - texts_before[region.start] == 1 and region.tag in ("div", "td"):
+            region = region.parent
+        members.setdefault(region, []).append(number)
+    return {region: own for region, own in members.items() if region.declared} or members
+
 
+def _extent(region: _Region, dense: list[int], lines: list[_Line]) -> slice:
+    """A region's lines, short ones included, with the headings just before it. Of the body, only the dense run."""
 
-def _leads_into(line: _Line, region: _Region) -> bool:
-    return line.region is region or line.region is region.parent and (line.is_heading or not line.text)
+    def leads_in(line: _Line) -> bool:
+        return line.region is region or (line.region is region.parent and (line.block in HEADINGS or not line.text))
+
+    start, stop = (dense[0], dense[-1] + 1) if region.tag in ("", "body") else (region.start, region.stop)
+    while stop < len(lines) and lines[stop].region is region:
+        stop += 1
+    while start and region.tag != "article" and leads_in(lines[start - 1]):
+        start -= 1
+    return slice(start, stop)
+
+
+def _content(lines: list[_Line]) -> list[_Line]:
+    """The region with the most dense text, and those of its siblings that look like further parts of it."""
+    members = _dense_regions(lines) if lines else {}
+    if not members:
+        return []
+    extents = {region: _extent(region, own, lines) for region, own in members.items()}
+    weights = {region: sum(len(lines[n].text) - lines[n].link_chars for n in own) for region, own in members.items()}
+    is_title = np.array([line.block == "h1" and line.text != "" for line in lines])
+    best = max(members, key=lambda region: weights[region] * (TITLE_BONUS if is_title[extents[region]].any() else 1))
+    chosen = np.zeros(len(lines), bool)
+    for region, extent in extents.items():
+        if (region.parent, region.tag, region.name) == (best.parent, best.tag, best.name):
+            is_part = region.tag == "section" or (region.tag == "div" and region.name != "")
+            chosen[extent] |= is_part or weights[region] >= MIN_SIBLING_SHARE * weights[best]
+    return list(compress(lines, chosen))
 
 
 def extract_text(html: str) -> str:
     """The content blocks of one page in their order, one per line, with white space inside them as single spaces."""
+
+    def is_prose(line: _Line) -> bool:
+        return line.block in HEADINGS or line.link_chars <= MAX_LINK_SHARE * len(line.text)
+
     reader = _LineReader()
     reader.feed(html)
     reader.close()
-    if not reader.lines:
-        return ""
-    chosen = np.zeros(len(reader.lines), bool)
-    for found in _content_ranges(reader.lines):
-        chosen[found.start : found.stop] = True
-    content = (line for line, is_chosen in zip(reader.lines, chosen) if is_chosen and line.text)
-    prose = (line for line in content if line.is_heading or line.link_chars <= MAX_LINK_SHARE * len(line.text))
-    return "\n".join(line.text for line in prose)
+    return "\n".join(line.text for line in _content(reader.lines) if line.text and is_prose(line))
 
 
 def main_text(html: Column | str = "html") -> Column:

@@ -27,6 +27,9 @@ LAYOUTS = {
     "breaks": f"<div>{MENU}</div><div><h2>Title</h2>{A}<br><br>Yes.<br/>{B}</div>",
     "divs": f"<div>{MENU}</div><div><div>Title</div><div>{A}</div><div>Yes.</div><div>{B}</div></div><div>Top</div>",
     "title apart": f"<div>{MENU}</div><div><h1>Title</h1><div><p>{A}<p>Yes.<p>{B}</div></div>",
+    "coded names": f'<div class="x1"><p>{REMARK}</div><div class="x2">{STORY}</div><div class="x3"><p>{A}<p>{A}</div>',
+    "sections": f"<div>{MENU}</div><div><section><h1>Title</h1><p>{A}</section><section><p>Yes.<p>{B}</section></div>",
+    "wrapped": f"<div><h1>Title</h1><div><p>{A}</div><div><p>Yes.</div><div><p>{B}</div></div><div><p>{REMARK}</div>",
     "in a form": f"<form><label>Find</label><input> Search us<article>{STORY}</article><button>Send</button></form>",
     "interrupted": (
         f"<article><header><h1><a href=/>Title</a></h1>By us</header><p>{A}<p class=ad>{REMARK}<p>Yes.<p hidden>No."
