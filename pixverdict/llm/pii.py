@@ -158,8 +158,13 @@ def _redacted(text: Column, spans: Column) -> Column:
 
 
 def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
-    """All rows, with ``[EMAIL]``, ``[PHONE]`` and so on for each span. Other texts, and null, stay as they are."""
+    """All rows, with ``[EMAIL]``, ``[PHONE]`` and so on for each span, and ``n_chars``, if there is one, to match.
+
+    A row without personal data, or with a null text, stays exactly as it is.
+    """
     own = {name: f"column_{place}" for place, name in enumerate(docs.columns)}
     rows = on_all_cores(docs).toDF(*own.values()).withColumn("text", whole_text(own["text"]))
-    text = F.coalesce(_redacted(F.col("text"), F.col("spans")), own["text"])
-    return _with_spans(rows, model).withColumn(own["text"], text).select(*own.values()).toDF(*own)
+    changed = compute_once(_with_spans(rows, model), text=_redacted(F.col("text"), F.col("spans")))
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    merged = changed.withColumns({own[name]: F.coalesce(new[name], own[name]) for name in new if name in own})
+    return merged.select(*own.values()).toDF(*own)

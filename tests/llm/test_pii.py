@@ -78,8 +78,10 @@ HARMLESS = [
 
 
 def test_context_decides_what_is_redacted_and_other_columns_stay(spark, model):
-    docs = with_clashing_columns(documents(spark, [(None, text) for text in [*REDACTIONS, *HARMLESS] * 2]))
-    expected = [row | {"text": REDACTIONS.get(row["text"], row["text"])} for row in rows_of(docs)]
+    docs, expected = (
+        with_clashing_columns(documents(spark, [(None, text) for text in [*texts, *HARMLESS] * 2]))
+        for texts in (REDACTIONS, REDACTIONS.values())
+    )
     assert_same_rows(redact_pii(docs, model), expected)
 
 
