@@ -8,7 +8,6 @@ empty texts count as texts without words, ids may be null or repeated, and no ro
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pixverdict.llm.decontamination import drop_contaminated
 from pixverdict.llm.jobs import SOURCE_WEIGHTS, read_corpus_table, train_toxicity
@@ -36,9 +35,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with markers in the place of personal data and ``n_chars`` counted anew."""
-    redacted = redact_pii(docs, fit_pii(example_sentences(spark)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every row, with markers in the place of personal data and ``n_chars`` to match."""
+    return redact_pii(docs, fit_pii(example_sentences(spark)))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
