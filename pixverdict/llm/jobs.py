@@ -19,6 +19,7 @@ from pixverdict.llm.pii import find_pii, fit_pii
 from pixverdict.llm.pii_examples import example_sentences
 from pixverdict.llm.quality_ranker import fit_ranker, preferences_from_labels, score_quality
 from pixverdict.llm.quality_rules import apply_quality_rules
+from pixverdict.llm.rows import texts_of
 from pixverdict.llm.simhash import near_duplicate_groups
 from pixverdict.llm.warc import read_warc, resolve_revisits, write_warc
 from pixverdict.runtime import fresh_folder
@@ -70,7 +71,8 @@ def find_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, as learned from the labels."""
     score = train_toxicity(spark, data_dir).score().alias("score")
-    scored = read_corpus_table(spark, data_dir, "documents").select("doc_id", is_held_out().alias("held_out"), score)
+    documents = texts_of(read_corpus_table(spark, data_dir, "documents"), "doc_id")
+    scored = documents.select("doc_id", is_held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 
@@ -149,3 +151,17 @@ def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = plan_mix(documents, cycled_weights(documents, SOURCE_WEIGHTS))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+JOBS = (
+    archive_pages,
+    extract_main_text,
+    predict_languages,
+    check_quality_rules,
+    rank_quality,
+    score_toxicity,
+    group_near_duplicates,
+    find_benchmark_overlap,
+    find_personal_data,
+    plan_source_mix,
+)

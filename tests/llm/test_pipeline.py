@@ -13,16 +13,6 @@ from tests.llm.corpus import documents, prose, table_rows, with_clashing_columns
 
 TABLES = ("documents", "labels", "benchmark", "pages")
 LEARNING_JOBS = [jobs.score_toxicity, jobs.rank_quality, jobs.predict_languages]
-OTHER_JOBS = [
-    jobs.group_near_duplicates,
-    jobs.find_benchmark_overlap,
-    jobs.find_personal_data,
-    jobs.archive_pages,
-    jobs.check_quality_rules,
-    jobs.extract_main_text,
-    jobs.plan_source_mix,
-    corpus_pipeline.run,
-]
 
 
 def tables_of(spark, folder) -> dict:
@@ -67,7 +57,7 @@ def nothing(spark, data_dir, tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("nothing"), **emptied)
 
 
-@pytest.mark.parametrize("job", LEARNING_JOBS + OTHER_JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, nothing, job):
     assert job(spark, nothing).collect() == []
 
