@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import json
 import math
+import string
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ SYMBOL = r"[#*$%&|<>]"
 PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"¿¡…、。，\p{Pd}\p{Ps}\p{Pe}\p{Pi}\p{Pf}""")
 N_CLASSES = len(RARER_CLASSES) + 3
+# Spelt out, since Java tests a list of characters by one table lookup and ranges one after the other.
+_COMMONEST = string.ascii_lowercase + string.whitespace
 NO_LANGUAGE = "und"
 # A histogram of n draws over k bins strays from its source by about (k - 1) / (8 n ln 2) bits.
 NOISE_PER_BIN = 1 / (8 * math.log(2))
@@ -62,11 +66,24 @@ def _sum(values: Column) -> Column:
 def js_distance(counts: Column, total: Column, shares: Column) -> Column:
     """The Jensen-Shannon distance, from 0 to 1, between a histogram that adds up to ``total`` and a distribution."""
 
-    def term(count: Column, q: Column) -> Column:
-        p = count / total
-        return sum(F.when(x > 0, x * F.log2(2 * x / (p + q))).otherwise(0.0) for x in (p, q)) / 2
+    def overlap(p: Column, q: Column) -> Column:
+        return F.when(p * q > 0, p * F.log1p(q / p) + q * F.log1p(p / q)).otherwise(0.0)
 
-    return F.sqrt(F.greatest(_sum(F.zip_with(counts, shares, term)), F.lit(0.0)))
+    shared = _sum(F.zip_with(F.transform(counts, lambda count: count / total), shares, overlap))
+    return F.sqrt(F.greatest(1 - shared / math.log(4), F.lit(0.0)))
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A value for each window that equal windows share. Each sweep doubles the words that a value depends on."""
+
+    def with_later(hashes: Column, stride: int) -> Column:
+        def mixed(own: Column, later: Column) -> Column:
+            return own.bitwiseXOR(F.shiftleft(later, 4 * stride % 29))
+
+        return let(hashes, lambda bound: F.zip_with(bound, F.slice(bound, stride + 1, F.size(bound)), mixed))
+
+    strides = (1 << sweep for sweep in range(width.bit_length() - 1))
+    return F.slice(reduce(with_later, strides, F.transform(words, F.crc32)), 1, F.size(words) - width + 1)
 
 
 def words_in_repeated_windows(words: Column, width: int) -> Column:
@@ -74,8 +91,7 @@ def words_in_repeated_windows(words: Column, width: int) -> Column:
 
     Hashes only show that a text has no such window, as most do not. Otherwise the windows themselves are compared.
     """
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, width)))
+    starts, hashes = F.sequence(F.lit(1), F.size(words) - width + 1), _window_hashes(words, width)
 
     def window(at: Column) -> Column:
         return F.struct(F.array_join(F.slice(words, at, width), " ").alias("text"), at.alias("at"))
@@ -121,7 +137,9 @@ def _language() -> Column:
 def common_words(docs: DataFrame, rules: Rules = Rules()) -> dict[str, list[str]]:
     """For each language, the words of letters that stand in most of its documents, spelt as they are there."""
     used = texts_of(docs, _language()).select("lang", F.explode(F.array_distinct(find_words("text"))).alias("word"))
-    counts = used.groupBy("lang", "word").count().where(F.col("word").rlike(r"\A[\pL\pM]{1,30}\z"))
+    # As part of the aggregate, the pattern is tried once per word. As a filter, it would be once per use.
+    count = F.when(F.col("word").rlike(r"\A[\pL\pM]{1,30}\z"), F.count("*"))
+    counts = used.groupBy("lang", "word").agg(count.alias("count")).dropna()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     top = counts.withColumn("place", place).where(F.col("place") <= rules.common_words)
     return dict(collect_languages(top.groupBy("lang").agg(F.sort_array(F.collect_list("word")))))
@@ -133,7 +151,7 @@ def profile_documents(docs: DataFrame, vocabulary: set[str], rules: Rules = Rule
     split = compute_once(
         texts_of(docs, "doc_id", _language()),
         words=find_words(text),
-        rare=F.regexp_replace(text, rf"[a-z\x20\x09-\x0D{PLAIN_LETTERS}]+", ""),
+        rare=F.regexp_replace(F.regexp_replace(text, f"[{_COMMONEST}]+", ""), f"[{PLAIN_LETTERS}]+", ""),
     )
     counted = compute_once(
         split,
