@@ -45,14 +45,19 @@ def _is_card_number(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Generator:
-    """Proposes the leftmost matches of a pattern. A match that passes ``rule`` is personal data for certain."""
+    """Proposes the leftmost matches of a pattern. A match that passes ``rule`` is personal data for certain.
+
+    Every match contains ``sign``, which is far quicker to search for, so a text without it is spared the pattern.
+    """
 
     kind: str
     pattern: str
     rule: Callable[[Column], Column] | None = None
+    sign: str = "[0-9]"
 
 
 _AT = r"(?: ?[\[(]at[\])] ?| at | ?@ ?)"
+_AT_SIGN = r"@|[ \[(]at[ \])]"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 
 GENERATORS = (
@@ -60,6 +65,7 @@ GENERATORS = (
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         lambda value: F.lit(True),
+        sign="@",
     ),
     Generator(
         "ip",
@@ -69,8 +75,8 @@ GENERATORS = (
     Generator("card", r"[0-9](?:[ -]?[0-9])++", _is_card_number),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(digits_of(value)).between(9, 15)),
     # Addresses that are spelt out, or not in ASCII.
-    Generator("email", rf"(?<![\pL0-9._+-])[\pL0-9._+-]++{_AT}[\pL0-9-]++(?:{_DOT}[\pL0-9-]++)++"),
-    Generator("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}+(?!\w)"),
+    Generator("email", rf"(?<![\pL0-9._+-])[\pL0-9._+-]++{_AT}[\pL0-9-]++(?:{_DOT}[\pL0-9-]++)++", sign=_AT_SIGN),
+    Generator("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}+(?!\w)", sign=":"),
     # Numbers on their own, which the patterns above run together with their neighbours.
     Generator("card", r"(?<!\w)[0-9]{12,19}+(?!\w)"),
     Generator("card", r"(?<![\w-])[0-9]{4}([ .-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?!\w)"),
@@ -111,14 +117,18 @@ def _locate(found: Column, generator: Column) -> Column:
 
 def candidates(text: Column) -> Column:
     """Every generator's spans in a text that is not null. ``kind`` is an index into ``KINDS``."""
+    signs = sorted({generator.sign for generator in GENERATORS})
 
-    def search(pattern: str) -> Column:
+    def search(pattern: str, has_sign: Column) -> Column:
         def with_gaps(values: Column) -> Column:
             return F.struct(values.alias("values"), F.when(F.size(values) > 0, F.split(text, pattern)).alias("gaps"))
 
-        return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+        return let(F.when(has_sign, F.regexp_extract_all(text, F.lit(pattern), 0)), with_gaps)
+
+    def search_all(seen: Column) -> Column:
+        return F.array([search(generator.pattern, seen[signs.index(generator.sign)]) for generator in GENERATORS])
 
-    return F.flatten(F.transform(F.array([search(generator.pattern) for generator in GENERATORS]), _locate))
+    return F.flatten(F.transform(let(F.array([text.rlike(sign) for sign in signs]), search_all), _locate))
 
 
 def is_certain(candidate: Column) -> Column:
