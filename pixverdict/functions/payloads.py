@@ -73,12 +73,3 @@ def decode_payload(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
         return F.when(raw.isNotNull(), F.struct(*(typed(raw, name).alias(name) for name in fields)))
 
     return let(_whole_object(text, f"struct<{untyped}>", _STANDARD_JSON), record)
-
-
-def decode_entries(content: ColumnOrName) -> Column:
-    """The ``(key, value)`` entries of a UTF-8 JSON object in order, repeats included; null for other content.
-
-    A value that is no string is given as its JSON text, except that JSON null stays null.
-    """
-    text = F.try_validate_utf8(col(content).cast("string"))
-    return F.map_entries(_whole_object(text, "map<string,string>", _STANDARD_JSON))

@@ -6,32 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixverdict.functions.columns import first_case
-from pixverdict.functions.keys import base_name, is_image_name
-from pixverdict.functions.payloads import decode_entries
+from pixverdict.functions.keys import is_image_name
 from pixverdict.operators.objects import LABELS
-from pixverdict.operators.partitioning import compute_once, join_splittable
-from pixverdict.sources.archives import LABEL_FILE
-
-
-def _facts_by_name(members: DataFrame) -> DataFrame:
-    """Each row at ``position`` 0, and after a label file each ``entry`` in it, with the ``filename`` that it is about.
-
-    The label file itself comes twice: under its name as a member, and under null for its archive's verdict.
-    """
-    holds_labels = F.col("member_path") == LABEL_FILE
-    parsed = compute_once(members, entries=F.when(holds_labels, decode_entries("labels")))
-    itself = F.array(F.lit(None).cast(parsed.schema["entries"].dataType.elementType))
-    slim = parsed.withColumns(
-        {
-            "labels_valid": F.when(holds_labels, F.col("entries").isNotNull()),
-            "entries": F.coalesce(F.concat(itself, "entries"), itself),
-        }
-    )
-    each_entry = F.posexplode_outer("entries").alias("position", "entry")
-    facts = slim.select(*slim.drop("labels", "entries").columns, each_entry)
-    name = F.coalesce("entry.key", base_name("member_path"))
-    names = F.when(holds_labels & (F.col("position") == 0), F.array(name, F.lit(None))).otherwise(F.array(name))
-    return facts.withColumn("filename", F.explode(names))
+from pixverdict.operators.partitioning import join_splittable
 
 
 def index_archives(members: DataFrame) -> DataFrame:
@@ -42,21 +19,14 @@ def index_archives(members: DataFrame) -> DataFrame:
     One more row per archive, with a null ``filename``, has its ``problem``: ``bad_archive``, ``no_labels``,
     ``bad_labels`` or null.
     """
-    is_entry = F.col("position") > 0
-    image_path = F.when(~is_entry & is_image_name("member_path"), F.col("member_path"))
-    is_other = ~is_entry & ~is_image_name("member_path")
-    labels_valid = F.max("labels_valid")
+    image_path, labels_valid = F.when(is_image_name("member_path"), F.col("member_path")), F.max("labels_valid")
     problem = first_case(bad_archive=~F.min("readable"), no_labels=labels_valid.isNull(), bad_labels=~labels_valid)
-    return (
-        _facts_by_name(members)
-        .groupBy("archive_key", "filename")
-        .agg(
-            F.max_by(F.coalesce("entry.value", F.lit("null")), F.when(is_entry, F.col("position"))).alias("label"),
-            F.count(image_path).alias("n_images"),
-            F.count_if(is_other).alias("n_others"),
-            F.max_by(F.struct(image_path.alias("path"), "n_bytes", "member"), image_path).alias("source"),
-            F.when(F.col("filename").isNull(), problem).alias("problem"),
-        )
+    return members.groupBy("archive_key", "filename").agg(
+        F.max("label").alias("label"),
+        F.count(image_path).alias("n_images"),
+        F.count_if(~is_image_name("member_path")).alias("n_others"),
+        F.max_by(F.struct(image_path.alias("path"), "n_bytes", "member"), image_path).alias("source"),
+        F.when(F.col("filename").isNull(), problem).alias("problem"),
     )
 
 
@@ -73,8 +43,7 @@ def listed_labels(index: DataFrame) -> DataFrame:
 
 def image_members(members: DataFrame) -> DataFrame:
     """``archive_key``, ``member_path`` and ``filename`` of the members that are named like images."""
-    images = members.where(is_image_name("member_path"))
-    return images.select("archive_key", "member_path", base_name("member_path").alias("filename"))
+    return members.where(is_image_name("member_path")).select("archive_key", "member_path", "filename")
 
 
 def labelled_members(members: DataFrame) -> DataFrame:

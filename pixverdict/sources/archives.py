@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import hashlib
 import io
+import json
 import lzma
 import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,12 +34,26 @@ RUN_BYTES = 1024 * MIB
 MEMBER_PIECE_BYTES, MAX_CELL_BYTES = 64 * MIB, 2047 * MIB
 
 _MEMBER = f"struct<place:{PLACE},archive_key:string,entry:int>"
-_LISTED = f"archive_key string, readable boolean, member_path string, n_bytes bigint, member {_MEMBER}, labels binary"
+_LISTED = (
+    "archive_key string, readable boolean, labels_valid boolean, filename string, label string, "
+    f"member_path string, n_bytes bigint, member {_MEMBER}"
+)
 _BROKEN = (
     zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError, OverflowError
 )
 
 
+class _Listed(NamedTuple):
+    archive_key: str
+    readable: bool = True
+    labels_valid: bool | None = None
+    filename: str | None = None
+    label: str | None = None
+    member_path: str | None = None
+    n_bytes: int | None = None
+    member: tuple | None = None
+
+
 def _as_zip(source: pa.NativeFile) -> zipfile.ZipFile:
     """A small file is fetched in one request, a large one only in the parts that are read."""
     return zipfile.ZipFile(io.BytesIO(source.read()) if source.size() <= MIB else source)
@@ -67,13 +83,37 @@ def check_entries(source: pa.NativeFile, start: int = 0, end: int | None = None)
                 return None
             path, size = entry.orig_filename, sum(map(len, _pieces(archive, entry, MIB)))
             if last[path] is entry and not path.endswith("/"):
-                is_held = path == LABEL_FILE and size <= MAX_CELL_BYTES
-                members.append((path, size, number, archive.read(entry) if is_held else None))
+                members.append((path, size, number, archive.read(entry) if path == LABEL_FILE else None))
     except _BROKEN:
         return None
     return members
 
 
+def parse_labels(content: bytes) -> dict[str, str] | None:
+    """A label file's labels by name, or None unless it is one UTF-8 JSON object.
+
+    Of a repeated name the last counts, and a label that is no string is given as it is written.
+    """
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is no JSON")
+
+    def scan_label(text: str, start: int) -> tuple[str, int]:
+        label, end = decoder.raw_decode(text, start)
+        return label if isinstance(label, str) else text[start:end], end
+
+    def storable(text: str) -> str:
+        return text.encode(errors="replace").decode()
+
+    decoder = json.JSONDecoder(parse_constant=refuse, parse_int=float)
+    try:
+        text = content.decode().strip(" \t\r\n")
+        pairs, end = json.decoder.JSONObject((text, 1), True, scan_label, None, list)
+    except (ValueError, RecursionError):
+        return None
+    return {storable(name): storable(label) for name, label in pairs} if text[0] == "{" and end == len(text) else None
+
+
 def _runs_of_entries(located: DataFrame, archives: ObjectStore) -> DataFrame:
     """Cut each zip file into runs by its directory. An archive in a table cell is read whole, and is one run."""
     in_order = archives.share_out(located, "place", "object_key")
@@ -106,10 +146,12 @@ def _runs_of_entries(located: DataFrame, archives: ObjectStore) -> DataFrame:
 
 
 def list_members(located: DataFrame, archives: ObjectStore) -> DataFrame:
-    """One row per member of the located archives, plus rows without a ``member_path`` that say if it is ``readable``.
+    """What the located archives hold, as three kinds of rows.
 
-    Of entries with the same path the last counts. ``member`` is the reference to extract one by, and ``labels`` holds
-    the content of the label file. If one run of a large file is broken, the others still list their members.
+    A member has its ``member_path``, its base name as ``filename``, and the reference ``member`` to extract it by; of
+    entries with the same path the last counts. A line of the label file has a ``filename`` and its ``label``. Rows
+    without a ``filename`` say if the archive is ``readable``, or if its label file is valid. If one run of a large
+    file is broken, the others still list their members.
     """
     opener = archives.opener()
 
@@ -117,9 +159,14 @@ def list_members(located: DataFrame, archives: ObjectStore) -> DataFrame:
         for key, place, start, end in rows:
             with opener.open(key, place) as source:
                 members = check_entries(source, start, end)
-            yield key, members is not None, None, None, None, None
-            for path, size, number, labels in members or ():
-                yield key, True, path, size, (place, key, number), labels
+            yield _Listed(key, readable=members is not None)
+            for path, size, number, label_file in members or ():
+                name, member = path.rpartition("/")[2], (place, key, number)
+                yield _Listed(key, filename=name, member_path=path, n_bytes=size, member=member)
+                if label_file is not None:
+                    labels = parse_labels(label_file)
+                    yield _Listed(key, labels_valid=labels is not None)
+                    yield from (_Listed(key, filename=name, label=label) for name, label in (labels or {}).items())
 
     return map_rows(_runs_of_entries(located.select("object_key", "place"), archives), check, _LISTED)
 

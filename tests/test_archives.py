@@ -51,6 +51,14 @@ def test_no_damage_to_an_archive_raises():
             zips.check_entries(pa.BufferReader(damaged))
 
 
+def test_a_label_that_is_no_string_stays_as_it_is_written():
+    written = rb' {"a": "x", "a": 1e2, "b": 1.50, "c": [1, {"d": null}], "\u00e9": "\ud800", "f": null} '
+    assert zips.parse_labels(written) == {"a": "1e2", "b": "1.50", "c": '[1, {"d": null}]', "é": "?", "f": "null"}
+    # All of these are broken on purpose.
+    broken = [b"", b"{", b"[}", b'{"a": NaN}', b'{"a": 1,}', b'{"a": }', b"{} {}", b"\xef\xbb\xbf{}", b"{'a': 1}"]
+    assert [zips.parse_labels(content) for content in broken] == [None] * len(broken)
+
+
 def test_label_files_are_read_or_their_problem_named(spark, any_dir):
     expected = []
     for key, files in opened(any_dir).items():
@@ -100,7 +108,7 @@ def test_a_large_zip_file_is_unpacked_in_pieces_and_one_bad_piece_spoils_it(spar
     uploads = ObjectStore(spark, bucket=Bucket.at(spark, tmp_path))
     unpacked = zips.list_members(uploads.locate(keys), uploads)
     of_sound = unpacked.where("archive_key = 'sound.zip'")
-    assert of_sound.where("member_path IS NULL").count() == 7
+    assert of_sound.where("filename IS NULL AND labels_valid IS NULL").count() == 7
     images = of_sound.where("member_path LIKE '%.png'").select("member_path", "member")
     assert dict(zips.extract_members(images, uploads).collect()) == files
     problems = index_archives(unpacked).select("archive_key", "problem").dropna()

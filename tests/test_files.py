@@ -83,6 +83,15 @@ def test_objects_survive_the_round_trip_through_a_folder_tree(spark, tmp_path, o
     assert_same_rows(objects.ingest_folder(spark, str(tmp_path / "tree"), out_dir), expected)
 
 
+def test_a_flat_folder_is_streamed_past_the_budget_and_read_by_many_tasks(spark, tmp_path, monkeypatch, any_store):
+    monkeypatch.setattr(object_source, "FIRST_LISTING_BUDGET", 10)
+    for number in range(9_000):
+        (tmp_path / str(number)).touch()
+    loaded = object_source.ObjectStore(spark, bucket=Bucket.at(spark, tmp_path)).everything()
+    per_task = [n for _, n in loaded.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 9_000 and max(per_task) < 2 * 9_000 / spark.sparkContext.defaultParallelism
+
+
 def test_loading_a_tree_again_reads_only_what_changed(spark, tmp_path, out_dir):
     tree = tmp_path / "tree"
     tree.mkdir()
