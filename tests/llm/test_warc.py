@@ -10,10 +10,12 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from pixverdict.llm.jobs import archive_pages
 from pixverdict.llm.warc import read_warc, resolve_revisits, write_warc
 from pixverdict.llm.warc_format import sound_runs
+from pixverdict.sources.files import Bucket
 from pixverdict.sources.tables import small_table
 from tests.compare import assert_same_rows, sql_beside
 from tests.llm.corpus import prose, run_sql, with_clashing_columns, write_folder
@@ -65,6 +67,17 @@ def test_plain_archives_give_every_payload_back_and_are_never_overwritten(spark,
         write_warc(pages(spark), out_dir)
 
 
+def test_a_task_that_dies_after_writing_repeats_no_record(spark, data_dir, monkeypatch):
+    class Flaky(Bucket):
+        def adopt(self, key, staging, draft):
+            super().adopt(key, staging, draft)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("made-up loss of an executor")
+
+    monkeypatch.setattr(Bucket, "at", Flaky.at)
+    assert_same_rows(archive_pages(spark, data_dir), run_sql(sql_beside(archive_pages), data_dir))
+
+
 @pytest.mark.parametrize("split_bytes", [97, 1 << 20])
 def test_records_behind_damage_are_recovered_and_the_gaps_logged(spark, tuned, tmp_path, split_bytes):
     tuned({"spark.pixverdict.warcSplitBytes": split_bytes})
