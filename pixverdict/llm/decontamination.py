@@ -64,13 +64,20 @@ def search_benchmark(
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
-    """``search_benchmark`` through an index of ``docs`` that is built for this one search."""
+    """``search_benchmark`` through an index of ``docs`` that is built for this one search.
+
+    A null or empty text has no words and no hit. Repeated rows and rows without an id each get their own row, and no
+    match runs from one text into the next. Without documents there are no rows, and without items no hits.
+    """
     with scratch_tables(docs.sparkSession) as scratch:
         return search_benchmark(PositionalIndex.build(docs, f"{scratch.folder}/index"), benchmark, window, slop)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
-    """The rows in which no window of the benchmark occurs. A clean row stays even if a hit row has its id."""
+    """The rows in which no window of the benchmark occurs. They keep all their columns.
+
+    A clean row stays even if a hit row has its id, and as often as it is repeated. Null and empty texts are clean.
+    """
     report = contamination(docs.select(row_key().alias("doc_id"), "text"), benchmark, window, slop)
     hit = stored(report.where(F.col("n_hit") > 0).select(F.col("doc_id").alias("key")).distinct())
     return join_splittable(keyed_rows(docs), hit, "key", "left_anti").select("row.*")

@@ -266,5 +266,9 @@ def main_text(html: Column | str = "html") -> Column:
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """Each row's ``page_id``, ``url`` and main ``text``, without a shuffle. Broken markup never raises."""
+    """Each row's ``page_id``, ``url`` and main ``text``, without a shuffle.
+
+    Broken markup never raises, and no page is cut for its length or depth. Of equally dense regions the first counts.
+    Null ids and URLs pass through, repeated rows stay, other columns are ignored, and no rows give no rows.
+    """
     return on_all_cores(pages.select("page_id", "url", "html")).select("page_id", "url", main_text().alias("text"))

@@ -173,7 +173,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the winner's share, from 0 to 1, when the gains are damped by the root of the number of words. A tie,
     as for a text in an unknown script, goes to the larger language. A null text, a text without a letter and any text
-    under a model without languages are ``und``, with score 0.
+    under a model without languages are ``und``, with score 0. Repeated rows and rows without an id each get their own
+    row, other columns are ignored, and no rows give no rows.
     """
     ship_package(docs.sparkSession)
     languages, gain = F.lit(model.languages).cast("array<string>"), F.col("gain")

@@ -141,7 +141,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 
     ``weights`` holds ``(source, weight)``. Null is a source like any other, and one without a positive weight gives
     nothing. A text without words is never taken. Repeated rows share their copies as evenly as can be. All draws are
-    hashes of the rows and the seed, so reruns and retried tasks agree, however the input is partitioned.
+    hashes of the rows and the seed, so reruns and retried tasks agree, however the input is partitioned. Other columns
+    only serve to tell rows apart, and no rows give no rows.
     """
     rows = repeat_rows(_draw_copies(docs, weights, mix), "n_rows", "repeat")
     own_copies = F.expr("(copies + repeat) div n_rows").alias("copies")

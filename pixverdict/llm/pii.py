@@ -132,7 +132,8 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Each row's ``doc_id`` and ``spans`` of ``(kind, start, end, learned, probability)``, by start and then kind.
 
     Places count code points from 0, with the end left out. Spans that pass a strict rule are all there, even where they
-    overlap; a ``learned`` one is left out if another span covers it. A null or empty text has no spans.
+    overlap; a ``learned`` one is left out if another span covers it. A null or empty text has no spans. Repeated rows
+    and rows without an id each get their own row, other columns are ignored, and no rows give no rows.
     """
     return _with_spans(texts_of(docs, "doc_id"), model).drop("text")
 

@@ -89,7 +89,7 @@ def write_warc(
     ``min_revisit_bytes``, those with the least ``page_id`` are responses and the others revisit one of them; if none
     has an id, all are responses. ``page_id`` goes into the field ``Page-ID``. A null ``url`` is written as
     ``about:blank``, and white space in one is percent-encoded. A file appears whole or not at all, and a task that is
-    run again replaces its own.
+    run again replaces its own. Other columns are ignored, and no rows give no files.
     """
     spark = pages.sparkSession
     if Folder(spark, folder).exists():
