@@ -16,6 +16,8 @@ from pixverdict.functions.columns import let
 
 KINDS = ("email", "ip", "card", "phone", "ssn")
 CONTEXT_CHARS = 32
+# Nothing shorter than "a@b.c" is of any kind. This spares the trees most numbers in ordinary prose.
+MIN_SPAN_CHARS = 5
 
 # Words that announce each kind of personal data, and words that announce other numbers.
 CUES = {
@@ -128,7 +130,8 @@ def candidates(text: Column) -> Column:
     def search_all(seen: Column) -> Column:
         return F.array([search(generator.pattern, seen[signs.index(generator.sign)]) for generator in GENERATORS])
 
-    return F.flatten(F.transform(let(F.array([text.rlike(sign) for sign in signs]), search_all), _locate))
+    found = F.flatten(F.transform(let(F.array([text.rlike(sign) for sign in signs]), search_all), _locate))
+    return F.filter(found, lambda span: span["end"] - span["start"] >= MIN_SPAN_CHARS)
 
 
 def is_certain(candidate: Column) -> Column:
