@@ -38,7 +38,9 @@ def row_key() -> Column:
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Each row packed into ``row``, where its column names meet no others, beside its ``key``."""
-    return docs.select(row_key(), F.struct("*").alias("row"))
+    keyed = docs.select(row_key(), F.struct("*").alias("row"))
+    # Stored keys come back nullable. A join would cast these to match, and then shuffle the rows a second time.
+    return keyed.withColumn("key", F.col("key").cast(keyed.schema.toNullable()["key"].dataType))
 
 
 def repeat_rows(df: DataFrame, times: str, number: str) -> DataFrame:
