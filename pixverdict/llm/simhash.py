@@ -48,19 +48,22 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     return map_texts(of_texts, text, "long")
 
 
-def _with_first_of_group(texts: DataFrame, shingle_words: int, max_distance: int, scratch: Scratch) -> DataFrame:
-    """Each ``key`` with its ``fingerprint`` and ``first``, the least key that links lead to.
+def _fingerprinted(texts: DataFrame, shingle_words: int) -> DataFrame:
+    return texts.select("key", fingerprint("text", shingle_words).alias("fingerprint"))
+
+
+def _first_of_group(rows: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:
+    """Each distinct ``fingerprint`` with ``first``, the least ``key`` that links lead to.
 
     Exact copies share a fingerprint, and are one node from the first partial aggregate on.
     """
-    rows = scratch.keep(texts.select("key", fingerprint("text", shingle_words).alias("fingerprint")))
     nodes = scratch.keep(rows.groupBy("fingerprint").agg(F.min("key").alias("first")))
     links = GrayIndex.build(nodes.select("fingerprint"), max_distance, scratch).links()
     leaders = connected_components(links, scratch).withColumnRenamed("node", "fingerprint")
     led = nodes.join(leaders, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "fingerprint"))
     led = scratch.keep(led)
-    groups = join_splittable(led.drop("first"), led.groupBy("leader").agg(F.min("first").alias("first")), "leader")
-    return join_splittable(rows, groups.drop("leader"), "fingerprint")
+    firsts = led.groupBy("leader").agg(F.min("first").alias("first"))
+    return join_splittable(led.drop("first"), firsts, "leader").drop("leader")
 
 
 def near_duplicate_groups(
@@ -73,8 +76,9 @@ def near_duplicate_groups(
     and a group in which no row has an id gets null. A shared id links nothing.
     """
     with scratch_tables(docs.sparkSession) as scratch:
-        rows = _with_first_of_group(texts_of(docs, F.col("doc_id").alias("key")), shingle_words, max_distance, scratch)
-        return checkpointed(rows.selectExpr("key AS doc_id", "fingerprint", "first AS component_id"))
+        rows = scratch.keep(_fingerprinted(texts_of(docs, F.col("doc_id").alias("key")), shingle_words))
+        grouped = join_splittable(rows, _first_of_group(rows, max_distance, scratch), "fingerprint")
+        return checkpointed(grouped.selectExpr("key AS doc_id", "fingerprint", "first AS component_id"))
 
 
 def drop_near_duplicates(
@@ -85,6 +89,6 @@ def drop_near_duplicates(
     Rows that tie are told apart by a hash of all their columns, and a repeated row stays once.
     """
     with scratch_tables(docs.sparkSession) as scratch:
-        rows = _with_first_of_group(texts_of(docs, row_key()), shingle_words, max_distance, scratch)
-        firsts = checkpointed(rows.select(F.col("first").alias("key")).distinct())
+        groups = _first_of_group(_fingerprinted(texts_of(docs, row_key()), shingle_words), max_distance, scratch)
+        firsts = checkpointed(groups.select(F.col("first").alias("key")).distinct())
     return keyed_rows(docs).dropDuplicates(["key"]).join(firsts, "key", "left_semi").select("row.*")
