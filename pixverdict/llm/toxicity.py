@@ -209,7 +209,7 @@ def fit_toxicity(
 
         sample = examples.select("doc_id", "label", features("text")).toArrow().sort_by("doc_id")
         copies = examples.select("doc_id", "text", F.explode(counterfactuals("text", identity_terms)).alias("swapped"))
-        pairs = copies.select("doc_id", features("text"), features("swapped")).toArrow().sort_by("doc_id")
+        pairs = scratch.keep(copies).select("doc_id", features("text"), features("swapped")).toArrow().sort_by("doc_id")
     paired = _Sparse.from_arrow(pairs["text"]), _Sparse.from_arrow(pairs["swapped"])
     matrix, scales = _Sparse.from_arrow(sample["text"]), telling["ratio"].to_numpy()
     return ToxicityModel(terms, *_fit(matrix, sample["label"].to_numpy(), paired, scales, fairness))
