@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pixverdict.functions.columns import let
 from pixverdict.llm.rows import collect_languages, texts_of
-from pixverdict.llm.words import find_words
+from pixverdict.llm.words import SPACED_WORD, find_words
 from pixverdict.operators.partitioning import compute_once
 from pixverdict.sources.scratch import stored
 
@@ -111,7 +111,7 @@ def words_in_repeated_windows(words: Column, width: int) -> Column:
 
 
 def _duplicate_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
     return let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
@@ -139,7 +139,8 @@ def common_words(docs: DataFrame, rules: Rules = Rules()) -> dict[str, list[str]
     used = texts_of(docs, _language()).select("lang", F.explode(F.array_distinct(find_words("text"))).alias("word"))
     # As part of the aggregate, the pattern is tried once per word. As a filter, it would be once per use.
     count = F.when(F.col("word").rlike(r"\A[\pL\pM]{1,30}\z"), F.count("*"))
-    counts = used.groupBy("lang", "word").agg(count.alias("count")).dropna()
+    might_count = F.ascii(F.right("word", F.lit(1))) >= ord("A")
+    counts = used.where(might_count).groupBy("lang", "word").agg(count.alias("count")).dropna()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     top = counts.withColumn("place", place).where(F.col("place") <= rules.common_words)
     return dict(collect_languages(top.groupBy("lang").agg(F.sort_array(F.collect_list("word")))))

@@ -18,8 +18,8 @@ from pixverdict.llm.rows import whole_text
 from pixverdict.operators.partitioning import MIB
 from pixverdict.runtime import ship_package
 
-# Whatever stands between ASCII white space.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+# Whatever stands between ASCII white space, which is all that Java's patterns take for white space.
+SPACED_WORD = r"\S+"
 # A run of digits, a to z and characters outside ASCII, once A to Z are lower-cased.
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A task splits this much text at a time, or one text if that is longer.
