@@ -111,7 +111,7 @@ class _SavedStates:
 
     @staticmethod
     def _key(run: str, worker: int, cycles: int, suffix: str) -> str:
-        return f"{hashlib.sha256(run.encode()).hexdigest()}/{cycles}-{worker}.{suffix}"
+        return f"{cycles}/{hashlib.sha256(run.encode()).hexdigest()}-{worker}.{suffix}"
 
 
 @dataclass(frozen=True)
@@ -181,18 +181,22 @@ class Fitter:
         n_shards = F.ceil(per_worker / self.trainer.shard_rows).alias("n_shards")
         large = runs.where(self.is_large()).select(RUN, "n_samples", n_shards, *SETTINGS)
         # The distinct sizes are few: k different ones take at least k * k / 2 shards.
-        cycles_by_size = dict(large.groupBy("n_shards").agg(F.max(self._cycles())).collect())
-        if not cycles_by_size:
+        lengths = large.select("n_shards", self._cycles()).distinct().collect()
+        if not lengths:
             return None
         packed = self._pack(self._assign_shards(self._drawn(samples, large)))
         shards = scratch.keep(packed.withColumn("digest", F.xxhash64("*")), "shard")
         digest = shards.agg(F.hex(F.xxhash64(F.bit_xor("digest"), F.lit(self.identity)))).first()[0]
         progress = Folder(scratch.spark, f"{progress_dir}/{digest}")
-        saved = _SavedStates(Bucket(f"{progress.uri}/states"))
+        saved, resumed = _SavedStates(Bucket.at(scratch.spark, f"{progress.uri}/states")), progress.last_number(".done")
+        sizes, ends = map(set, zip(*lengths))
         with staging_beside(scratch.spark, saved.bucket) as staging:
-            for done in range(progress.last_number(".done"), max(cycles_by_size.values())):
-                saved.save(self._cycle(done, shards, list(cycles_by_size), saved), done + 1, staging)
+            for done in range(resumed, max(ends)):
+                saved.save(self._cycle(done, shards, sizes, saved), done + 1, staging)
                 progress.create(f"{done + 1}.done", b"")
+                if done > resumed and done not in ends:
+                    # This very call wrote these states, and no run needs them any more.
+                    Folder(scratch.spark, f"{saved.bucket.uri}/{done}").remove()
         return self._final_states(large, saved)
 
     def _cycles(self) -> Column:
@@ -230,7 +234,7 @@ class Fitter:
                 descent.end_epoch()
         return descent
 
-    def _cycle(self, done: int, shards: DataFrame, sizes: list[int], saved: _SavedStates) -> DataFrame:
+    def _cycle(self, done: int, shards: DataFrame, sizes: set[int], saved: _SavedStates) -> DataFrame:
         """The states after one more cycle, for the runs that need more than ``done``."""
 
         def advance(shard: _Shard, state: bytes | None) -> bytes:

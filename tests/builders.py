@@ -140,21 +140,17 @@ def verdict(label: str = "REAL", logits=(0.0, 0.0), probabilities=(0.5, 0.5)) ->
     return dict(label=label, logits=logits, probabilities=probabilities)
 
 
-def onnx_channel_means(flatten: bool, kernel: int | None = None) -> bytes:
-    """An ONNX network whose outputs are the channel means, of the whole input or of each ``kernel``-wide square."""
+def onnx_channel_means() -> bytes:
+    """An ONNX network whose outputs are the means of its input's channels."""
 
     def field(number: int, value: int | str | bytes) -> bytes:
         if isinstance(value, int):
-            return bytes([number << 3, value]) if number < 16 else bytes([number << 3 & 127 | 128, number >> 4, value])
+            return bytes([number << 3, value])
         value = value.encode() if isinstance(value, str) else value
         return bytes([number << 3 | 2, len(value) & 127 | 128, len(value) >> 7]) + value
 
-    def pair(name: str, value: int) -> bytes:
-        return field(5, field(1, name) + field(8, value) * 2 + field(20, 7))
-
-    pool = field(4, "AveragePool") + pair("kernel_shape", kernel) + pair("strides", 2) if kernel else b""
-    nodes = field(1, field(1, "x") + field(2, "m") + (pool or field(4, "GlobalAveragePool")))
-    nodes += field(1, field(1, "m") + field(2, "y") + field(4, "Flatten" if flatten else "Identity"))
+    nodes = field(1, field(1, "x") + field(2, "m") + field(4, "GlobalAveragePool"))
+    nodes += field(1, field(1, "m") + field(2, "y") + field(4, "Flatten"))
     floats = field(2, field(1, field(1, 1)))
     graph = nodes + field(2, "means") + field(11, field(1, "x") + floats) + field(12, field(1, "y") + floats)
     return field(1, 8) + field(7, graph) + field(8, field(2, 13))

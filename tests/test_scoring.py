@@ -176,7 +176,7 @@ def test_a_users_model_brings_its_own_steps_and_fails_only_the_image_that_breaks
 
 
 def test_an_onnx_file_can_be_served(spark, tmp_path, plain_colours):
-    (tmp_path / "means.onnx").write_bytes(onnx_channel_means(flatten=True))
+    (tmp_path / "means.onnx").write_bytes(onnx_channel_means())
     models = {"net": Model(onnx_network(spark, tmp_path / "means.onnx"))}
     report = by_colour(scoring.score_stored_inputs(spark, plain_colours, models))
     assert {name: row["label"] for name, row in report.items()} == dict(red="REAL", green="FAKE", blue="REAL")

@@ -188,6 +188,7 @@ def test_a_stopped_large_run_resumes_and_ends_as_an_unbroken_one(spark, three_jo
     monkeypatch.setattr(fitting, "MAX_FAN_IN", 2)
     unbroken = train("unbroken")
     assert [row["n_samples"] for row in unbroken[0]] == [66] * 3
+    assert [path.name for path in tmp_path.glob("unbroken/_progress/*/states/*")] == ["3"]
     started = stop_at_cycle(monkeypatch, 2)
     tuned({"spark.sql.shuffle.partitions": 3})
     with pytest.raises(ConnectionError):
