@@ -27,6 +27,7 @@ COMMITS = "_commits"
 FOLD_WRITES = 16
 # A dictionary would have to be read whole for the sake of any one page.
 SMALL_PAGES = {"parquet.page.row.count.limit": "1024", "parquet.enable.dictionary": "false"}
+SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": "64", "parquet.enable.dictionary": "false"}
 
 
 def _ripe_writes(appends: int) -> int:
@@ -94,6 +95,11 @@ class Transaction(_Tables):
         """Make ``rows`` the whole table."""
         self._write(table, rows, [], (), partition_by)
 
+    def replace_wide(self, table: str, rows: DataFrame) -> None:
+        """The same for rows that hold pixels. A scan's batch ends with its row group, so those are kept short."""
+        self._write_options[table] = SHORT_ROW_GROUPS
+        self.replace(table, rows)
+
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), fold: bool = True) -> None:
         """Add rows. Unless others rely on the table's files (``fold=False``), earlier appends are folded together."""
         entry = self.tables.get(table, {})
