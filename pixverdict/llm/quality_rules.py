@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import math
 import string
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -29,6 +30,8 @@ RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"¿¡…、。，\p{Pd}\p{
 N_CLASSES = len(RARER_CLASSES) + 3
 # Spelt out, since Java tests a list of characters by one table lookup and ranges one after the other.
 _COMMONEST = string.ascii_lowercase + string.whitespace
+# Enough for any place in an array.
+_PLACE_BITS = 31
 NO_LANGUAGE = "und"
 # A histogram of n draws over k bins strays from its source by about (k - 1) / (8 n ln 2) bits.
 NOISE_PER_BIN = 1 / (8 * math.log(2))
@@ -86,28 +89,40 @@ def _window_hashes(words: Column, width: int) -> Column:
     return F.slice(reduce(with_later, strides, F.transform(words, F.crc32)), 1, F.size(words) - width + 1)
 
 
+def _with_twins(entries: Column, value: Callable[[Column], Column]) -> Column:
+    """The entries whose ``value`` another entry has too. They must sort by that value first."""
+
+    def of_sorted(in_order: Column) -> Column:
+        def has_twin(own: Column, i: Column) -> Column:
+            return (value(own) == value(F.get(in_order, i - 1))) | (value(own) == value(F.get(in_order, i + 1)))
+
+        return F.filter(in_order, has_twin)
+
+    return let(F.sort_array(entries), of_sorted)
+
+
 def words_in_repeated_windows(words: Column, width: int) -> Column:
     """How many words lie in a window of ``width`` words that occurs more than once.
 
-    Hashes only show that a text has no such window, as most do not. Otherwise the windows themselves are compared.
+    Hashes only show which windows stand alone, as most do. The words of the others are compared.
     """
-    starts, hashes = F.sequence(F.lit(1), F.size(words) - width + 1), _window_hashes(words, width)
-
-    def window(at: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, at, width), " ").alias("text"), at.alias("at"))
-
-    def repeated_starts(in_order: Column) -> Column:
-        def has_twin(own: Column, i: Column) -> Column:
-            return (own["text"] == F.get(in_order, i - 1)["text"]) | (own["text"] == F.get(in_order, i + 1)["text"])
 
-        return F.sort_array(F.filter(in_order, has_twin)["at"])
+    def window(suspect: Column) -> Column:
+        at = suspect.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        return F.struct(F.array_join(F.slice(words, at + 1, width), " ").alias("text"), at.alias("at"))
 
     def covered(found: Column) -> Column:
         return _sum(F.transform(found, lambda at, i: F.least(F.get(found, i + 1) - at, F.lit(width))))
 
-    exact = let(let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
-    none = (F.size(words) <= width) | (F.size(F.array_distinct(hashes)) == F.size(words) - width + 1)
-    return F.when(none, 0).otherwise(exact).cast("long")
+    def count(hashes: Column) -> Column:
+        # Longs sort several times faster than structs, so a hash and its place share one.
+        placed = F.transform(hashes, lambda own, at: F.shiftleft(own, _PLACE_BITS).bitwiseOR(at))
+        suspects = _with_twins(placed, lambda entry: F.shiftright(entry, _PLACE_BITS))
+        repeated = _with_twins(F.transform(suspects, window), lambda entry: entry["text"])
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeated["at"]), covered))
+
+    return F.when(F.size(words) > width, let(_window_hashes(words, width), count)).otherwise(0).cast("long")
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -148,29 +163,34 @@ def common_words(docs: DataFrame, rules: Rules = Rules()) -> dict[str, list[str]
 
 def profile_documents(docs: DataFrame, vocabulary: set[str], rules: Rules = Rules()) -> DataFrame:
     """Each row's counts, ``base_failed``, its ``classes`` of characters, and a ``tally`` of the ``vocabulary``."""
-    text, words, rare = F.col("text"), F.col("words"), F.col("rare")
-    split = compute_once(
+
+    # The words stay inside one expression, since a column of them would be copied from row to row.
+    def of_words(words: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
+            words_in_repeated_windows(words, rules.window_words).alias("n_repeat_words"),
+            _tally(F.filter(words, lambda word: word.isin(sorted(vocabulary)))).alias("tally"),
+        )
+
+    text, rare, n_words, word_chars = map(F.col, ("text", "rare", "n_words", "word_chars"))
+    scanned = compute_once(
         texts_of(docs, "doc_id", _language()),
-        words=find_words(text),
+        n_chars=F.length(text).cast("long"),
+        n_dup_lines=_duplicate_lines(text).cast("long"),
+        words=let(find_words(text), of_words),
         rare=F.regexp_replace(F.regexp_replace(text, f"[{_COMMONEST}]+", ""), f"[{PLAIN_LETTERS}]+", ""),
     )
     counted = compute_once(
-        split,
-        n_chars=F.length(text).cast("long"),
-        n_words=F.size(words).cast("long"),
-        word_chars=F.length(F.array_join(words, "")).cast("long"),
+        scanned.select("doc_id", "lang", "n_chars", "n_dup_lines", "words.*", "rare"),
         n_symbols=F.regexp_count(rare, F.lit(SYMBOL)).cast("long"),
-        n_dup_lines=_duplicate_lines(text).cast("long"),
-        n_repeat_words=words_in_repeated_windows(words, rules.window_words),
-        tally=_tally(F.filter(words, lambda word: word.isin(sorted(vocabulary)))),
         classes=F.array([F.length(F.regexp_replace(rare, f"[^{members}]+", "")) for members in RARER_CLASSES]),
     )
-    n_words, word_chars = F.col("n_words"), F.col("word_chars")
     plain, spaces = word_chars - F.length(rare), F.col("n_chars") - word_chars
     others = F.array(plain, spaces, F.length(rare) - _sum(F.col("classes")))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     verdict = {"classes": F.concat("classes", others), "base_failed": (n_words < rules.min_words) | too_repetitive}
-    return counted.withColumns(verdict).drop("text", "words", "rare")
+    return counted.withColumns(verdict).drop("rare")
 
 
 def language_references(profiles: DataFrame, words: dict[str, list[str]], rules: Rules = Rules()) -> list[Reference]:

@@ -1,5 +1,6 @@
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -53,6 +54,13 @@ def test_odd_rows_are_counted_exactly(spark):
         assert plain_counts(texts[row["doc_id"] or 0]).items() <= row.items()
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    one, other, rest = "plumless", "buckeroo", "b c d e f g h"
+    assert zlib.crc32(one.encode()) == zlib.crc32(other.encode())
+    docs = documents(spark, [(1, f"{one} {rest} {other} {rest}"), (2, f"{one} {rest} {other} {rest} z {one} {rest}")])
+    assert dict(profile_documents(docs, set()).select("doc_id", "n_repeat_words").collect()) == {1: 0, 2: 16}
+
+
 def test_each_histogram_rejects_its_kind_of_junk_even_if_that_is_a_third_of_the_corpus(spark):
     def german(seed: int) -> str:
         return prose(seed, 200, "sch ein ung ver ach", "der die und ist zu")
