@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate, compress
+from itertools import accumulate, compress, count
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,8 @@ TITLE_BONUS = 3
 MIN_SIBLING_SHARE = 0.5
 # A line of a content region with a greater share of link text is a signpost, not prose.
 MAX_LINK_SHARE = 0.8
+# Furniture around a title is taken for the page's wrapper only if it hides this much more than a motto would.
+MIN_WRAPPED_CHARS = 200
 
 # HTML elements, by what they mean for a page's text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -85,6 +88,8 @@ class _Open(NamedTuple):
     region: _Region
     muted_by: str | None
     in_link: bool
+    number: int = 0
+    parent: _Open | None = None
 
 
 class _Line(NamedTuple):
@@ -103,12 +108,12 @@ def _furniture_word(attributes: dict[str, str | None]) -> str | None:
     return None
 
 
-def _muted_by(tag: str, attributes: dict[str, str | None], parent: _Open) -> str | None:
+def _muted_by(tag: str, attributes: dict[str, str | None], parent: _Open, is_wrapper: bool) -> str | None:
     hidden = "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style") or "")
     if hidden or tag in UNSEEN or tag in CONTROLS or parent.muted_by == "unseen":
         return "unseen"
     is_title = tag in HEADINGS and parent.muted_by == "header" and parent.region.declared
-    if is_title or tag in ("html", "body", "main"):
+    if is_title or is_wrapper or tag in ("html", "body", "main"):
         return None
     # Some frameworks wrap the whole page in a form.
     inherited = None if tag == "article" and parent.muted_by == "form" else parent.muted_by
@@ -116,15 +121,28 @@ def _muted_by(tag: str, attributes: dict[str, str | None], parent: _Open) -> str
 
 
 class _LineReader(HTMLParser):
-    """Turns parser events into lines. Ill-formed markup ends an element at the first tag that must end it."""
+    """Turns a page's parser events into lines. Ill-formed markup ends an element at the first tag that must end it.
 
-    def __init__(self):
+    Elements are numbered as they open, and those among ``wrappers`` are no furniture, whatever they are called.
+    """
+
+    def __init__(self, html: str, wrappers: Container[int] = ()):
         super().__init__()
         self.lines: list[_Line] = []
+        self._wrappers, self._numbers = wrappers, count(1)
+        self._title: _Open | None = None
         self._open = [_Open("", "", _Region(None, "", "", False, 0), None, False)]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = self._n_tags = 0
+        self.feed(html)
+        self.close()
+
+    def around_title(self) -> Iterator[int]:
+        """The numbers of the elements that hold the last visible ``h1``."""
+        element = self._title
+        while element and (element := element.parent):
+            yield element.number
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -144,8 +162,12 @@ class _LineReader(HTMLParser):
             declared = region.declared or tag in ("article", "main")
             region = _Region(region, tag, attributes.get("class") or "", declared, len(self.lines))
         block, in_link = tag if tag in BLOCKS else parent.block, parent.in_link or (tag == "a" and "href" in attributes)
-        self._open.append(_Open(tag, block, region, _muted_by(tag, attributes, parent), in_link))
+        number = next(self._numbers)
+        muted_by = _muted_by(tag, attributes, parent, number in self._wrappers)
+        self._open.append(_Open(tag, block, region, muted_by, in_link, number, parent))
         self._n_open[tag] += 1
+        if tag == "h1" and muted_by != "unseen":
+            self._title = self._open[-1]
 
     def handle_endtag(self, tag: str) -> None:
         self._n_tags += 1
@@ -248,16 +270,27 @@ def _content(lines: list[_Line]) -> list[_Line]:
     return list(compress(lines, chosen))
 
 
-def extract_text(html: str) -> str:
-    """The content blocks of one page in their order, one per line, with white space inside them as single spaces."""
-
+def _prose(lines: list[_Line]) -> str:
     def is_prose(line: _Line) -> bool:
         return line.block in HEADINGS or line.link_chars <= MAX_LINK_SHARE * len(line.text)
 
-    reader = _LineReader()
-    reader.feed(html)
-    reader.close()
-    return "\n".join(line.text for line in _content(reader.lines) if line.text and is_prose(line))
+    return "\n".join(line.text for line in _content(lines) if line.text and is_prose(line))
+
+
+def extract_text(html: str) -> str:
+    """The content blocks of one page in their order, one per line, with white space inside them as single spaces.
+
+    A whole page may lie in what looks like furniture, such as a form or ``<div class="content-sidebar-wrap">``. So if
+    neither a title nor declared content is left, the page is read again with the elements around its title trusted.
+    That reading counts if it finds far more text.
+    """
+    page = _LineReader(html)
+    text = _prose(page.lines)
+    is_anchored = any(line.text and (line.block == "h1" or line.region.declared) for line in page.lines)
+    if is_anchored or not (wrappers := set(page.around_title())):
+        return text
+    unwrapped = _prose(_LineReader(html, wrappers).lines)
+    return unwrapped if len(unwrapped) > 2 * len(text) + MIN_WRAPPED_CHARS else text
 
 
 def main_text(html: Column | str = "html") -> Column:

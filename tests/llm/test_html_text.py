@@ -31,6 +31,10 @@ LAYOUTS = {
     "sections": f"<div>{MENU}</div><div><section><h1>Title</h1><p>{A}</section><section><p>Yes.<p>{B}</section></div>",
     "wrapped": f"<div><h1>Title</h1><div><p>{A}</div><div><p>Yes.</div><div><p>{B}</div></div><div><p>{REMARK}</div>",
     "in a form": f"<form><label>Find</label><input> Search us<article>{STORY}</article><button>Send</button></form>",
+    "all a form": f"<form id=page><nav>{MENU}</nav><div>{STORY}</div><form>Join us</form></form>",
+    "named wrapper": f"<div class=content-sidebar-wrap><div>{STORY}</div><div class=sidebar>{A} {A}</div></div>Top",
+    "named article": f'<article class="post comments-enabled">{STORY}<div class=comments>{REMARK}</div></article>',
+    "open header": f"<header><div class=masthead><h1>Site</h1></div><div>{STORY}</div><footer>{REMARK}</footer>",
     "interrupted": (
         f"<article><header><h1><a href=/>Title</a></h1>By us</header><p>{A}<p class=ad>{REMARK}<p>Yes.<p hidden>No."
         f"<script>x = '</p>'</script><p><a href=/next>Read this next</a></p><form>Join</form><p>{B}</p>"
@@ -78,6 +82,7 @@ def test_odd_pages_have_their_stated_results(spark):
         None: "",
         "": "",
         f"<nav>{MENU}</nav><footer>{A}</footer>": "",
+        f"<header><h1>Site</h1><p>News for all.</header><footer>{A}</footer>": "",
         "no markup": "no markup",
         "<div><b>" * 20_000 + "deep": "deep",
         f"<p>{A}" * 10_000: "\n".join([A] * 10_000),
