@@ -88,9 +88,8 @@ def _count_terms(words: Words, terms: pa.Array) -> _Sparse:
     return _Sparse(*np.divmod(cells, 1 << 32), counts, len(words.lengths))
 
 
-def _features(texts: pa.Array, terms: pa.Array) -> _Sparse:
+def _features(words: Words, terms: pa.Array) -> _Sparse:
     """The root of each term's rate per hundred words, so that chance hits in a long text do not add up."""
-    words = letter_words(texts)
     counts = _count_terms(words, terms)
     rates = 100 * counts.values / (100 + words.lengths[counts.rows])
     return _Sparse(counts.rows, counts.terms, np.sqrt(rates), counts.n_rows)
@@ -102,11 +101,21 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def score(self, text: Column | str = "text") -> Column:
-        """How likely each whole text is toxic, from 0 to 1. Null scores like any text without known terms."""
+    def score(self, text: Column | str = "text", passage_words: int | None = None) -> Column:
+        """How likely each whole text is toxic, from 0 to 1. Null scores like any text without known terms.
+
+        One outburst weighs little in a very long text. With ``passage_words``, a text is cut into passages of about
+        that length and scores as its worst, which finds the outburst and raises more false alarms.
+        """
+
+        def chances(words: Words) -> np.ndarray:
+            return sigmoid(_features(words, self.terms).times(self.weights) + self.bias)
 
         def of_texts(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(_features(texts, self.terms).times(self.weights) + self.bias))
+            if not passage_words:
+                return pa.array(chances(letter_words(texts)))
+            passages, firsts = letter_words(texts).passages(passage_words)
+            return pa.array(np.maximum.reduceat(chances(passages), firsts))
 
         return map_texts(of_texts, text, "double")
 
@@ -205,7 +214,7 @@ def fit_toxicity(
 
         def features(text: str) -> Column:
             ddl = "array<struct<term:int,value:float>>"
-            return map_texts(lambda texts: _features(texts, terms).to_arrow(), text, ddl).alias(text)
+            return map_texts(lambda texts: _features(letter_words(texts), terms).to_arrow(), text, ddl).alias(text)
 
         sample = examples.select("doc_id", "label", features("text")).toArrow().sort_by("doc_id")
         copies = examples.select("doc_id", "text", F.explode(counterfactuals("text", identity_terms)).alias("swapped"))
@@ -215,6 +224,12 @@ def fit_toxicity(
     return ToxicityModel(terms, *_fit(matrix, sample["label"].to_numpy(), paired, scales, fairness))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below ``threshold``, found without a shuffle."""
-    return on_all_cores(docs).where(model.score() < threshold)
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, passage_words: int | None = None
+) -> DataFrame:
+    """The rows that score below ``threshold``, as a whole or in every passage, found without a shuffle.
+
+    A row is judged by its text alone, so repeated rows stay or go together, and one right at the threshold goes. Null
+    and empty texts score like any without known terms. All columns pass through, and no rows give no rows.
+    """
+    return on_all_cores(docs).where(model.score("text", passage_words) < threshold)

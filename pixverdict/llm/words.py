@@ -57,6 +57,13 @@ class Words:
         """For each entry of ``ids``, the text that it stands in."""
         return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
+    def passages(self, length: int) -> tuple[Words, np.ndarray]:
+        """The texts cut into even passages of at least ``length`` words, if they have them, and each text's first."""
+        counts = np.maximum(self.lengths // length, 1)
+        firsts, owners = np.cumsum(counts) - counts, np.repeat(np.arange(len(counts)), counts)
+        offsets = ranges(np.zeros_like(counts), counts) * self.lengths[owners] // counts[owners]
+        return Words(self.vocabulary, self.ids, np.append(self.bounds[owners] + offsets, len(self.ids))), firsts
+
 
 def _split(texts: pa.Array, byte_table: bytes) -> Words:
     blanked = [text.translate(byte_table) for text in texts.cast(pa.large_binary()).to_pylist()]

@@ -68,6 +68,15 @@ def test_odd_rows_are_judged_by_their_whole_text(spark, model):
     assert_same_rows(kept, rows_of(with_clashing_columns(documents(spark, clean))))
 
 
+def test_by_passages_one_outburst_anywhere_rejects_a_long_text(spark, model):
+    long, outburst = prose(0, 20_000), "You nitwit, you dunce, you blockhead!"
+    clean = {1: None, 3: long, 5: "", 7: "Fine."}
+    toxic = {0: f"{outburst} {long}", 2: f"{long} {outburst} {long}", 4: f"{long} {outburst}", 6: outburst}
+    docs = documents(spark, sorted((clean | toxic).items()))
+    assert set(by_key(drop_toxic(docs, model, passage_words=100), "doc_id")) == set(clean)
+    assert set(by_key(drop_toxic(docs, model), "doc_id")) == {*clean, 0, 2, 4}
+
+
 def test_one_class_or_no_telling_term_teaches_nothing(spark):
     docs = documents(spark, [(1, "dunce"), (2, None)])
     for labels in ([(1, 1), (2, None)], [(1, 1), (2, 0)]):
