@@ -11,6 +11,7 @@ from pixverdict.functions.columns import ColumnOrName, col, let
 from pixverdict.schemas import to_ddl
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ANY_DEPTH = {"maxNestingDepth": str(2**31 - 1)}
 
 # For each field type, the JSON values that fit it, as patterns over schema_of_variant.
 _FITTING = {
@@ -27,43 +28,59 @@ def encode_payload(*fields: ColumnOrName) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _whole_object(text: ColumnOrName, object_type: str, options: Mapping[str, str], all_fit: bool = False) -> Column:
+def _parse_value(text: ColumnOrName, ddl: str, options: Mapping[str, str]) -> Column:
+    """The ``value`` of a text, whether the parser got past it (``ended``), and the ``misfit`` if there is one."""
+    return F.from_json(
+        F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}')),
+        f"value {ddl}, ended boolean, misfit string",
+        {**options, "columnNameOfCorruptRecord": "misfit"},
+    )
+
+
+def _whole_object(
+    text: ColumnOrName, fields: Mapping[str, str], options: Mapping[str, str], all_fit: bool = False
+) -> Column:
     """Parse ``text``, or give null unless all of it is one JSON object and, if asked, all its values fit.
 
     Spark's JSON functions ignore whatever follows the first value. So the text is parsed inside an array and inside
     an object: nothing but white space can follow it in both.
+
+    They also refuse a nesting of over 1,000 levels. Other fields are only skipped and may be deeper, so a refused text
+    is parsed again without that limit. Converting one of ``fields`` recurses and would fail the task, so they are
+    first copied as text, which still refuses such a depth.
     """
-    alone = col(text).rlike(r"^\s*\{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
-    wrapped = F.from_json(
-        F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}')),
-        f"value {object_type}, ended boolean, misfit string",
-        {**options, "columnNameOfCorruptRecord": "misfit"},
-    )
+    listed, unlimited = F.concat(F.lit("["), text, F.lit("]")), {**options, **_ANY_DEPTH}
+
+    def value(options: Mapping[str, str]) -> Column:
+        def if_sound(parsed: Column) -> Column:
+            return F.when(parsed["misfit"].isNull() if all_fit else parsed["ended"], parsed["value"])
 
-    def value_of(parsed: Column) -> Column:
-        return F.when(parsed["misfit"].isNull() if all_fit else parsed["ended"], parsed["value"])
+        return let(_parse_value(text, f"struct<{to_ddl(fields)}>", options), if_sound)
 
-    return F.when(alone, let(wrapped, value_of))
+    copied = _parse_value(listed, f"array<struct<{to_ddl(dict.fromkeys(fields, 'string'))}>>", unlimited)
+    only_deep = let(copied, lambda parsed: parsed["misfit"].isNull() & (F.array_size(parsed["value"]) == 1))
+    alone = F.when(F.json_array_length(listed) == 1, value(options)).when(only_deep, value(unlimited))
+    return F.when(col(text).rlike(r"^\s*\{"), alone)
 
 
 def decode_row(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
     """A struct of ``fields`` with Spark's usual conversions; null unless the text is one JSON object that fits."""
-    return _whole_object(text, f"struct<{to_ddl(fields)}>", {"allowSingleQuotes": "false"}, all_fit=True)
+    return _whole_object(text, fields, {"allowSingleQuotes": "false"}, all_fit=True)
 
 
 def decode_payload(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
     """A struct of ``fields``; null unless the text is one whole JSON object.
 
     A field is null if it is absent or of another type: strings, numbers and booleans never convert. Other fields
-    are ignored, and of a repeated field the last counts.
+    are ignored, however deeply they nest, and of a repeated field the last counts.
     """
     # A variant is limited in size and a list is not, so a list is read as one variant per element.
-    untyped = to_ddl({name: "array<variant>" if kind == _LIST else "variant" for name, kind in fields.items()})
+    untyped = {name: "array<variant>" if kind == _LIST else "variant" for name, kind in fields.items()}
 
     def typed(raw: Column, name: str) -> Column:
         if fields[name] == _LIST:
             # A repeated field that is no list leaves the earlier list standing, so the last one's text is consulted.
-            is_last = F.from_json(text, to_ddl({name: "string"}))[name].startswith("[")
+            is_last = F.from_json(text, to_ddl({name: "string"}), _ANY_DEPTH)[name].startswith("[")
             fits = F.forall(raw[name], lambda element: F.schema_of_variant(element).isin("STRING", "VOID"))
             return F.when(fits & is_last, raw[name].cast(_LIST))
         fits = F.schema_of_variant(raw[name]).rlike(f"^({_FITTING[fields[name]]})$")
@@ -72,4 +89,4 @@ def decode_payload(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
     def record(raw: Column) -> Column:
         return F.when(raw.isNotNull(), F.struct(*(typed(raw, name).alias(name) for name in fields)))
 
-    return let(_whole_object(text, f"struct<{untyped}>", _STANDARD_JSON), record)
+    return let(_whole_object(text, untyped, _STANDARD_JSON), record)

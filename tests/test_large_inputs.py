@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
+from pixverdict.functions.payloads import decode_payload
 from pixverdict.operators.images import decode_content
 from pixverdict.plans import images, objects, preparation, training
 from pixverdict.sources.files import Bucket
@@ -34,6 +35,25 @@ def test_a_request_of_140_megabytes_gives_all_its_items(spark, tmp_path):
     assert items.agg(F.count("*"), F.max("object_key")).first() == (len(keys) + 1, keys[-1])
 
 
+def test_an_extra_field_may_nest_to_any_depth_and_no_depth_fails_the_job(spark):
+    def nested(depth: int) -> str:
+        return "[" * depth + "]" * depth
+
+    sound, deep = ("t", ["k"]), nested(200_000)
+    expected = {
+        **{f'{{"extra":{nested(depth)},"id":"t","keys":["k"]}} ': sound for depth in (998, 999, 1_100, 200_000)},
+        f'{{"extra":{deep},"id":1,"keys":["k"]}}': (None, ["k"]),
+        f'{{"id":{nested(990)},"keys":["k"]}}': (None, ["k"]),
+        **{f'{{"id":"t","extra":{deep}}}{rest}': None for rest in ("x", ",{}", "]}", ',"ended":true}')},
+        f'{{"id":"t","extra":{deep[:-1]}}}': None,
+        f'{{"id":{deep}}}': None,
+        f'{{"id":"t","keys":{deep}}}': None,
+    }
+    messages = small_table(spark, list(enumerate(expected)), "number int, text string")
+    decoded = dict(messages.select("number", decode_payload("text", dict(id="string", keys="array<string>"))).collect())
+    assert decoded == dict(enumerate(expected.values()))
+
+
 def test_a_member_of_over_a_gigabyte_does_not_spoil_its_archive(spark, tmp_path):
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
