@@ -100,9 +100,12 @@ class _Line(NamedTuple):
     region: _Region
 
 
-def _furniture_word(attributes: dict[str, str | None]) -> str | None:
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)}
+def _furniture_word(tag: str, attributes: dict[str, str | None]) -> str | None:
+    # What heads a section or a table may be called a header, and its id is often made from its text.
+    is_heading = tag in HEADINGS or tag in ("thead", "tr", "th")
+    keys, harmless = (("class", "role"), {"header"}) if is_heading else (("class", "id", "role"), set())
+    for name in " ".join(attributes.get(key) or "" for key in keys).split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)} - harmless
         if words & FURNITURE_WORDS and not words & LAYOUT_WORDS:
             return min(words & FURNITURE_WORDS)
     return None
@@ -117,7 +120,10 @@ def _muted_by(tag: str, attributes: dict[str, str | None], parent: _Open, is_wra
         return None
     # Some frameworks wrap the whole page in a form.
     inherited = None if tag == "article" and parent.muted_by == "form" else parent.muted_by
-    return inherited or (tag if tag in FURNITURE else _furniture_word(attributes) if attributes else None)
+    if inherited or tag in FURNITURE:
+        return inherited or tag
+    # In a code listing, a class such as "comment" only gives a colour.
+    return _furniture_word(tag, attributes) if attributes and parent.block != "pre" else None
 
 
 class _LineReader(HTMLParser):

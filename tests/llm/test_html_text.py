@@ -54,6 +54,14 @@ def test_references_are_decoded_and_white_space_is_one_space():
     assert extract_text(page) == "Fish & chips 😀 <p>\none\ntwo"
 
 
+def test_the_names_of_headings_table_heads_and_code_do_not_make_them_furniture():
+    page = (
+        f"<article><h1 class=page-header>Title</h1><p>{A}<h2 id=related-work>Related work</h2><h3 class=ad>Buy</h3>"
+        "<table><tr class=header><th>Year<tr><td>1999</table><pre>x = 1 <span class=hl-comment># one</span></pre>"
+    )
+    assert extract_text(page) == f"Title\n{A}\nRelated work\nYear\n1999\nx = 1 # one"
+
+
 def test_smoothing_lifts_a_short_line_between_long_ones_but_not_a_lone_one():
     density = smoothed(np.array([0, 1.5, 0, 0, 0, 5, 5, 1.5, 5, 5, 0]))
     assert list(np.flatnonzero(density >= cluster_threshold(density))) == [5, 6, 7, 8, 9]
