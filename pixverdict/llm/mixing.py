@@ -150,6 +150,6 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The mixed corpus: the input's rows, each as often as ``plan_mix`` says."""
+    """The mixed corpus: the input's rows with all their columns, each as often as ``plan_mix`` says."""
     taken = _draw_copies(docs, weights, mix).where("copies > 0").select("key", "copies")
     return repeat_rows(keyed_rows(docs).dropDuplicates(["key"]).join(taken, "key"), "copies", "copy").select("row.*")

@@ -161,7 +161,8 @@ def _redacted(text: Column, spans: Column) -> Column:
 def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """All rows, with ``[EMAIL]``, ``[PHONE]`` and so on for each span, and ``n_chars``, if there is one, to match.
 
-    A row without personal data, or with a null text, stays exactly as it is.
+    A row without personal data, or with a null text, stays exactly as it is. Repeated rows all stay, other columns pass
+    through whatever their names, and no rows give no rows.
     """
     own = {name: f"column_{place}" for place, name in enumerate(docs.columns)}
     rows = on_all_cores(docs).toDF(*own.values()).withColumn("text", whole_text(own["text"]))

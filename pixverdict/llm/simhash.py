@@ -73,7 +73,8 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the least ``doc_id``
     that links lead to, its own included. Texts without words link like any other. Rows without an id pass links on,
-    and a group in which no row has an id gets null. A shared id links nothing.
+    and a group in which no row has an id gets null. A shared id links nothing. Repeated rows each get their own row,
+    other columns are ignored, and no rows give no rows.
     """
     with scratch_tables(docs.sparkSession) as scratch:
         rows = scratch.keep(_fingerprinted(texts_of(docs, F.col("doc_id").alias("key")), shingle_words))
@@ -86,7 +87,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of near duplicates: the one with the least ``doc_id``, null last.
 
-    Rows that tie are told apart by a hash of all their columns, and a repeated row stays once.
+    Rows that tie are told apart by a hash of all their columns, and a repeated row stays once. Null and empty texts are
+    one group, all columns pass through, and no rows give no rows.
     """
     with scratch_tables(docs.sparkSession) as scratch:
         groups = _first_of_group(_fingerprinted(texts_of(docs, row_key()), shingle_words), max_distance, scratch)
