@@ -49,7 +49,6 @@ def _whole_object(
     is parsed again without that limit. Converting one of ``fields`` recurses and would fail the task, so they are
     first copied as text, which still refuses such a depth.
     """
-    listed, unlimited = F.concat(F.lit("["), text, F.lit("]")), {**options, **_ANY_DEPTH}
 
     def value(options: Mapping[str, str]) -> Column:
         def if_sound(parsed: Column) -> Column:
@@ -57,9 +56,10 @@ def _whole_object(
 
         return let(_parse_value(text, f"struct<{to_ddl(fields)}>", options), if_sound)
 
-    copied = _parse_value(listed, f"array<struct<{to_ddl(dict.fromkeys(fields, 'string'))}>>", unlimited)
+    listed, as_text = F.concat(F.lit("["), text, F.lit("]")), to_ddl(dict.fromkeys(fields, "string"))
+    copied = _parse_value(listed, f"array<struct<{as_text}>>", _STANDARD_JSON | _ANY_DEPTH)
     only_deep = let(copied, lambda parsed: parsed["misfit"].isNull() & (F.array_size(parsed["value"]) == 1))
-    alone = F.when(F.json_array_length(listed) == 1, value(options)).when(only_deep, value(unlimited))
+    alone = F.when(F.json_array_length(listed) == 1, value(options)).when(only_deep, value({**options, **_ANY_DEPTH}))
     return F.when(col(text).rlike(r"^\s*\{"), alone)
 
 

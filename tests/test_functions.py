@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pixverdict.functions import boxes, images, keys, pixels, scores, times
-from pixverdict.functions.payloads import decode_payload, encode_payload
+from pixverdict.functions.payloads import decode_payload, decode_row, encode_payload
 from pixverdict.schemas import BOXES
 from tests import brute
 from tests.builders import at, noise
@@ -122,3 +122,8 @@ def test_payload_must_be_one_whole_object(apply):
 
 def test_encoded_payload_keeps_null_fields(apply):
     assert apply(encode_payload, [None, 'a"b'], "string") == ['{"x":null}', '{"x":"a\\"b"}']
+
+
+def test_an_exported_row_may_hold_an_infinity_only_in_quotes(apply):
+    texts = ['{"lr": "Infinity"}', '{"lr": Infinity}', '{"lr": 1, "extra": NaN}']
+    assert apply(lambda x: decode_row(x, {"lr": "double"})["lr"], texts, "string") == [float("inf"), None, None]
