@@ -148,7 +148,8 @@ def read_warc(spark: SparkSession, folder: str) -> Salvage:
 
     A record is sound if its gzip checksum, version line, header, length and block digest are. Files are cut into
     splits, and each task notes the runs of sound records that begin in its split. A split may begin inside a record
-    that quotes others, so runs are then trimmed to where the runs before them end. What no run covers is a gap.
+    that quotes others, so runs are then trimmed to where the runs before them end. What no run covers is a gap. A gzip
+    member stands or falls as a whole, so damage in a file that was compressed in one piece costs all its records.
     """
     bucket, split_bytes = Bucket.at(spark, folder), setting(spark, "warcSplitBytes", SPLIT_BYTES)
     with scratch_tables(spark) as scratch:
