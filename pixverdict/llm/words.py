@@ -31,6 +31,7 @@ def _lower_and_blank(kept: str) -> bytes:
     return bytes(code if code > 127 or chr(code) in kept else ord(" ") for code in range(256)).lower()
 
 
+_LOWER_BYTES = bytes(range(256)).lower()
 _PLAIN_BYTES = _lower_and_blank(string.ascii_letters + string.digits)
 _LETTER_BYTES = _lower_and_blank(string.ascii_letters)
 
@@ -75,6 +76,11 @@ def _split(texts: pa.Array, byte_table: bytes) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), words_before[lists.offsets.to_numpy()])
 
 
+def spaced_words(texts: pa.Array) -> Words:
+    """The ``SPACED_WORD`` runs of each text, with A to Z lower-cased."""
+    return _split(texts, _LOWER_BYTES)
+
+
 def plain_words(texts: pa.Array) -> Words:
     """The ``PLAIN_WORD`` runs of each text."""
     return _split(texts, _PLAIN_BYTES)
