@@ -1,7 +1,7 @@
 """The command line of the corpus jobs: ``python -m pixverdict.llm <job> --data-dir ...``."""
 
 from pixverdict.cli import main
-from pixverdict.llm.jobs import JOBS
+from pixverdict.llm.jobs import JOBS, verify_corpus
 
 if __name__ == "__main__":
-    main(jobs={job.__name__: job for job in JOBS})
+    main(jobs={job.__name__: job for job in (*JOBS, verify_corpus)})

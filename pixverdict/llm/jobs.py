@@ -1,4 +1,4 @@
-"""Each operator applied to the tables of one folder, with a report of one row per document or page.
+"""Each operator applied to the tables of one folder, with a report on what it found.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
 ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as ``<name>.parquet``. Jobs that learn leave a
@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixverdict.llm import toxicity
+from pixverdict.llm.collocations import find_collocations
 from pixverdict.llm.decontamination import contamination
 from pixverdict.llm.html_text import extract_pages
 from pixverdict.llm.language_id import fit_languages, identify_languages
+from pixverdict.llm.merkle import Manifest, build_manifest, proof_digest
+from pixverdict.llm.minhash import similar_groups
 from pixverdict.llm.mixing import cycled_weights, plan_mix
 from pixverdict.llm.pii import find_pii, fit_pii
 from pixverdict.llm.pii_examples import example_sentences
@@ -153,6 +156,30 @@ def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two to four words that hold together best in each language."""
+    return find_collocations(read_corpus_table(spark, data_dir, "documents"))
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str, shingle_words: int = 2) -> DataFrame:
+    """Each document with the least id in its group of texts that share four fifths of their word shingles."""
+    return similar_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words)
+
+
+def write_corpus_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the documents' Merkle manifest to the output folder, and give each one's digests."""
+    manifest = build_manifest(read_corpus_table(spark, data_dir, "documents"), out_dir or fresh_folder(spark, "merkle"))
+    return manifest.proofs().select("doc_id", "leaf", "subroot", "root", proof_digest().alias("proof_sha256"))
+
+
+def verify_corpus(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """List the documents that are missing or changed since a manifest was written, and those that it does not hold."""
+    manifest, documents = Manifest.load(spark, manifest_dir), read_corpus_table(spark, data_dir, "documents")
+    problem = F.when(F.col("folded_root").isNull(), "missing").otherwise("changed").alias("problem")
+    failed = manifest.verify(documents).where(~F.col("verified")).select("doc_id", "leaf", problem)
+    return failed.unionByName(manifest.unlisted(documents).withColumn("problem", F.lit("unlisted")))
+
+
 JOBS = (
     archive_pages,
     extract_main_text,
@@ -161,7 +188,10 @@ JOBS = (
     rank_quality,
     score_toxicity,
     group_near_duplicates,
+    group_similar_documents,
     find_benchmark_overlap,
     find_personal_data,
     plan_source_mix,
+    mine_collocations,
+    write_corpus_manifest,
 )
