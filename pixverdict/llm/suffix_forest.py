@@ -34,7 +34,7 @@ PIECE_BREAKS = b".,;:!?\n\v\f\r"
 END = "."
 # The most suffix text in one group. A task needs about six times that to build the subtrees.
 GROUP_BYTES = 48 * MIB
-CELLS_PER_GROUP, MAX_CELLS = 64, 1 << 21
+CELLS_PER_GROUP, UNITS_PER_GROUP, MAX_CELLS = 64, 512, 1 << 21
 # How many times larger a text is than its compressed file, at a guess. It only sets the number of cells.
 EXPANSION = 4
 
@@ -76,8 +76,12 @@ def _spell(vocabulary: pa.Array, words: np.ndarray, bounds: np.ndarray) -> pa.Ar
     return pc.binary_join(runs, " ")
 
 
-def weigh_prefixes(texts: DataFrame, depth: int, n_cells: int) -> np.ndarray:
-    """The bytes of the suffixes below the prefixes in each cell, with a row for each length of prefix."""
+def weigh_prefixes(texts: DataFrame, depth: int, n_cells: int, unit: int = 1) -> np.ndarray:
+    """The bytes of the suffixes below the prefixes in each cell, with a row for each length of prefix.
+
+    A task reports whole ``unit``s and carries the rest on to the next cell. So its rows follow its own bytes and not
+    the number of cells, and its weight of any run of cells, which is what a group is, is off by less than one unit.
+    """
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.zeros((depth + 1, n_cells), np.int64)
@@ -85,8 +89,10 @@ def weigh_prefixes(texts: DataFrame, depth: int, n_cells: int) -> np.ndarray:
             n_bytes = (pc.binary_length(suffixes.vocabulary).to_numpy() + 1)[suffixes.words].sum(axis=0)
             for row, prefixes in zip(weights, suffixes.prefixes):
                 np.add.at(row, buckets(prefixes, n_cells), n_bytes)
-        cells = np.flatnonzero(weights)
-        yield pa.record_batch({"cell": cells, "n_bytes": weights.flat[cells]})
+        head_start = np.random.default_rng(TaskContext.get().partitionId()).integers(unit)
+        units = np.diff((np.cumsum(weights) + head_start) // unit, prepend=0)
+        cells = np.flatnonzero(units)
+        yield pa.record_batch({"cell": cells, "n_bytes": units[cells] * unit})
 
     totals = texts.mapInArrow(weigh, "cell long, n_bytes long").groupBy("cell").sum("n_bytes").toArrow()
     weights = np.zeros((depth + 1, n_cells), np.int64)
@@ -183,7 +189,8 @@ def frequent_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFr
     ship_package(spark)
     budget = setting(spark, "suffixGroupBytes", GROUP_BYTES)
     expected_groups = task_count(texts, budget // (2 * max_words * EXPANSION) + 1)
-    weights = weigh_prefixes(texts, max_words, min(CELLS_PER_GROUP * expected_groups, MAX_CELLS))
+    n_cells = min(CELLS_PER_GROUP * expected_groups, MAX_CELLS)
+    weights = weigh_prefixes(texts, max_words, n_cells, budget // UNITS_PER_GROUP + 1)
     total = int(weights[0].sum())
     n_groups = max(-(-2 * total // budget), spark.sparkContext.defaultParallelism)
     plan = PrefixGroups.pack(weights, 2 * total // n_groups + 1)
