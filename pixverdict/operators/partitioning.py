@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pixverdict.functions.columns import ColumnOrName, col
 from pixverdict.runtime import ship_package
 
 MIB = 1 << 20
@@ -80,9 +81,9 @@ def deal_out(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(task_count(df, task_bytes=MIB), *keys)
 
 
-def is_among(column: str, values: Iterable) -> Column:
+def is_among(column: ColumnOrName, values: Iterable) -> Column:
     """Like ``isin``, in a form by which a Parquet scan skips all that lies between the values."""
-    tests = [F.col(column) == value for value in values] or [F.lit(False)]
+    tests = [col(column) == value for value in values] or [F.lit(False)]
     while len(tests) > 1:
         tests = [reduce(operator.or_, tests[start : start + 2]) for start in range(0, len(tests), 2)]
     return tests[0]

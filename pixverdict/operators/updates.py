@@ -59,6 +59,11 @@ def job_updates(status_updates: DataFrame) -> DataFrame:
     )
 
 
+def subject_hash() -> Column:
+    """Equal for all updates that may supersede one another. Those of other entities never do, and are spread."""
+    return F.xxhash64("entity", "entity_id", F.when(~F.col("entity").isin("task", "job"), F.col("update_id")))
+
+
 def deciding_updates(status_updates: DataFrame) -> DataFrame:
     """The updates that are the last to give some field of their task or job, and all those of other entities."""
 

@@ -12,6 +12,7 @@ from pixverdict.functions.columns import ColumnOrName
 from pixverdict.operators import updates
 from pixverdict.operators.partitioning import join_splittable
 from pixverdict.schemas import TABLES
+from pixverdict.sources.hashed import HashedTable
 from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.store import Store
 from pixverdict.sources.tables import read_export, read_table
@@ -47,7 +48,7 @@ def _apply_log(workspace: Workspace, table: str, log: DataFrame) -> DataFrame:
     if applied in workspace:
         due = join_splittable(log, news.select(key).distinct(), key, "left_semi")
     with workspace.transaction() as tx:
-        tx.replace(table, updates.apply_updates(workspace.table(table), due, key).drop("n_updates"))
+        workspace.update(tx, table, updates.last_values(due, key, "update_id").drop("n_updates"))
         tx.append(applied, news.select("update_id"))
     counts = log.groupBy(key).agg(F.count_distinct("update_id").alias("n_updates"))
     return workspace.read(table).join(counts, key, "left").fillna(0, "n_updates")
@@ -74,13 +75,13 @@ def apply_job_updates(spark: SparkSession, data_dir: str, out_dir: str | None =
 def append_compacted(store: Store, increments: Iterable[DataFrame]) -> DataFrame:
     """Add batches of updates to the table ``compacted_updates``, one commit each, and describe what is left of it.
 
-    Batches may come in any order and more than once. Each version that this call writes and replaces is removed.
+    Batches may come in any order and more than once. Each rewrites only the partitions that hold its tasks and jobs,
+    and each partition that this call writes and replaces is removed.
     """
+    compacted = HashedTable(store, COMPACTED, updates.subject_hash(), sort_by="entity_id")
     for log in increments:
-        if COMPACTED in store:
-            log = store.read(COMPACTED).unionByName(log)
         with store.transaction() as tx:
-            tx.replace(COMPACTED, updates.deciding_updates(log))
+            compacted.merge(tx, log, lambda old, new: updates.deciding_updates(old.unionByName(new)))
         store.free_own_superseded()
     has_metrics = F.col("metrics").isNotNull().alias("has_metrics")
     return store.read(COMPACTED).select(

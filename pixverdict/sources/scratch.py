@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pixverdict.runtime import fresh_folder, shared_folder
 from pixverdict.sources.files import Folder
@@ -27,12 +27,17 @@ class Scratch:
     spark: SparkSession
     folder: str
 
-    def keep(self, df: DataFrame, *partition_by: str) -> DataFrame:
+    def keep(self, df: DataFrame, *partition_by: str, **options: str) -> DataFrame:
         """Compute ``df`` once and read it back. The copy survives lost executors and has a known size."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
-        df.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
+        df.write.options(**WRITE_OPTIONS, **options).partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def measure(self, df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """``keep``, and the values of some aggregates that are taken on the way."""
+        seen = Observation()
+        return self.keep(df.observe(seen, *(value.alias(name) for name, value in aggregates.items()))), seen.get
+
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Scratch]:
@@ -50,6 +55,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def lasting_scratch(spark: SparkSession) -> Scratch:
+    """Room for the tables that a report still reads after its job has returned."""
+    return Scratch(spark, fresh_folder(spark, "table"))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The same as a Parquet table, whose true size a later join can go by. It stays in the shared folder."""
-    return Scratch(df.sparkSession, fresh_folder(df.sparkSession, "table")).keep(df)
+    return lasting_scratch(df.sparkSession).keep(df)

@@ -3,14 +3,15 @@
 Every write goes to a new Parquet folder, ``<root>/<table>/write=<id>``. A numbered JSON file in ``<root>/_commits``
 then names the folders that make up each table. Readers follow the highest number, so a stopped job leaves the old
 tables and a finished one the new. Nothing is overwritten, and a job never deletes what another run has written.
-One job at a time may write to a root.
+One job at a time may write to a root. A table that is written by ``swap`` names the *pieces* of its writes instead,
+``<id>/partition=<n>``, so that one partition can be replaced while the others stay.
 """
 
 from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -22,19 +23,28 @@ from pyspark.sql.types import StructType
 from pixverdict.sources.files import Folder
 from pixverdict.sources.scratch import WRITE_OPTIONS
 
-COMMITS = "_commits"
+COMMITS, PARTITION = "_commits", "partition"
 # This many small writes are folded into one, so that a stream's tables stay quick to read however long it runs.
 FOLD_WRITES = 16
 # A dictionary would have to be read whole for the sake of any one page.
 SMALL_PAGES = {"parquet.page.row.count.limit": "1024", "parquet.enable.dictionary": "false"}
 SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": "64", "parquet.enable.dictionary": "false"}
+SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20)}
 
 
-def _ripe_writes(appends: int) -> int:
+def ripe_writes(appends: int) -> int:
     """How many of the last writes to fold after so many appends. Like carries in counting, folds fold in turn."""
     if not appends or appends % FOLD_WRITES:
         return 1
-    return FOLD_WRITES - 1 + _ripe_writes(appends // FOLD_WRITES)
+    return FOLD_WRITES - 1 + ripe_writes(appends // FOLD_WRITES)
+
+
+def write_of(piece: int | str) -> int:
+    return int(str(piece).partition("/")[0])
+
+
+def partition_of(piece: str) -> int:
+    return int(piece.rpartition("=")[2])
 
 
 def _with_file(rows: DataFrame) -> DataFrame:
@@ -52,20 +62,30 @@ class _Tables:
 
     def read(self, table: str, with_file: bool = False) -> DataFrame:
         """The table's current rows. ``with_file`` adds the ``file`` that holds each, for ``read_files``."""
-        key, writes = self.tables[table]["key"], self.tables[table]["writes"]
-        rows = self._scan(table, writes, with_file)
-        if key and len(writes) > 1:
-            changed = self._scan(table, writes[1:], False).groupBy(*(F.col(name).alias(f"_{name}") for name in key))
-            same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
-            superseded = [*same_key, F.col("write") < F.col("_newest")]
-            rows = rows.join(changed.agg(F.max("write").alias("_newest")), superseded, "left_anti")
-        return rows.drop("write")
+        return self._newest(table, self.writes(table), with_file)
+
+    def writes(self, table: str) -> list:
+        """The writes, or pieces of them, that make up a table, oldest first."""
+        return self.tables[table]["writes"] if table in self else []
+
+    def read_pieces(self, table: str, pieces: Sequence[str]) -> DataFrame:
+        """The rows in some pieces of a table, each with its ``partition``."""
+        return self._scan(table, pieces, False).drop("write")
 
     def read_files(self, table: str, files: Sequence[str]) -> DataFrame:
         """The rows in some files of an unpartitioned table, each with its ``file``."""
         paths = (f"{self.root}/{table}/{file}" for file in files)
         return _with_file(self.spark.read.schema(self._schema(table)).parquet(*paths))
 
+    def _newest(self, table: str, writes: Sequence, with_file: bool = False) -> DataFrame:
+        key, rows = self.tables[table]["key"], self._scan(table, writes, with_file)
+        if key and len(writes) > 1:
+            changed = self._scan(table, writes[1:], False).groupBy(*(F.col(name).alias(f"_{name}") for name in key))
+            same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
+            superseded = [*same_key, F.col("write") < F.col("_newest")]
+            rows = rows.join(changed.agg(F.max("write").alias("_newest")), superseded, "left_anti")
+        return rows.drop("write", PARTITION)
+
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self.tables[table]["schema"])
 
@@ -74,7 +94,7 @@ class _Tables:
         rows = reader.option("basePath", f"{self.root}/{table}").parquet(*(self._folder(table, w) for w in writes))
         return _with_file(rows) if with_file else rows
 
-    def _folder(self, table: str, write: int) -> str:
+    def _folder(self, table: str, write: int | str) -> str:
         return f"{self.root}/{table}/write={write}"
 
 
@@ -89,6 +109,7 @@ class Transaction(_Tables):
         self._version, self._pool = store.version + 1, pool
         self._running: dict[int, Future] = {}
         self._write_options: dict[str, dict[str, str]] = {}
+        self._swapped: set[str] = set()
         self.added: dict[str, list[int]] = {}
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -104,35 +125,57 @@ class Transaction(_Tables):
         """Add rows. Unless others rely on the table's files (``fold=False``), earlier appends are folded together."""
         entry = self.tables.get(table, {})
         key, appends = entry.get("key", ()), entry.get("appends", 0)
-        if fold and not key and (ripe := _ripe_writes(appends)) > 1:
-            writes = self._writes(table)
+        if fold and not key and (ripe := ripe_writes(appends)) > 1:
+            writes = self.writes(table)
             # Rows that came together stay together, which lets scans for recent ids go on skipping files.
             folded = self._scan(table, writes[-ripe:], False).hint("rebalance", "write").drop("write")
             self._write(table, folded, writes[:-ripe], key, partition_by)
-        self._write(table, rows, self._writes(table), key, partition_by)
+        self._write(table, rows, self.writes(table), key, partition_by)
         self.tables[table]["appends"] = appends + 1
 
-    def append_sorted(self, table: str, rows: DataFrame, key: str) -> None:
-        """Add rows in small pages that are sorted by ``key``, so that a scan for a few keys skips nearly all."""
-        self._write_options[table] = SMALL_PAGES
-        self.append(table, rows.sortWithinPartitions(key))
+    def append_objects(self, table: str, rows: DataFrame) -> None:
+        """Add rows whose ``content`` is later read by its place, which costs a row group. So those are kept small."""
+        self._write_options[table] = SMALL_ROW_GROUPS
+        self.append(table, rows, fold=False)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """For each key in ``rows``, put its rows in place of those that the table holds for it."""
-        if len(self._writes(table)) > FOLD_WRITES:
-            self.replace(table, self.read(table).hint("rebalance"))
-        self._write(table, rows, self._writes(table), key, ())
+        """For each key in ``rows``, put its rows in place of those that the table holds for it.
+
+        Changes are folded like appends, so the whole table is rewritten ever more rarely.
+        """
+        writes, appends = self.writes(table), self.tables.get(table, {}).get("appends", 0)
+        if (ripe := ripe_writes(appends)) > 1:
+            self._write(table, self._newest(table, writes[-ripe:]).hint("rebalance"), writes[:-ripe], key, ())
+        self._write(table, rows, self.writes(table), key, ())
+        self.tables[table]["appends"] = appends + 1
+
+    def swap(self, table: str, pieces: Sequence[str], rows: DataFrame, sort_by: str) -> None:
+        """Put ``rows``, each in its ``partition``, in place of some pieces. Read the table only after the commit.
+
+        The rows lie in small pages, in the order of ``sort_by``, so that a scan for a few values skips nearly all.
+        """
+        replaced, self._write_options[table] = set(pieces), SMALL_PAGES
+        kept = [piece for piece in self.writes(table) if piece not in replaced]
+        clustered = rows.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, sort_by)
+        self._write(table, clustered, kept, (), [PARTITION])
+        self._swapped.add(table)
+
+    def meanwhile(self, function: Callable, *arguments) -> Future:
+        """Start other work beside the writes."""
+        return self._pool.submit(inheritable_thread_target(self.spark)(function), *arguments)
 
     def written(self, table: str, with_file: bool = False) -> DataFrame:
         """The rows of the last write to ``table``, read back."""
-        return self._scan(table, self._writes(table)[-1:], with_file).drop("write")
+        return self._scan(table, self.writes(table)[-1:], with_file).drop("write")
 
     def wait(self) -> None:
         for write in self._running.values():
             write.result()
-
-    def _writes(self, table: str) -> list[int]:
-        return self.tables[table]["writes"] if table in self else []
+        while self._swapped:
+            table = self._swapped.pop()
+            write = self.writes(table).pop()
+            names = Folder(self.spark, self._folder(table, write)).names()
+            self.writes(table).extend(f"{write}/{name}" for name in sorted(names) if name.startswith(PARTITION))
 
     def _scan(self, table: str, writes: Sequence[int], with_file: bool) -> DataFrame:
         for write in self._running.keys() & set(writes):
@@ -145,8 +188,7 @@ class Transaction(_Tables):
         # Rises from write to write, and differs from that of an attempt that was stopped.
         write = int(f"{self._version}{len(self._running):02d}{secrets.randbelow(10**8):08d}")
         writer = rows.write.options(**WRITE_OPTIONS, **self._write_options.get(table, {})).partitionBy(*partition_by)
-        save = inheritable_thread_target(self.spark)(writer.parquet)
-        self._running[write] = self._pool.submit(save, self._folder(table, write))
+        self._running[write] = self.meanwhile(writer.parquet, self._folder(table, write))
         self.added.setdefault(table, []).append(write)
         self.tables[table] = {"schema": rows.schema.jsonValue(), "key": list(key), "writes": [*kept, write]}
 
@@ -156,7 +198,7 @@ class Store(_Tables):
 
     def __init__(self, spark: SparkSession, root: str):
         self._commits = Folder(spark, f"{root}/{COMMITS}")
-        self._own_writes: set[tuple[str, int]] = set()
+        self._own_writes: set[tuple[str, int | str]] = set()
         self.version = self._commits.last_number(".json")
         commit = json.loads(self._commits.read(f"{self.version}.json")) if self.version else {}
         super().__init__(spark, str(root), commit.get("tables", {}), commit.get("marks", {}))
@@ -171,19 +213,28 @@ class Store(_Tables):
         commit = json.dumps({"tables": pending.tables, "marks": pending.marks, "added": pending.added})
         self._commits.create(f"{self.version + 1}.json", commit.encode())
         self.version, self.tables, self.marks = self.version + 1, pending.tables, pending.marks
-        self._own_writes |= {(table, write) for table, writes in pending.added.items() for write in writes}
+        for table, added in pending.added.items():
+            pieces = (piece for piece in self.writes(table) if write_of(piece) in added)
+            self._own_writes |= {(table, write) for write in (*added, *pieces)}
 
     def free_own_superseded(self) -> None:
-        """Remove the writes that this very object has committed and since replaced."""
-        for table, write in [own for own in self._own_writes if own[1] not in self.tables[own[0]]["writes"]]:
+        """Remove the writes and pieces that this very object has committed and since replaced."""
+        for table, write in self._own_writes - self._in_use():
             Folder(self.spark, self._folder(table, write)).remove()
             self._own_writes.remove((table, write))
 
     def unused_folders(self) -> list[str]:
         """The folders of writes that no table needs any more, for the owner to delete while no job is running."""
-        return [
-            f"{self.root}/{table}/{name}"
-            for table, entry in self.tables.items()
-            for name in Folder(self.spark, f"{self.root}/{table}").names()
-            if name.startswith("write=") and int(name.removeprefix("write=")) not in entry["writes"]
-        ]
+        in_use, unused = self._in_use(), []
+        for table in self.tables:
+            names = Folder(self.spark, f"{self.root}/{table}").names()
+            for write in (int(name.removeprefix("write=")) for name in names if name.startswith("write=")):
+                stored = [write]
+                if (table, write) in in_use and write not in self.writes(table):
+                    stored = [f"{write}/{name}" for name in Folder(self.spark, self._folder(table, write)).names()]
+                unused += [self._folder(table, piece) for piece in stored if (table, piece) not in in_use]
+        return unused
+
+    def _in_use(self) -> set[tuple[str, int | str]]:
+        named = {(table, piece) for table in self.tables for piece in self.writes(table)}
+        return named | {(table, write_of(piece)) for table, piece in named}
