@@ -22,7 +22,7 @@ def index_archives(members: DataFrame) -> DataFrame:
     image_path, labels_valid = F.when(is_image_name("member_path"), F.col("member_path")), F.max("labels_valid")
     problem = first_case(bad_archive=~F.min("readable"), no_labels=labels_valid.isNull(), bad_labels=~labels_valid)
     return members.groupBy("archive_key", "filename").agg(
-        F.max("label").alias("label"),
+        F.max_by("label", "label_number").alias("label"),
         F.count(image_path).alias("n_images"),
         F.count_if(~is_image_name("member_path")).alias("n_others"),
         F.max_by(F.struct(image_path.alias("path"), "n_bytes", "member"), image_path).alias("source"),

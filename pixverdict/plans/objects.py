@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixverdict.functions.keys import base_name, extension
 from pixverdict.operators import objects as ops
 from pixverdict.operators.intake import calls_to, look_up
+from pixverdict.runtime import fresh_folder
 from pixverdict.schemas import JOB
 from pixverdict.sources.files import Bucket
 from pixverdict.sources.image_store import read_images, store_images
 from pixverdict.sources.objects import ObjectStore, list_objects
+from pixverdict.sources.packs import PACK_BYTES, ObjectIndex
 from pixverdict.sources.scratch import scratch_tables
+from pixverdict.sources.store import Store
 from pixverdict.sources.tables import read_table
 from pixverdict.sources.workspace import Workspace, open_archives, open_objects
 
@@ -29,14 +34,41 @@ def ingest_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None
     workspace, bucket = Workspace(spark, data_dir, out_dir), Bucket.at(spark, data_dir)
     version = ["object_key", "modified_at"]
     with scratch_tables(spark) as scratch, workspace.transaction() as tx:
-        files = list_objects(bucket, scratch).select(*version)
+        files = list_objects(bucket, scratch)
         if "image_objects" in workspace:
             files = files.join(workspace.read("image_objects").select(*version), version, "left_anti")
-        loaded = ObjectStore(spark, bucket=bucket).fetch(files).select("object_key", "content", "modified_at")
-        tx.upsert("image_objects", loaded, ["object_key"])
+        loaded = ObjectStore(spark, bucket=bucket, scratch=scratch).fetch(files)
+        tx.upsert("image_objects", loaded.select("object_key", "content", "modified_at"), ["object_key"])
     return workspace.read("image_objects").select("object_key", *ops.content_digest())
 
 
+def add_to_packs(store: Store, increments: Iterable[ObjectStore]) -> DataFrame:
+    """Add objects to the packed store at the root of ``store``, one commit per increment, and fetch all back from it.
+
+    Only keys that are new, or were modified later, are read and packed; earlier packs stay as they are. Each object
+    comes with the block that has to be read for it.
+    """
+    index = ObjectIndex(store)
+    for objects in increments:
+        with scratch_tables(store.spark) as scratch:
+            new = index.lacking(objects.listing())
+            index.add(objects.using(scratch).load(new, "modified_at", task_bytes=PACK_BYTES), scratch)
+    described = ["modified_at", "block_id", "block_bytes"]
+    fetched = ObjectStore(store.spark, index=index).load(index.listing(), *described)
+    return fetched.select("object_key", *ops.content_digest(), *described)
+
+
+def pack_object_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, objects_dir: str | None = None
+) -> DataFrame:
+    """Pack the images into few large files, from which one is fetched by its key for about its own size.
+
+    Running again adds what is new. Any job reads from the packs when given ``out_dir`` as its ``objects_dir``.
+    """
+    store = Store(spark, out_dir or fresh_folder(spark, "packs"))
+    return add_to_packs(store, [open_objects(spark, data_dir, objects_dir)])
+
+
 def list_labeled_images(spark: SparkSession, data_dir: str, objects_dir: str | None = None) -> DataFrame:
     """List every job's prepared images; the folder that holds an image is its label."""
     jobs = read_table(spark, data_dir, "training_jobs").select(JOB, "tenant_id")

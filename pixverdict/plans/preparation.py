@@ -105,7 +105,7 @@ def prepare_orders(
     with scratch_tables(workspace.spark) as scratch, workspace.transaction() as tx:
         staged = ops.stage_orders(orders, archives, detector or workspace.table("face_boxes"), scratch)
         images = _record(workspace, tx, orders, staged, threshold)
-        store_images(tx, load_cells(images), jobs=tx.written("preparations"))
+        store_images(tx, load_cells(images, scratch), jobs=tx.written("preparations"))
 
 
 def prepare_datasets(
@@ -156,7 +156,7 @@ def prepare_in_store(
         images = _record(workspace, tx, orders, scratch.keep(ops.skip_unstorable(staged)), threshold)
         failed = tx.written("preparations").where(F.col("outcome") != "passed")
         tx.replace("quarantine/failed_preparations", failed.select(JOB, "zip_path", "outcome", "error_msg"))
-        tx.replace("quarantine/refused_objects", offer_objects(store.load(images), store.bucket))
+        tx.replace("quarantine/refused_objects", offer_objects(store.using(scratch).load(images), store.bucket))
         folder = F.concat(job_folder("tenant_id", JOB), F.lit("/cropped")).alias("folder")
         offered = stored(images.select("object_key", JOB, F.substring_index("label", "/", 1).alias("label"), folder))
     listed = store.listing(offered.select("folder").distinct()).join(offered, "object_key")

@@ -29,7 +29,7 @@ from pixverdict.schemas import JOB
 from pixverdict.sources.image_store import locate_images
 from pixverdict.sources.model_store import save_weights, stored_model
 from pixverdict.sources.objects import ObjectStore
-from pixverdict.sources.scratch import scratch_tables
+from pixverdict.sources.scratch import Scratch, scratch_tables
 from pixverdict.sources.tables import read_table, small_table
 from pixverdict.sources.workspace import Workspace
 
@@ -75,10 +75,13 @@ def training_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.select("msg_id", "position", JOB, "object_key", "label", "class_index")
 
 
-def _samples(objects: ObjectStore, images: DataFrame, run: Column, sample_id: Column, trainer: Trainer) -> DataFrame:
+def _samples(
+    objects: ObjectStore, images: DataFrame, run: Column, sample_id: Column, trainer: Trainer, scratch: Scratch
+) -> DataFrame:
     """Load and decode located images as the samples of ``run``."""
     named = {RUN: run, "sample_id": sample_id, "label": class_index("label")}
-    return ops.with_inputs(objects.load(images.withColumns(named), *named).drop("object_key"), trainer)
+    loaded = objects.using(scratch).load(images.withColumns(named), *named)
+    return scratch.keep(ops.with_inputs(loaded.drop("object_key"), trainer))
 
 
 def _train_jobs(workspace: Workspace, runs: DataFrame, objects: ObjectStore, images: DataFrame, fitter: Fitter) -> None:
@@ -88,7 +91,7 @@ def _train_jobs(workspace: Workspace, runs: DataFrame, objects: ObjectStore, ima
     needed = join_splittable(images, ops.may_train(requests, catalog).select(RUN), RUN, "left_semi")
     requests = requests.withColumn("weights_key", ops.job_weights_key()).join(ops.count_classes(images), RUN, "left")
     with scratch_tables(workspace.spark) as scratch:
-        samples = scratch.keep(_samples(objects, needed, F.col(RUN), F.col("object_key"), fitter.trainer))
+        samples = _samples(objects, needed, F.col(RUN), F.col("object_key"), fitter.trainer, scratch)
         reviewed = scratch.keep(ops.review_runs(requests, samples, catalog))
         with workspace.transaction() as tx:
             workspace.update(tx, "training_jobs", ops.started_jobs(reviewed.where(F.col("n_samples") > 0)))
@@ -175,7 +178,7 @@ def train_in_listed_order(
     images = objects.prepared(jobs.select(JOB, "tenant_id"))
     listed_order = F.concat(class_index("label").cast("string"), "object_key")
     with scratch_tables(spark) as scratch, workspace.transaction() as tx:
-        samples = scratch.keep(_samples(objects, images, F.col(JOB), listed_order, trainer))
+        samples = _samples(objects, images, F.col(JOB), listed_order, trainer, scratch)
         sizes = samples.groupBy(RUN).agg(F.count("*").alias("n_samples"), F.count("input").alias("n_sound"))
         settings = jobs.select(F.col(JOB).alias(RUN), "epochs", "batch_size", "lr", F.lit(2).alias("num_classes"))
         runs = sizes.where(F.col("n_sound") == F.col("n_samples")).join(settings, RUN)
@@ -191,7 +194,7 @@ def _train_shared_model(
     images = objects.prepared(workspace.table("training_jobs").select(JOB, "tenant_id"))
     sample_id = F.struct(JOB, "object_key")
     with scratch_tables(workspace.spark) as scratch, workspace.transaction() as tx:
-        samples = scratch.keep(_samples(objects, images, F.lit(SHARED_MODEL), sample_id, fitter.trainer))
+        samples = _samples(objects, images, F.lit(SHARED_MODEL), sample_id, fitter.trainer, scratch)
         is_sound = F.col("input").isNotNull()
         tx.replace("quarantine/undecodable_images", samples.where(~is_sound).select("sample_id.*", "error"))
         fitted = fitter.fit_one(samples.where(is_sound), epochs, batch_size, lr, scratch, workspace.progress_dir)

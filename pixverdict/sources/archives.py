@@ -13,6 +13,7 @@ import lzma
 import struct
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
@@ -21,21 +22,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixverdict.operators.partitioning import MIB, deal_out, join_splittable, map_rows
+from pixverdict.operators.partitioning import MIB, join_splittable, map_rows
 from pixverdict.runtime import setting
 from pixverdict.sources.cells import PLACE
-from pixverdict.sources.objects import ObjectStore
+from pixverdict.sources.json_stream import JsonStream
+from pixverdict.sources.objects import STRETCH_ROWS, ObjectStore
 from pixverdict.sources.scratch import stored
 
 LABEL_FILE = "labels.json"
 # A zip file in a bucket is checked in runs of entries of about this size.
-RUN_BYTES = 1024 * MIB
+RUN_BYTES = 256 * MIB
 # Members are stored in pieces of this size. No row can hold more than the second.
 MEMBER_PIECE_BYTES, MAX_CELL_BYTES = 64 * MIB, 2047 * MIB
 
-_MEMBER = f"struct<place:{PLACE},archive_key:string,entry:int>"
+_MEMBER = f"struct<place:{PLACE},archive_key:string,entry:int,size:bigint>"
 _LISTED = (
-    "archive_key string, readable boolean, labels_valid boolean, filename string, label string, "
+    "archive_key string, readable boolean, labels_valid boolean, filename string, label string, label_number bigint, "
     f"member_path string, n_bytes bigint, member {_MEMBER}"
 )
 _BROKEN = (
@@ -49,6 +51,7 @@ class _Listed(NamedTuple):
     labels_valid: bool | None = None
     filename: str | None = None
     label: str | None = None
+    label_number: int | None = None
     member_path: str | None = None
     n_bytes: int | None = None
     member: tuple | None = None
@@ -73,7 +76,7 @@ def _pieces(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, n_bytes: int) -> I
 def check_entries(source: pa.NativeFile, start: int = 0, end: int | None = None) -> list[tuple] | None:
     """The path, size and number of the members among a run of entries, or None unless all pass their checksum.
 
-    Entries are checked in chunks, whatever their size. Only the label file is held, as a fourth value.
+    Entries are checked in chunks, whatever their size.
     """
     try:
         archive, members = _as_zip(source), []
@@ -83,45 +86,55 @@ def check_entries(source: pa.NativeFile, start: int = 0, end: int | None = None)
                 return None
             path, size = entry.orig_filename, sum(map(len, _pieces(archive, entry, MIB)))
             if last[path] is entry and not path.endswith("/"):
-                members.append((path, size, number, archive.read(entry) if path == LABEL_FILE else None))
+                members.append((path, size, number))
     except _BROKEN:
         return None
     return members
 
 
-def parse_labels(content: bytes) -> dict[str, str] | None:
-    """A label file's labels by name, or None unless it is one UTF-8 JSON object.
+def parse_labels(chunks: Iterable[bytes]) -> Iterator[tuple[str, str]]:
+    """Each name and label of a label file, holding one at a time. A label that is no string is given as it is written.
 
-    Of a repeated name the last counts, and a label that is no string is given as it is written.
+    Raises ``ValueError``, perhaps only at the end, unless the file is one UTF-8 JSON object.
     """
 
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is no JSON")
 
-    def scan_label(text: str, start: int) -> tuple[str, int]:
-        label, end = decoder.raw_decode(text, start)
-        return label if isinstance(label, str) else text[start:end], end
-
     def storable(text: str) -> str:
         return text.encode(errors="replace").decode()
 
-    decoder = json.JSONDecoder(parse_constant=refuse, parse_int=float)
+    document = JsonStream(chunks, json.JSONDecoder(parse_constant=refuse, parse_int=float))
+    for name in document.members():
+        label, written = document.value()
+        yield storable(name), storable(label if isinstance(label, str) else written)
+    document.finish()
+
+
+def _label_rows(key: str, archive: zipfile.ZipFile, entry: int) -> Iterator[_Listed]:
+    """Whether a label file is valid and, if so, its lines. It is read twice instead of being held."""
+
+    def labels() -> Iterator[tuple[str, str]]:
+        return parse_labels(_pieces(archive, archive.infolist()[entry], MIB))
+
     try:
-        text = content.decode().strip(" \t\r\n")
-        pairs, end = json.decoder.JSONObject((text, 1), True, scan_label, None, list)
-    except (ValueError, RecursionError):
-        return None
-    return {storable(name): storable(label) for name, label in pairs} if text[0] == "{" and end == len(text) else None
+        deque(labels(), maxlen=0)
+    except ValueError:
+        yield _Listed(key, labels_valid=False)
+        return
+    yield _Listed(key, labels_valid=True)
+    for number, (name, label) in enumerate(labels()):
+        yield _Listed(key, filename=name, label=label, label_number=number)
 
 
 def _runs_of_entries(located: DataFrame, archives: ObjectStore) -> DataFrame:
     """Cut each zip file into runs by its directory. An archive in a table cell is read whole, and is one run."""
-    in_order = archives.share_out(located, "place", "object_key")
+    in_order = archives.share_objects(located, ["object_key"])
     if archives.bucket is None:
         return in_order.withColumns({"start": F.lit(0), "end": F.lit(None).cast("int")})
     run_bytes, opener = setting(located.sparkSession, "archivePieceBytes", RUN_BYTES), archives.opener()
 
-    def runs_of(source: pa.NativeFile) -> Iterator[tuple[int, int]]:
+    def runs_of(source: pa.NativeFile) -> Iterator[tuple[int, int, int]]:
         try:
             sizes = [entry.file_size for entry in _as_zip(source).infolist()]
         except _BROKEN:
@@ -130,10 +143,10 @@ def _runs_of_entries(located: DataFrame, archives: ObjectStore) -> DataFrame:
         start, held = 0, 0
         for index, size in enumerate(sizes):
             if held >= run_bytes:
-                yield start, index
+                yield start, index, held
                 start, held = index, 0
             held += size
-        yield start, len(sizes)
+        yield start, len(sizes), held
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, place in rows:
@@ -141,17 +154,18 @@ def _runs_of_entries(located: DataFrame, archives: ObjectStore) -> DataFrame:
                 with opener.open(key, place) as source:
                     yield from ((key, place, *run) for run in runs_of(source))
 
-    runs = map_rows(in_order, cut, f"object_key string, place {PLACE}, start int, end int")
-    return deal_out(runs, "object_key", "start")
+    runs = map_rows(in_order, cut, f"object_key string, place {PLACE}, start int, end int, n_bytes bigint")
+    run = ["object_key", "start"]
+    return archives.share_out(runs, runs.columns[:-1], lambda: F.col("n_bytes"), run, F.struct(*run))
 
 
 def list_members(located: DataFrame, archives: ObjectStore) -> DataFrame:
     """What the located archives hold, as three kinds of rows.
 
     A member has its ``member_path``, its base name as ``filename``, and the reference ``member`` to extract it by; of
-    entries with the same path the last counts. A line of the label file has a ``filename`` and its ``label``. Rows
-    without a ``filename`` say if the archive is ``readable``, or if its label file is valid. If one run of a large
-    file is broken, the others still list their members.
+    entries with the same path the last counts. A line of the label file has a ``filename``, its ``label`` and its
+    ``label_number``. Rows without a ``filename`` say if the archive is ``readable``, or if its label file is valid. If
+    one run of a large file is broken, the others still list their members.
     """
     opener = archives.opener()
 
@@ -159,16 +173,15 @@ def list_members(located: DataFrame, archives: ObjectStore) -> DataFrame:
         for key, place, start, end in rows:
             with opener.open(key, place) as source:
                 members = check_entries(source, start, end)
-            yield _Listed(key, readable=members is not None)
-            for path, size, number, label_file in members or ():
-                name, member = path.rpartition("/")[2], (place, key, number)
-                yield _Listed(key, filename=name, member_path=path, n_bytes=size, member=member)
-                if label_file is not None:
-                    labels = parse_labels(label_file)
-                    yield _Listed(key, labels_valid=labels is not None)
-                    yield from (_Listed(key, filename=name, label=label) for name, label in (labels or {}).items())
+                yield _Listed(key, readable=members is not None)
+                for path, size, number in members or ():
+                    name, member = path.rpartition("/")[2], (place, key, number, size)
+                    yield _Listed(key, filename=name, member_path=path, n_bytes=size, member=member)
+                    if path == LABEL_FILE:
+                        source.seek(0)
+                        yield from _label_rows(key, _as_zip(source), number)
 
-    return map_rows(_runs_of_entries(located.select("object_key", "place"), archives), check, _LISTED)
+    return map_rows(_runs_of_entries(located, archives), check, _LISTED)
 
 
 def list_all_members(archives: ObjectStore) -> DataFrame:
@@ -188,8 +201,9 @@ def _map_members(rows: DataFrame, archives: ObjectStore, read: Callable[..., Ite
             for *row, member in own:
                 yield from ((*row, *values) for values in read(archive, member and archive.infolist()[member["entry"]]))
 
-    in_order = archives.share_out(rows.select(*carried.columns, "member"), "member")
-    return map_rows(in_order, extract, f"{carried.schema.toNullable().toDDL()}, {ddl}")
+    stretch = F.struct("member.archive_key", F.expr(f"member.entry div {STRETCH_ROWS}"))
+    in_order = archives.share_out(rows, [*carried.columns, "member"], lambda: F.col("member.size"), ["member"], stretch)
+    return map_rows(in_order, extract, f"{carried.schema.toNullable().toDDL()}, {ddl}".lstrip(","))
 
 
 def extract_members(rows: DataFrame, archives: ObjectStore) -> DataFrame:

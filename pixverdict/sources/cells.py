@@ -9,6 +9,7 @@ import posixpath
 from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -27,16 +28,26 @@ def place() -> Column:
     return F.struct("_metadata.file_path", "_metadata.row_index").cast(PLACE).alias("place")
 
 
+class RowGroup(NamedTuple):
+    number: int
+    n_rows: int
+    n_bytes: int
+
+
 class CellReader:
     """Reads ``content`` cells inside a task. Asked in order, it passes once through just the row groups with any."""
 
     def __init__(self, settings: StoreSettings):
         self._settings, self._name = settings, None
 
-    def read(self, file: str, row: int) -> bytes | None:
+    def group_of(self, file: str, row: int) -> RowGroup:
+        """The row group of a cell, from the file's footer."""
         if file != self._name:
             self._open(file)
-        group = bisect_right(self._group_starts, row) - 1
+        return self._groups[bisect_right(self._group_starts, row) - 1]
+
+    def read(self, file: str, row: int) -> bytes | None:
+        group = self.group_of(file, row).number
         if group != self._group or row < self._first:
             self._rewind(group)
         while row >= self._first + len(self._cells):
@@ -47,8 +58,10 @@ class CellReader:
     def _open(self, file: str) -> None:
         folder, name = posixpath.split(unquote(file))
         self._file = pq.ParquetFile(Bucket(folder, self._settings).open(name), buffer_size=BUFFER_BYTES)
-        sizes = (self._file.metadata.row_group(group).num_rows for group in range(self._file.num_row_groups))
-        self._name, self._group_starts, self._group = file, list(accumulate(sizes, initial=0)), None
+        groups = map(self._file.metadata.row_group, range(self._file.num_row_groups))
+        self._groups = [RowGroup(number, group.num_rows, group.total_byte_size) for number, group in enumerate(groups)]
+        self._group_starts = list(accumulate((group.n_rows for group in self._groups), initial=0))
+        self._name, self._group = file, None
 
     def _rewind(self, group: int) -> None:
         self._batches: Iterator[pa.RecordBatch] = self._file.iter_batches(BATCH_CELLS, [group], ["content"], False)

@@ -30,7 +30,7 @@ def _write(tx: Transaction, images: DataFrame) -> DataFrame:
     revision = F.col("revision") if "revision" in images.columns else F.lit(None)
     described = {"revision": revision.cast("bigint"), "n_bytes": F.octet_length("content").cast("bigint")}
     rows = images.withColumns(described).select(*CLUSTERING, *described, "content")
-    tx.append(IMAGES, rows.sortWithinPartitions(*CLUSTERING), fold=False)
+    tx.append_objects(IMAGES, rows.sortWithinPartitions(*CLUSTERING))
     return tx.written(IMAGES, with_file=True).select(*OWNER, "file").distinct()
 
 
@@ -89,8 +89,13 @@ def read_job_images(store: Store, job_id: str) -> DataFrame:
     return load_cells(located.where(of_job))
 
 
-def overlay(listing: DataFrame, store: Store) -> DataFrame:
-    """A listing of objects, with each stored job's images in place of its old ones."""
-    replaced = cropped_objects(listing.select("object_key"), store.read(INDEX).select(*OWNER).distinct())
+def overlay(listing: DataFrame, store: Store, wanted: DataFrame | None = None) -> DataFrame:
+    """A listing of objects, with each stored job's images in place of its old ones.
+
+    With ``wanted``, only the files of the jobs in whose folders those keys lie are read.
+    """
+    owners = store.read(INDEX).select(*OWNER).distinct()
+    replaced = cropped_objects(listing.select("object_key"), owners)
     kept = listing.join(replaced.select("object_key"), "object_key", "left_anti")
-    return kept.unionByName(locate_images(store).select(*LISTING.fields))
+    jobs = None if wanted is None else cropped_objects(wanted.select("object_key"), owners)
+    return kept.unionByName(locate_images(store, jobs).select(*LISTING.fields))

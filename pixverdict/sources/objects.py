@@ -1,6 +1,6 @@
-"""The object store, as a table of ``(object_key, content)`` or as a tree of files that tasks list, read and write.
+"""The object store: a table of ``(object_key, content)``, packs, or a tree of files that tasks list, read and write.
 
-Either way, jobs join on keys alone and then *load* what is left: each task reads the bytes of its own rows from where
+In any form, jobs join on keys alone and then *load* what is left: each task reads the bytes of its own rows from where
 they lie. So objects are never shuffled, and those that nobody asks for are not read.
 """
 
@@ -8,20 +8,31 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pixverdict.functions.keys import is_file_path, job_folder
 from pixverdict.operators.objects import prepared_images
-from pixverdict.operators.partitioning import MIB, TASK_BYTES, deal_out, map_rows, run_tasks, spread, task_count
+from pixverdict.operators.partitioning import (
+    TASK_BYTES,
+    deal_out,
+    input_bytes,
+    map_rows,
+    run_tasks,
+    scans_less_than,
+    spread,
+)
+from pixverdict.runtime import setting
 from pixverdict.schemas import JOB, Record
 from pixverdict.sources.cells import PLACE, CellReader, place
 from pixverdict.sources.files import Bucket, staging_beside, store_settings
-from pixverdict.sources.scratch import Scratch, scratch_tables, stored
+from pixverdict.sources.packing import pack_tasks
+from pixverdict.sources.packs import ObjectIndex
+from pixverdict.sources.scratch import Scratch, lasting_scratch, scratch_tables, stored
 from pixverdict.sources.tables import empty_table
 
 # ``place`` is null for an object that is a file of its own.
@@ -30,6 +41,10 @@ LISTING = Record.of(object_key="string!", n_bytes="bigint", modified_at="timesta
 # A task that lists folders hands the unvisited ones back for sharing out once it has found this many entries.
 LISTING_BUDGET = 200_000
 FIRST_LISTING_BUDGET = 500
+# This many neighbours in a file or archive are kept together when tasks are packed.
+STRETCH_ROWS = 1024
+# What a file counts as when it is fetched without having been listed.
+UNLISTED_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -55,18 +70,37 @@ class Opener:
 
 @dataclass(frozen=True)
 class ObjectStore:
-    """The objects of a Parquet ``table`` or of a ``bucket``. ``overlay`` brings a listing of them up to date."""
+    """The objects of a Parquet ``table``, of a ``bucket``, or of the packs of an ``index``.
+
+    A table's ``index`` only serves to locate keys. ``overlay`` brings a listing up to date, for all keys or for those
+    of a second table. ``scratch`` is where the places wait while tasks are packed; without one, they stay for good.
+    """
 
     spark: SparkSession
     table: DataFrame | None = None
     bucket: Bucket | None = None
-    overlay: Callable[[DataFrame], DataFrame] | None = None
+    overlay: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None
+    index: ObjectIndex | None = None
+    scratch: Scratch | None = None
+
+    def using(self, scratch: Scratch) -> ObjectStore:
+        return replace(self, scratch=scratch)
+
+    def indexed(self, index: ObjectIndex) -> ObjectStore:
+        """The same objects for many small fetches: ``index`` is made to cover a table. Other stores need none."""
+        if self.table is None:
+            return self
+        with scratch_tables(self.spark) as scratch:
+            index.cover(self.table, scratch)
+        return replace(self, index=index)
 
     def listing(self, folders: DataFrame | None = None) -> DataFrame:
         """All objects, or at least those below each given ``folder``, in the columns of ``LISTING``."""
-        if self.bucket is None:
+        if self.table is not None:
             size = F.octet_length("content").cast("bigint").alias("n_bytes")
             return self._overlaid(self.table.select("object_key", size, "modified_at", place()))
+        if self.index:
+            return self._overlaid(self.index.listing().select(*LISTING.fields))
         with scratch_tables(self.spark) as scratch:
             return self._overlaid(_as_files(stored(list_objects(self.bucket, scratch, folders).distinct())))
 
@@ -77,15 +111,18 @@ class ObjectStore:
 
     def locate(self, wanted: DataFrame) -> DataFrame:
         """Add the ``place`` to the rows whose ``object_key`` may exist. Whether a file does, shows on loading."""
+        if self.index:
+            listed = self._overlaid(self.index.around(wanted).select(*LISTING.fields), wanted)
+            return wanted.join(listed.select("object_key", "place", "n_bytes"), "object_key")
         if self.bucket is None:
             return wanted.join(self.listing().select("object_key", "place"), "object_key")
-        newer = self._overlaid(empty_table(self.spark, LISTING.ddl))
+        newer = self._overlaid(empty_table(self.spark, LISTING.ddl), wanted)
         return wanted.join(newer.select("object_key", "place"), "object_key", "left")
 
-    def load(self, located: DataFrame, *columns: str) -> DataFrame:
+    def load(self, located: DataFrame, *columns: str, task_bytes: int | None = None) -> DataFrame:
         """``object_key``, the other named columns and ``content``, in tasks of similar size."""
         carried, opener = located.select("object_key", *columns), self.opener()
-        in_order = self.share_out(located.select(*carried.columns, "place"), "place", "object_key")
+        in_order = self.share_objects(located, carried.columns, task_bytes)
         ddl = carried.schema.toNullable().add("content", "binary").toDDL()
         return map_rows(in_order, opener.with_content, ddl)
 
@@ -95,7 +132,7 @@ class ObjectStore:
 
     def everything(self) -> DataFrame:
         """``object_key`` and ``content`` of all objects."""
-        if self.bucket or self.overlay:
+        if self.table is None or self.overlay:
             return self.load(self.listing())
         return spread(self.table.select("object_key", "content"), "object_key")
 
@@ -114,22 +151,54 @@ class ObjectStore:
     def opener(self) -> Opener:
         return Opener(CellReader(store_settings(self.spark)), self.bucket)
 
-    def share_out(self, located: DataFrame, *order: str) -> DataFrame:
-        """Give each task an equal stretch of the rows, in the order in which their bytes lie."""
-        n_tasks = task_count(located, MIB if self.bucket else TASK_BYTES)
-        return located.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-
-    def _overlaid(self, listing: DataFrame) -> DataFrame:
-        return self.overlay(listing) if self.overlay else listing
+    def share_objects(self, located: DataFrame, columns: list[str], task_bytes: int | None = None) -> DataFrame:
+        """These columns and the ``place`` of located objects, shared out by their ``n_bytes`` where those are known."""
+
+        def n_bytes() -> Column:
+            if self.table is not None and self.index is None:
+                # To learn their sizes, the cells would have to be read.
+                return F.lit((input_bytes(self.table) or 0) // max(self.table.count(), 1))
+            return F.col("n_bytes") if "n_bytes" in located.columns else F.lit(UNLISTED_BYTES)
+
+        row = F.coalesce(F.expr(f"place.row div {STRETCH_ROWS}"), F.xxhash64("object_key"))
+        order, stretch = ["place", "object_key"], F.struct("place.file", row)
+        return self.share_out(located, [*columns, "place"], n_bytes, order, stretch, task_bytes)
+
+    def share_out(
+        self,
+        rows: DataFrame,
+        columns: list[str],
+        n_bytes: Callable[[], Column],
+        order: list[str],
+        stretch: Column,
+        task_bytes: int | None = None,
+    ) -> DataFrame:
+        """Give each task equally many bytes to read, in the ``order`` in which they lie; see ``pack_tasks``.
+
+        Files that are less than one task's work in all need no weighing, and are dealt to the cores.
+        """
+        limit = setting(self.spark, "taskBytes", TASK_BYTES)
+        # Unless they come from a bucket or from packs, the rows have been read from the files that hold their bytes.
+        holders = [rows, self.table] if self.table is not None else [] if self.bucket or self.index else [rows]
+        if holders and all(scans_less_than(holder, limit) for holder in holders):
+            n_tasks = 1 if task_bytes else self.spark.sparkContext.defaultParallelism
+            return rows.select(*columns).repartition(n_tasks, *order).sortWithinPartitions(*order)
+        weighed = rows.select(*columns, F.coalesce(n_bytes(), F.lit(0)).alias("_bytes"))
+        scratch = self.scratch or lasting_scratch(self.spark)
+        return pack_tasks(weighed, F.col("_bytes"), order, stretch, scratch, task_bytes).drop("_bytes")
+
+    def _overlaid(self, listing: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+        return self.overlay(listing, wanted) if self.overlay else listing
 
 
 def _as_files(listed: DataFrame) -> DataFrame:
     return listed.withColumn("place", F.lit(None).cast(PLACE))
 
 
-def load_cells(located: DataFrame) -> DataFrame:
+def load_cells(located: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Replace ``place`` by ``content``, for objects that lie in any Parquet tables."""
-    return ObjectStore(located.sparkSession).load(located, *located.drop("object_key", "place").columns)
+    cells = ObjectStore(located.sparkSession, scratch=scratch)
+    return cells.load(located, *located.drop("object_key", "place").columns)
 
 
 def write_objects(objects: DataFrame, bucket: Bucket) -> None:

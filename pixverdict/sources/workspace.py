@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pixverdict.schemas import TABLES
 from pixverdict.sources.files import Bucket, Folder
 from pixverdict.sources.image_store import INDEX, overlay
 from pixverdict.sources.objects import ObjectStore
+from pixverdict.sources.packs import ObjectIndex
 from pixverdict.sources.store import Store, Transaction
 from pixverdict.sources.tables import INPUT_MARK, empty_table, has_table, read_table, stream_files, stream_table
 from pixverdict.sources.topics import PUBLISHED
@@ -34,22 +36,28 @@ def _lineage(store: Store, seen: set[str]) -> list[Store]:
 
 def _objects(store: Store, table_dir: str, objects_dir: str | None) -> ObjectStore:
     spark, preparers = store.spark, [each for each in _lineage(store, set()) if INDEX in each]
-    since = partial(reduce, overlay, preparers) if preparers else None
-    if objects_dir:
-        return ObjectStore(spark, bucket=Bucket.at(spark, objects_dir), overlay=since)
-    return ObjectStore(spark, read_table(spark, table_dir, "image_objects"), overlay=since)
+
+    def prepared_since(listing: DataFrame, wanted: DataFrame | None) -> DataFrame:
+        return reduce(partial(overlay, wanted=wanted), preparers, listing)
+
+    return replace(_open(spark, table_dir, "image_objects", objects_dir), overlay=prepared_since if preparers else None)
+
+
+def _open(spark: SparkSession, table_dir: str, table: str, folder: str | None) -> ObjectStore:
+    if not folder:
+        return ObjectStore(spark, read_table(spark, table_dir, table))
+    packs = ObjectIndex(Store(spark, folder))
+    return ObjectStore(spark, index=packs) if packs.exists() else ObjectStore(spark, bucket=Bucket.at(spark, folder))
 
 
 def open_objects(spark: SparkSession, data_dir: str, objects_dir: str | None = None) -> ObjectStore:
-    """The folder's images, or the files below ``objects_dir``, with those that jobs have since prepared there."""
+    """The folder's images, or the files or packs in ``objects_dir``, with those that jobs have since prepared there."""
     return _objects(Store(spark, data_dir), data_dir, objects_dir)
 
 
 def open_archives(spark: SparkSession, data_dir: str, archives_dir: str | None = None) -> ObjectStore:
     """The folder's table of archives, or the zip files below ``archives_dir``, which may be of any size."""
-    if archives_dir:
-        return ObjectStore(spark, bucket=Bucket.at(spark, archives_dir))
-    return ObjectStore(spark, read_table(spark, data_dir, "zip_archives"))
+    return _open(spark, data_dir, "zip_archives", archives_dir)
 
 
 class Workspace(Store):
@@ -64,6 +72,7 @@ class Workspace(Store):
         self.data_dir = data_dir
         self.marks[INPUT_MARK] = Folder(spark, data_dir).uri
         self.progress_dir = f"{self.root}/_progress"
+        self._indexes: dict[str, ObjectIndex] = {}
 
     def table(self, name: str) -> DataFrame:
         """The current version of one of the service's tables."""
@@ -103,6 +112,12 @@ class Workspace(Store):
     def archives(self, archives_dir: str | None = None) -> ObjectStore:
         return open_archives(self.spark, self.data_dir, archives_dir)
 
+    def index_of(self, table: str) -> ObjectIndex:
+        """Where this folder's streams keep their index of an input table of objects."""
+        if table not in self._indexes:
+            self._indexes[table] = ObjectIndex(Store(self.spark, f"{self.root}/_indexes/{table}"))
+        return self._indexes[table]
+
     def take_over(self, tx: Transaction, name: str) -> None:
         """Copy an input table to the output the first time that rows are to be added to it or changed."""
         if name not in tx:

@@ -1,6 +1,7 @@
 import hashlib
 
 import pyarrow as pa
+import pytest
 
 from pixverdict.operators.archives import index_archives
 from pixverdict.plans import archives
@@ -53,10 +54,13 @@ def test_no_damage_to_an_archive_raises():
 
 def test_a_label_that_is_no_string_stays_as_it_is_written():
     written = rb' {"a": "x", "a": 1e2, "b": 1.50, "c": [1, {"d": null}], "\u00e9": "\ud800", "f": null} '
-    assert zips.parse_labels(written) == {"a": "1e2", "b": "1.50", "c": '[1, {"d": null}]', "é": "?", "f": "null"}
+    expected = {"a": "1e2", "b": "1.50", "c": '[1, {"d": null}]', "é": "?", "f": "null"}
+    assert dict(zips.parse_labels([written])) == expected
     # All of these are broken on purpose.
     broken = [b"", b"{", b"[}", b'{"a": NaN}', b'{"a": 1,}', b'{"a": }', b"{} {}", b"\xef\xbb\xbf{}", b"{'a': 1}"]
-    assert [zips.parse_labels(content) for content in broken] == [None] * len(broken)
+    for content in broken:
+        with pytest.raises(ValueError):
+            dict(zips.parse_labels([content]))
 
 
 def test_label_files_are_read_or_their_problem_named(spark, any_dir):
