@@ -14,8 +14,6 @@ WEIGHTS_FILE = "model.npz"
 IMAGE_SUFFIXES = (".jpg", ".jpeg", ".png")
 # What common file systems allow for one name.
 MAX_NAME_BYTES = 255
-# A manifest of a task with a longer id is stored under a stand-in, as object stores allow keys of 1,024 bytes.
-MAX_TASK_PATH_BYTES = 768
 
 
 def make_id(prefix: str, submission: ColumnOrName, digits: int = 12) -> Column:
@@ -92,14 +90,6 @@ def as_file_name(segment: ColumnOrName) -> Column:
     return F.when(usable, segment).otherwise(_stand_in(segment))
 
 
-def manifest_path(task: ColumnOrName) -> Column:
-    """Where a manifest is stored: at its key, unless that is no file path or might run through another manifest."""
-    task = col(task)
-    clear = ~task.startswith("~") & ~F.array_contains(F.split(task, "/"), MANIFEST_FILE)
-    fits = is_file_path(task) & (F.octet_length(task) <= MAX_TASK_PATH_BYTES)
-    return manifest_key(F.when(fits & clear, task).otherwise(_stand_in(task)))
-
-
 def _stand_in(text: Column) -> Column:
     return F.concat(F.lit("~"), F.sha2(text, 256))
 

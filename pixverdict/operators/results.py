@@ -162,3 +162,21 @@ def heavy_tasks(results: DataFrame, share: float) -> DataFrame:
     counts = results.where(F.col("task_id").isNotNull()).groupBy("task_id").agg(F.count("*").alias("n_results"))
     n_total = counts.agg(F.sum("n_results")).scalar()
     return counts.withColumn("n_total", n_total).where(F.col("n_results") >= share * F.col("n_total"))
+
+
+def summarise_manifests(entries: DataFrame) -> DataFrame:
+    """One row per manifest, from rows of its ``task_id`` and ``num_image`` with a ``position`` and an ``entry``."""
+    fields = (f"entry.{name}" for name in ("filename", "status", "result", "timestamp"))
+    return (
+        entries.select("task_id", "num_image", "position", *fields)
+        .groupBy("task_id", "num_image")
+        .agg(
+            F.count("position").alias("n_results"),
+            F.count_distinct("filename").alias("n_files"),
+            F.count_if(scores.failed()).alias("n_failed"),
+            F.count_if(scores.called_fake()).alias("n_fake"),
+            F.avg(F.when(scores.succeeded(), scores.fake_probability())).alias("mean_p_fake"),
+            F.max(event_time("timestamp")).alias("last_event_time"),
+            F.max_by("filename", "position").alias("last_filename"),
+        )
+    )

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixverdict.functions.keys import RESULT_BUCKET, manifest_key
+from pixverdict.operators import sessions
 from pixverdict.operators import tasks as ops
 from pixverdict.operators.intake import calls_to
+from pixverdict.operators.results import summarise_manifests
+from pixverdict.sources.expiring import ExpiringLog
+from pixverdict.sources.files import Bucket
+from pixverdict.sources.manifest_documents import list_manifests, read_documents
 from pixverdict.sources.manifests import read_manifests, write_manifests
 from pixverdict.sources.scratch import Scratch, scratch_tables
 from pixverdict.sources.store import Store, Transaction
@@ -68,17 +74,19 @@ def add_live_results(store: Store, increments: Iterable[DataFrame]) -> DataFrame
     """Add batches of results, in the order of their arrival, to the table ``live_results``, and list what it holds.
 
     Each batch is one commit, which also drops the results of every task that has by then been idle for over three
-    days. A batch that comes again changes nothing. Each version that this call writes and replaces is removed.
+    days. It writes its own results and rewrites only the slots of the table in which some have expired. A batch that
+    comes again changes nothing. Each slot that this call writes and replaces is removed.
     """
-    arrival = F.struct(F.unix_micros("received_at"), "seq")
+    arrival, log = F.struct(F.unix_micros("received_at"), "seq"), ExpiringLog(store, LIVE_RESULTS, "task_id")
     for results in increments:
         if reached := store.marks.get(LIVE_RESULTS):
             results = results.where(arrival > F.struct(*(F.lit(part).cast("bigint") for part in reached)))
         reached = results.agg(F.max(arrival)).first()[0] or reached
-        if LIVE_RESULTS in store:
-            results = store.read(LIVE_RESULTS).unionByName(results)
-        with store.transaction() as tx:
-            tx.replace(LIVE_RESULTS, ops.live_results(results, F.timestamp_micros(F.lit(reached[0] if reached else 0))))
+        now, known = reached[0] if reached else 0, log.read(like=results).unionByName(results)
+        with scratch_tables(store.spark) as scratch, store.transaction() as tx:
+            live = scratch.keep(sessions.join_spans(sessions.day_spans(known)).where(~sessions.has_expired(now)))
+            review = partial(sessions.results_in, sessions=live, due=sessions.expiry())
+            log.add(tx, results, review, log.spoilt_by(now, review))
             tx.marks[LIVE_RESULTS] = reached
         store.free_own_superseded()
     return ops.result_lists(store.read(LIVE_RESULTS))
@@ -92,17 +100,45 @@ def expire_result_state(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def publish_manifests(
     workspace: Workspace, tx: Transaction, scratch: Scratch, entries: DataFrame, order: Sequence[str]
-) -> None:
-    """Write manifests where their tasks' ``result_url`` points, and note them in the table ``manifests``."""
-    tx.upsert("manifests", write_manifests(entries, order, workspace.bucket(RESULT_BUCKET), scratch), ["task_id"])
+) -> DataFrame:
+    """Write manifests where their tasks' ``result_url`` points; note them in the table ``manifests`` and list them."""
+    written = write_manifests(entries, order, workspace.bucket(RESULT_BUCKET), scratch)
+    tx.upsert("manifests", written, ["task_id"])
+    return written
+
+
+def publish_complete(workspace: Workspace, tasks: DataFrame, results: DataFrame) -> None:
+    """Write, in one commit, the manifests of those ``tasks`` that have enough ``results``."""
+    with scratch_tables(workspace.spark) as scratch, workspace.transaction() as tx:
+        publish_manifests(workspace, tx, scratch, ops.manifest_entries(tasks, results), ["seq"])
+
+
+def load_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the manifests of the store ``data_dir`` into the table ``manifest_entries``, and sum up each task's.
+
+    Only documents that are new or were rewritten are read, and each replaces all entries of its task in one commit.
+    One that is no whole manifest goes to ``quarantine/manifest_documents``, and its task keeps the entries it had.
+    A manifest without results has one row without a ``position``.
+    """
+    workspace, bucket = Workspace(spark, data_dir, out_dir), Bucket.at(spark, data_dir)
+    with scratch_tables(spark) as scratch:
+        listed = list_manifests(bucket, scratch)
+        if "manifest_documents" in workspace:
+            listed = listed.join(workspace.read("manifest_documents"), listed.columns, "left_anti")
+        changed, seen = scratch.measure(listed, n_documents=F.count("*"))
+        if seen["n_documents"] or "manifest_entries" not in workspace:
+            entries, rejects = read_documents(changed, bucket, scratch)
+            with workspace.transaction() as tx:
+                tx.upsert("manifest_entries", entries, ["task_id"])
+                tx.upsert("manifest_documents", changed, ["object_key"])
+                tx.append("quarantine/manifest_documents", changed.join(rejects, "object_key"))
+    return summarise_manifests(workspace.read("manifest_entries"))
 
 
 def write_task_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each completed task's results, in arrival order, as one JSON manifest; return them as read back."""
     workspace = Workspace(spark, data_dir, out_dir)
-    entries = ops.manifest_entries(workspace.table("scoring_tasks"), workspace.table("inference_results"))
-    with scratch_tables(spark) as scratch, workspace.transaction() as tx:
-        publish_manifests(workspace, tx, scratch, entries, ["seq"])
+    publish_complete(workspace, workspace.table("scoring_tasks"), workspace.table("inference_results"))
     return read_manifests(workspace.read("manifests"), workspace.bucket(RESULT_BUCKET)).select(
         "task_id",
         "position",

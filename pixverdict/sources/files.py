@@ -8,7 +8,7 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cache
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
-WRITE_BUFFER_BYTES = 1 << 16
+WRITE_BUFFER_BYTES, CHUNK_BYTES = 1 << 16, 1 << 22
 PARALLEL_REQUESTS = 16
 
 # The Hadoop settings, after ``fs.s3a.``, by which tasks reach the same object store as the session.
@@ -216,12 +216,30 @@ class Bucket:
         self._make_parent(key)
         return self.filesystem.open_output_stream(self.path(key), compression=None, buffer_size=WRITE_BUFFER_BYTES)
 
+    def chunks(self, key: str, start: int, n_bytes: int) -> Iterator[bytes]:
+        """A range of an object's bytes, a bounded amount at a time."""
+        with self.open(key) as source:
+            for at in range(start, start + n_bytes, CHUNK_BYTES):
+                yield source.read_at(min(CHUNK_BYTES, start + n_bytes - at), at)
+
     def update(self, key: str, offset: int) -> BinaryIO:
         """Open a file of a mounted bucket, made if need be, to write at ``offset`` and leave the rest as it is."""
         sink = os.fdopen(os.open(self.path(key).encode(), os.O_WRONLY | os.O_CREAT, 0o666), "wb")
         sink.seek(offset)
         return sink
 
+    def copy_into(self, sink: BinaryIO, key: str, start: int, n_bytes: int) -> None:
+        """Add a range of a mounted file to one that ``update`` has just opened.
+
+        Where it can, the file system does that itself, by sharing blocks or on its server.
+        """
+        offset, done = sink.tell(), 0
+        with open(self.path(key).encode(), "rb") as source, suppress(AttributeError, OSError):
+            while n := os.copy_file_range(source.fileno(), sink.fileno(), n_bytes - done, start + done, offset + done):
+                done += n
+        sink.seek(offset + done)
+        sink.writelines(self.chunks(key, start + done, n_bytes - done))
+
     def adopt(self, key: str, staging: Bucket, draft: str) -> None:
         """Put a finished draft in place in one step, so that readers never see half an object."""
         self._make_parent(key)
@@ -235,14 +253,11 @@ class Bucket:
 
     def offer(self, key: str, content: bytes, staging: Bucket) -> str | None:
         """Put an object, or return why the store refuses its key. Other failures fail the task."""
-        if not self.can_name(key):
-            return "the key is no file path"
-        try:
-            return self.put(key, content, staging)
-        except OSError as error:
-            if not _is_refusal(error):
-                raise
-            return os.strerror(error.errno or errno.ENAMETOOLONG)
+        return self._refusal(key, lambda: self.put(key, content, staging))
+
+    def offer_draft(self, key: str, staging: Bucket, draft: str) -> str | None:
+        """The same for a finished draft, which stays where it is if the key is refused."""
+        return self._refusal(key, lambda: self.adopt(key, staging, draft))
 
     def children(self, folder: str) -> Iterator[Entry]:
         """What lies directly in a folder. A mounted one is streamed, since it may hold most of all files."""
@@ -263,6 +278,16 @@ class Bucket:
             while some := list(islice(rows, PARALLEL_REQUESTS)):
                 yield from zip(some, pool.map(request, some))
 
+    def _refusal(self, key: str, store: Callable[[], None]) -> str | None:
+        if not self.can_name(key):
+            return "the key is no file path"
+        try:
+            return store()
+        except OSError as error:
+            if not _is_refusal(error):
+                raise
+            return os.strerror(error.errno or errno.ENAMETOOLONG)
+
     def _make_parent(self, key: str) -> None:
         self.filesystem.create_dir(posixpath.dirname(self.path(key)))
 

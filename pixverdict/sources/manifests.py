@@ -2,22 +2,24 @@
 
 A manifest has its header on the first line and one result on each further line. Results are streamed to storage in
 order, so no task holds a manifest in memory, and a huge one is cut into sections that many tasks write.
+A manifest that grows is composed of its finished beginning, which is copied and not encoded again, and the new lines.
 Reading splits the files by bytes in the same way.
 """
 
 from __future__ import annotations
 
+import hashlib
 import io
 import json
-import shutil
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixverdict.functions import keys
+from pixverdict.functions.keys import MANIFEST_FILE, RESULT_BUCKET, manifest_key
 from pixverdict.functions.payloads import encode_payload
 from pixverdict.operators.ordered import Ordering, rows_per_block
 from pixverdict.operators.partitioning import MIB, compute_once, deal_out, map_rows, run_tasks, task_count
@@ -27,7 +29,35 @@ from pixverdict.sources.files import Bucket, staging_beside
 from pixverdict.sources.scratch import Scratch
 
 READ_BYTES = 64 * MIB
-_SEPARATOR, _FOOTER = b",\n", b"\n]}\n"
+MANIFEST_FOLDER = "results"
+SEPARATOR, FOOTER = b",\n", b"\n]}\n"
+
+# A part is a range of a draft or, without one, of the stored manifest. One with an object_key is a whole manifest.
+_PARTS = "task_id string, object_key string, section int, draft string, start bigint, n_bytes bigint"
+
+
+def manifest_keys(task_id: str) -> list[str]:
+    """Where a task's manifest may lie: at the key in its ``result_url`` or, if the store refuses that, at a stand-in.
+
+    A key that could run through another task's manifest is not offered.
+    """
+    is_clear = MANIFEST_FILE not in task_id.split("/")[1:] and not re.fullmatch("~[0-9a-f]{64}", task_id)
+    names = [task_id] * is_clear + [f"~{hashlib.sha256(task_id.encode()).hexdigest()}"]
+    return [f"{MANIFEST_FOLDER}/{name}/{MANIFEST_FILE}" for name in names]
+
+
+def find_manifest(bucket: Bucket, task_id: str) -> str | None:
+    return next(filter(bucket.has, manifest_keys(task_id)), None)
+
+
+def resolve_result_url(bucket: Bucket, url: str) -> str | None:
+    """The key of the manifest that a ``result_url`` names, whatever the task's id."""
+    return find_manifest(bucket, url.removeprefix(f"{RESULT_BUCKET}/{MANIFEST_FOLDER}/").rpartition("/")[0])
+
+
+def entry_bytes() -> Column:
+    """How many bytes a result adds to a manifest."""
+    return F.octet_length(encode_payload(*RESULT.fields)) + len(SEPARATOR)
 
 
 def _header(task_id: str, num_image: int) -> bytes:
@@ -39,113 +69,124 @@ def write_manifests(entries: DataFrame, order: Sequence[str], bucket: Bucket, sc
     """Write or replace manifests, each in one step, and return their ``task_id``, ``object_key`` and ``n_bytes``.
 
     ``entries`` holds result records, with ``announced`` (the task's ``num_image``) and ``n_results`` (how many
-    entries the task has).
+    entries the task has there). Where a task has ``base_bytes``, they continue its stored manifest, cut back to the
+    entries that it had at that size; if that is gone, none is written. ``key_refused`` marks those at a stand-in.
     """
     ordering = Ordering(entries.where(F.col("n_results") > rows_per_block(entries)), ["task_id"], order)
+    base = F.col("base_bytes") if "base_bytes" in entries.columns else F.lit(None)
     lines = (
-        entries.withColumn("section", ordering.block)
+        entries.withColumns({"section": ordering.block, "reused": F.coalesce(base - len(FOOTER), F.lit(0))})
         .repartition(task_count(entries), "task_id", "section")
         .sortWithinPartitions("task_id", *order)
-        .select(
-            "task_id",
-            "announced",
-            "n_results",
-            keys.manifest_path("task_id").alias("object_key"),
-            "section",
-            encode_payload(*RESULT.fields).cast("binary").alias("line"),
-        )
+        .withColumn("line", encode_payload(*RESULT.fields).cast("binary"))
+        .select("task_id", "announced", "n_results", "reused", "section", "line")
     )
     with staging_beside(scratch.spark, bucket) as staging:
-        split = Observation()
-        sections = _write_sections(lines, bucket, staging).observe(split, F.count("draft").alias("drafts"))
-        sections = scratch.keep(sections)
-        if split.get["drafts"]:
-            _join_sections(sections.where(F.col("draft").isNotNull()), bucket, staging)
-    size = F.max(F.octet_length("header")) + F.sum(F.col("n_bytes") + len(_SEPARATOR)) + len(_FOOTER) - len(_SEPARATOR)
-    return sections.groupBy("task_id", "object_key").agg(size.alias("n_bytes"))
+        parts, seen = scratch.measure(_write_sections(lines, bucket, staging), drafts=F.count("draft"))
+        written = parts.where(F.col("object_key").isNotNull()).select("task_id", "object_key", "n_bytes")
+        if seen["drafts"]:
+            unfinished = parts.where(F.col("object_key").isNull()).distinct()
+            written = written.unionByName(scratch.keep(_compose(unfinished, bucket, staging)))
+    return written.withColumn("key_refused", F.col("object_key") != manifest_key("task_id"))
+
+
+def _put_in_place(task_id: str, draft: str, bucket: Bucket, staging: Bucket) -> str:
+    *own, stand_in = manifest_keys(task_id)
+    if own and not bucket.offer_draft(own[0], staging, draft):
+        return own[0]
+    bucket.adopt(stand_in, staging, draft)
+    return stand_in
 
 
 def _write_sections(lines: DataFrame, bucket: Bucket, staging: Bucket) -> DataFrame:
-    """Write each run of one task's lines. A whole manifest goes into place; a section stays behind as a draft."""
+    """Write each run of one task's lines. A whole manifest goes into place; a section stays behind as a draft.
+
+    A short beginning that is reused is copied at once. A long one is listed in ranges, for many tasks to copy.
+    """
+    step, block_rows = setting(lines.sparkSession, "manifestReadBytes", READ_BYTES), rows_per_block(lines)
 
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (task_id, announced, n_results, key, section), results in groupby(rows, key=lambda row: row[:-1]):
-            draft, header, count, size = uuid.uuid4().hex, _header(task_id, announced), 0, 0
+        for (task_id, announced, n_results, reused, section), results in groupby(rows, key=lambda row: row[:-1]):
+            stored = reused and find_manifest(bucket, task_id)
+            if reused and not (stored and bucket.describe(stored).size > reused):
+                continue
+            in_ranges = reused > (step if n_results <= block_rows else 0)
+            lead = bucket.chunks(stored, 0, 0 if in_ranges else reused) if reused else [_header(task_id, announced)]
+            draft, count, size = uuid.uuid4().hex, 0, 0
             with staging.create(draft) as sink:
-                sink.write(header)
+                start = sum(map(sink.write, lead)) + sink.write(SEPARATOR if reused else b"")
                 for count, line in enumerate((row[-1] for row in results), 1):
-                    size += sink.write(_SEPARATOR + line if count > 1 else line)
-                if count == n_results:
-                    sink.write(_FOOTER)
-            if count == n_results:
-                bucket.adopt(key, staging, draft)
-            yield task_id, key, section, header, size, None if count == n_results else draft
-
-    columns = "task_id string, object_key string, section int, header binary, n_bytes bigint, draft string"
-    return map_rows(lines, write, columns)
-
+                    size += sink.write(SEPARATOR + line if count > 1 else line)
+                sink.write(FOOTER)
+            if count == n_results and not in_ranges:
+                yield task_id, _put_in_place(task_id, draft, bucket, staging), 0, None, 0, start + size + len(FOOTER)
+            else:
+                yield task_id, None, section, draft, start, size
+                yield from ((task_id, None, -1, None, at, min(step, reused - at)) for at in range(0, reused, step))
 
-def _copy_section(sink, staging: Bucket, draft: str, header: bytes, is_first: bool, is_last: bool) -> None:
-    with staging.open(draft) as source:
-        source.seek(0 if is_first else len(header))
-        shutil.copyfileobj(source, sink, MIB)
-    sink.write(_FOOTER if is_last else _SEPARATOR)
+    return map_rows(lines, write, _PARTS)
 
 
-def _join_sections(sections: DataFrame, bucket: Bucket, staging: Bucket) -> None:
-    """Make one file of each manifest that several tasks wrote.
+def _compose(parts: DataFrame, bucket: Bucket, staging: Bucket) -> DataFrame:
+    """Make one file of each manifest that has several parts, and give its ``object_key`` and ``n_bytes``.
 
-    On a mounted file system all sections are copied to their offsets side by side. Other stores take a file only
-    as one stream, so there the sections' bytes are appended one after the other.
+    On a mounted file system all parts are copied to their offsets side by side. Other stores take a file only
+    as one stream, so there the parts' bytes are appended one after the other.
     """
-    in_order = Window.partitionBy("object_key").orderBy("section")
-    before = F.sum(F.col("n_bytes") + len(_SEPARATOR)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    placed = sections.select(
-        "object_key",
-        F.coalesce(before + F.octet_length("header"), F.lit(0)).alias("offset"),
-        "draft",
-        "header",
-        before.isNull().alias("is_first"),
-        F.lead("section").over(in_order).isNull().alias("is_last"),
-    )
+    in_order, is_draft = Window.partitionBy("task_id").orderBy("section", "start"), F.col("draft").isNotNull()
+    lead = F.when(is_draft & F.lag("draft").over(in_order).isNull(), F.col("start")).otherwise(0)
+    trailer = F.when(F.lead("section").over(in_order).isNull(), FOOTER).when(is_draft, SEPARATOR).otherwise(b"")
+    spans = parts.withColumns({"start": F.col("start") - lead, "n_bytes": F.col("n_bytes") + lead, "trailer": trailer})
+    size = F.col("n_bytes") + F.octet_length("trailer")
+    offset = (F.sum(size).over(in_order) - size).alias("offset")
+    placed = spans.select("task_id", offset, "draft", "start", "n_bytes", "trailer")
 
-    def joined_name(key: str) -> str:
-        return uuid.uuid5(uuid.NAMESPACE_URL, key).hex
+    def joined_name(task_id: str) -> str:
+        return uuid.uuid5(uuid.NAMESPACE_URL, task_id).hex
+
+    def origin(task_id: str, draft: str | None) -> tuple[Bucket, str]:
+        return (staging, draft) if draft else (bucket, find_manifest(bucket, task_id))
 
     def place(rows: Iterator[tuple]) -> None:
-        for key, offset, *section in rows:
-            with staging.update(joined_name(key), offset) as sink:
-                _copy_section(sink, staging, *section)
-
-    def publish(rows: Iterator[tuple]) -> None:
-        for key, of_manifest in groupby(rows, key=lambda row: row[0]):
-            if bucket.is_mounted:
-                name = joined_name(key)
-            else:
-                name = uuid.uuid4().hex
-                with staging.create(name) as sink:
-                    for _, _, *section in of_manifest:
-                        _copy_section(sink, staging, *section)
+        for task_id, offset, draft, start, n_bytes, trailer in rows:
+            source, key = origin(task_id, draft)
+            with staging.update(joined_name(task_id), offset) as sink:
+                source.copy_into(sink, key, start, n_bytes)
+                sink.write(trailer)
+
+    def stream(own: list[tuple]) -> str:
+        with staging.create(name := uuid.uuid4().hex) as sink:
+            for task_id, _, draft, start, n_bytes, trailer in own:
+                source, key = origin(task_id, draft)
+                sink.writelines(source.chunks(key, start, n_bytes))
+                sink.write(trailer)
+        return name
+
+    def publish(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for task_id, of_manifest in groupby(rows, key=lambda row: row[0]):
+            own = list(of_manifest)
+            name, (_, offset, *_, n_bytes, _) = joined_name(task_id) if bucket.is_mounted else stream(own), own[-1]
             # An earlier attempt of this task may have moved the file already.
-            if staging.has(name):
-                bucket.adopt(key, staging, name)
+            key = _put_in_place(task_id, name, bucket, staging) if staging.has(name) else find_manifest(bucket, task_id)
+            yield task_id, key, offset + n_bytes + len(FOOTER)
 
     if bucket.is_mounted:
-        run_tasks(deal_out(placed, "draft"), place)
-    run_tasks(deal_out(placed, "object_key").sortWithinPartitions("object_key", "offset"), publish)
+        run_tasks(deal_out(placed, "task_id", "offset"), place)
+    by_manifest = deal_out(placed, "task_id").sortWithinPartitions("task_id", "offset")
+    return map_rows(by_manifest, publish, "task_id string, object_key string, n_bytes bigint")
 
 
 def _entries_in(bucket: Bucket, key: str, start: int, end: int) -> Iterator[tuple[dict, bytes]]:
     """The header and the text of each entry whose line begins in the given range of bytes."""
     with io.BufferedReader(bucket.open(key), min(end - start, MIB)) as source:
-        header = json.loads(source.readline() + _FOOTER)
+        header = json.loads(source.readline() + FOOTER)
         if start > source.tell():
             source.seek(start - 1)
             source.readline()
         at = source.tell()
         while at < end and (line := source.readline()).startswith(b"{"):
             at += len(line)
-            yield header, line.rstrip(_SEPARATOR)
+            yield header, line.rstrip(SEPARATOR)
 
 
 def read_manifests(listing: DataFrame, bucket: Bucket) -> DataFrame:

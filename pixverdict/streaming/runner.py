@@ -54,13 +54,24 @@ def run_stream(
     handle: Callable[[DataFrame, Transaction], None],
     feed: Feed,
     output_mode: str = "append",
+    frees_state: bool = False,
+    announce: Callable[[DataFrame, Transaction], None] | None = None,
 ) -> None:
-    """Pass each micro-batch of ``stream`` to ``handle`` with the transaction that its writes belong to."""
+    """Pass each micro-batch of ``stream`` to ``handle`` with the transaction that its writes belong to.
+
+    What ``announce`` writes is committed first, and so shows while the batch is being handled. With ``frees_state``,
+    whatever this call has written and a later batch replaces is removed from storage.
+    """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        if announce:
+            with workspace.transaction() as tx:
+                announce(batch, tx)
         with workspace.transaction() as tx:
             handle(batch, tx)
             tx.marks[name] = batch_id
+        if frees_state:
+            workspace.free_own_superseded()
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > workspace.marks.get(name, -1):

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixverdict.operators import tasks as ops
+from pixverdict.operators import sessions as ops
 from pixverdict.operators.partitioning import spread_records
-from pixverdict.plans.tasks import publish_manifests
-from pixverdict.sources.scratch import Scratch, scratch_tables
+from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.store import Transaction
 from pixverdict.sources.workspace import Workspace
-from pixverdict.streaming.runner import DRAIN, Feed, forgetting, run_stream
+from pixverdict.streaming.result_state import ACCOUNT, NO_TIME, SessionTables, WorkerBatch, extended
+from pixverdict.streaming.runner import DRAIN, Feed, run_stream
 
 
 def result_sessions_stream(
@@ -19,52 +19,53 @@ def result_sessions_stream(
 ) -> DataFrame:
     """Group each task's results into sessions, which end after more than three days without a result.
 
-    The state is one row per task and three-day slot. Slots are joined into sessions on reading, so a result that
-    comes late can still bridge two sessions.
+    The state is ``open_sessions``, one row per live task; the others move to ``closed_sessions``. A late result can
+    still reopen and bridge those, unless it is over ``max_lateness``, such as ``"7 days"``, behind an earlier batch.
     """
     workspace = Workspace(spark, data_dir, out_dir)
+    tables = SessionTables(workspace, "sessions")
 
-    def record(spans: DataFrame, tx: Transaction) -> None:
-        tx.upsert("result_spans", spans, ["task_id", "slot"])
+    def record(batch: DataFrame, tx: Transaction) -> None:
+        if max_lateness and tables.clock != NO_TIME:
+            batch = batch.where(f"received_at >= timestamp_micros({tables.clock}) - INTERVAL '{max_lateness}'")
+        latest = F.greatest(F.max(F.unix_micros("session_end")), F.lit(tables.clock))
+        with scratch_tables(spark) as scratch:
+            spans = scratch.keep(ops.day_spans(batch))
+            earliest, now = spans.agg(F.min(F.unix_micros("session_start")), latest).first()
+            tables.save(tx, extended(tables.within_reach(spans, earliest), spans), now)
+            tx.wait()
+
+    run_stream(workspace, "sessions", feed.open(workspace, "inference_results"), record, feed, frees_state=True)
+    return tables.all().drop("arrivals")
+
+
+def _run_worker(workspace: Workspace, feed: Feed) -> None:
+    def track(batch: DataFrame, tx: Transaction) -> None:
+        source = workspace.table("inference_results") if feed.source is None else None
+        with scratch_tables(workspace.spark) as scratch:
+            WorkerBatch(workspace, tx, scratch, source).take(spread_records(batch, "seq"))
+            tx.wait()
 
-    results = forgetting(feed.open(workspace, "inference_results"), "received_at", max_lateness)
-    run_stream(workspace, "sessions", ops.result_spans(results), record, feed, "update")
-    return ops.join_spans(workspace.read("result_spans"))
+    run_stream(workspace, "track", feed.open(workspace, "inference_results"), track, feed, frees_state=True)
 
 
 def track_tasks_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = DRAIN) -> DataFrame:
     """The result worker: count results, complete their tasks, and write each last complete session as a manifest.
 
-    The results lie in a log, and a task's state is just its sessions' bounds and counts. So no task's list is held
-    in memory, and the outcome is the same however the stream is cut.
+    It frees a task's results after three idle days, holds no list in memory, and ends the same however the table's
+    files are cut into batches or ordered. Returns the state of each task that has a result.
     """
     workspace = Workspace(spark, data_dir, out_dir)
+    _run_worker(workspace, feed)
+    return ops.task_states(workspace.read("scoring_tasks"), SessionTables(workspace, "lists").all())
 
-    def track(batch: DataFrame, tx: Transaction) -> None:
-        if feed.source is not None:
-            # Unlike the table, a topic may deliver the same message twice.
-            batch = workspace.unseen(batch.dropDuplicates(["seq"]), "tracked_results", "seq")
-        tx.append_sorted("tracked_results", ops.as_log(spread_records(batch, "seq")), "task_id")
-        arrived = tx.written("tracked_results")
-        touched = workspace.live_table("scoring_tasks").join(arrived.select("task_id").distinct(), "task_id", "semi")
-        with scratch_tables(spark) as scratch:
-            settle(arrived, scratch.keep(touched), tx, scratch)
-            tx.wait()
 
-    def settle(arrived: DataFrame, tasks: DataFrame, tx: Transaction, scratch: Scratch) -> None:
-        tx.append("quarantine/tracked_results", ops.orphans(arrived, tasks))
-        spans = ops.result_spans(arrived).drop("slot").withColumn("n_new", F.col("n_results"))
-        if "task_sessions" in tx:
-            earlier = tx.read("task_sessions").join(arrived.select("task_id").distinct(), "task_id", "left_semi")
-            spans = spans.unionByName(earlier.withColumn("n_new", F.lit(0)))
-        tx.upsert("task_sessions", ops.join_spans(spans), ["task_id"])
-        tx.upsert("task_states", ops.expiring_progress(tasks, tx.written("task_sessions")), ["task_id"])
-        states = tx.written("task_states")
-        workspace.update(tx, "scoring_tasks", states.select("task_id", "status", "result_url", "updated_at"), tasks)
-        entries = ops.session_entries(states.where(F.col("manifest.n_new") > 0), tx.read("tracked_results"))
-        publish_manifests(workspace, tx, scratch, entries, ["received_at", "seq"])
-
-    run_stream(workspace, "track", feed.open(workspace, "inference_results"), track, feed)
-    manifest_size = F.col("manifest.n_results").alias("manifest_size")
-    states = workspace.read("task_states")
-    return states.select("task_id", "n_runs", "last_count", "status", manifest_size, "result_url", "updated_at")
+def run_result_worker(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = DRAIN) -> DataFrame:
+    """Run the result worker, and account for each UTC day's results: received, freed, lost and still held.
+
+    A list is freed three days after its last result, and its results are lost if it never became complete. The worker
+    keeps this account in the table ``daily_account`` as it runs.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    _run_worker(workspace, feed)
+    return workspace.read(ACCOUNT).drop("n_lists")

@@ -3,6 +3,7 @@
 import io
 import json
 import struct
+import time
 import uuid
 import warnings
 import zipfile
@@ -58,6 +59,13 @@ def add_rows(folder, name: str, rows: list[dict] | pa.Table) -> None:
     pq.write_table(arrow_table(name, rows) if isinstance(rows, list) else rows, path / f"{uuid.uuid4().hex}.parquet")
 
 
+def add_batches(folder, name: str, batches: list[list[dict]]) -> None:
+    """Add one file per batch, such that a stream takes them in this order."""
+    for rows in batches:
+        time.sleep(0.02)
+        add_rows(folder, name, rows)
+
+
 def write_tables(folder, rows_per_file: int = 10_000, **tables: list[dict]) -> str:
     """An input folder with the given rows; all other tables are empty."""
     for name in TABLES:

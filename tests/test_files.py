@@ -20,16 +20,6 @@ from tests.builders import prepared_objects, write_tables
 from tests.compare import assert_same_rows, by_key, rows_of, run_sql, sql_beside
 
 
-@pytest.fixture(params=["mounted", "remote"])
-def any_store(request, monkeypatch):
-    """Local folders, taken for a mounted file system or for a remote object store."""
-
-    class Pretended(Bucket):
-        is_mounted = request.param == "mounted"
-
-    monkeypatch.setattr(Bucket, "at", Pretended.at)
-
-
 def test_a_manifest_that_many_tasks_write_and_read_is_one_json_document(spark, tmp_path, tuned, any_store):
     tuned({"spark.pixverdict.blockRows": 10, "spark.pixverdict.manifestReadBytes": 997})
     results = [dict(seq=-n, task_id="hot" if n % 10 else f"t{n}", filename=f"ü{n}\n") for n in range(400)]

@@ -31,6 +31,7 @@ STREAMED_TABLES = {
     monitoring.status_board_stream: ["status_updates"],
     tasks.result_sessions_stream: ["inference_results"],
     tasks.track_tasks_stream: ["inference_results"],
+    tasks.run_result_worker: ["inference_results"],
 }
 
 
