@@ -4,20 +4,21 @@ A *run* is one classifier to fit. Its samples are put in one order, shuffled or
 *workers*. Each worker runs mini-batch Adam over its samples, and after every epoch the workers are averaged. With one
 worker, which is the default, that is plain Adam. The number of workers is the caller's choice and never the data's.
 
-A worker holds only one *shard* of its samples at a time. In each *cycle* it trains on one shard and hands its state
-on, even inside a batch, so the size of a shard bounds memory and changes no result. A run of one worker and one shard
-needs no hand-over, and does all its epochs in one task.
+For the length of an epoch, a worker is one task. It reads its samples one *shard* at a time, so the size of a shard
+bounds memory and changes no result. Now and then it saves how far it has come, even inside a batch, and a task that
+takes its place goes on from there. A run of one worker and one shard does all its epochs in one task.
 
-Between cycles the states are files in a shared folder, which the tasks read themselves. So no model is broadcast, and
-a stopped job resumes after its last cycle with the weights of an unbroken one, on any cluster.
+The states are files in a shared folder, which the tasks read themselves. So no model is broadcast, and a stopped job
+resumes with the weights of an unbroken one, on any cluster.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +30,9 @@ from pixverdict.functions.images import map_pixels
 from pixverdict.models.base import Trainer, attempt, pack_arrays
 from pixverdict.models.descent import Descent, average
 from pixverdict.operators.ordered import number_rows
-from pixverdict.operators.partitioning import MIB, join_splittable, map_rows, run_tasks, task_count
+from pixverdict.operators.partitioning import MAX_TASKS, MIB, join_splittable, map_rows, run_tasks, task_count
+from pixverdict.runtime import setting
+from pixverdict.sources.cells import CellReader, place
 from pixverdict.sources.files import Bucket, Folder, staging_beside
 from pixverdict.sources.scratch import Scratch
 from pixverdict.sources.tables import small_table
@@ -39,6 +42,10 @@ SETTINGS = ["epochs", "num_classes", "batch_size", "lr"]
 SHARD_STATE = f"{RUN} string, shard bigint, state binary, error string"
 # How much worker state, and that of how many workers, one task may combine.
 COMBINE_BYTES, MAX_FAN_IN = 256 * MIB, 256
+# A worker saves its progress after the first shard that ends this long after it last did.
+SAVE_SECONDS = 30
+# Each shard is a row group of its own, so that it can be read alone.
+_SHARD_OPTIONS = {"parquet.block.row.count.limit": "1", "parquet.enable.dictionary": "false"}
 
 _REPORTS = "array<struct<epoch:int,n_samples:bigint,n_batches:bigint,loss:double,accuracy:double>>"
 _RUNS = f"{RUN} string, n_samples bigint, epochs int, num_classes int, batch_size int, lr double"
@@ -73,45 +80,55 @@ def combine_shards(
     return states
 
 
-class _Shard(NamedTuple):
-    """A row of the packed samples."""
+def _in_turn(rows: DataFrame, turn: Column, n_tasks: int) -> DataFrame:
+    """Send a run's turns to consecutive tasks; by hash, some tasks would get several and hold up the others."""
+    task = F.pmod(F.hash(RUN).cast("bigint") + turn, F.lit(n_tasks)).cast("int")
+    return rows.withColumn("task", task).repartitionById(n_tasks, "task")
+
+
+class _Worker(NamedTuple):
+    """The leading columns of the packed samples."""
 
     run_id: str
     worker: int
-    shard: int
-    n_shards: int
     epochs: int
     num_classes: int
     batch_size: int
     lr: float
-    labels: list[int]
-    inputs: list[bytes]
 
 
 @dataclass(frozen=True)
 class _SavedStates:
-    """Each worker's state after each number of cycles, or the error that ended it. An epoch ends in worker 0's."""
+    """Each run's state after each number of epochs, or the error that ended it, and its workers' states on the way."""
 
     bucket: Bucket
 
-    def load(self, run: str, worker: int, cycles: int) -> tuple[bytes | None, str | None]:
-        if not cycles:
+    def load(self, run: str, epochs: int) -> tuple[bytes | None, str | None]:
+        if not epochs:
             return None, None
-        if (state := self.bucket.get(self._key(run, worker, cycles, "npz"))) is not None:
+        if (state := self.bucket.get(self._key(run, epochs, "npz"))) is not None:
             return state, None
-        return None, self.bucket.read(self._key(run, worker, cycles, "error")).decode()
+        return None, self.bucket.read(self._key(run, epochs, "error")).decode()
 
-    def save(self, states: DataFrame, cycles: int, staging: Bucket) -> None:
+    def save(self, states: DataFrame, epochs: int, staging: Bucket) -> None:
         def write(rows: Iterator[tuple]) -> None:
-            for run, worker, state, error in rows:
-                key = self._key(run, worker, cycles, "error" if error else "npz")
-                self.bucket.put(key, state or error.encode(), staging)
+            for run, _, state, error in rows:
+                self.bucket.put(self._key(run, epochs, "error" if error else "npz"), state or error.encode(), staging)
 
         run_tasks(states, write)
 
+    def load_midway(self, worker: _Worker, epochs: int) -> tuple[int, bytes | None, str | None]:
+        """How many shards a worker has done beyond so many epochs, and its state or its run's error by then."""
+        saved = self.bucket.get(self._key(worker.run_id, epochs + 1, f"{worker.worker}.midway"))
+        return (int.from_bytes(saved[:8]), saved[8:], None) if saved else (0, *self.load(worker.run_id, epochs))
+
+    def save_midway(self, worker: _Worker, epochs: int, shards: int, state: bytes, staging: Bucket) -> None:
+        key = self._key(worker.run_id, epochs + 1, f"{worker.worker}.midway")
+        self.bucket.put(key, shards.to_bytes(8) + state, staging)
+
     @staticmethod
-    def _key(run: str, worker: int, cycles: int, suffix: str) -> str:
-        return f"{cycles}/{hashlib.sha256(run.encode()).hexdigest()}-{worker}.{suffix}"
+    def _key(run: str, epochs: int, suffix: str) -> str:
+        return f"{epochs}/{hashlib.sha256(run.encode()).hexdigest()}.{suffix}"
 
 
 @dataclass(frozen=True)
@@ -140,7 +157,7 @@ class Fitter:
         return repr((type(self.trainer).__qualname__, settings, self.shuffle, self.seed, self.workers))
 
     def is_large(self) -> Column:
-        """Whether a run has to go in cycles."""
+        """Whether a run has to go epoch by epoch."""
         limit = self.trainer.shard_rows if self.workers == 1 else 0
         return (F.col("n_samples") > limit) & (F.col("epochs") > 0)
 
@@ -162,17 +179,20 @@ class Fitter:
     def fit_small(self, runs: DataFrame, samples: DataFrame) -> DataFrame:
         """The runs that fit one shard, all in a single pass."""
 
-        def fit(shard: _Shard) -> tuple:
-            descent = self._train(shard, None, shard.epochs)
+        def fit(worker: _Worker, shard: dict) -> tuple:
+            descent, samples = self._descent(worker, None), self._unpack(shard)
+            for _ in range(worker.epochs):
+                descent.feed(*samples)
+                descent.end_epoch()
             return pack_arrays(descent.weights), descent.reports()
 
         def fit_each(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for shard in map(_Shard._make, rows):
-                fitted, error = attempt(fit, shard)
-                yield shard.run_id, *(fitted or (None, None)), error
+            for *worker, _, shard in rows:
+                fitted, error = attempt(fit, _Worker(*worker), shard)
+                yield worker[0], *(fitted or (None, None)), error
 
         small = runs.where(~self.is_large() & (F.col("epochs") > 0)).select(RUN, *SETTINGS)
-        alone = {"worker": F.lit(0), "shard": F.lit(0), "n_shards": F.lit(1)}
+        alone = {"worker": F.lit(0), "shard": F.lit(0)}
         return map_rows(self._pack(self._drawn(samples, small).withColumns(alone)), fit_each, _FITTED)
 
     def fit_large(self, runs: DataFrame, samples: DataFrame, scratch: Scratch, progress_dir: str) -> DataFrame | None:
@@ -180,28 +200,28 @@ class Fitter:
         per_worker = F.greatest(F.expr(f"n_samples div {self.workers}"), F.lit(1))
         n_shards = F.ceil(per_worker / self.trainer.shard_rows).alias("n_shards")
         large = runs.where(self.is_large()).select(RUN, "n_samples", n_shards, *SETTINGS)
-        # The distinct sizes are few: k different ones take at least k * k / 2 shards.
-        lengths = large.select("n_shards", self._cycles()).distinct().collect()
-        if not lengths:
+        # The distinct lengths are few: k different ones take at least k epochs.
+        runs_by_length = dict(large.groupBy("epochs").count().collect())
+        if not runs_by_length:
             return None
         packed = self._pack(self._assign_shards(self._drawn(samples, large)))
-        shards = scratch.keep(packed.withColumn("digest", F.xxhash64("*")), "shard")
+        shards = scratch.keep(packed.withColumn("digest", F.xxhash64("*")), **_SHARD_OPTIONS)
         digest = shards.agg(F.hex(F.xxhash64(F.bit_xor("digest"), F.lit(self.identity)))).first()[0]
+        places = scratch.keep(shards.select(*_Worker._fields, "shard", place()))
+        n_tasks = min(max(sum(runs_by_length.values()) * self.workers, task_count(places)), MAX_TASKS)
         progress = Folder(scratch.spark, f"{progress_dir}/{digest}")
         saved, resumed = _SavedStates(Bucket.at(scratch.spark, f"{progress.uri}/states")), progress.last_number(".done")
-        sizes, ends = map(set, zip(*lengths))
+        # A call that was stopped may have begun the folder of the next epoch.
+        inherited = resumed + progress.has(f"states/{resumed + 1}")
         with staging_beside(scratch.spark, saved.bucket) as staging:
-            for done in range(resumed, max(ends)):
-                saved.save(self._cycle(done, shards, sizes, saved), done + 1, staging)
+            for done in range(resumed, max(runs_by_length)):
+                saved.save(self._epoch(done, places, n_tasks, saved, staging), done + 1, staging)
                 progress.create(f"{done + 1}.done", b"")
-                if done > resumed and done not in ends:
+                if done > inherited and done not in runs_by_length:
                     # This very call wrote these states, and no run needs them any more.
                     Folder(scratch.spark, f"{saved.bucket.uri}/{done}").remove()
         return self._final_states(large, saved)
 
-    def _cycles(self) -> Column:
-        return F.col("epochs") * F.col("n_shards")
-
     def _drawn(self, samples: DataFrame, runs: DataFrame) -> DataFrame:
         """The samples of these runs with the ``draw`` that, before ``sample_id``, gives their order."""
         draw = F.xxhash64("sample_id", F.lit(self.seed)) if self.shuffle else F.lit(0)
@@ -214,46 +234,49 @@ class Fitter:
 
     def _pack(self, placed: DataFrame) -> DataFrame:
         """One row per shard. Each group holds at most one sample more than the trainer's ``shard_rows``."""
-        shard, n_tasks = [RUN, "worker", "shard", "n_shards", *SETTINGS], max(task_count(placed), self.workers)
-        # A run's shards go to consecutive tasks; by hash, some tasks would get several and hold up each cycle.
-        task = F.pmod(F.hash(RUN).cast("bigint") + F.col("shard") * self.workers + F.col("worker"), F.lit(n_tasks))
+        shard, n_tasks = [*_Worker._fields, "shard"], max(task_count(placed), self.workers)
+        content = F.struct(F.col("samples.label").alias("labels"), F.col("samples.input").alias("inputs"))
         return (
-            placed.withColumn("task", task.cast("int"))
-            .repartitionById(n_tasks, "task")
+            _in_turn(placed, F.col("shard") * self.workers + F.col("worker"), n_tasks)
             .groupBy("task", *shard)
             .agg(F.sort_array(F.collect_list(F.struct("draw", "sample_id", "label", "input"))).alias("samples"))
-            .select(*shard, F.col("samples.label").alias("labels"), F.col("samples.input").alias("inputs"))
+            .select(*shard, content.alias("content"))
         )
 
-    def _train(self, shard: _Shard, state: bytes | None, passes: int) -> Descent:
-        descent = Descent(self.trainer, shard.num_classes, shard.batch_size, shard.lr, state)
-        inputs = np.frombuffer(b"".join(shard.inputs), np.float32).reshape(-1, *self.trainer.input_shape)
-        for _ in range(passes):
-            descent.feed(inputs, np.array(shard.labels))
-            if shard.shard == shard.n_shards - 1:
-                descent.end_epoch()
-        return descent
-
-    def _cycle(self, done: int, shards: DataFrame, sizes: set[int], saved: _SavedStates) -> DataFrame:
-        """The states after one more cycle, for the runs that need more than ``done``."""
-
-        def advance(shard: _Shard, state: bytes | None) -> bytes:
-            return self._train(shard, state, passes=1).save()
-
-        def advance_each(rows: Iterator[tuple]) -> Iterator[tuple]:
-            load = lru_cache(maxsize=1)(saved.load)
-            for shard in map(_Shard._make, rows):
-                state, error = load(shard.run_id, shard.worker if shard.shard else 0, done)
-                yield shard.run_id, shard.worker, *((None, error) if error else attempt(advance, shard, state))
-
-        folders = F.col("shard").isin([done % size for size in sizes])
-        is_due = folders & (F.col("shard") == done % F.col("n_shards")) & (self._cycles() > done)
-        due = shards.where(is_due).select(*_Shard._fields)
-        if self.workers == 1:
-            return map_rows(due, advance_each, SHARD_STATE)
-        ends_epoch = F.col("shard") == F.col("n_shards") - 1
-        ended, going = (map_rows(due.where(part), advance_each, SHARD_STATE) for part in (ends_epoch, ~ends_epoch))
-        return combine_shards(ended, self.workers, average, self._fan_in()).unionByName(going)
+    def _unpack(self, shard: dict) -> tuple[np.ndarray, np.ndarray]:
+        inputs = np.frombuffer(b"".join(shard["inputs"]), np.float32)
+        return inputs.reshape(-1, *self.trainer.input_shape), np.array(shard["labels"])
+
+    def _descent(self, worker: _Worker, state: bytes | None) -> Descent:
+        return Descent(self.trainer, worker.num_classes, worker.batch_size, worker.lr, state)
+
+    def _epoch(self, done: int, places: DataFrame, n_tasks: int, saved: _SavedStates, staging: Bucket) -> DataFrame:
+        """The states after one more epoch, for the runs that need more than ``done``."""
+        save_seconds = setting(places.sparkSession, "trainSaveSeconds", SAVE_SECONDS)
+
+        def work(worker: _Worker, shards: list[dict]) -> tuple[bytes | None, str | None]:
+            n_done, state, error = saved.load_midway(worker, done)
+            descent, error = (None, error) if error else attempt(self._descent, worker, state)
+            cells, saved_at = CellReader(saved.bucket.settings), time.monotonic()
+            while n_done < len(shards) and not error:
+                error = attempt(descent.feed, *self._unpack(cells.read(**shards[n_done])))[1]
+                n_done += 1
+                if not error and time.monotonic() - saved_at >= save_seconds:
+                    saved.save_midway(worker, done, n_done, descent.save(), staging)
+                    saved_at = time.monotonic()
+            if error:
+                return None, error
+            descent.end_epoch()
+            return descent.save(), None
+
+        def work_each(rows: Iterator[tuple]) -> Iterator[tuple]:
+            for worker, own in groupby(rows, lambda row: _Worker(*row[:-1])):
+                yield worker.run_id, worker.worker, *work(worker, [row[-1] for row in own])
+
+        due = _in_turn(places.where(F.col("epochs") > done), F.col("worker"), n_tasks)
+        in_order = due.sortWithinPartitions(RUN, "worker", "shard").select(*_Worker._fields, "place")
+        states = map_rows(in_order, work_each, SHARD_STATE)
+        return states if self.workers == 1 else combine_shards(states, self.workers, average, self._fan_in())
 
     def _fan_in(self) -> int:
         state_bytes = len(Descent(self.trainer, num_classes=2, batch_size=1, lr=0).save())
@@ -261,13 +284,12 @@ class Fitter:
 
     def _final_states(self, runs: DataFrame, saved: _SavedStates) -> DataFrame:
         def unpack(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for run, cycles, *settings in rows:
-                state, error = saved.load(run, 0, cycles)
+            for run, epochs, *settings in rows:
+                state, error = saved.load(run, epochs)
                 descent = None if error else Descent(self.trainer, *settings, state)
                 yield run, descent and pack_arrays(descent.weights), descent and descent.reports(), error
 
-        ends = runs.select(RUN, self._cycles().alias("cycles"), "num_classes", "batch_size", "lr")
-        return map_rows(ends, unpack, _FITTED)
+        return map_rows(runs.select(RUN, *SETTINGS), unpack, _FITTED)
 
     def _untrained(self, spark: SparkSession, run: str, epochs: int) -> DataFrame:
         reports = [(epoch, 0, 0, 0.0, 0.0) for epoch in range(epochs)]

@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import numpy as np
@@ -165,9 +166,9 @@ def test_images_in_a_folder_tree_train_the_same_models(spark, three_jobs, tmp_pa
     assert_same_rows(from_files, training.train_prepared_jobs(spark, three_jobs))
 
 
-def stop_at_cycle(monkeypatch, stop: int) -> list[int]:
-    """Make one cycle of large runs fail once; returns the list of the cycles that were started."""
-    started, original = [], fitting.Fitter._cycle
+def stop_at_epoch(monkeypatch, stop: int) -> list[int]:
+    """Make one epoch of large runs fail once; returns the list of the epochs that were started."""
+    started, original = [], fitting.Fitter._epoch
 
     def unreliable(self, number, *arguments):
         started.append(number)
@@ -175,7 +176,7 @@ def stop_at_cycle(monkeypatch, stop: int) -> list[int]:
             raise ConnectionError("made-up outage")
         return original(self, number, *arguments)
 
-    monkeypatch.setattr(fitting.Fitter, "_cycle", unreliable)
+    monkeypatch.setattr(fitting.Fitter, "_epoch", unreliable)
     return started
 
 
@@ -189,7 +190,7 @@ def test_a_stopped_large_run_resumes_and_ends_as_an_unbroken_one(spark, three_jo
     unbroken = train("unbroken")
     assert [row["n_samples"] for row in unbroken[0]] == [66] * 3
     assert [path.name for path in tmp_path.glob("unbroken/_progress/*/states/*")] == ["3"]
-    started = stop_at_cycle(monkeypatch, 2)
+    started = stop_at_epoch(monkeypatch, 2)
     tuned({"spark.sql.shuffle.partitions": 3})
     with pytest.raises(ConnectionError):
         train("stopped")
@@ -197,11 +198,37 @@ def test_a_stopped_large_run_resumes_and_ends_as_an_unbroken_one(spark, three_jo
     assert started == [0, 1, 2, 2]
 
 
+def test_the_number_of_spark_jobs_does_not_depend_on_the_shards(spark, three_jobs):
+    counts, context = [], spark.sparkContext
+    for rows in (30, 3):
+        context.setJobGroup(f"shards of {rows}", "")
+        training.train_one_large_classifier(spark, three_jobs, None, LinearTrainer(rows), epochs=2, workers=1)
+        counts.append(len(context.statusTracker().getJobIdsForGroup(f"shards of {rows}")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert counts[1] == pytest.approx(counts[0], abs=2)
+
+
+def test_a_killed_worker_goes_on_after_its_last_shard(spark, three_jobs, tmp_path, tuned):
+    class Mortal(LinearTrainer):
+        def forward(self, weights, inputs):
+            with (tmp_path / "seen").open("ab", buffering=0) as seen:
+                seen.write(bytes(len(inputs)))
+                if seen.tell() - len(inputs) < 100 <= seen.tell():
+                    os._exit(1)
+            return super().forward(weights, inputs)
+
+    tuned({"spark.pixverdict.trainSaveSeconds": 0})
+    for name, trainer in dict(killed=Mortal(6), unbroken=LinearTrainer(6)).items():
+        training.train_one_large_classifier(spark, three_jobs, str(tmp_path / name), trainer, epochs=2, workers=1)
+    (killed,), (unbroken,) = (saved_weights(tmp_path / name).values() for name in ("killed", "unbroken"))
+    assert np.array_equal(killed, unbroken) and 2 * 66 < (tmp_path / "seen").stat().st_size <= 2 * 66 + 6
+
+
 def test_a_restart_does_not_retrain_finished_jobs(spark, three_jobs, out_dir, monkeypatch):
     def statuses() -> dict:
         return {job: row["status"] for job, row in by_key(Store(spark, out_dir).read("training_jobs"), JOB).items()}
 
-    stop_at_cycle(monkeypatch, 1)
+    stop_at_epoch(monkeypatch, 1)
     trainer = LinearTrainer(shard_rows=25)
     with pytest.raises(ConnectionError):
         training.train_prepared_jobs(spark, three_jobs, out_dir, trainer)
