@@ -100,11 +100,6 @@ def result_messages(results: DataFrame) -> DataFrame:
     return as_messages(results, "seq", F.lit(RESULT_TOPIC), "task_id", encode_payload(*RESULT.fields))
 
 
-def train_messages(requests: DataFrame) -> DataFrame:
-    """One message per train request, under the ``msg_id`` of the preparation request that led to it."""
-    return as_messages(requests, "msg_id", F.lit(TRAIN_TOPIC), None, encode_payload(*REQUESTS["train"].fields))
-
-
 def decode_results(messages: DataFrame, *keep: ColumnOrName) -> DataFrame:
     """The result topic in the schema of ``inference_results``. The stage of an error does not travel."""
     decoded = compute_once(messages.where(F.col("topic") == RESULT_TOPIC), body=F.from_json("msg_value", RESULT.ddl))

@@ -127,10 +127,12 @@ def stage_orders(orders: DataFrame, archives: ObjectStore, faces: DataFrame | De
 
     Returns a row per item and per archive, with ``kept`` or a ``skip_reason``, and the ``place`` of the bytes.
     """
+    archives = archives.using(scratch)
     encoded = encode_images(crop_items(open_orders(orders, list_ordered(orders, archives)), archives, faces))
     reason = F.coalesce("skip_reason", first_case(too_large_for_jpeg=F.col("content").isNull()))
-    columns = [*ORDER, "problem", "filename", "label", "n_images", "object_key", "skip_reason"]
-    staged = scratch.keep(encoded.withColumn("skip_reason", reason).select(*columns, "content"))
+    columns = [*ORDER, "problem", "filename", "label", "n_images", "object_key", "skip_reason", "n_bytes"]
+    described = encoded.withColumns({"skip_reason": reason, "n_bytes": F.octet_length("content")})
+    staged = scratch.keep(described.select(*columns, "content"))
     return staged.select(*columns, place(), F.col("skip_reason").isNull().alias("kept"))
 
 
@@ -196,22 +198,9 @@ def answer_requests(requests: DataFrame, summary: DataFrame) -> DataFrame:
     return join_splittable(requests, summary, ORDER, "left").withColumns(answer)
 
 
-def key_lists(staged: DataFrame) -> DataFrame:
-    """Each order's sorted ``real_keys`` and ``fake_keys``, one per kept item, for a train request to carry.
-
-    This is for publishing only, since a message is one value; everything else keeps the keys as rows.
-    """
-
-    def keys_of(label: str) -> Column:
-        listed = F.col("kept") & (F.col("label") == label)
-        repeated = F.when(listed, F.array_repeat("object_key", F.col("n_images").cast("int")))
-        return F.sort_array(F.flatten(F.collect_list(repeated))).alias(f"{label}_keys")
-
-    return staged.groupBy(*ORDER).agg(*map(keys_of, LABELS))
-
-
 def passed_images(staged: DataFrame, summary: DataFrame, *carried: str) -> DataFrame:
     """The kept images of the orders that passed, with ``carried`` columns of the summary, ready to be loaded."""
     passed = summary.where(F.col("outcome") == "passed").select(*ORDER, *carried)
-    kept = staged.where("kept").selectExpr(*ORDER, "label", "filename AS name", "n_images", "object_key", "place")
+    image = ["label", "filename AS name", "n_images", "object_key", "n_bytes", "place"]
+    kept = staged.where("kept").selectExpr(*ORDER, *image)
     return join_splittable(kept, passed, ORDER).drop("zip_path", "face_based")

@@ -11,7 +11,7 @@ from pixverdict.functions.columns import only_if
 from pixverdict.functions.keys import MODEL_BUCKET
 from pixverdict.models.base import Detector, Model, Trainer
 from pixverdict.models.linear import LINEAR
-from pixverdict.operators import messages, preparation, scoring, training
+from pixverdict.operators import key_lists, messages, preparation, scoring, training
 from pixverdict.operators.fitting import RUN, Fitter
 from pixverdict.operators.messages import MESSAGE_KEY
 from pixverdict.operators.partitioning import join_splittable, only_keys
@@ -42,19 +42,21 @@ def score_request_stream(
 ) -> DataFrame:
     """Score the requests on each served model's topic, and publish one SUCCESS or FAILED record for each.
 
-    ``models`` replaces the catalog's. A micro-batch reads the object table's keys and the row groups of its own
-    images. With ``objects_dir``, it reads just its files from that folder.
+    ``models`` replaces the catalog's. The object table's files are indexed once, and a micro-batch then reads only the
+    small blocks that hold its images. With ``objects_dir``, it reads them from those packs or files instead.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     models = served_models(workspace.table("model_catalog")) if models is None else models
     topics = [messages.INFERENCE_TOPIC_PREFIX + name for name in models]
 
     def score(batch: DataFrame, tx: Transaction) -> None:
+        objects = tx.meanwhile(workspace.objects(objects_dir).indexed, workspace.index_of("image_objects"))
         parsed = _new_requests(workspace, tx, batch, "inference")
         tx.append("quarantine/inference_requests", parsed.where(F.col("input_key").isNull()).select(*batch.columns))
-        results = scoring.score_requests(scoring.requests_of(parsed), workspace.objects(objects_dir), models)
-        tx.append("request_results", results)
-        publish(tx, messages.result_messages(tx.written("request_results")))
+        with scratch_tables(spark) as scratch:
+            results = scoring.score_requests(scoring.requests_of(parsed), objects.result().using(scratch), models)
+            tx.append("request_results", results)
+            publish(tx, messages.result_messages(tx.written("request_results")))
 
     stream = feed.open(workspace, "topic_messages").where(F.col("topic").isin(topics))
     run_stream(workspace, "score", stream, score, feed)
@@ -69,16 +71,23 @@ def prepare_request_stream(
     detector: Detector | None = None,
     threshold: float = preparation.SKIP_THRESHOLD,
     archives_dir: str | None = None,
+    max_message_bytes: int = key_lists.MAX_MESSAGE_BYTES,
 ) -> DataFrame:
     """Prepare the archive that each request names, then publish a train request or mark the job FAILED.
 
-    Equal requests in a micro-batch are prepared once. A request adds to its job's images and replaces those of the
-    same name, so the keys in earlier train requests stay valid.
+    A job shows as RUNNING while it is being prepared, and equal requests in a micro-batch are prepared once. A request
+    adds to its job's images and replaces those of the same name, so the keys in earlier train requests stay valid. A
+    job whose train request would be over ``max_message_bytes`` fails as ``request_too_large``.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     passed = F.col("outcome") == "passed"
 
+    def mark_running(batch: DataFrame, tx: Transaction) -> None:
+        new = messages.parse_requests(workspace.unseen(batch, "preprocess_inbox", *MESSAGE_KEY), "preprocess")
+        workspace.update(tx, "training_jobs", new.select(JOB, F.lit("RUNNING").alias("status")).distinct())
+
     def prepare(batch: DataFrame, tx: Transaction) -> None:
+        archives = tx.meanwhile(workspace.archives(archives_dir).indexed, workspace.index_of("zip_archives"))
         parsed = _new_requests(workspace, tx, batch, "preprocess").fillna(False, "face_based")
         requests = parsed.join(workspace.live_table("training_jobs").select(JOB, "tenant_id"), JOB, "left")
         tx.append("quarantine/preprocess_requests", requests.where(F.col("tenant_id").isNull()).select(*batch.columns))
@@ -86,20 +95,19 @@ def prepare_request_stream(
         orders = requests.where(F.col("missing").isNull()).select(*ORDER).dropna().distinct()
         faces = detector or only_keys(workspace.table("face_boxes"), parsed.where("face_based"), JOB)
         with scratch_tables(spark) as scratch:
-            staged = preparation.stage_orders(orders, workspace.archives(archives_dir), faces, scratch)
+            staged = preparation.stage_orders(orders, archives.result(), faces, scratch)
             tx.append("quarantine/skipped_request_items", preparation.skipped_items(staged))
-            summary = preparation.summarise(staged, threshold)
-            tx.append("prepared_requests", preparation.answer_requests(requests.drop("msg_value"), summary))
+            answers = preparation.answer_requests(requests.drop("msg_value"), preparation.summarise(staged, threshold))
+            tx.append("prepared_requests", key_lists.refuse_too_large(answers, staged, max_message_bytes))
             answers = tx.written("prepared_requests")
-            with_keys = join_splittable(answers.where(passed), preparation.key_lists(staged), ORDER)
-            publish(tx, messages.train_messages(with_keys))
+            publish(tx, key_lists.train_messages(answers.where(passed), staged))
             workspace.update(tx, "training_jobs", _job_changes(tx.read("prepared_requests"), answers))
             latest = answers.where(passed).groupBy(*ORDER, "outcome").agg(F.max("msg_id").alias("revision"))
-            add_images(tx, load_cells(preparation.passed_images(staged, latest, "revision")))
+            add_images(tx, load_cells(preparation.passed_images(staged, latest, "revision"), scratch))
             tx.wait()
 
     stream = feed.open(workspace, "topic_messages").where(messages.is_kind("preprocess"))
-    run_stream(workspace, "prepare", stream, prepare, feed)
+    run_stream(workspace, "prepare", stream, prepare, feed, announce=mark_running)
     answered = workspace.read("prepared_requests")
     return answered.select("msg_id", JOB, "tenant_id", "outcome", "status", *only_if(passed, "n_real", "n_fake"))
 
@@ -129,12 +137,13 @@ def train_request_stream(
     columns = ["msg_id", JOB, "outcome", "n_real", "n_fake", "loss", "accuracy"]
 
     def train(batch: DataFrame, tx: Transaction) -> None:
+        objects = tx.meanwhile(workspace.objects(objects_dir).indexed, workspace.index_of("image_objects"))
         parsed = _new_requests(workspace, tx, batch, "train")
         tx.append("quarantine/train_requests", parsed.where(F.col(JOB).isNull()).select(*batch.columns))
         requests, catalog = training.complete_requests(parsed), workspace.table("model_catalog")
         hopeful = training.may_train(requests, catalog)
         with scratch_tables(spark) as scratch:
-            samples = scratch.keep(training.listed_samples(hopeful, workspace.objects(objects_dir), trainer))
+            samples = scratch.keep(training.listed_samples(hopeful, objects.result().using(scratch), trainer))
             reviewed = scratch.keep(training.review_runs(training.with_list_lengths(requests), samples, catalog))
             bucket, ended = workspace.bucket(MODEL_BUCKET), training.incomplete_requests(parsed)
             for endings in training.train_reviewed(reviewed, samples, fitter, bucket, scratch, workspace.progress_dir):
