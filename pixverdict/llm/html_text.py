@@ -1,18 +1,20 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
 The parser's events cut a page into lines, one per block, without building a tree. Prose has much text per tag and page
-furniture has little. The ratios are smoothed with a Gaussian and split into two clusters, and the region that holds
-most of the upper cluster is the content. Link text, and text that the markup declares as furniture, counts as none.
+furniture has little. The ratios are smoothed with a Gaussian and split into two clusters. Every run of the upper one
+is content, with all blocks inside it and the short ones that its container adds at its ends.
+
+Link text counts as none. What the markup suggests about a line, such as a class ``sidebar`` around it, only weighs its
+ratio against those of the other lines, so a page that lies wholly in such an element loses nothing.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate, compress, count
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,14 +25,15 @@ from pixverdict.llm.rows import on_all_cores
 from pixverdict.llm.words import map_texts
 
 SMOOTHING_SIGMA, SMOOTHING_RADIUS = 1.0, 3
-# The dense text of a region under the page's title counts this many times.
-TITLE_BONUS = 3
-# A nameless sibling continues the best region if it holds at least this share of that region's dense text.
-MIN_SIBLING_SHARE = 0.5
-# A line of a content region with a greater share of link text is a signpost, not prose.
-MAX_LINK_SHARE = 0.8
-# Furniture around a title is taken for the page's wrapper only if it hides this much more than a motto would.
-MIN_WRAPPED_CHARS = 200
+# A page's title has at least the ratio of a paragraph.
+TITLE_RATIO = 150
+# Text that lies loose in a container, in no paragraph, heading or list item, counts for this much.
+LOOSE_TEXT_SHARE = 0.05
+# The weights of a line in an element that looks like furniture, and of one outside a page's declared content.
+FURNITURE_WEIGHT, UNDECLARED_WEIGHT = 0.1, 0.3
+UNTITLED_WRAPPER_SHARE = 0.8
+# A paragraph next to a run continues it if its own ratio is this many times the threshold.
+CONTINUATION = 1.5
 
 # HTML elements, by what they mean for a page's text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -38,9 +41,9 @@ UNSEEN = frozenset("head title script style noscript template svg iframe object
 CONTROLS = frozenset("button label select textarea".split())
 FURNITURE = frozenset("nav header footer aside form menu dialog".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CONTAINERS = frozenset("body main article section div td center".split())
+CONTAINERS = frozenset("body main article div td center".split())
 BLOCKS = (
-    frozenset("p br hr pre blockquote address figure figcaption details summary fieldset hgroup".split())
+    frozenset("p br hr pre blockquote address figure figcaption details summary fieldset hgroup section".split())
     | frozenset("ul ol li dl dt dd table caption tr th".split())
     | FURNITURE
     | HEADINGS
@@ -54,14 +57,21 @@ ENDED_BY = {
     **dict.fromkeys(("td", "th"), {"td", "th", "tr"}),
     "tr": {"tr"},
 }
-# Words by which a class, id or role declares furniture, and words that turn a name into a remark on the layout.
+# Words by which a class or role suggests furniture, and words that turn a name into a remark on the layout.
 FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar search skip
-    header masthead banner footer contentinfo copyright sidebar aside widget complementary related recommended
-    ad ads advert adverts advertisement sponsor sponsored promo share sharing social subscribe newsletter signup login
-    cookie cookies consent notice alert popup modal dialog comment comments reply replies discussion""".split()
+    """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar masthead footer contentinfo
+    copyright sidebar aside widget complementary ad ads advert adverts advertisement sponsor sponsored promo subscribe
+    newsletter signup cookie cookies consent popup modal comment comments replies""".split()
+)
+LAYOUT_WORDS = frozenset("has with without no open closed enabled tag category topic".split())
+# Words that a title may hold too. They, and all words of an id, count only beside those for places and shapes.
+AMBIGUOUS_WORDS = frozenset(
+    "search skip header banner related recommended share sharing social login notice alert dialog reply".split()
+)
+SHAPE_WORDS = frozenset(
+    """top bottom left right main site page global primary user reader area bar block box buttons container form icons
+    links list panel posts articles stories section wrap wrapper""".split()
 )
-LAYOUT_WORDS = frozenset("has with without no open closed tag category".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -70,86 +80,94 @@ _KERNEL = np.exp(-0.5 * (np.arange(-SMOOTHING_RADIUS, SMOOTHING_RADIUS + 1) / SM
 
 @dataclass(eq=False)
 class _Region:
-    """The lines of a container element, and its class. It is ``declared`` inside the page's ``article`` or ``main``."""
+    """The lines of a container element. ``declared`` is the ``article`` or ``main`` that it is, or lies in."""
 
     parent: _Region | None
     tag: str
-    name: str
-    declared: bool
+    declared: _Region | None
     start: int
     stop: int | None = None
 
 
+@dataclass(eq=False)
+class _Furniture:
+    """An element that looks like furniture by its tag or its name, with what was found inside it."""
+
+    parent: _Furniture | None
+    tag: str
+    depth: int = 0
+    n_chars: float = 0
+    n_titles: int = 0
+    is_closed: bool = False
+    weight: float = 1.0
+
+
 class _Open(NamedTuple):
-    """An open element, with what it inherits. ``block`` is the nearest block; ``muted_by`` says why text is void."""
+    """An open element, with what it inherits. ``block`` is the nearest block."""
 
     tag: str
     block: str
     region: _Region
-    muted_by: str | None
+    furniture: _Furniture
+    is_unseen: bool
     in_link: bool
-    number: int = 0
-    parent: _Open | None = None
 
 
 class _Line(NamedTuple):
     text: str
-    link_chars: int
+    plain_chars: int
     n_tags: int
     block: str
     region: _Region
+    furniture: _Furniture
 
+    @property
+    def counted_chars(self) -> float:
+        return self.plain_chars * (LOOSE_TEXT_SHARE if self.block in CONTAINERS else 1)
 
-def _furniture_word(tag: str, attributes: dict[str, str | None]) -> str | None:
-    # What heads a section or a table may be called a header, and its id is often made from its text.
-    is_heading = tag in HEADINGS or tag in ("thead", "tr", "th")
-    keys, harmless = (("class", "role"), {"header"}) if is_heading else (("class", "id", "role"), set())
-    for name in " ".join(attributes.get(key) or "" for key in keys).split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)} - harmless
-        if words & FURNITURE_WORDS and not words & LAYOUT_WORDS:
-            return min(words & FURNITURE_WORDS)
-    return None
-
-
-def _muted_by(tag: str, attributes: dict[str, str | None], parent: _Open, is_wrapper: bool) -> str | None:
-    hidden = "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style") or "")
-    if hidden or tag in UNSEEN or tag in CONTROLS or parent.muted_by == "unseen":
-        return "unseen"
-    is_title = tag in HEADINGS and parent.muted_by == "header" and parent.region.declared
-    if is_title or is_wrapper or tag in ("html", "body", "main"):
-        return None
-    # Some frameworks wrap the whole page in a form.
-    inherited = None if tag == "article" and parent.muted_by == "form" else parent.muted_by
-    if inherited or tag in FURNITURE:
-        return inherited or tag
+    @property
+    def is_signpost(self) -> bool:
+        """Whether this is an entry of a menu: mostly a link, and neither a paragraph nor a heading."""
+        return 2 * self.plain_chars < len(self.text) and self.block != "p" and self.block not in HEADINGS
+
+
+def _names_furniture(name: str, is_id: bool) -> bool:
+    words = {word.lower() for word in _NAME_WORD.findall(name)} - SHAPE_WORDS
+    if words and words <= FURNITURE_WORDS | AMBIGUOUS_WORDS:
+        return True
+    return not is_id and bool(words & FURNITURE_WORDS) and not words & LAYOUT_WORDS
+
+
+def _looks_like_furniture(tag: str, attributes: dict[str, str | None], parent: _Open) -> bool:
+    if tag in FURNITURE:
+        return tag != "header" or not parent.region.declared
     # In a code listing, a class such as "comment" only gives a colour.
-    return _furniture_word(tag, attributes) if attributes and parent.block != "pre" else None
+    if not attributes or tag in ("html", "body", "main") or parent.block == "pre":
+        return False
+    # What heads an article or a table may be called a header, and a heading's id is made from its text.
+    is_heading = tag in HEADINGS or tag in ("thead", "tr", "th")
+    return any(
+        _names_furniture(name, key == "id") and not ((is_heading or parent.region.declared) and "header" in name)
+        for key in (("class", "role") if is_heading else ("class", "id", "role"))
+        for name in (attributes.get(key) or "").split()
+    )
 
 
 class _LineReader(HTMLParser):
-    """Turns a page's parser events into lines. Ill-formed markup ends an element at the first tag that must end it.
+    """Turns a page's parser events into lines. Ill-formed markup ends an element at the first tag that must end it."""
 
-    Elements are numbered as they open, and those among ``wrappers`` are no furniture, whatever they are called.
-    """
-
-    def __init__(self, html: str, wrappers: Container[int] = ()):
+    def __init__(self, html: str):
         super().__init__()
         self.lines: list[_Line] = []
-        self._wrappers, self._numbers = wrappers, count(1)
-        self._title: _Open | None = None
-        self._open = [_Open("", "", _Region(None, "", "", False, 0), None, False)]
+        self.furniture = [_Furniture(None, "")]
+        self._open = [_Open("", "body", _Region(None, "body", None, 0), self.furniture[0], False, False)]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
+        self._outermost: _Furniture | None = None
         self._link_chars = self._n_tags = 0
         self.feed(html)
         self.close()
 
-    def around_title(self) -> Iterator[int]:
-        """The numbers of the elements that hold the last visible ``h1``."""
-        element = self._title
-        while element and (element := element.parent):
-            yield element.number
-
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._end_line()
@@ -163,17 +181,17 @@ class _LineReader(HTMLParser):
         if tag in VOID:
             return
         parent, attributes = self._open[-1], dict(attrs)
-        region = parent.region
+        region, furniture = parent.region, parent.furniture
         if tag in CONTAINERS and region.tag != "article":
-            declared = region.declared or tag in ("article", "main")
-            region = _Region(region, tag, attributes.get("class") or "", declared, len(self.lines))
+            region = _Region(region, tag, region.declared, len(self.lines))
+            region.declared = region if tag in ("article", "main") else region.declared
+        if _looks_like_furniture(tag, attributes, parent):
+            self.furniture.append(furniture := _Furniture(furniture, tag, furniture.depth + 1))
+        hidden = "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style") or "") is not None
+        is_unseen = parent.is_unseen or hidden or tag in UNSEEN or tag in CONTROLS
         block, in_link = tag if tag in BLOCKS else parent.block, parent.in_link or (tag == "a" and "href" in attributes)
-        number = next(self._numbers)
-        muted_by = _muted_by(tag, attributes, parent, number in self._wrappers)
-        self._open.append(_Open(tag, block, region, muted_by, in_link, number, parent))
+        self._open.append(_Open(tag, block, region, furniture, is_unseen, in_link))
         self._n_open[tag] += 1
-        if tag == "h1" and muted_by != "unseen":
-            self._title = self._open[-1]
 
     def handle_endtag(self, tag: str) -> None:
         self._n_tags += 1
@@ -183,9 +201,11 @@ class _LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        if not element.muted_by:
+        if not element.is_unseen:
             self._pieces.append(data)
             self._link_chars += len(" ".join(data.split())) if element.in_link else 0
+            if not data.isspace() and (not self._outermost or element.furniture.depth < self._outermost.depth):
+                self._outermost = element.furniture
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Skip ``<![...]>`` as browsers do; the base class raises on keywords that it does not know."""
@@ -206,13 +226,34 @@ class _LineReader(HTMLParser):
             self._n_open[ended.tag] -= 1
             if ended.region is not self._open[-1].region:
                 ended.region.stop = len(self.lines)
+            if ended.furniture is not self._open[-1].furniture:
+                ended.furniture.is_closed = ended.tag == tag
 
     def _end_line(self) -> None:
         text, element = " ".join("".join(self._pieces).split()), self._open[-1]
         self._pieces.clear()
         if text or self._n_tags:
-            self.lines.append(_Line(text, self._link_chars, self._n_tags, element.block, element.region))
-            self._link_chars = self._n_tags = 0
+            plain_chars, furniture = max(len(text) - self._link_chars, 0), self._outermost or element.furniture
+            self.lines.append(_Line(text, plain_chars, self._n_tags, element.block, element.region, furniture))
+            furniture.n_chars += self.lines[-1].counted_chars
+            furniture.n_titles += bool(text) and element.block == "h1"
+            self._link_chars, self._n_tags, self._outermost = 0, 0, None
+
+
+def _weigh_furniture(page: _Furniture, *elements: _Furniture) -> None:
+    """Set the weights of elements that come in the order of their start tags.
+
+    A closed ``nav``, ``footer`` and the like is what it says. Any other may only wrap the page, as some frameworks'
+    forms do: it weighs in full if it holds a title and most of the text, or nearly all of an untitled page.
+    """
+    certain = {element for element in elements if element.tag in FURNITURE - {"form"} and element.is_closed}
+    for element in (element for element in reversed(elements) if element not in certain):
+        element.parent.n_chars += element.n_chars
+        element.parent.n_titles += element.n_titles
+    for element in elements:
+        share = element.n_chars / (page.n_chars or 1)
+        is_wrapper = share > 0.5 if element.n_titles else share > UNTITLED_WRAPPER_SHARE and not page.n_titles
+        element.weight = element.parent.weight * (0 if element in certain else 1 if is_wrapper else FURNITURE_WEIGHT)
 
 
 def smoothed(ratios: np.ndarray) -> np.ndarray:
@@ -226,77 +267,62 @@ def cluster_threshold(values: np.ndarray) -> float:
     return sums[best] / sizes[best] / 2
 
 
-def _dense_lines(lines: list[_Line]) -> list[int]:
-    """The lines of the upper cluster. Ratios are taken on a log scale, lest one long paragraph be its only member."""
-    ratios = np.log1p([max(len(line.text) - line.link_chars, 0) / max(line.n_tags, 1) for line in lines])
-    density = smoothed(ratios)
-    return np.flatnonzero((ratios > 0) & (density >= cluster_threshold(density))).tolist()
-
-
-def _dense_regions(lines: list[_Line]) -> dict[_Region, list[int]]:
-    """The dense lines by their region. Where some lie in an ``article`` or ``main``, only those count."""
-    texts_before, members = [0, *accumulate(bool(line.text) for line in lines)], {}
-    for number in _dense_lines(lines):
-        region = lines[number].region
-        # A container around a single block is a paragraph of its parent.
-        if texts_before[region.stop] - texts_before[region.start] == 1 and region.tag in ("div", "td"):
-            region = region.parent
-        members.setdefault(region, []).append(number)
-    return {region: own for region, own in members.items() if region.declared} or members
-
-
-def _extent(region: _Region, dense: list[int], lines: list[_Line]) -> slice:
-    """A region's lines, short ones included, with the headings just before it. Of the body, only the dense run."""
-
-    def leads_in(line: _Line) -> bool:
-        return line.region is region or (line.region is region.parent and (line.block in HEADINGS or not line.text))
-
-    start, stop = (dense[0], dense[-1] + 1) if region.tag in ("", "body") else (region.start, region.stop)
-    while stop < len(lines) and lines[stop].region is region:
-        stop += 1
-    while start and region.tag != "article" and leads_in(lines[start - 1]):
-        start -= 1
-    return slice(start, stop)
+def _ratio(line: _Line) -> float:
+    return max(line.counted_chars / max(line.n_tags, 1), TITLE_RATIO if line.block == "h1" and line.text else 0)
 
 
-def _content(lines: list[_Line]) -> list[_Line]:
-    """The region with the most dense text, and those of its siblings that look like further parts of it."""
-    members = _dense_regions(lines) if lines else {}
-    if not members:
-        return []
-    extents = {region: _extent(region, own, lines) for region, own in members.items()}
-    weights = {region: sum(len(lines[n].text) - lines[n].link_chars for n in own) for region, own in members.items()}
-    is_title = np.array([line.block == "h1" and line.text != "" for line in lines])
-    best = max(members, key=lambda region: weights[region] * (TITLE_BONUS if is_title[extents[region]].any() else 1))
-    chosen = np.zeros(len(lines), bool)
-    for region, extent in extents.items():
-        if (region.parent, region.tag, region.name) == (best.parent, best.tag, best.name):
-            is_part = region.tag == "section" or (region.tag == "div" and region.name != "")
-            chosen[extent] |= is_part or weights[region] >= MIN_SIBLING_SHARE * weights[best]
-    return list(compress(lines, chosen))
+def _weights(lines: list[_Line]) -> np.ndarray:
+    """How much each line's ratio counts, such that the most trusted text counts in full."""
+    weights = np.array([line.furniture.weight if line.text else 0 for line in lines], float)
+    is_declared = np.array([line.region.declared is not None for line in lines])
+    if (weights[is_declared] == weights.max()).any():
+        weights[~is_declared] *= UNDECLARED_WEIGHT
+    most = weights[[line.plain_chars > 0 for line in lines]].max(initial=0)
+    return np.minimum(weights / most, 1) if most else weights
 
 
-def _prose(lines: list[_Line]) -> str:
-    def is_prose(line: _Line) -> bool:
-        return line.block in HEADINGS or line.link_chars <= MAX_LINK_SHARE * len(line.text)
-
-    return "\n".join(line.text for line in _content(lines) if line.text and is_prose(line))
+def _grown(lines: list[_Line], is_dense: np.ndarray, continues: np.ndarray) -> np.ndarray:
+    """The dense lines with all between and around them up to a menu: in their container, or while prose goes on."""
+    chosen, n_signposts = is_dense.copy(), np.cumsum([line.is_signpost for line in lines])
+    dense, n_texts = np.flatnonzero(is_dense).tolist(), np.cumsum([0, *(bool(line.text) for line in lines)])
+    for before, after in pairwise(dense):
+        if lines[before].region is lines[after].region or n_signposts[before] == n_signposts[after]:
+            chosen[before:after] = True
+    for article in {lines[number].region for number in dense if lines[number].region.tag == "article"}:
+        chosen[article.start : article.stop] = True
+    for number in dense:
+        region = lines[number].region.declared or lines[number].region
+        # A container around a single block is a paragraph of its parent.
+        if n_texts[region.stop] - n_texts[region.start] == 1 and region.tag in ("div", "td"):
+            region = region.parent
+        for outward in (range(number - 1, -1, -1), range(number + 1, len(lines))):
+            for other in outward:
+                line = lines[other]
+                is_inside = line.region is region if region.tag == "body" else region.start <= other < region.stop
+                if chosen[other] or line.is_signpost or not (is_inside or continues[other] or not line.text):
+                    break
+                chosen[other] = True
+    return chosen
 
 
 def extract_text(html: str) -> str:
-    """The content blocks of one page in their order, one per line, with white space inside them as single spaces.
-
-    A whole page may lie in what looks like furniture, such as a form or ``<div class="content-sidebar-wrap">``. So if
-    neither a title nor declared content is left, the page is read again with the elements around its title trusted.
-    That reading counts if it finds far more text.
-    """
+    """The content blocks of one page in their order, one per line, with white space inside them as single spaces."""
     page = _LineReader(html)
-    text = _prose(page.lines)
-    is_anchored = any(line.text and (line.block == "h1" or line.region.declared) for line in page.lines)
-    if is_anchored or not (wrappers := set(page.around_title())):
-        return text
-    unwrapped = _prose(_LineReader(html, wrappers).lines)
-    return unwrapped if len(unwrapped) > 2 * len(text) + MIN_WRAPPED_CHARS else text
+    if not any(line.text for line in page.lines):
+        return ""
+    _weigh_furniture(*page.furniture)
+    lines, weights = page.lines, _weights(page.lines)
+    # On a log scale, lest one long paragraph be the upper cluster's only member.
+    ratios = np.log1p(list(map(_ratio, lines))) * weights
+    if not ratios.any():
+        return ""
+    density = smoothed(ratios)
+    threshold = cluster_threshold(density[ratios > 0])
+    # Furniture amid prose would be lifted by its neighbours, so what it gets from them is weighed too.
+    is_dense = (ratios > 0) & (density * weights >= threshold)
+    is_marked_up = np.array([line.block not in CONTAINERS for line in lines])
+    chosen = _grown(lines, is_dense, is_marked_up & (ratios >= CONTINUATION * threshold))
+    return "\n".join(line.text for line in compress(lines, chosen & (is_dense | (weights > UNDECLARED_WEIGHT))))
 
 
 def main_text(html: Column | str = "html") -> Column:
@@ -307,7 +333,7 @@ def main_text(html: Column | str = "html") -> Column:
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Each row's ``page_id``, ``url`` and main ``text``, without a shuffle.
 
-    Broken markup never raises, and no page is cut for its length or depth. Of equally dense regions the first counts.
+    Broken markup never raises, and no page is cut for its length or depth. Equally dense regions are all kept.
     Null ids and URLs pass through, repeated rows stay, other columns are ignored, and no rows give no rows.
     """
     return on_all_cores(pages.select("page_id", "url", "html")).select("page_id", "url", main_text().alias("text"))

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from pixverdict.llm import html_text
 from pixverdict.llm.html_text import cluster_threshold, extract_pages, extract_text, smoothed
 from pixverdict.llm.jobs import extract_main_text
 from pixverdict.sources.tables import small_table
@@ -17,6 +18,7 @@ from tests.llm.corpus import prose, table_rows, with_clashing_columns
 A, B, REMARK = prose(1, 60), prose(2, 45), prose(3, 25)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
 STORY = f"<h1>Title</h1><p>{A}</p><p>Yes.</p><p>{B}</p>"
+NOTICE = "<p>We have changed our terms of service, and ask you to read them at your leisure.</p>"
 
 LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{MENU}</nav><main><article>{STORY}</article></main><aside>{A}</aside>",
@@ -27,17 +29,17 @@ LAYOUTS = {
     "breaks": f"<div>{MENU}</div><div><h2>Title</h2>{A}<br><br>Yes.<br/>{B}</div>",
     "divs": f"<div>{MENU}</div><div><div>Title</div><div>{A}</div><div>Yes.</div><div>{B}</div></div><div>Top</div>",
     "title apart": f"<div>{MENU}</div><div><h1>Title</h1><div><p>{A}<p>Yes.<p>{B}</div></div>",
-    "coded names": f'<div class="x1"><p>{REMARK}</div><div class="x2">{STORY}</div><div class="x3"><p>{A}<p>{A}</div>',
+    "coded names": f"<div class=x1>{MENU}{NOTICE}{MENU}</div><div class=x2>{STORY}</div><div class=x3>{REMARK}</div>",
     "sections": f"<div>{MENU}</div><div><section><h1>Title</h1><p>{A}</section><section><p>Yes.<p>{B}</section></div>",
-    "wrapped": f"<div><h1>Title</h1><div><p>{A}</div><div><p>Yes.</div><div><p>{B}</div></div><div><p>{REMARK}</div>",
+    "wrapped": f"<div><h1>Title</h1><div><p>{A}</div><div><p>Yes.</div><div><p>{B}</div></div><div>{REMARK}</div>",
     "in a form": f"<form><label>Find</label><input> Search us<article>{STORY}</article><button>Send</button></form>",
     "all a form": f"<form id=page><nav>{MENU}</nav><div>{STORY}</div><form>Join us</form></form>",
     "named wrapper": f"<div class=content-sidebar-wrap><div>{STORY}</div><div class=sidebar>{A} {A}</div></div>Top",
     "named article": f'<article class="post comments-enabled">{STORY}<div class=comments>{REMARK}</div></article>',
     "open header": f"<header><div class=masthead><h1>Site</h1></div><div>{STORY}</div><footer>{REMARK}</footer>",
     "interrupted": (
-        f"<article><header><h1><a href=/>Title</a></h1>By us</header><p>{A}<p class=ad>{REMARK}<p>Yes.<p hidden>No."
-        f"<script>x = '</p>'</script><p><a href=/next>Read this next</a></p><form>Join</form><p>{B}</p>"
+        f"<article><header><h1><a href=/>Title</a></h1></header><p>{A}<p class=ad>{REMARK}<p>Yes.<p hidden>No."
+        f"<script>x = '</p>'</script><nav><a href=/next>Read this next</a></nav><form>Join</form><p>{B}</p>"
         f"<section id=comments><article><p>{REMARK}</article></section></article>"
     ),
 }
@@ -49,6 +51,47 @@ def test_the_story_is_all_that_is_left(layout):
     assert extract_text(page) == f"Title\n{A}\nYes.\n{B}"
 
 
+SECTIONS = "".join(
+    f'<section id="{name}"><h2>On {name}</h2><p>{text}</p></section>'
+    for name, text in {"binary-search": A, "related-work": B, "discussion": "None."}.items()
+)
+WHOLE_ARTICLES = {
+    "lead and body": f'<main><div class=lead><h1>Title</h1><p>{B}</div><div class=text>{f"<p>{A}" * 9}</div></main>',
+    "lead without title": f'<div class=lead><p>{B}</div><div class=text>{f"<p>{A}" * 9}</div><div><p>{B}</div>',
+    "named sections": f"<article><h1>Title</h1>{SECTIONS}</article>",
+    "bare sections": f"<h1>Title</h1>{SECTIONS}",
+    "topic class": f'<article class="post topic-social">{STORY}</article>',
+    "links": f"<div>{STORY}<ul><li><a href=/1>One</a></ul><p>{A}<p>See <a href=/r>the full report of it</a>.</div>",
+    "standfirst": f"<article><header><h1>Title</h1><p>{REMARK}</p>By us</header><p>{A}</article>",
+    **{f"form of {n}": f"<form><div><h1>Title</h1><p>{A[:n].strip()}</div></form>" for n in (5, 190, 210)},
+    "untitled form": f"<form><div><h2>Title</h2><p>{A}<p>{B}</div></form>",
+    "all in a widget": f"<div class=widget><h2>Title</h2><p>{A}<p>{B}</div>",
+}
+
+
+@pytest.mark.parametrize("layout", WHOLE_ARTICLES)
+def test_an_article_comes_back_whole(layout):
+    blocks = re.split("<[^>]*>", re.sub("</?a( [^>]*)?>", "", WHOLE_ARTICLES[layout]))
+    page = f"<body><div>{MENU}</div>{WHOLE_ARTICLES[layout]}<div>{MENU}Since 1999</div>"
+    assert extract_text(page) == "\n".join(filter(None, blocks))
+
+
+def test_comments_stay_out_even_where_they_outweigh_the_article():
+    assert extract_text(f'<div>{STORY}</div><div id=comments>{f"<p>{A}" * 30}</div>') == f"Title\n{A}\nYes.\n{B}"
+
+
+def test_the_pages_give_the_same_text_without_their_telling_tags_and_names(data_dir):
+    for page in (row["html"] for row in table_rows(data_dir, "pages")):
+        neutral = re.sub(r"<(/?)(?:nav|article|footer|div)\b[^>]*>", r"<\1div>", page)
+        assert extract_text(neutral) == extract_text(page)
+
+
+@pytest.mark.parametrize(("step", "skipped"), [("smoothed", lambda ratios: ratios), ("cluster_threshold", lambda _: 0)])
+def test_a_lone_notice_gets_in_without_smoothing_or_clustering(monkeypatch, step, skipped):
+    monkeypatch.setattr(html_text, step, skipped)
+    assert "terms of service" in extract_text(LAYOUTS["coded names"])
+
+
 def test_references_are_decoded_and_white_space_is_one_space():
     page = "<p> Fish &amp;\n\t<b>chi</b>ps&nbsp; &#x1F600; &lt;p&gt; </p><ul><li>one<li>two</ul>"
     assert extract_text(page) == "Fish & chips 😀 <p>\none\ntwo"
