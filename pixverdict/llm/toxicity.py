@@ -145,8 +145,8 @@ def counterfactuals(text: Column | str, identity_terms: Sequence[Sequence[str]]
     return map_texts(of_texts, text, "array<string>")
 
 
-def _telling_terms(examples: DataFrame, n_clean: int, n_toxic: int, max_terms: int) -> pa.Table:
-    """The terms that most clearly occur in more toxic texts than clean ones, with the log ratio of the two rates."""
+def _telling_terms(examples: DataFrame, n_clean: int, n_toxic: int) -> pa.Table:
+    """All terms that clearly occur in more toxic texts than clean ones, with the log ratio of the two rates."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -166,7 +166,7 @@ def _telling_terms(examples: DataFrame, n_clean: int, n_toxic: int, max_terms: i
     ratio = F.log((toxic / n_toxic + 1 / n_clean) / ((clean + 1) / n_clean))
     terms = counts.groupBy("term").agg(evidence.alias("evidence"), ratio.alias("ratio"))
     telling = terms.where((F.col("ratio") > 0) & (F.col("evidence") >= MIN_EVIDENCE))
-    return telling.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
+    return telling.orderBy(F.desc("evidence"), "term").toArrow()
 
 
 def _fit(
@@ -195,13 +195,12 @@ def fit_toxicity(
     fairness: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = 10_000,
-    max_terms: int = 2_000,
 ) -> ToxicityModel:
     """Learn from ``labels`` of ``(doc_id, label)``, where 1 is toxic, and the texts of these documents.
 
-    The model is fitted on a sample of at most ``max_examples`` labelled rows, up to half from either class, and has at
-    most ``max_terms`` terms. ``fairness`` weighs the penalty on swapped identity terms; 0 turns it off. Null and
-    contradictory labels are ignored. Without an example of both classes, every text scores 0.5.
+    The model is fitted on a sample of at most ``max_examples`` labelled rows, up to half from either class, and has
+    every telling term of that sample. ``fairness`` weighs the penalty on swapped identity terms; 0 turns it off. Null
+    and contradictory labels are ignored. Without an example of both classes, every text scores 0.5.
     """
     ship_package(docs.sparkSession)
     with scratch_tables(docs.sparkSession) as scratch:
@@ -209,7 +208,7 @@ def fit_toxicity(
         n_clean, n_toxic = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
         if not (n_clean and n_toxic):
             return ToxicityModel(pa.array([], pa.string()), np.zeros(0), 0.0)
-        telling = _telling_terms(examples, n_clean, n_toxic, max_terms)
+        telling = _telling_terms(examples, n_clean, n_toxic)
         terms = telling["term"].combine_chunks()
 
         def features(text: str) -> Column:

@@ -1,6 +1,7 @@
 """The insults and the biased labels here are made up for the tests."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -82,3 +83,10 @@ def test_one_class_or_no_telling_term_teaches_nothing(spark):
     for labels in ([(1, 1), (2, None)], [(1, 1), (2, 0)]):
         model = fit_toxicity(docs, small_table(spark, labels, "doc_id long, label int"))
         assert list(scores(spark, model, ["dunce", ""])) == [0.5, 0.5]
+
+
+def test_every_telling_term_is_kept(spark):
+    slurs = ["".join(letters) for letters in product("bcdfghjklmnpqrs", repeat=3)]
+    docs = documents(spark, [(n, " ".join(slurs) if n % 2 else prose(n, 50)) for n in range(60)])
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS label")
+    assert len(slurs) > 3000 and set(slurs) <= set(fit_toxicity(docs, labels).terms.to_pylist())
