@@ -11,7 +11,8 @@ import json
 import math
 import string
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from collections import Counter
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,6 +36,8 @@ _PLACE_BITS = 31
 NO_LANGUAGE = "und"
 # A histogram of n draws over k bins strays from its source by about (k - 1) / (8 n ln 2) bits.
 NOISE_PER_BIN = 1 / (8 * math.log(2))
+# The ISO 639 code for several languages.
+POOLED_LANGUAGES = "mul"
 
 
 @dataclass(frozen=True)
@@ -196,7 +199,8 @@ def profile_documents(docs: DataFrame, vocabulary: set[str], rules: Rules = Rule
 def language_references(profiles: DataFrame, words: dict[str, list[str]], rules: Rules = Rules()) -> list[Reference]:
     """What each language looks like in all its documents that pass the base rules.
 
-    Class shares are exact medians, to four places, so that even a large minority of junk does not shift them.
+    Class shares are exact medians, to four places, so that even a large minority of junk does not shift them. If no
+    language has enough documents, all are pooled into one reference, so that even a tiny corpus is judged.
     """
     sound = profiles.where(~F.col("base_failed") & (F.col("n_words") > 0))
     medians = F.array([F.median(F.round(F.col("classes")[k] / F.col("n_chars"), 4)) for k in range(N_CLASSES)])
@@ -210,7 +214,12 @@ def language_references(profiles: DataFrame, words: dict[str, list[str]], rules:
             counts = [uses.get((lang, word), 0) for word in words.get(lang, [])]
             word_shares = [count / n_words for count in (*counts, n_words - sum(counts))]
             references.append(Reference(lang, [x / sum(shares) for x in shares], words.get(lang, []), word_shares))
-    return references
+    if references or not totals or rules.min_reference_documents <= 1:
+        return references
+    pooled_uses = sum((Counter({word: n}) for (_, word), n in sorted(uses.items())), Counter())
+    pooled_words = {POOLED_LANGUAGES: sorted(word for word, _ in pooled_uses.most_common(rules.common_words))}
+    pooled = profiles.withColumn("lang", F.lit(POOLED_LANGUAGES))
+    return language_references(pooled, pooled_words, replace(rules, min_reference_documents=1))
 
 
 def judge_profiles(profiles: DataFrame, references: list[Reference], rules: Rules = Rules()) -> DataFrame:

@@ -79,6 +79,12 @@ def test_each_histogram_rejects_its_kind_of_junk_even_if_that_is_a_third_of_the_
     assert found[-4]["word_distance"] is None
 
 
+@pytest.mark.parametrize("size", [9, 10])
+def test_junk_is_rejected_however_few_documents_there_are(spark, size):
+    corpus = [(n, prose(n, 200)) for n in range(1, size)] + [(0, prose(0, 200).replace(" ", "### "))]
+    assert apply_quality_rules(documents(spark, corpus)).where("NOT kept").select("doc_id").collect() == [(0,)]
+
+
 def test_the_distance_has_its_known_values(spark):
     cases = [([2, 6], [0.25, 0.75]), ([8, 0], [0.0, 1.0]), ([8, 0], [0.5, 0.5])]
     distances = spark.range(1).select(*(js_distance(F.lit(counts), F.lit(8), F.lit(q)) for counts, q in cases))
