@@ -69,16 +69,19 @@ class Verifier:
     shingle_words: int
     percent: int
 
-    def links(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """Links ``(a, b)`` that connect the groups of all similar members of a crowd, unless both are in its core.
+    def screen(self, members: DataFrame) -> DataFrame:
+        """The tiles of some crowds, without the members that can be similar to nobody there.
 
         A member is a ``node`` in a ``crowd``, with ``in_core``, its ``n_shingles`` and ``parities``, and the ``group``
-        of the nodes to which it is known to be connected. ``texts`` has the ``text`` of each node.
+        of the nodes to which it is known to be connected.
         """
         tiles = _tiles(members)
-        hopeful = _map_tiles(tiles, self._screen, tiles.schema.toNullable().toDDL())
+        return _map_tiles(tiles, self._screen, tiles.schema.toNullable().toDDL())
+
+    def links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
+        """Links ``(a, b)`` that connect the groups of a tile's similar members. ``texts`` has each node's ``text``."""
         # Compressed, the texts may look small enough to be broadcast.
-        return _map_tiles(join_splittable(hopeful, texts.hint("merge"), "node"), self._confirm, "a long, b long")
+        return _map_tiles(join_splittable(tiles, texts.hint("merge"), "node"), self._confirm, "a long, b long")
 
     def _is_close(self, n_different: np.ndarray, n_together: np.ndarray) -> np.ndarray:
         return (100 + self.percent) * n_different <= (100 - self.percent) * n_together

@@ -4,9 +4,9 @@ A document gets two small collections of *half keys*, each of a few minhashes. E
 collection is its key in one hash table, so m * m tables cost only 2 * m half keys. Documents that share a key are
 candidates, and candidates are linked only if their full sets of shingles are similar enough.
 
-Copies of a text are one *node*. A bucket's least node is its *pivot*, and all buckets of a pivot make up its *crowd*,
-so every two candidates meet in some crowd. Each node is first compared with just its least pivot, which settles a
-large group of near copies in linear time. What remains unconnected in a crowd is then compared in full.
+Copies of a text are one *node*. Each node is first compared with just one candidate, its *pivot*, which makes a large
+set of near copies one *group* in linear time. Groups then take the place of nodes in the tables. The largest group in a
+bucket is the core of a *crowd* that the others join, so every two candidates that are still apart meet in some crowd.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixverdict.llm.components import connected_components
+from pixverdict.llm.components import connected_components, star_links
 from pixverdict.llm.crowds import Verifier
 from pixverdict.llm.hashing import chained
 from pixverdict.llm.rows import texts_of
@@ -33,6 +33,7 @@ from pixverdict.sources.scratch import Scratch, checkpointed, scratch_tables
 SHINGLE_WORDS, MIN_PERCENT = 5, 80
 # The shingles of this much text stay in the processor's cache while all minhashes are taken.
 SKETCH_BYTES = MIB
+LINKS_PER_TASK = 1 << 20
 
 _SKETCH = "n_shingles long, halves array<long>, parities binary"
 
@@ -81,59 +82,87 @@ def _sketched(texts: DataFrame, shingle_words: int, bands: TensoredBands) -> Dat
     return named.mapInArrow(sketch, f"{named.drop('text').schema.toNullable().toDDL()}, {_SKETCH}")
 
 
-def _table_keys(nodes: DataFrame, bands: TensoredBands, scratch: Scratch) -> DataFrame:
-    """Each ``node`` with those of its table keys that another node may have too.
-
-    That takes both halves to be shared, so the others are never paired. Half keys that the very same nodes share would
-    give the same buckets over and over, so each is renamed after its holders.
-    """
+def _shared_halves(nodes: DataFrame, bands: TensoredBands, scratch: Scratch) -> DataFrame:
+    """The half keys that several nodes have, each with its least holder as ``name``. No other is in a shared key."""
     halves = nodes.select("node", F.posexplode("halves").alias("place", "half"))
-    holders = halves.groupBy("half").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("name"))
+    holders = halves.groupBy("half").agg(F.count("*").alias("n"), F.min("node").alias("name"))
     shared = join_splittable(halves, scratch.keep(holders.where("n > 1").drop("n")), "half")
-    is_first = F.col("place") < bands.halves
-    first, second = (F.collect_set(F.when(side, F.col("name"))) for side in (is_first, ~is_first))
-    collections = shared.groupBy("node").agg(first.alias("first"), second.alias("second"))
-    pairs = scratch.keep(collections.where((F.size("first") > 0) & (F.size("second") > 0)))
+    return shared.select("node", (F.col("place") < bands.halves).alias("is_first"), "half", "name")
+
+
+def _collections(named: DataFrame, *owner: str) -> DataFrame:
+    """The names in the ``first`` and ``second`` collection of each node that has some in both.
+
+    Naming half keys after a holder only merges buckets, and spares near copies the same bucket in hundreds of tables.
+    """
+    first, second = (F.collect_set(F.when(side, F.col("name"))) for side in (F.col("is_first"), ~F.col("is_first")))
+    collections = named.groupBy(*owner).agg(first.alias("first"), second.alias("second"))
+    return collections.where((F.size("first") > 0) & (F.size("second") > 0))
+
+
+def _around_pivots(candidates: DataFrame) -> DataFrame:
+    """Each node in the core of its pivot's crowd, where it meets nobody else."""
+    led = candidates.where("pivot < node").selectExpr("pivot AS crowd", "node")
+    members = led.unionByName(led.selectExpr("crowd", "crowd AS node").distinct())
+    return members.withColumn("in_core", F.col("node") != F.col("crowd")).join(candidates, "node")
+
+
+def _table_keys(shared: DataFrame, candidates: DataFrame, scratch: Scratch) -> DataFrame:
+    """The table keys of each ``holder``, a group with its size, whose halves both occur in some other group too."""
+    holders = candidates.groupBy("group").agg(F.struct(F.count("*").alias("size"), "group").alias("holder"))
+    owners = join_splittable(candidates, holders, "group").select("node", "holder")
+    held = scratch.keep(shared.drop("name").join(owners, "node"))
+    ends = held.groupBy("half").agg(F.min("holder").alias("smallest"), F.max("holder").alias("largest"))
+    names = ends.where("smallest != largest").selectExpr("half", "largest.group AS name")
+    pairs = _collections(join_splittable(held, names, "half"), "node", "holder")
     for collection in ("first", "second"):
         pairs = pairs.withColumn(collection, F.explode(collection))
-    return pairs.select("node", F.xxhash64("first", "second").alias("key"))
+    return pairs.select("holder", F.xxhash64("first", "second").alias("key")).distinct()
 
 
-def _crowds(keys: DataFrame) -> DataFrame:
-    """Each ``node`` that shares a bucket, once for each ``crowd`` that it is in."""
-    buckets = keys.groupBy("key").agg(F.min("node").alias("crowd"), F.count("*").alias("n")).where("n > 1")
-    return join_splittable(keys, buckets.hint("merge"), "key").select("crowd", "node").distinct()
+def _around_cores(keys: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The members of all groups that share a bucket, in the crowd of the largest one."""
+    buckets = keys.groupBy("key").agg(F.max("holder")["group"].alias("crowd"), F.count("*").alias("n"))
+    crowds = join_splittable(keys, buckets.where("n > 1"), "key").select("crowd", "holder.group").distinct()
+    return join_splittable(candidates, crowds, "group").withColumn("in_core", F.col("group") == F.col("crowd"))
 
 
-def _around_least_pivots(crowds: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each node in the core of its first crowd, where it meets only the pivot."""
-    firsts = crowds.groupBy("node").agg(F.min("crowd").alias("crowd")).where("crowd < node")
-    members = firsts.unionByName(firsts.selectExpr("crowd", "crowd AS node").distinct())
-    return members.withColumn("in_core", F.col("node") != F.col("crowd")).join(candidates, "node")
+def _texts_of(nodes: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each node's ``text``, from a row with its ``doc_id``. Ids are short, so few texts are found without a shuffle."""
+    ids = scratch.keep(nodes.select(F.xxhash64("doc_id").alias("id")).distinct())
+    found = join_splittable(texts.select(F.xxhash64("doc_id").alias("id"), "text"), ids, "id", "left_semi")
+    distinct = found.select(_text_digest(), "text").dropDuplicates(["digest"])
+    return distinct.join(nodes.select("digest", "node"), "digest").drop("digest")
+
+
+def _as_stars(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Links that connect the same nodes, with the chains within each bounded share made stars, which saves passes."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            yield pa.record_batch(list(star_links(*map(np.asarray, pa.concat_batches(held).columns))), ["a", "b"])
+
+    links, seen = scratch.measure(links, n_links=F.count("*"))
+    return links.repartition(seen["n_links"] // LINKS_PER_TASK + 1, "a").mapInArrow(contract, "a long, b long")
+
 
+def _linked(nodes: DataFrame, texts: DataFrame, shared: DataFrame, verifier: Verifier, scratch: Scratch) -> DataFrame:
+    """Each ``node`` that may have candidates, with the least ``doc_id`` that confirmed links lead to as ``first``."""
 
-def _still_divided(crowds: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The members of the crowds that span several groups, with the largest group as the core."""
-    members = crowds.join(candidates.select("node", "group"), "node")
-    shares = members.groupBy("crowd", "group").count()
-    largest = F.max(F.struct("count", "group"))["group"]
-    cores = shares.groupBy("crowd").agg(largest.alias("core"), F.count("*").alias("n"))
-    divided = join_splittable(crowds, cores.where("n > 1"), "crowd").join(candidates, "node")
-    return divided.withColumn("in_core", F.col("group") == F.col("core"))
-
-
-def _linked(nodes: DataFrame, texts: DataFrame, bands: TensoredBands, verifier: Verifier, scratch: Scratch) -> DataFrame:
-    """Each ``node`` that has candidates, with the least ``doc_id`` that confirmed links lead to as ``first``."""
-    crowds = scratch.keep(_crowds(_table_keys(nodes, bands, scratch)))
-    candidates = nodes.drop("halves").join(crowds.select("node").distinct(), "node", "left_semi")
-    candidates = scratch.keep(candidates.withColumn("group", F.col("node")))
-    row = F.struct("digest", "doc_id").alias("row")
-    found = join_splittable(texts.select(_text_digest(), "*").select(row, "text"), candidates.select(row, "node"), "row")
-    texts = scratch.keep(found.drop("row").dropDuplicates(["node"]))
-    for members in (_around_least_pivots, _still_divided):
-        leaders = connected_components(verifier.links(scratch.keep(members(crowds, candidates)), texts), scratch)
+    def regrouped(candidates: DataFrame, members: DataFrame) -> DataFrame:
+        tiles = scratch.keep(verifier.screen(scratch.keep(members)))
+        wanted = candidates.join(tiles.select("node").distinct(), "node", "left_semi")
+        links = verifier.links(tiles, _texts_of(wanted, texts, scratch))
+        leaders = connected_components(_as_stars(links, scratch), scratch)
         led = join_splittable(candidates, leaders.withColumnRenamed("node", "group"), "group", "left")
-        candidates = scratch.keep(led.withColumn("group", F.coalesce("leader", "group")).drop("leader"))
+        return scratch.keep(led.withColumn("group", F.coalesce("leader", "group")).drop("leader"))
+
+    pivot = F.array_min(F.array_intersect("first", "second")).alias("pivot")
+    alone = _collections(shared, "node").select("node", F.col("node").alias("group"), pivot)
+    candidates = scratch.keep(nodes.drop("halves").join(alone, "node"))
+    candidates = regrouped(candidates, _around_pivots(candidates))
+    keys = scratch.keep(_table_keys(shared, candidates, scratch))
+    candidates = regrouped(candidates, _around_cores(keys, candidates))
     firsts = candidates.groupBy("group").agg(F.min("doc_id").alias("first"))
     return join_splittable(candidates, firsts, "group").select("node", "first")
 
@@ -160,7 +189,8 @@ def similar_groups(
         sketch = (F.first(name).alias(name) for name in ("n_shingles", "halves", "parities"))
         copies = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *sketch)
         nodes = scratch.keep(copies.withColumn("node", F.monotonically_increasing_id()))
-        linked = _linked(nodes, texts, bands, Verifier(shingle_words, min_percent), scratch)
+        shared = scratch.keep(_shared_halves(nodes, bands, scratch))
+        linked = _linked(nodes, texts, shared, Verifier(shingle_words, min_percent), scratch)
         firsts = nodes.join(linked, "node", "left").select("digest", F.coalesce("first", "doc_id").alias("first"))
         component = F.coalesce("first", "doc_id")
         report = join_splittable(rows, firsts, "digest", "left").select(
