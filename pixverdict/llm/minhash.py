@@ -5,8 +5,9 @@ collection is its key in one hash table, so m * m tables cost only 2 * m half ke
 candidates, and candidates are linked only if their full sets of shingles are similar enough.
 
 Copies of a text are one *node*. Each node is first compared with just one candidate, its *pivot*, which makes a large
-set of near copies one *group* in linear time. Groups then take the place of nodes in the tables. The largest group in a
-bucket is the core of a *crowd* that the others join, so every two candidates that are still apart meet in some crowd.
+set of near copies one *group* in linear time. The nodes with the same pivot, a *clan*, then stand in the tables as one.
+The clans in a bucket all join the *crowd* of the largest. So every two candidates meet in some crowd, and the many that
+only share a passage meet once, and not in each of hundreds of tables.
 """
 
 from __future__ import annotations
@@ -108,23 +109,29 @@ def _around_pivots(candidates: DataFrame) -> DataFrame:
 
 
 def _table_keys(shared: DataFrame, candidates: DataFrame, scratch: Scratch) -> DataFrame:
-    """The table keys of each ``holder``, a group with its size, whose halves both occur in some other group too."""
-    holders = candidates.groupBy("group").agg(F.struct(F.count("*").alias("size"), "group").alias("holder"))
-    owners = join_splittable(candidates, holders, "group").select("node", "holder")
-    held = scratch.keep(shared.drop("name").join(owners, "node"))
-    ends = held.groupBy("half").agg(F.min("holder").alias("smallest"), F.max("holder").alias("largest"))
-    names = ends.where("smallest != largest").selectExpr("half", "largest.group AS name")
-    pairs = _collections(join_splittable(held, names, "half"), "node", "holder")
+    """The table keys of each clan, which is given by its ``pivot`` and ``size``.
+
+    A half key is named after the clan that has most of its holders or, if none has, after the least of them.
+    """
+    sizes = candidates.groupBy("pivot").agg(F.count("*").alias("size"))
+    held = scratch.keep(shared.join(join_splittable(candidates.select("node", "pivot"), sizes, "pivot"), "node"))
+    shares = held.groupBy("half", "name", "pivot").count()
+    owner = F.when(2 * F.max("count") > F.sum("count"), F.max_by("pivot", "count")).otherwise(F.min("name"))
+    named = join_splittable(held.drop("name"), shares.groupBy("half").agg(owner.alias("name")), "half")
+    pairs = _collections(named, "node", "pivot", "size")
     for collection in ("first", "second"):
         pairs = pairs.withColumn(collection, F.explode(collection))
-    return pairs.select("holder", F.xxhash64("first", "second").alias("key")).distinct()
+    return pairs.select("pivot", "size", F.xxhash64("first", "second").alias("key")).distinct()
 
 
-def _around_cores(keys: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The members of all groups that share a bucket, in the crowd of the largest one."""
-    buckets = keys.groupBy("key").agg(F.max("holder")["group"].alias("crowd"), F.count("*").alias("n"))
-    crowds = join_splittable(keys, buckets.where("n > 1"), "key").select("crowd", "holder.group").distinct()
-    return join_splittable(candidates, crowds, "group").withColumn("in_core", F.col("group") == F.col("crowd"))
+def _around_cores(keys: DataFrame, candidates: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of the crowds that still span several groups, with the largest group as the core."""
+    buckets = keys.groupBy("key").agg(F.max(F.struct("size", "pivot"))["pivot"].alias("crowd"))
+    crowds = join_splittable(keys, buckets, "key").select("crowd", "pivot").distinct()
+    members = scratch.keep(join_splittable(candidates, crowds, "pivot"))
+    shares, largest = members.groupBy("crowd", "group").count(), F.max(F.struct("count", "group"))["group"]
+    cores = shares.groupBy("crowd").agg(largest.alias("core"), F.count("*").alias("n")).where("n > 1")
+    return join_splittable(members, cores, "crowd").withColumn("in_core", F.col("group") == F.col("core"))
 
 
 def _texts_of(nodes: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
@@ -143,7 +150,7 @@ def _as_stars(links: DataFrame, scratch: Scratch) -> DataFrame:
             yield pa.record_batch(list(star_links(*map(np.asarray, pa.concat_batches(held).columns))), ["a", "b"])
 
     links, seen = scratch.measure(links, n_links=F.count("*"))
-    return links.repartition(seen["n_links"] // LINKS_PER_TASK + 1, "a").mapInArrow(contract, "a long, b long")
+    return links.repartition(seen["n_links"] // LINKS_PER_TASK + 1, "a", "b").mapInArrow(contract, "a long, b long")
 
 
 def _linked(nodes: DataFrame, texts: DataFrame, shared: DataFrame, verifier: Verifier, scratch: Scratch) -> DataFrame:
@@ -157,12 +164,12 @@ def _linked(nodes: DataFrame, texts: DataFrame, shared: DataFrame, verifier: Ver
         led = join_splittable(candidates, leaders.withColumnRenamed("node", "group"), "group", "left")
         return scratch.keep(led.withColumn("group", F.coalesce("leader", "group")).drop("leader"))
 
-    pivot = F.array_min(F.array_intersect("first", "second")).alias("pivot")
+    pivot = F.coalesce(F.array_min(F.array_intersect("first", "second")), "node").alias("pivot")
     alone = _collections(shared, "node").select("node", F.col("node").alias("group"), pivot)
     candidates = scratch.keep(nodes.drop("halves").join(alone, "node"))
     candidates = regrouped(candidates, _around_pivots(candidates))
     keys = scratch.keep(_table_keys(shared, candidates, scratch))
-    candidates = regrouped(candidates, _around_cores(keys, candidates))
+    candidates = regrouped(candidates, _around_cores(keys, candidates, scratch))
     firsts = candidates.groupBy("group").agg(F.min("doc_id").alias("first"))
     return join_splittable(candidates, firsts, "group").select("node", "first")
 
