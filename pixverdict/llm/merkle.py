@@ -22,7 +22,7 @@ from pixverdict.operators.ordered import number_rows
 from pixverdict.operators.partitioning import join_splittable, task_count
 from pixverdict.runtime import setting
 from pixverdict.sources.files import Folder
-from pixverdict.sources.scratch import Scratch, scratch_tables
+from pixverdict.sources.scratch import Scratch, scratch_tables, stored
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 ARITY = 3
@@ -154,7 +154,7 @@ class Manifest:
         Rows are matched by ``doc_id``, null included. Of several with that id an unchanged one counts, or else that
         with the least digest. Without any, ``folded_root`` is null. Rows that were only added show in ``unlisted``.
         """
-        found = self._leaves_of(docs).distinct()
+        found = stored(self._leaves_of(docs).distinct())
         least = found.groupBy("id").agg(F.min("node").alias("least"))
         listed = self.leaves.withColumn("id", F.struct("doc_id"))
         matched = join_splittable(listed, found.withColumn("same", F.col("node")), ["id", "node"], "left")
