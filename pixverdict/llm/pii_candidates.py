@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from pixverdict.functions.columns import let
 
-KINDS = ("email", "ip", "card", "phone", "ssn")
-CONTEXT_CHARS = 32
+KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
+CONTEXT_CHARS = 96
+# The most characters between a cue and the value, or list of values, that it announces.
+CUE_REACH = 28
 # Nothing shorter than "a@b.c" is of any kind. This spares the trees most numbers in ordinary prose.
 MIN_SPAN_CHARS = 5
 
@@ -26,8 +28,14 @@ CUES = {
     "card": "card|visa|mastercard|amex|credit|debit|carte|kreditkarte|karte|tarjeta",
     "phone": "phone|telephone|tel|call|mobile|cell|fax|whatsapp|téléphone|tél|telefon|handy|teléfono|móvil",
     "ssn": "ssn|social security|taxpayer",
+    "iban": "iban|account|bank|konto|compte|cuenta",
+    "secret": "token|secret|key|apikey|bearer|password|passwd|pwd|passwort|mot de passe|contraseña",
 }
-OTHER_CUES = "order|invoice|isbn|version|build|serial|sku|part|ticket|tracking|ref|reference|total|date|checksum"
+OTHER_CUES = "order|invoice|isbn|version|build|serial|sku|part|ticket|tracking|ref|reference|total|date|checksum|commit"
+# What stands between the values of a list.
+LIST_SEPARATOR = r"(?:,? ?(?:or|and|oder|und|ou|et|o|y)\s|[,;/]\s?)"
+# How common kinds of access keys, and JSON web tokens, begin.
+SECRET_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|sk[-_]|xox[abpr]-|eyJ"
 
 
 def digits_of(value: Column) -> Column:
@@ -45,6 +53,13 @@ def _is_card_number(value: Column) -> Column:
     return let(digits_of(value), lambda digits: F.length(digits).between(12, 19) & passes_luhn(digits))
 
 
+def iban_remainder(value: Column) -> Column:
+    """The ISO 7064 remainder of an account number in capitals and digits, which is 1 for a valid one."""
+    turned = F.regexp_replace(value, "^(.{4})(.*)", "$2$1")
+    numbers = F.transform(F.regexp_extract_all(turned, F.lit("[A-Z0-9]"), 0), lambda c: F.conv(c, 36, 10).cast("int"))
+    return F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n < 10, 10).otherwise(100) + n) % 97)
+
+
 @dataclass(frozen=True)
 class Generator:
     """Proposes the leftmost matches of a pattern. A match that passes ``rule`` is personal data for certain.
@@ -61,6 +76,7 @@ class Generator:
 _AT = r"(?: ?[\[(]at[\])] ?| at | ?@ ?)"
 _AT_SIGN = r"@|[ \[(]at[ \])]"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
+_SECRET_NAME = rf"(?iu:{CUES['secret']})[\"']? ?"
 
 GENERATORS = (
     Generator(
@@ -85,6 +101,14 @@ GENERATORS = (
     Generator("phone", r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}(?!\w)"),
     Generator("phone", r"(?<![\w+])[0-9]{2,5}+(?:[ ./-][0-9]{2,8}+){1,4}(?!\w)"),
     Generator("ssn", r"(?<![\w-])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![\w-])"),
+    Generator("iban", r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3}|[A-Z0-9]{1,3})?(?!\w)"),
+    # Long opaque words with a digit, and whatever is assigned to the name of a secret.
+    Generator("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+(?:\.[\w-]{10,}+){0,2}={0,2}"),
+    Generator(
+        "secret",
+        rf"(?<=[=: \"'])(?<={_SECRET_NAME}[=:] ?[\"']?)[^\s\"']{{5,}}[^\s\"'.,;]",
+        sign=f"[=:](?<={_SECRET_NAME}[=:])",
+    ),
 )
 
 
@@ -99,22 +123,37 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def _locate(found: Column, generator: Column) -> Column:
-    """Give a generator's matches their places, which follow from their lengths and those of the gaps between them."""
+    """Give a generator's matches their places, which follow from their lengths and those of the gaps between them.
+
+    The values of a list, however long, share the ``lead_in`` of its first.
+    """
     values, gaps = found["values"], found["gaps"]
 
-    def candidate(end: Column, i: Column) -> Column:
+    def step(value: Column, i: Column) -> Column:
+        is_listed = (i > 0) & F.left(gaps[i], F.lit(CUE_REACH)).rlike(rf"^ ?{LIST_SEPARATOR}\z")
+        return F.array(F.length(gaps[i]) + F.length(value), F.when(is_listed, 0).otherwise(i))
+
+    def add_steps(earlier: Column, later: Column) -> Column:
+        return F.array(earlier[0] + later[0], F.greatest(earlier[1], later[1]))
+
+    def candidate(place: Column, i: Column, tails: Column) -> Column:
+        end, first_of_list = place[0], place[1]
         return F.struct(
             generator.alias("generator"),
             F.lit([KINDS.index(each.kind) for each in GENERATORS])[generator].alias("kind"),
             (end - F.length(values[i])).alias("start"),
             end.alias("end"),
             values[i].alias("value"),
-            F.right(gaps[i], F.lit(CONTEXT_CHARS)).alias("before"),
+            tails[first_of_list].alias("lead_in"),
+            tails[i].alias("before"),
             F.left(gaps[i + 1], F.lit(CONTEXT_CHARS)).alias("after"),
         )
 
-    steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
-    return F.when(F.size(values) > 0, F.transform(running(steps, lambda a, b: a + b), candidate)).otherwise(F.array())
+    def located(tails: Column) -> Column:
+        return F.transform(running(F.transform(values, step), add_steps), lambda place, i: candidate(place, i, tails))
+
+    gap_ends = F.transform(values, lambda _, i: F.right(gaps[i], F.lit(CONTEXT_CHARS)))
+    return F.when(F.size(values) > 0, let(gap_ends, located)).otherwise(F.array())
 
 
 def candidates(text: Column) -> Column:
@@ -145,10 +184,12 @@ def features(candidate: Column) -> Column:
     value, before, after = candidate["value"], candidate["before"], candidate["after"]
 
     def announced_by(cues: str) -> Column:
-        return before.rlike(rf"(?iu)(?<!\pL)(?:{cues})(?!\pL)[^0-9]*\z")
+        earlier_values = rf"(?:[0-9][0-9 ().-]{{4,}}+{LIST_SEPARATOR}[+(]?)*+"
+        return candidate["lead_in"].rlike(rf"(?iu)(?<!\pL)(?:{cues})s?(?!\pL)[^0-9]{{0,{CUE_REACH}}}+{earlier_values}\z")
 
     of_format = [
         candidate["generator"],
+        candidate["kind"],
         F.length(value),
         F.length(digits_of(value)),
         F.regexp_count(value, F.lit(r"[\pL0-9]+")),
@@ -156,6 +197,8 @@ def features(candidate: Column) -> Column:
         F.length(F.regexp_extract(value, r"^[0-9]*", 0)),
         F.length(F.regexp_extract(F.reverse(value), r"^[0-9]*", 0)),
         _is_card_number(value),
+        (candidate["kind"] == KINDS.index("iban")) & (iban_remainder(value) == 1),
+        value.rlike(f"^(?:{SECRET_PREFIXES})"),
         value.rlike(r"^[+(]"),
         value.startswith("0"),
         value.rlike(r"^[3-6]"),
@@ -164,7 +207,8 @@ def features(candidate: Column) -> Column:
         *(value.contains(separator) for separator in (" ", "-", ".", "::")),
     ]
     of_context = [
-        F.array([announced_by(CUES[kind]) for kind in KINDS])[candidate["kind"]],
+        F.coalesce(*(F.when(candidate["kind"] == n, announced_by(CUES[kind])) for n, kind in enumerate(KINDS))),
+        before.rlike(r"[=:] ?[\"']\z"),
         announced_by(OTHER_CUES),
         before.rlike(r"[0-9][.,:/-]\z"),
         after.rlike(r"^[.,:/-][0-9]"),

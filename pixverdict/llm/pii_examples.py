@@ -1,7 +1,8 @@
 """The labelled sentences that the personal-data model learns from when a team has annotated none of its own.
 
 Each is a lead-in, a value that is drawn for a mask, and what follows it. In a mask, ``#`` is a digit, ``~`` a digit
-or nothing, ``%`` a hex digit, ``?`` a letter, and ``!`` the digit that completes a Luhn checksum. All are invented.
+or nothing, ``%`` a hex digit, ``&`` a hex letter, ``?`` a letter, ``*`` a letter or digit, ``!`` the digit that
+completes a Luhn checksum, and ``^^`` the check digits of an IBAN. All are invented.
 """
 
 from __future__ import annotations
@@ -11,28 +12,42 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixverdict.llm.pii_candidates import digits_of, passes_luhn
+from pixverdict.llm.pii_candidates import digits_of, iban_remainder, passes_luhn
 from pixverdict.operators.partitioning import compute_once
 
-N_SENTENCES = 6_000
+N_SENTENCES = 8_000
 
 _NOTHING = "∅"
-_ALPHABETS = {"#": string.digits, "~": string.digits + 10 * _NOTHING, "%": string.hexdigits, "?": string.ascii_letters}
+_ALPHABETS = {
+    "#": string.digits,
+    "~": string.digits + 10 * _NOTHING,
+    "%": string.hexdigits,
+    "&": "abcdef",
+    "?": string.ascii_letters,
+    "*": string.ascii_letters + string.digits,
+}
 _NEUTRAL = ("", "It was ", "They wrote down ", "See ", "und dann ", "Notes:\n")
 _OTHER = ("Order ", "Invoice no. ", "Tracking number: ", "Serial ", "Ticket #", "ISBN ", "Part ", "Ref: ")
 _CARD = ("Card number: ", "Paid with Visa ", "my credit card is ", "Kreditkarte ")
 _PHONE = ("Call ", "Phone: ", "Tel. ", "My mobile is ", "Teléfono: ", "Fax ")
+_QUOTED = ('secret = "', "api_key: '", '"password": "', 'AUTH_TOKEN="')
+_ASSIGNED = (*_QUOTED, "password=", "Passwort: ", "export SECRET_KEY=", "Token: ")
 _ENDINGS = ("", ".", ", thanks.", " and so on", "\nMore below.", "!")
 
 _BARE_CARDS = ("4###############", "5### #### #### ####", "################", "####-####-####-####")
 _BARE_PHONES = ("##########", "### ### ###", "###-####", "### ###~ ####", "0##~ #######", "0##/#######")
 _CLEAR_PHONES = ("###-###-####", "###.###.####", "0# ## ## ## ##")
+_OPAQUE = ("%" * 32, "%" * 40, "%" * 64, "*#" + "*" * 22, "#" + "*" * 20 + "+" + "*" * 20 + "==", "%%%%%%%%-" * 3 + "%%%%")
+_PASSWORDS = ("??????#~~~", "****#***$", "????-????-##", "**#*********")
+_IBANS = ("DE^^" + "#" * 18, "DE^^" + " ####" * 4 + " ##", "GB^^ BANK #### #### #### ##", "NL^^BANK##########")
 _CLEAR = {
     "email": ("????.##@?????.com", "???? [at] ????? [dot] org", "???(at)????.de", "???? at ???? dot com", "??é@?ü?.fr"),
     "ip": ("1~~.1~~.#~.1~~", "2001:db8:%%%%:%%~~:%%%%:%~~~:%%%~:%%%%", "fe80::%%%%:%%~~", "2###:%%%~:%%~~::%%~~:#~~~"),
     "card": ("4##############!", "5##############!", "37############!", "4### #### #### ###!", "6###.####.####.###!"),
     "phone": ("+1 (###) ###-####", "+## ## #### ####", "+1-###-###-####", "(###) ###-####", *_CLEAR_PHONES),
     "ssn": ("###-##-####",),
+    "iban": (*_IBANS, "FR^^" + " ####" * 5 + " ###", "NO^^" + "#" * 11),
+    "secret": ("AKIA#" + "*" * 15, "ghp_#" + "*" * 35, "sk-#" + "*" * 31, "eyJ#" + ".".join(["*" * 24] * 3)),
 }
 _HARMLESS = (
     *("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "1#:3#:5#", "#.#.##", "##.##", "###.###", "## ###"),
@@ -49,6 +64,12 @@ CASES = (
     ("ssn", ("#########", "### ## ####", "###-##-####"), ("SSN: ", "Social security number ")),
     (None, _BARE_CARDS + _BARE_PHONES + ("#########",), _NEUTRAL),
     (None, _BARE_CARDS + _BARE_PHONES + _CLEAR_PHONES + ("#########", "###-##-####"), _OTHER),
+    ("secret", _OPAQUE, (*_ASSIGNED, "Authorization: Bearer ", "The access key is ")),
+    ("secret", _PASSWORDS, _ASSIGNED),
+    ("secret", ("????????", "????_??????", *_PASSWORDS), _QUOTED),
+    (None, _OPAQUE, (*_NEUTRAL, "commit ", "Checksum: ", 'id = "', '"digest": "')),
+    (None, ("??????", "?????????", "??.???????", "???_?????()"), ("The key: ", "password = ", "Token: ")),
+    (None, ("&&::&&&::&&&", "&&&&::&&:&&&", "???/20##/??????-??????-????", "AB##" + "#" * 14, "RX## #### ####"), _NEUTRAL),
     (None, _HARMLESS, _NEUTRAL),
     (None, _HARMLESS, _OTHER),
     (None, _HARMLESS[:7], ("Call on ", "Card valid until ", "The server runs ", "Phone bill: ")),
@@ -71,7 +92,9 @@ def _fill(mask: Column, salt: int) -> Column:
 def _with_check_digit(value: Column) -> Column:
     trials = F.transform(F.lit(list(string.digits)), lambda digit: F.replace(value, F.lit("!"), digit))
     valid = F.filter(trials, lambda trial: passes_luhn(digits_of(trial)))
-    return F.when(value.contains("!"), valid[0]).otherwise(value)
+    iban_digits = F.format_string("%02d", 98 - iban_remainder(F.replace(value, F.lit("^^"), F.lit("00"))))
+    iban = F.replace(value, F.lit("^^"), iban_digits)
+    return F.when(value.contains("!"), valid[0]).when(value.contains("^^"), iban).otherwise(value)
 
 
 def example_sentences(spark: SparkSession, n_sentences: int = N_SENTENCES) -> DataFrame:
@@ -94,6 +117,8 @@ def example_sentences(spark: SparkSession, n_sentences: int = N_SENTENCES) -> Da
         return F.struct(F.col(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"))
 
     first = span("kind", F.length("lead_in"), "value")
-    spans = F.filter(F.array(first, span("next_kind", first["end"] + 1, "next_value")), lambda s: s["kind"].isNotNull())
-    text = F.concat("lead_in", F.concat_ws(" ", "value", "next_value"), _draw(F.lit(list(_ENDINGS)), 6))
+    closed = F.concat("lead_in", "value", F.regexp_extract("lead_in", r"[\"']\z", 0))
+    second = span("next_kind", F.length(closed) + 1, "next_value")
+    spans = F.filter(F.array(first, second), lambda s: s["kind"].isNotNull())
+    text = F.concat(F.concat_ws(" ", closed, "next_value"), _draw(F.lit(list(_ENDINGS)), 6))
     return drawn.select(text.alias("text"), spans.alias("spans"))

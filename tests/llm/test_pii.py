@@ -67,11 +67,18 @@ REDACTIONS = {
     "+1 (202) 555-0143 4111111111111111 192.0.2.7": "[PHONE] [CARD] [IP]",
     "From 2001:db8:85a3::8a2e:370:7334 with SSN 900-12-3456": "From [IP] with SSN [SSN]",
     "﻿😀 +4222222222222 é": "﻿😀 [PHONE] é",
+    "Phone: 5551234567 or 5559876543": "Phone: [PHONE] or [PHONE]",
+    "Phone: 555-0143, 5559876543": "Phone: [PHONE], [PHONE]",
+    "SSN: " + "123456789, " * 30 + "and 987654321": "SSN: " + "[SSN], " * 30 + "and [SSN]",
+    "Pay to GB82 WEST 1234 5698 7654 32 now.": "Pay to [IBAN] now.",
+    f'token = "{"0123456789abcdef" * 2}" and password=tr0ub4dor.': 'token = "[SECRET]" and password=[SECRET].',
 }
 HARMLESS = [
     "Order 2025550143 ships on 2025-03-14 at 10:30:55.",
     "Invoice no. 4111111111111112 comes to 1299.95 in version 3.11.2.",
     "Meet me at noon. Look at example.org for 1914-1918.",
+    "Order 2025550143, 2025550144 or 2025550145 calls ad::bad::add.",
+    f"Fixed in commit {'0123456789abcdef' * 2}. The key: patience.",
     "",
     None,
 ]
@@ -98,8 +105,39 @@ def test_unseen_sentences_are_found_with_the_precision_asked_for(spark, model):
     assert len((found - ruled) & true) > 0.97 * len(found - ruled)
 
 
+def test_values_planted_in_corpus_text_are_found_for_every_kind(spark, data_dir, model):
+    rng = random.Random(1)
+
+    def drawn(mask: str) -> str:
+        return re.sub("[#%]", lambda m: rng.choice("0123456789" if m[0] == "#" else "0123456789abcdef"), mask)
+
+    def spanish_iban(account: str) -> str:
+        return f"ES{98 - int(account + '142800') % 97:02d}{account}"
+
+    plants = {
+        "email": lambda: ("", drawn("ann## [at] example [dot] net")),
+        "ip": lambda: ("", drawn("2001:db8:%%%%::%%%:%%%%")),
+        "card": lambda: ("debit ", drawn("4###-####-####-####")),
+        "phone": lambda: (drawn("cell 202555#### or "), drawn("303555####")),
+        "ssn": lambda: (drawn("taxpayers 9########; "), drawn("9########")),
+        "iban": lambda: ("", spanish_iban(drawn("#" * 20))),
+        "secret": lambda: ("client_secret=", drawn("%" * 48)),
+    }
+    texts, planted = [], {kind: set() for kind in plants}
+    for row in table_rows(data_dir, "documents")[:100]:
+        for kind, plant in plants.items():
+            words, (lead_in, value) = row["text"].split(" "), plant()
+            head = " ".join([*words[: (cut := rng.randrange(len(words)))], lead_in])
+            planted[kind].add((len(texts), kind, len(head), len(head) + len(value)))
+            texts.append(" ".join([head + value, *words[cut:]]))
+    report = find_pii(documents(spark, list(enumerate(texts))), model).collect()
+    found = {(row.doc_id, *span[:3]) for row in report for span in row.spans}
+    recall = {kind: len(spans & found) / len(spans) for kind, spans in planted.items()}
+    assert min(recall.values()) >= 0.95, recall
+
+
 def test_very_long_runs_and_very_many_spans_take_no_undue_time(spark, model):
-    runs = ["a" * 500_000, "1" * 200_000, "1 " * 50_000, "a." * 100_000, "+1" + "(" * 100_000]
+    runs = ["a" * 500_000, "1" * 200_000, "1 " * 50_000, "a." * 100_000, "+1" + "(" * 100_000, "key=" + "." * 99_999]
     texts = {**dict(zip(runs, runs)), "x@y" + ".z" * 100_000: "[EMAIL]", "é a@b.co " * 30_000: "é [EMAIL] " * 30_000}
     redacted = by_key(redact_pii(documents(spark, list(enumerate(texts))), model), "doc_id")
     assert [redacted[n]["text"] == wanted for n, wanted in enumerate(texts.values())] == [True] * len(texts)
