@@ -12,16 +12,16 @@ from operator import itemgetter
 from typing import BinaryIO, NamedTuple
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pixverdict.llm.rows import on_all_cores, whole_text
-from pixverdict.llm.warc_format import BLANK_LINE, GZIP_WINDOW_BITS, problem_at, records_at, sound_runs
+from pixverdict.llm.rows import on_all_cores, repeat_rows, whole_text
+from pixverdict.llm.warc_format import BLANK_LINE, GZIP_WINDOW_BITS, Gap, Record, read_run, search_gap, sound_runs
 from pixverdict.operators.partitioning import MAX_TASKS, MIB, compute_once, join_splittable, map_rows, run_tasks
 from pixverdict.runtime import setting
 from pixverdict.sources.files import Bucket, Folder, staging_beside
 from pixverdict.sources.objects import list_objects
-from pixverdict.sources.scratch import scratch_tables, stored
+from pixverdict.sources.scratch import Scratch, scratch_tables, stored
 
 # A revisit record would save nothing on a shorter payload.
 MIN_REVISIT_BYTES = 100
@@ -31,6 +31,11 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 NO_URL = "about:blank"
 
 
+def _record_id(*parts: str) -> Column:
+    name = F.md5(F.to_json(F.struct(*parts)))
+    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+
+
 def _captures(pages: DataFrame) -> DataFrame:
     """Each page's ``payload``, its ``digest``, and the ``capture`` by which a revisit names it. Captures sort by id."""
     payload, url = whole_text("html").cast("binary"), F.coalesce("url", F.lit(NO_URL))
@@ -39,12 +44,24 @@ def _captures(pages: DataFrame) -> DataFrame:
     # A header line that ends in a version line reads as a record that was cut off.
     url = F.regexp_replace(url, r"(?<=WARC/1)\.(?=[01]\z)", "%2E")
     digested = pages.select("page_id", url.alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
-    name = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
-    record_id = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
-    capture = F.struct("page_id", "url", record_id.alias("record_id"))
+    capture = F.struct("page_id", "url", _record_id("page_id", "url", "digest").alias("record_id"))
     return digested.select(capture.alias("capture"), "payload", "digest")
 
 
+def _with_unique_ids(captures: DataFrame, pages: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give each repeat of a row a record id of its own. Only the rows that share a ``page_id`` are compared."""
+    ids = pages.groupBy(F.struct("page_id").alias("page")).count()
+    shared, seen = scratch.measure(ids.where("count > 1"), n=F.count("*"))
+    if not seen["n"]:
+        return captures
+    marked = join_splittable(captures.withColumn("page", F.struct("capture.page_id")), shared, "page", "left")
+    counted = marked.where("count > 1").groupBy(*captures.columns).count()
+    renamed = F.col("capture").withField("record_id", _record_id("capture.record_id", "repeat"))
+    own = F.when(F.col("repeat") > 0, renamed).otherwise(F.col("capture"))
+    repeats = repeat_rows(counted, "count", "repeat").withColumn("capture", own)
+    return marked.where("count IS NULL").select(*captures.columns).unionByName(repeats.select(*captures.columns))
+
+
 def _originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """The first capture of each payload that is repeated and long enough."""
     first = F.min(F.when(F.col("capture.page_id").isNotNull(), F.col("capture")))
@@ -89,7 +106,8 @@ def write_warc(
     ``min_revisit_bytes``, those with the least ``page_id`` are responses and the others revisit one of them; if none
     has an id, all are responses. ``page_id`` goes into the field ``Page-ID``. A null ``url`` is written as
     ``about:blank``, and white space in one is percent-encoded. A file appears whole or not at all, and a task that is
-    run again replaces its own. Other columns are ignored, and no rows give no files.
+    run again replaces its own. Repeated rows get record ids of their own, and a very long page is written whole. Other
+    columns are ignored, and no rows give no files.
     """
     spark = pages.sparkSession
     if Folder(spark, folder).exists():
@@ -107,15 +125,16 @@ def write_warc(
 
         captures = _captures(on_all_cores(pages.select("page_id", "url", "html")))
         originals = scratch.keep(_originals(captures, min_revisit_bytes))
+        captures = _with_unique_ids(captures, pages, scratch)
         run_tasks(_record_bytes(join_splittable(captures, originals, "digest", "left"), date), write_file)
 
 
 class Salvage(NamedTuple):
-    """What was read from some archives. Each of their bytes belongs to a record or to exactly one gap."""
+    """What was read from some archives. Each byte, or each inflated one, belongs to a record or to exactly one gap."""
 
     # path, offset, record_type, record_id, url, refers_to, fields (by lower-cased name), payload
     records: DataFrame
-    # path, start, end, and the reason: the check that failed at the start
+    # path, and the fields of ``Gap``: start, end, reason, inner_start, inner_end
     gaps: DataFrame
 
 
@@ -131,16 +150,21 @@ def _map_ranges(ranges: DataFrame, bucket: Bucket, step: Callable[..., Iterable[
     return map_rows(in_order, over_ranges, f"path string, {ddl}")
 
 
-def _read_run(source: BinaryIO, offset: int, end: int) -> Iterator[tuple]:
-    while offset < end:
-        for record in records_at(source, offset):
-            named = map(record.fields.get, ("warc-type", "warc-record-id", "warc-target-uri", "warc-refers-to"))
-            yield offset, *named, list(record.fields.items()), record.payload
-        offset = source.tell()
+def _record_row(offset: int, record: Record) -> tuple:
+    named = map(record.fields.get, ("warc-type", "warc-record-id", "warc-target-uri", "warc-refers-to"))
+    return offset, *named, list(record.fields.items()), record.payload
+
+
+def _read_run(source: BinaryIO, start: int, end: int) -> Iterator[tuple]:
+    return (_record_row(*found) for found in read_run(source, start, end))
+
+
+def _rescue_records(source: BinaryIO, start: int, end: int) -> Iterator[tuple]:
+    return (_record_row(*found) for found in search_gap(source, start, end) if not isinstance(found, Gap))
 
 
-def _explain_gap(source: BinaryIO, start: int, end: int) -> Iterator[tuple]:
-    yield start, end, problem_at(source, start)
+def _explain_gap(source: BinaryIO, start: int, end: int) -> Iterator[Gap]:
+    return (found for found in search_gap(source, start, end) if isinstance(found, Gap))
 
 
 def read_warc(spark: SparkSession, folder: str) -> Salvage:
@@ -148,8 +172,9 @@ def read_warc(spark: SparkSession, folder: str) -> Salvage:
 
     A record is sound if its gzip checksum, version line, header, length and block digest are. Files are cut into
     splits, and each task notes the runs of sound records that begin in its split. A split may begin inside a record
-    that quotes others, so runs are then trimmed to where the runs before them end. What no run covers is a gap. A gzip
-    member stands or falls as a whole, so damage in a file that was compressed in one piece costs all its records.
+    that quotes others, so runs are then trimmed to where the runs before them end. What no run covers is searched
+    for gzip members that hold sound records beside broken ones; there, gaps are logged by their inflated offsets. A
+    member is read by one task, and one that is cut off or fails its own checksum is a gap as a whole.
     """
     bucket, split_bytes = Bucket.at(spark, folder), setting(spark, "warcSplitBytes", SPLIT_BYTES)
     with scratch_tables(spark) as scratch:
@@ -164,14 +189,16 @@ def read_warc(spark: SparkSession, folder: str) -> Salvage:
         earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
         runs = stored(runs.withColumn("reach", F.coalesce(F.max("end").over(earlier), F.lit(0))))
     trimmed = runs.withColumn("start", F.greatest("start", "reach")).where("start < end").repartition(n_tasks)
-    uncovered = runs.where("reach < start").selectExpr("path", "reach AS start", "start AS end")
+    uncovered = runs.where("reach < start").selectExpr("path", "reach AS start", "start AS end").repartition(n_tasks)
     record_ddl = (
         "offset long, record_type string, record_id string, url string, refers_to string, "
         "fields map<string,string>, payload binary"
     )
+    gap_ddl = "start long, end long, reason string, inner_start long, inner_end long"
+    rescued = _map_ranges(uncovered, bucket, _rescue_records, record_ddl)
     return Salvage(
-        _map_ranges(trimmed, bucket, _read_run, record_ddl),
-        _map_ranges(uncovered, bucket, _explain_gap, "start long, end long, reason string"),
+        _map_ranges(trimmed, bucket, _read_run, record_ddl).unionByName(rescued),
+        _map_ranges(uncovered, bucket, _explain_gap, gap_ddl),
     )
 
 

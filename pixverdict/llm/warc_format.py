@@ -8,6 +8,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import BinaryIO, NamedTuple
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -19,7 +20,7 @@ DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
 _RECORD_START = re.compile(b"|".join(map(re.escape, (GZIP_MAGIC, *VERSION_LINES))))
 _FIELD = re.compile(rb"([!-9;-~]+):(.*)\r\n", re.DOTALL)
-_CHUNK_BYTES = 1 << 13
+_CHUNK_BYTES, _PAGE_BYTES = 1 << 13, 1 << 22
 
 
 class BrokenRecord(ValueError):
@@ -39,12 +40,32 @@ class Record(NamedTuple):
         return self.block.partition(BLANK_LINE)[2] if is_http else self.block
 
 
+class Gap(NamedTuple):
+    """Bytes of a file that hold no sound record, and the check that fails at their start.
+
+    With inner offsets, the bytes are an intact gzip member, and only that range of its content is lost.
+    """
+
+    start: int
+    end: int
+    reason: str | None
+    inner_start: int | None = None
+    inner_end: int | None = None
+
+
 class _Member(io.RawIOBase):
     """The content of the gzip member at a file's position. Read to its end, it leaves the file just behind itself."""
 
     def __init__(self, source: BinaryIO):
         self._source, self._inflater = source, zlib.decompressobj(GZIP_WINDOW_BITS)
 
+    def bookmark(self) -> tuple:
+        return self._source.tell(), self._inflater.copy()
+
+    def go_to(self, bookmark: tuple) -> None:
+        self._source.seek(bookmark[0])
+        self._inflater = bookmark[1].copy()
+
     def readable(self) -> bool:
         return True
 
@@ -64,6 +85,46 @@ class _Member(io.RawIOBase):
         return len(content)
 
 
+class _SeekableMember(io.RawIOBase):
+    """The same for a search that must step back. It checks the member first, and then holds a few pages at a time."""
+
+    def __init__(self, source: BinaryIO):
+        member, bookmarks = _Member(source), []
+
+        @lru_cache(3)
+        def page(number: int) -> bytearray:
+            member.go_to(bookmarks[number])
+            content = bytearray()
+            while (room := _PAGE_BYTES - len(content)) and (chunk := member.read(min(room, 8 * _CHUNK_BYTES))):
+                content += chunk
+            return content
+
+        self._page, self._position, self.size = page, 0, 0
+        while self.size == len(bookmarks) * _PAGE_BYTES:
+            bookmarks.append(member.bookmark())
+            self.size += len(page(len(bookmarks) - 1))
+        self.packed_end = source.tell()
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + (0, self._position, self.size)[whence]
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        if self._position >= self.size:
+            return 0
+        number, start = divmod(self._position, _PAGE_BYTES)
+        content = self._page(number)[start : start + len(buffer)]
+        buffer[: len(content)] = content
+        self._position += len(content)
+        return len(content)
+
+
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
     if stream.read(len(VERSION_LINES[0])) not in VERSION_LINES:
         raise BrokenRecord("no_version_line")
@@ -149,3 +210,45 @@ def sound_runs(source: BinaryIO, start: int, stop: int) -> Iterator[tuple[int, i
         if end > start:
             yield start, end
         start = end + 1
+
+
+def read_run(source: BinaryIO, offset: int, end: int) -> Iterator[tuple[int, Record]]:
+    """The records of a sound run, each with its offset or that of its member."""
+    while offset < end:
+        yield from ((offset, record) for record in records_at(source, offset))
+        offset = source.tell()
+
+
+def _intact_members(source: BinaryIO, start: int, stop: int) -> Iterator[tuple[int, _SeekableMember]]:
+    """The gzip members with a right checksum that lie wholly in a range, and their offsets."""
+    while (start := _next_start(source, start, stop)) < stop:
+        source.seek(start)
+        try:
+            member = _SeekableMember(source)
+        except BrokenRecord:
+            member = None
+        if member and member.packed_end <= stop:
+            yield start, member
+            start = member.packed_end
+        else:
+            start += 1
+
+
+def search_gap(source: BinaryIO, start: int, stop: int) -> Iterator[tuple[int, Record] | Gap]:
+    """Look inside the gzip members of a range that no run covers. Gives their sound records, and what stays lost."""
+    for offset, member in _intact_members(source, start, stop):
+        content, reach = io.BufferedReader(member), 0
+        for run_start, run_end in sound_runs(content, 0, member.size):
+            if reach < run_start:
+                yield Gap(offset, member.packed_end, problem_at(content, reach), reach, run_start)
+            yield from ((offset, record) for _, record in read_run(content, run_start, run_end))
+            reach = run_end
+        if not reach:
+            continue
+        if reach < member.size:
+            yield Gap(offset, member.packed_end, problem_at(content, reach), reach, member.size)
+        if start < offset:
+            yield Gap(start, offset, problem_at(source, start))
+        start = member.packed_end
+    if start < stop:
+        yield Gap(start, stop, problem_at(source, start))

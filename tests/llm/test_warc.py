@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 from itertools import accumulate
 from pathlib import Path
 
@@ -12,9 +13,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
+from pixverdict.llm import warc_format
 from pixverdict.llm.jobs import archive_pages
 from pixverdict.llm.warc import read_warc, resolve_revisits, write_warc
-from pixverdict.llm.warc_format import sound_runs
+from pixverdict.llm.warc_format import Gap, search_gap, sound_runs
 from pixverdict.sources.files import Bucket
 from pixverdict.sources.tables import small_table
 from tests.compare import assert_same_rows, sql_beside
@@ -55,6 +57,7 @@ def test_odd_pages_come_back_with_their_revisits(spark, tmp_path, out_dir):
     assert spark.read.parquet(f"{out_dir}/gaps").isEmpty()
     unpacked = b"".join(gzip.decompress(path.read_bytes()) for path in Path(out_dir, "archives").iterdir())
     assert unpacked.count(b"\r\nWARC-Record-ID: <urn:uuid:") == len(ODD_PAGES)
+    assert len(set(re.findall(rb"WARC-Record-ID: (<.*>)", unpacked))) == len(ODD_PAGES)
 
 
 def test_plain_archives_give_every_payload_back_and_are_never_overwritten(spark, tuned, out_dir):
@@ -108,10 +111,35 @@ def test_records_behind_damage_are_recovered_and_the_gaps_logged(spark, tuned, t
     sound = [(path, start, what) for path, start, _, what in places if isinstance(what, bytes)]
     found = sorted((row.path, row.offset, bytes(row.payload)) for row in records.collect())
     assert found == [*sound, ("whole.warc.gz", 0, b"1"), ("whole.warc.gz", 0, b"2")]
-    assert sorted(map(tuple, gaps.collect())) == [place for place in places if isinstance(place[3], str)]
+    assert sorted(map(tuple, gaps.collect())) == [(*place, None, None) for place in places if isinstance(place[3], str)]
     assert records.first().fields["x-note"] == "folded over"
 
 
+def test_a_broken_record_inside_one_gzip_member_costs_only_itself(spark, tuned, tmp_path):
+    tuned({"spark.pixverdict.warcSplitBytes": 500})
+    units = [record(b"page %d" % n, length=999 if n == 40 else None) for n in range(100)]
+    member, start = gzip.compress(b"".join(units)), sum(map(len, units[:40]))
+    (tmp_path / "a.warc.gz").write_bytes(b"noise" + member + gzip.compress(record(b"last")))
+    records, gaps = read_warc(spark, str(tmp_path))
+    expected = [(5, b"page %d" % n) for n in range(100) if n != 40] + [(5 + len(member), b"last")]
+    assert sorted((row.offset, bytes(row.payload)) for row in records.collect()) == sorted(expected)
+    inner = Gap(5, 5 + len(member), "wrong_length", start, start + len(units[40]))
+    assert sorted(tuple(row)[1:] for row in gaps.collect()) == [Gap(0, 5, "no_version_line"), inner]
+
+
+@given(st.lists(st.sampled_from([None, None, 3, 700, 10**12]), min_size=1, max_size=9), st.integers(1, 4000))
+def test_a_member_is_searched_alike_however_it_is_paged(lengths, page_bytes):
+    blocks = [bytes([65 + n]) * (1000 + 1500 * n) for n in range(len(lengths))]
+    member = gzip.compress(whole := b"".join(map(record, blocks, lengths)))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(warc_format, "_PAGE_BYTES", 50 + page_bytes)
+        found = list(search_gap(io.BytesIO(member), 0, len(member)))
+    saved = [piece[1].block for piece in found if not isinstance(piece, Gap)]
+    assert saved == [block for block, length in zip(blocks, lengths) if not length]
+    lost = b"".join(whole[piece.inner_start : piece.inner_end] for piece in found if isinstance(piece, Gap))
+    assert lost == b"".join(record(block, length) for block, length in zip(blocks, lengths) if length)
+
+
 @given(st.booleans(), st.integers(0, 1500), st.integers(1, 300), st.binary(max_size=40))
 def test_any_damage_costs_only_the_records_that_it_touches(compress, start, length, filler):
     units = [record(bytes([65 + n]) * (20 + 7 * n)) for n in range(8)]
