@@ -39,6 +39,8 @@ NO_GROUP = "ordinary"
 SWAPS_PER_TEXT = 2
 
 THRESHOLD = 0.7
+# Short enough for one outburst to stand out, and long enough for a chance term not to.
+PASSAGE_WORDS = 200
 STEM_LENGTHS = (4, 5, 6, 7)
 # A term must be this much likelier in toxic texts, as a G statistic; chance reaches it once in a thousand terms.
 MIN_EVIDENCE = 10.8
@@ -101,11 +103,11 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def score(self, text: Column | str = "text", passage_words: int | None = None) -> Column:
+    def score(self, text: Column | str = "text", passage_words: int | None = PASSAGE_WORDS) -> Column:
         """How likely each whole text is toxic, from 0 to 1. Null scores like any text without known terms.
 
-        One outburst weighs little in a very long text. With ``passage_words``, a text is cut into passages of about
-        that length and scores as its worst, which finds the outburst and raises more false alarms.
+        A text is cut into even passages of at least ``passage_words`` and scores as its worst, so clean text cannot
+        wash out abuse. With None it is one passage, which misses outbursts in long texts and raises fewer false alarms.
         """
 
         def chances(words: Words) -> np.ndarray:
@@ -224,9 +226,9 @@ def fit_toxicity(
 
 
 def drop_toxic(
-    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, passage_words: int | None = None
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, passage_words: int | None = PASSAGE_WORDS
 ) -> DataFrame:
-    """The rows that score below ``threshold``, as a whole or in every passage, found without a shuffle.
+    """The rows that score below ``threshold`` in every passage, found without a shuffle.
 
     A row is judged by its text alone, so repeated rows stay or go together, and one right at the threshold goes. Null
     and empty texts score like any without known terms. All columns pass through, and no rows give no rows.

@@ -1,6 +1,8 @@
 """The insults and the biased labels here are made up for the tests."""
 
 import random
+import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -75,7 +77,25 @@ def test_by_passages_one_outburst_anywhere_rejects_a_long_text(spark, model):
     toxic = {0: f"{outburst} {long}", 2: f"{long} {outburst} {long}", 4: f"{long} {outburst}", 6: outburst}
     docs = documents(spark, sorted((clean | toxic).items()))
     assert set(by_key(drop_toxic(docs, model, passage_words=100), "doc_id")) == set(clean)
-    assert set(by_key(drop_toxic(docs, model), "doc_id")) == {*clean, 0, 2, 4}
+    assert set(by_key(drop_toxic(docs, model), "doc_id")) == set(clean)
+    assert set(by_key(drop_toxic(docs, model, passage_words=None), "doc_id")) == {*clean, 0, 2, 4}
+
+
+def test_scores_agree_with_a_plain_version(spark, model):
+    weights = dict(zip(model.terms.to_pylist(), model.weights))
+
+    def logit(words: list[str]) -> float:
+        terms = Counter(words) + Counter(word[:n] + "*" for word in words for n in range(4, 8) if len(word) >= n)
+        rates = {term: 100 * n / (100 + len(words)) for term, n in terms.items()}
+        return model.bias + sum(weights.get(term, 0) * rate**0.5 for term, rate in rates.items())
+
+    def plain_score(text: str) -> float:
+        words = re.findall("[a-z]+", text.lower())
+        n = max(len(words) // 200, 1)
+        return 1 / (1 + np.exp(-max(logit(words[i * len(words) // n : (i + 1) * len(words) // n]) for i in range(n))))
+
+    texts = [f"{prose(n, n)} {insult} {prose(-n, n)}" for n in (0, 7, 199, 200, 900) for insult in ("", "Dunces!")]
+    assert scores(spark, model, texts) == pytest.approx([plain_score(text) for text in texts])
 
 
 def test_one_class_or_no_telling_term_teaches_nothing(spark):
