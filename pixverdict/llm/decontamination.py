@@ -67,7 +67,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     """``search_benchmark`` through an index of ``docs`` that is built for this one search.
 
     A null or empty text has no words and no hit. Repeated rows and rows without an id each get their own row, and no
-    match runs from one text into the next. Without documents there are no rows, and without items no hits.
+    match runs from one text into the next. A very long text is indexed whole, within one segment. Without documents
+    there are no rows, and without items no hits.
     """
     with scratch_tables(docs.sparkSession) as scratch:
         return search_benchmark(PositionalIndex.build(docs, f"{scratch.folder}/index"), benchmark, window, slop)

@@ -7,13 +7,14 @@ the most frequent term is short, and segments are searched independently of each
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,11 +23,14 @@ from pixverdict.llm.rows import texts_of
 from pixverdict.llm.words import Words, bounded_slices, places_in, plain_words, ranges, text_slices
 from pixverdict.operators.partitioning import MIB
 from pixverdict.runtime import setting, ship_package
+from pixverdict.sources.files import Bucket
 from pixverdict.sources.scratch import Scratch
 
-# Text per segment, and phrase text per pass over the index.
+# Text per segment, and phrase text that a task holds at a time.
 SEGMENT_BYTES, PHRASE_BLOCK_BYTES = 8 * MIB, 32 * MIB
 CANDIDATES_AT_ONCE = 1 << 19
+# The phrases' terms are broadcast up to this size, counting what a hash table spends on each.
+MAX_BROADCAST_BYTES, BYTES_PER_ENTRY = 64 * MIB, 64
 # No word is empty, so this term marks the rows that give a document's first position and its end.
 DOCUMENT_TERM = ""
 # Rising positions are stored as differences.
@@ -96,7 +100,7 @@ def _intersect(postings: _PostingLists, terms: np.ndarray, lengths: np.ndarray,
     return np.stack([phrase, start, end])[:, sound]
 
 
-def _search_segment(rows: pa.Table, phrases: pa.Array, words: Words, slop: int) -> Iterator[pa.RecordBatch]:
+def _search_segment(rows: pa.Table, blocks: _PhraseBlocks, slop: int) -> Iterator[pa.RecordBatch]:
     is_document = pc.equal(rows["term"], DOCUMENT_TERM)
     docs, rows = rows.filter(is_document), rows.filter(pc.invert(is_document))
     extents = docs["positions"].combine_chunks().flatten().to_numpy().reshape(-1, 2)
@@ -104,18 +108,44 @@ def _search_segment(rows: pa.Table, phrases: pa.Array, words: Words, slop: int)
     extents, numbers = extents[in_order], pc.struct_field(docs["doc"], "number").to_numpy()[in_order]
 
     postings = _PostingLists(rows["positions"].combine_chunks())
-    terms = places_in(words.vocabulary, rows["term"].combine_chunks())[words.ids]
-    worded = np.flatnonzero(words.lengths)
-    n_candidates = np.minimum.reduceat(np.append(postings.lengths, 0)[terms], words.bounds[worded]) * (slop + 1)
-    possible = worded[n_candidates > 0]
-    for part in bounded_slices(n_candidates[n_candidates > 0], CANDIDATES_AT_ONCE):
-        some = possible[part]
-        lengths = words.lengths[some]
-        phrase, start, end = _intersect(postings, terms[ranges(words.bounds[some], lengths)], lengths, slop)
-        doc = np.searchsorted(extents[:, 1], start, side="right")
-        doc_start, doc_end = extents[doc].T
-        matches = [numbers[doc], phrases.take(some[phrase]), start - doc_start, end - doc_start]
-        yield pa.record_batch(matches, ["number", "phrase", "start", "end"]).filter(end <= doc_end)
+    for phrases, words in blocks:
+        terms = places_in(words.vocabulary, rows["term"].combine_chunks())[words.ids]
+        worded = np.flatnonzero(words.lengths)
+        n_candidates = np.minimum.reduceat(np.append(postings.lengths, 0)[terms], words.bounds[worded]) * (slop + 1)
+        possible = worded[n_candidates > 0]
+        for part in bounded_slices(n_candidates[n_candidates > 0], CANDIDATES_AT_ONCE):
+            some = possible[part]
+            lengths = words.lengths[some]
+            phrase, start, end = _intersect(postings, terms[ranges(words.bounds[some], lengths)], lengths, slop)
+            doc = np.searchsorted(extents[:, 1], start, side="right")
+            doc_start, doc_end = extents[doc].T
+            matches = [numbers[doc], phrases.take(some[phrase]), start - doc_start, end - doc_start]
+            yield pa.record_batch(matches, ["number", "phrase", "start", "end"]).filter(end <= doc_end)
+
+
+class _PhraseBlocks:
+    """Distinct phrases as Parquet files of bounded size in the shared folder, which tasks read in turn."""
+
+    def __init__(self, phrases: DataFrame, scratch: Scratch):
+        spark, folder = phrases.sparkSession, f"{scratch.folder}/{uuid.uuid4().hex}"
+        n_bytes = phrases.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+        n_blocks = math.ceil(n_bytes / setting(spark, "phraseBlockBytes", PHRASE_BLOCK_BYTES))
+        phrases.repartition(n_blocks, "text").write.parquet(folder)
+        self._bucket, self._held = Bucket.at(spark, folder), {}
+        self._names = [entry.name for entry in self._bucket.children("") if entry.name.endswith(".parquet")]
+
+    def __iter__(self) -> Iterator[tuple[pa.Array, Words]]:
+        """Each block's phrases and their words, beginning with the block that is still in memory."""
+        for name in sorted(self._names, key=lambda name: name not in self._held):
+            if name not in self._held:
+                with self._bucket.open(name) as source:
+                    phrases = pq.ParquetFile(source).read(use_threads=False)["text"].combine_chunks()
+                self._held = {name: (phrases, plain_words(phrases))}
+            yield self._held[name]
+
+
+def _terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"term": plain_words(batch["text"]).vocabulary}) for batch in text_slices(batches))
 
 
 @dataclass(frozen=True)
@@ -156,27 +186,24 @@ class PositionalIndex:
         """Every occurrence of every ``phrase``: the document's ``number``, and ``start`` and ``end`` in words.
 
         With ``slop``, up to that many other words may stand between the phrase's own, and each start is reported with
-        its nearest end. The phrases are measured and then broadcast in blocks of bounded size, one pass each.
+        its nearest end. The postings are scanned and shuffled once, however many phrases there are: each segment's task
+        reads them block by block from the shared folder, and none passes through the driver.
         """
-        spark = phrases.sparkSession
-        ship_package(spark)
-        distinct = scratch.keep(phrases.select("phrase").dropna().distinct())
-        n_bytes = distinct.agg(F.sum(F.octet_length("phrase"))).first()[0] or 1
-        n_blocks = math.ceil(n_bytes / setting(spark, "phraseBlockBytes", PHRASE_BLOCK_BYTES))
-        blocks = (distinct.where(F.pmod(F.xxhash64("phrase"), F.lit(n_blocks)) == n) for n in range(n_blocks))
-        return reduce(DataFrame.unionByName, (self._find_block(block, slop, scratch) for block in blocks))
-
-    def _find_block(self, block: DataFrame, slop: int, scratch: Scratch) -> DataFrame:
-        spark = block.sparkSession
-        phrases = block.toArrow()["phrase"].combine_chunks()
-        words = plain_words(phrases)
-        wanted = spark.createDataFrame(pa.table({"term": pa.chunked_array([words.vocabulary, [DOCUMENT_TERM]])}))
-        shared = spark.sparkContext.broadcast((phrases, words))
+        ship_package(phrases.sparkSession)
+        distinct = scratch.keep(phrases.select(F.col("phrase").alias("text")).dropna().distinct())
+        blocks = _PhraseBlocks(distinct, scratch)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _search_segment(pa.Table.from_batches(batches), *shared.value, slop)
-
-        segments = self.postings.join(F.broadcast(wanted), "term", "left_semi").groupBy("segment")
-        matches = scratch.keep(segments.applyInArrow(search, "number long, phrase string, start long, end long"))
-        shared.destroy()
-        return matches
+            yield from _search_segment(pa.Table.from_batches(batches), blocks, slop)
+
+        segments = self._postings_for(distinct, scratch).groupBy("segment")
+        return scratch.keep(segments.applyInArrow(search, "number long, phrase string, start long, end long"))
+
+    def _postings_for(self, phrases: DataFrame, scratch: Scratch) -> DataFrame:
+        """The documents and the lists of the phrases' terms, or all lists if these terms are too many to broadcast."""
+        marker = scratch.spark.range(1).select(F.lit(DOCUMENT_TERM).alias("term"))
+        terms = phrases.mapInArrow(_terms_of, "term string").union(marker).distinct()
+        wanted, size = scratch.measure(terms, n_bytes=F.sum(F.octet_length("term") + BYTES_PER_ENTRY))
+        if size["n_bytes"] > MAX_BROADCAST_BYTES:
+            return self.postings
+        return self.postings.join(F.broadcast(wanted), "term", "left_semi")

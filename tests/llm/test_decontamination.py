@@ -1,14 +1,17 @@
+import hashlib
 import random
+import re
 
 import pytest
 
+from pixverdict.llm import positional_index
 from pixverdict.llm.decontamination import contamination, drop_contaminated
 from pixverdict.llm.jobs import find_benchmark_overlap
 from pixverdict.llm.positional_index import PositionalIndex
 from pixverdict.sources.scratch import scratch_tables
 from pixverdict.sources.tables import small_table
 from tests.compare import assert_same_rows, rows_of, sql_beside
-from tests.llm.corpus import documents, prose, run_sql, with_clashing_columns, write_folder
+from tests.llm.corpus import documents, prose, run_sql, table_rows, with_clashing_columns, write_folder
 
 TWELVE = "one two three four five six seven eight nine ten eleven twelve"
 ITEMS = [(2, TWELVE), (10, "Four, FIVE!"), (10, "four five"), (3, "?!"), (4, None), (None, "Été"), (5, "ha " * 30)]
@@ -72,3 +75,35 @@ def test_a_stored_index_finds_what_a_scan_does_across_segments_and_blocks(spark,
         found = sorted(map(tuple, found.select("doc_id", "phrase", "start", "end").collect()))
     scans = ((n, phrase, occurrences(text, phrase.split(), slop)) for n, text in enumerate(texts) for phrase in phrases)
     assert found == sorted((n, phrase, *span) for n, phrase, spans in scans for span in spans)
+
+
+def plain_overlap(docs: list[dict], items: list[dict]) -> list[dict]:
+    def words_of(text: str) -> tuple[bytes, ...]:
+        return tuple(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
+
+    quoted_by, report = {}, []
+    for item in items:
+        words = words_of(item["text"])
+        for start in range(max(len(words) - 9, bool(words))):
+            quoted_by.setdefault(words[start : start + 10], set()).add(str(item["item_id"]))
+    lengths = set(map(len, quoted_by))
+    for doc in docs:
+        words, hit, ids = words_of(doc["text"]), set(), set()
+        for start, end in ((start, start + n) for n in lengths for start in range(len(words) - n + 1)):
+            if words[start:end] in quoted_by:
+                hit, ids = hit | set(range(start, end)), ids | quoted_by[words[start:end]]
+        counts = {"n_words": len(words), "n_hit": len(hit), "n_items": len(ids)}
+        digest = hashlib.sha256(",".join(sorted(ids)).encode()).hexdigest()
+        report.append({"doc_id": doc["doc_id"], **counts, "items_sha256": digest, "contaminated": bool(hit)})
+    return report
+
+
+def test_many_blocks_take_one_pass_and_agree_with_a_plain_scan(spark, tuned, data_dir, monkeypatch):
+    tuned({"spark.pixverdict.phraseBlockBytes": 20_000})
+    monkeypatch.setattr(positional_index, "MAX_BROADCAST_BYTES", 0)
+    grouped, passes = type(spark.range(1).groupBy()), []
+    apply = grouped.applyInArrow
+    monkeypatch.setattr(grouped, "applyInArrow", lambda *arguments: passes.append(1) or apply(*arguments))
+    expected = plain_overlap(table_rows(data_dir, "documents"), table_rows(data_dir, "benchmark"))
+    assert_same_rows(find_benchmark_overlap(spark, data_dir), expected)
+    assert len(passes) == 1
