@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables, from which
 it reads labels or the benchmark. It returns rows with the columns that it was given, extra ones included. Null and
-empty texts count as texts without words, ids may be null or repeated, and no rows give no rows.
+empty texts count as texts without words, very long ones are read whole, ids may be null or repeated, and no rows give
+no rows.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pixverdict.llm.mixing import cycled_weights, mix_sources
 from pixverdict.llm.pii import fit_pii, redact_pii
 from pixverdict.llm.pii_examples import example_sentences
 from pixverdict.llm.simhash import drop_near_duplicates
+from pixverdict.llm.stages import StagedRun, input_version
 from pixverdict.llm.toxicity import drop_toxic
 from pixverdict.runtime import fresh_folder
 
@@ -53,10 +55,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. Each writes its result below ``out_dir``, for the next to read."""
-    docs, out_dir = read_corpus_table(spark, sf_dir, "documents"), out_dir or fresh_folder(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}")
-        docs = spark.read.parquet(f"{out_dir}/{name}")
-    return docs
+def staged_run(spark: SparkSession, sf_dir: str, out_dir: str) -> StagedRun:
+    """What ``out_dir`` holds of the stages' results for the input tables as they are now."""
+    tables = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark"))
+    return StagedRun(spark, STAGES, out_dir, input_version(tables))
+
+
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, keep_stages: bool = False) -> DataFrame:
+    """Apply the stages to the folder's documents. Each writes its result below ``out_dir``, for the next to read.
+
+    Called again with the same folder and input, it goes on behind the last finished stage. Only the last table stays,
+    unless ``keep_stages``.
+    """
+    staged = staged_run(spark, sf_dir, out_dir or fresh_folder(spark, "corpus"))
+    return staged.run(read_corpus_table(spark, sf_dir, "documents"), sf_dir, keep_stages)

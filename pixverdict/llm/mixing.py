@@ -19,7 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixverdict.llm.rows import keyed_rows, on_all_cores, repeat_rows, row_key, whole_text
+from pixverdict.llm.rows import on_all_cores, repeat_rows, row_key, whole_text
+from pixverdict.llm.selection import take_rows
 from pixverdict.llm.words import SPACED_WORD
 from pixverdict.operators.ordered import number_rows
 from pixverdict.operators.partitioning import join_splittable, map_rows
@@ -142,7 +143,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     ``weights`` holds ``(source, weight)``. Null is a source like any other, and one without a positive weight gives
     nothing. A text without words is never taken. Repeated rows share their copies as evenly as can be. All draws are
     hashes of the rows and the seed, so reruns and retried tasks agree, however the input is partitioned. Other columns
-    only serve to tell rows apart, and no rows give no rows.
+    only serve to tell rows apart, a very long text is taken whole or not at all, and no rows give no rows.
     """
     rows = repeat_rows(_draw_copies(docs, weights, mix), "n_rows", "repeat")
     own_copies = F.expr("(copies + repeat) div n_rows").alias("copies")
@@ -151,5 +152,4 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The mixed corpus: the input's rows with all their columns, each as often as ``plan_mix`` says."""
-    taken = _draw_copies(docs, weights, mix).where("copies > 0").select("key", "copies")
-    return repeat_rows(keyed_rows(docs).dropDuplicates(["key"]).join(taken, "key"), "copies", "copy").select("row.*")
+    return take_rows(docs, _draw_copies(docs, weights, mix).where("copies > 0").select("key", "copies"))

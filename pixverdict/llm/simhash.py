@@ -12,7 +12,8 @@ from xxhash import xxh64_intdigest
 
 from pixverdict.llm.components import connected_components
 from pixverdict.llm.gray_index import BITS, GrayIndex
-from pixverdict.llm.rows import keyed_rows, row_key, texts_of
+from pixverdict.llm.rows import row_key, texts_of
+from pixverdict.llm.selection import take_rows
 from pixverdict.llm.words import map_texts
 from pixverdict.operators.partitioning import join_splittable
 from pixverdict.sources.scratch import Scratch, checkpointed, scratch_tables
@@ -74,7 +75,7 @@ def near_duplicate_groups(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the least ``doc_id``
     that links lead to, its own included. Texts without words link like any other. Rows without an id pass links on,
     and a group in which no row has an id gets null. A shared id links nothing. Repeated rows each get their own row,
-    other columns are ignored, and no rows give no rows.
+    a very long text votes with all its shingles, other columns are ignored, and no rows give no rows.
     """
     with scratch_tables(docs.sparkSession) as scratch:
         rows = scratch.keep(_fingerprinted(texts_of(docs, F.col("doc_id").alias("key")), shingle_words))
@@ -93,4 +94,4 @@ def drop_near_duplicates(
     with scratch_tables(docs.sparkSession) as scratch:
         groups = _first_of_group(_fingerprinted(texts_of(docs, row_key()), shingle_words), max_distance, scratch)
         firsts = checkpointed(groups.select(F.col("first").alias("key")).distinct())
-    return keyed_rows(docs).dropDuplicates(["key"]).join(firsts, "key", "left_semi").select("row.*")
+    return take_rows(docs, firsts.withColumn("copies", F.lit(1)))

@@ -34,9 +34,11 @@ def test_each_stage_acts_on_what_was_planted_for_it_and_on_nothing_else(spark, d
     tables = tables_of(spark, data_dir)
     extra = documents(spark, [(n, text, None, None) for n, text in planted.items()] * 2)
     docs = with_clashing_columns(tables["documents"].unionByName(extra))
-    mixed = rows_of(corpus_pipeline.run(spark, write_folder(tmp_path, **tables | {"documents": docs}), out_dir))
+    folder = write_folder(tmp_path, **tables | {"documents": docs})
+    mixed = rows_of(corpus_pipeline.run(spark, folder, out_dir, keep_stages=True))
 
-    kept = {name: rows_of(spark.read.parquet(f"{out_dir}/{name}")) for name, _ in corpus_pipeline.STAGES}
+    staged = corpus_pipeline.staged_run(spark, folder, out_dir)
+    kept = {name: rows_of(staged.result(name)) for name, _ in corpus_pipeline.STAGES}
     assert all(list(rows[0]) == docs.columns for rows in kept.values())
     ours = {name: Counter(row["doc_id"] for row in rows if row["doc_id"] in planted) for name, rows in kept.items()}
     assert ours["toxicity"] == dict.fromkeys(planted.keys() - {-1}, 2)
