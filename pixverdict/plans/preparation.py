@@ -58,7 +58,7 @@ def crop_archive_images(
     """Crop each labelled archive image to its largest face (table ``cropped_images``), or say why it is skipped."""
     workspace = Workspace(spark, data_dir, out_dir)
     jobs, archives = workspace.table("training_jobs"), workspace.archives(archives_dir)
-    members = stored(ops.list_ordered(jobs, archives))
+    members = ops.list_ordered(jobs, archives)
     cropped = ops.crop_items(ops.open_orders(jobs, members).where(is_item()), archives, workspace.table("face_boxes"))
     name, outcome = ["zip_path", "filename"], ["label", "skip_reason", "object_key"]
     with workspace.transaction() as tx:

@@ -1,7 +1,10 @@
 """Zip archives as rows. Members are unpacked in memory, so no member's path ever reaches a file system.
 
 An archive is first checked and listed. Its members then travel through joins as references, and the tasks that work on
-them extract their own. So no member's bytes are shuffled, and a large archive is shared among many tasks.
+them extract their own. So no image's bytes are shuffled, and a large archive is shared among many tasks.
+
+A packed label file can only be read from its start, but parsing it costs far more than unpacking. So the task that
+checks a large one only cuts it into sections, which many tasks then parse.
 """
 
 from __future__ import annotations
@@ -13,32 +16,35 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby, starmap
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixverdict.operators.partitioning import MIB, join_splittable, map_rows
+from pixverdict.operators.partitioning import MAX_TASKS, MIB, join_splittable, map_rows
 from pixverdict.runtime import setting
 from pixverdict.sources.cells import PLACE
-from pixverdict.sources.json_stream import JsonStream
+from pixverdict.sources.json_stream import JsonStream, split_object
 from pixverdict.sources.objects import STRETCH_ROWS, ObjectStore
-from pixverdict.sources.scratch import stored
+from pixverdict.sources.scratch import Scratch, lasting_scratch
 
 LABEL_FILE = "labels.json"
 # A zip file in a bucket is checked in runs of entries of about this size.
 RUN_BYTES = 256 * MIB
 # Members are stored in pieces of this size. No row can hold more than the second.
 MEMBER_PIECE_BYTES, MAX_CELL_BYTES = 64 * MIB, 2047 * MIB
+# A task parses this much of a label file. Sections are short, since Spark reads thousands of rows at a time.
+LABEL_TASK_BYTES, LABEL_SECTION_BYTES = 4 * MIB, 16 << 10
+# The labels of a section are numbered on from a multiple of this, which is more than any row can hold.
+_LABELS_PER_SECTION = 1 << 30
 
 _MEMBER = f"struct<place:{PLACE},archive_key:string,entry:int,size:bigint>"
 _LISTED = (
     "archive_key string, readable boolean, labels_valid boolean, filename string, label string, label_number bigint, "
-    f"member_path string, n_bytes bigint, member {_MEMBER}"
+    f"member_path string, n_bytes bigint, member {_MEMBER}, label_section binary"
 )
 _BROKEN = (
     zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError, OverflowError
@@ -55,6 +61,7 @@ class _Listed(NamedTuple):
     member_path: str | None = None
     n_bytes: int | None = None
     member: tuple | None = None
+    label_section: bytes | None = None
 
 
 def _as_zip(source: pa.NativeFile) -> zipfile.ZipFile:
@@ -111,22 +118,28 @@ def parse_labels(chunks: Iterable[bytes]) -> Iterator[tuple[str, str]]:
     document.finish()
 
 
-def _label_rows(key: str, archive: zipfile.ZipFile, entry: int) -> Iterator[_Listed]:
-    """Whether a label file is valid and, if so, its lines. It is read twice instead of being held."""
-
-    def labels() -> Iterator[tuple[str, str]]:
-        return parse_labels(_pieces(archive, archive.infolist()[entry], MIB))
-
+def _parsed_labels(key: str, first_number: int, text: bytes) -> Iterator[_Listed]:
+    """Whether a label file, or a section of one, is valid and, if so, its lines."""
     try:
-        deque(labels(), maxlen=0)
+        labels = list(parse_labels([text]))
     except ValueError:
         yield _Listed(key, labels_valid=False)
         return
     yield _Listed(key, labels_valid=True)
-    for number, (name, label) in enumerate(labels()):
+    for number, (name, label) in enumerate(labels, first_number):
         yield _Listed(key, filename=name, label=label, label_number=number)
 
 
+def _label_rows(key: str, archive: zipfile.ZipFile, number: int, task_bytes: int) -> Iterator[_Listed]:
+    """The parsed label file or, if that is more than one task's work, its sections."""
+    entry, section_bytes = archive.infolist()[number], min(task_bytes, LABEL_SECTION_BYTES)
+    chunks = _pieces(archive, entry, section_bytes)
+    if entry.file_size <= task_bytes:
+        return _parsed_labels(key, 0, b"".join(chunks))
+    sections = enumerate(split_object(chunks, section_bytes))
+    return (_Listed(key, label_number=index * _LABELS_PER_SECTION, label_section=text) for index, text in sections)
+
+
 def _runs_of_entries(located: DataFrame, archives: ObjectStore) -> DataFrame:
     """Cut each zip file into runs by its directory. An archive in a table cell is read whole, and is one run."""
     in_order = archives.share_objects(located, ["object_key"])
@@ -159,15 +172,9 @@ def _runs_of_entries(located: DataFrame, archives: ObjectStore) -> DataFrame:
     return archives.share_out(runs, runs.columns[:-1], lambda: F.col("n_bytes"), run, F.struct(*run))
 
 
-def list_members(located: DataFrame, archives: ObjectStore) -> DataFrame:
-    """What the located archives hold, as three kinds of rows.
-
-    A member has its ``member_path``, its base name as ``filename``, and the reference ``member`` to extract it by; of
-    entries with the same path the last counts. A line of the label file has a ``filename``, its ``label`` and its
-    ``label_number``. Rows without a ``filename`` say if the archive is ``readable``, or if its label file is valid. If
-    one run of a large file is broken, the others still list their members.
-    """
-    opener = archives.opener()
+def check_archives(located: DataFrame, archives: ObjectStore) -> DataFrame:
+    """The rows of ``list_members``, except that a large label file has one for each unparsed ``label_section``."""
+    opener, label_bytes = archives.opener(), setting(located.sparkSession, "labelTaskBytes", LABEL_TASK_BYTES)
 
     def check(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, place, start, end in rows:
@@ -179,16 +186,47 @@ def list_members(located: DataFrame, archives: ObjectStore) -> DataFrame:
                     yield _Listed(key, filename=name, member_path=path, n_bytes=size, member=member)
                     if path == LABEL_FILE:
                         source.seek(0)
-                        yield from _label_rows(key, _as_zip(source), number)
+                        yield from _label_rows(key, _as_zip(source), number, label_bytes)
 
     return map_rows(_runs_of_entries(located, archives), check, _LISTED)
 
 
+def parse_sections(listed: DataFrame, n_bytes: int) -> DataFrame:
+    """For each ``label_section``, of ``n_bytes`` in all, whether it is valid and its lines. Tasks get even shares."""
+    spark = listed.sparkSession
+    n_tasks = max(n_bytes // setting(spark, "labelTaskBytes", LABEL_TASK_BYTES), spark.sparkContext.defaultParallelism)
+    sections = listed.where(F.col("label_section").isNotNull()).select("archive_key", "label_number", "label_section")
+    dealt = sections.repartition(min(n_tasks, MAX_TASKS), "archive_key", "label_number")
+    return map_rows(dealt, lambda rows: chain.from_iterable(starmap(_parsed_labels, rows)), _LISTED)
+
+
+def _all_or_one_failure(rows: DataFrame, passed: str) -> DataFrame:
+    """Each archive's rows or, if ``passed`` is false in some, only one of those."""
+    failed = rows.where(~F.col(passed)).dropDuplicates(["archive_key"])
+    return join_splittable(rows, failed.select("archive_key"), "archive_key", "left_anti").unionByName(failed)
+
+
+def list_members(located: DataFrame, archives: ObjectStore) -> DataFrame:
+    """What the located archives hold, as a stored table with three kinds of rows.
+
+    A member has its ``member_path``, its base name as ``filename``, and the reference ``member`` to extract it by; of
+    entries with the same path the last counts. A line of the label file has a ``filename``, its ``label`` and its
+    ``label_number``. Rows without a ``filename`` say if the archive is ``readable``, or if its label file is valid. If
+    one run of a large file is broken, the others still list their members. An invalid label file has no lines.
+    """
+    scratch = archives.scratch or lasting_scratch(archives.spark)
+    listed, seen = scratch.measure(check_archives(located, archives), unparsed=F.sum(F.length("label_section")))
+    if seen["unparsed"]:
+        parsed = _all_or_one_failure(scratch.keep(parse_sections(listed, seen["unparsed"])), "labels_valid")
+        # Told by these columns, the sections' bytes need not be read again.
+        is_section = F.col("filename").isNull() & F.col("label_number").isNotNull()
+        listed = listed.where(~is_section).unionByName(parsed)
+    return listed.drop("label_section")
+
+
 def list_all_members(archives: ObjectStore) -> DataFrame:
-    """The same for all archives, as a stored table in which a broken archive has one row and no members."""
-    listed = stored(list_members(archives.listing(), archives))
-    broken = listed.where(~F.col("readable")).dropDuplicates(["archive_key"])
-    return join_splittable(listed, broken.select("archive_key"), "archive_key", "left_anti").unionByName(broken)
+    """The same for all archives, except that a broken archive has one row and no members."""
+    return _all_or_one_failure(list_members(archives.listing(), archives), "readable")
 
 
 def _map_members(rows: DataFrame, archives: ObjectStore, read: Callable[..., Iterable[tuple]], ddl: str) -> DataFrame:

@@ -143,7 +143,7 @@ def _is_refusal(error: OSError) -> bool:
 
 
 class Entry(NamedTuple):
-    """A file or folder in a listing."""
+    """A file or folder in a listing, with its size and time if those come with the names."""
 
     name: str
     is_file: bool
@@ -260,14 +260,24 @@ class Bucket:
         return self._refusal(key, lambda: self.adopt(key, staging, draft))
 
     def children(self, folder: str) -> Iterator[Entry]:
-        """What lies directly in a folder. A mounted one is streamed, since it may hold most of all files."""
+        """What lies directly in a folder.
+
+        A mounted one is streamed, since it may hold most of all files. It gives its names in bulk, but each file's
+        ``size_and_time`` is a request of its own, which is left to the caller.
+        """
         if not self.is_mounted:
             for info in self.filesystem.get_file_info(arrow_fs.FileSelector(self.path(folder), allow_not_found=True)):
                 yield Entry(info.base_name, info.is_file, info.size, info.mtime)
         elif os.path.isdir(self.path(folder)):
-            for found in os.scandir(self.path(folder)):
-                status = found.stat()
-                yield Entry(found.name, found.is_file(), status.st_size, datetime.fromtimestamp(status.st_mtime, UTC))
+            yield from (Entry(found.name, found.is_file(), None, None) for found in os.scandir(self.path(folder)))
+
+    def size_and_time(self, key: str) -> tuple[int, datetime] | None:
+        """A mounted file's bytes and when it was last changed; None if it has gone since it was listed."""
+        try:
+            status = os.stat(self.path(key))
+        except FileNotFoundError:
+            return None
+        return status.st_size, datetime.fromtimestamp(status.st_mtime, UTC)
 
     def each(self, request: Callable[[tuple], object], rows: Iterator[tuple]) -> Iterator[tuple[tuple, object]]:
         """Each row with the answer to its request. Requests to a remote store overlap, to hide their latency."""

@@ -1,4 +1,4 @@
-"""Walking through a JSON document of any size inside a task, holding only the value at hand."""
+"""JSON documents of any size inside a task: walking through one value by value, or cutting it up for other tasks."""
 
 from __future__ import annotations
 
@@ -7,9 +7,45 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 
+import numpy as np
+
 _SPACE = re.compile(r"[ \t\r\n]*")
 # This close to the end of what has been read, a number, word or escape may only have been cut short.
 _MARGIN = 16
+# By byte: whether it shapes a document, and how it changes the depth of nesting.
+_IS_MARK = bytes(code in b'"{}[],' for code in range(256))
+_DEPTH_STEP = np.array([(code in b"{[") - (code in b"}]") for code in range(256)])
+
+
+def split_object(chunks: Iterable[bytes], section_bytes: int) -> Iterator[bytes]:
+    """Cut a JSON object between its members into smaller objects, without parsing it.
+
+    The whole is valid exactly if all sections are, and then has their members in their order. A section is about as
+    long as ``section_bytes``, a chunk or its longest member, whichever is most.
+    """
+    held, wanted = bytearray(), section_bytes
+    for chunk in chunks:
+        held += chunk
+        if len(held) >= wanted:
+            if comma := _last_outer_comma(held):
+                yield bytes(held[:comma]) + b"}"
+                held[: comma + 1] = b"{"
+            wanted = max(section_bytes, 2 * len(held))
+    yield bytes(held)
+
+
+def _last_outer_comma(text: bytearray) -> int:
+    """Where the last comma between two members stands in the beginning of an object, or 0.
+
+    It must have a quote on either side. Otherwise a stray comma would be cut out, and leave a valid empty section.
+    """
+    unescaped = text.replace(b"\\\\", b"  ").replace(b'\\"', b"  ")
+    places = np.flatnonzero(np.frombuffer(unescaped.translate(_IS_MARK), bool))
+    marks = np.frombuffer(unescaped, np.uint8)[places]
+    n_quotes = np.cumsum(marks == ord('"'))
+    is_outside, is_between = n_quotes & 1 == 0, (n_quotes > 0) & (n_quotes < n_quotes[-1:])
+    depth = np.cumsum(_DEPTH_STEP[marks] * is_outside)
+    return int(places[(marks == ord(",")) & is_outside & is_between & (depth == 1)].max(initial=0))
 
 
 class JsonStream:

@@ -38,7 +38,7 @@ from pixverdict.sources.tables import empty_table
 # ``place`` is null for an object that is a file of its own.
 LISTING = Record.of(object_key="string!", n_bytes="bigint", modified_at="timestamp", place=PLACE)
 
-# A task that lists folders hands the unvisited ones back for sharing out once it has found this many entries.
+# A task that lists folders hands unvisited folders and files back for sharing out once it has found this many entries.
 LISTING_BUDGET = 200_000
 FIRST_LISTING_BUDGET = 500
 # This many neighbours in a file or archive are kept together when tasks are packed.
@@ -226,7 +226,8 @@ def list_objects(bucket: Bucket, scratch: Scratch, folders: DataFrame | None = N
     """``object_key``, ``n_bytes`` and ``modified_at`` of every file in the tree, or below each given ``folder``.
 
     Executors walk the tree in waves. A task stops at its budget and the folders that it did not reach are shared
-    out again, so one large tenant does not stay with one task.
+    out again, so one large tenant does not stay with one task. Nor does one flat folder of a mounted store: past the
+    budget its task only streams the names, and the next wave's tasks each look up a share of them.
     """
     if folders is None:
         budget, folders = FIRST_LISTING_BUDGET, scratch.spark.range(1, numPartitions=1).select(F.lit(""))
@@ -245,18 +246,32 @@ def list_objects(bucket: Bucket, scratch: Scratch, folders: DataFrame | None = N
 
 
 def _walk(folders: DataFrame, bucket: Bucket, budget: int) -> DataFrame:
+    """Visit each row's key. That of a folder is empty or ends in a slash."""
+
+    def look_up(key: str) -> Iterator[tuple]:
+        if measures := bucket.size_and_time(key):
+            yield key, *measures, False
+
     def walk(rows: Iterator[tuple]) -> Iterator[tuple]:
         found = 0
         for (start,) in rows:
+            if start and not start.endswith("/"):
+                yield from look_up(start)
+                continue
             pending = deque([start])
             while pending and found < budget:
                 folder = pending.popleft()
                 for entry in bucket.children(folder):
                     found += 1
-                    if entry.is_file:
-                        yield folder + entry.name, entry.n_bytes, entry.modified_at, False
+                    key = folder + entry.name + ("" if entry.is_file else "/")
+                    if entry.is_file and entry.n_bytes is not None:
+                        yield key, entry.n_bytes, entry.modified_at, False
+                    elif found > budget:
+                        yield key, None, None, True
+                    elif entry.is_file:
+                        yield from look_up(key)
                     else:
-                        pending.append(f"{folder}{entry.name}/")
+                        pending.append(key)
             yield from ((folder, None, None, True) for folder in pending)
 
     return map_rows(folders, walk, "object_key string, n_bytes bigint, modified_at timestamp, unvisited boolean")
