@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from pixverdict.plans import intake, messaging, metrics, objects, results, state, tasks, training
+from pixverdict.plans import intake, messaging, metrics, objects, preparation, results, state, tasks, training
 from tests.builders import at, message, verdict, write_tables
 from tests.compare import assert_same_rows
 
@@ -253,3 +253,45 @@ def test_training_items_keep_repeats_and_nulls_in_order(spark, tmp_path):
         (1, 2, "j", "b", "real", 0),
         (1, 3, "j", "real/b", "fake", 1),
     )
+
+
+def test_logits_give_a_verdict_even_when_tied_huge_or_undefined(spark, tmp_path):
+    logits = [[0.0, math.log(3)], [1000.0, 1000.0], [0.0, 0.0, math.log(2)], [5.0], [-math.inf, 2.0]]
+    logits += [[0.0, math.nan], [0.0, math.inf], None, [], [1.0, None]]
+    steps = [dict(step_id=number, logits=values) for number, values in enumerate(logits)]
+    expect(
+        metrics.classify_logits(spark, write_tables(tmp_path, train_steps=steps)),
+        (0, 1, "FAKE", 0.25, 0.75, 0.75),
+        (1, 0, "REAL", 0.5, 0.5, 0.5),
+        (2, 2, "REAL", 0.25, 0.25, 0.5),
+        (3, 0, "REAL", 1.0, None, 1.0),
+        (4, 1, "FAKE", 0.0, 1.0, 1.0),
+        (5, 0, "REAL", None, None, None),
+        (6, 0, "REAL", None, None, None),
+    )
+
+
+def test_the_largest_box_is_chosen_before_it_is_clamped(spark, tmp_path):
+    def box(*corners: float | None) -> dict:
+        return dict(zip(("x1", "y1", "x2", "y2"), corners))
+
+    boxes = [
+        [None, box(0, 0, math.inf, 9), box(0, None, 9, 9), box(1.9, 2.9, 4.9, 5.9)],
+        [box(0, 0, 2, 3), box(1, 1, 4, 3)],
+        [box(0, 0, 9, 9), box(-3.5, -0.5, 1e30, 99)],
+        [box(1, 1, 5, 5), box(30, 0, 50, 9)],
+        [box(1, 1, 3, 3), box(8, 8, 2, 2)],
+        [box(0, 0, math.nan, 1)],
+        [],
+        None,
+    ]
+    detections = [dict(detection_id=number, width=20, height=10, boxes=own) for number, own in enumerate(boxes)]
+    expect(
+        preparation.largest_face_box(spark, write_tables(tmp_path, face_boxes=detections)),
+        (0, "crop", 3, 1, 2, 4, 5),
+        (1, "crop", 0, 0, 0, 2, 3),
+        (2, "crop", 1, 0, 0, 20, 10),
+        (3, "empty_crop", 1, 20, 0, 20, 9),
+        (4, "empty_crop", 1, 8, 8, 2, 2),
+        *((number, "no_face", *[None] * 5) for number in (5, 6, 7)),
+    )
