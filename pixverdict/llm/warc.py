@@ -174,7 +174,11 @@ def read_warc(spark: SparkSession, folder: str) -> Salvage:
     splits, and each task notes the runs of sound records that begin in its split. A split may begin inside a record
     that quotes others, so runs are then trimmed to where the runs before them end. What no run covers is searched
     for gzip members that hold sound records beside broken ones; there, gaps are logged by their inflated offsets. A
-    member is read by one task, and one that is cut off or fails its own checksum is a gap as a whole.
+    member is read by one task.
+
+    A member that is cut off gives the records before the cut. One that is corrupt is searched as far as it inflates,
+    and gives the records that their block digest vouches for, but never the one in which it fails. As in a plain file,
+    no checksum then covers their headers; they are those whose ``offset`` starts a ``bad_gzip_member`` gap.
     """
     bucket, split_bytes = Bucket.at(spark, folder), setting(spark, "warcSplitBytes", SPLIT_BYTES)
     with scratch_tables(spark) as scratch:

@@ -7,7 +7,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Generator, Iterable, Iterator
 from functools import lru_cache
 from typing import BinaryIO, NamedTuple
 
@@ -39,11 +39,18 @@ class Record(NamedTuple):
         is_http = self.fields.get("content-type", "").startswith("application/http")
         return self.block.partition(BLANK_LINE)[2] if is_http else self.block
 
+    @property
+    def stated_digest(self) -> tuple[str, str] | None:
+        """The algorithm and value of the block's digest, if the header gives one that can be checked."""
+        algorithm, _, value = self.fields.get("warc-block-digest", "").lower().partition(":")
+        return (algorithm, value) if algorithm in DIGESTS else None
+
 
 class Gap(NamedTuple):
     """Bytes of a file that hold no sound record, and the check that fails at their start.
 
-    With inner offsets, the bytes are an intact gzip member, and only that range of its content is lost.
+    With inner offsets, the bytes are a gzip member, and only that range of its content is lost. The last gap of a
+    damaged member has no ``inner_end``, since nothing tells how much is missing.
     """
 
     start: int
@@ -53,11 +60,20 @@ class Gap(NamedTuple):
     inner_end: int | None = None
 
 
+# What a search gives: a record with the offset of its member, or a gap.
+Found = tuple[int, Record] | Gap
+
+
 class _Member(io.RawIOBase):
     """The content of the gzip member at a file's position. Read to its end, it leaves the file just behind itself."""
 
-    def __init__(self, source: BinaryIO):
-        self._source, self._inflater = source, zlib.decompressobj(GZIP_WINDOW_BITS)
+    def __init__(self, source: BinaryIO, stop: int | None = None):
+        self._source, self._stop, self._inflater = source, stop, zlib.decompressobj(GZIP_WINDOW_BITS)
+
+    @property
+    def packed_position(self) -> int:
+        """The offset in the file up to which the member has been inflated."""
+        return self._source.tell() - (0 if self._inflater.eof else len(self._inflater.unconsumed_tail))
 
     def bookmark(self) -> tuple:
         return self._source.tell(), self._inflater.copy()
@@ -66,13 +82,30 @@ class _Member(io.RawIOBase):
         self._source.seek(bookmark[0])
         self._inflater = bookmark[1].copy()
 
+    def page_at(self, bookmark: tuple) -> tuple[bytearray, str | None]:
+        """A page of content from a bookmark on, and the check that failed if damage made it shorter."""
+        self.go_to(bookmark)
+        content, step, damage = bytearray(), 8 * _CHUNK_BYTES, None
+        while step := min(step, _PAGE_BYTES - len(content)):
+            before = self.bookmark() if content else bookmark
+            try:
+                if not (chunk := self.read(step)):
+                    break
+                content += chunk
+            except BrokenRecord as broken:
+                # A read that fails gives nothing, so the damage is approached in ever shorter ones.
+                damage, step = str(broken), step // 2
+                self.go_to(before)
+        return content, damage
+
     def readable(self) -> bool:
         return True
 
     def readinto(self, buffer: memoryview) -> int:
         content = b""
         while not content and not self._inflater.eof:
-            packed = self._inflater.unconsumed_tail or self._source.read(_CHUNK_BYTES)
+            room = _CHUNK_BYTES if self._stop is None else min(_CHUNK_BYTES, self._stop - self._source.tell())
+            packed = self._inflater.unconsumed_tail or self._source.read(room)
             try:
                 content = self._inflater.decompress(packed, len(buffer))
             except zlib.error as error:
@@ -86,24 +119,28 @@ class _Member(io.RawIOBase):
 
 
 class _SeekableMember(io.RawIOBase):
-    """The same for a search that must step back. It checks the member first, and then holds a few pages at a time."""
+    """The same for a search that must step back. It checks the member first, and then holds a few pages at a time.
 
-    def __init__(self, source: BinaryIO):
-        member, bookmarks = _Member(source), []
-
-        @lru_cache(3)
-        def page(number: int) -> bytearray:
-            member.go_to(bookmarks[number])
-            content = bytearray()
-            while (room := _PAGE_BYTES - len(content)) and (chunk := member.read(min(room, 8 * _CHUNK_BYTES))):
-                content += chunk
-            return content
+    A member that is corrupt, or does not end before ``stop``, has its ``damage`` named and goes as far as it inflates.
+    """
 
-        self._page, self._position, self.size = page, 0, 0
+    def __init__(self, source: BinaryIO, stop: int):
+        member, bookmarks = _Member(source, stop), []
+        self._page = lru_cache(3)(lambda number: member.page_at(bookmarks[number]))
+        self._position = self.size = 0
         while self.size == len(bookmarks) * _PAGE_BYTES:
             bookmarks.append(member.bookmark())
-            self.size += len(page(len(bookmarks) - 1))
-        self.packed_end = source.tell()
+            content, self.damage = self._page(len(bookmarks) - 1)
+            self.size += len(content)
+        self.packed_end = stop if self.damage == "truncated" else member.packed_position
+        if self.is_corrupt:
+            # The record in which the failure shows never counts as whole.
+            self.size = max(self.size - 1, 0)
+
+    @property
+    def is_corrupt(self) -> bool:
+        """Whether its content may be wrong, as opposed to intact or only cut off."""
+        return self.damage == "bad_gzip_member"
 
     def readable(self) -> bool:
         return True
@@ -119,7 +156,7 @@ class _SeekableMember(io.RawIOBase):
         if self._position >= self.size:
             return 0
         number, start = divmod(self._position, _PAGE_BYTES)
-        content = self._page(number)[start : start + len(buffer)]
+        content = self._page(number)[0][start : start + min(len(buffer), self.size - self._position)]
         buffer[: len(content)] = content
         self._position += len(content)
         return len(content)
@@ -159,13 +196,13 @@ def _read_block(stream: BinaryIO, length: int) -> bytes:
 
 def _read_record(stream: BinaryIO) -> Record:
     fields = _read_fields(stream)
-    block = _read_block(stream, int(fields["content-length"]))
-    algorithm, _, stated = fields.get("warc-block-digest", "").lower().partition(":")
-    if algorithm in DIGESTS:
-        digest = hashlib.new(algorithm, block).digest()
+    record = Record(fields, _read_block(stream, int(fields["content-length"])))
+    if record.stated_digest:
+        algorithm, stated = record.stated_digest
+        digest = hashlib.new(algorithm, record.block).digest()
         if stated != digest.hex() and stated.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
             raise BrokenRecord("wrong_digest")
-    return Record(fields, block)
+    return record
 
 
 def records_at(source: BinaryIO, offset: int) -> Iterator[Record]:
@@ -179,11 +216,12 @@ def records_at(source: BinaryIO, offset: int) -> Iterator[Record]:
         yield _read_record(stream)
 
 
-def problem_at(source: BinaryIO, offset: int) -> str | None:
+def problem_at(source: BinaryIO, offset: int, needs_digest: bool = False) -> str | None:
     """The check that the bytes at ``offset`` fail, or None."""
     try:
-        for _ in records_at(source, offset):
-            pass
+        for record in records_at(source, offset):
+            if needs_digest and not record.stated_digest:
+                return "no_digest"
     except BrokenRecord as broken:
         return str(broken)
     return None
@@ -198,14 +236,14 @@ def _next_start(source: BinaryIO, offset: int, stop: int) -> int:
     return stop
 
 
-def sound_runs(source: BinaryIO, start: int, stop: int) -> Iterator[tuple[int, int]]:
+def sound_runs(source: BinaryIO, start: int, stop: int, needs_digest: bool = False) -> Iterator[tuple[int, int]]:
     """The byte ranges that are filled with sound records which begin between ``start`` and ``stop``.
 
     After a failed check, the search goes on from the broken record's second byte, since its length cannot be trusted.
     """
     while (start := _next_start(source, start, stop)) < stop:
         end = start
-        while end < stop and problem_at(source, end) is None:
+        while end < stop and problem_at(source, end, needs_digest) is None:
             end = source.tell()
         if end > start:
             yield start, end
@@ -219,36 +257,53 @@ def read_run(source: BinaryIO, offset: int, end: int) -> Iterator[tuple[int, Rec
         offset = source.tell()
 
 
-def _intact_members(source: BinaryIO, start: int, stop: int) -> Iterator[tuple[int, _SeekableMember]]:
-    """The gzip members with a right checksum that lie wholly in a range, and their offsets."""
-    while (start := _next_start(source, start, stop)) < stop:
-        source.seek(start)
-        try:
-            member = _SeekableMember(source)
-        except BrokenRecord:
-            member = None
-        if member and member.packed_end <= stop:
-            yield start, member
-            start = member.packed_end
+def _search_member(offset: int, member: _SeekableMember) -> Generator[Found, None, bool]:
+    """A member's sound records and the gaps between them. Without such a record it gives nothing, and returns False."""
+    content, reach = io.BufferedReader(member), 0
+
+    def gap_up_to(end: int) -> Gap:
+        return Gap(offset, member.packed_end, problem_at(content, reach, member.is_corrupt), reach, end)
+
+    for run_start, run_end in sound_runs(content, 0, member.size, member.is_corrupt):
+        if reach < run_start:
+            yield gap_up_to(run_start)
+        yield from ((offset, record) for _, record in read_run(content, run_start, run_end))
+        reach = run_end
+    if reach and member.damage:
+        yield Gap(offset, member.packed_end, member.damage, reach)
+    elif 0 < reach < member.size:
+        yield gap_up_to(member.size)
+    return reach > 0
+
+
+def _search_members(
+    source: BinaryIO, start: int, stop: int, damaged: bool, between: Callable[[int, int], Iterable[Found]]
+) -> Iterator[Found]:
+    """Search the intact or the ``damaged`` members of a range, and leave all that gave no record to ``between``."""
+    offset = start
+    while (offset := _next_start(source, offset, stop)) < stop:
+        source.seek(offset)
+        member = _SeekableMember(source, stop)
+        if bool(member.damage) == damaged and (yield from _search_member(offset, member)):
+            if start < offset:
+                yield from between(start, offset)
+            start = offset = member.packed_end
         else:
-            start += 1
-
-
-def search_gap(source: BinaryIO, start: int, stop: int) -> Iterator[tuple[int, Record] | Gap]:
-    """Look inside the gzip members of a range that no run covers. Gives their sound records, and what stays lost."""
-    for offset, member in _intact_members(source, start, stop):
-        content, reach = io.BufferedReader(member), 0
-        for run_start, run_end in sound_runs(content, 0, member.size):
-            if reach < run_start:
-                yield Gap(offset, member.packed_end, problem_at(content, reach), reach, run_start)
-            yield from ((offset, record) for _, record in read_run(content, run_start, run_end))
-            reach = run_end
-        if not reach:
-            continue
-        if reach < member.size:
-            yield Gap(offset, member.packed_end, problem_at(content, reach), reach, member.size)
-        if start < offset:
-            yield Gap(start, offset, problem_at(source, start))
-        start = member.packed_end
+            offset = offset + 1 if member.damage else member.packed_end
     if start < stop:
-        yield Gap(start, stop, problem_at(source, start))
+        yield from between(start, stop)
+
+
+def search_gap(source: BinaryIO, start: int, stop: int) -> Iterator[Found]:
+    """Look inside the gzip members of a range that no run covers. Gives their sound records, and what stays lost.
+
+    Intact members are found first, since a damaged one does not show where it ends and would run on into them.
+    """
+
+    def lost(first: int, end: int) -> list[Found]:
+        return [Gap(first, end, problem_at(source, first))]
+
+    def in_damaged_members(first: int, end: int) -> Iterator[Found]:
+        return _search_members(source, first, end, damaged=True, between=lost)
+
+    return _search_members(source, start, stop, damaged=False, between=in_damaged_members)

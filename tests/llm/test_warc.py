@@ -4,12 +4,14 @@ import base64
 import gzip
 import hashlib
 import io
+import random
 import re
+import zlib
 from itertools import accumulate
 from pathlib import Path
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
@@ -19,7 +21,7 @@ from pixverdict.llm.warc import read_warc, resolve_revisits, write_warc
 from pixverdict.llm.warc_format import Gap, search_gap, sound_runs
 from pixverdict.sources.files import Bucket
 from pixverdict.sources.tables import small_table
-from tests.compare import assert_same_rows, sql_beside
+from tests.compare import assert_same_rows, rows_of, sql_beside
 from tests.llm.corpus import prose, run_sql, with_clashing_columns, write_folder
 
 ODD_PAGES = [
@@ -34,6 +36,10 @@ def pages(spark, rows=ODD_PAGES):
     return with_clashing_columns(small_table(spark, rows, "page_id long, url string, html string"))
 
 
+def sha256(content: bytes) -> str:
+    return hashlib.sha256(content).hexdigest()
+
+
 def record(block: bytes, length: int | None = None) -> bytes:
     digest = base64.b32encode(hashlib.sha1(block).digest()).decode()
     head = (
@@ -48,6 +54,41 @@ def test_the_job_agrees_with_its_sql(spark, data_dir):
     assert_same_rows(archive_pages(spark, data_dir), run_sql(sql_beside(archive_pages), data_dir))
 
 
+def plain_report(rows: list[dict]) -> list[dict]:
+    report, responses = [], {}
+    for row in sorted(rows, key=lambda row: row["page_id"]):
+        page, payload = row["page_id"], (row["html"] or "").encode()
+        first = responses.setdefault(payload, page) if len(payload) >= 100 else page
+        kind = dict(zip(("record_type", "refers_to"), ("response", None) if first == page else ("revisit", first)))
+        report.append(dict(page_id=page, payload_bytes=len(payload), payload_digest=sha256(payload), **kind))
+    return report
+
+
+def plain_records(content: bytes):
+    """Each record's fields and block, by the letter of the format."""
+    stream = io.BytesIO(content)
+    while version := stream.readline():
+        fields = dict(line.decode().rstrip("\r\n").split(": ", 1) for line in iter(stream.readline, b"\r\n"))
+        yield fields, stream.read(int(fields["Content-Length"]))
+        assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
+
+
+def test_the_report_and_the_files_agree_with_a_plain_version(spark, tmp_path, out_dir):
+    rng, bodies = random.Random(0), [None, "", "x" * 99, "é" * 50, *(f"<p>{prose(n, n)}</p>" for n in range(60))]
+    given_pages = pages(spark, [(page, f"http://a/{page}", rng.choice(bodies)) for page in rng.sample(range(999), 200)])
+    rows = rows_of(given_pages.select("page_id", "html"))
+    assert_same_rows(archive_pages(spark, write_folder(tmp_path, pages=given_pages), out_dir), plain_report(rows))
+    unpacked = b"".join(gzip.decompress(path.read_bytes()) for path in Path(out_dir, "archives").iterdir())
+    records = {fields["WARC-Record-ID"]: (fields, block) for fields, block in plain_records(unpacked)}
+    assert all(fields["WARC-Block-Digest"] == f"sha256:{sha256(block)}" for fields, block in records.values())
+    assert any(fields["WARC-Type"] == "revisit" for fields, _ in records.values())
+    restored = {
+        int(fields["Page-ID"]): records[fields.get("WARC-Refers-To", own)][1].partition(b"\r\n\r\n")[2].decode()
+        for own, (fields, _) in records.items()
+    }
+    assert restored == {row["page_id"]: row["html"] or "" for row in rows}
+
+
 def test_odd_pages_come_back_with_their_revisits(spark, tmp_path, out_dir):
     folder = write_folder(tmp_path, pages=pages(spark))
     report = archive_pages(spark, folder, out_dir)
@@ -148,3 +189,64 @@ def test_any_damage_costs_only_the_records_that_it_touches(compress, start, leng
     damaged = whole[:start] + filler + whole[start + length :]
     saved = b"".join(damaged[slice(*run)] for run in sound_runs(io.BytesIO(damaged), 0, len(damaged)))
     assert all(unit in saved for unit, end in zip(units, ends) if end <= start or end - len(unit) >= start + length)
+
+
+def searched(content: bytes) -> tuple[list[bytes], list[Gap]]:
+    found = list(search_gap(io.BytesIO(content), 0, len(content)))
+    gaps = [piece for piece in found if isinstance(piece, Gap)]
+    return [piece[1].block for piece in found if not isinstance(piece, Gap)], gaps
+
+
+def without_digest(unit: bytes) -> bytes:
+    return re.sub(rb"WARC-Block-Digest: .*\n", b"", unit)
+
+
+@settings(deadline=None)
+@given(st.integers(4, 9_000), st.integers(50, 4_000))
+def test_a_member_that_is_cut_off_gives_every_record_before_the_cut(cut, page_bytes):
+    blocks = [random.Random(n).randbytes(500).hex().encode() for n in range(20)]
+    units = [without_digest(record(block)) for block in blocks]
+    stump = gzip.compress(b"".join(units))[:cut]
+    n_inflated = len(zlib.decompressobj(31).decompress(stump))
+    ends = [end for end in accumulate(map(len, units)) if end <= n_inflated]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(warc_format, "_PAGE_BYTES", page_bytes)
+        assert searched(stump) == (blocks[: len(ends)], [Gap(0, cut, "truncated", max(ends, default=None))])
+
+
+def test_a_corrupt_member_gives_only_the_records_that_a_digest_vouches_for():
+    units = [record(b"page %d" % n) for n in range(10)]
+    units[6] = without_digest(units[6])
+    member = gzip.compress(b"".join(units), compresslevel=0).replace(b"page 3", b"PAGE 3").replace(b"page 6", b"PAGE 6")
+    blocks, gaps = searched(member)
+    assert blocks == [b"page %d" % n for n in (0, 1, 2, 4, 5, 7, 8)]
+    at = [0, *accumulate(map(len, units))]
+    inner = [("wrong_digest", at[3], at[4]), ("no_digest", at[6], at[7]), ("bad_gzip_member", at[9], None)]
+    assert [gap[2:] for gap in gaps[:3]] == inner and gaps[-1].end == len(member)
+
+
+@settings(deadline=None)
+@given(st.integers(10, 4_000), st.integers(0, 7))
+def test_no_flipped_bit_yields_a_wrong_block_or_costs_an_earlier_record(at, bit):
+    blocks, packer = [random.Random(n).randbytes(300).hex().encode() for n in range(12)], zlib.compressobj(wbits=31)
+    parts = [packer.compress(record(block)) + packer.flush(zlib.Z_SYNC_FLUSH) for block in blocks]
+    member = bytearray(b"".join(parts) + packer.flush())
+    member[at] ^= 1 << bit
+    saved, gaps = searched(bytes(member))
+    n_safe = sum(end <= at for end in accumulate(map(len, parts))) - 1
+    assert set(blocks[: max(n_safe, 0)]) <= set(saved) <= set(blocks) and (gaps or saved == blocks)
+
+
+def test_a_download_that_broke_off_and_went_on_loses_only_what_is_missing(spark, tuned, tmp_path):
+    tuned({"spark.pixverdict.warcSplitBytes": 500})
+    first, packer = [record(b"page %d" % n) for n in range(60)], zlib.compressobj(wbits=31)
+    stump = packer.compress(b"".join(first)[:-9]) + packer.flush(zlib.Z_SYNC_FLUSH)
+    flawed = gzip.compress(record(b"page 60") + b"noise")
+    (tmp_path / "a.warc.gz").write_bytes(stump + flawed + gzip.compress(record(b"page 61")))
+    records, gaps = read_warc(spark, str(tmp_path))
+    assert sorted(int(row.payload[5:]) for row in records.collect()) == [*range(59), 60, 61]
+    noise_at = len(record(b"page 60"))
+    assert sorted(tuple(row)[1:] for row in gaps.collect()) == [
+        Gap(0, len(stump), "truncated", sum(map(len, first[:59]))),
+        Gap(len(stump), len(stump + flawed), "no_version_line", noise_at, noise_at + 5),
+    ]
