@@ -149,7 +149,7 @@ def score_quality(docs: DataFrame, ranker: QualityRanker, drop: float | DataFram
     ``drop`` is the share of the corpus to reject, or labels of ``(doc_id, label)`` to choose that share by; labels of
     one class reject nothing. ``score`` is the chance of being preferred to a document at that quantile, so a row is
     kept from 0.5 on. Rows that tie at the quantile, as repeated ones do, are all kept. A null text scores as the empty
-    one, other columns are ignored, and no rows give no rows.
+    one, a very long one by all its words, other columns are ignored, and no rows give no rows.
     """
     utilities = checkpointed(texts_of(docs, "doc_id").select("doc_id", ranker.utility().alias("utility")))
     share = best_share_to_drop(utilities, drop) if isinstance(drop, DataFrame) else drop

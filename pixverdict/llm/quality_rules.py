@@ -10,8 +10,8 @@ from __future__ import annotations
 import json
 import math
 import string
-from collections.abc import Callable
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
@@ -265,7 +265,7 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     ``lang`` only groups documents into references, with null as ``und``. A document is compared with the nearest one,
     the first by name in a tie, so a wrong label does it no harm. A null or empty text has zero counts and fails the
     base rules. A distance that a guard rules out is null and rejects nothing. Repeated rows and rows without an id
-    each get their own row, other columns are ignored, and no rows give no rows.
+    each get their own row, a very long text is counted whole, other columns are ignored, and no rows give no rows.
     """
     words = common_words(docs, rules)
     profiles = stored(profile_documents(docs, {word for own in words.values() for word in own}, rules))

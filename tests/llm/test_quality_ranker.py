@@ -4,7 +4,14 @@ import numpy as np
 import pytest
 
 from pixverdict.llm.jobs import rank_quality
-from pixverdict.llm.quality_ranker import fit_ranker, preferences_from_labels, score_quality, utility_quantile
+from pixverdict.llm.quality_ranker import (
+    RIDGE,
+    fit_ranker,
+    preferences_from_labels,
+    score_quality,
+    text_features,
+    utility_quantile,
+)
 from pixverdict.sources.tables import small_table
 from tests.compare import by_key, rows_of
 from tests.llm.corpus import documents, prose, table_rows, with_clashing_columns
@@ -65,3 +72,31 @@ def test_without_preferences_everything_ties_and_stays(spark):
     docs = documents(spark, [(1, "a"), (2, "$$$")])
     scored = rows_of(score_quality(docs, fit_ranker(docs, small_table(spark, [], PAIR)), 0.5))
     assert [(row["utility"], row["kept"]) for row in scored] == [(0, True)] * 2
+
+
+def plain_weights(differences: np.ndarray) -> np.ndarray:
+    """The most likely weights under the ridge penalty, by Newton's method."""
+    weights = np.zeros(differences.shape[1])
+    for _ in range(30):
+        upsets = 1 / (1 + np.exp(differences @ weights))
+        gradient = RIDGE * weights - upsets @ differences / len(upsets)
+        curvature = RIDGE * np.eye(len(weights)) + (differences.T * upsets * (1 - upsets)) @ differences / len(upsets)
+        weights -= np.linalg.solve(curvature, gradient)
+    return weights
+
+
+def test_utilities_scores_and_the_cut_agree_with_a_plain_version(spark):
+    texts = [spoilt(n, n % 6) for n in range(60)]
+    pairs = np.random.default_rng(0).integers(60, size=(300, 2)).tolist()
+    # Every tenth vote goes to the worse text.
+    votes = [tuple(sorted(pair, key=lambda n: n % 6, reverse=turn % 10 == 0)) for turn, pair in enumerate(pairs)]
+    features = np.array([list(text_features(text).values()) for text in texts])
+    utilities = features @ plain_weights(np.array([features[winner] - features[loser] for winner, loser in votes]))
+    cut = np.sort(utilities)[19:21].mean()
+
+    docs = documents(spark, list(enumerate(texts)))
+    scored = by_key(score_quality(docs, fit_ranker(docs, small_table(spark, votes, PAIR)), 1 / 3), "doc_id")
+    for n, utility in enumerate(utilities):
+        expected = (utility, 1 / (1 + np.exp(cut - utility)))
+        assert (scored[n]["utility"], scored[n]["score"]) == pytest.approx(expected, abs=1e-3)
+        assert scored[n]["kept"] == (utility > cut)

@@ -1,5 +1,7 @@
+import math
 import random
 import re
+import unicodedata
 import zlib
 from collections import Counter
 
@@ -30,8 +32,74 @@ def plain_counts(text: str | None) -> dict:
     }
 
 
-def test_the_job_counts_exactly_and_separates_junk_from_prose(spark, data_dir):
-    found = by_key(check_quality_rules(spark, data_dir), "doc_id")
+def words_of(doc: dict) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", doc["text"] or "")
+
+
+def class_of(character: str) -> int:
+    """Capitals, digits, punctuation, other letters, white space, or the rest."""
+    category = unicodedata.category(character)
+    is_punctuation = character in ".,;:?'\"¿¡…、。，" or category in ("Pd", "Ps", "Pe", "Pi", "Pf")
+    tests = [category in ("Lu", "Lt"), category[0] == "N", is_punctuation, category[0] in "LM"]
+    return [*tests, character in " \t\n\v\f\r", True].index(True)
+
+
+def class_shares(text: str) -> np.ndarray:
+    characters = Counter(text)
+    return np.bincount([*map(class_of, characters)], [*characters.values()], minlength=6) / len(text)
+
+
+def word_shares(uses: Counter, common: list[str]) -> np.ndarray:
+    counts = [uses[word] for word in common]
+    return np.array([*counts, uses.total() - sum(counts)]) / uses.total()
+
+
+def plain_distance(p: np.ndarray, q: np.ndarray) -> float:
+    def entropy(shares: np.ndarray) -> float:
+        return -sum(share * math.log2(share) for share in shares if share)
+
+    return math.sqrt(max(entropy((p + q) / 2) - (entropy(p) + entropy(q)) / 2, 0))
+
+
+def plain_references(docs: list[dict]):
+    for lang in {doc["lang"] or "und" for doc in docs}:
+        own = [doc for doc in docs if (doc["lang"] or "und") == lang]
+        holders = Counter(word for doc in own for word in set(words_of(doc)) if word.isalpha())
+        common = sorted(holders, key=lambda word: (-holders[word], word))[:20]
+        if len(sound := [doc for doc in own if not plain_counts(doc["text"])["base_failed"]]) >= 10:
+            medians = np.median([class_shares(doc["text"]) for doc in sound], axis=0)
+            uses = Counter(word for doc in sound for word in words_of(doc))
+            yield lang, medians / medians.sum(), common, word_shares(uses, common)
+
+
+def plain_verdict(doc: dict, references: list[tuple]) -> dict:
+    uses, classes = Counter(words_of(doc)), class_shares(doc["text"])
+    distances = {
+        lang: (plain_distance(classes, usual_classes), plain_distance(word_shares(uses, common), usual_words))
+        for lang, usual_classes, common, usual_words in references
+    }
+    nearest = min(sorted(distances), key=lambda lang: sum(distances[lang]))
+    by_classes, by_words = distances[nearest][0], distances[nearest][1] if uses.total() >= 50 else None
+    noise = 1 / (8 * math.log(2) * uses.total())
+    is_usual = by_classes**2 <= 0.2**2 + 5 * noise and (by_words or 0) ** 2 <= 0.2**2 + 20 * noise
+    kept = is_usual and not plain_counts(doc["text"])["base_failed"]
+    return {"reference": nearest, "character_distance": by_classes, "word_distance": by_words, "kept": bool(kept)}
+
+
+@pytest.fixture(scope="module")
+def found(spark, data_dir) -> dict:
+    return by_key(check_quality_rules(spark, data_dir), "doc_id")
+
+
+def test_distances_and_verdicts_agree_with_a_plain_version(found, data_dir):
+    docs = table_rows(data_dir, "documents")
+    references = list(plain_references(docs))
+    for doc in filter(words_of, docs):
+        expected = plain_verdict(doc, references)
+        assert {name: found[doc["doc_id"]][name] for name in expected} == pytest.approx(expected, abs=1e-3)
+
+
+def test_the_job_counts_exactly_and_separates_junk_from_prose(found, data_dir):
     for doc in table_rows(data_dir, "documents"):
         assert plain_counts(doc["text"]).items() <= found[doc["doc_id"]].items()
     assert not any(row["kept"] for row in found.values() if row["base_failed"])
