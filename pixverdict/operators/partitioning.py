@@ -15,16 +15,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pixverdict.functions.columns import ColumnOrName, col
-from pixverdict.runtime import ship_package
+from pixverdict.runtime import limit_arrow_batches, ship_package
 
 MIB = 1 << 20
 # Input per task for work on images and archives, and the least worth a task for work on records.
 TASK_BYTES, RECORD_TASK_BYTES = 32 * MIB, 2 * MIB
 MAX_TASKS = 200_000
 MAX_PUSHED_KEYS = 64
-# A Python task hands its rows on when they hold this many bytes, or are this many.
-BATCH_BYTES = 16 * MIB
-BATCH_ROWS = 8192
+# A Python task takes rows in, and hands them on, in batches of up to this many bytes and rows.
+BATCH_BYTES = MIB
+BATCH_ROWS = 1024
 
 _UNKNOWN_BYTES = 1 << 62
 
@@ -109,12 +109,26 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select(*(name for name in df.columns if name not in columns), F.inline_outer(F.array(row)))
 
 
+def rows_per_batch(n_rows: int, n_bytes: int, most: int = BATCH_ROWS) -> int:
+    """How many of these rows, which hold ``n_bytes`` in all, make a batch."""
+    return max(1, min(most, n_rows * BATCH_BYTES // max(n_bytes, 1)))
+
+
+def _rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """As Python objects, rows take several times their room in Arrow, so only a few are converted at a time."""
+    for batch in batches:
+        step = rows_per_batch(batch.num_rows, batch.nbytes)
+        for start in range(0, batch.num_rows, step):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
+
+
 def map_rows(df: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], ddl: str) -> DataFrame:
     """Stream each partition's rows through a generator, for rows that stand for a whole file, archive or shard.
 
     Rows cross as Arrow batches, which are cut by size so that a task never holds more than a few of them.
     """
     ship_package(df.sparkSession)
+    limit_arrow_batches(df.sparkSession)
     spark_schema = StructType.fromDDL(ddl)
     schema = to_arrow_schema(spark_schema)
 
@@ -123,9 +137,9 @@ def map_rows(df: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]],
 
     def over_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, held = [], 0
-        for row in step(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))):
+        for row in step(_rows_in(batches)):
             pending.append(row)
-            held += sum(len(value) for value in row if isinstance(value, bytes))
+            held += sum(len(value) for value in row if isinstance(value, (bytes, str)))
             if held >= BATCH_BYTES or len(pending) >= BATCH_ROWS:
                 yield to_batch(pending)
                 pending, held = [], 0

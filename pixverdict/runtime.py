@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 PACKAGE_FOLDER = Path(__file__).parent
 
+# A Python worker holds several copies of a batch, so Spark's 64 MiB are too much for rows that carry images.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -47,6 +50,12 @@ def setting(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(f"spark.pixverdict.{name}", str(default)))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send short batches to the Python workers, unless the session has chosen a size of its own."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them: ``spark.checkpoint.dir``."""
     context = spark.sparkContext
