@@ -145,6 +145,8 @@ def map_rows(df: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]],
                 pending, held = [], 0
         if pending:
             yield to_batch(pending)
+        # The worker outlives its task, and would otherwise keep the room for the largest file that it ever read.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(over_rows, spark_schema)
 

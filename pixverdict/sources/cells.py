@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pixverdict.operators.partitioning import BATCH_BYTES, rows_per_batch
 from pixverdict.sources.files import Bucket, StoreSettings
 
 PLACE = "struct<file:string,row:bigint>"
@@ -47,13 +48,28 @@ class CellReader:
         return self._groups[bisect_right(self._group_starts, row) - 1]
 
     def read(self, file: str, row: int) -> bytes | None:
-        group = self.group_of(file, row).number
+        return self._cell(file, row).as_py()
+
+    def open(self, file: str, row: int) -> pa.NativeFile:
+        """A binary cell as a file, without copying it. A null one is empty."""
+        return pa.BufferReader(self._cell(file, row).as_buffer() or b"")
+
+    def _cell(self, file: str, row: int) -> pa.Scalar:
+        group = self.group_of(file, row)
         if group != self._group or row < self._first:
             self._rewind(group)
         while row >= self._first + len(self._cells):
-            self._first += len(self._cells)
-            self._cells = next(self._batches).column(0)
-        return self._cells[row - self._first].as_py()
+            self._advance()
+        return self._cells[row - self._first]
+
+    def _advance(self) -> None:
+        self._first, self._cells = self._first + len(self._cells), ()
+        self._cells = next(self._batches).column(0)
+        if self._first + len(self._cells) == self._group_starts[self._group.number + 1]:
+            # The reader still holds its last page, packed and unpacked, which for one large cell is twice that cell.
+            self._batches = iter(())
+        if self._cells.nbytes > 4 * BATCH_BYTES:
+            pa.default_memory_pool().release_unused()
 
     def _open(self, file: str) -> None:
         folder, name = posixpath.split(unquote(file))
@@ -63,6 +79,7 @@ class CellReader:
         self._group_starts = list(accumulate((group.n_rows for group in self._groups), initial=0))
         self._name, self._group = file, None
 
-    def _rewind(self, group: int) -> None:
-        self._batches: Iterator[pa.RecordBatch] = self._file.iter_batches(BATCH_CELLS, [group], ["content"], False)
-        self._group, self._first, self._cells = group, self._group_starts[group], ()
+    def _rewind(self, group: RowGroup) -> None:
+        n_cells = rows_per_batch(group.n_rows, group.n_bytes, BATCH_CELLS)
+        self._batches: Iterator[pa.RecordBatch] = self._file.iter_batches(n_cells, [group.number], ["content"], False)
+        self._group, self._first, self._cells = group, self._group_starts[group.number], ()

@@ -55,7 +55,7 @@ class Opener:
     bucket: Bucket | None
 
     def open(self, key: str, cell: dict | None) -> pa.NativeFile:
-        return pa.BufferReader(self.cells.read(**cell) or b"") if cell else self.bucket.open(key)
+        return self.cells.open(**cell) if cell else self.bucket.open(key)
 
     def with_content(self, rows: Iterator[tuple]) -> Iterator[tuple]:
         """For rows from a key to a place, put the content in the place's stead. Absent files are left out."""

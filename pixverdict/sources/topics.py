@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pixverdict.operators.partitioning import BATCH_ROWS, map_rows
+from pixverdict.operators.partitioning import map_rows, rows_per_batch
 from pixverdict.schemas import TABLES
+from pixverdict.sources.cells import BUFFER_BYTES
 from pixverdict.sources.files import Bucket
 from pixverdict.sources.store import COMMITS, Store, Transaction
 
@@ -52,8 +53,12 @@ def follow_published(spark: SparkSession, out_dir: str, commits_per_batch: int =
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key in (key for batch in batches for key in batch["key"].to_pylist()):
-            with pq.ParquetFile(bucket.open(key), coerce_int96_timestamp_unit="us") as file:
-                yield from (rows.cast(schema) for rows in file.iter_batches(BATCH_ROWS, columns=schema.names))
+            with pq.ParquetFile(bucket.open(key), buffer_size=BUFFER_BYTES, coerce_int96_timestamp_unit="us") as file:
+                for number in range(file.num_row_groups):
+                    group = file.metadata.row_group(number)
+                    n_rows = rows_per_batch(group.num_rows, group.total_byte_size)
+                    for rows in file.iter_batches(n_rows, [number], schema.names, use_threads=False):
+                        yield rows.cast(schema)
 
     commits = spark.readStream.option("maxFilesPerTrigger", commits_per_batch).text(f"{out_dir}/{COMMITS}/*.json")
     added = F.from_json("value", "added map<string,array<bigint>>")["added"]
