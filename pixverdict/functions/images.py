@@ -17,7 +17,7 @@ from pixverdict.functions import pixels as px
 from pixverdict.functions.boxes import CORNERS
 from pixverdict.functions.codec import register_codec
 from pixverdict.functions.columns import ColumnOrName, col
-from pixverdict.runtime import ship_package
+from pixverdict.runtime import limit_arrow_batches, ship_package
 from pixverdict.schemas import IMAGE
 
 # Images per Arrow batch that a worker hands on. A full tensor takes 768 KiB.
@@ -35,7 +35,9 @@ def pixel_arrays(images: pa.StructArray) -> list[np.ndarray | None]:
 
 def map_batches(column: ColumnOrName, setup: Callable, return_type: str, rows: int) -> Column:
     """Apply ``setup()(slice, arrow_type)`` to slices of at most ``rows`` values; ``setup`` runs once per task."""
-    ship_package(SparkSession.active())
+    spark = SparkSession.active()
+    ship_package(spark)
+    limit_arrow_batches(spark)
     spark_type = DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(spark_type)
 
