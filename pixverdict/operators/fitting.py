@@ -15,6 +15,7 @@ resumes with the weights of an unbroken one, on any cluster.
 from __future__ import annotations
 
 import hashlib
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -44,6 +45,8 @@ SHARD_STATE = f"{RUN} string, shard bigint, state binary, error string"
 COMBINE_BYTES, MAX_FAN_IN = 256 * MIB, 256
 # A worker saves its progress after the first shard that ends this long after it last did.
 SAVE_SECONDS = 30
+# A run that goes epoch by epoch has shards of this much input, or of one batch. Reading one takes several times that.
+SHARD_BYTES = 2 * MIB
 # Each shard is a row group of its own, so that it can be read alone.
 _SHARD_OPTIONS = {"parquet.block.row.count.limit": "1", "parquet.enable.dictionary": "false"}
 
@@ -198,7 +201,9 @@ class Fitter:
     def fit_large(self, runs: DataFrame, samples: DataFrame, scratch: Scratch, progress_dir: str) -> DataFrame | None:
         """The other runs, or None if there are none. With the same input, it resumes from ``progress_dir``."""
         per_worker = F.greatest(F.expr(f"n_samples div {self.workers}"), F.lit(1))
-        n_shards = F.ceil(per_worker / self.trainer.shard_rows).alias("n_shards")
+        fitting = setting(scratch.spark, "trainShardBytes", SHARD_BYTES) // (4 * math.prod(self.trainer.input_shape))
+        shard_rows = F.least(F.lit(self.trainer.shard_rows), F.greatest(F.lit(max(fitting, 1)), "batch_size"))
+        n_shards = F.ceil(per_worker / shard_rows).alias("n_shards")
         large = runs.where(self.is_large()).select(RUN, "n_samples", n_shards, *SETTINGS)
         # The distinct lengths are few: k different ones take at least k epochs.
         runs_by_length = dict(large.groupBy("epochs").count().collect())
