@@ -20,6 +20,8 @@ from pixverdict.runtime import limit_arrow_batches, ship_package
 MIB = 1 << 20
 # Input per task for work on images and archives, and the least worth a task for work on records.
 TASK_BYTES, RECORD_TASK_BYTES = 32 * MIB, 2 * MIB
+# Input per task that sorts or groups records. In memory they take about ten times their room in Parquet.
+SORTED_TASK_BYTES = 8 * MIB
 MAX_TASKS = 200_000
 MAX_PUSHED_KEYS = 64
 # A Python task takes rows in, and hands them on, in batches of up to this many bytes and rows.
@@ -62,6 +64,11 @@ def join_splittable(many: DataFrame, one: DataFrame, on: str | list[str], how: s
     return many.join(one.withColumns(renewed), keys, how).withColumns(renewed)
 
 
+def join_streamed(many: DataFrame, one: DataFrame, on: str | list[str]) -> DataFrame:
+    """The same where ``one`` has a short row per key. A task holds its share of those, and ``many`` is not sorted."""
+    return join_splittable(many, one.hint("shuffle_hash"), on)
+
+
 def spread(df: DataFrame, *keys: str, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Share out an input of less than ``task_bytes`` per core among all cores, before costly work on each row.
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pixverdict.functions import scores
 from pixverdict.functions.columns import all_finite
 from pixverdict.functions.times import event_time, micros, micros_between, utc_date
+from pixverdict.operators.ordered import rows_per_block
+from pixverdict.operators.partitioning import SORTED_TASK_BYTES, task_count
 from pixverdict.operators.messages import IMAGE_KEY
 
 PROBABILITY_TOLERANCE = 1e-4
@@ -165,18 +167,61 @@ def heavy_tasks(results: DataFrame, share: float) -> DataFrame:
 
 
 def summarise_manifests(entries: DataFrame) -> DataFrame:
-    """One row per manifest, from rows of its ``task_id`` and ``num_image`` with a ``position`` and an ``entry``."""
+    """One row per manifest, from rows of its ``task_id`` and ``num_image`` with a ``position`` and an ``entry``.
+
+    Entries are summed up by file within stretches of a manifest, then by shares of its files, and then as a whole.
+    Each step has as many tasks as the table's size needs, so none holds a long manifest or more as the table grows.
+    """
+    manifest, n_tasks = ["task_id", "num_image"], task_count(entries, SORTED_TASK_BYTES)
+
+    def totals(*names: str) -> list[Column]:
+        return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
+
     fields = (f"entry.{name}" for name in ("filename", "status", "result", "timestamp"))
-    return (
-        entries.select("task_id", "num_image", "position", *fields)
-        .groupBy("task_id", "num_image")
+    values = entries.select(*manifest, "position", *fields).select(
+        *manifest,
+        "position",
+        "filename",
+        F.expr(f"position div {rows_per_block(entries)}").alias("stretch"),
+        scores.failed().alias("failed"),
+        scores.called_fake().alias("fake"),
+        F.when(scores.succeeded(), scores.fake_probability()).alias("p_fake"),
+        event_time("timestamp").alias("last_event_time"),
+    )
+    latest = [F.max(name).alias(name) for name in ("last_event_time", "position")]
+    files = (
+        values.repartition(n_tasks, "task_id", "stretch")
+        .groupBy(*manifest, "stretch", "filename")
         .agg(
             F.count("position").alias("n_results"),
-            F.count_distinct("filename").alias("n_files"),
-            F.count_if(scores.failed()).alias("n_failed"),
-            F.count_if(scores.called_fake()).alias("n_fake"),
-            F.avg(F.when(scores.succeeded(), scores.fake_probability())).alias("mean_p_fake"),
-            F.max(event_time("timestamp")).alias("last_event_time"),
+            F.count_if("failed").alias("n_failed"),
+            F.count_if("fake").alias("n_fake"),
+            F.count("p_fake").alias("n_scores"),
+            F.sum("p_fake").alias("p_fake"),
+            *latest,
+        )
+    )
+    in_order = Window.partitionBy(*manifest, "share").orderBy("filename")
+    is_new_file = F.col("filename").isNotNull() & ~F.col("filename").eqNullSafe(F.lag("filename").over(in_order))
+    shares = (
+        files.withColumn("share", F.pmod(F.xxhash64("filename"), F.lit(n_tasks)))
+        .repartition(n_tasks, "task_id", "share")
+        .withColumn("is_new_file", is_new_file)
+        .groupBy(*manifest, "share")
+        .agg(
+            *totals("n_results", "n_failed", "n_fake", "n_scores", "p_fake"),
+            F.count_if("is_new_file").alias("n_files"),
             F.max_by("filename", "position").alias("last_filename"),
+            *latest,
+        )
+    )
+    return (
+        shares.repartition(n_tasks, "task_id")
+        .groupBy(*manifest)
+        .agg(
+            *totals("n_results", "n_files", "n_failed", "n_fake"),
+            F.try_divide(F.sum("p_fake"), F.sum("n_scores")).alias("mean_p_fake"),
+            F.max("last_event_time").alias("last_event_time"),
+            F.max_by("last_filename", "position").alias("last_filename"),
         )
     )

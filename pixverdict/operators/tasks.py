@@ -16,7 +16,7 @@ from pixverdict.functions.columns import ColumnOrName, col, first_case
 from pixverdict.functions.scores import called_fake, failed, succeeded
 from pixverdict.functions.times import micros, micros_between
 from pixverdict.operators import ordered
-from pixverdict.operators.partitioning import join_splittable
+from pixverdict.operators.partitioning import join_splittable, join_streamed
 
 # How long a task's count is kept after its last result.
 STATE_LIFETIME = timedelta(days=3)
@@ -60,7 +60,7 @@ def manifest_entries(tasks: DataFrame, results: DataFrame) -> DataFrame:
     counts = results.groupBy("task_id").agg(F.count("*").alias("n_results"))
     complete = tasks.join(counts, "task_id").where(completes("n_results"))
     sizes = complete.select("task_id", F.col("num_image").alias("announced"), "n_results")
-    return join_splittable(results, sizes, "task_id")
+    return join_streamed(results, sizes, "task_id")
 
 
 def progress_by_file(tasks: DataFrame, results: DataFrame) -> DataFrame:

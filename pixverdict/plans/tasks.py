@@ -132,7 +132,7 @@ def load_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                 tx.upsert("manifest_entries", entries, ["task_id"])
                 tx.upsert("manifest_documents", changed, ["object_key"])
                 tx.append("quarantine/manifest_documents", changed.join(rejects, "object_key"))
-    return summarise_manifests(workspace.read("manifest_entries"))
+    return summarise_manifests(workspace.read_grouped("manifest_entries"))
 
 
 def write_task_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

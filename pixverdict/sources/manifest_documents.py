@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixverdict.operators.partitioning import MIB, compute_once, join_splittable, map_rows
+from pixverdict.operators.partitioning import MIB, compute_once, join_splittable, join_streamed, map_rows
 from pixverdict.runtime import setting
 from pixverdict.schemas import RESULT
 from pixverdict.sources.files import Bucket
@@ -133,7 +133,7 @@ def read_documents(listing: DataFrame, bucket: Bucket, scratch: Scratch) -> tupl
     before = (F.sum("number").over(of_document.orderBy("start")) - F.col("number")).alias("before")
     is_empty = ((F.sum("number").over(of_document) == 0) & (F.col("start") == 0)).alias("is_empty")
     ranges = endings.where(F.col("problem").isNull()).select("object_key", "start", "header.*", before, is_empty)
-    placed = join_splittable(rows, ranges, ["object_key", "start"]).where(~is_ending | F.col("is_empty"))
+    placed = join_streamed(rows, ranges, ["object_key", "start"]).where(~is_ending | F.col("is_empty"))
     position = F.when(~is_ending, F.col("before") + F.col("number")).alias("position")
     entry = F.from_json(F.col("text").cast("string"), RESULT.ddl)
     entries = compute_once(placed.select("task_id", "num_image", position, "text"), entry=entry).drop("text")

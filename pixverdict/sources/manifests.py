@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 from pixverdict.functions.keys import MANIFEST_FILE, RESULT_BUCKET, manifest_key
 from pixverdict.functions.payloads import encode_payload
 from pixverdict.operators.ordered import Ordering, rows_per_block
-from pixverdict.operators.partitioning import MIB, compute_once, deal_out, map_rows, run_tasks, task_count
+from pixverdict.operators.partitioning import (
+    MIB,
+    SORTED_TASK_BYTES,
+    compute_once,
+    deal_out,
+    map_rows,
+    run_tasks,
+    task_count,
+)
 from pixverdict.runtime import setting
 from pixverdict.schemas import RESULT
 from pixverdict.sources.files import Bucket, staging_beside
@@ -76,7 +84,7 @@ def write_manifests(entries: DataFrame, order: Sequence[str], bucket: Bucket, sc
     base = F.col("base_bytes") if "base_bytes" in entries.columns else F.lit(None)
     lines = (
         entries.withColumns({"section": ordering.block, "reused": F.coalesce(base - len(FOOTER), F.lit(0))})
-        .repartition(task_count(entries), "task_id", "section")
+        .repartition(task_count(entries, SORTED_TASK_BYTES), "task_id", "section")
         .sortWithinPartitions("task_id", *order)
         .withColumn("line", encode_payload(*RESULT.fields).cast("binary"))
         .select("task_id", "announced", "n_results", "reused", "section", "line")

@@ -75,6 +75,10 @@ class _Tables:
         """The table's current rows. ``with_file`` adds the ``file`` that holds each, for ``read_files``."""
         return self._newest(table, self.writes(table), with_file)
 
+    def read_grouped(self, table: str) -> DataFrame:
+        """The same where a key may have any number of rows. They stream past the changed keys, and are not sorted."""
+        return self._newest(table, self.writes(table), streamed=True)
+
     def writes(self, table: str) -> list:
         """The writes, or pieces of them, that make up a table, oldest first."""
         return self.tables[table]["writes"] if table in self else []
@@ -88,13 +92,14 @@ class _Tables:
         paths = (f"{self.root}/{table}/{file}" for file in files)
         return _unpacked(_with_file(self.spark.read.schema(self._schema(table)).parquet(*paths)))
 
-    def _newest(self, table: str, writes: Sequence, with_file: bool = False) -> DataFrame:
+    def _newest(self, table: str, writes: Sequence, with_file: bool = False, streamed: bool = False) -> DataFrame:
         key, rows = self.tables[table]["key"], self._scan(table, writes, with_file)
         if key and len(writes) > 1:
             changed = self._scan(table, writes[1:], False).groupBy(*(F.col(name).alias(f"_{name}") for name in key))
             same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
             superseded = [*same_key, F.col("write") < F.col("_newest")]
-            rows = rows.join(changed.agg(F.max("write").alias("_newest")), superseded, "left_anti")
+            newest = changed.agg(F.max("write").alias("_newest"))
+            rows = rows.join(newest.hint("shuffle_hash") if streamed else newest, superseded, "left_anti")
         return rows.drop("write", PARTITION)
 
     def _schema(self, table: str) -> StructType:

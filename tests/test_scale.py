@@ -64,7 +64,8 @@ def test_a_hot_join_key_is_split_when_nothing_can_be_broadcast(spark, hot_dir, t
     )
     report = job(spark, hot_dir)
     report.collect()
-    assert plan_of(report, capsys).count("SortMergeJoin(skew=true)") == HOT_JOINS[job]
+    join = "ShuffledHashJoin" if job.__name__ == "manifest_entries" else "SortMergeJoin"
+    assert plan_of(report, capsys).count(f"{join}(skew=true)") == HOT_JOINS[job]
 
 
 def test_progress_reads_only_the_fields_that_it_counts(spark, data_dir, capsys):
