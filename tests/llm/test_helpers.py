@@ -17,6 +17,12 @@ def as_lists(words: Words) -> list[list[str]]:
     return [spelt[start:end] for start, end in zip(words.bounds, words.bounds[1:])]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def loaded_arrow():
+    """Arrow imports pandas with its first array, which must not count against an example's deadline."""
+    pa.array([0])
+
+
 @given(st.lists(st.text()))
 def test_plain_words_are_the_matches_of_their_pattern(texts):
     expected = [re.findall(PLAIN_WORD, text.encode().lower().decode()) for text in texts]
